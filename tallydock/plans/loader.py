@@ -1,0 +1,231 @@
+"""The load that every layout goes through: prepare, stage, standardize, reconcile.
+
+All loads of a landing area move through a stage together, so the number of Spark jobs does not
+depend on the number of files. A load that fails a check is a row in a table, not an exception.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallydock.catalog import Feed, is_feed
+from tallydock.lake import feed_tables
+from tallydock.lake.runs import FILE_LOAD_STAGES, PREPARE, RECONCILE, STANDARDIZE, Attempt, RunLog, as_runs
+from tallydock.lake.store import Batch, Lake
+from tallydock.operators.joins import join_lookup
+from tallydock.operators.reconcile import accept_remaining
+from tallydock.operators.running import line_block
+from tallydock.runtime.concurrency import concurrently
+from tallydock.runtime.scratch import Measured, materialize
+from tallydock.sources.landing import FEED_SITE_DATE, Landing
+from tallydock.sources.reader import Reader
+
+RUN = "proc_instance_id"
+
+
+class RunInProgress(RuntimeError):
+    """Another job is loading the same delivery, or was killed while it did."""
+
+
+class WriteMismatch(RuntimeError):
+    """What was written differs from what was meant to be. Nothing has been published."""
+
+
+@dataclass(frozen=True)
+class LoadOptions:
+    """How to run a load.
+
+    ``waive`` names checks whose failure is only noted, and ``feed_waivers`` adds those that each
+    feed's definition lists. ``force`` repeats all stages of all loads, where by default successful
+    loads are skipped and failed ones resume. ``take_over`` treats runs in progress as failed.
+    ``verify`` reads the typed rows back and counts them before they are published. ``on_stage`` is
+    called when staging has finished and when reconciliation begins, with the id of the next stage.
+    """
+
+    waive: Sequence[str] = ()
+    feed_waivers: bool = False
+    force: bool = False
+    take_over: bool = False
+    verify: bool = False
+    on_stage: Callable[[int], None] | None = None
+
+    def waivers_for(self, feed: Feed) -> tuple[str, ...]:
+        return (*self.waive, *(feed.waived_checks if self.feed_waivers else ()))
+
+
+DEFAULT_OPTIONS = LoadOptions()
+
+
+@dataclass(frozen=True)
+class Loaded:
+    """The ``runs`` of all loads of a landing area, including any that an earlier job had finished."""
+
+    lake: Lake
+    runs: DataFrame
+    _all_staged: DataFrame | None = None
+
+    def staged(self) -> DataFrame:
+        """The staged records of those runs, valid or not."""
+        if self._all_staged is not None:
+            return self._all_staged
+        runs = materialize(self.runs.select("feed_id", "biz_dt", RUN))
+        staging = self.lake.table(feed_tables.STAGING).read()
+        return join_lookup(staging, runs, runs.frame.columns, "left_semi", line_block())
+
+
+def load(landing: Landing, reader: Reader, lake: Lake | None = None, options: LoadOptions = DEFAULT_OPTIONS) -> Loaded:
+    """Load the deliveries of a landing area, and publish those that pass their checks."""
+    lake = lake or Lake(landing.spark)
+    landing = landing.redefine(lambda feed: replace(feed, waived_checks=options.waivers_for(feed)))
+    log = RunLog(lake)
+    if not log.exists():
+        with log.attempt(FILE_LOAD_STAGES) as attempt:
+            return _Job(landing, reader, lake, options, attempt).run()
+
+    history = materialize(log.runs().join(landing.loads.select(*FEED_SITE_DATE), [*FEED_SITE_DATE], "left_semi"))
+    earlier = _plan_restart(landing, history.frame, options)
+    if earlier.figures["fresh"] or earlier.figures["resumed"]:
+        remaining = replace(landing, skipped=earlier.frame.where("action != 'start'"))
+        resumed = earlier.frame.where("action = 'resume'") if earlier.figures["resumed"] else None
+        with log.attempt(FILE_LOAD_STAGES) as attempt:
+            job = _Job(remaining, reader, lake, options, attempt, history.frame, resumed, earlier.figures["fresh"] > 0)
+            job.run()
+    # The runs of a bundle's children carry the file of the bundle's own run.
+    return Loaded(lake, log.runs().join(landing.loads.select("file_id"), "file_id", "left_semi"))
+
+
+def _plan_restart(landing: Landing, history: DataFrame, options: LoadOptions) -> Measured:
+    """Give each load an ``action``: skip it, resume it after staging, or start it."""
+    action = F.lit("start")
+    if not options.force:
+        action = F.expr(f"CASE WHEN status = 'S' THEN 'skip' WHEN last_stage >= {STANDARDIZE} THEN 'resume' ELSE 'start' END")
+    earlier = materialize(
+        landing.loads.select(RUN).join(history, RUN, "left").withColumn("action", action),
+        running=F.max(F.when(F.col("status") == "I", F.col(RUN))),
+        fresh=F.count_if(F.col("action") == "start"),
+        resumed=F.count_if(F.col("action") == "resume"),
+    )
+    if earlier.figures["running"] and not options.take_over:
+        raise RunInProgress(f"run {earlier.figures['running']} is still in progress")
+    return earlier
+
+
+@dataclass(frozen=True)
+class _Job:
+    """One attempt at the deliveries of ``landing`` and at the ``resumed`` runs."""
+
+    landing: Landing
+    reader: Reader
+    lake: Lake
+    options: LoadOptions
+    attempt: Attempt
+    history: DataFrame | None = None
+    resumed: DataFrame | None = None
+    has_fresh_loads: bool = True
+
+    def run(self) -> Loaded:
+        loads, staged = [], []
+        if self.resumed is not None:
+            loads.append(self._reopened())
+            staged.append(self._staged_earlier())
+        if self.has_fresh_loads:
+            self.attempt.record(reduce(DataFrame.union, [*loads, as_runs(self.landing.loads)]))
+            fresh_loads, fresh_records = self._stage()
+            loads.append(fresh_loads)
+            staged.append(fresh_records)
+        else:
+            self.attempt.next_stage()
+
+        self.attempt.next_stage()
+        logged = as_runs(self.attempt.record(reduce(DataFrame.union, loads)))
+        self._announce()
+        records = reduce(DataFrame.unionByName, staged)
+        verdicts = self._judge(logged, records)
+        typed, rejects = self._standardize(records, verdicts)
+
+        self.attempt.next_stage()
+        self._announce()
+        self._publish(typed, rejects, verdicts.frame.where("decides"))
+        return Loaded(self.lake, self.attempt.record(verdicts.frame), records if self.history is None else None)
+
+    def _announce(self) -> None:
+        if self.options.on_stage:
+            self.options.on_stage(self.attempt.stage)
+
+    def _reopened(self) -> DataFrame:
+        """Resumed runs keep what preparation found, and gain the waivers of this attempt."""
+        reopened = {
+            "outcome": F.lit(None),
+            "waivers": F.array_union("waivers", self.landing.waivers()),
+            "first_stage": F.lit(STANDARDIZE),
+        }
+        return as_runs(self.resumed.withColumns(reopened).drop("error_txt", "last_stage"))
+
+    def _staged_earlier(self) -> DataFrame:
+        files = materialize(self.resumed.select("biz_dt", F.col(RUN).alias("delivery_run")))
+        staging = self.lake.table(feed_tables.STAGING).read().where(is_feed(self.landing.table_feeds))
+        # The run id of a bundle's child extends that of the bundle.
+        owned = staging.withColumn("delivery_run", F.substring_index(RUN, ".", 2))
+        return join_lookup(owned, files, files.frame.columns, "left_semi", line_block()).drop("delivery_run")
+
+    def _stage(self) -> tuple[DataFrame, DataFrame]:
+        for feed in self.landing.table_feeds:
+            feed.check()
+        prepared = self.reader.prepare(self.landing)
+        self.attempt.next_stage()
+        writes = [partial(feed_tables.write_staging, self.lake, prepared.records, self.landing.table_feeds)]
+        if prepared.may_dump:
+            writes.append(partial(feed_tables.write_dump, self.lake, prepared.dumped))
+        batches = concurrently(self.lake.spark, writes)
+        self.lake.publish(*(batch.replacing(self.landing.with_child_runs(prepared.loads)) for batch in batches))
+        refused_in = F.when(F.col("outcome").isNotNull(), PREPARE)
+        return as_runs(prepared.loads.withColumn("last_stage", refused_in)), batches[0].rows
+
+    def _judge(self, loads: DataFrame, staged: DataFrame) -> Measured:
+        """Settle every load, and mark as ``decides`` those that determine what their partition holds."""
+        judged = accept_remaining(self.reader.judge(self.landing, loads, staged))
+        runs = as_runs(judged.withColumn("last_stage", F.expr(f"if(last_stage = {PREPARE}, {PREPARE}, {RECONCILE})")))
+        reconciled = F.col("last_stage") == RECONCILE
+        replacing = [feed for feed in self.landing.table_feeds if feed.replaces]
+        if not replacing:
+            return materialize(runs.withColumn("decides", reconciled))
+
+        # Run ids sort by arrival, so an older file that is loaded later replaces nothing.
+        contenders = self.landing.with_child_runs(loads).where(f"last_stage > {PREPARE}").select(*FEED_SITE_DATE, RUN)
+        if self.history is not None:
+            contenders = contenders.union(self.history.where(reconciled).select(*FEED_SITE_DATE, RUN))
+        newest = contenders.where(is_feed(replacing)).groupBy(*FEED_SITE_DATE).agg(F.max(RUN).alias("newest"))
+        decides = reconciled & (F.coalesce("newest", RUN) == F.col(RUN))
+        return materialize(runs.join(newest, [*FEED_SITE_DATE], "left").withColumn("decides", decides).drop("newest"))
+
+    def _standardize(self, staged: DataFrame, verdicts: Measured) -> tuple[dict[Feed, Batch], Batch]:
+        def records_of(which: str) -> DataFrame:
+            return join_lookup(staged, verdicts.where(which).select(RUN), [RUN], "left_semi", line_block())
+
+        def write_typed(feed: Feed) -> Batch:
+            rows = feed_tables.typed_rows(accepted, feed, self.attempt.started_at)
+            return feed_tables.write_typed(self.lake, feed, rows, clustered=True)
+
+        feeds, accepted = self.landing.table_feeds, records_of("decides AND outcome = 'ok'")
+        write_rejects = partial(feed_tables.write_rejects, self.lake, records_of("decides"), feeds, clustered=True)
+        rejects, *typed = concurrently(self.lake.spark, [write_rejects, *(partial(write_typed, f) for f in feeds)])
+        return dict(zip(feeds, typed)), rejects
+
+    def _publish(self, typed: dict[Feed, Batch], rejects: Batch, deciding: DataFrame) -> None:
+        """A deciding load that failed has no typed rows, so publishing it empties its partition."""
+        if self.options.verify and typed:
+            _verify_counts(list(typed.values()), deciding.where("outcome = 'ok'"))
+        changes = [batch.replacing(deciding.where(is_feed([feed]))) for feed, batch in typed.items()]
+        self.lake.publish(rejects.replacing(feed_tables.with_slot(deciding, list(typed))), *changes)
+
+
+def _verify_counts(batches: Sequence[Batch], accepted: DataFrame) -> None:
+    written = [batch.rows.select(RUN, F.lit(1).alias("surplus")) for batch in batches]
+    balance = reduce(DataFrame.union, [*written, accepted.select(RUN, -F.coalesce("loaded_rows", F.lit(0)))])
+    if run := balance.groupBy(RUN).agg(F.sum("surplus").alias("surplus")).where("surplus != 0").first():
+        raise WriteMismatch(f"run {run[RUN]} wrote {run['surplus']:+d} rows against its reconciled count")
