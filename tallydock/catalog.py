@@ -88,7 +88,7 @@ class Feed:
     trailer: tuple[Field, ...] = ()
     control_line: tuple[Field, ...] = ()
     control: str = "N"
-    delimiter: str | None = None
+    delimiter: str = "|"
     quote: str | None = None
     implied_decimals: bool = False
     segmented: bool = False
@@ -197,7 +197,7 @@ def _feed(row: Mapping[str, Any], fields: Sequence[Field]) -> Feed:
         trailer=with_role("FR"),
         control_line=with_role("C"),
         control=row["ctrl_info"] or "N",
-        delimiter=row["col_delim"] or None,
+        delimiter=row["col_delim"] or ("\a" if row["layout"] == "FXD2DEL" else Feed.delimiter),
         quote=row["txt_delim"] or None,
         implied_decimals=bool(row["implied_dec"]),
         segmented=bool(row["segmented"]),

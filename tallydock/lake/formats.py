@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from tallydock.lake.store import SITE_DATE
 from tallydock.operators.joins import join_lookup
+from tallydock.runtime.concurrency import writing_many_files
 from tallydock.runtime.folders import Folder
 from tallydock.runtime.scratch import materialize
 
@@ -57,9 +58,10 @@ class Storage:
             _write_sequence_files(rows, Folder(spark, path), self.codec)
             return read_sequence_files(spark, path)
         source, options = ("json", _MICROSECONDS) if self.file_format == "text" else (self.file_format, {})
-        rows.hint("rebalance", *SITE_DATE).write.saveAsTable(
-            table, source, partitionBy=list(SITE_DATE), path=path, compression=self.codec, **options
-        )
+        with writing_many_files(spark):
+            rows.hint("rebalance", *SITE_DATE).write.saveAsTable(
+                table, source, partitionBy=list(SITE_DATE), path=path, compression=self.codec, **options
+            )
         spark.sql("ANALYZE TABLE IDENTIFIER(:table) COMPUTE STATISTICS", {"table": table})
         return spark.table(table)
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallydock.operators.joins import join_lookup
+from tallydock.runtime.concurrency import writing_many_files
 from tallydock.runtime.folders import Folder
 from tallydock.runtime.scratch import Measured, scratch_folder
 
@@ -78,44 +79,51 @@ class BatchSeries:
         return bool(self._finished())
 
     def latest(self) -> Batch:
-        finished = self._finished()
-        if not finished:
-            raise LookupError(f"nothing has been written to {self.folder.path}")
-        receipt = json.loads(finished[-1].read_text(_RECEIPT))
-        schema = StructType.fromJson(receipt["schema"])
-        layout = tuple(receipt["partition_by"]), tuple(receipt["keys"]), receipt["file_format"]
-        return Batch(self.name, finished[-1], schema, *layout, receipt["rows_to_date"])
+        return self._open_last(self._finished())
 
     def stored(self) -> DataFrame:
         """The rows of all batches, each with its ``batch_id``. Later batches have greater ids."""
-        latest = self.latest()
+        return self.measured().frame
+
+    def measured(self) -> Measured:
+        """:meth:`stored`, with its number of rows."""
+        finished = self._finished()
+        latest = self._open_last(finished)
         schema = StructType([*latest.schema, StructField("batch_id", StringType())])
-        paths = [folder.path for folder in self._finished()]
-        return self.folder.spark.read.load(paths, latest.file_format, schema, basePath=self.folder.path)
+        paths = [folder.path for folder in finished]
+        rows = self.folder.spark.read.load(paths, latest.file_format, schema, basePath=self.folder.path)
+        return Measured(rows, latest.rows_to_date)
 
     def _add(
         self, rows: DataFrame, partition_by: Sequence[str] = (), keys: Sequence[str] = (), file_format: str = "parquet"
     ) -> Batch:
         layout = tuple(partition_by), tuple(keys), file_format
         number, rows_to_date = 1, 0
-        if self.exists():
-            latest = self.latest()
+        if finished := self._finished():
+            latest = self._open_last(finished)
             same_columns = latest.schema.simpleString() == rows.schema.simpleString()
             if not same_columns or layout != (latest.partition_by, latest.keys, latest.file_format):
                 raise ValueError(f"{self.name} is stored with other columns or partitions; use a new table name")
             number, rows_to_date = int(latest.batch_id.split("-")[0]) + 1, latest.rows_to_date
         folder = self.folder / f"batch_id={number:010d}-{uuid.uuid4().hex[:12]}"
         written = Observation()
-        counted = rows.observe(written, F.count(F.lit(1)).alias("row_count"))
+        counted = rows.observe(written, F.expr("count(1) AS row_count"))
         counted.write.save(folder.path, file_format, partitionBy=list(partition_by))
-        receipt = dict(zip(("partition_by", "keys", "file_format"), layout), schema=rows.schema.jsonValue())
         rows_to_date += written.get["row_count"]
+        receipt = dict(zip(("partition_by", "keys", "file_format"), layout), schema=rows.schema.jsonValue())
         folder.write_text(_RECEIPT, json.dumps({**receipt, "rows_to_date": rows_to_date}))
         return Batch(self.name, folder, rows.schema, *layout, rows_to_date)
 
     def _finished(self) -> list[Folder]:
         return [self.folder / path.split("/")[-2] for path in self.folder.glob(f"batch_id=*/{_RECEIPT}")]
 
+    def _open_last(self, finished: Sequence[Folder]) -> Batch:
+        if not finished:
+            raise LookupError(f"nothing has been written to {self.folder.path}")
+        receipt = json.loads(finished[-1].read_text(_RECEIPT))
+        layout = tuple(receipt["partition_by"]), tuple(receipt["keys"]), receipt["file_format"]
+        return Batch(self.name, finished[-1], StructType.fromJson(receipt["schema"]), *layout, receipt["rows_to_date"])
+
 
 class Journal(BatchSeries):
     """Unpartitioned rows that are appended in full or not at all.
@@ -154,7 +162,8 @@ class Table(BatchSeries):
         """
         if not clustered:
             rows = rows.hint("rebalance", *partition_by)
-        return self._add(rows, partition_by, partition_by if keys is None else keys, file_format)
+        with writing_many_files(rows.sparkSession):
+            return self._add(rows, partition_by, partition_by if keys is None else keys, file_format)
 
     def read(self) -> DataFrame:
         """The published rows."""
@@ -176,11 +185,10 @@ class Table(BatchSeries):
         keys = [F.col("key")[i].cast(latest.schema[key].dataType).alias(key) for i, key in enumerate(latest.keys)]
         spark, log = self.folder.spark, self._publications
         empty = "SELECT '' AS table_name, array('') AS key, '' AS holder, '' AS batch_id LIMIT 0"
-        changes, count = (log.stored(), log.latest().rows_to_date) if log.exists() else (spark.sql(empty), 0)
-        history = changes.where(F.col("table_name") == self.name).select(
+        changes = log.measured() if log.exists() else Measured(spark.sql(empty), 0)
+        return changes.where(F.col("table_name") == self.name).select(
             *keys, F.col("holder").alias("batch_id"), F.col("batch_id").alias("publication")
         )
-        return Measured(history, count)
 
     def dropping(self, partitions: DataFrame) -> DataFrame:
         """The change that takes ``partitions`` out of the table."""

@@ -50,10 +50,10 @@ def whole_matches(text: Column, feeds: Sequence[Feed]) -> Column:
 
 def last_groups(spark: SparkSession, text: Column, feed: Feed) -> list[Column]:
     """One column per field: the last capture group of the first match of its regex, or empty."""
-    columns = []
+    columns, compile_regex = [], getattr(spark._jvm, "java.util.regex.Pattern").compile
     for field in feed.fields:
         regex = _FLAGS + (field.regex or "")
-        groups = spark._jvm.java.util.regex.Pattern.compile(regex).matcher("").groupCount()
+        groups = compile_regex(regex).matcher("").groupCount()
         columns.append(F.regexp_extract(text, regex, groups).alias(field.column))
     return columns
 

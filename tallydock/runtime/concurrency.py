@@ -1,9 +1,12 @@
-"""Run independent Spark actions side by side."""
+"""Keeping all cores busy when the data alone would not."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+import threading
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,10 +16,36 @@ T = TypeVar("T")
 
 CONCURRENT_ACTIONS = 8
 
+_SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+_open_writes: Counter[SparkSession] = Counter()
+_lock = threading.Lock()
+
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """The results of ``actions``, in order. All of them end before the first error is raised."""
-    with_job_properties = inheritable_thread_target(spark)
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(with_job_properties(action)) for action in actions]
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+@contextmanager
+def writing_many_files(spark: SparkSession) -> Iterator[None]:
+    """Keep Spark from merging the tasks of a small partitioned write into one.
+
+    Such a write costs by the file, not by the byte. A session's own setting is respected, and the
+    default is back when the last concurrent write ends.
+    """
+    with _lock:
+        adjusted = _open_writes[spark] > 0 or spark.conf.get(_SMALLEST_TASK, None) is None
+        if adjusted:
+            _open_writes[spark] += 1
+            spark.conf.set(_SMALLEST_TASK, "16k")
+    try:
+        yield
+    finally:
+        with _lock:
+            _open_writes[spark] -= adjusted
+            if not _open_writes[spark]:
+                del _open_writes[spark]
+                if adjusted:
+                    spark.conf.unset(_SMALLEST_TASK)

@@ -23,7 +23,6 @@ from tallydock.sources.reader import Prepared, Reader
 
 # The charset that each site's systems write. Other sites write UTF-8.
 SITE_CHARSETS = {"CN": "GB2312", "HK": "Big5", "JP": "Shift_JIS", "KR": "ISO-2022-KR", "TH": "TIS-620"}
-DEFAULT_DELIMITER = "\a"
 
 
 @dataclass(frozen=True)
@@ -48,7 +47,7 @@ class CharsetReader(Reader):
 
         charset = F.coalesce(constant_map(dict(self.charsets), "string")[F.col("site_id")], F.lit("UTF-8"))
         decoded = records.withColumn("decoded", decode_cells(cut_cells(F.col("record"), feeds), charset))
-        delimiter = per_feed(feeds, lambda feed: feed.delimiter or DEFAULT_DELIMITER, "string")
+        delimiter = per_feed(feeds, lambda feed: feed.delimiter, "string")
         names = per_feed(feeds, lambda feed: [field.name for field in feed.fields], "array<string>")
         cells = with_computed(decoded, "cells", F.transform("decoded", trim)).withColumns(
             {"delimiter": delimiter, "names": names}

@@ -176,7 +176,7 @@ def open_landing(
 def open_feed(spark: SparkSession, data_dir: str, feed_id: str, selection: Selection = EVERYTHING) -> Landing:
     """The landing area of one feed, which need not have files. ``selection`` may name another feed."""
     feed_id = selection.feed_id or feed_id
-    landing = open_landing(spark, data_dir, F.col("feed_id") == feed_id, selection)
+    landing = open_landing(spark, data_dir, (F.col("feed_id") == feed_id) & F.col("layout").isNotNull(), selection)
     return landing if landing.feeds else replace(landing, feeds=(read_feed(spark, data_dir, feed_id),))
 
 
