@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallydock.functions.dates import DateRule
 from tallydock.functions.numbers import MAX_PRECISION, TOTAL_SCALE, NumberRule
-from tallydock.functions.sql import constant_map
+from tallydock.functions.sql import choose, literal, lookup
 from tallydock.functions.text import column_name
 
 # Codes used in the catalogue tables.
@@ -152,12 +152,24 @@ class Feed:
 
 def per_feed(feeds: Iterable[Feed], setting: Callable[[Feed], Any], sql_type: str) -> Column:
     """A setting of each row's feed, looked up by ``feed_id`` in a constant. One plan serves all feeds."""
-    return constant_map({feed.feed_id: setting(feed) for feed in feeds}, sql_type)[F.col("feed_id")]
+    return F.expr(per_feed_sql(feeds, setting, sql_type))
+
+
+def per_feed_sql(feeds: Iterable[Feed], setting: Callable[[Feed], Any], sql_type: str) -> str:
+    """:func:`per_feed` as SQL."""
+    return lookup("feed_id", {feed.feed_id: setting(feed) for feed in feeds}, sql_type)
+
+
+def by_feed_sql(feeds: Iterable[Feed], build: Callable[[Feed], str], sql_type: str) -> str:
+    """SQL that evaluates, for each row, the expression built for its feed. Equal expressions share a branch."""
+    branches: dict[str, int] = {}
+    index = per_feed_sql(feeds, lambda feed: branches.setdefault(build(feed), len(branches)), "int")
+    return choose(index, list(branches) or [f"CAST(NULL AS {sql_type})"])
 
 
 def is_feed(feeds: Iterable[Feed], test: Callable[[Feed], Any] = bool) -> Column:
     """Whether a row's ``feed_id`` is one of the ``feeds`` that pass ``test``."""
-    return F.col("feed_id").isin([feed.feed_id for feed in feeds if test(feed)])
+    return _has_id([feed.feed_id for feed in feeds if test(feed)])
 
 
 def is_registered() -> Column:
@@ -177,13 +189,17 @@ def read_feeds(feeds: DataFrame, feed_fields: DataFrame) -> list[Feed]:
 
 def define_feeds(feed_rows: Sequence[Mapping[str, Any]], feed_fields: DataFrame) -> list[Feed]:
     """Complete rows of the ``feeds`` table with their fields."""
-    wanted = feed_fields.where(F.col("feed_id").isin([row["feed_id"] for row in feed_rows]))
+    wanted = feed_fields.where(_has_id([row["feed_id"] for row in feed_rows]))
     fields = defaultdict(list)
     for row in sorted(wanted.toArrow().to_pylist(), key=lambda row: (row["fld_num"], row["field_id"])):
         fields[row["feed_id"]].append(_field(row))
     return [_feed(row, fields[row["feed_id"]]) for row in sorted(feed_rows, key=lambda row: row["feed_id"])]
 
 
+def _has_id(feed_ids: Sequence[str]) -> Column:
+    return F.expr(f"feed_id IN ({', '.join(map(literal, feed_ids))})" if feed_ids else "false")
+
+
 def _feed(row: Mapping[str, Any], fields: Sequence[Field]) -> Feed:
     def with_role(*roles: str) -> tuple[Field, ...]:
         return tuple(field for field in fields if field.role in roles)

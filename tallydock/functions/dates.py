@@ -39,6 +39,9 @@ TOKEN_PATTERN = "|".join(TOKENS)
 ONLY_ZERO_PLACEHOLDER = ("yyyy", "dd-MMM-yyyy")
 NO_ZERO_PLACEHOLDER = ("dd/MM/yyyy HH:mm", "dd/MM/yyyy HH:mm:ss")
 
+# Days of the month, with the months that always have them.
+_SAFE_DAYS = {r"0[1-9]|1\d|2[0-8]": range(1, 13), "29|30": (1, *range(3, 13)), "31": (1, 3, 5, 7, 8, 10, 12)}
+
 
 @dataclass(frozen=True)
 class DateRule:
@@ -60,15 +63,33 @@ class DateRule:
             return ("0",)
         return filled if self.format in NO_ZERO_PLACEHOLDER else ("0", *filled)
 
+    @property
+    def usual_form(self) -> str:
+        """A regular expression for texts that are certainly valid: their day exists in every year."""
+        forms = []
+        for days, months in _SAFE_DAYS.items() if "dd" in self._parts else [("", range(1, 13))]:
+            safe = {
+                "dd": days,
+                "MM": "|".join(f"{month:02d}" for month in months),
+                "MMM": f"(?i){'|'.join(MONTHS[month - 1] for month in months)}",
+                "DDD": f"(?!366){TOKENS['DDD'][1]}",
+            }
+            forms.append("".join(f"(?:{safe[part]})" if part in safe else _accepted(part) for part in self._parts))
+        return "|".join(forms)
+
+    @property
+    def _parts(self) -> list[str]:
+        return re.findall(f"{TOKEN_PATTERN}|.", self.format)
+
     def is_absent_sql(self, text: str) -> str:
         """SQL that tells whether the SQL expression ``text`` is a way of sending no date."""
         return f"{text} IN ('', {', '.join(map(literal, self.placeholders))})"
 
     def parse_sql(self, text: str) -> str:
         """SQL for the timestamp in ``text``; null if it is absent, misshapen or impossible."""
-        parts = re.findall(f"{TOKEN_PATTERN}|.", self.format)
+        parts = self._parts
         widths = [TOKENS[part][0] if part in TOKENS else 1 for part in parts]
-        shape = "".join(TOKENS[part][1] if part in TOKENS else regex_for(part) for part in parts)
+        shape = "".join(map(_accepted, parts))
         guards = [f"NOT {self.is_absent_sql(text)}"]
         if self.format.isalnum() and not {"MMM", "a"} & set(parts):
             guards.append(f"octet_length({text}) <= {sum(widths)}")
@@ -107,3 +128,7 @@ def format_seconds(timestamp: Column, date_pattern: str = "yyyy-MM-dd") -> Colum
     """The date in ``date_pattern``, then ``HH:mm:ss``, even in an hour that the session's zone skips."""
     clock = F.substring_index(timestamp.cast("string"), " ", -1).substr(1, 8)
     return F.concat(F.date_format(timestamp.cast("date"), date_pattern), F.lit(" "), clock)
+
+
+def _accepted(part: str) -> str:
+    return TOKENS[part][1] if part in TOKENS else regex_for(part)

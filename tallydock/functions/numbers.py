@@ -26,6 +26,13 @@ class NumberRule:
     def sql_type(self) -> str:
         return f"decimal({self.precision},{self.scale})"
 
+    @property
+    def usual_form(self) -> str:
+        """A regular expression for texts that are certainly valid: they fit without rounding."""
+        if self.implied:
+            return rf"[+-]?\d{{1,{self.precision}}}+"
+        return rf"[+-]?(?=\.?\d)\d{{0,{self.precision - self.scale}}}+(?:\.\d{{0,{self.scale}}}+)?"
+
     def parse_sql(self, text: str) -> str:
         """SQL for the number in the SQL expression ``text``; null if it is none or does not fit."""
         shape = r"\A[+-]?\d+\z" if self.implied else r"\A[+-]?(?:\d++\.?\d*|\.\d+)\z"

@@ -41,9 +41,9 @@ def let(body: str, **bindings: str) -> str:
     return body
 
 
-def constant_map(values: Mapping[str, Any], sql_type: str) -> Column:
-    """A constant map from text keys to JSON-like ``values`` of ``sql_type``."""
-    return F.from_json(F.lit(json.dumps(values)), f"map<string, {sql_type}>", {"mode": "FAILFAST"})
+def lookup(key: str, values: Mapping[str, Any], sql_type: str) -> str:
+    """SQL for the entry under ``key`` in a constant map of JSON-like ``values``; null if there is none."""
+    return f"from_json({literal(json.dumps(values))}, 'map<string, {sql_type}>', map('mode', 'FAILFAST'))[{key}]"
 
 
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -38,9 +38,9 @@ def is_blank(text: Column | str) -> Column:
     return F.coalesce(trim(text) == "", F.lit(True))
 
 
-def restore_spaces(line: Column | str) -> Column:
-    """Turn each character that stands for a space into one. The length stays the same."""
-    return F.regexp_replace(line, SPACE_STAND_INS, " ")
+def restore_spaces_sql(line: str) -> str:
+    """SQL that turns each character that stands for a space into one. The length stays the same."""
+    return f"regexp_replace({line}, {literal(SPACE_STAND_INS)}, ' ')"
 
 
 def clean_sql(cell: str) -> str:

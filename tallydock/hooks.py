@@ -47,6 +47,6 @@ document_hooks: Registry[Callable[[DataFrame, Feed, Lake], DataFrame]] = Registr
 @prepare_hooks.register
 def pad_short_lines(body: DataFrame, feed: Feed) -> DataFrame:
     """For a sender that leaves out trailing blanks or empty cells: fill each line up, and skip empty ones."""
-    missing = record_weight([feed]) - line_weight(F.col("line"), [feed])
+    missing = record_weight([feed]) - line_weight("line", [feed])
     filler = F.repeat(F.lit(" " if feed.is_fixed else feed.delimiter), missing)
     return body.where("line != ''").withColumn("line", F.concat("line", filler))

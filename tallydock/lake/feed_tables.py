@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from tallydock.catalog import Feed, Field, is_feed
 from tallydock.functions.numbers import NumberRule
 from tallydock.lake.store import SITE_DATE, SITE_DATE_RUN, Batch, Lake
-from tallydock.operators.standardize import to_typed, with_errors, with_total
+from tallydock.operators.standardize import to_typed, total_of, with_errors
 from tallydock.sources.landing import FEED_SITE_DATE, LOAD_IDENTITY
 
 STAGING, REJECTS, DUMP = "load.staging", "load.rejects", "load.dump"
@@ -87,7 +87,8 @@ def validated(records: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     only records that will be published are ever converted.
     """
     missing = {name: F.expr(value) for name, value in _OPTIONAL.items() if name not in records.columns}
-    return with_total(with_errors(records.withColumns(missing), feeds), feeds).selectExpr(
+    checked = with_errors(records, feeds).withColumns({**missing, "total": total_of(feeds)})
+    return checked.selectExpr(
         *LOAD_IDENTITY,
         "file_id",
         "member",

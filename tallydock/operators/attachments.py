@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.catalog import Feed, Field
-from tallydock.functions.sql import constant_map
+from tallydock.functions.sql import lookup
 from tallydock.functions.text import trim
 from tallydock.operators.joins import join_lookup
 from tallydock.runtime.scratch import Measured
@@ -91,11 +91,11 @@ def route(named: DataFrame, feed: Feed) -> DataFrame:
         if None not in (parts := (entry.site_id, entry.file_type, entry.doc_type)):
             key = " ".join(part.replace(" ", "").upper() for part in parts)
             targets.setdefault(key, {"collection": entry.collection, "regex": entry.regex})
-    key = F.concat_ws(" ", *[F.upper(F.replace(part, F.lit(" "))) for part in ("site_id", "file_type", "doc_type")])
+    route_key = "upper(concat_ws(' ', replace(site_id, ' '), replace(file_type, ' '), replace(doc_type, ' ')))"
     fits = (
         named.withColumn("base_name", F.substring_index("reference", "/", -1))
         .withColumn("file_type", F.upper(F.regexp_extract("base_name", r"\.([^.]*)\z", 1)))
-        .withColumn("route", constant_map(targets, "struct<collection string, regex string>")[key])
+        .withColumn("route", F.expr(lookup(route_key, targets, "struct<collection string, regex string>")))
         .where(F.col("file_type").isin(*ROUTED_TYPES) & F.col("route").isNotNull())
     )
     first = F.min_by(F.struct("route.*", "reference"), F.struct("file_id", "line_no", "fld_num"))

@@ -1,23 +1,22 @@
 """Cutting records into cells, and measuring how much of a record a line holds.
 
-The expressions pick each row's layout by its ``feed_id``.
+The functions take the SQL for a text, usually a column name, and pick each row's layout by its ``feed_id``.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallydock.catalog import Feed, Field, is_feed, per_feed
-from tallydock.functions.sql import regex_for
+from tallydock.catalog import Feed, Field, by_feed_sql, per_feed, per_feed_sql
+from tallydock.functions.sql import let, literal, regex_for
 
 
 def cut_cells(
-    text: Column, feeds: Sequence[Feed], fields_of: Callable[[Feed], Sequence[Field]] = lambda feed: feed.fields
+    text: str, feeds: Sequence[Feed], fields_of: Callable[[Feed], Sequence[Field]] = lambda feed: feed.fields
 ) -> Column:
     """The untrimmed cells of a record. ``fields_of`` gives the widths for fixed layouts."""
 
@@ -25,53 +24,49 @@ def cut_cells(
         widths = [field.length for field in fields_of(feed)]
         return [{"start": start, "width": width} for start, width in zip(accumulate(widths, initial=1), widths)]
 
-    def cells(alike: Sequence[Feed]) -> Column:
-        if not alike[0].is_fixed:
-            return split_cells(text, alike[0].delimiter, alike[0].quote)
-        layout = per_feed(alike, cuts, "array<struct<start int, width int>>")
-        return F.transform(layout, lambda cut: text.substr(cut["start"], cut["width"]))
+    layout = per_feed_sql([feed for feed in feeds if feed.is_fixed], cuts, "array<struct<start int, width int>>")
+    by_width = let(f"transform({layout}, cut -> substr(whole, cut.start, cut.width))", whole=text)
 
-    return _by_layout(feeds, cells, "array<string>")
+    def cells(feed: Feed) -> str:
+        return by_width if feed.is_fixed else split_sql(text, feed.delimiter, feed.quote)
 
+    return F.expr(by_feed_sql(feeds, cells, "array<string>"))
 
-def split_cells(text: Column, delimiter: str, quote: str | None = None) -> Column:
-    """Split at a literal delimiter, keeping empty cells.
+
+def split_sql(text: str, delimiter: str, quote: str | None = None) -> str:
+    """SQL that splits at a literal delimiter, keeping empty cells.
 
     A delimiter after an odd number of quotes is text. A cell that is enclosed in quotes loses the
     pair, and doubled quotes inside it stand for one.
     """
     between = regex_for(delimiter)
     if not quote:
-        return F.split(text, between, -1)
-    mark = regex_for(quote)
-    cell = f"{between}((?:{mark}[^{mark}]*+{mark}?|(?!{between})[^{mark}])*+)"
-
-    def unquote(raw: Column) -> Column:
-        enclosed = raw.startswith(quote) & raw.endswith(quote) & (raw != quote)
-        inner = raw.substr(F.lit(2), F.length(raw) - 2)
-        return F.when(enclosed, F.replace(inner, F.lit(quote * 2), F.lit(quote))).otherwise(raw)
-
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(delimiter), text), F.lit(cell), 1), unquote)
+        return f"split({text}, {literal(between)}, -1)"
+    mark, one, two = regex_for(quote), literal(quote), literal(quote * 2)
+    cell = literal(f"{between}((?:{mark}[^{mark}]*+{mark}?|[^{mark}{between}]++|(?!{between})[^{mark}])*+)")
+    unquoted = f"""if(startswith(raw, {one}) AND endswith(raw, {one}) AND raw != {one},
+        replace(substr(raw, 2, length(raw) - 2), {two}, {one}), raw)"""
+    return f"transform(regexp_extract_all(concat({literal(delimiter)}, {text}), {cell}, 1), raw -> {unquoted})"
 
 
-def line_weight(line: Column, feeds: Sequence[Feed], inside_quotes: bool = False) -> Column:
+def line_weight(line: str, feeds: Sequence[Feed], inside_quotes: bool = False) -> Column:
     """How much of a record a line holds, in a unit that adds up when lines are joined by a space.
 
     That is the length plus one for fixed layouts, and otherwise the number of delimiters outside
     quotes. ``inside_quotes`` weighs the line as the continuation of an open quoted text.
     """
 
-    def weight(alike: Sequence[Feed]) -> Column:
-        feed, text = alike[0], line
+    def weight(feed: Feed) -> str:
         if feed.is_fixed:
-            return F.length(line) + 1
+            return f"length({line}) + 1"
+        text = line
         if feed.quote:
             mark = regex_for(feed.quote)
-            opened = F.concat(F.lit(feed.quote), line) if inside_quotes else line
-            text = F.regexp_replace(opened, f"({mark})[^{mark}]*+{mark}?", "$1")
-        return _occurrences(text, feed.delimiter) + int(len(feed.fields) == 1)
+            opened = f"concat({literal(feed.quote)}, {line})" if inside_quotes else line
+            text = f"regexp_replace({opened}, {literal(f'({mark})[^{mark}]*+{mark}?')}, {literal('$1')})"
+        return f"{_occurrences(text, feed.delimiter)} + {int(len(feed.fields) == 1)}"
 
-    return _by_layout(feeds, weight, "int")
+    return F.expr(by_feed_sql(feeds, weight, "int"))
 
 
 def record_weight(feeds: Sequence[Feed]) -> Column:
@@ -79,27 +74,19 @@ def record_weight(feeds: Sequence[Feed]) -> Column:
     return per_feed(feeds, lambda feed: feed.record_size + 1 if feed.is_fixed else max(feed.record_size - 1, 1), "int")
 
 
-def has_odd_quotes(line: Column, feeds: Sequence[Feed]) -> Column:
-    """Whether a line opens or closes a quoted text that it does not hold in full."""
+def is_whole(line: str, feeds: Sequence[Feed]) -> Column:
+    """Whether a line has exactly the size of a record."""
+    return line_weight(line, feeds) - record_weight(feeds) == 0
 
-    def odd(alike: Sequence[Feed]) -> Column:
-        feed = alike[0]
-        return _occurrences(line, feed.quote) % 2 == 1 if feed.quote and not feed.is_fixed else F.lit(False)
 
-    return _by_layout(feeds, odd, "boolean")
+def has_odd_quotes(line: str, feeds: Sequence[Feed]) -> Column:
+    """Whether a line opens or closes a quoted text that it does not hold in full."""
 
+    def odd(feed: Feed) -> str:
+        return f"{_occurrences(line, feed.quote)} % 2 = 1" if feed.quote and not feed.is_fixed else "false"
 
-def _occurrences(text: Column, part: str) -> Column:
-    removed = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(part), F.lit("")))
-    return (removed / len(part.encode())).cast("int")
+    return F.expr(by_feed_sql(feeds, odd, "boolean"))
 
 
-def _by_layout(feeds: Sequence[Feed], build: Callable[[Sequence[Feed]], Column], sql_type: str) -> Column:
-    """One branch for each group of feeds that are cut alike, however many feeds there are."""
-    groups = defaultdict(list)
-    for feed in feeds:
-        groups[feed.is_fixed or (feed.delimiter, feed.quote, len(feed.fields) == 1)].append(feed)
-    chosen = None
-    for alike in groups.values():
-        chosen = build(alike) if chosen is None else F.when(is_feed(alike), build(alike)).otherwise(chosen)
-    return F.lit(None).cast(sql_type) if chosen is None else chosen
+def _occurrences(text: str, part: str) -> str:
+    return f"int((octet_length({text}) - octet_length(replace({text}, {literal(part)}))) div {len(part.encode())})"

@@ -11,7 +11,7 @@ from tallydock.catalog import Feed, Field, per_feed
 from tallydock.functions.dates import DateRule
 from tallydock.functions.numbers import MAX_PRECISION, TOTAL_TYPE, NumberRule
 from tallydock.functions.sql import choose, let, literal
-from tallydock.functions.text import restore_spaces, trim, trim_sql
+from tallydock.functions.text import restore_spaces_sql, trim, trim_sql
 from tallydock.operators.cells import cut_cells
 
 # The names by which the fields of a control record are recognised.
@@ -129,7 +129,7 @@ def _with_record(
 
     integers = ", ".join(f"{key} int" for key in (*LABELS, "date_rule", "total_rule", "implied_scale"))
     layout = per_feed(feeds, describe, f"struct<{integers}, expected string>")
-    cells = cut_cells(restore_spaces(line), feeds, fields_of)
+    cells = cut_cells(restore_spaces_sql(line), feeds, fields_of)
     record = F.expr(_record_sql(list(date_rules), list(total_rules)))
     return rows.withColumns({"_layout": layout, "_cells": cells}).withColumn(name, record).drop("_layout", "_cells")
 

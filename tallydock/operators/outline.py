@@ -38,8 +38,8 @@ def outline_files(files: Measured, lines: DataFrame, feeds: Sequence[Feed]) -> M
         F.max(line_no).alias("last_no"),
         F.min_by(line, line_no).alias("first_line"),
         F.max_by(line, line_no).alias("last_line"),
-        F.bool_or(has_odd_quotes(line, feeds)).alias("odd_quotes"),
-        F.bool_or(line_weight(line, feeds) == 0).alias("weightless"),
+        F.bool_or(has_odd_quotes("line", feeds)).alias("odd_quotes"),
+        F.bool_or(line_weight("line", feeds) == 0).alias("weightless"),
     )
     summaries = (
         parts.withColumn("end_no", F.max("last_no").over(Window.partitionBy("file_id")))

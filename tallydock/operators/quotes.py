@@ -31,8 +31,8 @@ def reweigh_quoted(lines: DataFrame, feeds: Sequence[Feed], last_position: int)
     entry = F.struct(
         "position",
         "weight",
-        line_weight(F.col("line"), feeds, inside_quotes=True).alias("weight_inside"),
-        has_odd_quotes(F.col("line"), feeds).cast("int").alias("flips"),
+        line_weight("line", feeds, inside_quotes=True).alias("weight_inside"),
+        has_odd_quotes("line", feeds).cast("int").alias("flips"),
         *carried,
     )
     chunks = lines.groupBy("load_id", "feed_id", "target", F.expr(f"position div {FAN_IN}").alias("node")).agg(

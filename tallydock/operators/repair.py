@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallydock.catalog import Feed, per_feed
 from tallydock.operators import running
-from tallydock.operators.cells import line_weight, record_weight
+from tallydock.operators.cells import is_whole, line_weight, record_weight
 from tallydock.operators.outline import body_lines
 from tallydock.operators.quotes import reweigh_quoted
 from tallydock.operators.running import BLOCK, line_block, with_preceding
@@ -66,9 +66,7 @@ class Repair:
         outline = self.outline.narrow(lambda files: files.join(chosen.select("load_id"), "load_id", how))
         kept = ["feed_id", *(name for name in columns if name != "feed_id")]
 
-        whole = body_lines(self.lines, outline, *kept).where(
-            line_weight(F.col("line"), self.feeds) == record_weight(self.feeds)
-        )
+        whole = body_lines(self.lines, outline, *kept).where(is_whole("line", self.feeds))
         if absorbed := self.loose.figures["absorbed"]:
             taken = Measured(self.loose.frame.where("absorbed").select("file_id", "line_no"), absorbed)
             whole = whole.join(taken.broadcast_if_small(), ["file_id", "line_no"], "left_anti")
@@ -135,7 +133,7 @@ def _weigh(lines: DataFrame, outline: Measured, feeds: Sequence[Feed]) -> DataFr
 
     def weighed(files: Measured) -> DataFrame:
         body = body_lines(lines, files, "load_id", "feed_id", "shift", "weightless")
-        measures = {"weight": line_weight(F.col("line"), feeds), "target": record_weight(feeds)}
+        measures = {"weight": line_weight("line", feeds), "target": record_weight(feeds)}
         return body.withColumns(measures).selectExpr(
             "* EXCEPT (shift)", "line_no + shift AS position", "weight = target AS looks_whole"
         )

@@ -18,12 +18,14 @@ def current_policies(policies: DataFrame, tier: str) -> DataFrame:
     return active.groupBy(*TABLE_PART).agg(newest.alias("policy")).select(*TABLE_PART, "policy.*")
 
 
-def keep_generations(dates: DataFrame, policies: DataFrame) -> DataFrame:
+def keep_generations(dates: DataFrame, policies: DataFrame, default: int = -1) -> DataFrame:
     """Number the dates of each feed and site from the newest as ``generation``; ``retn_val`` of them are ``kept``.
 
-    Generations count dates that are present, not calendar days. Without a usable number all are kept.
+    Generations count dates that are present, not calendar days. ``default`` stands in for a missing
+    number, and a negative number keeps everything.
     """
-    kept = F.expr("coalesce(retn_val < 0 OR generation <= retn_val, true)")
+    limit = F.coalesce("retn_val", F.lit(default))
+    kept = (limit < 0) | (F.col("generation") <= limit)
     return _numbered(dates, policies).select(*dates.columns, "generation", kept.alias("kept"))
 
 

@@ -12,17 +12,20 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallydock.catalog import SHEET_LAYOUTS, Feed, Field, Rule, per_feed
+from tallydock.catalog import SHEET_LAYOUTS, Feed, Field, Rule, by_feed_sql, per_feed_sql
 from tallydock.functions.dates import DateRule
 from tallydock.functions.numbers import MAX_PRECISION, TOTAL_SCALE, TOTAL_TYPE, NumberRule
-from tallydock.functions.sql import choose, literal, with_computed
+from tallydock.functions.sql import choose, let, literal, with_computed
 from tallydock.functions.text import clean_sql
 
 _SPEC_TYPE = "array<struct<cell int, name string, format string, default string, rule int>>"
 
+# Java matches a pattern by recursion, so that of a very wide feed is cut into several.
+_FIELDS_PER_PATTERN = 50
+
 
 class _Fields:
-    """Some fields of every feed: the constant that lists them, and SQL over their cleaned texts."""
+    """Some fields of every feed, and SQL over their cleaned texts."""
 
     def __init__(self, feeds: Sequence[Feed], rule_for: Callable[[Feed, Field], Rule | bool | None]):
         """``rule_for`` gives a field's rule, ``True`` to take it as plain text, or nothing to leave it out."""
@@ -36,41 +39,43 @@ class _Fields:
                 if (rule := rule_for(feed, field))
             ]
 
-        self.specs: Column = per_feed(feeds, specs, _SPEC_TYPE)
+        self._specs = per_feed_sql(feeds, specs, _SPEC_TYPE)
 
-    @staticmethod
-    def texts_sql(specs: str) -> str:
-        """SQL for an array with each field's ``spec`` and its ``text`` after cleaning and defaults."""
+    def each_sql(self, body: str) -> str:
+        """SQL for an array of ``body``, which sees each field's ``spec`` and its cleaned or default ``text``."""
         cleaned = clean_sql("cells[spec.cell]")
         text = f"if(spec.default IS NOT NULL AND {cleaned} = '', spec.default, {cleaned})"
-        return f"transform({specs}, spec -> named_struct('spec', spec, 'text', {text}))"
+        return f"zip_with({self._specs}, transform({self._specs}, spec -> {text}), (spec, text) -> {body})"
 
-    def by_rule_sql(self, build: Callable[[Rule, str], str]) -> str:
-        """SQL that applies its own rule to an element ``field`` of :meth:`texts_sql`."""
-        return choose("field.spec.rule", [build(rule, "field.text") for rule in self._rules])
+    def by_rule_sql(self, build: Callable[[Rule], str]) -> str:
+        """For the body of :meth:`each_sql`: the SQL built for the field's own rule."""
+        return choose("spec.rule", [build(rule) for rule in self._rules])
 
 
 def with_errors(records: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """Add ``errors``: the names of the fields whose cell is no valid number or date, in field order."""
+    """Add ``errors``: the names of the fields whose cell is no valid number or date, in field order.
+
+    One regular expression per feed recognises the usual record as valid. Only the others are parsed
+    cell by cell.
+    """
     checked = _Fields(feeds, Feed.rule)
-    invalid = checked.by_rule_sql(lambda rule, text: f"isnull({rule.parse_sql(text)}) AND NOT {rule.is_absent_sql(text)}")
-    errors = F.expr(f"filter({checked.texts_sql('_specs')}, field -> boolean({invalid})).spec.name")
-    return with_computed(records.withColumn("_specs", checked.specs), "errors", errors).drop("_specs")
+    invalid = checked.by_rule_sql(lambda rule: f"isnull({rule.parse_sql('text')}) AND NOT {rule.is_absent_sql('text')}")
+    names = checked.each_sql(f"if(boolean({invalid}), spec.name, NULL)")
+    errors = f"if({by_feed_sql(feeds, _is_usual_sql, 'boolean')}, array(), filter({names}, name -> name IS NOT NULL))"
+    return with_computed(records, "errors", F.expr(errors))
 
 
-def with_total(records: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """Add ``total``: the value of the feed's total field, which is read as a number even if it is text."""
+def total_of(feeds: Sequence[Feed]) -> Column:
+    """The value of each record's total field, which is read as a number even if it is text."""
 
-    def total_rule(feed: Feed, field: Field) -> Rule | None:
-        if field is not feed.total_field:
-            return None
-        rule = feed.rule(field)
-        return rule if isinstance(rule, NumberRule) else NumberRule(MAX_PRECISION, TOTAL_SCALE)
+    def total(feed: Feed) -> str:
+        if not (field := feed.total_field):
+            return f"CAST(NULL AS {TOTAL_TYPE})"
+        rule = own if isinstance(own := feed.rule(field), NumberRule) else NumberRule(MAX_PRECISION, TOTAL_SCALE)
+        value = f"try_cast({rule.parse_sql(_or_default('text', feed, field))} AS {TOTAL_TYPE})"
+        return let(value, text=clean_sql(f"cells[{feed.fields.index(field)}]"))
 
-    totals = _Fields(feeds, lambda feed, field: field.is_total and total_rule(feed, field))
-    value = totals.by_rule_sql(lambda rule, text: f"try_cast({rule.parse_sql(text)} AS {TOTAL_TYPE})")
-    total = F.expr(f"get(transform({totals.texts_sql('_specs')}, field -> {value}), 0)").cast(TOTAL_TYPE)
-    return records.withColumn("_specs", totals.specs).withColumn("total", total).drop("_specs")
+    return F.expr(by_feed_sql(feeds, total, TOTAL_TYPE))
 
 
 def to_typed(
@@ -88,9 +93,7 @@ def to_typed(
 
     def column(field: Field) -> str:
         rule = feed.rule(field)
-        text = f"{'cells' if _is_verbatim(feed) and not rule else '_texts'}[{cell_of[field]}]"
-        if default := _default(feed, field):
-            text = f"if({text} = '', {literal(default)}, {text})"
+        text = _or_default(f"{'cells' if _is_verbatim(feed) and not rule else '_texts'}[{cell_of[field]}]", feed, field)
         return f"{rule.parse_sql(text) if rule else text} AS `{field.column}`"
 
     cleaned = with_computed(records, "_texts", F.expr(f"transform(cells, cell -> {clean_sql('cell')})"))
@@ -110,11 +113,9 @@ def number_values(records: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 def profile_text_fields(records: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """Counts, lengths and a distinct estimate (standard error below 1%) of each profiled text field."""
     profiled = _Fields(feeds, lambda feed, field: field.is_profiled and feed.rule(field) is None)
-    values = records.withColumn("_specs", profiled.specs).selectExpr(
-        "feed_id", f"inline({profiled.texts_sql('_specs')})"
-    )
+    values = records.selectExpr("feed_id", f"inline({profiled.each_sql('struct(spec.name AS fld_nm, text AS text)')})")
     distinct = F.hll_sketch_estimate(F.hll_sketch_agg(F.nullif("text", F.lit("")), 15))
-    return values.groupBy("feed_id", F.col("spec.name").alias("fld_nm")).agg(
+    return values.groupBy("feed_id", "fld_nm").agg(
         F.count(F.lit(1)).alias("value_count"),
         F.count_if(F.col("text") == "").alias("blank_count"),
         F.max(F.length("text")).alias("max_length"),
@@ -124,17 +125,31 @@ def profile_text_fields(records: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 
 def _values(records: DataFrame, feeds: Sequence[Feed], kind: type, value_type: str) -> DataFrame:
     fields = _Fields(feeds, lambda feed, field: rule if isinstance(rule := feed.rule(field), kind) else None)
-    value = fields.by_rule_sql(lambda rule, text: f"try_cast({rule.parse_sql(text)} AS {value_type})")
-    absent = fields.by_rule_sql(lambda rule, text: rule.is_absent_sql(text))
-    described = f"""named_struct('fld_nm', field.spec.name, 'fld_format', field.spec.format, 'text', field.text,
-        'absent', boolean({absent}), 'value', CAST({value} AS {value_type}))"""
+    value = fields.by_rule_sql(lambda rule: f"try_cast({rule.parse_sql('text')} AS {value_type})")
+    absent = fields.by_rule_sql(lambda rule: rule.is_absent_sql("text"))
+    described = f"""struct(spec.name AS fld_nm, spec.format AS fld_format, text AS text,
+        boolean({absent}) AS absent, CAST({value} AS {value_type}) AS value)"""
     state = """CASE WHEN text = '' THEN 'blank' WHEN absent THEN 'placeholder'
                     WHEN value IS NULL THEN 'invalid' ELSE 'parsed' END AS state"""
-    return (
-        records.withColumn("_specs", fields.specs)
-        .selectExpr("file_id", "line_no", f"inline(transform({fields.texts_sql('_specs')}, field -> {described}))")
-        .selectExpr("file_id", "line_no", "fld_nm", "fld_format", "text", state, "value")
-    )
+    values = records.selectExpr("file_id", "line_no", f"inline({fields.each_sql(described)})")
+    return values.selectExpr("file_id", "line_no", "fld_nm", "fld_format", "text", state, "value")
+
+
+def _is_usual_sql(feed: Feed) -> str:
+    """SQL that is true only for a valid record: every checked cell is blank or in its rule's usual form."""
+    checked = [(cell, field, rule) for cell, field in enumerate(feed.fields) if (rule := feed.rule(field))]
+    tests = []
+    for start in range(0, len(checked), _FIELDS_PER_PATTERN):
+        group = checked[start : start + _FIELDS_PER_PATTERN]
+        forms = [f" *+(?:{rule.usual_form}){'' if field.default else '?'} *+" for _, field, rule in group]
+        joined = ", ".join(f"cells[{cell}]" for cell, _, _ in group)
+        tests.append(f"concat_ws(chr(0), {joined}) rlike " + literal(r"\A" + r"\x00".join(forms) + r"\z"))
+    return " AND ".join(tests) or "true"
+
+
+def _or_default(text: str, feed: Feed, field: Field) -> str:
+    default = _default(feed, field)
+    return f"if({text} = '', {literal(default)}, {text})" if default else text
 
 
 def _is_verbatim(feed: Feed) -> bool:

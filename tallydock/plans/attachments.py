@@ -22,6 +22,7 @@ from tallydock.runtime.scratch import Measured, materialize
 from tallydock.sources.documents import document_texts, landed_documents
 from tallydock.sources.flat_files import repair_landing, with_cells
 from tallydock.sources.landing import EVERYTHING, LOAD_IDENTITY, Landing, Selection, open_feed
+from tallydock.sources.tables import Tables
 
 DOCUMENT_FEED = "claim_document"
 
@@ -36,8 +37,8 @@ class _Records:
     typed: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str, selection: Selection) -> _Records:
-        landing = open_feed(spark, data_dir, DOCUMENT_FEED, selection).file_by_file()
+    def read(cls, spark: SparkSession, tables: Tables, selection: Selection) -> _Records:
+        landing = open_feed(spark, tables, DOCUMENT_FEED, selection).file_by_file()
         (feed,), repair = landing.feeds, repair_landing(landing)
         records = feed_tables.validated(with_cells(repair.records(*LOAD_IDENTITY), landing), [feed])
         files = repair.with_shape(repair.outline.frame).where("well_formed")
@@ -45,7 +46,7 @@ class _Records:
 
 
 def ingest_attachments(
-    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING, lake: Lake | None = None
+    spark: SparkSession, tables: Tables, selection: Selection = EVERYTHING, lake: Lake | None = None
 ) -> DataFrame:
     """Find the documents that records name, loose or in archive zips, and copy them into the lake.
 
@@ -54,7 +55,7 @@ def ingest_attachments(
     per reference. A location is the folder of the copy, then ``#`` and the document's name.
     """
     lake = lake or Lake(spark)
-    records = _Records.read(spark, data_dir, selection)
+    records = _Records.read(spark, tables, selection)
     feed, candidates = records.feed, landed_documents(records.landing.files)
     typed = materialize(records.typed).frame
     named = attachments.references(typed, feed).where("reference != ''")
@@ -78,26 +79,26 @@ def ingest_attachments(
     return links.select("file_id", "line_no", "fld_nm", "reference", "found_in", "content_bytes", "content_md5", "location")
 
 
-def reconcile_attachments(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+def reconcile_attachments(spark: SparkSession, tables: Tables, selection: Selection = EVERYTHING) -> DataFrame:
     """Check for each file and file field that enough of the named documents have arrived."""
-    records = _Records.read(spark, data_dir, selection)
+    records = _Records.read(spark, tables, selection)
     names = landed_documents(records.landing.files).select(*DOCUMENT_KEY).distinct()
     documents = materialize(names.withColumn("found_in", F.lit("landing")))
     links = attachments.link_documents(attachments.references(records.typed, records.feed), documents)
     return attachments.check_attachments(links, records.files, records.feed)
 
 
-def route_documents(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+def route_documents(spark: SparkSession, tables: Tables, selection: Selection = EVERYTHING) -> DataFrame:
     """Assign each named document, arrived or not, to a search collection by site, file type and document type."""
-    records = _Records.read(spark, data_dir, selection)
+    records = _Records.read(spark, tables, selection)
     return routed_references(records.typed, records.feed).drop("reference")
 
 
 def index_attachment_text(
-    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING, lake: Lake | None = None
+    spark: SparkSession, tables: Tables, selection: Selection = EVERYTHING, lake: Lake | None = None
 ) -> DataFrame:
     """Extract the text of the routed documents that have arrived, and index it. See :func:`index_documents`."""
-    records = _Records.read(spark, data_dir, selection)
+    records = _Records.read(spark, tables, selection)
     routed = routed_references(records.typed, records.feed)
     return index_documents(with_content(routed, records.landing.files), records.feed, lake or Lake(spark))
 

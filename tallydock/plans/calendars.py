@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from tallydock.catalog import is_registered, listed_sites
 from tallydock.functions.text import is_blank
 from tallydock.lake.store import Lake
-from tallydock.sources.tables import read_table
+from tallydock.sources.tables import Tables, read_table
 
 CALENDAR_KEY = ("src_sys_cd", "site_id", "freq_cd")
 PERIOD_FREQUENCIES = ("M", "Q", "Y")
 
 
-def roll_daily_calendar(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+def roll_daily_calendar(spark: SparkSession, tables: Tables, lake: Lake | None = None) -> DataFrame:
     """Move the daily dates one day on, then flag every row whose current date is a holiday."""
 
     def roll(calendar: DataFrame) -> DataFrame:
@@ -32,12 +32,12 @@ def roll_daily_calendar(spark: SparkSession, data_dir: str, lake: Lake | None =
         }
         return _update(calendar, _matching(freq_cd="D"), moved).withColumn("proc_flg", _process_flag("curr_biz_dt"))
 
-    return _rewrite(spark, data_dir, lake, roll)
+    return _rewrite(spark, tables, lake, roll)
 
 
 def roll_monthly_calendar(
     spark: SparkSession,
-    data_dir: str,
+    tables: Tables,
     lake: Lake | None = None,
     site_id: str | None = None,
     today: date = date(2024, 3, 31),
@@ -50,12 +50,12 @@ def roll_monthly_calendar(
         joined = calendar.join(daily, ["src_sys_cd", "site_id"], "left")
         return _update(joined, _matching(freq_cd="M", site_id=site_id), _start_period(current)).drop("daily")
 
-    return _rewrite(spark, data_dir, lake, roll)
+    return _rewrite(spark, tables, lake, roll)
 
 
 def advance_business_dates(
     spark: SparkSession,
-    data_dir: str,
+    tables: Tables,
     lake: Lake | None = None,
     source_system: str | None = None,
     site_id: str | None = None,
@@ -75,16 +75,16 @@ def advance_business_dates(
         daily = _update(calendar, chosen & _matching(freq_cd="D"), next_day)
         return _update(daily, chosen & F.col("freq_cd").isin(*PERIOD_FREQUENCIES), _start_period(F.lit(today)))
 
-    return _rewrite(spark, data_dir, lake, advance)
+    return _rewrite(spark, tables, lake, advance)
 
 
 def seed_calendar(
-    spark: SparkSession, data_dir: str, lake: Lake | None = None, today: date = date(2024, 4, 1)
+    spark: SparkSession, tables: Tables, lake: Lake | None = None, today: date = date(2024, 4, 1)
 ) -> DataFrame:
     """Add a row around ``today``, marked ``inserted``, wherever feeds have no business date yet."""
 
     def seed(calendar: DataFrame) -> DataFrame:
-        feeds = read_table(spark, data_dir, "feeds").where(is_registered() & F.col("src_sys_cd").isNotNull())
+        feeds = read_table(spark, tables, "feeds").where(is_registered() & F.col("src_sys_cd").isNotNull())
         needed = (
             feeds.select("src_sys_cd", listed_sites(), "freq_cd", "feed_state")
             .groupBy(*CALENDAR_KEY)
@@ -96,23 +96,23 @@ def seed_calendar(
         )
         return calendar.withColumn("inserted", F.lit(False)).unionByName(added, allowMissingColumns=True)
 
-    return _rewrite(spark, data_dir, lake, seed)
+    return _rewrite(spark, tables, lake, seed)
 
 
-def derive_business_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def derive_business_date(spark: SparkSession, tables: Tables) -> DataFrame:
     """Work out the date that each run's data belongs to.
 
     A feed may override the run's date with a SQL expression over ``biz_dt`` or, failing that, a constant.
     The few distinct expressions of the catalogue become the branches of one projection.
     """
-    overrides = read_table(spark, data_dir, "feeds").select(
+    overrides = read_table(spark, tables, "feeds").select(
         "feed_id", "biz_dt_const", F.when(~is_blank("biz_dt_expr"), F.col("biz_dt_expr")).alias("expression")
     )
     effective = F.coalesce("biz_dt_const", "biz_dt")
     for expression in sorted({row["expression"] for row in overrides.select("expression").dropna().collect()}):
         effective = F.when(F.col("expression") == expression, F.expr(expression).cast("date")).otherwise(effective)
     basis = "CASE WHEN expression IS NOT NULL THEN 'expression' WHEN biz_dt_const IS NOT NULL THEN 'constant' ELSE 'run' END"
-    runs = read_table(spark, data_dir, "run_log").join(overrides, "feed_id", "left")
+    runs = read_table(spark, tables, "run_log").join(overrides, "feed_id", "left")
     return runs.select("proc_instance_id", "feed_id", "biz_dt", effective.alias("effective_dt"), F.expr(basis).alias("basis"))
 
 
@@ -121,9 +121,9 @@ def is_holiday(day: str) -> Column:
     return F.coalesce(F.array_contains("holidays", F.col(day)), F.lit(False))
 
 
-def _rewrite(spark: SparkSession, data_dir: str, lake: Lake | None, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _rewrite(spark: SparkSession, tables: Tables, lake: Lake | None, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
     journal = (lake or Lake(spark)).journal("business_calendar")
-    return journal.append(change(journal.current(read_table(spark, data_dir, "business_calendar")))).rows.drop("holidays")
+    return journal.append(change(journal.current(read_table(spark, tables, "business_calendar")))).rows.drop("holidays")
 
 
 def _update(calendar: DataFrame, condition: Column, values: Mapping[str, Column]) -> DataFrame:

@@ -16,14 +16,14 @@ from tallydock.plans.ledger import LEDGER
 from tallydock.plans.loader import DEFAULT_OPTIONS, LoadOptions, load
 from tallydock.sources.flat_files import FlatFileReader
 from tallydock.sources.landing import EVERYTHING, Selection, open_feed
-from tallydock.sources.tables import read_table
+from tallydock.sources.tables import Tables, read_table
 
 LEDGER_EXTRACT = ("posting_id", "account_no", "amount", "currency", "value_ts", "narrative")
 
 
 def export_delimited_extract(
     spark: SparkSession,
-    data_dir: str,
+    tables: Tables,
     selection: Selection = EVERYTHING,
     lake: Lake | None = None,
     table: str = LEDGER,
@@ -33,19 +33,23 @@ def export_delimited_extract(
 ) -> DataFrame:
     """Export the rows of a table that meet a SQL ``condition``: by default, postings valued on their own date.
 
-    There is one extract per site and date, and an earlier one is archived. Returns each exported
-    ``record`` with the count and total of its extract.
+    There is one extract per site and date, and an earlier one is archived. A site and date that are both
+    selected get an extract even if it is empty. Returns each exported ``record`` with the count and total
+    of its extract.
     """
-    rows = selection.apply(read_table(spark, data_dir, table)).where(condition)
+    rows = selection.apply(read_table(spark, tables, table)).where(condition)
     extracts = Extracts(lake or Lake(spark), table)
-    controls = extracts.write(rows, columns, total)
+    expected = None
+    if selection.site_id and selection.biz_dt:
+        expected = spark.sql("SELECT ? AS site_id, ? AS biz_dt", [selection.site_id, selection.biz_dt])
+    controls = extracts.write(rows, columns, total, expected)
     records = rows.select(*SITE_DATE, extracts.dialect.record(rows, columns).alias("record"))
     return join_lookup(records, controls, SITE_DATE)
 
 
 def landing_to_masked_export(
     spark: SparkSession,
-    data_dir: str,
+    tables: Tables,
     selection: Selection = EVERYTHING,
     lake: Lake | None = None,
     options: LoadOptions = DEFAULT_OPTIONS,
@@ -57,12 +61,12 @@ def landing_to_masked_export(
     date, the last good file, even if that is empty. Protected fields are masked or dropped before a record
     is written, and are not totalled. Returns the exported rows.
     """
-    landing = open_feed(spark, data_dir, "card_txn", selection)
+    landing = open_feed(spark, tables, "card_txn", selection)
     (feed,) = landing.feeds
     loaded = load(landing, FlatFileReader(), lake, options)
     latest = history.latest_runs(loaded.runs.where("outcome = 'ok'").where(SCOPES[scope].admits()))
 
-    listed = Protection.of(read_table(spark, data_dir, "field_policies"), feed.source_system, feed.table)
+    listed = Protection.of(read_table(spark, tables, "field_policies"), feed.source_system, feed.table)
     protection = listed.for_columns_of([field.name for field in feed.fields])
     current = history.only_runs(loaded.lake.table(feed.table).read(), latest)
     rows = protection.mask(current.select(*ROW_ORIGIN, *(field.column for field in feed.fields)))

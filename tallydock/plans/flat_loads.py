@@ -14,6 +14,7 @@ from tallydock.lake.store import Lake
 from tallydock.plans.loader import DEFAULT_OPTIONS, Loaded, LoadOptions, load
 from tallydock.sources.flat_files import HISTORY_FREQUENCY, FlatFileReader, SkippingReader, is_flat
 from tallydock.sources.landing import EVERYTHING, FEED_SITE_DATE, Landing, Selection, open_feed, open_landing
+from tallydock.sources.tables import Tables
 
 ROW_ORIGIN = ("file_id", "line_no", "site_id", "biz_dt")
 
@@ -33,7 +34,7 @@ class StoppedOnRequest(RuntimeError):
 
 def ingest_fixed_width_feeds(
     spark: SparkSession,
-    data_dir: str,
+    tables: Tables,
     selection: Selection = EVERYTHING,
     lake: Lake | None = None,
     options: LoadOptions = DEFAULT_OPTIONS,
@@ -43,70 +44,70 @@ def ingest_fixed_width_feeds(
     One row per file. ``status`` is ok or the first check that failed: control, site, shape, date,
     threshold, count or total. A file that fails one of the first four has no figures.
     """
-    landing = open_landing(spark, data_dir, "layout = 'FXD' AND ctrl_info IN ('HT', 'N')", selection)
+    landing = open_landing(spark, tables, "layout = 'FXD' AND ctrl_info IN ('HT', 'N')", selection)
     return _per_file(load(landing.file_by_file(), FlatFileReader(), lake, options))
 
 
 def ingest_delimited_feeds(
     spark: SparkSession,
-    data_dir: str,
+    tables: Tables,
     selection: Selection = EVERYTHING,
     lake: Lake | None = None,
     options: LoadOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Load delimited files with header and trailer, of any delimiter or quoting, and reconcile each."""
-    landing = open_landing(spark, data_dir, F.expr("layout = 'DEL'") & _framed_and_whole(), selection)
+    landing = open_landing(spark, tables, F.expr("layout = 'DEL'") & _framed_and_whole(), selection)
     return _per_file(load(landing, FlatFileReader(), lake, options))
 
 
 def ingest_control_file_feeds(
     spark: SparkSession,
-    data_dir: str,
+    tables: Tables,
     selection: Selection = EVERYTHING,
     lake: Lake | None = None,
     options: LoadOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Load files whose counts and totals come in a shared control file, and reconcile each against its line."""
-    landing = open_landing(spark, data_dir, is_flat() & F.expr("ctrl_info = 'C'"), selection)
+    landing = open_landing(spark, tables, is_flat() & F.expr("ctrl_info = 'C'"), selection)
     return _per_file(load(landing.file_by_file(), FlatFileReader(), lake, options))
 
 
 def ingest_segmented_feeds(
     spark: SparkSession,
-    data_dir: str,
+    tables: Tables,
     selection: Selection = EVERYTHING,
     lake: Lake | None = None,
     options: LoadOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Merge the segments ``_01``, ``_02``, ... of each delivery, add up their trailers, and load the whole."""
-    landing = open_landing(spark, data_dir, is_flat() & F.col("segmented"), selection)
+    landing = open_landing(spark, tables, is_flat() & F.col("segmented"), selection)
     runs = load(landing, FlatFileReader(), lake, options).runs
     return runs.selectExpr(*FEED_SITE_DATE, "file_nm AS delivery", "segments", *_RECONCILIATION)
 
 
 def ingest_skip_malformed(
     spark: SparkSession,
-    data_dir: str,
+    tables: Tables,
     selection: Selection = EVERYTHING,
     lake: Lake | None = None,
     options: LoadOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Load what can be loaded from damaged files, dumping misshapen lines instead of failing the file."""
-    landing = open_landing(spark, data_dir, is_flat() & _framed_and_whole(), selection)
+    landing = open_landing(spark, tables, is_flat() & _framed_and_whole(), selection)
     runs = load(landing, SkippingReader(), lake, options).runs
     return runs.selectExpr("file_id", "feed_id", "outcome AS status", "dumped_lines", "loaded_rows", "rejected_rows")
 
 
 def ingest_with_waivers(
     spark: SparkSession,
-    data_dir: str,
+    tables: Tables,
     selection: Selection = EVERYTHING,
     lake: Lake | None = None,
     options: LoadOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Load the feeds that list ``waived_checks``. Such a check's failure is noted and stops nothing."""
     wanted = is_flat() & F.expr("ctrl_info = 'HT' AND size(waived_checks) > 0")
-    landing = open_landing(spark, data_dir, wanted, selection).file_by_file()
+    landing = open_landing(spark, tables, wanted, selection).file_by_file()
     runs = load(landing, FlatFileReader(), lake, replace(options, feed_waivers=True)).runs
     published = "if(outcome = 'ok', loaded_rows, 0) AS published_rows"
     return runs.selectExpr("file_id", "feed_id", "outcome AS status", "waived", published)
@@ -114,7 +115,7 @@ def ingest_with_waivers(
 
 def load_replace_partitions(
     spark: SparkSession,
-    data_dir: str,
+    tables: Tables,
     selection: Selection = EVERYTHING,
     lake: Lake | None = None,
     options: LoadOptions = DEFAULT_OPTIONS,
@@ -124,13 +125,13 @@ def load_replace_partitions(
     Each site and date ends up with the newest delivery that got past preparation. If that one is
     empty or fails reconciliation, so that it cannot be trusted, the partition is empty.
     """
-    landing = open_feed(spark, data_dir, "dep_balance", selection)
+    landing = open_feed(spark, tables, "dep_balance", selection)
     return _typed_table(landing, load(landing, FlatFileReader(), lake, options))
 
 
 def load_history_runs(
     spark: SparkSession,
-    data_dir: str,
+    tables: Tables,
     selection: Selection = EVERYTHING,
     lake: Lake | None = None,
     options: LoadOptions = DEFAULT_OPTIONS,
@@ -139,14 +140,14 @@ def load_history_runs(
 
     Every run's rows are counted in the written files before it is published.
     """
-    landing = open_feed(spark, data_dir, "gl_archive", selection)
+    landing = open_feed(spark, tables, "gl_archive", selection)
     loaded = load(landing, FlatFileReader(), lake, replace(options, verify=True))
     return _typed_table(landing, loaded, "proc_instance_id", "proc_ts")
 
 
 def restart_stopped_ingest(
     spark: SparkSession,
-    data_dir: str,
+    tables: Tables,
     selection: Selection = EVERYTHING,
     lake: Lake | None = None,
     options: LoadOptions = DEFAULT_OPTIONS,
@@ -156,7 +157,7 @@ def restart_stopped_ingest(
     The restart skips the finished stages, and the last start finds nothing left to publish. Returns
     the typed table, which is that of one undisturbed load.
     """
-    landing, lake = open_feed(spark, data_dir, "wire_payment", selection), lake or Lake(spark)
+    landing, lake = open_feed(spark, tables, "wire_payment", selection), lake or Lake(spark)
     with suppress(StoppedOnRequest):
         load(landing, FlatFileReader(), lake, replace(options, on_stage=stop_after_staging))
     load(landing, FlatFileReader(), lake, options)
@@ -164,14 +165,14 @@ def restart_stopped_ingest(
 
 
 def dump_malformed_history_files(
-    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING, lake: Lake | None = None
+    spark: SparkSession, tables: Tables, selection: Selection = EVERYTHING, lake: Lake | None = None
 ) -> DataFrame:
     """Keep, line by line and unchanged, the body of every history extract that fails the shape check.
 
     Their runs are logged as failed. The other files are left to the regular loads.
     """
     lake = lake or Lake(spark)
-    landing = open_landing(spark, data_dir, is_flat() & (F.col("freq_cd") == HISTORY_FREQUENCY), selection)
+    landing = open_landing(spark, tables, is_flat() & (F.col("freq_cd") == HISTORY_FREQUENCY), selection)
     with RunLog(lake).attempt(FILE_LOAD_STAGES) as attempt:
         prepared = FlatFileReader().prepare(landing.file_by_file())
         malformed = prepared.loads.where("outcome = 'shape'")

@@ -9,46 +9,46 @@ from tallydock.catalog import DATA_ROLES, is_registered, listed_sites
 from tallydock.operators import history
 from tallydock.operators.masking import HIDING_POLICIES, MASKING_POLICY, Protection, by_scope, register_scoped_views
 from tallydock.plans.ledger import LEDGER, LEDGER_SOURCE
-from tallydock.sources.tables import read_table
+from tallydock.sources.tables import Tables, read_table
 
 
 def publish_masked_views(
-    spark: SparkSession, data_dir: str, table: str = LEDGER, source_system: str = LEDGER_SOURCE
+    spark: SparkSession, tables: Tables, table: str = LEDGER, source_system: str = LEDGER_SOURCE
 ) -> DataFrame:
     """Give analysts the latest runs, with sensitive fields masked and denied fields gone.
 
     Registers ``<table>_masked_<scope>`` for every site scope, and returns what all of them show.
     """
-    protection = Protection.of(read_table(spark, data_dir, "field_policies"), source_system, table)
-    masked = protection.mask(history.latest_run_rows(read_table(spark, data_dir, table)))
+    protection = Protection.of(read_table(spark, tables, "field_policies"), source_system, table)
+    masked = protection.mask(history.latest_run_rows(read_table(spark, tables, table)))
     register_scoped_views(masked, f"{table}_masked")
     return by_scope(masked)
 
 
 def publish_sensitive_views(
-    spark: SparkSession, data_dir: str, table: str = LEDGER, source_system: str = LEDGER_SOURCE
+    spark: SparkSession, tables: Tables, table: str = LEDGER, source_system: str = LEDGER_SOURCE
 ) -> DataFrame:
     """Give cleared users the sensitive values too; denied fields stay gone.
 
     Registers ``<table>_history_<scope>`` with every run and ``<table>_sensitive_<scope>`` with the latest,
     and returns what the history views show.
     """
-    protection = Protection.of(read_table(spark, data_dir, "field_policies"), source_system, table)
-    visible = protection.hide(read_table(spark, data_dir, table))
+    protection = Protection.of(read_table(spark, tables, "field_policies"), source_system, table)
+    visible = protection.hide(read_table(spark, tables, table))
     register_scoped_views(visible, f"{table}_history")
     register_scoped_views(history.latest_run_rows(visible), f"{table}_sensitive")
     return by_scope(visible)
 
 
-def classify_fields(spark: SparkSession, data_dir: str, source_system: str | None = None) -> DataFrame:
+def classify_fields(spark: SparkSession, tables: Tables, source_system: str | None = None) -> DataFrame:
     """List for every site and table which fields the restricted views show in clear, and which they mask."""
-    feeds = read_table(spark, data_dir, "feeds").where(is_registered())
+    feeds = read_table(spark, tables, "feeds").where(is_registered())
     if source_system:
         feeds = feeds.where(F.col("src_sys_cd") == source_system)
-    fields = read_table(spark, data_dir, "feed_fields").where(F.col("rcrd_typ").isin(*DATA_ROLES))
+    fields = read_table(spark, tables, "feed_fields").where(F.col("rcrd_typ").isin(*DATA_ROLES))
     entry = {"table_key": F.lower("tbl_nm"), "field_key": F.lower("fld_nm")}
     policies = (
-        read_table(spark, data_dir, "field_policies")
+        read_table(spark, tables, "field_policies")
         .withColumns(entry)
         .groupBy("src_sys_cd", *entry)
         .agg(
@@ -65,10 +65,10 @@ def classify_fields(spark: SparkSession, data_dir: str, source_system: str | Non
     )
 
 
-def orphan_sensitive_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_sensitive_fields(spark: SparkSession, tables: Tables) -> DataFrame:
     """Find entries on the sensitive list that are not spelled exactly like any catalogued table and field."""
-    feeds = read_table(spark, data_dir, "feeds").where(is_registered())
-    catalogued = read_table(spark, data_dir, "feed_fields").join(feeds, "feed_id")
-    entries = read_table(spark, data_dir, "field_policies").where(F.col("policy") == MASKING_POLICY)
+    feeds = read_table(spark, tables, "feeds").where(is_registered())
+    catalogued = read_table(spark, tables, "feed_fields").join(feeds, "feed_id")
+    entries = read_table(spark, tables, "field_policies").where(F.col("policy") == MASKING_POLICY)
     orphans = entries.join(catalogued, ["tbl_nm", "fld_nm"], "left_anti")
     return orphans.groupBy("tbl_nm", "fld_nm").agg(F.count(F.lit(1)).alias("entries"))

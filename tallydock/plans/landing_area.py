@@ -28,6 +28,7 @@ from tallydock.sources.landing import EVERYTHING, Landing, Selection, open_landi
 from tallydock.sources.reader import Reader
 from tallydock.sources.workbooks import WorkbookReader
 from tallydock.sources.zipped_logs import ZippedLogReader
+from tallydock.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
 
@@ -56,7 +57,7 @@ _JOBS = {
 
 def ingest_landing_area(
     spark: SparkSession,
-    data_dir: str,
+    tables: Tables,
     selection: Selection = EVERYTHING,
     lake: Lake | None = None,
     options: LoadOptions = DEFAULT_OPTIONS,
@@ -66,7 +67,7 @@ def ingest_landing_area(
     One row per feed with data files: the ``job`` that loads it on its own, its ``files``, and the
     ``loaded_rows`` of its successful runs.
     """
-    landing = open_landing(spark, data_dir, selection=selection)
+    landing = open_landing(spark, tables, selection=selection)
     runs = load_landing(landing, lake or Lake(spark), options)
     loaded = runs.where("outcome = 'ok'").groupBy("feed_id").agg(F.sum("loaded_rows").alias("loaded_rows"))
     listed = [

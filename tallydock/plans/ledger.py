@@ -10,27 +10,27 @@ from tallydock.functions.text import parse_flag, replace_unsupported, trim
 from tallydock.lake.store import SITE_DATE, SITE_DATE_RUN, Lake
 from tallydock.operators import history
 from tallydock.operators.joins import stamp
-from tallydock.sources.tables import read_table
+from tallydock.sources.tables import Tables, read_table
 
 LEDGER = "ledger_postings"
 LEDGER_SOURCE = "GLX"
 AMOUNT_TOTAL_TYPE = "decimal(38,3)"
 
 
-def latest_run_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_run_view(spark: SparkSession, tables: Tables) -> DataFrame:
     """Show only the newest run of each site and date, whatever its status."""
     columns = (*SITE_DATE_RUN, "posting_id", "account_no", "amount", "currency", "value_ts")
-    return history.latest_run_rows(read_table(spark, data_dir, LEDGER).select(*columns))
+    return history.latest_run_rows(read_table(spark, tables, LEDGER).select(*columns))
 
 
-def partition_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def partition_control_totals(spark: SparkSession, tables: Tables) -> DataFrame:
     """Count the rows of every site, date and run, and take exact totals of the amounts and the fees.
 
     Fees are text. Each is rounded to cents; one that is no number of up to 16 whole digits is a bad fee.
     """
     text = F.col("fee_txt")
     fee = F.when(text.rlike(r"\A[+-]?(?:\d{1,16}(?:\.\d*)?|\.\d+)\z"), text.try_cast("decimal(19,2)"))
-    postings = read_table(spark, data_dir, LEDGER).withColumn("fee_txt", trim("fee_txt")).withColumn("fee", fee)
+    postings = read_table(spark, tables, LEDGER).withColumn("fee_txt", trim("fee_txt")).withColumn("fee", fee)
     totals = history.run_totals(
         postings,
         sum_or_zero("amount", AMOUNT_TOTAL_TYPE).alias("amount_total"),
@@ -43,14 +43,14 @@ def partition_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def audit_lake_against_log(spark: SparkSession, data_dir: str, feed_id: str = LEDGER) -> DataFrame:
+def audit_lake_against_log(spark: SparkSession, tables: Tables, feed_id: str = LEDGER) -> DataFrame:
     """Compare the stored runs of a table with the logged ones.
 
     A ``finding`` is unlogged, leftover (rows of a failed run), unfinished, no_rows (a successful run that
     has vanished) or ok. ``visible`` marks the runs that latest-run views show.
     """
-    stored = history.run_totals(read_table(spark, data_dir, feed_id)).withColumn("visible", history.is_latest_run())
-    logged = read_table(spark, data_dir, "run_log").where((F.col("feed_id") == feed_id) & F.col("site_id").isNotNull())
+    stored = history.run_totals(read_table(spark, tables, feed_id)).withColumn("visible", history.is_latest_run())
+    logged = read_table(spark, tables, "run_log").where((F.col("feed_id") == feed_id) & F.col("site_id").isNotNull())
     finding = """CASE WHEN status IS NULL THEN 'unlogged'
                       WHEN row_count IS NULL THEN if(status = 'S', 'no_rows', 'ok')
                       WHEN status = 'F' THEN 'leftover'
@@ -61,17 +61,17 @@ def audit_lake_against_log(spark: SparkSession, data_dir: str, feed_id: str = LE
     )
 
 
-def parse_flag_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_flag_columns(spark: SparkSession, tables: Tables) -> DataFrame:
     """Convert the reversal flags to booleans, and mark those that are neither true nor false."""
-    flags = read_table(spark, data_dir, LEDGER).select("posting_id", "proc_instance_id", "reversal_flg")
+    flags = read_table(spark, tables, LEDGER).select("posting_id", "proc_instance_id", "reversal_flg")
     parsed = flags.withColumn("reversed", parse_flag(F.col("reversal_flg")))
     return parsed.withColumn("valid", F.col("reversed").isNotNull())
 
 
-def replace_unsupported_chars(spark: SparkSession, data_dir: str) -> DataFrame:
+def replace_unsupported_chars(spark: SparkSession, tables: Tables) -> DataFrame:
     """Replace the characters of names and narratives that the warehouse cannot store."""
     texts = ("holder_name", "narrative")
-    replaced = read_table(spark, data_dir, LEDGER).select(
+    replaced = read_table(spark, tables, LEDGER).select(
         "posting_id",
         "proc_instance_id",
         *[replace_unsupported(name).alias(name) for name in texts],
@@ -80,9 +80,9 @@ def replace_unsupported_chars(spark: SparkSession, data_dir: str) -> DataFrame:
     return replaced.withColumn("changed", F.struct(*texts) != F.col("before")).drop("before")
 
 
-def stamp_from_lookup(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+def stamp_from_lookup(spark: SparkSession, tables: Tables, lake: Lake | None = None) -> DataFrame:
     """Stamp each order with its customer's name and nation, and store the result as ``orders_stamped``."""
-    orders, customers, nations = (read_table(spark, data_dir, name) for name in ("orders", "customer", "nation"))
+    orders, customers, nations = (read_table(spark, tables, name) for name in ("orders", "customer", "nation"))
     owners = customers.join(nations, F.col("c_nationkey") == F.col("n_nationkey"), "left").selectExpr(
         "c_custkey AS o_custkey", "c_name AS derived_cif", "n_name AS actual_site_id"
     )

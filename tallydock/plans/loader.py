@@ -22,7 +22,7 @@ from tallydock.operators.reconcile import accept_remaining
 from tallydock.operators.running import line_block
 from tallydock.runtime.concurrency import concurrently
 from tallydock.runtime.scratch import Measured, materialize
-from tallydock.sources.landing import FEED_SITE_DATE, Landing
+from tallydock.sources.landing import FEED_SITE_DATE, Landing, delivery_run_id
 from tallydock.sources.reader import Reader
 
 RUN = "proc_instance_id"
@@ -87,16 +87,18 @@ def load(landing: Landing, reader: Reader, lake: Lake | None = None, options: Lo
         with log.attempt(FILE_LOAD_STAGES) as attempt:
             return _Job(landing, reader, lake, options, attempt).run()
 
-    history = materialize(log.runs().join(landing.loads.select(*FEED_SITE_DATE), [*FEED_SITE_DATE], "left_semi"))
-    earlier = _plan_restart(landing, history.frame, options)
+    partitions = landing.loads.select(*FEED_SITE_DATE).distinct()
+    history = materialize(log.runs().join(partitions, [*FEED_SITE_DATE], "left_semi")).frame
+    earlier = _plan_restart(landing, history, options)
     if earlier.figures["fresh"] or earlier.figures["resumed"]:
         remaining = replace(landing, skipped=earlier.frame.where("action != 'start'"))
         resumed = earlier.frame.where("action = 'resume'") if earlier.figures["resumed"] else None
         with log.attempt(FILE_LOAD_STAGES) as attempt:
-            job = _Job(remaining, reader, lake, options, attempt, history.frame, resumed, earlier.figures["fresh"] > 0)
+            job = _Job(remaining, reader, lake, options, attempt, history, resumed, earlier.figures["fresh"] > 0)
             job.run()
-    # The runs of a bundle's children carry the file of the bundle's own run.
-    return Loaded(lake, log.runs().join(landing.loads.select("file_id"), "file_id", "left_semi"))
+        history = log.runs()
+    delivered = landing.loads.select(F.col(RUN).alias("delivery_run"))
+    return Loaded(lake, history.join(delivered, delivery_run_id() == F.col("delivery_run"), "left_semi"))
 
 
 def _plan_restart(landing: Landing, history: DataFrame, options: LoadOptions) -> Measured:
@@ -169,8 +171,7 @@ class _Job:
     def _staged_earlier(self) -> DataFrame:
         files = materialize(self.resumed.select("biz_dt", F.col(RUN).alias("delivery_run")))
         staging = self.lake.table(feed_tables.STAGING).read().where(is_feed(self.landing.table_feeds))
-        # The run id of a bundle's child extends that of the bundle.
-        owned = staging.withColumn("delivery_run", F.substring_index(RUN, ".", 2))
+        owned = staging.withColumn("delivery_run", delivery_run_id())
         return join_lookup(owned, files, files.frame.columns, "left_semi", line_block()).drop("delivery_run")
 
     def _stage(self) -> tuple[DataFrame, DataFrame]:

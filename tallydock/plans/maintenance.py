@@ -21,10 +21,11 @@ from tallydock.plans.ledger import AMOUNT_TOTAL_TYPE, LEDGER
 from tallydock.runtime.concurrency import concurrently
 from tallydock.runtime.scratch import Measured, materialize
 from tallydock.sources.landing import FEED_SITE_DATE, read_feed
-from tallydock.sources.tables import read_table
+from tallydock.sources.tables import Tables, read_table
 
 # The dates that each tier keeps by default, and what is added to the table's name.
 DEFAULT_RETENTION = {"staging": (7, "_stg"), "curated": (1830, "")}
+LANDING_GENERATIONS = 7
 
 STORAGES = (Storage("parquet", "snappy"), Storage("orc", "zlib"), Storage("text", "gzip"), Storage("sequence", "bzip2"))
 
@@ -54,10 +55,10 @@ def compact_runs(lake: Lake, table: Table, target: Table | None = None, drop_sou
     return days.select(*SITE_DATE, "runs_before")
 
 
-def compact_run_partitions(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+def compact_run_partitions(spark: SparkSession, tables: Tables, lake: Lake | None = None) -> DataFrame:
     """Compact the lake's copy of the ledger, stored by site, date and run, and return what it then holds."""
     lake = lake or Lake(spark)
-    table = _stored_copy(lake, data_dir, LEDGER, SITE_DATE_RUN)
+    table = _stored_copy(lake, tables, LEDGER, SITE_DATE_RUN)
     rewritten = compact_runs(lake, table)
     return join_lookup(table.read(), rewritten, SITE_DATE, "left").selectExpr(
         *SITE_DATE,
@@ -80,53 +81,72 @@ def apply_purge(lake: Lake, table: Table, dropped: DataFrame) -> None:
     lake.publish(table.dropping(table.partitions().frame.join(dropped, keys, "left_semi")))
 
 
-def purge_curated_table(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+def purge_curated_table(spark: SparkSession, tables: Tables, lake: Lake | None = None) -> DataFrame:
     """Apply retention to the lake's copy of the ledger, and count each site's and date's rows before and after."""
     lake = lake or Lake(spark)
-    table = _stored_copy(lake, data_dir, f"{LEDGER}_by_date", SITE_DATE)
+    table = _stored_copy(lake, tables, f"{LEDGER}_by_date", SITE_DATE)
     before = table.read()
-    plan = materialize(plan_table_purge(table, LEDGER, read_table(spark, data_dir, "retention_policies"))).frame
+    plan = materialize(plan_table_purge(table, LEDGER, read_table(spark, tables, "retention_policies"))).frame
     apply_purge(lake, table, plan.where("NOT kept"))
     tallies = before.selectExpr(*SITE_DATE, "1 AS before", "0 AS after").union(table.read().selectExpr(*SITE_DATE, "0", "1"))
     counts = tallies.groupBy(*SITE_DATE).agg(F.sum("before").alias("rows_before"), F.sum("after").alias("rows_after"))
     return plan.join(counts, [*SITE_DATE])
 
 
-def plan_staging_purge(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+def plan_landing_purge(
+    spark: SparkSession, tables: Tables, lake: Lake | None = None, generations: int = LANDING_GENERATIONS
+) -> DataFrame:
+    """Decide which dates of the landing area can be cleared, and how many files and bytes each holds.
+
+    A feed and site keeps its newest ``generations`` of dates, unless it has a setting for the tier landing.
+    The dates to clear are written to the journal ``landing_purge``.
+    """
+    dates = (
+        read_table(spark, tables, "landed_files")
+        .groupBy(*FEED_SITE_DATE)
+        .agg(F.count(F.lit(1)).alias("files"), F.coalesce(F.sum("size_bytes"), F.lit(0)).alias("size_bytes"))
+    )
+    policies = retention.current_policies(read_table(spark, tables, "retention_policies"), "landing")
+    plan = materialize(retention.keep_generations(dates, policies, generations)).frame
+    (lake or Lake(spark)).journal("landing_purge").append(plan.where("NOT kept").select(*FEED_SITE_DATE))
+    return plan
+
+
+def plan_staging_purge(spark: SparkSession, tables: Tables, lake: Lake | None = None) -> DataFrame:
     """Decide which staged dates of every feed and site fall outside the generations to keep.
 
     The dates to drop are written to the journal ``staging_purge``.
     """
-    policies = retention.current_policies(read_table(spark, data_dir, "retention_policies"), "staging")
-    plan = materialize(retention.keep_generations(_dates_through(spark, data_dir, STAGE), policies)).frame
+    policies = retention.current_policies(read_table(spark, tables, "retention_policies"), "staging")
+    plan = materialize(retention.keep_generations(_dates_through(spark, tables, STAGE), policies)).frame
     (lake or Lake(spark)).journal("staging_purge").append(plan.where("NOT kept").select(*FEED_SITE_DATE))
     return plan
 
 
-def plan_curated_purge(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+def plan_curated_purge(spark: SparkSession, tables: Tables, lake: Lake | None = None) -> DataFrame:
     """Decide which curated dates stay: generations of transaction tables, month ends of master tables.
 
     The dates to drop are written to the journal ``curated_purge``.
     """
-    policies = retention.current_policies(read_table(spark, data_dir, "retention_policies"), "curated")
-    plan = materialize(retention.keep_month_ends(_dates_through(spark, data_dir, RECONCILE), policies)).frame
+    policies = retention.current_policies(read_table(spark, tables, "retention_policies"), "curated")
+    plan = materialize(retention.keep_month_ends(_dates_through(spark, tables, RECONCILE), policies)).frame
     (lake or Lake(spark)).journal("curated_purge").append(plan.where("decision = 'drop'").select(*FEED_SITE_DATE))
     return plan
 
 
-def upsert_retention_policies(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+def upsert_retention_policies(spark: SparkSession, tables: Tables, lake: Lake | None = None) -> DataFrame:
     """Merge the default setting of every file feed, site and tier into the lake's retention policies.
 
     Returns the new snapshot. Each row's ``action`` is updated, kept or inserted.
     """
     journal = (lake or Lake(spark)).journal("retention_policies")
-    policies = journal.current(read_table(spark, data_dir, "retention_policies"))
+    policies = journal.current(read_table(spark, tables, "retention_policies"))
     tiers = [
         F.struct(F.lit(tier).alias("tier"), F.lit(dates).alias("retn_val"), F.concat("tbl_nm", F.lit(suffix)).alias("tbl_nm"))
         for tier, (dates, suffix) in DEFAULT_RETENTION.items()
     ]
     wanted = (
-        read_table(spark, data_dir, "feeds")
+        read_table(spark, tables, "feeds")
         .where(is_registered() & (F.col("proc_type") == FILE_LOAD))
         .select("feed_id", "src_sys_cd", "tbl_nm", listed_sites())
         .select("feed_id", "src_sys_cd", "site_id", F.inline(F.array(*tiers)))
@@ -150,11 +170,11 @@ def upsert_retention_policies(spark: SparkSession, data_dir: str, lake: Lake | N
 
 
 def write_curated_formats(
-    spark: SparkSession, data_dir: str, lake: Lake | None = None, storages: Sequence[Storage] = STORAGES
+    spark: SparkSession, tables: Tables, lake: Lake | None = None, storages: Sequence[Storage] = STORAGES
 ) -> DataFrame:
     """Store the ledger in each format and codec under ``copies/``, and sum up per site what is read back."""
-    descriptions = {field.column: field.description for field in read_feed(spark, data_dir, LEDGER).fields}
-    ledger = with_comments(read_table(spark, data_dir, LEDGER), descriptions)
+    descriptions = {field.column: field.description for field in read_feed(spark, tables, LEDGER).fields}
+    ledger = with_comments(read_table(spark, tables, LEDGER), descriptions)
     copies, edition = (lake or Lake(spark)).root / "copies", uuid.uuid4().hex[:8]
 
     def copy(storage: Storage) -> DataFrame:
@@ -176,16 +196,16 @@ def write_curated_formats(
     )
 
 
-def _stored_copy(lake: Lake, data_dir: str, name: str, partition_by: Sequence[str]) -> Table:
+def _stored_copy(lake: Lake, tables: Tables, name: str, partition_by: Sequence[str]) -> Table:
     """The lake's copy of the ledger, which is made on first use."""
     table = lake.table(name)
     if table.exists() and not table.history().frame.isEmpty():
         return table
-    return lake.store(name, read_table(lake.spark, data_dir, LEDGER), partition_by)
+    return lake.store(name, read_table(lake.spark, tables, LEDGER), partition_by)
 
 
-def _dates_through(spark: SparkSession, data_dir: str, stage_id: int) -> DataFrame:
+def _dates_through(spark: SparkSession, tables: Tables, stage_id: int) -> DataFrame:
     """The feeds, sites and dates for which some run has finished a stage."""
-    finished = read_table(spark, data_dir, "stage_log").where(f"stage_id = {stage_id} AND status = 'S'")
-    runs = read_table(spark, data_dir, "run_log").where("site_id IS NOT NULL")
+    finished = read_table(spark, tables, "stage_log").where(f"stage_id = {stage_id} AND status = 'S'")
+    runs = read_table(spark, tables, "run_log").where("site_id IS NOT NULL")
     return runs.join(finished, "proc_instance_id", "left_semi").select(*FEED_SITE_DATE).distinct()

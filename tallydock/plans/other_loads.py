@@ -22,7 +22,7 @@ from tallydock.sources.header_csv import HeaderCsvReader
 from tallydock.sources.landing import EVERYTHING, FEED_SITE_DATE, Landing, Selection, open_feed, open_landing
 from tallydock.sources.openers import tar_chunks
 from tallydock.sources.reader import Reader
-from tallydock.sources.tables import read_table
+from tallydock.sources.tables import Tables, read_table
 from tallydock.sources.workbooks import WorkbookReader
 from tallydock.sources.zipped_logs import ZippedLogReader, archive_inventory
 
@@ -36,7 +36,7 @@ _SHEET_ROW = ("file_id", "int(line_no) AS row_no")
 
 def ingest_site_charset_feeds(
     spark: SparkSession,
-    data_dir: str,
+    tables: Tables,
     selection: Selection = EVERYTHING,
     lake: Lake | None = None,
     options: LoadOptions = DEFAULT_OPTIONS,
@@ -45,7 +45,7 @@ def ingest_site_charset_feeds(
 
     One row per record, with its decoded text cells, its delimited form and whether it is valid.
     """
-    landing = open_feed(spark, data_dir, "branch_slip", selection)
+    landing = open_feed(spark, tables, "branch_slip", selection)
     (feed,) = landing.feeds
     texts = [f"cells[{i}] AS `{field.column}`" for i, field in enumerate(feed.fields) if feed.rule(field) is None]
     staged = load(landing, CharsetReader(), lake, options).staged()
@@ -54,50 +54,50 @@ def ingest_site_charset_feeds(
 
 def ingest_header_csv(
     spark: SparkSession,
-    data_dir: str,
+    tables: Tables,
     selection: Selection = EVERYTHING,
     lake: Lake | None = None,
     options: LoadOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Load ``payment_stats`` reports, finding each file's header and columns by the fields' aliases."""
-    landing = open_feed(spark, data_dir, "payment_stats", selection)
+    landing = open_feed(spark, tables, "payment_stats", selection)
     return _loaded_rows(landing, HeaderCsvReader(), lake, options, ("file_id", "line_no"))
 
 
 def ingest_workbooks(
     spark: SparkSession,
-    data_dir: str,
+    tables: Tables,
     selection: Selection = EVERYTHING,
     lake: Lake | None = None,
     options: LoadOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Load ``peer_ratings`` workbooks, finding each sheet's header row and columns by aliases."""
-    landing = open_feed(spark, data_dir, "peer_ratings", selection)
+    landing = open_feed(spark, tables, "peer_ratings", selection)
     return _loaded_rows(landing, WorkbookReader(), lake, options, _SHEET_ROW)
 
 
 def ingest_headerless_workbooks(
     spark: SparkSession,
-    data_dir: str,
+    tables: Tables,
     selection: Selection = EVERYTHING,
     lake: Lake | None = None,
     options: LoadOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Load ``rate_card`` workbooks, which have no header: column A is the first field, and so on."""
-    landing = open_feed(spark, data_dir, "rate_card", selection)
+    landing = open_feed(spark, tables, "rate_card", selection)
     return _loaded_rows(landing, WorkbookReader(), lake, options, _SHEET_ROW)
 
 
 def ingest_year_workbooks(
     spark: SparkSession,
-    data_dir: str,
+    tables: Tables,
     selection: Selection = EVERYTHING,
     lake: Lake | None = None,
     options: LoadOptions = DEFAULT_OPTIONS,
     first_year: int = WorkbookReader.first_year,
 ) -> DataFrame:
     """Load ``peer_financials`` workbooks, turning a column per measure and year into a row per year."""
-    landing = open_feed(spark, data_dir, "peer_financials", selection)
+    landing = open_feed(spark, tables, "peer_financials", selection)
     rows = _loaded_rows(landing, WorkbookReader(first_year), lake, options, _SHEET_ROW)
     years = [field.column for field in landing.feeds[0].year_fields]
     others = [name for name in rows.columns[2:] if name not in years]
@@ -106,7 +106,7 @@ def ingest_year_workbooks(
 
 def ingest_zipped_app_logs(
     spark: SparkSession,
-    data_dir: str,
+    tables: Tables,
     selection: Selection = EVERYTHING,
     lake: Lake | None = None,
     options: LoadOptions = DEFAULT_OPTIONS,
@@ -116,21 +116,21 @@ def ingest_zipped_app_logs(
     Where nothing has landed for a site and date, its archived zips are read. Each zip is a run, so the
     run log has its row count, or reports it as unreadable.
     """
-    landing = open_feed(spark, data_dir, APP_LOG_FEED, selection)
+    landing = open_feed(spark, tables, APP_LOG_FEED, selection)
     origin = ("file_id", "member", "line_no", "site_id", "biz_dt")
     return _loaded_rows(landing, ZippedLogReader(), lake, options, origin).drop("valid")
 
 
-def count_archive_records(spark: SparkSession, data_dir: str, feed_id: str = APP_LOG_FEED) -> DataFrame:
+def count_archive_records(spark: SparkSession, tables: Tables, feed_id: str = APP_LOG_FEED) -> DataFrame:
     """Account for every log zip, landed or archived: whether it opens, and what it holds."""
-    files = read_table(spark, data_dir, "landed_files")
+    files = read_table(spark, tables, "landed_files")
     zips = files.where((F.col("feed_id") == feed_id) & F.col("folder").isin("data", "archive"))
     return archive_inventory(zips.select("file_id", "folder", "content"))
 
 
 def ingest_manifest_bundles(
     spark: SparkSession,
-    data_dir: str,
+    tables: Tables,
     selection: Selection = EVERYTHING,
     lake: Lake | None = None,
     options: LoadOptions = DEFAULT_OPTIONS,
@@ -140,7 +140,7 @@ def ingest_manifest_bundles(
     One row per manifest, with the rows published for each child. Waive ``digest`` to load a bundle
     whose checksum or size is not as declared.
     """
-    runs = load(open_feed(spark, data_dir, "site_bundle", selection), BundleReader(), lake, options).runs
+    runs = load(open_feed(spark, tables, "site_bundle", selection), BundleReader(), lake, options).runs
     published = F.when(F.col("outcome") == "ok", F.col("loaded_rows")).otherwise(0)
     counts = [
         F.sum(F.when(F.col("feed_id") == child, published).otherwise(0)).alias(name)
@@ -150,9 +150,9 @@ def ingest_manifest_bundles(
     return runs.groupBy(*manifest).agg(*counts)
 
 
-def unpack_bundle_members(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+def unpack_bundle_members(spark: SparkSession, tables: Tables, selection: Selection = EVERYTHING) -> DataFrame:
     """Unpack every readable bundle, announced or not, and split its members' lines for their child feeds."""
-    landing = open_landing(spark, data_dir, "layout = 'BUNDLE'", selection)
+    landing = open_landing(spark, tables, "layout = 'BUNDLE'", selection)
     bundles = landing.in_folder("data").frame.select("file_id", *FEED_SITE_DATE, "content")
     return to_children(Unpacked(bundles, tar_chunks).lines(), landing).select(
         "file_id",
@@ -160,7 +160,7 @@ def unpack_bundle_members(spark: SparkSession, data_dir: str, selection: Selecti
         "line_no",
         "site_id",
         "biz_dt",
-        cut_cells(F.col("line"), landing.children).alias("cells"),
+        cut_cells("line", landing.children).alias("cells"),
     )
 
 

@@ -10,7 +10,7 @@ from tallydock.lake.runs import FILE_LOAD_STAGES, FINAL_STAGES
 from tallydock.operators.running import in_range_blocks, with_preceding
 from tallydock.runtime.scratch import materialize
 from tallydock.sources.landing import FEED_SITE_DATE
-from tallydock.sources.tables import read_table
+from tallydock.sources.tables import Tables, read_table
 
 RUN = "proc_instance_id"
 
@@ -18,11 +18,11 @@ RUN = "proc_instance_id"
 SAME_LOAD = ("feed_id", "src_sys_cd", "site_id", "biz_dt", "hour_run")
 
 
-def previous_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def previous_run(spark: SparkSession, tables: Tables) -> DataFrame:
     """Number the attempts at each load, and give each the run before it, the last good and the last finalized one."""
-    finals = read_table(spark, data_dir, "stage_log").where(F.col("stage_id").isin(*FINAL_STAGES) & F.expr("status = 'S'"))
+    finals = read_table(spark, tables, "stage_log").where(F.col("stage_id").isin(*FINAL_STAGES) & F.expr("status = 'S'"))
     finalized = finals.select(RUN, F.lit(True).alias("finalized")).distinct()
-    runs = read_table(spark, data_dir, "run_log").select(RUN, *SAME_LOAD, "started_at", "status").join(finalized, RUN, "left")
+    runs = read_table(spark, tables, "run_log").select(RUN, *SAME_LOAD, "started_at", "status").join(finalized, RUN, "left")
     order = ["started_at", RUN]
     placed = with_preceding(
         in_range_blocks(runs, [*SAME_LOAD, *order]),
@@ -45,13 +45,13 @@ def previous_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def plan_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+def plan_run_restart(spark: SparkSession, tables: Tables) -> DataFrame:
     """Decide from each file load's last run whether a new one is blocked, resumes or starts over."""
-    file_feeds = read_table(spark, data_dir, "feeds").where(F.col("proc_type") == FILE_LOAD)
-    runs = read_table(spark, data_dir, "run_log").join(file_feeds, "feed_id", "left_semi")
+    file_feeds = read_table(spark, tables, "feeds").where(F.col("proc_type") == FILE_LOAD)
+    runs = read_table(spark, tables, "run_log").join(file_feeds, "feed_id", "left_semi")
     last = runs.groupBy(*SAME_LOAD).agg(F.max(_in_start_order()).alias("last")).select(*SAME_LOAD, "last.*")
     finished = (
-        read_table(spark, data_dir, "stage_log")
+        read_table(spark, tables, "stage_log")
         .where(F.col("stage_id").isin(*FILE_LOAD_STAGES) & F.expr("status = 'S'"))
         .groupBy(RUN)
         .agg(F.array(*[F.max(F.when(F.col("stage_id") == stage, stage)) for stage in FILE_LOAD_STAGES]).alias("finished"))
@@ -66,11 +66,11 @@ def plan_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def failed_load_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def failed_load_impact(spark: SparkSession, tables: Tables) -> DataFrame:
     """Trace each failure that no later run has repaired to every feed downstream, with the ``hops`` between."""
-    runs = read_table(spark, data_dir, "run_log").where("site_id IS NOT NULL")
+    runs = read_table(spark, tables, "run_log").where("site_id IS NOT NULL")
     last = runs.groupBy(*FEED_SITE_DATE).agg(F.max(_in_start_order()).alias("last"))
-    downstream = dependents(read_table(spark, data_dir, "feeds").where(is_registered()))
+    downstream = dependents(read_table(spark, tables, "feeds").where(is_registered()))
     return last.where("last.status = 'F'").drop("last").join(downstream, "feed_id")
 
 

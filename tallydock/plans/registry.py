@@ -13,7 +13,7 @@ from tallydock.functions.text import column_name_of, is_blank
 from tallydock.lake.feed_tables import feed_schemas
 from tallydock.lake.store import Lake
 from tallydock.operators.controls import LABELS
-from tallydock.sources.tables import read_table
+from tallydock.sources.tables import Tables, read_table
 
 MAX_FILE_FIELDS = 10
 
@@ -21,14 +21,14 @@ MAX_FILE_FIELDS = 10
 CHANGED_COLUMNS = ("feed_id", "fld_nm", "data_type", "fld_len", "fld_scale")
 
 
-def derive_table_schemas(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+def derive_table_schemas(spark: SparkSession, tables: Tables, lake: Lake | None = None) -> DataFrame:
     """Register the feeds: list each typed table's column names, types, offsets and standardization rules.
 
     The staging, typed, reject and dump schema of each feed are written, as JSON, to the journal
     ``table_schemas``. A feed whose column names collide has a ``refusal`` there instead, and is not listed.
     """
-    feeds = read_table(spark, data_dir, "feeds").where(catalog.is_registered())
-    fields = read_table(spark, data_dir, "feed_fields").where(F.col("rcrd_typ").isin(*catalog.DATA_ROLES))
+    feeds = read_table(spark, tables, "feeds").where(catalog.is_registered())
+    fields = read_table(spark, tables, "feed_fields").where(F.col("rcrd_typ").isin(*catalog.DATA_ROLES))
     entries = [_registration(feed) for feed in catalog.read_feeds(feeds, fields) if feed.fields]
     columns = pa.schema(dict.fromkeys(("feed_id", "staging", "typed", "reject", "dump", "refusal"), pa.string()))
     (lake or Lake(spark)).journal("table_schemas").append(spark.createDataFrame(pa.Table.from_pylist(entries, columns)))
@@ -57,22 +57,22 @@ def derive_table_schemas(spark: SparkSession, data_dir: str, lake: Lake | None =
     )
 
 
-def audit_field_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_field_catalog(spark: SparkSession, tables: Tables) -> DataFrame:
     """Find everything that registration would refuse, drafts included: one row per field or feed and violation."""
-    fields = read_table(spark, data_dir, "feed_fields")
+    fields = read_table(spark, tables, "feed_fields")
     per_field = fields.select("feed_id", "field_id", _names_of_true(_field_violations()).alias("violations"))
     per_feed = fields.groupBy("feed_id").agg(_names_of_true(_feed_violations()).alias("violations"))
     found = per_field.unionByName(per_feed, allowMissingColumns=True)
     return found.select("feed_id", "field_id", F.explode("violations").alias("violation"))
 
 
-def collect_ordered_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+def collect_ordered_lists(spark: SparkSession, tables: Tables) -> DataFrame:
     """Build the sorted lists that loads look up: each field's aliases and each bundle's child feeds."""
-    aliases = read_table(spark, data_dir, "feed_fields").selectExpr(
+    aliases = read_table(spark, tables, "feed_fields").selectExpr(
         "'aliases' AS list_kind", "feed_id", "fld_nm", "array_distinct(array_compact(aliases)) AS members", "'|' AS joint"
     )
     children = (
-        read_table(spark, data_dir, "feeds")
+        read_table(spark, tables, "feeds")
         .where("parent_feed_id IS NOT NULL")
         .groupBy("parent_feed_id")
         .agg(F.collect_list("feed_id").alias("members"))
@@ -84,16 +84,16 @@ def collect_ordered_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def apply_catalog_changes(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+def apply_catalog_changes(spark: SparkSession, tables: Tables, lake: Lake | None = None) -> DataFrame:
     """Merge a batch of puts and deletes into the lake's field catalogue, and return the new snapshot.
 
     Only two things about a field's changes matter: the last one, and whether any was a delete, which
     loses the columns that a put does not set. So applying a batch twice changes nothing.
     """
     journal = (lake or Lake(spark)).journal("feed_fields")
-    fields = journal.current(read_table(spark, data_dir, "feed_fields"))
+    fields = journal.current(read_table(spark, tables, "feed_fields"))
     net = (
-        read_table(spark, data_dir, "field_changes")
+        read_table(spark, tables, "field_changes")
         .groupBy("field_id")
         .agg(
             F.max(F.struct("changed_at", "change_id", "op", *CHANGED_COLUMNS)).alias("last"),
@@ -112,14 +112,14 @@ def apply_catalog_changes(spark: SparkSession, data_dir: str, lake: Lake | None
     return written.rows.select(*shown, "last_change_id")
 
 
-def audit_before_images(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+def audit_before_images(spark: SparkSession, tables: Tables, lake: Lake | None = None) -> DataFrame:
     """Append the old row of every update and delete of a field to the journal ``field_audit``.
 
     Changes that are already audited are not added again. Returns the whole audit trail.
     """
     image = F.struct(*CHANGED_COLUMNS)
-    originals = read_table(spark, data_dir, "feed_fields").select("field_id", image.alias("original"))
-    changes = read_table(spark, data_dir, "field_changes").drop("changed_by").distinct().join(originals, "field_id", "left")
+    originals = read_table(spark, tables, "feed_fields").select("field_id", image.alias("original"))
+    changes = read_table(spark, tables, "field_changes").drop("changed_by").distinct().join(originals, "field_id", "left")
     in_order = Window.partitionBy("field_id").orderBy("changed_at", "change_id")
     left_by_previous = F.lag(F.when(F.col("op") == "put", image)).over(in_order)
     old = F.when(F.row_number().over(in_order) == 1, F.col("original")).otherwise(left_by_previous)

@@ -11,16 +11,16 @@ from tallydock.lake.runs import FINAL_STAGES, STAGE_NAMES
 from tallydock.operators.running import with_position
 from tallydock.plans.calendars import CALENDAR_KEY, is_holiday
 from tallydock.sources.landing import FEED_SITE_DATE
-from tallydock.sources.tables import read_table
+from tallydock.sources.tables import Tables, read_table
 
 RUN = "proc_instance_id"
 
 
-def report_daily_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_daily_status(spark: SparkSession, tables: Tables) -> DataFrame:
     """Count each business date's succeeded, running and failed file loads. Every rerun counts."""
     statuses = {"succeeded": "S", "in_progress": "I", "failed": "F"}
     return (
-        _file_runs(spark, data_dir)
+        _file_runs(spark, tables)
         .groupBy("biz_dt")
         .agg(
             F.count_if(F.col("status").isin(*statuses.values())).alias("total_runs"),
@@ -29,9 +29,9 @@ def report_daily_status(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def report_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_failures(spark: SparkSession, tables: Tables) -> DataFrame:
     """List the failed file loads with their times and reasons, numbered in order of date and file."""
-    failures = _file_runs(spark, data_dir).where("status = 'F'").select(
+    failures = _file_runs(spark, tables).where("status = 'F'").select(
         *(RUN, "biz_dt", "site_id", "feed_id", "feed.file_nm"),
         _report_time("started_at").alias("start_time"),
         _report_time("ended_at").alias("end_time"),
@@ -40,11 +40,11 @@ def report_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_position(failures, ["biz_dt", F.asc_nulls_last("file_nm"), RUN]).select("position", *failures.columns)
 
 
-def report_load_completion(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_load_completion(spark: SparkSession, tables: Tables) -> DataFrame:
     """Show every file load with its target table, finishing time and final counts; a failed one shows zeros."""
-    final = _highest_stage(read_table(spark, data_dir, "stage_log").where(F.col("stage_id").isin(*FINAL_STAGES)))
+    final = _highest_stage(read_table(spark, tables, "stage_log").where(F.col("stage_id").isin(*FINAL_STAGES)))
     failed = F.col("status") == "F"
-    return _file_runs(spark, data_dir).join(final, RUN, "left").select(
+    return _file_runs(spark, tables).join(final, RUN, "left").select(
         *(RUN, "site_id", "src_sys_cd", "feed.file_nm", "feed.tbl_nm", "biz_dt", "status"),
         _report_time("started_at").alias("arrival_time"),
         F.when(failed, "-").otherwise(_report_time("stage_ended_at")).alias("load_time"),
@@ -52,37 +52,37 @@ def report_load_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def report_file_reception(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_file_reception(spark: SparkSession, tables: Tables) -> DataFrame:
     """Show when each file feed's latest run started, and how many rows its highest stage counted."""
-    return _latest_per_feed(_file_runs(spark, data_dir), read_table(spark, data_dir, "stage_log")).select(
+    return _latest_per_feed(_file_runs(spark, tables), read_table(spark, tables, "stage_log")).select(
         *(RUN, *FEED_SITE_DATE, "src_sys_cd", "feed.freq_cd", "feed.file_type", "file_nm"),
         F.col("started_at").alias("arrived_at"),
         *("rows_input", "rows_inserted"),
     )
 
 
-def report_current_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_current_stage(spark: SparkSession, tables: Tables) -> DataFrame:
     """Show the stage and status that the latest run of each file or warehouse load has reached."""
-    runs = _runs_of(spark, data_dir, F.col("proc_type").isin(FILE_LOAD, WAREHOUSE_LOAD))
+    runs = _runs_of(spark, tables, F.col("proc_type").isin(FILE_LOAD, WAREHOUSE_LOAD))
     names = F.create_map(*[F.lit(item) for entry in STAGE_NAMES.items() for item in entry])
-    return _latest_per_feed(runs, read_table(spark, data_dir, "stage_log")).select(
+    return _latest_per_feed(runs, read_table(spark, tables, "stage_log")).select(
         *(RUN, *FEED_SITE_DATE, "feed.tbl_nm", "started_at", "status", "stage_id"),
         names[F.col("stage_id")].alias("stage_name"),
         *("rows_input", "rows_inserted"),
     )
 
 
-def report_missing_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_missing_loads(spark: SparkSession, tables: Tables) -> DataFrame:
     """List the loads that the business calendar expects now but that have not succeeded."""
-    working = read_table(spark, data_dir, "business_calendar").where((F.col("proc_flg") == "Y") & ~is_holiday("curr_biz_dt"))
-    active = read_table(spark, data_dir, "feeds").where("feed_state = 'active'")
+    working = read_table(spark, tables, "business_calendar").where((F.col("proc_flg") == "Y") & ~is_holiday("curr_biz_dt"))
+    active = read_table(spark, tables, "feeds").where("feed_state = 'active'")
     due = (
         active.select("feed_id", "src_sys_cd", "freq_cd", listed_sites())
         .join(working.where("curr_biz_dt IS NOT NULL"), [*CALENDAR_KEY])
         .selectExpr("feed_id", "site_id", "curr_biz_dt AS due_dt")
     )
     days = (
-        read_table(spark, data_dir, "run_log")
+        read_table(spark, tables, "run_log")
         .groupBy(*FEED_SITE_DATE)
         .agg(
             F.count(F.lit(1)).alias("runs"),
@@ -102,12 +102,12 @@ def report_missing_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stage_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_duration_quantiles(spark: SparkSession, tables: Tables) -> DataFrame:
     """Estimate the median and the 95th percentile of the whole seconds that each feed's stages take."""
-    finished = read_table(spark, data_dir, "stage_log").where("status = 'S' AND ended_at >= started_at")
+    finished = read_table(spark, tables, "stage_log").where("status = 'S' AND ended_at >= started_at")
     durations = finished.selectExpr(RUN, "stage_id", "(ended_at - started_at) div INTERVAL 1 SECOND AS secs")
     figures = (
-        durations.join(read_table(spark, data_dir, "run_log").select(RUN, "feed_id"), RUN)
+        durations.join(read_table(spark, tables, "run_log").select(RUN, "feed_id"), RUN)
         .groupBy("feed_id", "stage_id")
         .agg(
             F.count(F.lit(1)).alias("stage_count"),
@@ -118,15 +118,15 @@ def stage_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return figures.selectExpr("* EXCEPT (quantiles)", "quantiles[0] AS p50_secs", "quantiles[1] AS p95_secs")
 
 
-def _runs_of(spark: SparkSession, data_dir: str, which_feeds: Column) -> DataFrame:
+def _runs_of(spark: SparkSession, tables: Tables, which_feeds: Column) -> DataFrame:
     """The runs of some feeds, each with its feed's details as the struct ``feed``."""
-    feeds = read_table(spark, data_dir, "feeds").where(which_feeds)
+    feeds = read_table(spark, tables, "feeds").where(which_feeds)
     details = F.struct("file_nm", "tbl_nm", "freq_cd", "file_type").alias("feed")
-    return read_table(spark, data_dir, "run_log").join(feeds.select("feed_id", details), "feed_id")
+    return read_table(spark, tables, "run_log").join(feeds.select("feed_id", details), "feed_id")
 
 
-def _file_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _runs_of(spark, data_dir, F.col("layout").isNotNull())
+def _file_runs(spark: SparkSession, tables: Tables) -> DataFrame:
+    return _runs_of(spark, tables, F.col("layout").isNotNull())
 
 
 def _highest_stage(stages: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from tallydock.runtime.concurrency import concurrently
 from tallydock.runtime.scratch import materialize
 from tallydock.sources.flat_files import well_formed_records
 from tallydock.sources.landing import EVERYTHING, LOAD_IDENTITY, Selection, open_feed, read_feed
-from tallydock.sources.tables import read_table
+from tallydock.sources.tables import Tables, read_table
 
 # The most fields that one warehouse table takes.
 SLICE_FIELDS = 1900
@@ -34,16 +34,16 @@ SLICE_TOTAL = "t11_hash_sum"
 
 
 def fallback_business_date(
-    spark: SparkSession, data_dir: str, first: date = date(2023, 10, 1), last: date = date(2024, 3, 31)
+    spark: SparkSession, tables: Tables, first: date = date(2023, 10, 1), last: date = date(2024, 3, 31)
 ) -> DataFrame:
     """Show which date's ledger a warehouse load would take, for each site, day and empty-date policy."""
-    sites = read_table(spark, data_dir, "feeds").where(F.col("feed_id") == LEDGER)
+    sites = read_table(spark, tables, "feeds").where(F.col("feed_id") == LEDGER)
     requests = (
         sites.select(listed_sites())
         .withColumn("requested_dt", F.explode(F.sequence(F.lit(first), F.lit(last))))
         .withColumn("policy", F.explode(F.lit(list(history.EMPTY_DATE_ACTIONS))))
     )
-    runs = history.run_totals(read_table(spark, data_dir, LEDGER).where(F.col("biz_dt") <= last))
+    runs = history.run_totals(read_table(spark, tables, LEDGER).where(F.col("biz_dt") <= last))
     snapshots = runs.groupBy(*SITE_DATE).agg(F.max_by("row_count", "proc_instance_id").alias("row_count"))
     return history.resolve_dates(requests, snapshots).selectExpr(
         *requests.columns, "action", "source.biz_dt AS source_biz_dt", "coalesce(source.row_count, 0) AS row_count"
@@ -52,7 +52,7 @@ def fallback_business_date(
 
 def publish_warehouse_snapshot(
     spark: SparkSession,
-    data_dir: str,
+    tables: Tables,
     selection: Selection = EVERYTHING,
     lake: Lake | None = None,
     policy: str = "PREVIOUS",
@@ -61,13 +61,13 @@ def publish_warehouse_snapshot(
 
     The date is that of ``selection`` or, by default, the site's current business date.
     """
-    feed = read_feed(spark, data_dir, selection.feed_id or LEDGER)
-    calendar = read_table(spark, data_dir, "business_calendar").where(
+    feed = read_feed(spark, tables, selection.feed_id or LEDGER)
+    calendar = read_table(spark, tables, "business_calendar").where(
         (F.col("src_sys_cd") == feed.source_system) & (F.col("freq_cd") == feed.frequency)
     )
     requested = F.lit(selection.biz_dt) if selection.biz_dt else F.col("curr_biz_dt")
     requests = selection.apply(calendar).select("site_id", requested.alias("requested_dt")).dropna()
-    source, run_log = read_table(spark, data_dir, feed.table), read_table(spark, data_dir, "run_log")
+    source, run_log = read_table(spark, tables, feed.table), read_table(spark, tables, "run_log")
     target = publish_snapshot(feed, source, run_log, requests, policy, lake or Lake(spark))
     shown = ("posting_id", "account_no", "amount", "currency", "value_ts", "narrative")
     fields = shown if feed.feed_id == LEDGER else [field.column for field in feed.fields]
@@ -129,15 +129,15 @@ def publish_snapshot(
     return target.read()
 
 
-def reconcile_warehouse_load(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+def reconcile_warehouse_load(spark: SparkSession, tables: Tables, lake: Lake | None = None) -> DataFrame:
     """Load every site's and date's newest ledger run into a table keyed by posting, and reconcile the load.
 
     Rows without a key go to the error table ``_et``, and rows that repeat one to ``_uv``. The target's figures
     are read from the written files. Each load is published with its ``status``: threshold if there are
     too many such rows, total if the sums differ, else ok.
     """
-    lake, feed = lake or Lake(spark), read_feed(spark, data_dir, LEDGER)
-    ledger, name = read_table(spark, data_dir, LEDGER), f"warehouse.{LEDGER}_keyed"
+    lake, feed = lake or Lake(spark), read_feed(spark, tables, LEDGER)
+    ledger, name = read_table(spark, tables, LEDGER), f"warehouse.{LEDGER}_keyed"
     totals = history.run_totals(ledger, sum_or_zero("amount", AMOUNT_TOTAL_TYPE).alias("source_total"))
     snapshots = materialize(totals.withColumn("latest", history.is_latest_run()).where("latest"))
     rows = join_lookup(ledger, snapshots.select(*SITE_DATE_RUN), SITE_DATE_RUN, "left_semi")
@@ -172,7 +172,7 @@ def reconcile_warehouse_load(spark: SparkSession, data_dir: str, lake: Lake | No
 
 def publish_wide_table_slices(
     spark: SparkSession,
-    data_dir: str,
+    tables: Tables,
     selection: Selection = EVERYTHING,
     lake: Lake | None = None,
     slice_fields: int = SLICE_FIELDS,
@@ -184,7 +184,7 @@ def publish_wide_table_slices(
     total. Returns one row per record and slice, with the slice's own values as text.
     """
     lake = lake or Lake(spark)
-    landing = open_feed(spark, data_dir, "risk_vector", selection)
+    landing = open_feed(spark, tables, "risk_vector", selection)
     (feed,) = landing.feeds
     checked = feed_tables.validated(well_formed_records(landing, *LOAD_IDENTITY), [feed])
     source = materialize(checked.where("valid").withColumn("proc_ts", F.localtimestamp()), total=sum_or_zero("total"))

@@ -20,7 +20,7 @@ from tallydock.operators import logs
 from tallydock.operators.joins import join_lookup
 from tallydock.runtime.scratch import materialize
 from tallydock.sources.landing import Selection, read_feed
-from tallydock.sources.tables import read_table
+from tallydock.sources.tables import Tables, read_table
 
 WEB_FEED = "web_access"
 HOUR_BUCKET = (*SITE_DATE, "hour_run")
@@ -36,7 +36,7 @@ class LoadedBuckets:
 
 def ingest_hourly_web_logs(
     spark: SparkSession,
-    data_dir: str,
+    tables: Tables,
     site_id: str | None = None,
     biz_dt: date | None = None,
     hour: int | None = None,
@@ -48,8 +48,8 @@ def ingest_hourly_web_logs(
     """
     if (biz_dt is None) != (hour is None):
         raise ValueError("an hourly run needs both a date and an hour")
-    feed = read_feed(spark, data_dir, WEB_FEED)
-    lines = Selection(site_id=site_id).apply(read_table(spark, data_dir, "web_log_lines"))
+    feed = read_feed(spark, tables, WEB_FEED)
+    lines = Selection(site_id=site_id).apply(read_table(spark, tables, "web_log_lines"))
     if biz_dt is not None:
         lines = lines.where(F.col("folder") == f"{biz_dt}-{hour:02d}")
     loaded = load_buckets(hourly_lines(lines), feed, lake or Lake(spark), feed.table, HOUR_BUCKET)
@@ -58,14 +58,14 @@ def ingest_hourly_web_logs(
 
 def ingest_daily_web_logs(
     spark: SparkSession,
-    data_dir: str,
+    tables: Tables,
     site_id: str | None = None,
     biz_dt: date | None = None,
     lake: Lake | None = None,
 ) -> DataFrame:
     """Load all folders of each day as one run of ``<table>_daily``, and sum up what was written."""
-    feed = read_feed(spark, data_dir, WEB_FEED)
-    lines = Selection(site_id=site_id).apply(read_table(spark, data_dir, "web_log_lines"))
+    feed = read_feed(spark, tables, WEB_FEED)
+    lines = Selection(site_id=site_id).apply(read_table(spark, tables, "web_log_lines"))
     if biz_dt is not None:
         lines = lines.where(F.col("folder").startswith(str(biz_dt)))
     loaded = load_buckets(dated_lines(lines), feed, lake or Lake(spark), f"{feed.table}_daily", SITE_DATE)
@@ -78,15 +78,15 @@ def ingest_daily_web_logs(
 
 
 def reload_web_log_hours(
-    spark: SparkSession, data_dir: str, lake: Lake | None = None, cutoff: datetime = datetime(2024, 3, 1)
+    spark: SparkSession, tables: Tables, lake: Lake | None = None, cutoff: datetime = datetime(2024, 3, 1)
 ) -> DataFrame:
     """Load what had arrived before ``cutoff``, then reload in full only the hours that have later lines.
 
     One row per hour of the final table: which of the two loads wrote it, how many rows of the first load it
     replaced, and its traffic figures.
     """
-    lake, feed = lake or Lake(spark), read_feed(spark, data_dir, WEB_FEED)
-    lines = hourly_lines(read_table(spark, data_dir, "web_log_lines"))
+    lake, feed = lake or Lake(spark), read_feed(spark, tables, WEB_FEED)
+    lines = hourly_lines(read_table(spark, tables, "web_log_lines"))
     on_time = F.col("arrived_at") < F.lit(cutoff.isoformat()).cast("timestamp_ntz")
     first = load_buckets(lines.where(on_time), feed, lake, feed.table, HOUR_BUCKET)
     late_hours = materialize(lines.where(~on_time).select(*HOUR_BUCKET).distinct())

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tallydock.catalog import Feed, is_feed, per_feed
 from tallydock.functions.sql import with_computed
-from tallydock.functions.text import restore_spaces, trim
-from tallydock.operators.cells import cut_cells, line_weight, record_weight
+from tallydock.functions.text import restore_spaces_sql, trim
+from tallydock.operators.cells import cut_cells, is_whole
 from tallydock.operators.joins import join_lookup
 from tallydock.operators.reconcile import apply_checks, exceeds_threshold, feed_threshold, undecided, with_figures
 from tallydock.operators.running import line_block
@@ -39,7 +39,7 @@ class BundleReader(Reader):
         unpacked = Unpacked(contents.join(wanted.broadcast_if_small(), "bundle_id").drop("bundle_id"), tar_chunks)
 
         lines = to_children(unpacked.lines(), landing)
-        misshapen = lines.where(line_weight(F.col("line"), landing.children) != record_weight(landing.children))
+        misshapen = lines.where(~is_whole("line", landing.children))
         findings = (
             unpacked.files().selectExpr("file_id", "readable", "0 AS members", "0 AS misshapen")
             .union(to_children(unpacked.members(), landing).selectExpr("file_id", "true", "1", "0"))
@@ -52,7 +52,7 @@ class BundleReader(Reader):
         loads = materialize(apply_checks(manifests.frame.join(findings, "file_id", "left"), failures))
 
         accepted = join_lookup(lines, loads.where("outcome IS NULL").select("file_id"), ["file_id"], "left_semi", line_block())
-        records = with_computed(accepted, "cells", cut_cells(restore_spaces("line"), landing.children))
+        records = with_computed(accepted, "cells", cut_cells(restore_spaces_sql("line"), landing.children))
         return Prepared(loads.frame, records.withColumn("proc_instance_id", child_run_id()))
 
     def judge(self, landing: Landing, loads: DataFrame, staged: DataFrame) -> DataFrame:

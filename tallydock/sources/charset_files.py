@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallydock.catalog import per_feed
-from tallydock.functions.sql import constant_map, with_computed
+from tallydock.functions.sql import lookup, with_computed
 from tallydock.functions.text import trim
 from tallydock.operators.cells import cut_cells
 from tallydock.operators.outline import outline_files
@@ -45,8 +45,8 @@ class CharsetReader(Reader):
         loads = materialize(repair.with_shape(repair.outline.frame).select(*landing.load_columns(), "load_id", outcome))
         records = repair.records(*LOAD_IDENTITY, loads=loads.frame.where("outcome IS NULL"))
 
-        charset = F.coalesce(constant_map(dict(self.charsets), "string")[F.col("site_id")], F.lit("UTF-8"))
-        decoded = records.withColumn("decoded", decode_cells(cut_cells(F.col("record"), feeds), charset))
+        charset = F.coalesce(F.expr(lookup("site_id", dict(self.charsets), "string")), F.lit("UTF-8"))
+        decoded = records.withColumn("decoded", decode_cells(cut_cells("record", feeds), charset))
         delimiter = per_feed(feeds, lambda feed: feed.delimiter, "string")
         names = per_feed(feeds, lambda feed: [field.name for field in feed.fields], "array<string>")
         cells = with_computed(decoded, "cells", F.transform("decoded", trim)).withColumns(

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tallydock.catalog import FLAT_LAYOUTS, is_feed
 from tallydock.functions.sql import with_computed
-from tallydock.functions.text import restore_spaces
+from tallydock.functions.text import restore_spaces_sql
 from tallydock.operators import controls
-from tallydock.operators.cells import cut_cells, line_weight, record_weight
+from tallydock.operators.cells import cut_cells, is_whole
 from tallydock.operators.joins import join_lookup
 from tallydock.operators.outline import body_lines, outline_files
 from tallydock.operators.reconcile import apply_checks, reconcile_declared, undecided
@@ -78,7 +78,7 @@ class SkippingReader(Reader):
         loads = materialize(checked.select(*verdict_columns(landing, F.col("body_lines")), body_size))
 
         body = body_lines(landing.lines, files_of(outline, loads, F.col("outcome").isNull()), *LOAD_IDENTITY)
-        fits = line_weight(F.col("line"), landing.feeds) == record_weight(landing.feeds)
+        fits = is_whole("line", landing.feeds)
         records = body.where(fits).withColumnRenamed("line", "record")
         return Prepared(loads.frame, with_cells(records, landing), _as_dump(body.where(~fits)), may_dump=True)
 
@@ -106,8 +106,7 @@ def well_formed_records(landing: Landing, *columns: str) -> DataFrame:
 
 def with_cells(records: DataFrame, landing: Landing) -> DataFrame:
     """Replace the ``record`` text by its ``cells``."""
-    cleaned = with_computed(records, "_text", restore_spaces("record")).drop("record")
-    return with_computed(cleaned, "cells", cut_cells(F.col("_text"), landing.feeds)).drop("_text")
+    return with_computed(records, "cells", cut_cells(restore_spaces_sql("record"), landing.feeds)).drop("record")
 
 
 def declared_loads(landing: Landing, outline: Measured) -> DataFrame:

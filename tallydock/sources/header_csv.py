@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.catalog import per_feed
 from tallydock.functions.numbers import NumberRule
 from tallydock.functions.sql import with_computed
 from tallydock.functions.text import trim_sql
-from tallydock.operators.cells import split_cells
+from tallydock.operators.cells import split_sql
 from tallydock.operators.headers import below_header, find_headers
 from tallydock.operators.joins import join_lookup
 from tallydock.operators.running import line_block
@@ -32,8 +32,7 @@ class HeaderCsvReader(Reader):
         starts = landing.lines.groupBy("file_id").agg(F.min("line_no").alias("first_no"))
         started = files.narrow(lambda rows: rows.select("file_id", "feed_id").join(starts, "file_id"))
         lines = join_lookup(landing.lines, started, ["file_id"], spread=line_block())
-        has_mark = (F.col("line_no") == F.col("first_no")) & F.col("line").startswith(BYTE_ORDER_MARK)
-        unmarked = F.when(has_mark, F.expr("substr(line, 2)")).otherwise(F.col("line"))
+        unmarked = f"if(line_no = first_no AND startswith(line, '{BYTE_ORDER_MARK}'), substr(line, 2), line)"
         title = "lower(" + trim_sql("""replace(text, '"')""") + ")"
         headers = find_headers(_with_cells(lines, unmarked), landing.feeds, title, by_alias_order=False)
 
@@ -47,12 +46,12 @@ class HeaderCsvReader(Reader):
         )
         aligned = "zip_with(positions, numeric, (at, is_number) -> if(is_number, replace(cells[at], ','), cells[at]))"
         records = (
-            _with_cells(below_header(landing.lines, mapped), F.col("line"))
+            _with_cells(below_header(landing.lines, mapped), "line")
             .where("size(cells) > array_max(positions)")
             .withColumn("numeric", numeric)
         )
         return Prepared(loads.frame, with_computed(records, "cells", F.expr(aligned)))
 
 
-def _with_cells(lines: DataFrame, text: Column) -> DataFrame:
-    return with_computed(lines, "cells", split_cells(text, ",", '"'))
+def _with_cells(lines: DataFrame, text: str) -> DataFrame:
+    return with_computed(lines, "cells", F.expr(split_sql(text, ",", '"')))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallydock.catalog import Feed, is_feed
 from tallydock.hooks import prepare_hooks
-from tallydock.operators.cells import line_weight, record_weight
+from tallydock.operators.cells import is_whole
 from tallydock.operators.joins import join_lookup
 from tallydock.operators.outline import body_lines, outline_files
 from tallydock.operators.reconcile import apply_checks, undecided
@@ -36,7 +36,7 @@ class HookedReader(flat_files.FlatFileReader):
         records = materialize(join_lookup(made, owners, ["file_id"], spread=line_block())).frame
         misshapen = records.groupBy("load_id").agg(
             F.count(F.lit(1)).alias("records"),
-            F.bool_or(line_weight(F.col("line"), feeds) != record_weight(feeds)).alias("misshapen"),
+            F.bool_or(~is_whole("line", feeds)).alias("misshapen"),
         )
 
         described = flat_files.declared_loads(landing, outline).join(misshapen, "load_id", "left")

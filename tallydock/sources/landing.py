@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property
@@ -12,9 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallydock.catalog import Feed, define_feeds, is_feed, per_feed, read_feeds
+from tallydock.operators.joins import join_lookup
 from tallydock.operators.reconcile import feed_waivers
+from tallydock.operators.replacements import Replacement, replace_in_lines
+from tallydock.operators.running import line_block
 from tallydock.runtime.scratch import Measured
-from tallydock.sources.tables import read_table
+from tallydock.sources.tables import Tables, read_table
 
 FEED_SITE_DATE = ("feed_id", "site_id", "biz_dt")
 
@@ -102,6 +105,12 @@ class Landing:
         """The same files, with every segment a load of its own."""
         return self.redefine(lambda feed: replace(feed, segmented=False))
 
+    def with_replacements(self, replacements: Sequence[Replacement]) -> Landing:
+        """The same files, with characters replaced in their lines before anything else reads them."""
+        files = self.files.where("folder IN ('data', 'control')").select("file_id", "feed_id", "site_id")
+        owned = join_lookup(self.lines, Measured(files, self._count("data", "control")), ["file_id"], spread=line_block())
+        return replace(self, lines=replace_in_lines(owned, replacements).select(*self.lines.columns))
+
     def in_folder(self, folder: str) -> Measured:
         """The files in ``data``, ``control`` or ``archive``."""
         return Measured(self.files.where(F.col("folder") == folder), self._count(folder))
@@ -164,26 +173,26 @@ class Landing:
 
 
 def open_landing(
-    spark: SparkSession, data_dir: str, wanted: Column | str = "true", selection: Selection = EVERYTHING
+    spark: SparkSession, tables: Tables, wanted: Column | str = "true", selection: Selection = EVERYTHING
 ) -> Landing:
-    """The landing area under ``data_dir``, for the ``wanted`` rows of its ``feeds`` table."""
+    """The landing area in ``tables``, for the ``wanted`` rows of its ``feeds`` table."""
     feeds, feed_fields, files, lines = (
-        read_table(spark, data_dir, name) for name in ("feeds", "feed_fields", "landed_files", "landed_lines")
+        read_table(spark, tables, name) for name in ("feeds", "feed_fields", "landed_files", "landed_lines")
     )
     return Landing.from_catalog(feeds, feed_fields, selection.apply(files), lines, wanted)
 
 
-def open_feed(spark: SparkSession, data_dir: str, feed_id: str, selection: Selection = EVERYTHING) -> Landing:
+def open_feed(spark: SparkSession, tables: Tables, feed_id: str, selection: Selection = EVERYTHING) -> Landing:
     """The landing area of one feed, which need not have files. ``selection`` may name another feed."""
     feed_id = selection.feed_id or feed_id
-    landing = open_landing(spark, data_dir, (F.col("feed_id") == feed_id) & F.col("layout").isNotNull(), selection)
-    return landing if landing.feeds else replace(landing, feeds=(read_feed(spark, data_dir, feed_id),))
+    landing = open_landing(spark, tables, (F.col("feed_id") == feed_id) & F.col("layout").isNotNull(), selection)
+    return landing if landing.feeds else replace(landing, feeds=(read_feed(spark, tables, feed_id),))
 
 
-def read_feed(spark: SparkSession, data_dir: str, feed_id: str) -> Feed:
-    """One definition from the catalogue under ``data_dir``."""
-    wanted = read_table(spark, data_dir, "feeds").where(F.col("feed_id") == feed_id)
-    for feed in read_feeds(wanted, read_table(spark, data_dir, "feed_fields")):
+def read_feed(spark: SparkSession, tables: Tables, feed_id: str) -> Feed:
+    """One definition from the catalogue in ``tables``."""
+    wanted = read_table(spark, tables, "feeds").where(F.col("feed_id") == feed_id)
+    for feed in read_feeds(wanted, read_table(spark, tables, "feed_fields")):
         return feed
     raise LookupError(f"no such feed: {feed_id}")
 
@@ -205,6 +214,11 @@ def child_run_id() -> Column:
     return F.concat_ws(".", "proc_instance_id", "feed_id")
 
 
+def delivery_run_id() -> Column:
+    """The run id of the delivery behind a ``proc_instance_id``, which may be that of a bundle's child."""
+    return F.substring_index("proc_instance_id", ".", 2)
+
+
 def or_archived(data_files: DataFrame, candidates: DataFrame) -> DataFrame:
     """``data_files``, and the archived ``candidates`` of each feed, site and date that has none."""
     landed = data_files.select(*FEED_SITE_DATE).distinct()

@@ -1,9 +1,14 @@
-"""The input tables, each stored as ``<data_dir>/<name>.parquet`` and read with a declared schema."""
+"""The input tables and their declared schemas."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
+# Where a job finds its input: a folder of ``<name>.parquet``, or DataFrames by name.
+Tables = str | Mapping[str, DataFrame]
+
 SCHEMAS = {
     "landed_files": """file_id bigint, feed_id string, site_id string, biz_dt date, folder string,
         file_name string, size_bytes bigint, arrived_at timestamp_ntz, content binary""",
@@ -40,16 +45,20 @@ SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
     """An input table. Declared columns that the files lack are null; other tables bring their own schema."""
+    if isinstance(tables, Mapping):
+        return tables[name]
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(f"{data_dir}/{name}.parquet")
+    return reader.parquet(f"{tables}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """An input table as a stream of the files that are added to it."""
+def stream_table(spark: SparkSession, tables: Tables, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """An input table as a stream of the files that are added to it. A DataFrame must be a stream already."""
+    if isinstance(tables, Mapping):
+        return tables[name]
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # As a glob, the path may name a single file as well as a folder of files.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.parquet(f"{tables}/{{{name}.parquet}}")

@@ -10,14 +10,16 @@ from tallydock.runtime.scratch import materialize
 _BYTE_ORDER_MARK_BYTES = 3
 
 
-def read_lines(spark: SparkSession, path: str, **options: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, path_pattern: str = "") -> DataFrame:
     """The ``path``, ``position`` (from 1) and ``line`` of every line of the UTF-8 files under ``path``.
 
     A line ends at LF only, and loses one CR just before that LF; any other CR stays. A byte-order mark
     at the start of a file is dropped. A large file is read by many tasks: each numbers the lines of its
-    own split, and the line counts of the earlier splits are added afterwards.
+    own split, and the line counts of the earlier splits are added afterwards. Files whose path has no
+    match of the regular expression ``path_pattern`` are not opened.
     """
-    scanned = spark.read.options(**options).text(path, lineSep="\n").select(
+    texts = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    scanned = texts.where(F.col("_metadata.file_path").rlike(path_pattern)).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split"),
         F.col("_metadata.file_size").alias("file_size"),

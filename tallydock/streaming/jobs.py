@@ -23,7 +23,7 @@ from tallydock.plans.web_logs import HOUR_BUCKET, WEB_FEED, hourly_lines, parse_
 from tallydock.runtime.scratch import materialize
 from tallydock.sources.flat_files import FlatFileReader, is_flat
 from tallydock.sources.landing import FEED_SITE_DATE, Landing, read_feed
-from tallydock.sources.tables import read_table, stream_table
+from tallydock.sources.tables import Tables, read_table, stream_table
 from tallydock.streaming.runner import appending_to, drain
 
 RUN = "proc_instance_id"
@@ -31,7 +31,7 @@ RUN = "proc_instance_id"
 
 def stream_new_files(
     spark: SparkSession,
-    data_dir: str,
+    tables: Tables,
     lake: Lake | None = None,
     replacements: Sequence[Replacement] = STANDARD_REPLACEMENTS,
     files_per_batch: int | None = None,
@@ -41,17 +41,17 @@ def stream_new_files(
     append = appending_to(lake, "cleaned_lines", ["feed_id"])
 
     def clean(lines: DataFrame, number: int) -> None:
-        files = read_table(spark, data_dir, "landed_files").where("folder = 'data'").select("file_id", *FEED_SITE_DATE)
+        files = read_table(spark, tables, "landed_files").where("folder = 'data'").select("file_id", *FEED_SITE_DATE)
         owned = join_lookup(lines, materialize(files), ["file_id"], spread=line_block())
         append(replace_in_lines(owned, replacements).withColumnRenamed("line", "cleaned"), number)
 
-    drain(stream_table(spark, data_dir, "landed_lines", files_per_batch), lake, "new_files", clean)
+    drain(stream_table(spark, tables, "landed_lines", files_per_batch), lake, "new_files", clean)
     return lake.table("cleaned_lines").read().select("file_id", "line_no", *FEED_SITE_DATE, "cleaned", "replaced")
 
 
 def stream_feed_loads(
     spark: SparkSession,
-    data_dir: str,
+    tables: Tables,
     lake: Lake | None = None,
     options: LoadOptions = DEFAULT_OPTIONS,
     files_per_batch: int | None = None,
@@ -65,13 +65,13 @@ def stream_feed_loads(
     wanted = is_flat() & (F.col("ctrl_info") == "HT") & F.col("load_type").isin(*REPLACING_LOADS)
 
     def load_files(files: DataFrame, _: int) -> None:
-        feeds, fields, lines = (read_table(spark, data_dir, name) for name in ("feeds", "feed_fields", "landed_lines"))
+        feeds, fields, lines = (read_table(spark, tables, name) for name in ("feeds", "feed_fields", "landed_lines"))
         landing = Landing.from_catalog(feeds, fields, files, lines, wanted).file_by_file()
         # Runs that a stopped stream left in progress are this stream's own.
         load(landing, FlatFileReader(), lake, replace(options, take_over=True))
 
-    drain(stream_table(spark, data_dir, "landed_files", files_per_batch), lake, "feed_loads", load_files)
-    runs = RunLog(lake).runs().join(read_table(spark, data_dir, "feeds").where(wanted), "feed_id", "left_semi")
+    drain(stream_table(spark, tables, "landed_files", files_per_batch), lake, "feed_loads", load_files)
+    runs = RunLog(lake).runs().join(read_table(spark, tables, "feeds").where(wanted), "feed_id", "left_semi")
     deciding = F.when(F.col("last_stage") == RECONCILE, F.struct(RUN, "file_id", "outcome", "loaded_rows"))
     partitions = runs.groupBy(*FEED_SITE_DATE).agg(F.count(F.lit(1)).alias("deliveries"), F.max(deciding).alias("last"))
     return partitions.selectExpr(
@@ -84,19 +84,19 @@ def stream_feed_loads(
 
 
 def stream_web_log_buckets(
-    spark: SparkSession, data_dir: str, lake: Lake | None = None, files_per_batch: int | None = None
+    spark: SparkSession, tables: Tables, lake: Lake | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Parse access logs as they are collected into ``<table>_stream``, and sum up each site, date and hour."""
-    lake, feed = lake or Lake(spark), read_feed(spark, data_dir, WEB_FEED)
+    lake, feed = lake or Lake(spark), read_feed(spark, tables, WEB_FEED)
     table = f"{feed.table}_stream"
-    parsed = parse_lines(hourly_lines(stream_table(spark, data_dir, "web_log_lines", files_per_batch)), feed, HOUR_BUCKET)
+    parsed = parse_lines(hourly_lines(stream_table(spark, tables, "web_log_lines", files_per_batch)), feed, HOUR_BUCKET)
     drain(parsed, lake, "web_log_buckets", appending_to(lake, table, SITE_DATE))
     last_arrival = F.max("arrived_at").alias("last_arrival")
     return lake.table(table).read().groupBy(*HOUR_BUCKET).agg(*traffic_figures(), last_arrival)
 
 
 def stream_run_progress(
-    spark: SparkSession, data_dir: str, lake: Lake | None = None, files_per_batch: int | None = None
+    spark: SparkSession, tables: Tables, lake: Lake | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep ``run_progress`` up to date: one row per run, with its highest stage and how many have succeeded.
 
@@ -121,8 +121,8 @@ def stream_run_progress(
         )
         lake.publish(table.write(merged, ["run_month"]).replacing(months.frame))
 
-    drain(stream_table(spark, data_dir, "stage_log", files_per_batch), lake, "run_progress", upsert)
-    runs = read_table(spark, data_dir, "run_log").select(RUN, *FEED_SITE_DATE)
+    drain(stream_table(spark, tables, "stage_log", files_per_batch), lake, "run_progress", upsert)
+    runs = read_table(spark, tables, "run_log").select(RUN, *FEED_SITE_DATE)
     return table.read().join(runs, RUN, "left").selectExpr(
         *(RUN, *FEED_SITE_DATE, "highest.stage_id"),
         "highest.status AS stage_status",
