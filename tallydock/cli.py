@@ -13,11 +13,14 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallydock import plans, streaming
+from tallydock.catalog import read_feeds
 from tallydock.lake.store import Lake
 from tallydock.operators.reconcile import WAIVABLE_CHECKS
 from tallydock.plans.loader import LoadOptions
 from tallydock.runtime.session import build_session
+from tallydock.sources.drop_folder import scan_drop_folder
 from tallydock.sources.landing import Selection
+from tallydock.sources.tables import FolderTables, read_table
 
 _CONVERTERS = {str: str, int: int, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
@@ -43,6 +46,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=inspect.getdoc(job).replace("``", ""))
         command.set_defaults(job=job)
         command.add_argument("tables", help="the folder of the input tables")
+        command.add_argument("--drop-folder", help="take the landed files from here instead of from the tables")
         command.add_argument("--show", type=int, default=20, metavar="N", help="rows of the result to print")
         for parameter, hint in _settings(job).items():
             _add_options(command, parameter, hint)
@@ -60,7 +64,11 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     if "options" in settings:
         switches = {name: given[name] for name in ("feed_waivers", "force", "take_over", "verify")}
         values["options"] = LoadOptions(waive=arguments.waive, **switches)
-    return arguments.job(spark, arguments.tables, **values)
+    tables = arguments.tables
+    if arguments.drop_folder:
+        feeds = read_feeds(read_table(spark, tables, "feeds"), read_table(spark, tables, "feed_fields"))
+        tables = FolderTables(spark, tables, scan_drop_folder(spark, arguments.drop_folder, feeds))
+    return arguments.job(spark, tables, **values)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -103,8 +103,13 @@ def validated(records: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 
 
 def write_staging(lake: Lake, records: DataFrame, feeds: Sequence[Feed]) -> Batch:
-    """Stage records as text by feed and business date. They are published run by run."""
-    return lake.table(STAGING).write(validated(records, feeds), FEED_DATE, keys=[*FEED_DATE, "proc_instance_id"])
+    """Stage records as text by feed and business date. They are published run by run.
+
+    This is the one shuffle of a load's text. It keeps each site together, so that the typed tables can be
+    written straight from the staged files.
+    """
+    rows = validated(records, feeds).hint("rebalance", *FEED_SITE_DATE)
+    return lake.table(STAGING).write(rows, FEED_DATE, keys=[*FEED_DATE, "proc_instance_id"], clustered=True)
 
 
 def write_dump(lake: Lake, dumped: DataFrame) -> Batch:

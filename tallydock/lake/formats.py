@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import accumulate
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,7 +18,7 @@ from tallydock.lake.store import SITE_DATE
 from tallydock.operators.joins import join_lookup
 from tallydock.runtime.concurrency import writing_many_files
 from tallydock.runtime.folders import Folder
-from tallydock.runtime.scratch import materialize
+from tallydock.runtime.scratch import Measured
 
 CODECS = {
     "parquet": ("none", "snappy", "gzip", "lz4", "zstd"),
@@ -99,21 +102,21 @@ def _split_bytes(spark: SparkSession, stored_bytes: int) -> int:
 
 def _write_sequence_files(rows: DataFrame, folder: Folder, codec: str) -> None:
     """Hadoop's writer makes one file per task, so each site and date gets tasks of its own, by its size."""
-    counts = materialize(rows.groupBy(*SITE_DATE).agg(F.count(F.lit(1)).alias("row_count")))
-    files = F.ceil(F.col("row_count") / SEQUENCE_FILE_ROWS)
-    earlier = Window.partitionBy(F.col("row_count") < 0).orderBy(*SITE_DATE)
-    layout = counts.select(*SITE_DATE, files.alias("files"), (F.sum(files).over(earlier) - files).alias("first_file"))
-    partitions = layout.frame.collect()
+    counts = rows.groupBy(*SITE_DATE).agg(F.count(F.lit(1)).alias("row_count")).toArrow()
+    files = [math.ceil(count / SEQUENCE_FILE_ROWS) for count in counts["row_count"].to_pylist()]
+    layout = counts.append_column("files", pa.array(files, pa.int32()))
+    layout = layout.append_column("end_file", pa.array(accumulate(files), pa.int32()))
+    partitions = Measured(rows.sparkSession.createDataFrame(layout), len(files))
 
     texts = rows.select(*SITE_DATE, F.to_json(F.struct(*rows.columns), _MICROSECONDS).alias("value"))
-    task = (F.col("first_file") + F.pmod(F.xxhash64("value"), F.col("files"))).cast("int")
-    placed = join_lookup(texts, layout, SITE_DATE).repartitionById(max(sum(p["files"] for p in partitions), 1), task)
+    task = F.expr("int(end_file - 1 - pmod(xxhash64(value), files))")
+    placed = join_lookup(texts, partitions, SITE_DATE).repartitionById(max(sum(files), 1), task)
     codec_class = None if codec == "none" else f"org.apache.hadoop.io.compress.{_HADOOP_CODECS[codec]}"
     placed.select("value").rdd.map(lambda row: (None, row[0])).saveAsSequenceFile(folder.path, codec_class)
 
-    for partition in partitions:
+    for partition in layout.to_pylist():
         home = f"site_id={quote(partition['site_id'], safe='')}/biz_dt={partition['biz_dt']}"
-        for number in range(partition["first_file"], partition["first_file"] + partition["files"]):
+        for number in range(partition["end_file"] - partition["files"], partition["end_file"]):
             folder.rename(f"part-{number:05d}", f"{home}/part-{number:05d}")
-    counts.frame.write.parquet((folder / _STATISTICS_FOLDER).path)
+    partitions.frame.drop("end_file").write.parquet((folder / _STATISTICS_FOLDER).path)
     folder.write_text(_SCHEMA_FILE, rows.schema.json())

@@ -143,8 +143,8 @@ class RunLog:
         self._journal.append(_stopped(self.runs().where(which), reason))
 
     def runs(self) -> DataFrame:
-        """The latest state of every run."""
-        return _latest(self._journal.stored(), "proc_instance_id")
+        """The latest state of every run. Filters on feed, site and date reach the stored files."""
+        return _latest(self._journal.stored(), "proc_instance_id", "feed_id", "site_id", "biz_dt")
 
     def stages(self) -> DataFrame:
         """One row per stage that a run has entered, from the latest attempt that entered it."""

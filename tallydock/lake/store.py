@@ -158,7 +158,7 @@ class Table(BatchSeries):
         """Write an unpublished batch.
 
         Rows are rebalanced, which merges small partitions into one task and splits heavy ones over
-        many. Pass ``clustered`` to skip that shuffle for rows that are read partition by partition.
+        many. Pass ``clustered`` to skip that shuffle for rows that already lie partition by partition.
         """
         if not clustered:
             rows = rows.hint("rebalance", *partition_by)

@@ -24,18 +24,20 @@ def opens_entry(line: Column, start: str = ENTRY_START) -> Column:
 def join_entries(lines: DataFrame, keys: Sequence[str], start: str = ENTRY_START) -> DataFrame:
     """Join multi-line entries, such as stack traces, into one ``entry`` each.
 
-    ``keys`` identify a log. A line that matches ``start`` opens an entry and gives it its ``line_no``;
-    other lines are appended after a space. Lines before the first entry are dropped.
+    ``keys`` identify a log, and any further columns of ``lines`` must be equal within it. A line that matches
+    ``start`` opens an entry and gives it its ``line_no``; other lines are appended after a space. Lines
+    before the first entry are dropped.
     """
+    kept = [name for name in lines.columns if name not in ("line_no", "line")]
     own_start = F.when(opens_entry(F.col("line"), start), F.col("line_no"))
-    marked = lines.select(*keys, "line_no", "line", own_start.alias("start_no"), line_block().alias(BLOCK))
+    marked = lines.withColumns({"start_no": own_start, BLOCK: line_block()})
     placed = with_preceding(marked, keys, ["line_no"], maxima={"open_no": F.col("start_no")})
     return (
         placed.withColumn("entry_no", F.coalesce("start_no", "open_no"))
         .where("entry_no IS NOT NULL")
-        .groupBy(*keys, "entry_no")
+        .groupBy("entry_no", *kept)
         .agg(F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("lines"))
-        .selectExpr(*keys, "entry_no AS line_no", "size(lines) AS line_count", "array_join(lines.line, ' ') AS entry")
+        .selectExpr(*kept, "entry_no AS line_no", "size(lines) AS line_count", "array_join(lines.line, ' ') AS entry")
     )
 
 
@@ -78,3 +80,8 @@ def traffic_figures() -> list[Column]:
         F.count_if(status.startswith("5")).alias("server_errors"),
         F.coalesce(F.sum(sent), F.lit(0)).alias("bytes_total"),
     ]
+
+
+def added_traffic_figures() -> list[Column]:
+    """Aggregates that add up rows of :func:`traffic_figures`."""
+    return [F.sum(name).alias(name) for name in ("line_count", "unparsed", "server_errors", "bytes_total")]

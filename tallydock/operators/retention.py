@@ -5,7 +5,7 @@ The windows here run over distinct dates, so their size is bounded by the calend
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 TABLE_PART = ("feed_id", "site_id")
@@ -58,5 +58,5 @@ def _numbered(dates: DataFrame, policies: DataFrame) -> DataFrame:
     return dates.join(policies, [*TABLE_PART], "left").withColumn("generation", F.row_number().over(_newest_first()))
 
 
-def _newest_first():
+def _newest_first() -> WindowSpec:
     return Window.partitionBy(*TABLE_PART).orderBy(F.desc("biz_dt"))

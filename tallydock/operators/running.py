@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallydock.functions.sql import lookup
 from tallydock.runtime.scratch import materialize
 
 BLOCK = "_block"
@@ -50,7 +51,7 @@ def with_preceding(
     # Structs compare field by field with null equal to null, and serve the join and the window alike.
     placed = rows.withColumn("_place", F.struct(*keys, BLOCK))
 
-    group = [F.col("_place")[key] for key in keys] or [F.col("_place").isNull()]
+    group = [F.col("_place")[key] for key in keys]
     earlier_blocks = _before(Window.partitionBy(*group).orderBy(F.col("_place")[BLOCK]))
     inherited = (
         placed.groupBy("_place")
@@ -70,11 +71,17 @@ def with_preceding(
     return placed.join(inherited, "_place").withColumns(columns).drop("_place", *[f"_{name}" for name in measures])
 
 
-def with_position(rows: DataFrame, order: Sequence[Column | str], name: str = "position") -> DataFrame:
-    """Number all rows from 1 by ``order``, which must have no ties."""
-    counted = with_preceding(in_range_blocks(rows, order), [], order, sums={name: F.lit(1)})
-    return counted.withColumn(name, F.col(name) + 1).drop(BLOCK)
+def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Number all rows from 1 by ``order`` as ``position``, with a parallel sort and one count per task."""
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    serials = {BLOCK: F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    stored = materialize(ordered.withColumns(serials)).frame
+    shifts, rows_before = {}, 0
+    for block, count, first in sorted(stored.groupBy(BLOCK).agg(F.count(F.lit(1)), F.min("_serial")).collect()):
+        shifts[block], rows_before = rows_before + 1 - first, rows_before + count
+    position = F.expr(f"_serial + {lookup(f'string({BLOCK})', shifts, 'bigint')}")
+    return stored.withColumn("position", position).drop(*serials)
 
 
-def _before(window):
+def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)

@@ -121,9 +121,15 @@ def is_holiday(day: str) -> Column:
     return F.coalesce(F.array_contains("holidays", F.col(day)), F.lit(False))
 
 
-def _rewrite(spark: SparkSession, tables: Tables, lake: Lake | None, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _rewrite(
+    spark: SparkSession, tables: Tables, lake: Lake | None, change: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Store the changed calendar. Every snapshot marks the rows that it has ``inserted``."""
     journal = (lake or Lake(spark)).journal("business_calendar")
-    return journal.append(change(journal.current(read_table(spark, tables, "business_calendar")))).rows.drop("holidays")
+    calendar = journal.current(read_table(spark, tables, "business_calendar"))
+    changed = change(calendar)
+    inserted = "inserted" if "inserted" in changed.columns else "false AS inserted"
+    return journal.append(changed.selectExpr(*calendar.columns, inserted)).rows.select(changed.columns).drop("holidays")
 
 
 def _update(calendar: DataFrame, condition: Column, values: Mapping[str, Column]) -> DataFrame:

@@ -16,7 +16,7 @@ from tallydock.lake.runs import RECONCILE, STAGE
 from tallydock.lake.store import SITE_DATE, SITE_DATE_RUN, Lake, Table
 from tallydock.operators import retention
 from tallydock.operators.joins import join_lookup
-from tallydock.operators.running import BLOCK, with_preceding
+from tallydock.operators.running import with_position
 from tallydock.plans.ledger import AMOUNT_TOTAL_TYPE, LEDGER
 from tallydock.runtime.concurrency import concurrently
 from tallydock.runtime.scratch import Measured, materialize
@@ -160,11 +160,9 @@ def upsert_retention_policies(spark: SparkSession, tables: Tables, lake: Lake |
         .withColumns({name: F.when(matched, F.col("wanted")[name]).otherwise(F.col(name)) for name in values})
         .withColumns({"prior_purge_id": F.col("purge_id"), "action": F.when(matched, "updated").otherwise("kept")})
     )
-    new = wanted.join(policies, key, "left_anti").withColumn(BLOCK, F.col("feed_id"))
-    next_id = policies.select(F.coalesce(F.max("purge_id"), F.lit(0)) + 1).scalar()
-    inserted = with_preceding(new, [], ["site_id", "tier"], sums={"earlier": F.lit(1)}).withColumns(
-        {"purge_id": next_id + F.col("earlier"), "action": F.lit("inserted")}
-    )
+    new = with_position(wanted.join(policies, key, "left_anti"), key)
+    last_id = policies.select(F.coalesce(F.max("purge_id"), F.lit(0))).scalar()
+    inserted = new.withColumns({"purge_id": last_id + F.col("position"), "action": F.lit("inserted")})
     merged = existing.unionByName(inserted, allowMissingColumns=True)
     return journal.append(merged.select("purge_id", "prior_purge_id", *policies.columns[1:], "action")).rows
 

@@ -71,9 +71,7 @@ def ingest_daily_web_logs(
     loaded = load_buckets(dated_lines(lines), feed, lake or Lake(spark), f"{feed.table}_daily", SITE_DATE)
     per_file = loaded.batch.rows.groupBy(*SITE_DATE, "folder", "file_name").agg(*logs.traffic_figures())
     return per_file.groupBy(*SITE_DATE).agg(
-        F.countDistinct("folder").alias("folders"),
-        F.count(F.lit(1)).alias("files"),
-        *[F.sum(name).alias(name) for name in per_file.columns[4:]],
+        F.countDistinct("folder").alias("folders"), F.count(F.lit(1)).alias("files"), *logs.added_traffic_figures()
     )
 
 

@@ -46,7 +46,8 @@ class CharsetReader(Reader):
         records = repair.records(*LOAD_IDENTITY, loads=loads.frame.where("outcome IS NULL"))
 
         charset = F.coalesce(F.expr(lookup("site_id", dict(self.charsets), "string")), F.lit("UTF-8"))
-        decoded = records.withColumn("decoded", decode_cells(cut_cells("record", feeds), charset))
+        cut = with_computed(records, "raw_cells", cut_cells("record", feeds))
+        decoded = cut.withColumn("decoded", decode_cells(F.col("raw_cells"), charset))
         delimiter = per_feed(feeds, lambda feed: feed.delimiter, "string")
         names = per_feed(feeds, lambda feed: [field.name for field in feed.fields], "array<string>")
         cells = with_computed(decoded, "cells", F.transform("decoded", trim)).withColumns(

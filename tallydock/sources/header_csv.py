@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallydock.catalog import per_feed
 from tallydock.functions.numbers import NumberRule
-from tallydock.functions.sql import with_computed
+from tallydock.functions.sql import regex_for, with_computed
 from tallydock.functions.text import trim_sql
 from tallydock.operators.cells import split_sql
 from tallydock.operators.headers import below_header, find_headers
@@ -34,7 +34,10 @@ class HeaderCsvReader(Reader):
         lines = join_lookup(landing.lines, started, ["file_id"], spread=line_block())
         unmarked = f"if(line_no = first_no AND startswith(line, '{BYTE_ORDER_MARK}'), substr(line, 2), line)"
         title = "lower(" + trim_sql("""replace(text, '"')""") + ")"
-        headers = find_headers(_with_cells(lines, unmarked), landing.feeds, title, by_alias_order=False)
+        # Only a line that mentions a feed's first field is worth splitting in search of the header.
+        mentions = "|".join(regex_for(alias.strip()) for feed in landing.feeds for alias in feed.fields[0].aliases)
+        candidates = lines.where(F.replace("line", F.lit('"')).rlike(f"(?iu){mentions}".replace(regex_for('"'), "")))
+        headers = find_headers(_with_cells(candidates, unmarked), landing.feeds, title, by_alias_order=False)
 
         outcome = F.when(F.col("header_no").isNull(), "no_header").alias("outcome")
         loads = materialize(landing.loads.join(headers, "file_id", "left").select("*", outcome))

@@ -45,6 +45,17 @@ SCHEMAS = {
 }
 
 
+class FolderTables(dict[str, DataFrame]):
+    """Some tables given as DataFrames, and all others read from a folder."""
+
+    def __init__(self, spark: SparkSession, folder: str, given: Mapping[str, DataFrame]):
+        super().__init__(given)
+        self._spark, self._folder = spark, folder
+
+    def __missing__(self, name: str) -> DataFrame:
+        return read_table(self._spark, self._folder, name)
+
+
 def read_table(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
     """An input table. Declared columns that the files lack are null; other tables bring their own schema."""
     if isinstance(tables, Mapping):

@@ -15,7 +15,7 @@ from tallydock.catalog import REPLACING_LOADS
 from tallydock.lake.runs import RECONCILE, RunLog
 from tallydock.lake.store import SITE_DATE, Lake
 from tallydock.operators.joins import join_lookup
-from tallydock.operators.logs import traffic_figures
+from tallydock.operators.logs import added_traffic_figures, traffic_figures
 from tallydock.operators.replacements import STANDARD_REPLACEMENTS, Replacement, replace_in_lines
 from tallydock.operators.running import line_block
 from tallydock.plans.loader import DEFAULT_OPTIONS, LoadOptions, load
@@ -24,7 +24,7 @@ from tallydock.runtime.scratch import materialize
 from tallydock.sources.flat_files import FlatFileReader, is_flat
 from tallydock.sources.landing import FEED_SITE_DATE, Landing, read_feed
 from tallydock.sources.tables import Tables, read_table, stream_table
-from tallydock.streaming.runner import appending_to, drain
+from tallydock.streaming.runner import MicroBatch, drain
 
 RUN = "proc_instance_id"
 
@@ -38,12 +38,14 @@ def stream_new_files(
 ) -> DataFrame:
     """Clean the lines of newly landed data files into ``cleaned_lines``, by feed, and return that table."""
     lake = lake or Lake(spark)
-    append = appending_to(lake, "cleaned_lines", ["feed_id"])
 
     def clean(lines: DataFrame, number: int) -> None:
         files = read_table(spark, tables, "landed_files").where("folder = 'data'").select("file_id", *FEED_SITE_DATE)
-        owned = join_lookup(lines, materialize(files), ["file_id"], spread=line_block())
-        append(replace_in_lines(owned, replacements).withColumnRenamed("line", "cleaned"), number)
+        seen = materialize(files.join(lines.select("file_id").distinct(), "file_id"))
+        cleaned = replace_in_lines(join_lookup(lines, seen, ["file_id"], spread=line_block()), replacements)
+        batch = MicroBatch(lake, number)
+        batch.append("cleaned_lines", cleaned.withColumnRenamed("line", "cleaned"), ["feed_id"])
+        batch.publish()
 
     drain(stream_table(spark, tables, "landed_lines", files_per_batch), lake, "new_files", clean)
     return lake.table("cleaned_lines").read().select("file_id", "line_no", *FEED_SITE_DATE, "cleaned", "replaced")
@@ -86,13 +88,23 @@ def stream_feed_loads(
 def stream_web_log_buckets(
     spark: SparkSession, tables: Tables, lake: Lake | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Parse access logs as they are collected into ``<table>_stream``, and sum up each site, date and hour."""
+    """Parse access logs as they are collected into ``<table>_stream``, and sum up each site, date and hour.
+
+    Each micro-batch also adds its own sums to ``<table>_hours``, so the totals never need the lines again.
+    """
     lake, feed = lake or Lake(spark), read_feed(spark, tables, WEB_FEED)
-    table = f"{feed.table}_stream"
-    parsed = parse_lines(hourly_lines(stream_table(spark, tables, "web_log_lines", files_per_batch)), feed, HOUR_BUCKET)
-    drain(parsed, lake, "web_log_buckets", appending_to(lake, table, SITE_DATE))
-    last_arrival = F.max("arrived_at").alias("last_arrival")
-    return lake.table(table).read().groupBy(*HOUR_BUCKET).agg(*traffic_figures(), last_arrival)
+
+    def store(parsed: DataFrame, number: int) -> None:
+        batch = MicroBatch(lake, number)
+        written = batch.append(f"{feed.table}_stream", parsed, SITE_DATE)
+        sums = written.groupBy(*HOUR_BUCKET).agg(*traffic_figures(), F.max("arrived_at").alias("last_arrival"))
+        batch.append(f"{feed.table}_hours", sums, ["biz_dt"])
+        batch.publish()
+
+    lines = hourly_lines(stream_table(spark, tables, "web_log_lines", files_per_batch))
+    drain(parse_lines(lines, feed, HOUR_BUCKET), lake, "web_log_buckets", store)
+    hours = lake.table(f"{feed.table}_hours").read().groupBy(*HOUR_BUCKET)
+    return hours.agg(*added_traffic_figures(), F.max("last_arrival").alias("last_arrival"))
 
 
 def stream_run_progress(

@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallydock.lake.store import Lake
+from tallydock.lake.store import Batch, Lake
 
 
 def drain(stream: DataFrame, lake: Lake, name: str, sink: Callable[[DataFrame, int], None]) -> None:
@@ -26,12 +26,19 @@ def drain(stream: DataFrame, lake: Lake, name: str, sink: Callable[[DataFrame, i
         sink(lake.spark.createDataFrame([], stream.schema), -1)
 
 
-def appending_to(lake: Lake, table: str, partition_by: Sequence[str]) -> Callable[[DataFrame, int], None]:
-    """A sink that adds each micro-batch to a table, published under its number as ``micro_batch``."""
+class MicroBatch:
+    """What one micro-batch adds to any number of tables, published under its number as ``micro_batch``."""
 
-    def append(rows: DataFrame, number: int) -> None:
-        key = F.lit(number).cast("bigint").alias("micro_batch")
-        batch = lake.table(table).write(rows.select("*", key), partition_by, keys=["micro_batch"])
-        lake.publish(batch.replacing(lake.spark.range(1, numPartitions=1).select(key)))
+    def __init__(self, lake: Lake, number: int):
+        self._lake, self._key = lake, F.lit(number).cast("bigint").alias("micro_batch")
+        self._written: list[Batch] = []
 
-    return append
+    def append(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+        """Write ``rows`` for a table, and return them as written."""
+        batch = self._lake.table(table).write(rows.select("*", self._key), partition_by, keys=["micro_batch"])
+        self._written.append(batch)
+        return batch.rows
+
+    def publish(self) -> None:
+        own_key = self._lake.spark.range(1, numPartitions=1).select(self._key)
+        self._lake.publish(*(batch.replacing(own_key) for batch in self._written))

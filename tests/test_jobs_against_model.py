@@ -92,7 +92,7 @@ def test_snapshot_is_the_latest_good_run_up_to_the_business_date(spark, sample):
             source = max((day for day in days if day <= entry.curr_biz_dt), default=None)
             for row in last_good.get((entry.site_id, source), ()):
                 text = row.narrative and re.sub("[\U00010000-\U0010ffff]", "  ", row.narrative)
-                text = text and re.sub(r"[\x1a͸�-￿]", " ", text)
+                text = text and re.sub(r"[\x1a\u0378\ufffd-\uffff]", " ", text)
                 fields = row.posting_id, row.account_no, row.amount, row.currency, row.value_ts, text
                 expected.append((row.site_id, entry.curr_biz_dt, source, *fields, row.proc_instance_id))
     rows = rows_of(warehouse.publish_warehouse_snapshot(spark, sample))

@@ -59,7 +59,7 @@ def test_a_failed_snapshot_leaves_the_last_one(spark, lake):
 @pytest.mark.parametrize("storage", STORAGES, ids=lambda storage: storage.name)
 def test_every_value_survives_a_stored_format(spark, tmp_path, monkeypatch, storage):
     monkeypatch.setattr(formats, "SEQUENCE_FILE_ROWS", 3)
-    notes = [None, "", " a ", 'b"\\\t|,', "c\r\nd\re\n", "\\N", "\x00\x1a\U0001f600￿"]
+    notes = [None, "", " a ", 'b"\\\t|,', "c\r\nd\re\n", "\\N", "\x00\x1a\U0001f600\uffff"]
     rows = [(note, Decimal("-0.00000001"), datetime(2024, 3, 10, 2, 30, 0, 123456), "SG", DAY) for note in notes]
     rows.append(("x", None, None, "007", date(2024, 1, 1)))
     postings = with_comments(frame(spark, POSTINGS, rows), {"note": "What it was for"})

@@ -133,7 +133,7 @@ def test_flags(spark):
 
 
 def test_unsupported_characters_are_replaced_unit_for_unit(spark):
-    texts = frame(spark, "text string", [("a\U0001f600b\x1a͸￾é云\n",), (None,)])
+    texts = frame(spark, "text string", [("a\U0001f600b\x1a\u0378\ufffeé云\n",), (None,)])
     assert rows_of(texts.select(replace_unsupported("text", "$"))) == [("a$$b$$$é云\n",), (None,)]
 
 
