@@ -62,7 +62,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     if "selection" in settings:
         values["selection"] = Selection(arguments.feed, arguments.site, arguments.date)
     if "options" in settings:
-        switches = {name: given[name] for name in ("feed_waivers", "force", "take_over", "verify")}
+        switches = {name: given[name] for name in ("feed_waivers", "retry", "force", "take_over", "verify")}
         values["options"] = LoadOptions(waive=arguments.waive, **switches)
     tables = arguments.tables
     if arguments.drop_folder:
@@ -91,6 +91,7 @@ def _add_options(command: argparse.ArgumentParser, parameter: str, hint: type) -
     elif parameter == "options":
         command.add_argument("--waive", nargs="+", default=(), choices=WAIVABLE_CHECKS, help="only note these failures")
         command.add_argument("--feed-waivers", action="store_true", help="also waive what each feed's definition lists")
+        command.add_argument("--retry", action="store_true", help="try loads that failed a check again")
         command.add_argument("--force", action="store_true", help="repeat all stages, even of successful loads")
         command.add_argument("--take-over", action="store_true", help="treat runs in progress as failed")
         command.add_argument("--verify", action="store_true", help="count the written rows before publishing")

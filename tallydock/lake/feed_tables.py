@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallydock.catalog import Feed, Field, is_feed
+from tallydock.catalog import Feed, Field, Rule, is_feed
 from tallydock.functions.numbers import NumberRule
 from tallydock.lake.store import SITE_DATE, SITE_DATE_RUN, Batch, Lake
 from tallydock.operators.standardize import to_typed, total_of, with_errors
@@ -55,18 +55,12 @@ class FeedSchemas:
 def feed_schemas(feed: Feed) -> FeedSchemas:
     """Derive a feed's schemas, with lineage columns and the field descriptions as comments."""
     feed.check()
-
-    def column(field: Field, typed: bool) -> T.StructField:
-        data_type: T.DataType = T.StringType()
-        if rule := typed and feed.rule(field):
-            data_type = T.DecimalType(rule.precision, rule.scale) if isinstance(rule, NumberRule) else T.TimestampNTZType()
-        return T.StructField(field.column, data_type, metadata={"comment": field.description} if field.description else {})
-
-    texts = [column(field, typed=False) for field in feed.fields]
+    texts = [_column(field, None) for field in feed.fields]
+    values = [_column(field, feed.rule(field)) for field in feed.fields]
     member = [T.StructField(name, T.StringType()) for name in _extra_lineage(feed)]
     return FeedSchemas(
         staging=T.StructType([*texts, *member, *_LINEAGE]),
-        typed=T.StructType([*(column(field, typed=True) for field in feed.fields), *member, *_LINEAGE, _LOAD_TIME]),
+        typed=T.StructType([*values, *member, *_LINEAGE, _LOAD_TIME]),
         reject=T.StructType([*texts, *member, *_LINEAGE, T.StructField("errors", T.ArrayType(T.StringType()))]),
         dump=T.StructType([T.StructField("dump_record", T.StringType()), *_LINEAGE]),
     )
@@ -80,25 +74,24 @@ def text_view(lake: Lake, feed: Feed, table: str) -> DataFrame:
     return lake.table(table).read().where(is_feed([feed])).selectExpr(*cells, *names[len(cells) :])
 
 
+def as_records(records: DataFrame) -> DataFrame:
+    """A reader's records with exactly the columns that staging takes."""
+    given = set(records.columns)
+    optional = [name if name in given else f"{stand_in} AS {name}" for name, stand_in in _OPTIONAL.items()]
+    return records.selectExpr(*LOAD_IDENTITY, "file_id", "line_no", "cells", *optional)
+
+
 def validated(records: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """Records in the columns of ``STAGING``.
+    """Records in the columns of ``STAGING``: with their ``errors``, whether they are ``valid``, and their ``total``.
 
     They are validated in the pass that stages them. Reconciliation then reads two narrow columns, and
     only records that will be published are ever converted.
     """
-    missing = {name: F.expr(value) for name, value in _OPTIONAL.items() if name not in records.columns}
-    checked = with_errors(records, feeds).withColumns({**missing, "total": total_of(feeds)})
-    return checked.selectExpr(
-        *LOAD_IDENTITY,
-        "file_id",
-        "member",
-        "bigint(line_no) AS line_no",
-        "int(line_count) AS line_count",
-        "cells",
-        "delimited",
-        "concat(unreadable, errors) AS errors",
-        "size(unreadable) + size(errors) = 0 AS valid",
-        "total",
+    return with_errors(as_records(records), feeds).select(
+        F.expr("* EXCEPT (unreadable, errors)"),
+        F.expr("concat(unreadable, errors) AS errors"),
+        F.expr("size(unreadable) + size(errors) = 0 AS valid"),
+        total_of(feeds).alias("total"),
     )
 
 
@@ -144,3 +137,11 @@ def write_typed(lake: Lake, feed: Feed, rows: DataFrame, clustered: bool = False
 
 def _extra_lineage(feed: Feed) -> list[str]:
     return ["member"] if feed.layout == "REGX" else []
+
+
+def _column(field: Field, rule: Rule | None) -> T.StructField:
+    if isinstance(rule, NumberRule):
+        data_type = T.DecimalType(rule.precision, rule.scale)
+    else:
+        data_type = T.TimestampNTZType() if rule else T.StringType()
+    return T.StructField(field.column, data_type, metadata={"comment": field.description} if field.description else {})

@@ -30,6 +30,7 @@ CODECS = {
 SEQUENCE_FILE_ROWS = 2_000_000
 
 _HADOOP_CODECS = {"bzip2": "BZip2Codec", "zlib": "DefaultCodec", "snappy": "SnappyCodec"}
+_KEY_AND_VALUE = ("org.apache.hadoop.io.NullWritable", "org.apache.hadoop.io.Text")
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _SCHEMA_FILE, _STATISTICS_FOLDER = "_schema.json", "_statistics"
 
@@ -88,8 +89,7 @@ def read_sequence_files(spark: SparkSession, path: str) -> DataFrame:
     pairs = spark.sparkContext.newAPIHadoopFile(
         f"{path}/site_id=*/biz_dt=*",
         "org.apache.hadoop.mapreduce.lib.input.CombineSequenceFileInputFormat",
-        "org.apache.hadoop.io.NullWritable",
-        "org.apache.hadoop.io.Text",
+        *_KEY_AND_VALUE,
         conf={"mapreduce.input.fileinputformat.split.maxsize": str(_split_bytes(spark, folder.size()))},
     )
     texts = spark.createDataFrame(pairs, "key string, value string", verifySchema=False)
@@ -111,12 +111,25 @@ def _write_sequence_files(rows: DataFrame, folder: Folder, codec: str) -> None:
     texts = rows.select(*SITE_DATE, F.to_json(F.struct(*rows.columns), _MICROSECONDS).alias("value"))
     task = F.expr("int(end_file - 1 - pmod(xxhash64(value), files))")
     placed = join_lookup(texts, partitions, SITE_DATE).repartitionById(max(sum(files), 1), task)
-    codec_class = None if codec == "none" else f"org.apache.hadoop.io.compress.{_HADOOP_CODECS[codec]}"
-    placed.select("value").rdd.map(lambda row: (None, row[0])).saveAsSequenceFile(folder.path, codec_class)
+    placed.select("value").rdd.map(lambda row: (None, row[0])).saveAsNewAPIHadoopFile(
+        folder.path,
+        "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat",
+        *_KEY_AND_VALUE,
+        conf=_block_compression(codec),
+    )
 
     for partition in layout.to_pylist():
         home = f"site_id={quote(partition['site_id'], safe='')}/biz_dt={partition['biz_dt']}"
         for number in range(partition["end_file"] - partition["files"], partition["end_file"]):
-            folder.rename(f"part-{number:05d}", f"{home}/part-{number:05d}")
+            folder.rename(f"part-r-{number:05d}", f"{home}/part-{number:05d}")
     partitions.frame.drop("end_file").write.parquet((folder / _STATISTICS_FOLDER).path)
     folder.write_text(_SCHEMA_FILE, rows.schema.json())
+
+
+def _block_compression(codec: str) -> dict[str, str]:
+    """By default Hadoop would compress every record on its own."""
+    setting = "mapreduce.output.fileoutputformat.compress"
+    if codec == "none":
+        return {setting: "false"}
+    codec_class = f"org.apache.hadoop.io.compress.{_HADOOP_CODECS[codec]}"
+    return {setting: "true", f"{setting}.type": "BLOCK", f"{setting}.codec": codec_class}

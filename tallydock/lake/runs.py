@@ -166,8 +166,9 @@ class RunLog:
 
 
 def _latest(entries: DataFrame, *keys: str) -> DataFrame:
-    state = F.struct(*[name for name in entries.columns if name not in (*keys, "batch_id")])
-    return entries.groupBy(*keys).agg(F.max_by(state, "batch_id").alias("state")).select(*keys, "state.*")
+    state = F.struct(*entries.drop("batch_id").columns)
+    latest = entries.groupBy(*keys).agg(F.max_by(state, "batch_id").alias("state"))
+    return latest.selectExpr(*[name if name in keys else f"state.{name}" for name in entries.drop("batch_id").columns])
 
 
 def _stopped(entries: DataFrame, reason: str) -> DataFrame:

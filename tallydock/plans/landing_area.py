@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,37 +10,18 @@ from pyspark.sql import functions as F
 
 from tallydock.catalog import FLAT_LAYOUTS, Feed, per_feed
 from tallydock.hooks import document_hooks
-from tallydock.lake.runs import FILE_LOAD_STAGES, STOPPED, RunLog
+from tallydock.lake.runs import FILE_LOAD_STAGES, STOPPED, RunLog, as_runs
 from tallydock.lake.store import SITE_DATE, Lake
 from tallydock.operators.joins import join_lookup
 from tallydock.plans import attachments
 from tallydock.plans.loader import DEFAULT_OPTIONS, LoadOptions, load
-from tallydock.runtime.concurrency import concurrently
 from tallydock.runtime.scratch import materialize
-from tallydock.sources.bundles import BundleReader
-from tallydock.sources.charset_files import CharsetReader
-from tallydock.sources.flat_files import FlatFileReader
-from tallydock.sources.header_csv import HeaderCsvReader
-from tallydock.sources.hooked_files import HookedReader
-from tallydock.sources.landing import EVERYTHING, Landing, Selection, open_landing
-from tallydock.sources.reader import Reader
+from tallydock.sources.any_layout import AnyLayoutReader, reader_for
+from tallydock.sources.landing import EVERYTHING, FEED_SITE_DATE, LOAD_IDENTITY, Landing, Selection, open_landing
 from tallydock.sources.tables import Tables
-from tallydock.sources.workbooks import WorkbookReader
-from tallydock.sources.zipped_logs import ZippedLogReader
 
 logger = logging.getLogger(__name__)
 
-READERS: dict[str, type[Reader]] = {
-    "FXD": FlatFileReader,
-    "DEL": FlatFileReader,
-    "FXD2DEL": CharsetReader,
-    "CSV": HeaderCsvReader,
-    "XLSX": WorkbookReader,
-    "XLSX_NOHDR": WorkbookReader,
-    "REGX": ZippedLogReader,
-    "BUNDLE": BundleReader,
-}
-
 _JOBS = {
     "FXD": "ingest_fixed_width_feeds",
     "DEL": "ingest_delimited_feeds",
@@ -80,22 +59,15 @@ def ingest_landing_area(
 
 
 def load_landing(landing: Landing, lake: Lake, options: LoadOptions = DEFAULT_OPTIONS) -> DataFrame:
-    """Load feeds of all layouts side by side, then run their document hooks. Returns one row per run.
+    """Load the feeds of all layouts together, then run the document hooks that their definitions name.
 
-    Feeds that share a reader share its Spark jobs. If these raise, the feeds are tried one by one, so
-    that a broken definition or hook fails its own runs and no others.
+    One row per run, with its ``outcome``, its counts, and the ``hooked_documents`` of its feed.
     """
-    groups: dict[type[Reader], list[Feed]] = {}
-    for feed in landing.feeds:
-        if reader := reader_for(feed):
-            groups.setdefault(reader, []).append(feed)
-    jobs = [partial(_load_isolated, landing, feeds, reader(), lake, options) for reader, feeds in groups.items()]
-    runs = [frame for frames in concurrently(landing.spark, jobs) for frame in frames]
-    return reduce(DataFrame.union, runs, _summary(landing.loads.limit(0)))
-
-
-def reader_for(feed: Feed) -> type[Reader] | None:
-    return HookedReader if feed.prepare_hook and feed.layout in FLAT_LAYOUTS else READERS.get(feed.layout)
+    readable = landing.only(reader_for)
+    runs = _load_isolating_faults(readable, lake, options)
+    documents = {feed: _run_document_hook(readable, feed, lake) for feed in readable.feeds if feed.document_hook}
+    hooked = per_feed(documents, documents.get, "bigint").alias("hooked_documents")
+    return runs.select(*LOAD_IDENTITY, "file_id", "outcome", "loaded_rows", "rejected_rows", hooked)
 
 
 def job_name(feed: Feed) -> str | None:
@@ -109,42 +81,37 @@ def job_name(feed: Feed) -> str | None:
     return _JOBS.get(feed.layout)
 
 
-def _load_isolated(
-    landing: Landing, feeds: Sequence[Feed], reader: Reader, lake: Lake, options: LoadOptions
-) -> list[DataFrame]:
-    own = landing.only(lambda feed: feed in feeds)
+def _load_isolating_faults(landing: Landing, lake: Lake, options: LoadOptions) -> DataFrame:
+    """If a load raises, halve its feeds and resume each half, until only the feed at fault is left failing."""
     try:
-        runs = load(own, reader, lake, options).runs
+        return as_runs(load(landing, AnyLayoutReader(), lake, options).runs)
     except Exception:
-        logger.exception("loading %s failed", ", ".join(feed.feed_id for feed in feeds))
-        if len(feeds) == 1:
-            return [_summary(own.loads.withColumn("outcome", F.lit(STOPPED)))]
-        return [frame for feed in feeds for frame in _load_isolated(landing, [feed], reader, lake, options)]
-    documents = {feed: _run_document_hook(own, feed, lake) for feed in feeds if feed.document_hook}
-    return [_summary(runs.withColumn("hooked_documents", per_feed(documents, documents.get, "bigint")))]
+        logger.exception("loading %s failed", ", ".join(feed.feed_id for feed in landing.feeds))
+    if len(landing.feeds) <= 1:
+        return as_runs(landing.loads.withColumn("outcome", F.lit(STOPPED)))
+    first_half = landing.feeds[: len(landing.feeds) // 2]
+    first = _load_isolating_faults(landing.only(lambda feed: feed in first_half), lake, options)
+    return first.union(_load_isolating_faults(landing.only(lambda feed: feed not in first_half), lake, options))
 
 
 def _run_document_hook(landing: Landing, feed: Feed, lake: Lake) -> int | None:
-    """Hand a hook the routed documents of the loaded sites and dates. Returns how many it dealt with."""
+    """Hand a hook the routed documents of the loaded sites and dates, and return how many it dealt with.
+
+    A hook that raises is logged as a failed run of its own; the load before it stands.
+    """
     own = landing.only(lambda other: other is feed)
+    loaded = own.loads.select(*FEED_SITE_DATE).distinct()
     try:
-        loaded = materialize(own.loads.select(*SITE_DATE).distinct())
-        typed = join_lookup(lake.table(feed.table).read(), loaded, SITE_DATE, "left_semi")
+        typed = join_lookup(lake.table(feed.table).read(), materialize(loaded), SITE_DATE, "left_semi")
         documents = attachments.with_content(attachments.routed_references(typed, feed), own.files)
         return document_hooks[feed.document_hook](documents, feed, lake).count()
     except Exception as error:
         logger.exception("the document hook of %s failed", feed.feed_id)
         with RunLog(lake).attempt(FILE_LOAD_STAGES) as attempt:
             failure = {
-                "proc_instance_id": attempt.run_id("feed_id", *SITE_DATE),
+                "proc_instance_id": attempt.run_id(*FEED_SITE_DATE),
                 "outcome": F.lit("document_hook"),
                 "error_txt": F.lit(str(error)),
             }
-            attempt.record(own.loads.select("feed_id", *SITE_DATE).distinct().withColumns(failure))
+            attempt.record(loaded.withColumns(failure))
         return None
-
-
-def _summary(runs: DataFrame) -> DataFrame:
-    wanted = {"outcome": "string", "loaded_rows": "bigint", "rejected_rows": "bigint", "hooked_documents": "bigint"}
-    missing = {name: F.lit(None).cast(sql_type) for name, sql_type in wanted.items() if name not in runs.columns}
-    return runs.withColumns(missing).select("proc_instance_id", "file_id", "feed_id", *SITE_DATE, *wanted)

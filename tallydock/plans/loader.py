@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from tallydock.catalog import Feed, is_feed
 from tallydock.lake import feed_tables
-from tallydock.lake.runs import FILE_LOAD_STAGES, PREPARE, RECONCILE, STANDARDIZE, Attempt, RunLog, as_runs
+from tallydock.lake.runs import FILE_LOAD_STAGES, PREPARE, RECONCILE, STANDARDIZE, STOPPED, Attempt, RunLog, as_runs
 from tallydock.lake.store import Batch, Lake
 from tallydock.operators.joins import join_lookup
-from tallydock.operators.reconcile import accept_remaining
+from tallydock.operators.reconcile import OK, accept_remaining
 from tallydock.operators.running import line_block
 from tallydock.runtime.concurrency import concurrently
 from tallydock.runtime.scratch import Measured, materialize
@@ -38,17 +38,21 @@ class WriteMismatch(RuntimeError):
 
 @dataclass(frozen=True)
 class LoadOptions:
-    """How to run a load.
-
-    ``waive`` names checks whose failure is only noted, and ``feed_waivers`` adds those that each
-    feed's definition lists. ``force`` repeats all stages of all loads, where by default successful
-    loads are skipped and failed ones resume. ``take_over`` treats runs in progress as failed.
-    ``verify`` reads the typed rows back and counts them before they are published. ``on_stage`` is
-    called when staging has finished and when reconciliation begins, with the id of the next stage.
+    """How to run a load. By default, loads with a verdict are left alone and stopped ones resume.
+
+    Attributes:
+        waive: Checks whose failure is only noted. Loads that have failed one of them are tried again.
+        feed_waivers: Also waive the checks that each feed's definition lists.
+        retry: Try every failed load again, from the stage in which it failed.
+        force: Repeat all stages of all loads, even of successful ones.
+        take_over: Treat runs in progress as stopped.
+        verify: Read the typed rows back and count them before they are published.
+        on_stage: Called with the id of the next stage, after staging and before publishing.
     """
 
     waive: Sequence[str] = ()
     feed_waivers: bool = False
+    retry: bool = False
     force: bool = False
     take_over: bool = False
     verify: bool = False
@@ -103,9 +107,16 @@ def load(landing: Landing, reader: Reader, lake: Lake | None = None, options: Lo
 
 def _plan_restart(landing: Landing, history: DataFrame, options: LoadOptions) -> Measured:
     """Give each load an ``action``: skip it, resume it after staging, or start it."""
-    action = F.lit("start")
-    if not options.force:
-        action = F.expr(f"CASE WHEN status = 'S' THEN 'skip' WHEN last_stage >= {STANDARDIZE} THEN 'resume' ELSE 'start' END")
+    outcome = F.col("outcome")
+    needs_control_file = is_feed(landing.feeds, lambda feed: feed.control == "C")
+    awaits_a_file = (outcome == "absent") | needs_control_file & (outcome == "control")
+    worth_retrying = awaits_a_file | F.array_contains(landing.waivers(), outcome) | F.lit(options.retry)
+    action = (
+        F.when(F.lit(options.force), "start")
+        .when((outcome == OK) | (outcome != STOPPED) & ~worth_retrying, "skip")
+        .when(F.col("last_stage") >= STANDARDIZE, "resume")
+        .otherwise("start")
+    )
     earlier = materialize(
         landing.loads.select(RUN).join(history, RUN, "left").withColumn("action", action),
         running=F.max(F.when(F.col("status") == "I", F.col(RUN))),

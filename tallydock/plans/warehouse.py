@@ -20,7 +20,7 @@ from tallydock.operators import history
 from tallydock.operators.joins import join_lookup
 from tallydock.operators.reconcile import exceeds_threshold
 from tallydock.operators.standardize import to_typed
-from tallydock.plans.ledger import AMOUNT_TOTAL_TYPE, LEDGER
+from tallydock.plans.ledger import AMOUNT_TOTAL_TYPE, LEDGER, LEDGER_SOURCE
 from tallydock.plans.loader import WriteMismatch
 from tallydock.runtime.concurrency import concurrently
 from tallydock.runtime.scratch import materialize
@@ -63,7 +63,7 @@ def publish_warehouse_snapshot(
     """
     feed = read_feed(spark, tables, selection.feed_id or LEDGER)
     calendar = read_table(spark, tables, "business_calendar").where(
-        (F.col("src_sys_cd") == feed.source_system) & (F.col("freq_cd") == feed.frequency)
+        (F.col("src_sys_cd") == (feed.source_system or LEDGER_SOURCE)) & (F.col("freq_cd") == feed.frequency)
     )
     requested = F.lit(selection.biz_dt) if selection.biz_dt else F.col("curr_biz_dt")
     requests = selection.apply(calendar).select("site_id", requested.alias("requested_dt")).dropna()

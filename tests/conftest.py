@@ -31,9 +31,19 @@ def spark(tmp_path_factory):
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
+    _forget_cluster_defaults(session)
     return session
 
 
+def _forget_cluster_defaults(session):
+    """Every scan, task and file copies Hadoop's settings, and most of them are for services that are not here."""
+    getattr(session._jvm, "org.apache.hadoop.mapred.JobConf")()
+    settings = session._jsc.hadoopConfiguration()
+    unused = r"^(yarn|dfs|ha|ipc|ftp|net|nfs|hadoop\.(?!tmp)|mapreduce\.(?!file|input|output)|fs\.(s3a|azure|viewfs))"
+    for name in list(settings.getValByRegex(unused)):
+        settings.unset(name)
+
+
 @pytest.fixture
 def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "lake"))
