@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallydock import plans, streaming
 from tallydock.catalog import read_feeds
 from tallydock.lake.store import Lake
+from tallydock.loading.options import LoadOptions
 from tallydock.operators.reconcile import WAIVABLE_CHECKS
-from tallydock.plans.loader import LoadOptions
 from tallydock.runtime.session import build_session
 from tallydock.sources.drop_folder import scan_drop_folder
 from tallydock.sources.landing import Selection

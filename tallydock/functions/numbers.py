@@ -51,12 +51,12 @@ def sum_or_zero(value: Column | str, sql_type: str = TOTAL_TYPE) -> Column:
     return F.coalesce(F.sum(column.cast(sql_type)), F.lit(0).cast(sql_type))
 
 
-def round_half_up(total: Column, decimals: Column) -> Column:
-    """Round a total to a number of decimals that varies by row."""
-    rounded = [F.when(decimals == n, F.round(total, n).cast(TOTAL_TYPE)) for n in range(TOTAL_SCALE)]
-    return F.coalesce(*rounded, total)
+def round_half_up(total: str, decimals: str) -> Column:
+    """Round the column ``total`` to the number of decimals in another column."""
+    cases = " ".join(f"WHEN {n} THEN CAST(round({total}, {n}) AS {TOTAL_TYPE})" for n in range(TOTAL_SCALE))
+    return F.expr(f"CASE {decimals} {cases} ELSE {total} END")
 
 
-def cut_to_cents(total: Column) -> Column:
-    """Cut a total toward zero after two decimals."""
-    return F.when(total < 0, F.ceil(total, F.lit(2))).otherwise(F.floor(total, F.lit(2))).cast(TOTAL_TYPE)
+def cut_to_cents(total: str) -> Column:
+    """Cut the column ``total`` toward zero after two decimals."""
+    return F.expr(f"CAST(if({total} < 0, ceil({total}, 2), floor({total}, 2)) AS {TOTAL_TYPE})")

@@ -46,6 +46,11 @@ def lookup(key: str, values: Mapping[str, Any], sql_type: str) -> str:
     return f"from_json({literal(json.dumps(values))}, 'map<string, {sql_type}>', map('mode', 'FAILFAST'))[{key}]"
 
 
+def named(**expressions: str) -> list[Column]:
+    """SQL expressions as columns, named after their keywords."""
+    return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
+
+
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is computed once per row.
 

@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType, TimestampNTZType, TimestampType
 
+from tallydock.columns import SITE_DATE
 from tallydock.functions.dates import format_seconds
 from tallydock.functions.numbers import MAX_PRECISION, sum_or_zero
 from tallydock.lake.runs import EXPORT_STAGES, RunLog
-from tallydock.lake.store import SITE_DATE, Lake
+from tallydock.lake.store import Lake, Table
 from tallydock.runtime.concurrency import concurrently
 from tallydock.runtime.scratch import Measured, materialize
 
@@ -36,8 +37,7 @@ class Dialect:
             return F.concat(quote, F.replace(value, quote, F.lit(self.quote * 2)), quote)
         if isinstance(data_type, (TimestampNTZType, TimestampType)):
             return format_seconds(value)
-        # Unlike cast, try_cast writes small decimals without an exponent under every session setting.
-        return value.try_cast("string")
+        return _plain(value)
 
 
 class Extracts:
@@ -48,7 +48,7 @@ class Extracts:
     """
 
     def __init__(self, lake: Lake, name: str, dialect: Dialect | None = None):
-        self._lake, self._name, self.dialect = lake, name, dialect or Dialect()
+        self._lake, self.dialect = lake, dialect or Dialect()
         self.data, self.controls = lake.table(f"{name}.extract"), lake.table(f"{name}.control")
 
     def write(
@@ -61,16 +61,17 @@ class Extracts:
         with RunLog(self._lake).attempt(EXPORT_STAGES) as attempt:
             attempt.next_stage()
             records = rows.select(*SITE_DATE, self.dialect.record(rows, columns).alias("value"))
-
-            def write_controls():
-                figures = materialize(_control_figures(rows, total, expected))
-                stated = [F.date_format("biz_dt", "yyyyMMdd"), "site_id", "control_rows", "control_total"]
-                lines = figures.frame.select(*SITE_DATE, F.concat_ws(self.dialect.delimiter, *stated).alias("value"))
-                return figures, self.controls.write(lines.drop("biz_dt"), ["site_id"], file_format="text")
-
-            data, (figures, controls) = concurrently(
-                self._lake.spark, [lambda: self.data.write(records, SITE_DATE, file_format="text"), write_controls]
+            data, figures = concurrently(
+                self._lake.spark,
+                [
+                    lambda: self.data.write(records, SITE_DATE, file_format="text"),
+                    lambda: materialize(_control_figures(rows, total, expected)),
+                ],
             )
+            stated = [F.date_format("biz_dt", "yyyyMMdd"), "site_id", "control_rows", _plain(F.col("control_total"))]
+            lines = figures.frame.select("site_id", F.concat_ws(self.dialect.delimiter, *stated).alias("value"))
+            controls = self.controls.write(lines, ["site_id"], file_format="text")
+
             attempt.next_stage()
             self._lake.publish(data.replacing(figures.frame), controls.replacing(figures.frame))
             finished = {
@@ -86,25 +87,27 @@ class Extracts:
 
     def listing(self) -> DataFrame:
         """Where every extract's ``data_folder`` and ``control_folder`` are, and whether it is ``archived``."""
-        history = self.data.history().frame
         current = self.data.partitions().frame.withColumnRenamed("batch_id", "current")
-
-        def folder(table) -> Column:
-            return F.concat(F.lit(f"{table.folder.path}/batch_id="), "batch_id", F.lit("/site_id="), "site_id")
-
-        controls = self.controls.history().frame.select("site_id", "publication", folder(self.controls).alias("control_folder"))
-        return (
-            history.join(current, [*SITE_DATE])
-            .join(controls.distinct(), ["site_id", "publication"])
-            .select(
-                *SITE_DATE,
-                F.concat(folder(self.data), F.lit("/biz_dt="), "biz_dt").alias("data_folder"),
-                "control_folder",
-                (F.col("batch_id") != F.col("current")).alias("archived"),
-            )
+        control_folder = _site_folder(self.controls).alias("control_folder")
+        controls = self.controls.history().frame.select("site_id", "publication", control_folder).distinct()
+        editions = self.data.history().frame.join(current, [*SITE_DATE]).join(controls, ["site_id", "publication"])
+        return editions.select(
+            *SITE_DATE,
+            F.concat(_site_folder(self.data), F.lit("/biz_dt="), "biz_dt").alias("data_folder"),
+            "control_folder",
+            F.expr("batch_id != current AS archived"),
         )
 
 
+def _site_folder(table: Table) -> Column:
+    return F.concat(F.lit(f"{table.folder.path}/batch_id="), "batch_id", F.lit("/site_id="), "site_id")
+
+
+def _plain(value: Column) -> Column:
+    """Unlike ``cast``, this writes small decimals without an exponent under every session setting."""
+    return value.try_cast("string")
+
+
 def _control_figures(rows: DataFrame, total: str | None, expected: DataFrame | None) -> DataFrame:
     amount = F.col(total) if total else F.lit(None).cast("decimal(1,0)")
     counted = rows.select(*SITE_DATE, F.lit(1).alias("present"), amount.alias("amount"))

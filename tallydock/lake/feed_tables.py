@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallydock.catalog import Feed, Field, Rule, is_feed
+from tallydock.columns import FEED_SITE_DATE, LOAD_IDENTITY, SITE_DATE, SITE_DATE_RUN
 from tallydock.functions.numbers import NumberRule
-from tallydock.lake.store import SITE_DATE, SITE_DATE_RUN, Batch, Lake
+from tallydock.functions.sql import named, with_computed
+from tallydock.lake.store import Batch, Lake
 from tallydock.operators.standardize import to_typed, total_of, with_errors
-from tallydock.sources.landing import FEED_SITE_DATE, LOAD_IDENTITY
 
 STAGING, REJECTS, DUMP = "load.staging", "load.rejects", "load.dump"
 
@@ -82,26 +83,18 @@ def as_records(records: DataFrame) -> DataFrame:
 
 
 def validated(records: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """Records in the columns of ``STAGING``: with their ``errors``, whether they are ``valid``, and their ``total``.
-
-    They are validated in the pass that stages them. Reconciliation then reads two narrow columns, and
-    only records that will be published are ever converted.
-    """
-    return with_errors(as_records(records), feeds).select(
-        F.expr("* EXCEPT (unreadable, errors)"),
-        F.expr("concat(unreadable, errors) AS errors"),
-        F.expr("size(unreadable) + size(errors) = 0 AS valid"),
-        total_of(feeds).alias("total"),
-    )
+    """Records as :func:`write_staging` would store them, for a job that filters them without staging them."""
+    return with_computed(_staging_rows(records, feeds), "valid", F.col("valid"))
 
 
 def write_staging(lake: Lake, records: DataFrame, feeds: Sequence[Feed]) -> Batch:
     """Stage records as text by feed and business date. They are published run by run.
 
-    This is the one shuffle of a load's text. It keeps each site together, so that the typed tables can be
-    written straight from the staged files.
+    Each is stored with its ``errors``, whether it is ``valid``, and its ``total``. Reconciliation then reads
+    two narrow columns, and only records that will be published are ever converted. This is the one shuffle
+    of a load's text; it keeps each site together, so the typed tables are written straight from these files.
     """
-    rows = validated(records, feeds).hint("rebalance", *FEED_SITE_DATE)
+    rows = _staging_rows(records, feeds).hint("rebalance", *FEED_SITE_DATE)
     return lake.table(STAGING).write(rows, FEED_DATE, keys=[*FEED_DATE, "proc_instance_id"], clustered=True)
 
 
@@ -135,6 +128,14 @@ def write_typed(lake: Lake, feed: Feed, rows: DataFrame, clustered: bool = False
     return lake.table(feed.table).write(rows, SITE_DATE if feed.replaces else SITE_DATE_RUN, clustered=clustered)
 
 
+def _staging_rows(records: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    return with_errors(as_records(records), feeds).select(
+        F.expr("* EXCEPT (unreadable, errors)"),
+        *named(errors="concat(unreadable, errors)", valid="size(unreadable) + size(errors) = 0"),
+        total_of(feeds).alias("total"),
+    )
+
+
 def _extra_lineage(feed: Feed) -> list[str]:
     return ["member"] if feed.layout == "REGX" else []
 

@@ -64,9 +64,8 @@ RUN_COLUMNS = {
 def as_runs(runs: DataFrame) -> DataFrame:
     """Exactly the ``RUN_COLUMNS``, null where ``runs`` lacks one."""
     known = set(runs.columns)
-    return runs.selectExpr(
-        *[f"CAST({name if name in known else 'NULL'} AS {sql_type}) AS {name}" for name, sql_type in RUN_COLUMNS.items()]
-    )
+    values = {name: name if name in known else "NULL" for name in RUN_COLUMNS}
+    return runs.selectExpr(*[f"CAST({value} AS {RUN_COLUMNS[name]}) AS {name}" for name, value in values.items()])
 
 
 class Attempt:
@@ -93,6 +92,11 @@ class Attempt:
     def next_stage(self) -> None:
         self._starts.append(_now())
 
+    def enter(self, stage: int) -> None:
+        """Move on to ``stage``, through any stages before it that have no work."""
+        while self.stage < stage:
+            self.next_stage()
+
     def record(self, runs: DataFrame) -> DataFrame:
         """Log the present state of ``runs``, and return the logged rows.
 
@@ -156,7 +160,7 @@ class RunLog:
             "coalesce(get(stage_starts, stage_id % 10), ended_at) AS ended_at",
             "if(stage_id < last_stage, 'S', status) AS status",
             "rows_input",
-            f"CASE stage_id WHEN {PREPARE} THEN NULL WHEN {STAGE} THEN rows_input ELSE loaded_rows END AS rows_inserted",
+            f"if(stage_id = {PREPARE}, NULL, if(stage_id = {STAGE}, rows_input, loaded_rows)) AS rows_inserted",
             f"if(stage_id IN ({PREPARE}, {STAGE}), NULL, rejected_rows) AS rows_rejected",
             "declared_total",
             "if(stage_id = last_stage, loaded_total, NULL) AS loaded_total",

@@ -18,21 +18,23 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tallydock.functions.sql import literal
 from tallydock.operators.joins import join_lookup
 from tallydock.runtime.concurrency import writing_many_files
 from tallydock.runtime.folders import Folder
 from tallydock.runtime.scratch import Measured, scratch_folder
 
-SITE_DATE = ("site_id", "biz_dt")
-SITE_DATE_RUN = (*SITE_DATE, "proc_instance_id")
-
 _RECEIPT = "_batch.json"
 
 
+class WriteMismatch(RuntimeError):
+    """What was written differs from what was meant to be. Nothing has been published."""
+
+
 @dataclass(frozen=True)
 class Batch:
     """The files of one finished write.
@@ -64,7 +66,7 @@ class Batch:
         """
         if partitions is None:
             partitions = self.rows.select(*self.keys).distinct()
-        return _change(self.name, self.keys, partitions, F.lit(self.batch_id))
+        return _change(self.name, self.keys, partitions, self.batch_id)
 
 
 class BatchSeries:
@@ -192,7 +194,7 @@ class Table(BatchSeries):
 
     def dropping(self, partitions: DataFrame) -> DataFrame:
         """The change that takes ``partitions`` out of the table."""
-        return _change(self.name, self.latest().keys, partitions, F.lit(None).cast("string"))
+        return _change(self.name, self.latest().keys, partitions, None)
 
     def retired_files(self) -> DataFrame:
         """The ``path`` of each data file without a published row, for storage housekeeping.
@@ -233,6 +235,10 @@ class Lake:
         return table
 
 
-def _change(table: str, keys: Sequence[str], partitions: DataFrame, holder: Column) -> DataFrame:
-    key = F.array(*[F.col(name).cast("string") for name in keys]).cast("array<string>")
-    return partitions.select(F.lit(table).alias("table_name"), key.alias("key"), holder.alias("holder"))
+def _change(table: str, keys: Sequence[str], partitions: DataFrame, holder: str | None) -> DataFrame:
+    """Rows for the publications journal: the batch that holds each partition from now on, or none."""
+    return partitions.selectExpr(
+        f"{literal(table)} AS table_name",
+        f"array({', '.join(f'string(`{name}`)' for name in keys)}) AS key",
+        f"{literal(holder) if holder else 'string(NULL)'} AS holder",
+    )

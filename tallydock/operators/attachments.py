@@ -44,7 +44,8 @@ def choose_documents(candidates: DataFrame) -> DataFrame:
         F.length("content").cast("bigint").alias("content_bytes"),
         F.md5("content").alias("content_md5"),
     )
-    best = candidates.select(*DOCUMENT_KEY, described.alias("best")).groupBy(*DOCUMENT_KEY).agg(F.max("best").alias("best"))
+    by_name = candidates.select(*DOCUMENT_KEY, described.alias("candidate")).groupBy(*DOCUMENT_KEY)
+    best = by_name.agg(F.max("candidate").alias("best"))
     return best.select(*DOCUMENT_KEY, "best.source_id", "best.found_in", "best.content_bytes", "best.content_md5")
 
 
@@ -66,7 +67,7 @@ def check_attachments(links: DataFrame, files: DataFrame, feed: Feed) -> DataFra
         F.count_if(is_named).alias("named"),
         F.count_if(is_named & (F.col("found_in") != "missing")).alias("found"),
     )
-    rules = F.array(*[F.struct(F.lit(field.name), F.lit(field.optionality).cast("string")) for field in file_fields(feed)])
+    rules = F.array(*[F.struct(F.lit(field.name), F.lit(field.optionality)) for field in file_fields(feed)])
     expected = files.select("file_id", F.inline(rules.cast("array<struct<fld_nm string, optionality string>>")))
 
     rule, records, found = trim("optionality"), F.col("records"), F.col("found")

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from tallydock.catalog import YEAR_MARK, Feed, per_feed
 from tallydock.functions.sql import let, literal, with_computed
-from tallydock.operators.joins import join_lookup
-from tallydock.operators.running import line_block
+from tallydock.operators.outline import lines_of
 from tallydock.runtime.scratch import Measured
 
 # The position given to a field that receives the year instead of a cell.
@@ -74,4 +73,4 @@ def shares_a_column() -> Column:
 
 def below_header(rows: DataFrame, headers: Measured) -> DataFrame:
     """The rows that follow their file's header, each with the columns of ``headers``."""
-    return join_lookup(rows, headers, ["file_id"], spread=line_block()).where("line_no > header_no")
+    return lines_of(rows, headers).where("line_no > header_no")

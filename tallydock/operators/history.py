@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallydock.lake.store import SITE_DATE, SITE_DATE_RUN
+from tallydock.columns import SITE_DATE, SITE_DATE_RUN
 from tallydock.operators.joins import join_lookup
 from tallydock.runtime.scratch import materialize
 

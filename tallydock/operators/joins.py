@@ -41,7 +41,7 @@ def stamp(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     by_key = lookup.where(F.col(key).isNotNull()).groupBy(key)
     unique = materialize(
         by_key.agg(*[F.any_value(name).alias(name) for name in values], F.count(F.lit(1)).alias("_entries")),
-        repeated=F.min(F.when(F.col("_entries") > 1, F.col(key).cast("string"))),
+        repeated=f"min(if(_entries > 1, string(`{key}`), NULL))",
     )
     if unique.figures["repeated"] is not None:
         raise ValueError(f"the lookup has {key} {unique.figures['repeated']} more than once")

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.catalog import Feed, is_feed
+from tallydock.functions.sql import literal, named
 from tallydock.operators.cells import has_odd_quotes, line_weight
 from tallydock.operators.joins import join_lookup
 from tallydock.operators.running import line_block
@@ -29,60 +30,83 @@ def outline_files(files: Measured, lines: DataFrame, feeds: Sequence[Feed]) -> M
 
     The figures give the greatest position, and the greatest in a load with ``odd_quotes``.
     """
-    line, line_no = F.col("line"), F.col("line_no")
-    own_lines = join_lookup(lines, files.select("file_id", "feed_id"), ["file_id"], spread=line_block())
-    # A possible end mark is summarised on its own, so that it can be left out once the last line is known.
-    parts = own_lines.groupBy("file_id", F.when(line.startswith(END_MARK), line_no).alias("mark_no")).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.min(line_no).alias("first_no"),
-        F.max(line_no).alias("last_no"),
-        F.min_by(line, line_no).alias("first_line"),
-        F.max_by(line, line_no).alias("last_line"),
-        F.bool_or(has_odd_quotes("line", feeds)).alias("odd_quotes"),
-        F.bool_or(line_weight("line", feeds) == 0).alias("weightless"),
-    )
-    summaries = (
-        parts.withColumn("end_no", F.max("last_no").over(Window.partitionBy("file_id")))
-        .where("NOT mark_no <=> end_no")
-        .groupBy("file_id")
-        .agg(
-            F.sum("lines").alias("lines"),
-            F.min("first_no").alias("first_no"),
-            F.max("last_no").alias("last_no"),
-            F.min_by("first_line", "first_no").alias("first_line"),
-            F.max_by("last_line", "last_no").alias("last_line"),
-            F.bool_or("odd_quotes").alias("odd_quotes"),
-            F.bool_or("weightless").alias("weightless"),
-        )
+    described = files.frame.drop("content")
+    placed = described.join(_summaries(files, lines, feeds), "file_id", "left").withColumns(
+        {"shift": -F.col("first_no"), "framed": is_feed(feeds, lambda feed: feed.control == "HT")}
     )
-
-    shift, odd_quotes, weightless = -F.col("first_no"), F.col("odd_quotes"), F.col("weightless")
     if any(feed.segmented for feed in feeds):
-        load = Window.partitionBy("load_id")
-        earlier = load.orderBy("file_name", "file_id").rowsBetween(Window.unboundedPreceding, -1)
-        shift += F.coalesce(F.sum(F.expr("last_no - first_no + 1")).over(earlier), F.lit(0))
-        odd_quotes, weightless = F.max(odd_quotes).over(load), F.max(weightless).over(load)
-
-    framed = is_feed(feeds, lambda feed: feed.control == "HT")
-    margin, has_controls = framed.cast("int"), framed & (F.col("lines") >= 2)
-    described = files.frame.drop("content")
-    outline = described.join(summaries, "file_id", "left").select(
+        placed = _across_segments(placed)
+    outline = placed.selectExpr(
         *described.columns,
-        F.when(has_controls, F.col("first_line")).alias("header"),
-        F.when(has_controls, F.col("last_line")).alias("trailer"),
-        (F.col("first_no") + margin).alias("body_first"),
-        (F.col("last_no") - margin).alias("body_last"),
-        F.greatest(F.col("lines") - 2 * margin, F.lit(0)).alias("body_lines"),
-        shift.alias("shift"),
-        odd_quotes.alias("odd_quotes"),
-        weightless.alias("weightless"),
+        "if(framed AND lines >= 2, first_line, NULL) AS header",
+        "if(framed AND lines >= 2, last_line, NULL) AS trailer",
+        "first_no + int(framed) AS body_first",
+        "last_no - int(framed) AS body_last",
+        "greatest(lines - 2 * int(framed), 0) AS body_lines",
+        "shift",
+        "odd_quotes",
+        "weightless",
+    )
+    return materialize(
+        outline,
+        last_position="max(body_last + shift)",
+        last_quoted_position="max(if(odd_quotes, body_last + shift, NULL))",
     )
-    end = F.col("body_last") + F.col("shift")
-    return materialize(outline, last_position=F.max(end), last_quoted_position=F.max(F.when(F.col("odd_quotes"), end)))
 
 
 def body_lines(lines: DataFrame, outline: Measured, *columns: str) -> DataFrame:
     """The body lines of the outlined files, each with the given ``columns`` of its file."""
-    bounds = outline.select("file_id", "body_first", "body_last", *columns)
-    joined = join_lookup(lines, bounds, ["file_id"], spread=line_block())
-    return joined.where("line_no BETWEEN body_first AND body_last").drop("body_first", "body_last")
+    joined = lines_of(lines, outline.select("file_id", "body_first", "body_last", *columns))
+    return joined.where("line_no >= body_first AND line_no <= body_last").drop("body_first", "body_last")
+
+
+def lines_of(lines: DataFrame, files: Measured) -> DataFrame:
+    """The lines of some ``files``, each with its file's columns. A huge file stays spread over many tasks."""
+    return join_lookup(lines, files, ["file_id"], spread=line_block())
+
+
+def _summaries(files: Measured, lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """A line that may be an end mark is summarised alone, to be left out once the last line is known."""
+    inspected = lines_of(lines, files.select("file_id", "feed_id")).withColumns(
+        {
+            "mark_no": F.expr(f"if(startswith(line, {literal(END_MARK)}), line_no, NULL)"),
+            "odd_quotes": has_odd_quotes("line", feeds),
+            "weight": line_weight("line", feeds),
+        }
+    )
+    parts = inspected.groupBy("file_id", "mark_no").agg(
+        *named(
+            lines="count(1)",
+            first_no="min(line_no)",
+            last_no="max(line_no)",
+            first_line="min_by(line, line_no)",
+            last_line="max_by(line, line_no)",
+            odd_quotes="bool_or(odd_quotes)",
+            lightest="min(weight)",
+        )
+    )
+    unmarked = parts.selectExpr("*", "max(last_no) OVER (PARTITION BY file_id) AS end_no").where(
+        "NOT mark_no <=> end_no"
+    )
+    return unmarked.groupBy("file_id").agg(
+        *named(
+            lines="sum(lines)",
+            first_no="min(first_no)",
+            last_no="max(last_no)",
+            first_line="min_by(first_line, first_no)",
+            last_line="max_by(last_line, last_no)",
+            odd_quotes="bool_or(odd_quotes)",
+            weightless="min(lightest) = 0",
+        )
+    )
+
+
+def _across_segments(files: DataFrame) -> DataFrame:
+    """Lay the segments of a load end to end, and let what is found in one hold for all."""
+    earlier = "PARTITION BY load_id ORDER BY file_name, file_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    return files.selectExpr(
+        "* EXCEPT (shift, odd_quotes, weightless)",
+        f"shift + coalesce(sum(last_no - first_no + 1) OVER ({earlier}), 0) AS shift",
+        "max(odd_quotes) OVER (PARTITION BY load_id) AS odd_quotes",
+        "max(weightless) OVER (PARTITION BY load_id) AS weightless",
+    )

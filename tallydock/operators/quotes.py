@@ -4,22 +4,24 @@ Whether a line starts inside quotes depends on every line before it, and quotes
 when a record is complete are forgotten, so counting quotes is not enough. Reading is a finite
 automaton whose state is ``2 * (delimiters seen in this record) + (1 if inside quotes)``. Each chunk
 of lines is reduced to a table from entry state to exit state, the tables are composed in a tree, and
-the true entry states are handed back down. No task sees more than ``FAN_IN`` lines or tables at once.
+the true entry states are handed back down. No group holds more than ``FAN_IN`` lines or tables.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.catalog import Feed
-from tallydock.functions.sql import with_computed
+from tallydock.functions.sql import let
 from tallydock.operators.cells import has_odd_quotes, line_weight
 
 FAN_IN = 1024
 
+_PER_LOAD = ("load_id", "feed_id", "target")
+
 
 def reweigh_quoted(lines: DataFrame, feeds: Sequence[Feed], last_position: int) -> DataFrame:
     """Correct the ``weight`` of the lines that start inside quotes.
@@ -27,60 +29,58 @@ def reweigh_quoted(lines: DataFrame, feeds: Sequence[Feed], last_position: int)
     ``lines`` holds whole loads, with ``load_id``, ``position`` (from 0 to at most ``last_position``),
     ``feed_id``, ``line``, its ``weight`` outside quotes and the ``target`` weight of a record.
     """
-    carried = [name for name in lines.columns if name not in ("load_id", "feed_id", "target", "position", "weight")]
-    entry = F.struct(
-        "position",
-        "weight",
-        line_weight("line", feeds, inside_quotes=True).alias("weight_inside"),
-        has_odd_quotes("line", feeds).cast("int").alias("flips"),
-        *carried,
+    measured = lines.withColumns(
+        {
+            "weight_inside": line_weight("line", feeds, inside_quotes=True),
+            "flips": has_odd_quotes("line", feeds).cast("int"),
+            "node": F.expr(f"position div {FAN_IN}"),
+        }
     )
-    chunks = lines.groupBy("load_id", "feed_id", "target", F.expr(f"position div {FAN_IN}").alias("node")).agg(
-        F.sort_array(F.collect_list(entry)).alias("lines")
+    per_line = ", ".join(name for name in measured.columns if name not in (*_PER_LOAD, "node", "position"))
+    chunks = measured.groupBy(*_PER_LOAD, "node").agg(
+        F.expr(f"sort_array(collect_list(struct(position, {per_line}))) AS lines")
     )
     if last_position < FAN_IN:
         entered = chunks.withColumn("state", F.lit(0))
     else:
-        states = F.sequence(F.lit(0), 2 * F.col("target") - 1)
-        exits = F.transform(states, lambda state: F.aggregate("lines", state, _advance))
-        tables = chunks.select("load_id", "node", exits.alias("exits"))
-        entered = chunks.join(_entry_states(tables, last_position // FAN_IN), ["load_id", "node"])
-
-    def note_inside(seen: Column, line: Column) -> Column:
-        inside = F.when(seen["state"] % 2 == 1, F.array_append(seen["inside"], line["position"]))
-        return F.struct(_advance(seen["state"], line).alias("state"), inside.otherwise(seen["inside"]).alias("inside"))
-
-    def corrected(line: Column) -> Column:
-        inside = F.array_contains("inside", line["position"])
-        return line.withField("weight", F.when(inside, line["weight_inside"]).otherwise(line["weight"]))
-
-    start = F.struct("state", F.array().cast("array<bigint>").alias("inside"))
-    read = with_computed(entered, "inside", F.aggregate("lines", start, note_inside)["inside"])
-    return read.select("load_id", "feed_id", "target", F.inline(F.transform("lines", corrected))).select(*lines.columns)
+        exit_state = f"aggregate(lines, entry, (state, line) -> {_next_state('state')})"
+        exits = f"transform(sequence(0, 2 * target - 1), entry -> {exit_state}) AS exits"
+        states = _entry_states(chunks.selectExpr("load_id", "node", exits), last_position // FAN_IN)
+        entered = chunks.join(states, ["load_id", "node"])
+
+    positions_inside = f"""aggregate(
+        lines,
+        struct(state AS state, CAST(array() AS array<bigint>) AS inside),
+        (seen, line) -> struct(
+            {_next_state("seen.state")} AS state,
+            if(seen.state % 2 = 1, array_append(seen.inside, line.position), seen.inside) AS inside)).inside"""
+    flags = let("transform(lines.position, position -> array_contains(inside, position))", inside=positions_inside)
+    flagged = entered.selectExpr(*_PER_LOAD, f"inline(arrays_zip(lines, {flags})) AS (entry, inside)")
+    return (
+        flagged.select(*_PER_LOAD, "entry.*", "inside")
+        .withColumn("weight", F.expr("if(inside, weight_inside, weight)"))
+        .select(*lines.columns)
+    )
 
 
-def _advance(state: Column, line: Column) -> Column:
-    """The state after reading a line."""
-    seen = F.shiftright(state, 1) + F.when(state % 2 == 1, line["weight_inside"]).otherwise(line["weight"])
-    return F.when(seen >= F.col("target"), 0).otherwise(2 * seen + (state + line["flips"]) % 2)
+def _next_state(state: str) -> str:
+    """SQL for the state after reading ``line`` in ``state``."""
+    seen = f"(shiftright({state}, 1) + if({state} % 2 = 1, line.weight_inside, line.weight))"
+    return f"if({seen} >= target, 0, 2 * {seen} + ({state} + line.flips) % 2)"
 
 
 def _entry_states(tables: DataFrame, last_node: int) -> DataFrame:
     """The ``state`` in which each ``node`` of a load is entered, given every node's ``exits``."""
     families = tables.groupBy("load_id", F.expr(f"node div {FAN_IN}").alias("parent")).agg(
-        F.sort_array(F.collect_list(F.struct("node", "exits"))).alias("children")
+        F.expr("sort_array(collect_list(struct(node, exits))) AS children")
     )
     if last_node < FAN_IN:
         entered = families.withColumn("state", F.lit(0))
     else:
-        composed = F.expr("transform(children[0].exits, (_, state) -> aggregate(children, state, (s, c) -> c.exits[s]))")
-        parents = families.select("load_id", F.col("parent").alias("node"), composed.alias("exits"))
-        parent_states = _entry_states(parents, last_node // FAN_IN).withColumnRenamed("node", "parent")
-        entered = families.join(parent_states, ["load_id", "parent"])
-    return entered.selectExpr(
-        "load_id",
-        """inline(zip_with(
-            children.node,
-            aggregate(children, array(state), (path, c) -> array_append(path, c.exits[element_at(path, -1)])),
-            (node, state) -> named_struct('node', node, 'state', state)))""",
-    ).where("node IS NOT NULL")
+        exit_state = "aggregate(children, entry, (state, child) -> child.exits[state])"
+        exits = f"transform(children[0].exits, (_, entry) -> {exit_state}) AS exits"
+        states = _entry_states(families.selectExpr("load_id", "parent AS node", exits), last_node // FAN_IN)
+        entered = families.join(states.withColumnRenamed("node", "parent"), ["load_id", "parent"])
+    path = "aggregate(children, array(state), (path, child) -> array_append(path, child.exits[element_at(path, -1)]))"
+    per_child = entered.selectExpr("load_id", f"inline(arrays_zip(children.node, {path})) AS (node, state)")
+    return per_child.where("node IS NOT NULL")

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.catalog import Feed, is_feed, per_feed
-from tallydock.functions.numbers import TOTAL_TYPE, cut_to_cents, round_half_up
+from tallydock.functions.numbers import cut_to_cents, round_half_up
+from tallydock.functions.sql import named
 
 OK = "ok"
 WAIVABLE_CHECKS = ("date", "threshold", "count", "total", "digest")
@@ -26,7 +27,9 @@ def undecided(loads: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 
 def feed_waivers(feeds: Sequence[Feed]) -> Column:
     """Those ``waived_checks`` of each row's feed that can be waived."""
-    return per_feed(feeds, lambda feed: [name for name in WAIVABLE_CHECKS if name in feed.waived_checks], "array<string>")
+    return per_feed(
+        feeds, lambda feed: [name for name in WAIVABLE_CHECKS if name in feed.waived_checks], "array<string>"
+    )
 
 
 def apply_checks(loads: DataFrame, failures: Mapping[str, Column]) -> DataFrame:
@@ -36,10 +39,13 @@ def apply_checks(loads: DataFrame, failures: Mapping[str, Column]) -> DataFrame:
     failures before it are added to ``waived``.
     """
     failed = F.array_compact(F.array(*[F.when(failure, name) for name, failure in failures.items()]))
-    marked = loads.withColumn("_failed", failed).withColumn("_fatal", F.get(F.array_except("_failed", "waivers"), 0))
-    passed_over = F.expr("slice(_failed, 1, coalesce(array_position(_failed, _fatal) - 1, size(_failed)))")
-    waived = F.when(F.col("outcome").isNull(), F.array_union("waived", passed_over)).otherwise(F.col("waived"))
-    return marked.withColumns({"waived": waived, "outcome": F.coalesce("outcome", "_fatal")}).drop("_failed", "_fatal")
+    marked = loads.withColumn("failed", failed).selectExpr("*", "get(array_except(failed, waivers), 0) AS fatal")
+    passed_over = "slice(failed, 1, coalesce(array_position(failed, fatal) - 1, size(failed)))"
+    verdict = {
+        "waived": F.expr(f"if(outcome IS NULL, array_union(waived, {passed_over}), waived)"),
+        "outcome": F.expr("coalesce(outcome, fatal)"),
+    }
+    return marked.withColumns(verdict).drop("failed", "fatal")
 
 
 def exceeds_threshold(errors: Column, rows: Column, threshold: Column) -> Column:
@@ -54,19 +60,16 @@ def feed_threshold(feeds: Sequence[Feed]) -> Column:
 def with_figures(loads: DataFrame, staged: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """Count and total the ``staged`` records of each undecided load."""
     figures = staged.groupBy("proc_instance_id").agg(
-        F.count_if("valid").alias("_valid"),
-        F.count_if(~F.col("valid")).alias("_invalid"),
-        F.try_sum(F.when(F.col("valid"), F.col("total"))).alias("_total"),
+        *named(good="count_if(valid)", bad="count_if(NOT valid)", good_total="sum(if(valid, total, NULL))")
     )
-    open_verdict, has_total = F.col("outcome").isNull(), is_feed(feeds, lambda feed: feed.total_field)
-    loaded, rejected = (F.when(open_verdict, F.coalesce(name, F.lit(0))) for name in ("_valid", "_invalid"))
+    has_total = is_feed(feeds, lambda feed: feed.total_field)
     columns = {
-        "rows_input": loaded + rejected,
-        "loaded_rows": loaded,
-        "rejected_rows": rejected,
-        "loaded_total": F.when(open_verdict & has_total, F.coalesce("_total", F.lit(0).cast(TOTAL_TYPE))),
+        "rows_input": F.expr("if(outcome IS NULL, coalesce(good + bad, 0), NULL)"),
+        "loaded_rows": F.expr("if(outcome IS NULL, coalesce(good, 0), NULL)"),
+        "rejected_rows": F.expr("if(outcome IS NULL, coalesce(bad, 0), NULL)"),
+        "loaded_total": F.when(has_total, F.expr("if(outcome IS NULL, coalesce(good_total, 0), NULL)")),
     }
-    return loads.join(figures, "proc_instance_id", "left").withColumns(columns).drop("_valid", "_invalid", "_total")
+    return loads.join(figures, "proc_instance_id", "left").withColumns(columns).drop("good", "bad", "good_total")
 
 
 def reconcile_declared(loads: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
@@ -75,10 +78,9 @@ def reconcile_declared(loads: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     A declared count may include the header and the trailer. Totals are compared only when nothing was
     rejected: a control file's total is cut to cents, a trailer's is rounded to its own decimals.
     """
-    loaded_total = F.col("loaded_total")
-    comparable_total = F.when(is_feed(feeds, lambda feed: feed.control == "C"), cut_to_cents(loaded_total)).otherwise(
-        round_half_up(loaded_total, F.col("declared_scale"))
-    )
+    by_control_file = is_feed(feeds, lambda feed: feed.control == "C")
+    rounded = round_half_up("loaded_total", "declared_scale")
+    comparable_total = F.when(by_control_file, cut_to_cents("loaded_total")).otherwise(rounded)
     return apply_checks(
         loads,
         {

@@ -125,7 +125,7 @@ def repair_files(lines: DataFrame, outline: Measured, feeds: Sequence[Feed]) ->
             "absorbed": F.expr("looks_whole AND (before % target > 0 OR previous.weight <=> 0)"),
         }
     ).drop(BLOCK, "before", "previous")
-    return Repair(feeds, lines, outline, materialize(numbered, absorbed=F.count_if("absorbed")))
+    return Repair(feeds, lines, outline, materialize(numbered, absorbed="count_if(absorbed)"))
 
 
 def _weigh(lines: DataFrame, outline: Measured, feeds: Sequence[Feed]) -> DataFrame:

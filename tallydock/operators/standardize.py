@@ -47,6 +47,10 @@ class _Fields:
         text = f"if(spec.default IS NOT NULL AND {cleaned} = '', spec.default, {cleaned})"
         return f"zip_with({self._specs}, transform({self._specs}, spec -> {text}), (spec, text) -> {body})"
 
+    def rows(self, records: DataFrame, struct: str, *kept: str) -> DataFrame:
+        """One row per record and field, with the ``kept`` columns and those of the body ``struct``."""
+        return with_computed(records, "cells", F.col("cells")).selectExpr(*kept, f"inline({self.each_sql(struct)})")
+
     def by_rule_sql(self, build: Callable[[Rule], str]) -> str:
         """For the body of :meth:`each_sql`: the SQL built for the field's own rule."""
         return choose("spec.rule", [build(rule) for rule in self._rules])
@@ -62,7 +66,7 @@ def with_errors(records: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     invalid = checked.by_rule_sql(lambda rule: f"isnull({rule.parse_sql('text')}) AND NOT {rule.is_absent_sql('text')}")
     names = checked.each_sql(f"if(boolean({invalid}), spec.name, NULL)")
     errors = f"if({by_feed_sql(feeds, _is_usual_sql, 'boolean')}, array(), filter({names}, name -> name IS NOT NULL))"
-    return with_computed(records, "errors", F.expr(errors))
+    return records.withColumn("errors", F.expr(errors))
 
 
 def total_of(feeds: Sequence[Feed]) -> Column:
@@ -96,7 +100,7 @@ def to_typed(
         text = _or_default(f"{'cells' if _is_verbatim(feed) and not rule else '_texts'}[{cell_of[field]}]", feed, field)
         return f"{rule.parse_sql(text) if rule else text} AS `{field.column}`"
 
-    cleaned = with_computed(records, "_texts", F.expr(f"transform(cells, cell -> {clean_sql('cell')})"))
+    cleaned = records.withColumn("_texts", F.expr(f"transform(cells, cell -> {clean_sql('cell')})"))
     return cleaned.selectExpr(*before, *map(column, feed.fields if fields is None else fields), *after)
 
 
@@ -113,7 +117,7 @@ def number_values(records: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 def profile_text_fields(records: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """Counts, lengths and a distinct estimate (standard error below 1%) of each profiled text field."""
     profiled = _Fields(feeds, lambda feed, field: field.is_profiled and feed.rule(field) is None)
-    values = records.selectExpr("feed_id", f"inline({profiled.each_sql('struct(spec.name AS fld_nm, text AS text)')})")
+    values = profiled.rows(records, "struct(spec.name AS fld_nm, text AS text)", "feed_id")
     distinct = F.hll_sketch_estimate(F.hll_sketch_agg(F.nullif("text", F.lit("")), 15))
     return values.groupBy("feed_id", "fld_nm").agg(
         F.count(F.lit(1)).alias("value_count"),
@@ -131,7 +135,7 @@ def _values(records: DataFrame, feeds: Sequence[Feed], kind: type, value_type: s
         boolean({absent}) AS absent, CAST({value} AS {value_type}) AS value)"""
     state = """CASE WHEN text = '' THEN 'blank' WHEN absent THEN 'placeholder'
                     WHEN value IS NULL THEN 'invalid' ELSE 'parsed' END AS state"""
-    values = records.selectExpr("file_id", "line_no", f"inline({fields.each_sql(described)})")
+    values = fields.rows(records, described, "file_id", "line_no")
     return values.selectExpr("file_id", "line_no", "fld_nm", "fld_format", "text", state, "value")
 
 

@@ -12,16 +12,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock.catalog import Feed
+from tallydock.columns import LOAD_IDENTITY, SITE_DATE
 from tallydock.hooks import document_hooks
 from tallydock.lake import feed_tables
-from tallydock.lake.store import SITE_DATE, Lake
+from tallydock.lake.store import Lake
 from tallydock.operators import attachments
 from tallydock.operators.attachments import DOCUMENT_KEY
 from tallydock.runtime.concurrency import concurrently
 from tallydock.runtime.scratch import Measured, materialize
 from tallydock.sources.documents import document_texts, landed_documents
 from tallydock.sources.flat_files import repair_landing, with_cells
-from tallydock.sources.landing import EVERYTHING, LOAD_IDENTITY, Landing, Selection, open_feed
+from tallydock.sources.landing import EVERYTHING, Landing, Selection, open_feed
 from tallydock.sources.tables import Tables
 
 DOCUMENT_FEED = "claim_document"
@@ -76,7 +77,9 @@ def ingest_attachments(
     linked = lake.table(f"{feed.table}_linked").write(typed.join(locations, ["file_id", "line_no"], "left"), SITE_DATE)
     partitions = records.landing.loads.select(*SITE_DATE)
     lake.publish(copies.replacing(partitions), linked.replacing(partitions))
-    return links.select("file_id", "line_no", "fld_nm", "reference", "found_in", "content_bytes", "content_md5", "location")
+    return links.select(
+        "file_id", "line_no", "fld_nm", "reference", "found_in", "content_bytes", "content_md5", "location"
+    )
 
 
 def reconcile_attachments(spark: SparkSession, tables: Tables, selection: Selection = EVERYTHING) -> DataFrame:

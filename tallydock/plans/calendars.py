@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock.catalog import is_registered, listed_sites
+from tallydock.columns import RUN
 from tallydock.functions.text import is_blank
 from tallydock.lake.store import Lake
 from tallydock.sources.tables import Tables, read_table
@@ -111,9 +112,9 @@ def derive_business_date(spark: SparkSession, tables: Tables) -> DataFrame:
     effective = F.coalesce("biz_dt_const", "biz_dt")
     for expression in sorted({row["expression"] for row in overrides.select("expression").dropna().collect()}):
         effective = F.when(F.col("expression") == expression, F.expr(expression).cast("date")).otherwise(effective)
-    basis = "CASE WHEN expression IS NOT NULL THEN 'expression' WHEN biz_dt_const IS NOT NULL THEN 'constant' ELSE 'run' END"
+    basis = F.expr("if(expression IS NULL, if(biz_dt_const IS NULL, 'run', 'constant'), 'expression')")
     runs = read_table(spark, tables, "run_log").join(overrides, "feed_id", "left")
-    return runs.select("proc_instance_id", "feed_id", "biz_dt", effective.alias("effective_dt"), F.expr(basis).alias("basis"))
+    return runs.select(RUN, "feed_id", "biz_dt", effective.alias("effective_dt"), basis.alias("basis"))
 
 
 def is_holiday(day: str) -> Column:
@@ -134,7 +135,9 @@ def _rewrite(
 
 def _update(calendar: DataFrame, condition: Column, values: Mapping[str, Column]) -> DataFrame:
     """SQL's UPDATE: all new values are computed from the old row."""
-    return calendar.withColumns({name: F.when(condition, value).otherwise(F.col(name)) for name, value in values.items()})
+    return calendar.withColumns(
+        {name: F.when(condition, value).otherwise(F.col(name)) for name, value in values.items()}
+    )
 
 
 def _matching(**wanted: str | None) -> Column:

@@ -6,14 +6,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallydock.columns import ROW_ORIGIN, SITE_DATE
 from tallydock.lake.extracts import Extracts
-from tallydock.lake.store import SITE_DATE, Lake
+from tallydock.lake.store import Lake
+from tallydock.loading.loader import load
+from tallydock.loading.options import DEFAULT_OPTIONS, LoadOptions
 from tallydock.operators import history
 from tallydock.operators.joins import join_lookup
 from tallydock.operators.masking import SCOPES, Protection
-from tallydock.plans.flat_loads import ROW_ORIGIN
 from tallydock.plans.ledger import LEDGER
-from tallydock.plans.loader import DEFAULT_OPTIONS, LoadOptions, load
 from tallydock.sources.flat_files import FlatFileReader
 from tallydock.sources.landing import EVERYTHING, Selection, open_feed
 from tallydock.sources.tables import Tables, read_table

@@ -8,16 +8,16 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallydock.columns import FEED_SITE_DATE, ROW_ORIGIN
 from tallydock.lake import feed_tables
 from tallydock.lake.runs import FILE_LOAD_STAGES, STANDARDIZE, RunLog
 from tallydock.lake.store import Lake
-from tallydock.plans.loader import DEFAULT_OPTIONS, Loaded, LoadOptions, load
+from tallydock.loading.loader import Loaded, load
+from tallydock.loading.options import DEFAULT_OPTIONS, LoadOptions
 from tallydock.sources.flat_files import HISTORY_FREQUENCY, FlatFileReader, SkippingReader, is_flat
-from tallydock.sources.landing import EVERYTHING, FEED_SITE_DATE, Landing, Selection, open_feed, open_landing
+from tallydock.sources.landing import EVERYTHING, Landing, Selection, open_feed, open_landing
 from tallydock.sources.tables import Tables
 
-ROW_ORIGIN = ("file_id", "line_no", "site_id", "biz_dt")
-
 _RECONCILIATION = (
     "outcome AS status",
     "declared_rows",
@@ -92,9 +92,12 @@ def ingest_skip_malformed(
     lake: Lake | None = None,
     options: LoadOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
-    """Load what can be loaded from damaged files, dumping misshapen lines instead of failing the file."""
+    """Load what can be loaded from damaged files, dumping misshapen lines instead of failing the file.
+
+    It can follow a regular load on the same lake, and then takes up the files that failed there.
+    """
     landing = open_landing(spark, tables, is_flat() & _framed_and_whole(), selection)
-    runs = load(landing, SkippingReader(), lake, options).runs
+    runs = load(landing, SkippingReader(), lake, replace(options, retry=True)).runs
     return runs.selectExpr("file_id", "feed_id", "outcome AS status", "dumped_lines", "loaded_rows", "rejected_rows")
 
 

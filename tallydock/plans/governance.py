@@ -60,7 +60,10 @@ def classify_fields(spark: SparkSession, tables: Tables, source_system: str | No
     return classified.where("hidden IS NOT TRUE").select(
         "field_id",
         listed_sites(),
-        *("src_sys_cd", "tbl_nm", "fld_nm", "fld_num"),
+        "src_sys_cd",
+        "tbl_nm",
+        "fld_nm",
+        "fld_num",
         F.expr("if(masked, 'masked', 'clear') AS treatment"),
     )
 

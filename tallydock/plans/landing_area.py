@@ -9,15 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock.catalog import FLAT_LAYOUTS, Feed, per_feed
+from tallydock.columns import FEED_SITE_DATE, LOAD_IDENTITY, SITE_DATE
 from tallydock.hooks import document_hooks
 from tallydock.lake.runs import FILE_LOAD_STAGES, STOPPED, RunLog, as_runs
-from tallydock.lake.store import SITE_DATE, Lake
+from tallydock.lake.store import Lake
+from tallydock.loading.loader import load
+from tallydock.loading.options import DEFAULT_OPTIONS, LoadOptions
 from tallydock.operators.joins import join_lookup
 from tallydock.plans import attachments
-from tallydock.plans.loader import DEFAULT_OPTIONS, LoadOptions, load
 from tallydock.runtime.scratch import materialize
 from tallydock.sources.any_layout import AnyLayoutReader, reader_for
-from tallydock.sources.landing import EVERYTHING, FEED_SITE_DATE, LOAD_IDENTITY, Landing, Selection, open_landing
+from tallydock.sources.landing import EVERYTHING, Landing, Selection, open_landing
 from tallydock.sources.tables import Tables
 
 logger = logging.getLogger(__name__)

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallydock.columns import SITE_DATE, SITE_DATE_RUN
 from tallydock.functions.numbers import sum_or_zero
 from tallydock.functions.text import parse_flag, replace_unsupported, trim
-from tallydock.lake.store import SITE_DATE, SITE_DATE_RUN, Lake
+from tallydock.lake.store import Lake
 from tallydock.operators import history
 from tallydock.operators.joins import stamp
 from tallydock.sources.tables import Tables, read_table

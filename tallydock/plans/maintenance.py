@@ -10,17 +10,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallydock.catalog import FILE_LOAD, is_registered, listed_sites
+from tallydock.columns import FEED_SITE_DATE, RUN, SITE_DATE, SITE_DATE_RUN
 from tallydock.functions.numbers import sum_or_zero
+from tallydock.functions.sql import named
 from tallydock.lake.formats import Storage, with_comments
 from tallydock.lake.runs import RECONCILE, STAGE
-from tallydock.lake.store import SITE_DATE, SITE_DATE_RUN, Lake, Table
+from tallydock.lake.store import Lake, Table
 from tallydock.operators import retention
 from tallydock.operators.joins import join_lookup
 from tallydock.operators.running import with_position
 from tallydock.plans.ledger import AMOUNT_TOTAL_TYPE, LEDGER
 from tallydock.runtime.concurrency import concurrently
 from tallydock.runtime.scratch import Measured, materialize
-from tallydock.sources.landing import FEED_SITE_DATE, read_feed
+from tallydock.sources.landing import read_feed
 from tallydock.sources.tables import Tables, read_table
 
 # The dates that each tier keeps by default, and what is added to the table's name.
@@ -48,10 +50,10 @@ def compact_runs(lake: Lake, table: Table, target: Table | None = None, drop_sou
     if merged.rows:
         new_id = F.concat("last_run", F.lit(".c"))
         stored = table.read()
-        rows = join_lookup(stored, days.select(*SITE_DATE, "last_run"), SITE_DATE).withColumn("proc_instance_id", new_id)
+        rows = join_lookup(stored, days.select(*SITE_DATE, "last_run"), SITE_DATE).withColumn(RUN, new_id)
         batch = (target or table).write(rows.select(*stored.columns), SITE_DATE_RUN)
         drops = [table.dropping(merged.frame)] if drop_sources or target is None else []
-        lake.publish(batch.replacing(days.frame.withColumn("proc_instance_id", new_id)), *drops)
+        lake.publish(batch.replacing(days.frame.withColumn(RUN, new_id)), *drops)
     return days.select(*SITE_DATE, "runs_before")
 
 
@@ -62,7 +64,11 @@ def compact_run_partitions(spark: SparkSession, tables: Tables, lake: Lake | Non
     rewritten = compact_runs(lake, table)
     return join_lookup(table.read(), rewritten, SITE_DATE, "left").selectExpr(
         *SITE_DATE,
-        *("posting_id", "account_no", "amount", "narrative", "proc_ts"),
+        "posting_id",
+        "account_no",
+        "amount",
+        "narrative",
+        "proc_ts",
         "coalesce(runs_before, 1) AS runs_before",
         "proc_instance_id",
     )
@@ -88,8 +94,9 @@ def purge_curated_table(spark: SparkSession, tables: Tables, lake: Lake | None =
     before = table.read()
     plan = materialize(plan_table_purge(table, LEDGER, read_table(spark, tables, "retention_policies"))).frame
     apply_purge(lake, table, plan.where("NOT kept"))
-    tallies = before.selectExpr(*SITE_DATE, "1 AS before", "0 AS after").union(table.read().selectExpr(*SITE_DATE, "0", "1"))
-    counts = tallies.groupBy(*SITE_DATE).agg(F.sum("before").alias("rows_before"), F.sum("after").alias("rows_after"))
+    after = table.read().selectExpr(*SITE_DATE, "false")
+    both = before.selectExpr(*SITE_DATE, "true AS before").union(after)
+    counts = both.groupBy(*SITE_DATE).agg(*named(rows_before="count_if(before)", rows_after="count_if(NOT before)"))
     return plan.join(counts, [*SITE_DATE])
 
 
@@ -142,7 +149,7 @@ def upsert_retention_policies(spark: SparkSession, tables: Tables, lake: Lake |
     journal = (lake or Lake(spark)).journal("retention_policies")
     policies = journal.current(read_table(spark, tables, "retention_policies"))
     tiers = [
-        F.struct(F.lit(tier).alias("tier"), F.lit(dates).alias("retn_val"), F.concat("tbl_nm", F.lit(suffix)).alias("tbl_nm"))
+        F.struct(*named(tier=f"'{tier}'", retn_val=str(dates), tbl_nm=f"concat(tbl_nm, '{suffix}')"))
         for tier, (dates, suffix) in DEFAULT_RETENTION.items()
     ]
     wanted = (

@@ -11,15 +11,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallydock.columns import FEED_SITE_DATE
 from tallydock.lake.store import Lake
+from tallydock.loading.loader import load
+from tallydock.loading.options import DEFAULT_OPTIONS, LoadOptions
 from tallydock.operators.cells import cut_cells
 from tallydock.operators.standardize import to_typed
-from tallydock.plans.loader import DEFAULT_OPTIONS, LoadOptions, load
 from tallydock.sources.archives import Unpacked
 from tallydock.sources.bundles import BundleReader, to_children
 from tallydock.sources.charset_files import CharsetReader
 from tallydock.sources.header_csv import HeaderCsvReader
-from tallydock.sources.landing import EVERYTHING, FEED_SITE_DATE, Landing, Selection, open_feed, open_landing
+from tallydock.sources.landing import EVERYTHING, Landing, Selection, open_feed, open_landing
 from tallydock.sources.openers import tar_chunks
 from tallydock.sources.reader import Reader
 from tallydock.sources.tables import Tables, read_table

@@ -6,23 +6,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock.catalog import FILE_LOAD, is_registered
+from tallydock.columns import FEED_SITE_DATE, RUN
 from tallydock.lake.runs import FILE_LOAD_STAGES, FINAL_STAGES
 from tallydock.operators.running import in_range_blocks, with_preceding
 from tallydock.runtime.scratch import materialize
-from tallydock.sources.landing import FEED_SITE_DATE
 from tallydock.sources.tables import Tables, read_table
 
-RUN = "proc_instance_id"
-
 # Runs that agree in these columns, null matching null, are attempts at one load.
 SAME_LOAD = ("feed_id", "src_sys_cd", "site_id", "biz_dt", "hour_run")
 
 
 def previous_run(spark: SparkSession, tables: Tables) -> DataFrame:
     """Number the attempts at each load, and give each the run before it, the last good and the last finalized one."""
-    finals = read_table(spark, tables, "stage_log").where(F.col("stage_id").isin(*FINAL_STAGES) & F.expr("status = 'S'"))
-    finalized = finals.select(RUN, F.lit(True).alias("finalized")).distinct()
-    runs = read_table(spark, tables, "run_log").select(RUN, *SAME_LOAD, "started_at", "status").join(finalized, RUN, "left")
+    finalized = _finished(spark, tables, FINAL_STAGES).select(RUN, F.lit(True).alias("finalized")).distinct()
+    logged = read_table(spark, tables, "run_log").select(RUN, *SAME_LOAD, "started_at", "status")
+    runs = logged.join(finalized, RUN, "left")
     order = ["started_at", RUN]
     placed = with_preceding(
         in_range_blocks(runs, [*SAME_LOAD, *order]),
@@ -50,12 +48,7 @@ def plan_run_restart(spark: SparkSession, tables: Tables) -> DataFrame:
     file_feeds = read_table(spark, tables, "feeds").where(F.col("proc_type") == FILE_LOAD)
     runs = read_table(spark, tables, "run_log").join(file_feeds, "feed_id", "left_semi")
     last = runs.groupBy(*SAME_LOAD).agg(F.max(_in_start_order()).alias("last")).select(*SAME_LOAD, "last.*")
-    finished = (
-        read_table(spark, tables, "stage_log")
-        .where(F.col("stage_id").isin(*FILE_LOAD_STAGES) & F.expr("status = 'S'"))
-        .groupBy(RUN)
-        .agg(F.array(*[F.max(F.when(F.col("stage_id") == stage, stage)) for stage in FILE_LOAD_STAGES]).alias("finished"))
-    )
+    finished = _finished(spark, tables, FILE_LOAD_STAGES).groupBy(RUN).agg(F.collect_set("stage_id").alias("finished"))
     every_stage = f"array{FILE_LOAD_STAGES}"
     return last.join(finished, RUN, "left").selectExpr(
         f"{RUN} AS last_run_id",
@@ -85,7 +78,7 @@ def dependents(feeds: DataFrame) -> DataFrame:
     chains, reach = writers.join(readers, "table").selectExpr("feed_id", "affected_feed_id", "1 AS hops"), 1
     while True:
         shortest = chains.where("feed_id != affected_feed_id").groupBy("feed_id", "affected_feed_id")
-        known = materialize(shortest.agg(F.min("hops").alias("hops")), longest=F.max("hops"))
+        known = materialize(shortest.agg(F.min("hops").alias("hops")), longest="max(hops)")
         if known.figures["longest"] != reach:
             return known.broadcast_if_small()
         heads = known.frame.where(F.col("hops") == reach).selectExpr("feed_id", "affected_feed_id AS via")
@@ -93,6 +86,10 @@ def dependents(feeds: DataFrame) -> DataFrame:
         chains, reach = known.frame.unionByName(heads.join(tails, "via").drop("via")), 2 * reach
 
 
+def _finished(spark: SparkSession, tables: Tables, stage_ids: tuple[int, ...]) -> DataFrame:
+    return read_table(spark, tables, "stage_log").where(f"stage_id IN {stage_ids} AND status = 'S'")
+
+
 def _in_start_order() -> Column:
     """A run as a value that sorts by start time, null first, and then by id."""
     return F.struct("started_at", RUN, "status")

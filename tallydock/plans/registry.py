@@ -48,7 +48,10 @@ def derive_table_schemas(spark: SparkSession, tables: Tables, lake: Lake | None
     width_so_far = F.sum("fld_len").over(Window.partitionBy("feed_id").orderBy("fld_num", "field_id"))
     end = F.when(F.col("layout").isin(*catalog.FIXED_LAYOUTS), width_so_far.cast("int"))
     return fields.join(accepted, "feed_id").select(
-        *("field_id", "feed_id", "tbl_nm", "fld_num"),
+        "field_id",
+        "feed_id",
+        "tbl_nm",
+        "fld_num",
         column_name_of("fld_nm").alias("column_name"),
         F.when(is_date, "timestamp").when(is_number, decimal).otherwise("string").alias("column_type"),
         (end - F.col("fld_len")).alias("start_pos"),
@@ -69,7 +72,11 @@ def audit_field_catalog(spark: SparkSession, tables: Tables) -> DataFrame:
 def collect_ordered_lists(spark: SparkSession, tables: Tables) -> DataFrame:
     """Build the sorted lists that loads look up: each field's aliases and each bundle's child feeds."""
     aliases = read_table(spark, tables, "feed_fields").selectExpr(
-        "'aliases' AS list_kind", "feed_id", "fld_nm", "array_distinct(array_compact(aliases)) AS members", "'|' AS joint"
+        "'aliases' AS list_kind",
+        "feed_id",
+        "fld_nm",
+        "array_distinct(array_compact(aliases)) AS members",
+        "'|' AS joint",
     )
     children = (
         read_table(spark, tables, "feeds")
@@ -80,7 +87,11 @@ def collect_ordered_lists(spark: SparkSession, tables: Tables) -> DataFrame:
     )
     lists = aliases.union(children).where("size(members) > 0")
     return lists.selectExpr(
-        "list_kind", "feed_id", "fld_nm", "array_join(sort_array(members), joint) AS items", "size(members) AS item_count"
+        "list_kind",
+        "feed_id",
+        "fld_nm",
+        "array_join(sort_array(members), joint) AS items",
+        "size(members) AS item_count",
     )
 
 
@@ -119,7 +130,8 @@ def audit_before_images(spark: SparkSession, tables: Tables, lake: Lake | None =
     """
     image = F.struct(*CHANGED_COLUMNS)
     originals = read_table(spark, tables, "feed_fields").select("field_id", image.alias("original"))
-    changes = read_table(spark, tables, "field_changes").drop("changed_by").distinct().join(originals, "field_id", "left")
+    sent_once = read_table(spark, tables, "field_changes").drop("changed_by").distinct()
+    changes = sent_once.join(originals, "field_id", "left")
     in_order = Window.partitionBy("field_id").orderBy("changed_at", "change_id")
     left_by_previous = F.lag(F.when(F.col("op") == "put", image)).over(in_order)
     old = F.when(F.row_number().over(in_order) == 1, F.col("original")).otherwise(left_by_previous)

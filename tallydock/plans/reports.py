@@ -6,15 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock.catalog import FILE_LOAD, WAREHOUSE_LOAD, listed_sites
+from tallydock.columns import FEED_SITE_DATE, RUN
 from tallydock.functions.dates import format_seconds
 from tallydock.lake.runs import FINAL_STAGES, STAGE_NAMES
 from tallydock.operators.running import with_position
 from tallydock.plans.calendars import CALENDAR_KEY, is_holiday
-from tallydock.sources.landing import FEED_SITE_DATE
 from tallydock.sources.tables import Tables, read_table
 
-RUN = "proc_instance_id"
-
 
 def report_daily_status(spark: SparkSession, tables: Tables) -> DataFrame:
     """Count each business date's succeeded, running and failed file loads. Every rerun counts."""
@@ -32,7 +30,11 @@ def report_daily_status(spark: SparkSession, tables: Tables) -> DataFrame:
 def report_failures(spark: SparkSession, tables: Tables) -> DataFrame:
     """List the failed file loads with their times and reasons, numbered in order of date and file."""
     failures = _file_runs(spark, tables).where("status = 'F'").select(
-        *(RUN, "biz_dt", "site_id", "feed_id", "feed.file_nm"),
+        RUN,
+        "biz_dt",
+        "site_id",
+        "feed_id",
+        "feed.file_nm",
         _report_time("started_at").alias("start_time"),
         _report_time("ended_at").alias("end_time"),
         F.col("error_txt").alias("failure_reason"),
@@ -45,7 +47,13 @@ def report_load_completion(spark: SparkSession, tables: Tables) -> DataFrame:
     final = _highest_stage(read_table(spark, tables, "stage_log").where(F.col("stage_id").isin(*FINAL_STAGES)))
     failed = F.col("status") == "F"
     return _file_runs(spark, tables).join(final, RUN, "left").select(
-        *(RUN, "site_id", "src_sys_cd", "feed.file_nm", "feed.tbl_nm", "biz_dt", "status"),
+        RUN,
+        "site_id",
+        "src_sys_cd",
+        "feed.file_nm",
+        "feed.tbl_nm",
+        "biz_dt",
+        "status",
         _report_time("started_at").alias("arrival_time"),
         F.when(failed, "-").otherwise(_report_time("stage_ended_at")).alias("load_time"),
         *[F.when(failed, 0).otherwise(F.col(name)).alias(name) for name in ("rows_input", "rows_inserted")],
@@ -55,9 +63,15 @@ def report_load_completion(spark: SparkSession, tables: Tables) -> DataFrame:
 def report_file_reception(spark: SparkSession, tables: Tables) -> DataFrame:
     """Show when each file feed's latest run started, and how many rows its highest stage counted."""
     return _latest_per_feed(_file_runs(spark, tables), read_table(spark, tables, "stage_log")).select(
-        *(RUN, *FEED_SITE_DATE, "src_sys_cd", "feed.freq_cd", "feed.file_type", "file_nm"),
+        RUN,
+        *FEED_SITE_DATE,
+        "src_sys_cd",
+        "feed.freq_cd",
+        "feed.file_type",
+        "file_nm",
         F.col("started_at").alias("arrived_at"),
-        *("rows_input", "rows_inserted"),
+        "rows_input",
+        "rows_inserted",
     )
 
 
@@ -66,15 +80,22 @@ def report_current_stage(spark: SparkSession, tables: Tables) -> DataFrame:
     runs = _runs_of(spark, tables, F.col("proc_type").isin(FILE_LOAD, WAREHOUSE_LOAD))
     names = F.create_map(*[F.lit(item) for entry in STAGE_NAMES.items() for item in entry])
     return _latest_per_feed(runs, read_table(spark, tables, "stage_log")).select(
-        *(RUN, *FEED_SITE_DATE, "feed.tbl_nm", "started_at", "status", "stage_id"),
+        RUN,
+        *FEED_SITE_DATE,
+        "feed.tbl_nm",
+        "started_at",
+        "status",
+        "stage_id",
         names[F.col("stage_id")].alias("stage_name"),
-        *("rows_input", "rows_inserted"),
+        "rows_input",
+        "rows_inserted",
     )
 
 
 def report_missing_loads(spark: SparkSession, tables: Tables) -> DataFrame:
     """List the loads that the business calendar expects now but that have not succeeded."""
-    working = read_table(spark, tables, "business_calendar").where((F.col("proc_flg") == "Y") & ~is_holiday("curr_biz_dt"))
+    calendar = read_table(spark, tables, "business_calendar")
+    working = calendar.where((F.col("proc_flg") == "Y") & ~is_holiday("curr_biz_dt"))
     active = read_table(spark, tables, "feeds").where("feed_state = 'active'")
     due = (
         active.select("feed_id", "src_sys_cd", "freq_cd", listed_sites())

@@ -10,22 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock.catalog import Feed, Field, listed_sites
+from tallydock.columns import LOAD_IDENTITY, SITE_DATE, SITE_DATE_RUN
 from tallydock.functions.dates import DateRule
 from tallydock.functions.numbers import sum_or_zero
 from tallydock.functions.text import replace_unsupported
 from tallydock.lake import feed_tables
 from tallydock.lake.runs import WAREHOUSE_STAGES, RunLog
-from tallydock.lake.store import SITE_DATE, SITE_DATE_RUN, Batch, Lake
+from tallydock.lake.store import Batch, Lake, WriteMismatch
 from tallydock.operators import history
 from tallydock.operators.joins import join_lookup
 from tallydock.operators.reconcile import exceeds_threshold
 from tallydock.operators.standardize import to_typed
 from tallydock.plans.ledger import AMOUNT_TOTAL_TYPE, LEDGER, LEDGER_SOURCE
-from tallydock.plans.loader import WriteMismatch
 from tallydock.runtime.concurrency import concurrently
 from tallydock.runtime.scratch import materialize
 from tallydock.sources.flat_files import well_formed_records
-from tallydock.sources.landing import EVERYTHING, LOAD_IDENTITY, Selection, open_feed, read_feed
+from tallydock.sources.landing import EVERYTHING, Selection, open_feed, read_feed
 from tallydock.sources.tables import Tables, read_table
 
 # The most fields that one warehouse table takes.
@@ -96,7 +96,9 @@ def publish_snapshot(
         plan = materialize(history.resolve_dates(requests.withColumn("policy", F.lit(policy)), snapshots))
 
         attempt.next_stage()
-        chosen = plan.where("action = 'load'").select("site_id", "source.biz_dt", "source.proc_instance_id", "requested_dt")
+        chosen = plan.where("action = 'load'").select(
+            "site_id", "source.biz_dt", "source.proc_instance_id", "requested_dt"
+        )
         relabelled = {
             "biz_dt": F.col("requested_dt"),
             "source_biz_dt": F.col("biz_dt"),
@@ -164,7 +166,11 @@ def reconcile_warehouse_load(spark: SparkSession, tables: Tables, lake: Lake | N
     return snapshots.frame.join(written, [*SITE_DATE]).select(
         *SITE_DATE,
         F.col("row_count").alias("source_rows"),
-        *("target_rows", "rows_et", "rows_uv", "source_total", "target_total"),
+        "target_rows",
+        "rows_et",
+        "rows_uv",
+        "source_total",
+        "target_total",
         F.expr("target_rows = row_count AS counts_agree"),
         status.alias("status"),
     )
@@ -187,7 +193,8 @@ def publish_wide_table_slices(
     landing = open_feed(spark, tables, "risk_vector", selection)
     (feed,) = landing.feeds
     checked = feed_tables.validated(well_formed_records(landing, *LOAD_IDENTITY), [feed])
-    source = materialize(checked.where("valid").withColumn("proc_ts", F.localtimestamp()), total=sum_or_zero("total"))
+    stamped = checked.where("valid").withColumn("proc_ts", F.localtimestamp())
+    source = materialize(stamped, total="coalesce(sum(total), 0)")
     keys = [field for field in feed.fields if field.role == "PK"]
     total_rule = feed.total_field and feed.rule(feed.total_field)
     total = f"CAST(total AS {total_rule.sql_type}) AS {SLICE_TOTAL}" if total_rule else f"total AS {SLICE_TOTAL}"

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock.catalog import Feed
-from tallydock.lake.runs import FILE_LOAD_STAGES, RunLog
-from tallydock.lake.store import SITE_DATE, Batch, Lake
+from tallydock.columns import SITE_DATE
+from tallydock.lake.runs import FILE_LOAD_STAGES, RECONCILE, STANDARDIZE, RunLog
+from tallydock.lake.store import Batch, Lake
 from tallydock.operators import logs
 from tallydock.operators.joins import join_lookup
 from tallydock.runtime.scratch import materialize
@@ -120,11 +121,10 @@ def load_buckets(lines: DataFrame, feed: Feed, lake: Lake, table: str, bucket: S
     """Parse ``lines`` and publish each ``bucket`` that they have as a new, logged run."""
     with RunLog(lake).attempt(FILE_LOAD_STAGES) as attempt:
         run = {"proc_instance_id": attempt.run_id(*bucket), "proc_ts": attempt.started_at}
-        attempt.next_stage()
-        attempt.next_stage()
+        attempt.enter(STANDARDIZE)
         batch = lake.table(table).write(parse_lines(lines, feed, bucket).withColumns(run), bucket)
 
-        attempt.next_stage()
+        attempt.enter(RECONCILE)
         counts = lines.groupBy(*bucket).agg(*[F.count(F.lit(1)).alias(name) for name in ("rows_input", "loaded_rows")])
         named = {"feed_id": F.lit(feed.feed_id), "src_sys_cd": F.lit(feed.source_system)}
         written = attempt.record(counts.withColumns(run | named))

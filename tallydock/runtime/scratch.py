@@ -15,6 +15,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tallydock.functions.sql import named
 from tallydock.runtime.folders import Folder
 
 BROADCAST_ROWS = 1_000_000
@@ -54,13 +55,12 @@ def scratch_folder(spark: SparkSession) -> Folder:
     return (Folder(spark, _checkpoint_root(spark)) / f"tallydock-{uuid.uuid4().hex}").create_temporary()
 
 
-def materialize(frame: DataFrame, **figures: Column) -> Measured:
-    """Write ``frame`` to scratch space and read it back, taking aggregate ``figures`` on the way."""
+def materialize(frame: DataFrame, **figures: str) -> Measured:
+    """Write ``frame`` to scratch space and read it back, taking the SQL aggregates ``figures`` on the way."""
     spark = frame.sparkSession
     folder = scratch_folder(spark) / "rows"
     observation = Observation()
-    aggregates = [column.alias(name) for name, column in {"rows": F.count(F.lit(1)), **figures}.items()]
-    frame.observe(observation, *aggregates).write.parquet(folder.path)
+    frame.observe(observation, *named(rows="count(1)", **figures)).write.parquet(folder.path)
     observed = observation.get
     return Measured(spark.read.schema(frame.schema).parquet(folder.path), observed["rows"], folder.size(), observed)
 

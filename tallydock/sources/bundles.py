@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.catalog import Feed, is_feed, per_feed
-from tallydock.functions.sql import with_computed
+from tallydock.columns import FEED_SITE_DATE, LOAD_IDENTITY
+from tallydock.functions.sql import named
 from tallydock.functions.text import restore_spaces_sql, trim
 from tallydock.operators.cells import cut_cells, is_whole
-from tallydock.operators.joins import join_lookup
+from tallydock.operators.outline import lines_of
 from tallydock.operators.reconcile import apply_checks, exceeds_threshold, feed_threshold, undecided, with_figures
-from tallydock.operators.running import line_block
 from tallydock.runtime.scratch import materialize
 from tallydock.sources.archives import Unpacked
-from tallydock.sources.landing import FEED_SITE_DATE, LOAD_IDENTITY, Landing, child_run_id
+from tallydock.sources.landing import Landing, child_run_id
 from tallydock.sources.openers import tar_chunks
 from tallydock.sources.reader import Prepared, Reader
 
@@ -38,27 +39,20 @@ class BundleReader(Reader):
         wanted = manifests.where("outcome IS NULL").select("bundle_id", "file_id", *LOAD_IDENTITY)
         unpacked = Unpacked(contents.join(wanted.broadcast_if_small(), "bundle_id").drop("bundle_id"), tar_chunks)
 
-        lines = to_children(unpacked.lines(), landing)
-        misshapen = lines.where(~is_whole("line", landing.children))
-        findings = (
-            unpacked.files().selectExpr("file_id", "readable", "0 AS members", "0 AS misshapen")
-            .union(to_children(unpacked.members(), landing).selectExpr("file_id", "true", "1", "0"))
-            .union(misshapen.selectExpr("file_id", "true", "0", "1"))
-            .groupBy("file_id")
-            .agg(*[F.expr(f"{total} AS {name}") for name, total in _FINDINGS.items()])
+        children = per_feed(landing.feeds, lambda bundle: len(landing.children_of(bundle)), "int")
+        failures = {"unreadable": ~F.col("readable"), "child": (F.col("members") < children) | F.col("misshapen")}
+        loads = materialize(
+            apply_checks(manifests.frame.join(_findings(unpacked, landing), "file_id", "left"), failures)
         )
-        children = per_feed(landing.feeds, lambda bundle: len(_children_of(bundle, landing)), "int")
-        failures = {"unreadable": ~F.col("readable"), "child": (F.col("members") < children) | (F.col("misshapen") > 0)}
-        loads = materialize(apply_checks(manifests.frame.join(findings, "file_id", "left"), failures))
 
-        accepted = join_lookup(lines, loads.where("outcome IS NULL").select("file_id"), ["file_id"], "left_semi", line_block())
-        records = with_computed(accepted, "cells", cut_cells(restore_spaces_sql("line"), landing.children))
-        return Prepared(loads.frame, records.withColumn("proc_instance_id", child_run_id()))
+        lines = lines_of(to_children(unpacked.lines(), landing), loads.where("outcome IS NULL").select("file_id"))
+        record = {"cells": cut_cells(restore_spaces_sql("line"), landing.children), "proc_instance_id": child_run_id()}
+        return Prepared(loads.frame, lines.withColumns(record))
 
     def judge(self, landing: Landing, loads: DataFrame, staged: DataFrame) -> DataFrame:
         child_runs = landing.with_child_runs(loads).where("bundle_run IS NOT NULL").drop("declared_rows")
         children = with_figures(child_runs, staged, landing.children)
-        main = [main_child(_children_of(bundle, landing)) for bundle in landing.feeds if _children_of(bundle, landing)]
+        main = [main_child(own) for bundle in landing.feeds if (own := landing.children_of(bundle))]
         too_dirty = exceeds_threshold(F.col("rejected_rows"), F.col("rows_input"), feed_threshold(landing.children))
         counts = ("rows_input", "loaded_rows", "rejected_rows")
         sums = children.groupBy(F.col("bundle_run").alias("proc_instance_id")).agg(
@@ -74,9 +68,6 @@ class BundleReader(Reader):
         return bundles.unionByName(children.drop("outcome").join(outcomes, "bundle_run"), allowMissingColumns=True)
 
 
-_FINDINGS = {"readable": "bool_and(readable)", "members": "sum(members)", "misshapen": "sum(misshapen)"}
-
-
 def main_child(children: Sequence[Feed]) -> Feed:
     """The child that a manifest counts: the widest, as the others are the lookup tables that go with it."""
     return max(children, key=lambda child: len(child.fields))
@@ -86,19 +77,29 @@ def to_children(members: DataFrame, landing: Landing) -> DataFrame:
     """Hand rows of a bundle's ``member`` to the child feed with that file name, and drop the others."""
     owners = per_feed(
         landing.feeds,
-        lambda bundle: {child.file_name: child.feed_id for child in _children_of(bundle, landing) if child.file_name},
+        lambda bundle: {child.file_name: child.feed_id for child in landing.children_of(bundle) if child.file_name},
         "map<string, string>",
     )
     return members.withColumn("feed_id", owners[F.col("member")]).where("feed_id IS NOT NULL")
 
 
-def _children_of(bundle: Feed, landing: Landing) -> list[Feed]:
-    return [child for child in landing.children if child.parent_id == bundle.feed_id]
+def _findings(unpacked: Unpacked, landing: Landing) -> DataFrame:
+    """Per bundle: whether it is ``readable``, how many ``members`` have a child, and if any is ``misshapen``."""
+    lines = to_children(unpacked.lines(), landing)
+    facts = [
+        unpacked.files().select("file_id", "readable"),
+        to_children(unpacked.members(), landing).select("file_id", "member"),
+        lines.where(~is_whole("line", landing.children)).select("file_id", "line_no"),
+    ]
+    all_facts = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), facts)
+    return all_facts.groupBy("file_id").agg(
+        *named(readable="bool_and(readable)", members="count(member)", misshapen="count(line_no) > 0")
+    )
 
 
 def _verified_manifests(landing: Landing) -> DataFrame:
     """Each manifest's load, checked against the digest and size of the last bundle with the name it gives."""
-    lines = join_lookup(landing.lines, landing.deliveries.select("file_id"), ["file_id"], "left_semi", line_block())
+    lines = lines_of(landing.lines, landing.deliveries.select("file_id"))
     value = trim(F.regexp_extract("line", "(?s):(.*)", 1))
     declared = lines.groupBy("file_id").agg(
         *[

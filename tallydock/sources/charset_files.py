@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallydock.catalog import per_feed
+from tallydock.columns import LOAD_IDENTITY
 from tallydock.functions.sql import lookup, with_computed
 from tallydock.functions.text import trim
 from tallydock.operators.cells import cut_cells
@@ -17,7 +18,7 @@ from tallydock.operators.outline import outline_files
 from tallydock.operators.repair import repair_files
 from tallydock.runtime.scratch import materialize
 from tallydock.sources.archives import Unpacked
-from tallydock.sources.landing import LOAD_IDENTITY, Landing
+from tallydock.sources.landing import Landing
 from tallydock.sources.openers import byte_chunks
 from tallydock.sources.reader import Prepared, Reader
 

@@ -33,7 +33,11 @@ def scan_drop_folder(spark: SparkSession, root: str, feeds: Iterable[Feed]) -> d
     )
 
     scanned = spark.read.load(root, "binaryFile", recursiveFileLookup=True)
-    described = (_below_root("_metadata.file_path").alias("name"), "length", F.unix_millis("modificationTime").alias("millis"))
+    described = (
+        _below_root("_metadata.file_path").alias("name"),
+        "length",
+        F.unix_millis("modificationTime").alias("millis"),
+    )
     is_text = F.col("_metadata.file_path").rlike(text_paths)
     listed = (
         scanned.where(is_text)
@@ -63,6 +67,8 @@ def _empty_files(scanned: DataFrame, listed: DataFrame, root: Folder) -> DataFra
     """Spark lists a file of no bytes but gives no row for it, and an empty delivery still counts."""
     paths = root.spark.createDataFrame(pa.table({"url": pa.array(scanned.inputFiles(), pa.string())}))
     empty = paths.select(_below_root("url").alias("name")).where("name != ''").join(listed, "name", "left_anti")
-    rows = [{"name": name, "length": 0, "millis": root.modified_millis(name), "content": b""} for (name,) in empty.collect()]
+    rows = [
+        {"name": name, "length": 0, "millis": root.modified_millis(name), "content": b""} for (name,) in empty.collect()
+    ]
     schema = pa.schema({"name": pa.string(), "length": pa.int64(), "millis": pa.int64(), "content": pa.binary()})
     return root.spark.createDataFrame(pa.Table.from_pylist(rows, schema))

@@ -8,17 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.catalog import FLAT_LAYOUTS, is_feed
-from tallydock.functions.sql import with_computed
+from tallydock.columns import FEED_SITE_DATE, LOAD_IDENTITY
+from tallydock.functions.sql import named
 from tallydock.functions.text import restore_spaces_sql
 from tallydock.operators import controls
 from tallydock.operators.cells import cut_cells, is_whole
-from tallydock.operators.joins import join_lookup
-from tallydock.operators.outline import body_lines, outline_files
+from tallydock.operators.outline import body_lines, lines_of, outline_files
 from tallydock.operators.reconcile import apply_checks, reconcile_declared, undecided
 from tallydock.operators.repair import Repair, repair_files
-from tallydock.operators.running import line_block
 from tallydock.runtime.scratch import Measured, materialize
-from tallydock.sources.landing import FEED_SITE_DATE, LOAD_IDENTITY, Landing
+from tallydock.sources.landing import Landing
 from tallydock.sources.reader import Prepared, Reader
 
 HISTORY_FREQUENCY = "H"
@@ -39,20 +38,19 @@ class FlatFileReader(Reader):
         shaped = repair.with_shape(declared_loads(landing, repair.outline))
         failures = preparation_failures(landing, ~F.col("well_formed"), self.date_period)
         checked = apply_checks(undecided(shaped, landing.feeds), failures)
-        shape_error = F.expr(
-            """if(outcome = 'shape', format_string('shape: the record at line %d has size %d, not %d',
-                first_bad_line, found_size, expected_size), NULL)"""
-        )
-        history = is_feed(landing.feeds, lambda feed: feed.frequency == HISTORY_FREQUENCY)
-        is_dumped = history & (F.col("outcome") == "shape")
-        loads = materialize(
-            checked.select(*verdict_columns(landing, F.col("records")), shape_error.alias("error_txt")),
-            dumped=F.count_if(is_dumped),
+        shape_error = """if(outcome = 'shape', format_string(
+            'shape: the record at line %d has size %d, not %d', first_bad_line, found_size, expected_size), NULL)"""
+        is_history = is_feed(landing.feeds, lambda feed: feed.frequency == HISTORY_FREQUENCY)
+        verdicts = checked.select(
+            *verdict_columns(landing, undeclared_rows="records"),
+            F.expr(shape_error).alias("error_txt"),
+            (is_history & F.expr("outcome = 'shape'")).alias("is_dumped"),
         )
+        loads = materialize(verdicts, dumped="count_if(is_dumped)")
 
-        records = repair.records(*LOAD_IDENTITY, loads=loads.frame.where("outcome IS NULL"))
-        dumped = body_lines(landing.lines, files_of(repair.outline, loads, is_dumped), *LOAD_IDENTITY)
-        return Prepared(loads.frame, with_cells(records, landing), _as_dump(dumped), loads.figures["dumped"] > 0)
+        records = with_cells(repair.records(*LOAD_IDENTITY, loads=loads.frame.where("outcome IS NULL")), landing)
+        dumped = body_lines(landing.lines, _files_of(repair.outline, loads.where("is_dumped")), *LOAD_IDENTITY)
+        return Prepared(loads.frame, records, _as_dump(dumped), may_dump=loads.figures["dumped"] > 0)
 
     def judge(self, landing: Landing, loads: DataFrame, staged: DataFrame) -> DataFrame:
         return reconcile_declared(super().judge(landing, loads, staged), landing.feeds)
@@ -70,22 +68,24 @@ class SkippingReader(Reader):
 
     def prepare(self, landing: Landing) -> Prepared:
         outline = outline_files(landing.deliveries, landing.lines, landing.feeds)
-        opened = undecided(declared_loads(landing, outline), landing.feeds).withColumn(
-            "waivers", F.array_union("waivers", F.lit(["threshold", "count", "total"]))
-        )
-        checked = apply_checks(opened, preparation_failures(landing, F.lit(False), self.date_period))
+        opened = undecided(declared_loads(landing, outline), landing.feeds)
+        relaxed = opened.withColumn("waivers", F.array_union("waivers", F.lit(["threshold", "count", "total"])))
+        checked = apply_checks(relaxed, preparation_failures(landing, F.lit(False), self.date_period))
         body_size = F.expr("if(outcome IS NULL, body_lines, NULL) AS rows_input")
-        loads = materialize(checked.select(*verdict_columns(landing, F.col("body_lines")), body_size))
+        loads = materialize(checked.select(*verdict_columns(landing, undeclared_rows="body_lines"), body_size))
 
-        body = body_lines(landing.lines, files_of(outline, loads, F.col("outcome").isNull()), *LOAD_IDENTITY)
+        body = body_lines(landing.lines, _files_of(outline, loads.where("outcome IS NULL")), *LOAD_IDENTITY)
         fits = is_whole("line", landing.feeds)
-        records = body.where(fits).withColumnRenamed("line", "record")
-        return Prepared(loads.frame, with_cells(records, landing), _as_dump(body.where(~fits)), may_dump=True)
+        records = with_cells(body.where(fits).withColumnRenamed("line", "record"), landing)
+        return Prepared(loads.frame, records, _as_dump(body.where(~fits)), may_dump=True)
 
     def judge(self, landing: Landing, loads: DataFrame, staged: DataFrame) -> DataFrame:
-        counted = super().judge(landing, loads.withColumn("body_lines", F.col("rows_input")), staged)
-        split = counted.withColumns({"dumped_lines": F.expr("body_lines - rows_input"), "rows_input": F.col("body_lines")})
-        return apply_checks(split, {"all_rejected": F.expr("dumped_lines > 0 AND dumped_lines = body_lines")})
+        """A run's ``rows_input`` are its body lines. Those that were not staged were dumped."""
+        counted = super().judge(landing, loads.withColumnRenamed("rows_input", "body_lines"), staged)
+        divided = counted.withColumns(
+            {"dumped_lines": F.expr("body_lines - rows_input"), "rows_input": F.col("body_lines")}
+        )
+        return apply_checks(divided, {"all_rejected": F.expr("dumped_lines > 0 AND dumped_lines = body_lines")})
 
 
 def is_flat() -> Column:
@@ -106,7 +106,7 @@ def well_formed_records(landing: Landing, *columns: str) -> DataFrame:
 
 def with_cells(records: DataFrame, landing: Landing) -> DataFrame:
     """Replace the ``record`` text by its ``cells``."""
-    return with_computed(records, "cells", cut_cells(restore_spaces_sql("record"), landing.feeds)).drop("record")
+    return records.withColumn("cells", cut_cells(restore_spaces_sql("record"), landing.feeds)).drop("record")
 
 
 def declared_loads(landing: Landing, outline: Measured) -> DataFrame:
@@ -114,7 +114,7 @@ def declared_loads(landing: Landing, outline: Measured) -> DataFrame:
     files = controls.read_header_trailer(outline.frame, landing.feeds)
     if listed := [feed for feed in landing.feeds if feed.control == "C"]:
         control_files = landing.in_folder("control").where(is_feed(listed)).select("file_id", *FEED_SITE_DATE)
-        control_lines = join_lookup(landing.lines, control_files, ["file_id"], spread=line_block())
+        control_lines = lines_of(landing.lines, control_files)
         files = controls.match_control_files(files, controls.read_control_files(control_lines, listed))
     if any(feed.segmented for feed in landing.feeds):
         return controls.merge_segments(files, ["load_id", "delivery", *LOAD_IDENTITY])
@@ -131,25 +131,21 @@ def preparation_failures(landing: Landing, misshapen: Column, date_period: str |
     }
 
 
-def verdict_columns(landing: Landing, undeclared_rows: Column) -> list[Column | str]:
-    """A checked load in the terms of the run log. Nothing is taken as declared for a refused one."""
-    accepted = F.col("outcome").isNull()
-    return [
-        *landing.load_columns(),
-        "load_id",
-        "segments",
-        "outcome",
-        "waivers",
-        "waived",
-        F.when(accepted, F.coalesce("declared.rows", undeclared_rows)).alias("declared_rows"),
-        F.when(accepted, F.col("declared.total")).alias("declared_total"),
-        F.when(accepted, F.col("declared.scale")).alias("declared_scale"),
-    ]
-
-
-def files_of(outline: Measured, loads: Measured, which: Column) -> Measured:
-    """The part of an outline that belongs to some of the ``loads``."""
-    return outline.narrow(lambda files: files.join(loads.frame.where(which).select("load_id"), "load_id", "left_semi"))
+def verdict_columns(landing: Landing, undeclared_rows: str) -> list[Column | str]:
+    """A checked load in the terms of the run log. Nothing is taken as declared for a refused one.
+
+    ``undeclared_rows`` is the SQL for the count of a load that comes without control records.
+    """
+    declared = named(
+        declared_rows=f"if(outcome IS NULL, coalesce(declared.rows, {undeclared_rows}), NULL)",
+        declared_total="if(outcome IS NULL, declared.total, NULL)",
+        declared_scale="if(outcome IS NULL, declared.scale, NULL)",
+    )
+    return [*landing.load_columns(), "load_id", "segments", "outcome", "waivers", "waived", *declared]
+
+
+def _files_of(outline: Measured, loads: Measured) -> Measured:
+    return outline.narrow(lambda files: files.join(loads.frame, "load_id", "left_semi"))
 
 
 def _as_dump(lines: DataFrame) -> DataFrame:

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.catalog import per_feed
+from tallydock.columns import LOAD_IDENTITY
 from tallydock.functions.numbers import NumberRule
 from tallydock.functions.sql import regex_for, with_computed
 from tallydock.functions.text import trim_sql
 from tallydock.operators.cells import split_sql
 from tallydock.operators.headers import below_header, find_headers
-from tallydock.operators.joins import join_lookup
-from tallydock.operators.running import line_block
+from tallydock.operators.outline import lines_of
 from tallydock.runtime.scratch import materialize
-from tallydock.sources.landing import LOAD_IDENTITY, Landing
+from tallydock.sources.landing import Landing
 from tallydock.sources.reader import Prepared, Reader
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -31,7 +31,7 @@ class HeaderCsvReader(Reader):
         files = landing.deliveries
         starts = landing.lines.groupBy("file_id").agg(F.min("line_no").alias("first_no"))
         started = files.narrow(lambda rows: rows.select("file_id", "feed_id").join(starts, "file_id"))
-        lines = join_lookup(landing.lines, started, ["file_id"], spread=line_block())
+        lines = lines_of(landing.lines, started)
         unmarked = f"if(line_no = first_no AND startswith(line, '{BYTE_ORDER_MARK}'), substr(line, 2), line)"
         title = "lower(" + trim_sql("""replace(text, '"')""") + ")"
         # Only a line that mentions a feed's first field is worth splitting in search of the header.

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.catalog import Feed, is_feed
+from tallydock.columns import FEED_SITE_DATE, LOAD_IDENTITY
 from tallydock.hooks import prepare_hooks
 from tallydock.operators.cells import is_whole
 from tallydock.operators.joins import join_lookup
@@ -16,7 +17,7 @@ from tallydock.operators.reconcile import apply_checks, undecided
 from tallydock.operators.running import line_block
 from tallydock.runtime.scratch import materialize
 from tallydock.sources import flat_files
-from tallydock.sources.landing import FEED_SITE_DATE, LOAD_IDENTITY, Landing
+from tallydock.sources.landing import Landing
 from tallydock.sources.reader import Prepared
 
 
@@ -42,7 +43,7 @@ class HookedReader(flat_files.FlatFileReader):
         described = flat_files.declared_loads(landing, outline).join(misshapen, "load_id", "left")
         failures = flat_files.preparation_failures(landing, F.col("misshapen"), self.date_period)
         checked = apply_checks(undecided(described, feeds), failures)
-        loads = materialize(checked.select(*flat_files.verdict_columns(landing, F.coalesce("records", F.lit(0)))))
+        loads = materialize(checked.select(*flat_files.verdict_columns(landing, "coalesce(records, 0)")))
         accepted = loads.where("outcome IS NULL").select("load_id")
         kept = join_lookup(records, accepted, ["load_id"], "left_semi", line_block())
         return Prepared(loads.frame, flat_files.with_cells(kept.withColumnRenamed("line", "record"), landing))

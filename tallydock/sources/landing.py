@@ -12,18 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallydock.catalog import Feed, define_feeds, is_feed, per_feed, read_feeds
-from tallydock.operators.joins import join_lookup
+from tallydock.columns import FEED_SITE_DATE, LOAD_IDENTITY
+from tallydock.operators.outline import lines_of
 from tallydock.operators.reconcile import feed_waivers
 from tallydock.operators.replacements import Replacement, replace_in_lines
-from tallydock.operators.running import line_block
 from tallydock.runtime.scratch import Measured
 from tallydock.sources.tables import Tables, read_table
 
-FEED_SITE_DATE = ("feed_id", "site_id", "biz_dt")
-
-# The columns that tie a file's rows to their load.
-LOAD_IDENTITY = (*FEED_SITE_DATE, "proc_instance_id")
-
 
 @dataclass(frozen=True)
 class Selection:
@@ -90,6 +85,9 @@ class Landing:
         """The feeds that have tables: a bundle has none, but its children do."""
         return (*(feed for feed in self.feeds if feed.layout != "BUNDLE"), *self.children)
 
+    def children_of(self, bundle: Feed) -> list[Feed]:
+        return [child for child in self.children if child.parent_id == bundle.feed_id]
+
     def only(self, test: Callable[[Feed], Any]) -> Landing:
         """The part of the landing area whose feeds pass ``test``."""
         feeds = tuple(feed for feed in self.feeds if test(feed))
@@ -108,7 +106,7 @@ class Landing:
     def with_replacements(self, replacements: Sequence[Replacement]) -> Landing:
         """The same files, with characters replaced in their lines before anything else reads them."""
         files = self.files.where("folder IN ('data', 'control')").select("file_id", "feed_id", "site_id")
-        owned = join_lookup(self.lines, Measured(files, self._count("data", "control")), ["file_id"], spread=line_block())
+        owned = lines_of(self.lines, Measured(files, self._count("data", "control")))
         return replace(self, lines=replace_in_lines(owned, replacements).select(*self.lines.columns))
 
     def in_folder(self, folder: str) -> Measured:
@@ -127,14 +125,12 @@ class Landing:
         if logs := [feed for feed in self.feeds if feed.layout == "REGX"]:
             files = or_archived(files, self.files.where(is_feed(logs)))
 
-        arrival, name = F.struct("arrived_at", "file_id"), F.col("file_name")
         if any(feed.segmented for feed in self.feeds):
-            segmented = is_feed(self.feeds, lambda feed: feed.segmented)
-            name = F.when(segmented, F.regexp_replace(name, r"_\d\d\z", "")).otherwise(name)
-            same_load = Window.partitionBy(*FEED_SITE_DATE, name, F.when(~segmented, F.col("file_id")))
-            arrival = F.max(arrival).over(same_load)
-        named = files.withColumns({"delivery": name, "last": arrival}).withColumns(
-            {"load_id": F.col("last.file_id"), "proc_instance_id": run_id(F.col("last.arrived_at"), "last.file_id")}
+            grouped = _group_segments(files, is_feed(self.feeds, lambda feed: feed.segmented))
+        else:
+            grouped = files.selectExpr("*", "file_name AS delivery", "struct(arrived_at, file_id) AS last")
+        named = grouped.withColumns(
+            {"load_id": F.col("last.file_id"), "proc_instance_id": run_id("last.arrived_at", "last.file_id")}
         )
         if self.skipped is not None:
             named = named.join(self.skipped.select("proc_instance_id"), "proc_instance_id", "left_anti")
@@ -159,11 +155,10 @@ class Landing:
         own = loads.withColumn("bundle_run", F.lit(None).cast("string"))
         if not self.children:
             return own
-
-        def child_ids(bundle: Feed) -> list[str]:
-            return [child.feed_id for child in self.children if child.parent_id == bundle.feed_id]
-
-        children = loads.withColumn("feed_id", F.explode(per_feed(self.feeds, child_ids, "array<string>")))
+        child_ids = per_feed(
+            self.feeds, lambda feed: [child.feed_id for child in self.children_of(feed)], "array<string>"
+        )
+        children = loads.withColumn("feed_id", F.explode(child_ids))
         identity = {"bundle_run": F.col("proc_instance_id"), "proc_instance_id": child_run_id()}
         return own.unionByName(children.withColumns(identity))
 
@@ -197,16 +192,16 @@ def read_feed(spark: SparkSession, tables: Tables, feed_id: str) -> Feed:
     raise LookupError(f"no such feed: {feed_id}")
 
 
-def run_id(arrived_at: Column, file_id: str) -> Column:
+def run_id(arrived_at: str, file_id: str) -> Column:
     """The id of the run that loads a delivery.
 
     Ids sort as text by arrival, then file. They depend on nothing else, so loading a delivery again
     replaces its own rows instead of doubling them.
     """
-    moment = F.rpad(F.regexp_replace(arrived_at.cast("string"), r"\D", ""), 20, "0")
+    moment = f"rpad(regexp_replace(string({arrived_at}), '[^0-9]', ''), 20, '0')"
     # The offset keeps the order of negative ids, such as hashes of paths.
-    serial = F.lpad(F.expr(f"string({file_id} + 10000000000000000000BD)"), 20, "0")
-    return F.concat_ws(".", moment, serial)
+    serial = f"lpad(string({file_id} + 10000000000000000000BD), 20, '0')"
+    return F.expr(f"concat({moment}, '.', {serial})")
 
 
 def child_run_id() -> Column:
@@ -234,7 +229,15 @@ def matching_files(files: DataFrame, feeds: DataFrame) -> DataFrame:
     return found.select(*files.columns)
 
 
+def _group_segments(files: DataFrame, segmented: Column) -> DataFrame:
+    """Name each file's ``delivery``, and find the ``last`` of its files to arrive."""
+    delivery = F.when(segmented, F.regexp_replace("file_name", r"_\d\d\z", "")).otherwise(F.col("file_name"))
+    same_load = Window.partitionBy(*FEED_SITE_DATE, "delivery", F.when(~segmented, F.col("file_id")))
+    last = F.max(F.struct("arrived_at", "file_id")).over(same_load)
+    return files.withColumn("delivery", delivery).withColumn("last", last)
+
+
 def _folder_counts(files: DataFrame) -> DataFrame:
     folders = ("data", "control", "archive")
-    counts = [F.count_if(F.col("folder") == folder).alias(folder) for folder in folders]
-    return files.where(F.col("folder").isin(*folders)).groupBy("feed_id").agg(F.struct(*counts).alias("folders"))
+    counts = ", ".join(f"count_if(folder = '{folder}') AS `{folder}`" for folder in folders)
+    return files.where(f"folder IN {folders}").groupBy("feed_id").agg(F.expr(f"struct({counts}) AS folders"))

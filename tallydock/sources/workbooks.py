@@ -9,13 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.catalog import Feed, Rule, is_feed, per_feed
+from tallydock.columns import LOAD_IDENTITY
 from tallydock.functions.dates import DateRule
 from tallydock.functions.sql import choose, let, literal, with_computed
 from tallydock.functions.text import trim_sql
 from tallydock.operators.headers import YEAR_POSITION, below_header, find_headers, shares_a_column
 from tallydock.runtime.scratch import materialize
 from tallydock.sources.containers import unpack
-from tallydock.sources.landing import LOAD_IDENTITY, Landing
+from tallydock.sources.landing import Landing
 from tallydock.sources.reader import Prepared, Reader
 from tallydock.sources.xlsx import ROW_SCHEMA, sheet_rows
 
@@ -44,25 +45,25 @@ class WorkbookReader(Reader):
         read = materialize(unpack(files, sheet_rows, ROW_SCHEMA, "sheet_name").withColumn("cells", F.expr(tidy))).frame
         rows = read.where("line_no IS NOT NULL")
 
-        titled = [feed for feed in feeds if feed.layout == "XLSX"]
-        title = f"lower(regexp_replace(text, {_NOT_PART_OF_A_TITLE}, ''))"
-        headers = find_headers(rows.where(is_feed(titled)), titled, title, by_alias_order=True, first_year=self.first_year)
-        by_position = per_feed(
-            [feed for feed in feeds if feed not in titled],
-            lambda feed: [{"positions": list(range(len(feed.fields)))}],
-            _LAYOUTS_TYPE,
-        )
+        problems = read.where("problem IS NOT NULL").select("file_id", "problem")
         refusal = F.when(F.col("layouts").isNull(), "no_header").when(shares_a_column(), "shared_column")
-        loads = materialize(
-            landing.loads.join(read.where("problem IS NOT NULL").select("file_id", "problem"), "file_id", "left")
-            .join(headers, "file_id", "left")
-            .withColumns({"header_no": F.coalesce("header_no", F.lit(0)), "layouts": F.coalesce("layouts", by_position)})
-            .withColumn("outcome", F.coalesce("problem", refusal))
-        )
+        laid_out = self._with_layouts(landing.loads.join(problems, "file_id", "left"), rows, feeds)
+        loads = materialize(laid_out.withColumn("outcome", F.coalesce("problem", refusal)))
 
         accepted = loads.where("outcome IS NULL").select("file_id", *LOAD_IDENTITY, "header_no", "layouts")
         return Prepared(loads.frame, _records(below_header(rows.drop("feed_id"), accepted), feeds))
 
+    def _with_layouts(self, files: DataFrame, rows: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+        """Add each file's ``header_no`` and ``layouts``. Without a header row, column A is the first field."""
+        titled = [feed for feed in feeds if feed.layout == "XLSX"]
+        title = f"lower(regexp_replace(text, {_NOT_PART_OF_A_TITLE}, ''))"
+        candidates = rows.where(is_feed(titled))
+        headers = find_headers(candidates, titled, title, by_alias_order=True, first_year=self.first_year)
+        untitled = [feed for feed in feeds if feed not in titled]
+        by_position = per_feed(untitled, lambda feed: [{"positions": list(range(len(feed.fields)))}], _LAYOUTS_TYPE)
+        filled = {"header_no": F.coalesce("header_no", F.lit(0)), "layouts": F.coalesce("layouts", by_position)}
+        return files.join(headers, "file_id", "left").withColumns(filled)
+
 
 def _records(rows: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """Pick each layout's cells, and write numbers and dates the way their fields expect them."""

@@ -12,22 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock.catalog import REPLACING_LOADS
+from tallydock.columns import FEED_SITE_DATE, RUN, SITE_DATE
 from tallydock.lake.runs import RECONCILE, RunLog
-from tallydock.lake.store import SITE_DATE, Lake
+from tallydock.lake.store import Lake
+from tallydock.loading.loader import load
+from tallydock.loading.options import DEFAULT_OPTIONS, LoadOptions
 from tallydock.operators.joins import join_lookup
 from tallydock.operators.logs import added_traffic_figures, traffic_figures
+from tallydock.operators.outline import lines_of
 from tallydock.operators.replacements import STANDARD_REPLACEMENTS, Replacement, replace_in_lines
-from tallydock.operators.running import line_block
-from tallydock.plans.loader import DEFAULT_OPTIONS, LoadOptions, load
 from tallydock.plans.web_logs import HOUR_BUCKET, WEB_FEED, hourly_lines, parse_lines
 from tallydock.runtime.scratch import materialize
 from tallydock.sources.flat_files import FlatFileReader, is_flat
-from tallydock.sources.landing import FEED_SITE_DATE, Landing, read_feed
+from tallydock.sources.landing import Landing, read_feed
 from tallydock.sources.tables import Tables, read_table, stream_table
 from tallydock.streaming.runner import MicroBatch, drain
 
-RUN = "proc_instance_id"
-
 
 def stream_new_files(
     spark: SparkSession,
@@ -42,7 +42,7 @@ def stream_new_files(
     def clean(lines: DataFrame, number: int) -> None:
         files = read_table(spark, tables, "landed_files").where("folder = 'data'").select("file_id", *FEED_SITE_DATE)
         seen = materialize(files.join(lines.select("file_id").distinct(), "file_id"))
-        cleaned = replace_in_lines(join_lookup(lines, seen, ["file_id"], spread=line_block()), replacements)
+        cleaned = replace_in_lines(lines_of(lines, seen), replacements)
         batch = MicroBatch(lake, number)
         batch.append("cleaned_lines", cleaned.withColumnRenamed("line", "cleaned"), ["feed_id"])
         batch.publish()
@@ -136,8 +136,11 @@ def stream_run_progress(
     drain(stream_table(spark, tables, "stage_log", files_per_batch), lake, "run_progress", upsert)
     runs = read_table(spark, tables, "run_log").select(RUN, *FEED_SITE_DATE)
     return table.read().join(runs, RUN, "left").selectExpr(
-        *(RUN, *FEED_SITE_DATE, "highest.stage_id"),
+        RUN,
+        *FEED_SITE_DATE,
+        "highest.stage_id",
         "highest.status AS stage_status",
         "bigint(size(done)) AS stages_done",
-        *("highest.rows_input", "highest.rows_inserted"),
+        "highest.rows_input",
+        "highest.rows_inserted",
     )

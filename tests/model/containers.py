@@ -43,7 +43,9 @@ def sheet(content, name=None):
     target = re.search(f'Id="{links[0]}"[^>]*Target="(.*?)"', parts["xl/_rels/workbook.xml.rels"])[1]
     strings = re.findall(r"<si><t[^>]*>(.*?)</t>", parts["xl/sharedStrings.xml"], re.DOTALL)
     rows = {}
-    for column, row_no, attributes, inner in re.findall(r'<c r="([A-Z]+)(\d+)"(.*?)>(.*?)</c>', parts[f"xl/{target}"], re.DOTALL):
+    for column, row_no, attributes, inner in re.findall(
+        r'<c r="([A-Z]+)(\d+)"(.*?)>(.*?)</c>', parts[f"xl/{target}"], re.DOTALL
+    ):
         text = re.sub("<f>.*</f>|<.*?>", "", inner)
         text = strings[int(text)] if 't="s"' in attributes else "" if 't="e"' in attributes else text
         value = " ".join(html.unescape(text).split())

@@ -42,7 +42,9 @@ def ingest_control_file_feeds(area):
 
 def ingest_segmented_feeds(area):
     deliveries = defaultdict(list)
-    for file in sorted((load.file for load in area.flat if load.feed.segmented), key=lambda f: (f.file_name, f.file_id)):
+    for file in sorted(
+        (load.file for load in area.flat if load.feed.segmented), key=lambda f: (f.file_name, f.file_id)
+    ):
         deliveries[(*file.place, re.sub(r"_\d\d$", "", file.file_name))].append(file)
     return [(*key, len(files), *Load(area, files).verdict()) for key, files in deliveries.items()]
 
@@ -126,7 +128,9 @@ def check_record_shape(area):
 
 
 def _staged(area, layout):
-    return [(r.file.file_id, r.line_no, f.feed_id, r.line_count, r.cells) for f, r in _records(area) if f.layout == layout]
+    return [
+        (r.file.file_id, r.line_no, f.feed_id, r.line_count, r.cells) for f, r in _records(area) if f.layout == layout
+    ]
 
 
 def stage_fixed_records(area):
@@ -181,7 +185,9 @@ def documents(area):
     found = {}
     for file in area.of("claim_document", "archive"):
         found |= {(file.place, name): ("archive", data) for name, data in (zip_members(file.content) or {}).items()}
-    return found | {(f.place, f.file_name): ("documents", f.content or b"") for f in area.of("claim_document", "documents")}
+    return found | {
+        (f.place, f.file_name): ("documents", f.content or b"") for f in area.of("claim_document", "documents")
+    }
 
 
 def _file_fields(load):
@@ -235,4 +241,6 @@ def routed(area):
 
 
 def route_documents(area):
-    return [(*key, file_type, route["collection"], route["regex"]) for key, (_, file_type, route) in routed(area).items()]
+    return [
+        (*key, file_type, route["collection"], route["regex"]) for key, (_, file_type, route) in routed(area).items()
+    ]

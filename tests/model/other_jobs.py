@@ -86,7 +86,9 @@ def _titled_rows(file, fields, years):
 
 def ingest_workbooks(area):
     for file in area.of("peer_ratings"):
-        yield from ((file.file_id, row_no, *rest) for row_no, _, *rest in _titled_rows(file, file.feed.fields["data"], [0]))
+        yield from (
+            (file.file_id, row_no, *rest) for row_no, _, *rest in _titled_rows(file, file.feed.fields["data"], [0])
+        )
 
 
 def ingest_year_workbooks(area):
@@ -124,7 +126,9 @@ def count_archive_records(area):
         if (members := zip_members(file.content)) is None:
             yield file.file_id, file.folder, False, None, None, None, None
             continue
-        logs = [[bool(_ENTRY_START.search(line)) for _, line in numbered_lines(data.decode())] for data in members.values()]
+        logs = [
+            [bool(_ENTRY_START.search(line)) for _, line in numbered_lines(data.decode())] for data in members.values()
+        ]
         dropped = sum([*opens, True].index(True) for opens in logs)
         yield file.file_id, file.folder, True, len(logs), sum(map(len, logs)), sum(map(sum, logs)), dropped
 

@@ -38,7 +38,9 @@ def test_attachments_are_copied_to_their_locations(spark, sample, area, lake):
     documents, landed = lake.table("claim_document_documents"), flat_jobs.documents(area)
     copies = rows_of(documents.read(), "site_id", "biz_dt", "reference", "content")
     assert all(content == landed[("claim_document", site, day), name][1] for site, day, name, content in copies)
-    stored = [f"{documents.latest().folder.path}/site_id={site}/biz_dt={day}#{name}" for site, day, name, _ in copies[:1]]
+    stored = [
+        f"{documents.latest().folder.path}/site_id={site}/biz_dt={day}#{name}" for site, day, name, _ in copies[:1]
+    ]
     locations = Counter(row[-1] for row in rows if row[4] != "missing")
     assert len(locations) == len(copies) and set(stored) <= set(locations)
     linked = lake.table("claim_document_linked").read()
@@ -82,7 +84,9 @@ def test_snapshot_is_the_latest_good_run_up_to_the_business_date(spark, sample):
     postings, last_good = defaultdict(list), {}
     for row in read_rows(sample, "ledger_postings"):
         postings[row.site_id, row.biz_dt, row.proc_instance_id].append(row)
-    for run in sorted(read_rows(sample, "run_log"), key=lambda run: (run.started_at or datetime.min, run.proc_instance_id)):
+    for run in sorted(
+        read_rows(sample, "run_log"), key=lambda run: (run.started_at or datetime.min, run.proc_instance_id)
+    ):
         if (run.feed_id, run.status) == ("ledger_postings", "S"):
             last_good[run.site_id, run.biz_dt] = postings[run.site_id, run.biz_dt, run.proc_instance_id]
     expected = []
@@ -133,7 +137,9 @@ def test_default_retention_settings_are_merged(spark, sample, lake):
             matched.add(key)
         kind, dates, table, flag = values or (row.retn_typ, row.retn_val, row.tbl_nm, row.purge_flg)
         expected.append((row.purge_id, *key, kind, dates, row.tbl_type, row.roll_val, table, flag, action))
-    expected += [(None, *key, *v[:2], None, None, *v[2:], "inserted") for key, v in wanted.items() if key not in matched]
+    expected += [
+        (None, *key, *v[:2], None, None, *v[2:], "inserted") for key, v in wanted.items() if key not in matched
+    ]
 
     rows = rows_of(maintenance.upsert_retention_policies(spark, sample, lake))
     assert_same_rows([row[1:] for row in rows], expected)

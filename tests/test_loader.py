@@ -8,10 +8,13 @@ import pytest
 from tallydock.catalog import DefinitionError, Feed, Field
 from tallydock.lake import feed_tables
 from tallydock.lake.runs import FILE_LOAD_STAGES, RECONCILE, RunLog
+from tallydock.lake.store import WriteMismatch
+from tallydock.loading.loader import load
+from tallydock.loading.options import LoadOptions
+from tallydock.loading.restart import RunInProgress
 from tallydock.plans import reports
 from tallydock.plans.flat_loads import StoppedOnRequest, stop_after_staging
 from tallydock.plans.landing_area import load_landing
-from tallydock.plans.loader import LoadOptions, RunInProgress, WriteMismatch, load
 from tallydock.sources.flat_files import FlatFileReader, SkippingReader
 from tests.helpers import DAY, Sent, assert_same_rows, frame, landing_of, rows_of
 
@@ -34,7 +37,9 @@ def sent(file_id, body, trailer, site_id="SG", header="00|20240310|"):
 
 
 def accounts(lake):
-    return sorted((site, int(account)) for site, account in rows_of(lake.table("balances").read(), "site_id", "account"))
+    return sorted(
+        (site, int(account)) for site, account in rows_of(lake.table("balances").read(), "site_id", "account")
+    )
 
 
 class NeverPrepares(FlatFileReader):
@@ -76,7 +81,9 @@ def test_checks_tables_and_log(spark, lake, request, size):
     assert_same_rows(feed_tables.text_view(lake, feed, feed_tables.DUMP).select("dump_record"), [("1|1|1",), ("",)])
 
     log = RunLog(lake)
-    stages = log.stages().join(log.runs().where("file_id IN (6, 11)").select("proc_instance_id", "file_id"), "proc_instance_id")
+    stages = log.stages().join(
+        log.runs().where("file_id IN (6, 11)").select("proc_instance_id", "file_id"), "proc_instance_id"
+    )
     assert_same_rows(
         stages.select("file_id", "stage_id", "status", "rows_inserted"),
         [(6, 211, "S", None), (6, 212, "S", 20), (6, 213, "S", 18), (6, 214, "F", 18), (11, 211, "F", None)],
@@ -162,11 +169,15 @@ def test_skipping_dumps_misshapen_lines_unchanged(spark, lake):
 
 
 def test_a_broken_feed_does_not_stop_the_others(spark, lake):
-    padded = Feed("padded", "padded", "FXD", (Field("code", length=2), Field("name", length=4)), prepare_hook="pad_short_lines")
+    padded = Feed(
+        "padded", "padded", "FXD", (Field("code", length=2), Field("name", length=4)), prepare_hook="pad_short_lines"
+    )
     broken = replace(padded, feed_id="broken", table="broken", prepare_hook="os.system")
     files = [Sent(1, "padded", ["01ab", "", "02abcd"]), Sent(2, "padded", ["01abcde"]), Sent(3, "broken", ["01abcd"])]
     outcomes = [(1, "ok"), (2, "shape"), (3, "stopped")]
-    assert_same_rows(load_landing(landing_of(spark, [padded, broken], files), lake).select("file_id", "outcome"), outcomes)
+    assert_same_rows(
+        load_landing(landing_of(spark, [padded, broken], files), lake).select("file_id", "outcome"), outcomes
+    )
     assert_same_rows(RunLog(lake).runs().select("file_id", "outcome"), outcomes)
     assert_same_rows(lake.table("padded").read().select("line_no", "name"), [(1, "ab"), (3, "abcd")])
 

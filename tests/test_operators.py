@@ -52,9 +52,8 @@ def test_a_keyed_table_takes_each_key_once(spark):
 def test_master_tables_keep_recent_dates_and_month_ends(spark):
     days = [("f", "SG", date(2024, 1, 1) + timedelta(n)) for n in range(131)]
     schema = "feed_id string, site_id string, tbl_type string, retn_val int, roll_val int"
-    plan = retention.keep_month_ends(
-        frame(spark, "feed_id string, site_id string, biz_dt date", days), frame(spark, schema, [("f", "SG", "MR", 2, 5)])
-    )
+    dates = frame(spark, "feed_id string, site_id string, biz_dt date", days)
+    plan = retention.keep_month_ends(dates, frame(spark, schema, [("f", "SG", "MR", 2, 5)]))
     recent = [(date(2024, 5, day), "recent") for day in range(6, 11)]
     month_ends = [(date(2024, 4, 30), "month_end"), (date(2024, 3, 31), "month_end")]
     assert_same_rows(plan.where("decision != 'drop'").select("biz_dt", "decision"), recent + month_ends)
@@ -63,7 +62,9 @@ def test_master_tables_keep_recent_dates_and_month_ends(spark):
 def test_attachment_rules_at_their_limits(spark):
     rules = {"M": True, "O": True, "3": True, "2": False, "0.75": True, "0.74": False}
     feed = Feed("f", "t", "DEL", tuple(Field(rule, "F", optionality=rule) for rule in rules))
-    links = [(1, rule, "a.pdf", found_in) for rule in rules for found_in in ("archive", "missing", "missing", "missing")]
+    links = [
+        (1, rule, "a.pdf", found_in) for rule in rules for found_in in ("archive", "missing", "missing", "missing")
+    ]
     schema = "file_id bigint, fld_nm string, reference string, found_in string"
     checked = attachments.check_attachments(frame(spark, schema, links), spark.range(1, 3).toDF("file_id"), feed)
     expected = [(1, rule, passed) for rule, passed in rules.items()] + [(2, rule, rule != "M") for rule in rules]
@@ -72,9 +73,12 @@ def test_attachment_rules_at_their_limits(spark):
 
 def test_each_empty_date_policy_treats_the_target_its_own_way(spark, lake):
     feed, first, fifth = Feed("f", "f", "DEL", (Field("note", "O"),)), date(2024, 1, 1), date(2024, 1, 5)
-    source = frame(spark, "note string, site_id string, biz_dt date, proc_instance_id string", [("a\x1a", "SG", first, "1")])
+    source = frame(
+        spark, "note string, site_id string, biz_dt date, proc_instance_id string", [("a\x1a", "SG", first, "1")]
+    )
     run = {"proc_instance_id": "1", "feed_id": "f", "site_id": "SG", "biz_dt": first, "status": "S"}
-    run_log, requests = frame(spark, "run_log", [run]), frame(spark, "site_id string, requested_dt date", [("SG", fifth)])
+    run_log = frame(spark, "run_log", [run])
+    requests = frame(spark, "site_id string, requested_dt date", [("SG", fifth)])
 
     def publish(policy):
         return rows_of(warehouse.publish_snapshot(feed, source, run_log, requests, policy, lake), "note", "biz_dt")
@@ -110,16 +114,32 @@ def test_calendar_jobs_continue_from_the_stored_calendar(spark, lake):
     assert calendars.seed_calendar(spark, tables, lake).where("inserted").isEmpty()
     calendars.advance_business_dates(spark, tables, lake, site_id="SG", frequency="D")
     rolled = calendars.roll_daily_calendar(spark, tables, lake).where("freq_cd = 'D'")
-    assert_same_rows(rolled, [("S", "SG", "D", second, third, fourth, "N"), ("S", "MY", "D", first, second, third, "Y")])
+    assert_same_rows(
+        rolled, [("S", "SG", "D", second, third, fourth, "N"), ("S", "MY", "D", first, second, third, "Y")]
+    )
 
 
 def test_catalogue_changes_can_be_applied_and_audited_twice(spark, lake):
     fields = [{"field_id": n, "feed_id": "f", "rcrd_typ": "FI", "fld_nm": f"old{n}"} for n in (1, 2, 3)]
-    steps = [(9, "delete", 1, 1), (1, "put", 1, 2), (1, "put", 1, 2), (2, "put", 2, 1), (3, "delete", 3, 1), (4, "delete", 4, 1)]
-    changes = [(change, op, field, datetime(2024, 1, day), None, "f", "new", "A", 1, 0) for change, op, field, day in steps]
-    tables = {"feed_fields": frame(spark, "feed_fields", fields), "field_changes": frame(spark, "field_changes", changes)}
+    steps = [
+        (9, "delete", 1, 1),
+        (1, "put", 1, 2),
+        (1, "put", 1, 2),
+        (2, "put", 2, 1),
+        (3, "delete", 3, 1),
+        (4, "delete", 4, 1),
+    ]
+    changes = [
+        (change, op, field, datetime(2024, 1, day), None, "f", "new", "A", 1, 0) for change, op, field, day in steps
+    ]
+    tables = {
+        "feed_fields": frame(spark, "feed_fields", fields),
+        "field_changes": frame(spark, "field_changes", changes),
+    }
     for _ in range(2):
-        merged = registry.apply_catalog_changes(spark, tables, lake).select("field_id", "rcrd_typ", "fld_nm", "last_change_id")
+        merged = registry.apply_catalog_changes(spark, tables, lake).select(
+            "field_id", "rcrd_typ", "fld_nm", "last_change_id"
+        )
         assert_same_rows(merged, [(1, None, "new", 1), (2, "FI", "new", 2)])
         trail = registry.audit_before_images(spark, tables, lake).select("change_id", "action", "old_fld_nm")
         assert_same_rows(trail, [(9, "delete", "old1"), (2, "update", "old2"), (3, "delete", "old3")])
@@ -131,13 +151,16 @@ def test_registration_refuses_only_the_feed_whose_columns_collide(spark, lake):
     names = enumerate([("good", "_Net  Amt (%)"), ("bad", "a b"), ("bad", "A-B")])
     fields = [{**usual, "field_id": n, "fld_num": n, "feed_id": feed, "fld_nm": name} for n, (feed, name) in names]
     tables = {"feeds": frame(spark, "feeds", feeds), "feed_fields": frame(spark, "feed_fields", fields)}
-    assert rows_of(registry.derive_table_schemas(spark, tables, lake), "feed_id", "column_name") == [("good", "Net_Amt")]
+    columns = registry.derive_table_schemas(spark, tables, lake)
+    assert rows_of(columns, "feed_id", "column_name") == [("good", "Net_Amt")]
     registered = lake.journal("table_schemas").stored().selectExpr("feed_id", "refusal", "typed IS NOT NULL")
     assert_same_rows(registered, [("good", None, True), ("bad", "bad: column names collide: a_b", False)])
 
 
 def test_dependency_chains_of_any_length_and_with_loops(spark):
-    ring = [{"feed_id": str(n), "tbl_nm": f"t{n}", "source_tbls": [f"T{(n - 1) % 7}", "unknown", None]} for n in range(7)]
+    ring = [
+        {"feed_id": str(n), "tbl_nm": f"t{n}", "source_tbls": [f"T{(n - 1) % 7}", "unknown", None]} for n in range(7)
+    ]
     expected = [(str(a), str(b), (b - a) % 7) for a in range(7) for b in range(7) if a != b]
     assert_same_rows(recovery.dependents(frame(spark, "feeds", ring)), expected)
 

@@ -11,8 +11,9 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tallydock.catalog import Feed, Field
+from tallydock.loading.loader import load
+from tallydock.loading.options import LoadOptions
 from tallydock.plans.attachments import index_documents
-from tallydock.plans.loader import LoadOptions, load
 from tallydock.sources import openers
 from tallydock.sources.bundles import BundleReader
 from tallydock.sources.charset_files import CharsetReader
@@ -30,9 +31,10 @@ def prepared(spark, reader, feeds, files, *columns):
 
 
 def workbook(sheet_xml, settings=""):
+    sheets = '<sheets><sheet name="Data" r:id="b"/></sheets>'
     return zipped(
         {
-            "xl/workbook.xml": f'<workbook xmlns:r="r">{settings}<sheets><sheet name="Data" r:id="b"/></sheets></workbook>',
+            "xl/workbook.xml": f'<workbook xmlns:r="r">{settings}{sheets}</workbook>',
             "xl/_rels/workbook.xml.rels": '<Relationships><Relationship Id="b" Target="/xl/s.xml"/></Relationships>',
             "xl/sharedStrings.xml": "<sst><si><r><t>ri</t></r><r><t>ch</t></r><rPh><t>no</t></rPh></si></sst>",
             "xl/styles.xml": """<styleSheet><numFmts><numFmt numFmtId="164" formatCode="dd/mm/yyyy"/>
@@ -74,7 +76,9 @@ def test_widths_count_bytes_and_half_a_character_is_invalid(spark):
 
 
 def test_csv_columns_are_found_by_alias(spark, as_if_huge):
-    feed = Feed("csv", "t", "CSV", (Field("name", aliases=("Name", "party")), Field("n", "N", 9, aliases=("net, total",))))
+    feed = Feed(
+        "csv", "t", "CSV", (Field("name", aliases=("Name", "party")), Field("n", "N", 9, aliases=("net, total",)))
+    )
     files = [
         Sent(1, "csv", ["name,only", 'x," Net, Total",PARTY,name', 'y,"1,200","A, ""B""",z', "footer,1", ",,"], gap=7),
         Sent(2, "csv", ['\N{ZERO WIDTH NO-BREAK SPACE}"net, total",name', "1,a"]),
@@ -96,13 +100,14 @@ def test_sheet_cells_of_every_kind():
 
 
 def test_workbooks_are_aligned_or_refused(spark):
-    code, day = Field("code", aliases=("Ticker #", "Code")), Field("on", "T", format="dd/MM/yyyy", aliases=("On", "Ticker"))
-    titled = Feed("titled", "t", "XLSX", (code, day))
-    yearly = Feed(
-        "yearly", "t", "XLSX", (code, Field("year", "N", 4, aliases=("YEAR",)), Field("v", "S", 9, aliases=("V {$year}",)))
-    )
+    code = Field("code", aliases=("Ticker #", "Code"))
+    titled = Feed("titled", "t", "XLSX", (code, Field("on", "T", format="dd/MM/yyyy", aliases=("On", "Ticker"))))
+    per_year = Field("year", "N", 4, aliases=("YEAR",)), Field("v", "S", 9, aliases=("V {$year}",))
+    yearly = Feed("yearly", "t", "XLSX", (code, *per_year))
     files = [
-        Sent(1, "titled", text_workbook("note", "ticker;CODE;o n;code@", "t;left;01/02/2024; a \t b ", "t;;;", ";;soon")),
+        Sent(
+            1, "titled", text_workbook("note", "ticker;CODE;o n;code@", "t;left;01/02/2024; a \t b ", "t;;;", ";;soon")
+        ),
         Sent(2, "titled", text_workbook("Ticker", "a")),
         Sent(3, "titled", text_workbook("Code", "a")),
         Sent(4, "titled", workbook("<row/><row>")),
@@ -111,7 +116,9 @@ def test_workbooks_are_aligned_or_refused(spark):
     ]
     feeds = [titled, yearly, replace(titled, feed_id="bare", layout="XLSX_NOHDR")]
     loads, records = prepared(spark, WorkbookReader(), feeds, files, "cells")
-    assert_same_rows(loads, [(1, None), (2, "shared_column"), (3, "no_header"), (4, "unreadable"), (5, None), (6, None)])
+    assert_same_rows(
+        loads, [(1, None), (2, "shared_column"), (3, "no_header"), (4, "unreadable"), (5, None), (6, None)]
+    )
     by_year = [(5, 2, ["a", "2019", "1000"]), (5, 2, ["a", "2020", ""])]
     assert_same_rows(records, [(1, 3, ["a b", "01/02/2024"]), (1, 5, ["", ""]), *by_year, (6, 2, ["7", "01/02/2024"])])
 
@@ -159,8 +166,16 @@ def test_a_bundle_loads_all_children_or_none(spark, lake):
     files = [Sent(99, "pack", ["Data-File: other"], folder="control")]
     for number, (content, count, _) in enumerate(cases):
         digest = hashlib.md5(content).hexdigest() if number else "wrong"
-        manifest = [f"Data-File: b{number}", f"MD5-Digest: {digest}", f"File-Size:{len(content)}", f"Record-Count: {count}"]
-        files += [Sent(number, "pack", manifest, folder="control"), Sent(10 + number, "pack", content, name=f"b{number}")]
+        manifest = [
+            f"Data-File: b{number}",
+            f"MD5-Digest: {digest}",
+            f"File-Size:{len(content)}",
+            f"Record-Count: {count}",
+        ]
+        files += [
+            Sent(number, "pack", manifest, folder="control"),
+            Sent(10 + number, "pack", content, name=f"b{number}"),
+        ]
 
     landing = landing_of(spark, [parent], files, [pages, hits])
     runs = load(landing, BundleReader(), lake, LoadOptions(waive=["digest"])).runs
@@ -174,9 +189,12 @@ def test_a_bundle_loads_all_children_or_none(spark, lake):
 def test_document_text_is_indexed(spark, lake):
     letter = zipped({"word/document.xml": "<w:p><w:t>Cla</w:t><w:t>im CF12</w:t></w:p><w:p>claim</w:p>", "x.xml": "no"})
     contents = {"DOCX": letter, "XML": "<a>Café</a>".encode(), "DOC": b"\x00ab\x01form CF7\xff", "PDF": b""}
-    schema = "collection string, site_id string, biz_dt date, base_name string, file_type string, regex string, content binary"
+    schema = """collection string, site_id string, biz_dt date, base_name string, file_type string, regex string,
+        content binary"""
     documents = frame(spark, schema, [("c", "SG", DAY, "d", kind, r"CF\d+", data) for kind, data in contents.items()])
-    summary = index_documents(documents, Feed("f", "claims", "DEL", ()), lake).select("file_type", "words", "pattern_matches")
+    summary = index_documents(documents, Feed("f", "claims", "DEL", ()), lake).select(
+        "file_type", "words", "pattern_matches"
+    )
     assert_same_rows(summary, [("DOCX", 3, 1), ("XML", 1, 0), ("DOC", 2, 1), ("PDF", 0, 0)])
     index = lake.table("claims_index").read().where("file_type != 'DOC'").select("kind", "term", "occurrences")
     assert_same_rows(index, [("word", "claim", 2), ("word", "cf12", 1), ("match", "CF12", 1), ("word", "café", 1)])

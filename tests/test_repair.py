@@ -4,6 +4,7 @@ import random
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallydock.catalog import Feed, Field
 from tallydock.operators.replacements import Replacement
@@ -68,11 +69,12 @@ def test_repair_equals_reading_in_order(spark, request, size):
         sizes = [(line_no, size_of(model, text)) for _, line_no, _, text in joined]
         bad = next((entry for entry in sizes if entry[1] != expected_size(model)), None)
         shapes.append((files[-1].file_id, *((None, *bad) if bad else (len(joined), None, None))))
-        records += [] if bad else [(file_id, line_no, count, cut(model, text)) for file_id, line_no, count, text in joined]
+        if not bad:
+            records += [(file_id, line_no, count, cut(model, text)) for file_id, line_no, count, text in joined]
 
     landing = landing_of(spark, FEEDS.values(), [file for files in loads for file in files])
     repair = repair_landing(landing)
-    per_load = repair.outline.frame.groupBy("load_id", "feed_id").sum("body_lines").toDF("load_id", "feed_id", "body_lines")
+    per_load = repair.outline.frame.groupBy("load_id", "feed_id").agg(F.sum("body_lines").alias("body_lines"))
     assert_same_rows(repair.with_shape(per_load).select("load_id", "records", "first_bad_line", "found_size"), shapes)
     assert_same_rows(with_cells(repair.records(), landing).select("file_id", "line_no", "line_count", "cells"), records)
 

@@ -53,7 +53,9 @@ def test_lines_are_cleaned_exactly_once(spark, inbox, lake):
         rules = [*STANDARD_REPLACEMENTS, Replacement(" ", "_", site_id="MY")]
         return jobs.stream_new_files(spark, inbox.path, lake, rules).select("file_id", "cleaned", "replaced")
 
-    inbox.add("landed_files", [Sent(1, "f", []).row(), Sent(2, "f", [], "MY").row(), Sent(3, "f", [], folder="control").row()])
+    inbox.add(
+        "landed_files", [Sent(1, "f", []).row(), Sent(2, "f", [], "MY").row(), Sent(3, "f", [], folder="control").row()]
+    )
     inbox.add("landed_lines", [(1, 1, "a\x00\rb"), (3, 1, "control")])
     crash_after_publishing(job)
     inbox.add("landed_lines", [(1, 2, ""), (2, 1, "c\xa0")])
@@ -82,7 +84,9 @@ def test_late_log_lines_join_their_hour(spark, inbox, lake):
     fields = [{"fld_nm": "http_status", "regex": r"^(\d{3})"}, {"fld_nm": "bytes_sent", "regex": r"(\d+) (\d+)"}]
     inbox.define({"feed_id": "web_access", "layout": "REGX"}, fields)
     soon, late = datetime(2024, 2, 29, 8), datetime(2025, 1, 1)
-    inbox.add("web_log_lines", [("2024-02-29-07", "SG", "a", 1, "200 10", soon), ("2024-02-30-07", "SG", "a", 1, "", soon)])
+    inbox.add(
+        "web_log_lines", [("2024-02-29-07", "SG", "a", 1, "200 10", soon), ("2024-02-30-07", "SG", "a", 1, "", soon)]
+    )
     inbox.add("web_log_lines", [("2024-02-29-07", "SG", "b", n, line, late) for n, line in enumerate(["503 5", "#"])])
     buckets = jobs.stream_web_log_buckets(spark, inbox.path, lake, files_per_batch=1)
     assert_same_rows(buckets, [("SG", date(2024, 2, 29), "07", 3, 1, 1, 15, late)])
@@ -97,7 +101,9 @@ def test_a_late_stage_never_replaces_a_higher_one(spark, inbox, lake):
         return [dict(zip(("proc_instance_id", "stage_id", "status"), entry)) for entry in entries]
 
     inbox.add("run_log", [{"proc_instance_id": "202401.1", "feed_id": "f"}])
-    inbox.add("stage_log", stages(("202401.1", 213, "F"), ("202401.1", 212, "S"), ("202401.2", 211, "I"), ("", 711, "S")))
+    inbox.add(
+        "stage_log", stages(("202401.1", 213, "F"), ("202401.1", 212, "S"), ("202401.2", 211, "I"), ("", 711, "S"))
+    )
     crash_after_publishing(job)
     inbox.add("stage_log", stages(("202401.1", 211, "S")))
     assert_same_rows(job(), [("202401.1", "f", 213, "F", 2), ("202401.2", None, 211, "I", 0), ("", None, 711, "S", 1)])

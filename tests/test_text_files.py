@@ -38,7 +38,9 @@ def test_lines_do_not_depend_on_splits(spark, tmp_path, tiny_splits):
         "blank": b"\n",
     }
     write_files(tmp_path, contents)
-    lines = [(path.rsplit("/", 1)[1], position, line) for path, position, line in rows_of(read_lines(spark, str(tmp_path)))]
+    lines = [
+        (path.rsplit("/", 1)[1], position, line) for path, position, line in rows_of(read_lines(spark, str(tmp_path)))
+    ]
     expected = [(name, *line) for name, data in contents.items() for line in numbered_lines(data.decode("utf-8-sig"))]
     assert_same_rows(lines, expected)
 
@@ -70,7 +72,15 @@ def test_a_drop_folder_becomes_the_landing_tables(spark, tmp_path):
 
 def test_the_command_line_loads_one_site_from_a_drop_folder(spark, tmp_path):
     feed = {"feed_id": "rates", "feed_state": "active", "layout": "DEL", "load_type": "FLL", "tbl_nm": "rates"}
-    field = {"field_id": 1, "feed_id": "rates", "rcrd_typ": "FI", "fld_num": 1, "fld_nm": "n", "data_type": "N", "fld_len": 3}
+    field = {
+        "field_id": 1,
+        "feed_id": "rates",
+        "rcrd_typ": "FI",
+        "fld_num": 1,
+        "fld_nm": "n",
+        "data_type": "N",
+        "fld_len": 3,
+    }
     pq.write_table(arrow_table("feeds", [feed]), tmp_path / "feeds.parquet")
     pq.write_table(arrow_table("feed_fields", [field]), tmp_path / "feed_fields.parquet")
     write_files(tmp_path / "in", {f"rates/{site}/{DAY}/data/r.dat": b"1\n2\n" for site in ("SG", "MY")})
@@ -78,4 +88,6 @@ def test_the_command_line_loads_one_site_from_a_drop_folder(spark, tmp_path):
     words = f"ingest_landing_area {tmp_path} --drop-folder {tmp_path}/in --lake {tmp_path}/lake --site MY --date {DAY}"
     result = cli.run(spark, cli.build_parser().parse_args(words.split()))
     assert rows_of(result) == [("rates", "ingest_delimited_feeds", 1, 2)]
-    assert_same_rows(Lake(spark, f"{tmp_path}/lake").table("rates").read().select("site_id", "n"), [("MY", 1), ("MY", 2)])
+    assert_same_rows(
+        Lake(spark, f"{tmp_path}/lake").table("rates").read().select("site_id", "n"), [("MY", 1), ("MY", 2)]
+    )

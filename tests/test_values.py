@@ -79,7 +79,9 @@ def test_numbers_agree_with_the_model(spark):
         for implied in (False, True)
     }
     records = single_field_records(spark, texts)
-    expected = [values.number(t, f.fields[0].length, f.fields[0].scale, f.implied_decimals) for f in texts for t in samples]
+    expected = [
+        values.number(t, f.fields[0].length, f.fields[0].scale, f.implied_decimals) for f in texts for t in samples
+    ]
     plain = [(line_no, f"{value:f}" if isinstance(value, Decimal) else None) for line_no, value in enumerate(expected)]
     assert_same_rows(standardize.number_values(records, list(texts)).select("line_no", "value"), plain)
     errors = [(line_no, ["n"] * (value is values.INVALID)) for line_no, value in enumerate(expected)]
@@ -100,9 +102,16 @@ def test_fields_are_cleaned_defaulted_and_converted(spark):
         Field("note", default="it's ${none}\\"),
     )
     feed = Feed("f", "t", "DEL", fields, implied_decimals=True)
-    records = frame(spark, "cells array<string>", [(["-0012345", "2018138", " ", "\x01"],), (["x", "0", "12", " a\x7fb "],)])
+    records = frame(
+        spark, "cells array<string>", [(["-0012345", "2018138", " ", "\x01"],), (["x", "0", "12", " a\x7fb "],)]
+    )
     typed = standardize.to_typed(records, feed)
-    assert typed.dtypes == [("Net_Amt", "decimal(9,2)"), ("day", "timestamp_ntz"), ("fee", "decimal(6,3)"), ("note", "string")]
+    assert typed.dtypes == [
+        ("Net_Amt", "decimal(9,2)"),
+        ("day", "timestamp_ntz"),
+        ("fee", "decimal(6,3)"),
+        ("note", "string"),
+    ]
     assert rows_of(typed) == [
         (Decimal("-123.45"), datetime(2018, 5, 18), Decimal("0.005"), "it's ${none}\\"),
         (None, None, Decimal("0.012"), "ab"),
@@ -121,7 +130,7 @@ def test_a_time_that_the_session_zone_skips_survives(spark):
 
 def test_totals_are_cut_or_rounded(spark):
     totals = frame(spark, f"total {TOTAL_TYPE}, decimals int", [(Decimal("10.239"), 2), (Decimal("-10.5"), 0)])
-    compared = totals.select(cut_to_cents(F.col("total")), round_half_up(F.col("total"), F.col("decimals")))
+    compared = totals.select(cut_to_cents("total"), round_half_up("total", "decimals"))
     assert rows_of(compared) == [(Decimal("10.23"), Decimal("10.24")), (Decimal("-10.5"), Decimal("-11"))]
 
 
