@@ -28,7 +28,7 @@ FLAT_LAYOUTS = ("FXD", "DEL")
 FIXED_LAYOUTS = ("FXD", "FXD2DEL")
 SHEET_LAYOUTS = ("XLSX", "XLSX_NOHDR")
 REPLACING_LOADS = ("FLL", "APD")
-FILE_LOAD, WAREHOUSE_LOAD, EXPORT = 21, 33, 71
+FILE_LOAD, WAREHOUSE_LOAD = 21, 33
 
 # In a sheet with a column per year: what stands for the year in a title, and the alias of the year field.
 YEAR_MARK, YEAR_ALIAS = "{$year}", "YEAR"
@@ -44,7 +44,17 @@ class DefinitionError(ValueError):
 
 @dataclass(frozen=True)
 class Field:
-    """One field of a data record or control record."""
+    """One field of a data record or control record.
+
+    Attributes:
+        data_type: A or O (text), N, S or P (number), D or T (date), or F (the name of a document).
+        format: A date format. It makes the field a timestamp, whatever its type.
+        role: PK for the primary key; otherwise only the catalogue cares.
+        optionality: How many documents of a file field may be missing: M, O, a number or a share.
+        is_total: Whether this is the field that the sender's control total adds up.
+        regex: What finds the field in a log line.
+        aliases: The titles that the field's column may have.
+    """
 
     name: str
     data_type: str = "A"
@@ -78,7 +88,19 @@ class Route:
 
 @dataclass(frozen=True)
 class Feed:
-    """A kind of file that arrives by site and business date."""
+    """A kind of file that arrives by site and business date.
+
+    Attributes:
+        layout: FXD (fixed width), DEL (delimited), FXD2DEL (fixed width in a site's charset), CSV (with a
+            header to find), XLSX, XLSX_NOHDR (without a header), REGX (logs) or BUNDLE.
+        control: Where the sender's counts are: HT (header and trailer), C (control file) or N (nowhere).
+        implied_decimals: Numbers have no point; the last ``scale`` digits are decimals.
+        century_start: The first year that a two-digit year can mean.
+        segmented: A delivery comes as several files that end in ``_01``, ``_02`` and so on.
+        load_type: FLL (full) and APD (delta) replace their site and date; HST and ADD add a run.
+        error_threshold: The invalid records that a load may have: below 1 a share, else a number.
+        parent_id: The bundle that carries this feed, as the member ``file_name``.
+    """
 
     feed_id: str
     table: str
@@ -91,6 +113,7 @@ class Feed:
     delimiter: str = "|"
     quote: str | None = None
     implied_decimals: bool = False
+    century_start: int = DateRule.first_year
     segmented: bool = False
     load_type: str = "HST"
     frequency: str = "D"
@@ -134,7 +157,7 @@ class Feed:
     def rule(self, field: Field) -> Rule | None:
         """How a field's text is checked and converted; ``None`` for plain text."""
         if field.format:
-            return DateRule(field.format)
+            return DateRule(field.format, self.century_start)
         if field.data_type in NUMBER_TYPES:
             return NumberRule(min(field.length, MAX_PRECISION), field.scale, self.implied_decimals)
         return None

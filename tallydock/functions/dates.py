@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,6 +40,9 @@ TOKEN_PATTERN = "|".join(TOKENS)
 ONLY_ZERO_PLACEHOLDER = ("yyyy", "dd-MMM-yyyy")
 NO_ZERO_PLACEHOLDER = ("dd/MM/yyyy HH:mm", "dd/MM/yyyy HH:mm:ss")
 
+# What a format leaves out is taken from 1900-01-01 00:00:00.
+_UNSTATED = {"yyyy": "1900", "MM": "01", "dd": "01", "HH": "00", "mm": "00", "ss": "00", "SSSSSS": "0", "a": "AM"}
+
 # Days of the month, with the months that always have them.
 _SAFE_DAYS = {r"0[1-9]|1\d|2[0-8]": range(1, 13), "29|30": (1, *range(3, 13)), "31": (1, 3, 5, 7, 8, 10, 12)}
 
@@ -87,41 +91,54 @@ class DateRule:
 
     def parse_sql(self, text: str) -> str:
         """SQL for the timestamp in ``text``; null if it is absent, misshapen or impossible."""
-        parts = self._parts
-        widths = [TOKENS[part][0] if part in TOKENS else 1 for part in parts]
-        shape = "".join(map(_accepted, parts))
         guards = [f"NOT {self.is_absent_sql(text)}"]
-        if self.format.isalnum() and not {"MMM", "a"} & set(parts):
-            guards.append(f"octet_length({text}) <= {sum(widths)}")
-            text = f"lpad({text}, {sum(widths)}, '0')"
-        guards.append(f"{text} rlike " + literal(rf"\A{shape}\z"))
-
-        found = {part: f"substr({text}, {sum(widths[:i]) + 1}, {widths[i]})" for i, part in enumerate(parts)}
-        value = f"try_cast({self._iso_sql(found)} AS timestamp_ntz)"
-        if "DDD" in found:
-            leap_day = f"try_cast(concat({self._year_sql(found)}, '-02-29') AS date)"
-            guards.append(f"({found['DDD']} != '366' OR {leap_day} IS NOT NULL)")
-            value += f" + make_dt_interval(int({found['DDD']}) - 1)"
+        if self.format.isalnum() and not {"MMM", "a"} & set(self._parts):
+            guards.append(f"octet_length({text}) <= {len(self.format)}")
+            text = f"lpad({text}, {len(self.format)}, '0')"
+        guards.append(f"{text} rlike " + literal(rf"\A{''.join(map(_accepted, self._parts))}\z"))
+
+        value = f"try_cast({self._iso_sql(text)} AS timestamp_ntz)"
+        if "DDD" in self._parts:
+            day = self._pick_sql(text, "DDD")
+            guards.append(f"({day} != '366' OR isnotnull(try_cast({self._year_sql(text)} || '-02-29' AS date)))")
+            value += f" + make_dt_interval(int({day}) - 1)"
         return f"if({' AND '.join(guards)}, {value}, NULL)"
 
-    def _year_sql(self, found: dict[str, str]) -> str:
-        if "yy" in found:
-            return f"string({self.first_year} + pmod(int({found['yy']}) - {self.first_year}, 100))"
-        return found.get("yyyy", "'1900'")
-
-    def _iso_sql(self, found: dict[str, str]) -> str:
-        month, hour = found.get("MM", "'01'"), found.get("HH", "'00'")
-        if "MMM" in found:
-            month = f"string(find_in_set(upper({found['MMM']}), '{','.join(MONTHS)}'))"
-        if "hh" in found:
-            afternoon = f"if(upper({found['a']}) = 'PM', 12, 0)" if "a" in found else "0"
-            hour = f"string(int({found['hh']}) % 12 + {afternoon})"
-        pieces = [self._year_sql(found), "'-'", month, "'-'", found.get("dd", "'01'")]
-        if found.keys() & {"HH", "hh", "mm", "ss", "SS", "SSSSSS"}:
-            pieces += ["' '", hour, "':'", found.get("mm", "'00'"), "':'", found.get("ss", "'00'")]
-        if fraction := found.get("SSSSSS") or found.get("SS"):
-            pieces += ["'.'", fraction]
-        return f"concat({', '.join(pieces)})"
+    def _iso_sql(self, text: str) -> str:
+        """SQL that puts well-shaped text into ISO order, computing the parts that cannot just be moved."""
+        computed = {}
+        if "yy" in self._parts:
+            computed["yyyy"] = self._year_sql(text)
+        if "MMM" in self._parts:
+            computed["MM"] = f"string(find_in_set(upper({self._pick_sql(text, 'MMM')}), '{','.join(MONTHS)}'))"
+        if "hh" in self._parts:
+            afternoon = f"if(upper({self._pick_sql(text, 'a')}) = 'PM', 12, 0)"
+            computed["HH"] = f"string(int({self._pick_sql(text, 'hh')}) % 12 + {afternoon})"
+
+        iso = ["yyyy", "-", "MM", "-", "dd"]
+        if set(self._parts) & {"HH", "hh", "mm", "ss", "SS", "SSSSSS"}:
+            iso += [" ", "HH", ":", "mm", ":", "ss", ".", "SS" if "SS" in self._parts else "SSSSSS"]
+        pieces = []
+        for is_computed, run in groupby(iso, computed.__contains__):
+            pieces.append(computed[next(run)] if is_computed else self._pick_sql(text, *run))
+        return " || ".join(pieces)
+
+    def _year_sql(self, text: str) -> str:
+        if "yy" not in self._parts:
+            return self._pick_sql(text, "yyyy")
+        return f"string({self.first_year} + pmod(int({self._pick_sql(text, 'yy')}) - {self.first_year}, 100))"
+
+    def _pick_sql(self, text: str, *wanted: str) -> str:
+        """SQL for the ``wanted`` tokens of well-shaped text, and literal characters, in the order given."""
+        parts = self._parts
+        widths = [TOKENS[part][0] if part in TOKENS else 1 for part in parts]
+        places = {token: parts.index(token) for token in wanted if token in TOKENS and token in parts}
+        if len(wanted) == len(places) == 1:
+            (place,) = places.values()
+            return f"substr({text}, {sum(widths[:place]) + 1}, {widths[place]})"
+        template = "".join(f"${places[part] + 1}" if part in places else _UNSTATED.get(part, part) for part in wanted)
+        groups = "".join(f"(.{{{width}}})" for width in widths)
+        return f"regexp_replace({text}, '{groups}', {literal(template)})" if places else literal(template)
 
 
 def format_seconds(timestamp: Column, date_pattern: str = "yyyy-MM-dd") -> Column:

@@ -67,6 +67,12 @@ def feed_schemas(feed: Feed) -> FeedSchemas:
     )
 
 
+def read_typed(lake: Lake, feed: Feed) -> DataFrame:
+    """A feed's typed table, which is empty until something has been loaded."""
+    table = lake.table(feed.table)
+    return table.read() if table.exists() else lake.spark.createDataFrame([], feed_schemas(feed).typed)
+
+
 def text_view(lake: Lake, feed: Feed, table: str) -> DataFrame:
     """A feed's part of ``STAGING``, ``REJECTS`` or ``DUMP``, in the columns of :func:`feed_schemas`."""
     schemas = feed_schemas(feed)
@@ -88,13 +94,12 @@ def validated(records: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 
 
 def write_staging(lake: Lake, records: DataFrame, feeds: Sequence[Feed]) -> Batch:
-    """Stage records as text by feed and business date. They are published run by run.
+    """Stage records, which lie by partition already, as text by feed and date. They are published run by run.
 
     Each is stored with its ``errors``, whether it is ``valid``, and its ``total``. Reconciliation then reads
-    two narrow columns, and only records that will be published are ever converted. This is the one shuffle
-    of a load's text; it keeps each site together, so the typed tables are written straight from these files.
+    two narrow columns, and only records that will be published are ever converted.
     """
-    rows = _staging_rows(records, feeds).hint("rebalance", *FEED_SITE_DATE)
+    rows = _staging_rows(records, feeds)
     return lake.table(STAGING).write(rows, FEED_DATE, keys=[*FEED_DATE, "proc_instance_id"], clustered=True)
 
 
@@ -117,10 +122,11 @@ def write_rejects(lake: Lake, staged: DataFrame, feeds: Sequence[Feed], clustere
     return lake.table(REJECTS).write(with_slot(rows, feeds), FEED_DATE, keys=keys, clustered=clustered)
 
 
-def typed_rows(staged: DataFrame, feed: Feed, load_time: Column, *more: str) -> DataFrame:
-    """A feed's valid ``staged`` records in the columns of its typed table, and any ``more``."""
+def typed_rows(staged: DataFrame, feed: Feed, load_time: Column) -> DataFrame:
+    """A feed's valid ``staged`` records in the schema of its typed table."""
+    schema = feed_schemas(feed).typed
     own = staged.where(is_feed([feed]) & F.col("valid")).withColumn(_LOAD_TIME.name, load_time)
-    return to_typed(own, feed, after=[*_extra_lineage(feed), *(field.name for field in [*_LINEAGE, _LOAD_TIME]), *more])
+    return to_typed(own, feed, after=schema.names[len(feed.fields) :]).to(schema)
 
 
 def write_typed(lake: Lake, feed: Feed, rows: DataFrame, clustered: bool = False) -> Batch:

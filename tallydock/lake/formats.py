@@ -109,7 +109,7 @@ def _write_sequence_files(rows: DataFrame, folder: Folder, codec: str) -> None:
     partitions = Measured(rows.sparkSession.createDataFrame(layout), len(files))
 
     texts = rows.select(*SITE_DATE, F.to_json(F.struct(*rows.columns), _MICROSECONDS).alias("value"))
-    task = F.expr("int(end_file - 1 - pmod(xxhash64(value), files))")
+    task = F.expr("int(end_file - 1 - pmod(xxhash64(value, spark_partition_id()), files))")
     placed = join_lookup(texts, partitions, SITE_DATE).repartitionById(max(sum(files), 1), task)
     placed.select("value").rdd.map(lambda row: (None, row[0])).saveAsNewAPIHadoopFile(
         folder.path,

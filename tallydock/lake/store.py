@@ -14,7 +14,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tallydock.functions.sql import literal
+from tallydock.functions.sql import literal, lookup
 from tallydock.operators.joins import join_lookup
 from tallydock.runtime.concurrency import writing_many_files
 from tallydock.runtime.folders import Folder
@@ -66,7 +66,7 @@ class Batch:
         """
         if partitions is None:
             partitions = self.rows.select(*self.keys).distinct()
-        return _change(self.name, self.keys, partitions, self.batch_id)
+        return _change(partitions, self.keys, literal(self.name), literal(self.batch_id))
 
 
 class BatchSeries:
@@ -194,7 +194,7 @@ class Table(BatchSeries):
 
     def dropping(self, partitions: DataFrame) -> DataFrame:
         """The change that takes ``partitions`` out of the table."""
-        return _change(self.name, self.latest().keys, partitions, None)
+        return _change(partitions, self.latest().keys, literal(self.name), "string(NULL)")
 
     def retired_files(self) -> DataFrame:
         """The ``path`` of each data file without a published row, for storage housekeeping.
@@ -235,10 +235,18 @@ class Lake:
         return table
 
 
-def _change(table: str, keys: Sequence[str], partitions: DataFrame, holder: str | None) -> DataFrame:
+def replacing_by_feed(batches: Mapping[str, Batch], partitions: DataFrame) -> list[DataFrame]:
+    """:meth:`Batch.replacing` for the batches of many feeds, without a scan of ``partitions`` for each."""
+    changes = []
+    for keys in dict.fromkeys(batch.keys for batch in batches.values()):
+        alike = {feed_id: batch for feed_id, batch in batches.items() if batch.keys == keys}
+        table = lookup("feed_id", {feed_id: batch.name for feed_id, batch in alike.items()}, "string")
+        holder = lookup("feed_id", {feed_id: batch.batch_id for feed_id, batch in alike.items()}, "string")
+        changes.append(_change(partitions.where(f"{table} IS NOT NULL"), keys, table, holder))
+    return changes
+
+
+def _change(partitions: DataFrame, keys: Sequence[str], table_sql: str, holder_sql: str) -> DataFrame:
     """Rows for the publications journal: the batch that holds each partition from now on, or none."""
-    return partitions.selectExpr(
-        f"{literal(table)} AS table_name",
-        f"array({', '.join(f'string(`{name}`)' for name in keys)}) AS key",
-        f"{literal(holder) if holder else 'string(NULL)'} AS holder",
-    )
+    key = f"array({', '.join(f'string(`{name}`)' for name in keys)})"
+    return partitions.selectExpr(f"{table_sql} AS table_name", f"{key} AS key", f"{holder_sql} AS holder")

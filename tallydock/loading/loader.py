@@ -6,7 +6,7 @@ depend on the number of files. A load that fails a check is a row in a table, no
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 
@@ -17,7 +17,7 @@ from tallydock.catalog import Feed, is_feed
 from tallydock.columns import FEED_SITE_DATE, RUN
 from tallydock.lake import feed_tables
 from tallydock.lake.runs import FILE_LOAD_STAGES, PREPARE, RECONCILE, STANDARDIZE, Attempt, RunLog, as_runs
-from tallydock.lake.store import Batch, Lake, WriteMismatch
+from tallydock.lake.store import Batch, Lake, WriteMismatch, replacing_by_feed
 from tallydock.loading.options import DEFAULT_OPTIONS, LoadOptions
 from tallydock.loading.restart import Work, remaining_work
 from tallydock.operators.joins import join_lookup
@@ -26,7 +26,7 @@ from tallydock.operators.running import line_block
 from tallydock.runtime.concurrency import concurrently
 from tallydock.runtime.scratch import Measured, materialize
 from tallydock.sources.landing import Landing, delivery_run_id
-from tallydock.sources.reader import Reader
+from tallydock.sources.reader import Prepared, Reader
 
 
 @dataclass(frozen=True)
@@ -72,8 +72,11 @@ class _Job:
 
     def run(self) -> Loaded:
         loads, staged = self._through_staging()
+
+        # Once the loads are logged as being in this stage, a restart begins here.
+        self.attempt.enter(STANDARDIZE)
+        _, verdicts = self._side_by_side(partial(self.attempt.record, loads), partial(self._judge, loads, staged))
         self._announce()
-        verdicts = self._judge(loads, staged)
         typed, rejects = self._standardize(staged, verdicts)
 
         self.attempt.enter(RECONCILE)
@@ -81,23 +84,27 @@ class _Job:
         self._publish(typed, rejects, verdicts.frame.where("decides"))
         return Loaded(self.lake, self.attempt.record(verdicts.frame), staged)
 
+    def _side_by_side(self, *actions: Callable) -> list:
+        return concurrently(self.lake.spark, actions)
+
     def _announce(self) -> None:
         if self.options.on_stage:
             self.options.on_stage(self.attempt.stage)
 
     def _through_staging(self) -> tuple[DataFrame, DataFrame]:
-        """The resumed and the fresh loads with their staged records, logged so that a restart begins here."""
+        """The resumed and the fresh loads, and their staged records."""
         loads, staged = [], []
         if self.work.resumed is not None:
             loads.append(self._reopened(self.work.resumed))
             staged.append(self._staged_earlier(self.work.resumed))
-        if self.work.fresh is not None:
-            self.attempt.record(reduce(DataFrame.union, loads, as_runs(self.work.fresh.loads)))
-            fresh_loads, fresh_records = self._prepare_and_stage(self.work.fresh)
-            loads.append(fresh_loads)
-            staged.append(fresh_records)
-        self.attempt.enter(STANDARDIZE)
-        return as_runs(self.attempt.record(reduce(DataFrame.union, loads))), reduce(DataFrame.unionByName, staged)
+        if fresh := self.work.fresh:
+            claimed = reduce(DataFrame.union, loads, as_runs(fresh.loads))
+            _, prepared = self._side_by_side(partial(self.attempt.record, claimed), partial(self._prepare, fresh))
+            self.attempt.next_stage()
+            staged.append(self._stage(fresh, prepared))
+            reached = F.expr(f"if(outcome IS NULL, {STANDARDIZE}, {PREPARE})")
+            loads.append(as_runs(prepared.loads.withColumn("last_stage", reached)))
+        return reduce(DataFrame.union, loads), reduce(DataFrame.unionByName, staged)
 
     def _reopened(self, runs: DataFrame) -> DataFrame:
         """Resumed runs keep what preparation found, and gain the waivers of this attempt."""
@@ -114,20 +121,19 @@ class _Job:
         owned = staging.withColumn("delivery_run", delivery_run_id())
         return join_lookup(owned, wanted, wanted.frame.columns, "left_semi", line_block()).drop("delivery_run")
 
-    def _prepare_and_stage(self, landing: Landing) -> tuple[DataFrame, DataFrame]:
+    def _prepare(self, landing: Landing) -> Prepared:
         for feed in landing.table_feeds:
             feed.check()
-        prepared = self.reader.prepare(landing)
+        return self.reader.prepare(landing)
 
-        self.attempt.next_stage()
+    def _stage(self, landing: Landing, prepared: Prepared) -> DataFrame:
         writes = [partial(feed_tables.write_staging, self.lake, prepared.records, landing.table_feeds)]
         if prepared.may_dump:
             writes.append(partial(feed_tables.write_dump, self.lake, prepared.dumped))
-        staging, *dump = concurrently(self.lake.spark, writes)
+        staging, *dump = self._side_by_side(*writes)
         runs = landing.with_child_runs(prepared.loads)
         self.lake.publish(*(batch.replacing(runs) for batch in (staging, *dump)))
-        refused_in = F.when(F.col("outcome").isNotNull(), PREPARE)
-        return as_runs(prepared.loads.withColumn("last_stage", refused_in)), staging.rows
+        return staging.rows
 
     def _judge(self, loads: DataFrame, staged: DataFrame) -> Measured:
         """Settle every load, and mark as ``decides`` those that determine what their partition holds.
@@ -150,7 +156,7 @@ class _Job:
         return materialize(runs.join(newest, [*FEED_SITE_DATE], "left").withColumn("decides", decides).drop("newest"))
 
     def _standardize(self, staged: DataFrame, verdicts: Measured) -> tuple[dict[Feed, Batch], Batch]:
-        """Write, side by side, each feed's typed rows and the rejects of all."""
+        """Write, side by side, the rejects of all feeds and the typed rows of each, the widest first."""
 
         def records_of(which: str) -> DataFrame:
             return join_lookup(staged, verdicts.where(which).select(RUN), [RUN], "left_semi", line_block())
@@ -159,18 +165,19 @@ class _Job:
             rows = feed_tables.typed_rows(accepted, feed, self.attempt.started_at)
             return feed_tables.write_typed(self.lake, feed, rows, clustered)
 
+        feeds = sorted(self.landing.table_feeds, key=lambda feed: len(feed.fields), reverse=True)
         # A broadcast join leaves the records as they lie in staging: by date and site.
-        feeds, clustered = self.landing.table_feeds, verdicts.is_small
+        clustered = verdicts.is_small
         accepted = records_of("decides AND outcome = 'ok'")
         write_rejects = partial(feed_tables.write_rejects, self.lake, records_of("decides"), feeds, clustered)
-        rejects, *typed = concurrently(self.lake.spark, [write_rejects, *(partial(write_typed, f) for f in feeds)])
+        rejects, *typed = self._side_by_side(write_rejects, *(partial(write_typed, feed) for feed in feeds))
         return dict(zip(feeds, typed)), rejects
 
     def _publish(self, typed: Mapping[Feed, Batch], rejects: Batch, deciding: DataFrame) -> None:
         """A deciding load that failed has no typed rows, so publishing it empties its partition."""
         if self.options.verify and typed:
             _verify_counts(typed, deciding.where("outcome = 'ok'"))
-        changes = [batch.replacing(deciding.where(is_feed([feed]))) for feed, batch in typed.items()]
+        changes = replacing_by_feed({feed.feed_id: batch for feed, batch in typed.items()}, deciding)
         self.lake.publish(rejects.replacing(feed_tables.with_slot(deciding, list(typed))), *changes)
 
 

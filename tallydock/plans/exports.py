@@ -8,19 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallydock.columns import ROW_ORIGIN, SITE_DATE
 from tallydock.lake.extracts import Extracts
+from tallydock.lake.feed_tables import read_typed
 from tallydock.lake.store import Lake
 from tallydock.loading.loader import load
 from tallydock.loading.options import DEFAULT_OPTIONS, LoadOptions
 from tallydock.operators import history
 from tallydock.operators.joins import join_lookup
 from tallydock.operators.masking import SCOPES, Protection
-from tallydock.plans.ledger import LEDGER
+from tallydock.plans.ledger import LEDGER, MAIN_COLUMNS
 from tallydock.sources.flat_files import FlatFileReader
 from tallydock.sources.landing import EVERYTHING, Selection, open_feed
 from tallydock.sources.tables import Tables, read_table
 
-LEDGER_EXTRACT = ("posting_id", "account_no", "amount", "currency", "value_ts", "narrative")
-
 
 def export_delimited_extract(
     spark: SparkSession,
@@ -29,7 +28,7 @@ def export_delimited_extract(
     lake: Lake | None = None,
     table: str = LEDGER,
     condition: str = "to_date(value_ts) = biz_dt",
-    columns: Sequence[str] = LEDGER_EXTRACT,
+    columns: Sequence[str] = MAIN_COLUMNS,
     total: str | None = "amount",
 ) -> DataFrame:
     """Export the rows of a table that meet a SQL ``condition``: by default, postings valued on their own date.
@@ -40,10 +39,7 @@ def export_delimited_extract(
     """
     rows = selection.apply(read_table(spark, tables, table)).where(condition)
     extracts = Extracts(lake or Lake(spark), table)
-    expected = None
-    if selection.site_id and selection.biz_dt:
-        expected = spark.sql("SELECT ? AS site_id, ? AS biz_dt", [selection.site_id, selection.biz_dt])
-    controls = extracts.write(rows, columns, total, expected)
+    controls = extracts.write(rows, columns, total, expected=selection.as_row(spark))
     records = rows.select(*SITE_DATE, extracts.dialect.record(rows, columns).alias("record"))
     return join_lookup(records, controls, SITE_DATE)
 
@@ -69,7 +65,7 @@ def landing_to_masked_export(
 
     listed = Protection.of(read_table(spark, tables, "field_policies"), feed.source_system, feed.table)
     protection = listed.for_columns_of([field.name for field in feed.fields])
-    current = history.only_runs(loaded.lake.table(feed.table).read(), latest)
+    current = history.only_runs(read_typed(loaded.lake, feed), latest)
     rows = protection.mask(current.select(*ROW_ORIGIN, *(field.column for field in feed.fields)))
     total = feed.total_field.column if feed.total_field and protection.is_clear(feed.total_field.column) else None
     Extracts(loaded.lake, f"{feed.table}_{scope}").write(rows, rows.columns[len(ROW_ORIGIN) :], total, expected=latest)

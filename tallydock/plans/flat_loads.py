@@ -201,4 +201,5 @@ def _per_file(loaded: Loaded) -> DataFrame:
 
 def _typed_table(landing: Landing, loaded: Loaded, *lineage: str) -> DataFrame:
     (feed,) = landing.feeds
-    return loaded.lake.table(feed.table).read().select(*ROW_ORIGIN, *(field.column for field in feed.fields), *lineage)
+    rows = feed_tables.read_typed(loaded.lake, feed)
+    return rows.select(*ROW_ORIGIN, *(field.column for field in feed.fields), *lineage)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallydock.catalog import FLAT_LAYOUTS, Feed, per_feed
 from tallydock.columns import FEED_SITE_DATE, LOAD_IDENTITY, SITE_DATE
 from tallydock.hooks import document_hooks
+from tallydock.lake.feed_tables import read_typed
 from tallydock.lake.runs import FILE_LOAD_STAGES, STOPPED, RunLog, as_runs
 from tallydock.lake.store import Lake
 from tallydock.loading.loader import load
@@ -104,7 +105,7 @@ def _run_document_hook(landing: Landing, feed: Feed, lake: Lake) -> int | None:
     own = landing.only(lambda other: other is feed)
     loaded = own.loads.select(*FEED_SITE_DATE).distinct()
     try:
-        typed = join_lookup(lake.table(feed.table).read(), materialize(loaded), SITE_DATE, "left_semi")
+        typed = join_lookup(read_typed(lake, feed), materialize(loaded), SITE_DATE, "left_semi")
         documents = attachments.with_content(attachments.routed_references(typed, feed), own.files)
         return document_hooks[feed.document_hook](documents, feed, lake).count()
     except Exception as error:

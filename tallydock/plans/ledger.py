@@ -15,6 +15,7 @@ from tallydock.sources.tables import Tables, read_table
 
 LEDGER = "ledger_postings"
 LEDGER_SOURCE = "GLX"
+MAIN_COLUMNS = ("posting_id", "account_no", "amount", "currency", "value_ts", "narrative")
 AMOUNT_TOTAL_TYPE = "decimal(38,3)"
 
 

@@ -10,21 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock.catalog import Feed, Field, listed_sites
-from tallydock.columns import LOAD_IDENTITY, SITE_DATE, SITE_DATE_RUN
+from tallydock.columns import LOAD_IDENTITY, RUN, SITE_DATE, SITE_DATE_RUN
 from tallydock.functions.dates import DateRule
 from tallydock.functions.numbers import sum_or_zero
-from tallydock.functions.text import replace_unsupported
 from tallydock.lake import feed_tables
-from tallydock.lake.runs import WAREHOUSE_STAGES, RunLog
+from tallydock.lake.snapshots import SnapshotPublisher
 from tallydock.lake.store import Batch, Lake, WriteMismatch
 from tallydock.operators import history
 from tallydock.operators.joins import join_lookup
 from tallydock.operators.reconcile import exceeds_threshold
 from tallydock.operators.standardize import to_typed
-from tallydock.plans.ledger import AMOUNT_TOTAL_TYPE, LEDGER, LEDGER_SOURCE
+from tallydock.plans.ledger import AMOUNT_TOTAL_TYPE, LEDGER, LEDGER_SOURCE, MAIN_COLUMNS
 from tallydock.runtime.concurrency import concurrently
 from tallydock.runtime.scratch import materialize
 from tallydock.sources.flat_files import well_formed_records
+from tallydock.sources.jdbc import Database
 from tallydock.sources.landing import EVERYTHING, Selection, open_feed, read_feed
 from tallydock.sources.tables import Tables, read_table
 
@@ -56,79 +56,25 @@ def publish_warehouse_snapshot(
     selection: Selection = EVERYTHING,
     lake: Lake | None = None,
     policy: str = "PREVIOUS",
+    database: Database | None = None,
 ) -> DataFrame:
-    """Publish each site's current ledger with :func:`publish_snapshot`, and show the main columns of the target.
+    """Publish each site's current snapshot of a feed, by default the ledger, and show what the target holds.
 
-    The date is that of ``selection`` or, by default, the site's current business date.
+    The date is that of ``selection`` or else the site's current business date. ``policy`` says what to do
+    if that date is empty; see :class:`tallydock.lake.snapshots.SnapshotPublisher`.
     """
     feed = read_feed(spark, tables, selection.feed_id or LEDGER)
-    calendar = read_table(spark, tables, "business_calendar").where(
-        (F.col("src_sys_cd") == (feed.source_system or LEDGER_SOURCE)) & (F.col("freq_cd") == feed.frequency)
-    )
-    requested = F.lit(selection.biz_dt) if selection.biz_dt else F.col("curr_biz_dt")
-    requests = selection.apply(calendar).select("site_id", requested.alias("requested_dt")).dropna()
-    source, run_log = read_table(spark, tables, feed.table), read_table(spark, tables, "run_log")
-    target = publish_snapshot(feed, source, run_log, requests, policy, lake or Lake(spark))
-    shown = ("posting_id", "account_no", "amount", "currency", "value_ts", "narrative")
-    fields = shown if feed.feed_id == LEDGER else [field.column for field in feed.fields]
-    return target.select(*SITE_DATE, "source_biz_dt", *fields, "proc_instance_id", "proc_instance_id_2", "proc_ts_2")
+    requests = selection.as_row(spark)
+    if requests is None:
+        own_rows = (F.col("src_sys_cd") == (feed.source_system or LEDGER_SOURCE)) & (F.col("freq_cd") == feed.frequency)
+        calendar = selection.apply(read_table(spark, tables, "business_calendar")).where(own_rows)
+        requests = calendar.select("site_id", F.coalesce(F.lit(selection.biz_dt), "curr_biz_dt")).dropna()
 
-
-def publish_snapshot(
-    feed: Feed, source: DataFrame, run_log: DataFrame, requests: DataFrame, policy: str, lake: Lake
-) -> DataFrame:
-    """Replace the warehouse table of each requested site by a snapshot of ``source``, and return the target.
-
-    A date's snapshot is the rows of its last successful run. ``policy`` says what to do if that of the
-    ``requested_dt`` is empty; rows of an earlier date are relabelled, and keep theirs as ``source_biz_dt``.
-    Open text loses the characters that the warehouse cannot store. A site is switched over only if the
-    count and total of what was written equal the snapshot's; every site's run is logged.
-    """
-    if policy not in history.EMPTY_DATE_ACTIONS:
-        raise ValueError(f"unknown empty-date policy: {policy}")
-    total = sum_or_zero(feed.total_field.column if feed.total_field else F.lit(0))
-    with RunLog(lake).attempt(WAREHOUSE_STAGES) as attempt:
-        successes = run_log.where((F.col("feed_id") == feed.feed_id) & (F.col("status") == "S"))
-        last = F.max(F.struct("started_at", "proc_instance_id"))["proc_instance_id"].alias("proc_instance_id")
-        snapshots = history.run_totals(source, total.alias("total")).join(
-            successes.groupBy(*SITE_DATE).agg(last), [*SITE_DATE_RUN]
-        )
-        plan = materialize(history.resolve_dates(requests.withColumn("policy", F.lit(policy)), snapshots))
-
-        attempt.next_stage()
-        chosen = plan.where("action = 'load'").select(
-            "site_id", "source.biz_dt", "source.proc_instance_id", "requested_dt"
-        )
-        relabelled = {
-            "biz_dt": F.col("requested_dt"),
-            "source_biz_dt": F.col("biz_dt"),
-            "proc_instance_id_2": attempt.run_id("site_id"),
-            "proc_ts_2": attempt.started_at,
-        }
-        cleaned = {field.column: replace_unsupported(field.column) for field in feed.fields if field.data_type == "O"}
-        snapshot = join_lookup(source, chosen, SITE_DATE_RUN).withColumns(relabelled | cleaned).drop("requested_dt")
-
-        attempt.next_stage()
-        target = lake.table(f"warehouse.{feed.table}")
-        batch = target.write(snapshot, ["site_id"])
-
-        attempt.next_stage()
-        written = batch.rows.groupBy("site_id").agg(F.count(F.lit(1)).alias("loaded_rows"), total.alias("loaded_total"))
-        outcome = """CASE WHEN action = 'fail' THEN 'no_rows' WHEN NOT source.row_count <=> loaded_rows THEN 'count'
-                          WHEN NOT source.total <=> loaded_total THEN 'total' ELSE 'ok' END"""
-        run = {
-            "proc_instance_id": attempt.run_id("site_id"),
-            "feed_id": F.lit(target.name),
-            "src_sys_cd": F.lit(feed.source_system).cast("string"),
-            "biz_dt": F.col("requested_dt"),
-            "outcome": F.expr(outcome),
-            "rows_input": F.col("source.row_count"),
-            "declared_total": F.col("source.total"),
-        }
-        runs = materialize(plan.frame.join(written, "site_id", "left").withColumns(run)).frame
-        lake.publish(batch.replacing(runs.where("outcome = 'ok' AND action != 'skip'")))
-        attempt.record(runs)
-    return target.read()
+    publisher = SnapshotPublisher(lake or Lake(spark), feed, policy, database)
+    source, run_log = read_table(spark, tables, feed.table), read_table(spark, tables, "run_log")
+    target = publisher.publish(source, run_log, requests.toDF("site_id", "requested_dt"))
+    fields = MAIN_COLUMNS if feed.feed_id == LEDGER else [field.column for field in feed.fields]
+    return target.select(*SITE_DATE, "source_biz_dt", *fields, RUN, "proc_instance_id_2", "proc_ts_2")
 
 
 def reconcile_warehouse_load(spark: SparkSession, tables: Tables, lake: Lake | None = None) -> DataFrame:

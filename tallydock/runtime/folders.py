@@ -67,7 +67,7 @@ class Folder:
         if file_system.exists(path) or not file_system.mkdirs(path):
             raise FileExistsError(self.path)
         file_system.deleteOnExit(path)
-        return self
+        return Folder(self.spark, file_system.makeQualified(path).toString())
 
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

@@ -6,11 +6,14 @@ from collections.abc import Iterable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallydock.catalog import FLAT_LAYOUTS, Feed, is_feed
+from tallydock.functions.sql import with_computed
 from tallydock.lake.feed_tables import as_records
 from tallydock.lake.runs import as_runs
 from tallydock.runtime.concurrency import concurrently
+from tallydock.runtime.scratch import materialize
 from tallydock.sources.bundles import BundleReader
 from tallydock.sources.charset_files import CharsetReader
 from tallydock.sources.flat_files import FlatFileReader
@@ -39,9 +42,11 @@ class AnyLayoutReader(Reader):
     def prepare(self, landing: Landing) -> Prepared:
         parts = concurrently(landing.spark, [partial(reader.prepare, own) for reader, own in _by_reader(landing)])
         dumps = [part.dumped for part in parts if part.may_dump]
+        records = _union(as_records(part.records) for part in parts)
         return Prepared(
-            loads=_union(as_runs(part.loads) for part in parts),
-            records=_union(as_records(part.records) for part in parts),
+            loads=materialize(_union(as_runs(part.loads) for part in parts).hint("rebalance")).frame,
+            # Keeps the optimizer from copying the validation of all feeds into every reader's branch.
+            records=with_computed(records, "line_count", F.col("line_count")),
             dumped=_union(dumps) if dumps else None,
             may_dump=bool(dumps),
         )
@@ -50,7 +55,7 @@ class AnyLayoutReader(Reader):
         return _union(
             as_runs(reader.judge(own, loads.where(is_feed(own.feeds)), staged.where(is_feed(own.table_feeds))))
             for reader, own in _by_reader(landing)
-        )
+        ).hint("rebalance")
 
 
 def reader_for(feed: Feed) -> type[Reader] | None:

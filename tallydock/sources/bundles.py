@@ -19,7 +19,7 @@ from tallydock.runtime.scratch import materialize
 from tallydock.sources.archives import Unpacked
 from tallydock.sources.landing import Landing, child_run_id
 from tallydock.sources.openers import tar_chunks
-from tallydock.sources.reader import Prepared, Reader
+from tallydock.sources.reader import Prepared, Reader, by_partition
 
 # The labels of the lines of a manifest.
 MANIFEST_LABELS = {"data_file": "Data-File", "digest": "MD5-Digest", "size": "File-Size", "count": "Record-Count"}
@@ -47,7 +47,7 @@ class BundleReader(Reader):
 
         lines = lines_of(to_children(unpacked.lines(), landing), loads.where("outcome IS NULL").select("file_id"))
         record = {"cells": cut_cells(restore_spaces_sql("line"), landing.children), "proc_instance_id": child_run_id()}
-        return Prepared(loads.frame, lines.withColumns(record))
+        return Prepared(loads.frame, by_partition(lines).withColumns(record))
 
     def judge(self, landing: Landing, loads: DataFrame, staged: DataFrame) -> DataFrame:
         child_runs = landing.with_child_runs(loads).where("bundle_run IS NOT NULL").drop("declared_rows")

@@ -20,7 +20,7 @@ from tallydock.runtime.scratch import materialize
 from tallydock.sources.archives import Unpacked
 from tallydock.sources.landing import Landing
 from tallydock.sources.openers import byte_chunks
-from tallydock.sources.reader import Prepared, Reader
+from tallydock.sources.reader import Prepared, Reader, by_partition
 
 # The charset that each site's systems write. Other sites write UTF-8.
 SITE_CHARSETS = {"CN": "GB2312", "HK": "Big5", "JP": "Shift_JIS", "KR": "ISO-2022-KR", "TH": "TIS-620"}
@@ -44,7 +44,7 @@ class CharsetReader(Reader):
 
         outcome = F.expr("CASE WHEN NOT readable THEN 'unreadable' WHEN NOT well_formed THEN 'shape' END AS outcome")
         loads = materialize(repair.with_shape(repair.outline.frame).select(*landing.load_columns(), "load_id", outcome))
-        records = repair.records(*LOAD_IDENTITY, loads=loads.frame.where("outcome IS NULL"))
+        records = by_partition(repair.records(*LOAD_IDENTITY, loads=loads.frame.where("outcome IS NULL")))
 
         charset = F.coalesce(F.expr(lookup("site_id", dict(self.charsets), "string")), F.lit("UTF-8"))
         cut = with_computed(records, "raw_cells", cut_cells("record", feeds))

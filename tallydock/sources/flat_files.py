@@ -18,7 +18,7 @@ from tallydock.operators.reconcile import apply_checks, reconcile_declared, unde
 from tallydock.operators.repair import Repair, repair_files
 from tallydock.runtime.scratch import Measured, materialize
 from tallydock.sources.landing import Landing
-from tallydock.sources.reader import Prepared, Reader
+from tallydock.sources.reader import Prepared, Reader, by_partition
 
 HISTORY_FREQUENCY = "H"
 
@@ -48,7 +48,8 @@ class FlatFileReader(Reader):
         )
         loads = materialize(verdicts, dumped="count_if(is_dumped)")
 
-        records = with_cells(repair.records(*LOAD_IDENTITY, loads=loads.frame.where("outcome IS NULL")), landing)
+        texts = repair.records(*LOAD_IDENTITY, loads=loads.frame.where("outcome IS NULL"))
+        records = with_cells(by_partition(texts), landing)
         dumped = body_lines(landing.lines, _files_of(repair.outline, loads.where("is_dumped")), *LOAD_IDENTITY)
         return Prepared(loads.frame, records, _as_dump(dumped), may_dump=loads.figures["dumped"] > 0)
 
@@ -76,7 +77,7 @@ class SkippingReader(Reader):
 
         body = body_lines(landing.lines, _files_of(outline, loads.where("outcome IS NULL")), *LOAD_IDENTITY)
         fits = is_whole("line", landing.feeds)
-        records = with_cells(body.where(fits).withColumnRenamed("line", "record"), landing)
+        records = with_cells(by_partition(body.where(fits)).withColumnRenamed("line", "record"), landing)
         return Prepared(loads.frame, records, _as_dump(body.where(~fits)), may_dump=True)
 
     def judge(self, landing: Landing, loads: DataFrame, staged: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from tallydock.operators.headers import below_header, find_headers
 from tallydock.operators.outline import lines_of
 from tallydock.runtime.scratch import materialize
 from tallydock.sources.landing import Landing
-from tallydock.sources.reader import Prepared, Reader
+from tallydock.sources.reader import Prepared, Reader, by_partition
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
@@ -49,11 +49,11 @@ class HeaderCsvReader(Reader):
         )
         aligned = "zip_with(positions, numeric, (at, is_number) -> if(is_number, replace(cells[at], ','), cells[at]))"
         records = (
-            _with_cells(below_header(landing.lines, mapped), "line")
+            _with_cells(by_partition(below_header(landing.lines, mapped)), "line")
             .where("size(cells) > array_max(positions)")
             .withColumn("numeric", numeric)
         )
-        return Prepared(loads.frame, with_computed(records, "cells", F.expr(aligned)))
+        return Prepared(loads.frame, records.withColumn("cells", F.expr(aligned)))
 
 
 def _with_cells(lines: DataFrame, text: str) -> DataFrame:

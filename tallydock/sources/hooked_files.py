@@ -18,7 +18,7 @@ from tallydock.operators.running import line_block
 from tallydock.runtime.scratch import materialize
 from tallydock.sources import flat_files
 from tallydock.sources.landing import Landing
-from tallydock.sources.reader import Prepared
+from tallydock.sources.reader import Prepared, by_partition
 
 
 class HookedReader(flat_files.FlatFileReader):
@@ -45,5 +45,5 @@ class HookedReader(flat_files.FlatFileReader):
         checked = apply_checks(undecided(described, feeds), failures)
         loads = materialize(checked.select(*flat_files.verdict_columns(landing, "coalesce(records, 0)")))
         accepted = loads.where("outcome IS NULL").select("load_id")
-        kept = join_lookup(records, accepted, ["load_id"], "left_semi", line_block())
+        kept = by_partition(join_lookup(records, accepted, ["load_id"], "left_semi", line_block()))
         return Prepared(loads.frame, flat_files.with_cells(kept.withColumnRenamed("line", "record"), landing))

@@ -35,6 +35,12 @@ class Selection:
                 rows = rows.where(F.col(name) == getattr(self, name))
         return rows
 
+    def as_row(self, spark: SparkSession) -> DataFrame | None:
+        """The ``site_id`` and ``biz_dt``, if both are selected."""
+        if self.site_id is None or self.biz_dt is None:
+            return None
+        return spark.sql("SELECT ? AS site_id, ? AS biz_dt", [self.site_id, self.biz_dt])
+
 
 EVERYTHING = Selection()
 

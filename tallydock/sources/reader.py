@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tallydock.columns import FEED_SITE_DATE
 from tallydock.operators.reconcile import with_figures
 from tallydock.sources.landing import Landing
 
@@ -15,10 +16,13 @@ from tallydock.sources.landing import Landing
 class Prepared:
     """The result of reading a landing area.
 
-    ``loads`` has one row per load, with an ``outcome`` if it was refused. ``records`` holds the records
-    of the others: the load's identity, ``file_id``, ``line_no`` and ``cells``, and optionally
-    ``member``, ``line_count``, ``delimited`` and the ``unreadable`` fields. ``dumped`` holds lines that
-    are no records, as ``dump_record``; unless ``may_dump``, it is known to be empty.
+    Attributes:
+        loads: One row per load, with an ``outcome`` if it was refused.
+        records: The records of the other loads, gathered :func:`by_partition`: the load's identity,
+            ``file_id``, ``line_no`` and ``cells``, and optionally ``member``, ``line_count``, ``delimited``
+            and the ``unreadable`` fields.
+        dumped: Lines that are no records, as ``dump_record``.
+        may_dump: False if ``dumped`` is known to be empty.
     """
 
     loads: DataFrame
@@ -37,3 +41,12 @@ class Reader(ABC):
     def judge(self, landing: Landing, loads: DataFrame, staged: DataFrame) -> DataFrame:
         """Add figures to the undecided loads, and an ``outcome`` to those that fail."""
         return with_figures(loads, staged, landing.feeds)
+
+
+def by_partition(rows: DataFrame) -> DataFrame:
+    """Gather rows by feed, site and date into tasks of even size; a heavy partition gets many.
+
+    This is the one shuffle of a load's text: the staging and typed tables are written without another.
+    Readers do it before they cut cells, while a record is still one compact string.
+    """
+    return rows.hint("rebalance", *FEED_SITE_DATE)

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from tallydock.catalog import Feed, Rule, is_feed, per_feed
 from tallydock.columns import LOAD_IDENTITY
 from tallydock.functions.dates import DateRule
-from tallydock.functions.sql import choose, let, literal, with_computed
+from tallydock.functions.sql import choose, let, literal
 from tallydock.functions.text import trim_sql
 from tallydock.operators.headers import YEAR_POSITION, below_header, find_headers, shares_a_column
 from tallydock.runtime.scratch import materialize
 from tallydock.sources.containers import unpack
 from tallydock.sources.landing import Landing
-from tallydock.sources.reader import Prepared, Reader
+from tallydock.sources.reader import Prepared, Reader, by_partition
 from tallydock.sources.xlsx import ROW_SCHEMA, sheet_rows
 
 # What people type into a number cell that has no value, in lower case.
@@ -51,7 +51,7 @@ class WorkbookReader(Reader):
         loads = materialize(laid_out.withColumn("outcome", F.coalesce("problem", refusal)))
 
         accepted = loads.where("outcome IS NULL").select("file_id", *LOAD_IDENTITY, "header_no", "layouts")
-        return Prepared(loads.frame, _records(below_header(rows.drop("feed_id"), accepted), feeds))
+        return Prepared(loads.frame, by_partition(_records(below_header(rows.drop("feed_id"), accepted), feeds)))
 
     def _with_layouts(self, files: DataFrame, rows: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
         """Add each file's ``header_no`` and ``layouts``. Without a header row, column A is the first field."""
@@ -80,7 +80,7 @@ def _records(rows: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
         .selectExpr(*LOAD_IDENTITY, "file_id", "line_no", "cells", "date_cells", "inline(layouts)")
         .withColumn("rules", rule_numbers)
     )
-    return with_computed(laid_out, "cells", F.expr(f"zip_with(positions, rules, (at, rule) -> string({cell}))"))
+    return laid_out.withColumn("cells", F.expr(f"zip_with(positions, rules, (at, rule) -> string({cell}))"))
 
 
 def _cell_sql(rule: Rule | None) -> str:

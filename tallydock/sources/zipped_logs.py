@@ -7,12 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallydock.functions.sql import with_computed
 from tallydock.operators.logs import ENTRY_START, join_entries, opens_entry, whole_matches
 from tallydock.sources.archives import Unpacked
 from tallydock.sources.landing import Landing
 from tallydock.sources.openers import zip_chunks
-from tallydock.sources.reader import Prepared, Reader
+from tallydock.sources.reader import Prepared, Reader, by_partition
 
 
 @dataclass(frozen=True)
@@ -25,7 +24,7 @@ class ZippedLogReader(Reader):
         unpacked = Unpacked(landing.deliveries.frame.select(*landing.load_columns(), "content"), zip_chunks)
         loads = unpacked.files().withColumn("outcome", F.when(~F.col("readable"), "unreadable"))
         entries = join_entries(unpacked.lines(), ["file_id", "member"], self.entry_start)
-        return Prepared(loads, with_computed(entries, "cells", whole_matches(F.col("entry"), landing.feeds)))
+        return Prepared(loads, by_partition(entries).withColumn("cells", whole_matches(F.col("entry"), landing.feeds)))
 
 
 def archive_inventory(files: DataFrame, entry_start: str = ENTRY_START) -> DataFrame:

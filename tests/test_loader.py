@@ -13,9 +13,10 @@ from tallydock.loading.loader import load
 from tallydock.loading.options import LoadOptions
 from tallydock.loading.restart import RunInProgress
 from tallydock.plans import reports
-from tallydock.plans.flat_loads import StoppedOnRequest, stop_after_staging
+from tallydock.plans.flat_loads import StoppedOnRequest, restart_stopped_ingest, stop_after_staging
 from tallydock.plans.landing_area import load_landing
 from tallydock.sources.flat_files import FlatFileReader, SkippingReader
+from tallydock.sources.landing import Selection
 from tests.helpers import DAY, Sent, assert_same_rows, frame, landing_of, rows_of
 
 BALANCES = Feed(
@@ -137,6 +138,21 @@ def test_a_failure_before_publishing_shows_nothing_and_doubles_nothing(spark, la
     assert loaded.staged().count() == 2
 
 
+def test_a_verdict_stands_unless_a_control_file_was_missing(spark, lake):
+    listed = replace(HISTORY, control="C", control_line=(Field("Base File"), *HISTORY.trailer[1:]))
+    files = [Sent(1, "balances", ["1|10.239"], name="A.dat"), Sent(2, "balances", ["2|1"], name="b.dat")]
+    early = Sent(4, "balances", ["b.dat|9|1"], folder="control")
+    load(landing_of(spark, [listed], [*files, early]), FlatFileReader(), lake)
+
+    late = Sent(3, "balances", [" a.DAT |1|10.23", "a.dat|7|7", "b.dat|1|1"], folder="control")
+    runs = load(landing_of(spark, [listed], [*files, early, late]), FlatFileReader(), lake).runs
+    assert_same_rows(runs.select("file_id", "outcome"), [(1, "ok"), (2, "count")])
+
+
+def test_a_feed_without_files_has_an_empty_table(spark, sample):
+    assert restart_stopped_ingest(spark, sample, Selection(site_id="nowhere")).isEmpty()
+
+
 def test_a_run_in_progress_blocks_even_a_forced_one(spark, lake):
     landing, log = landing_of(spark, [HISTORY], [sent(1, ["1|1"], "T|1|1")]), RunLog(lake)
     with log.attempt(FILE_LOAD_STAGES) as killed:

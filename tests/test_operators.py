@@ -2,17 +2,21 @@
 
 import random
 from datetime import date, datetime, timedelta
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallydock.catalog import Feed, Field
+from tallydock.columns import SITE_DATE_RUN
 from tallydock.lake.runs import RunLog
+from tallydock.lake.snapshots import SnapshotPublisher
 from tallydock.operators import attachments, history, retention
 from tallydock.operators.joins import join_lookup, stamp
 from tallydock.operators.running import in_range_blocks, with_preceding
-from tallydock.plans import calendars, governance, recovery, registry, warehouse, web_logs
+from tallydock.plans import calendars, exports, governance, maintenance, recovery, registry, web_logs
 from tallydock.runtime.scratch import BROADCAST_ROWS, Measured
+from tallydock.sources.landing import Selection
 from tests.helpers import DAY, assert_same_rows, frame, rows_of
 
 
@@ -80,11 +84,16 @@ def test_each_empty_date_policy_treats_the_target_its_own_way(spark, lake):
     run_log = frame(spark, "run_log", [run])
     requests = frame(spark, "site_id string, requested_dt date", [("SG", fifth)])
 
+    copied = []
+    database = SimpleNamespace(replace=lambda table, rows: copied.append((table, rows.count())))
+
     def publish(policy):
-        return rows_of(warehouse.publish_snapshot(feed, source, run_log, requests, policy, lake), "note", "biz_dt")
+        target = SnapshotPublisher(lake, feed, policy, database).publish(source, run_log, requests)
+        return rows_of(target, "note", "biz_dt")
 
     assert publish("PREVIOUS") == publish("SKIP") == publish("FAIL") == [("a ", fifth)]
     assert publish("NORMAL") == []
+    assert copied == [("f_SG", 1), ("f_SG", 0)]
     assert_same_rows(RunLog(lake).runs().select("status", "last_stage"), [("S", 334)] * 3 + [("F", 334)])
 
 
@@ -165,6 +174,21 @@ def test_dependency_chains_of_any_length_and_with_loops(spark):
     assert_same_rows(recovery.dependents(frame(spark, "feeds", ring)), expected)
 
 
+def test_a_selected_site_and_date_get_an_extract_even_without_rows(spark, lake):
+    tables = {"ledger_postings": frame(spark, "ledger_postings", [{"site_id": "SG", "biz_dt": DAY}])}
+    assert exports.export_delimited_extract(spark, tables, Selection(site_id="SG", biz_dt=DAY), lake).isEmpty()
+    assert rows_of(lake.table("ledger_postings.control").read(), "value") == [("20240310|SG|0|0.000",)]
+
+
+def test_runs_can_be_compacted_into_another_table(spark, lake):
+    rows = [(1, "SG", DAY, "1"), (1, "SG", DAY, "2"), (2, "MY", DAY, "1")]
+    schema = "n int, site_id string, biz_dt date, proc_instance_id string"
+    source, target = lake.store("source", frame(spark, schema, rows), SITE_DATE_RUN), lake.table("target")
+    maintenance.compact_runs(lake, source, target, drop_sources=False)
+    assert_same_rows(source.read(), rows)
+    assert_same_rows(target.read(), [(1, "SG", DAY, "2.c")] * 2)
+
+
 def test_an_hourly_run_needs_an_hour(spark):
     with pytest.raises(ValueError, match="hour"):
         web_logs.ingest_hourly_web_logs(spark, {}, "SG", DAY)

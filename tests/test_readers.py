@@ -14,6 +14,7 @@ from tallydock.catalog import Feed, Field
 from tallydock.loading.loader import load
 from tallydock.loading.options import LoadOptions
 from tallydock.plans.attachments import index_documents
+from tallydock.plans.flat_loads import StoppedOnRequest, stop_after_staging
 from tallydock.sources import openers
 from tallydock.sources.bundles import BundleReader
 from tallydock.sources.charset_files import CharsetReader
@@ -178,7 +179,9 @@ def test_a_bundle_loads_all_children_or_none(spark, lake):
         ]
 
     landing = landing_of(spark, [parent], files, [pages, hits])
-    runs = load(landing, BundleReader(), lake, LoadOptions(waive=["digest"])).runs
+    with pytest.raises(StoppedOnRequest):
+        load(landing, BundleReader(), lake, LoadOptions(waive=["digest"], on_stage=stop_after_staging))
+    runs = load(landing, BundleReader(), lake, LoadOptions(verify=True)).runs
     outcomes = [(99, "absent"), *((number, case[2]) for number, case in enumerate(cases))]
     assert_same_rows(runs.select("file_id", "outcome"), outcomes * 3)
     assert_same_rows(runs.where("feed_id = 'pack' AND size(waived) > 0").select("file_id", "waived"), [(0, ["digest"])])
