@@ -1,3 +1,5 @@
+import sys
+
 from tallydock.cli import main
 
-main()
+sys.exit(main())

@@ -47,6 +47,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("tables", help="the folder of the input tables")
         command.add_argument("--drop-folder", help="take the landed files from here instead of from the tables")
+        command.add_argument("--fail-on", metavar="SQL", help="exit with 1 if a row of the result meets this")
         command.add_argument("--show", type=int, default=20, metavar="N", help="rows of the result to print")
         for parameter, hint in _settings(job).items():
             _add_options(command, parameter, hint)
@@ -71,9 +72,12 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return arguments.job(spark, tables, **values)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run a job, print the start of its result, and return the exit code."""
     arguments = build_parser().parse_args(argv)
-    run(build_session(), arguments).show(arguments.show, truncate=60)
+    result = run(build_session(), arguments)
+    result.show(arguments.show, truncate=60)
+    return 1 if arguments.fail_on and not result.where(arguments.fail_on).isEmpty() else 0
 
 
 def _settings(job: Callable) -> dict[str, type]:

@@ -56,20 +56,21 @@ class SnapshotPublisher:
         """
         with RunLog(self.lake).attempt(WAREHOUSE_STAGES) as attempt:
             resolved = resolve_dates(requests.withColumn("policy", F.lit(self.policy)), self._dates(source, run_log))
-            plan = materialize(resolved.withColumns(self._run_columns(attempt)))
+            plan = materialize(resolved.select("site_id", "requested_dt", "action", "source.*"), "biz_dt")
+            started = plan.frame.withColumns(self._run_columns(attempt))
 
             attempt.next_stage()
-            chosen = plan.where("action = 'load'").select("site_id", "source.*", "requested_dt")
+            chosen = plan.where("action = 'load'").select(*SITE_DATE_RUN, "requested_dt")
             snapshot = join_lookup(source, chosen, SITE_DATE_RUN)
             rows = self._for_warehouse(snapshot, attempt)
 
             attempt.next_stage()
             _, batch = concurrently(
-                self.lake.spark, [lambda: attempt.record(plan.frame), lambda: self.target.write(rows, ["site_id"])]
+                self.lake.spark, [lambda: attempt.record(started), lambda: self.target.write(rows, ["site_id"])]
             )
 
             attempt.next_stage()
-            compared = plan.frame.join(self._figures(snapshot, "rows_input", "declared_total"), "site_id", "left")
+            compared = started.join(self._figures(snapshot, "rows_input", "declared_total"), "site_id", "left")
             compared = compared.join(self._figures(batch.rows, "loaded_rows", "loaded_total"), "site_id", "left")
             runs = materialize(compared.withColumn("outcome", F.expr(_OUTCOME))).frame
             switched = runs.where("outcome = 'ok' AND action != 'skip'").select("site_id")

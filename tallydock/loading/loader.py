@@ -75,7 +75,8 @@ class _Job:
 
         # Once the loads are logged as being in this stage, a restart begins here.
         self.attempt.enter(STANDARDIZE)
-        _, verdicts = self._side_by_side(partial(self.attempt.record, loads), partial(self._judge, loads, staged))
+        log_staged = partial(self.attempt.record, self.landing.with_child_runs(loads))
+        _, verdicts = self._side_by_side(log_staged, partial(self._judge, loads, staged))
         self._announce()
         typed, rejects = self._standardize(staged, verdicts)
 
@@ -116,7 +117,7 @@ class _Job:
         return as_runs(runs.withColumns(reopened).drop("outcome", "error_txt"))
 
     def _staged_earlier(self, runs: DataFrame) -> DataFrame:
-        wanted = materialize(runs.select("biz_dt", F.col(RUN).alias("delivery_run")))
+        wanted = materialize(runs.select("biz_dt", F.col(RUN).alias("delivery_run")), "biz_dt")
         staging = self.lake.table(feed_tables.STAGING).read().where(is_feed(self.landing.table_feeds))
         owned = staging.withColumn("delivery_run", delivery_run_id())
         return join_lookup(owned, wanted, wanted.frame.columns, "left_semi", line_block()).drop("delivery_run")

@@ -12,7 +12,7 @@ from tallydock.columns import FEED_SITE_DATE, RUN
 from tallydock.lake.runs import STANDARDIZE, STOPPED, RunLog
 from tallydock.loading.options import LoadOptions
 from tallydock.operators.reconcile import OK
-from tallydock.runtime.scratch import materialize
+from tallydock.runtime.scratch import Measured, materialize
 from tallydock.sources.landing import Landing
 
 
@@ -41,16 +41,23 @@ def remaining_work(landing: Landing, log: RunLog, options: LoadOptions) -> Work:
         return Work(landing)
     partitions = landing.loads.select(*FEED_SITE_DATE).distinct()
     history = materialize(log.runs().join(partitions, [*FEED_SITE_DATE], "left_semi")).frame
+    files = landing.deliveries.frame.selectExpr(RUN, "load_id", "file_id AS delivered_id")
     decided = materialize(
-        landing.loads.select(RUN).join(history, RUN, "left").withColumn("action", _action(landing, options)),
+        files.join(history, RUN, "left").withColumn("action", _action(landing, options)),
         running=f"max(if(status = 'I', {RUN}, NULL))",
-        fresh="count_if(action = 'start')",
         resumed="count_if(action = 'resume')",
+        fresh="count_if(action = 'start')",
+        first_fresh="min(if(action = 'start', delivered_id, NULL))",
+        last_fresh="max(if(action = 'start', delivered_id, NULL))",
     )
-    if decided.figures["running"] and not options.take_over:
-        raise RunInProgress(f"run {decided.figures['running']} is still in progress")
-    fresh = replace(landing, skipped=decided.frame.where("action != 'start'")) if decided.figures["fresh"] else None
-    resumed = decided.frame.where("action = 'resume'") if decided.figures["resumed"] else None
+    figures = decided.figures
+    if figures["running"] and not options.take_over:
+        raise RunInProgress(f"run {figures['running']} is still in progress")
+
+    to_start = decided.frame.where("action = 'start'").selectExpr("delivered_id AS file_id")
+    chosen = Measured(to_start, figures["fresh"], ranges={"file_id": (figures["first_fresh"], figures["last_fresh"])})
+    fresh = replace(landing, chosen=chosen) if figures["fresh"] else None
+    resumed = decided.frame.where("action = 'resume' AND delivered_id = load_id") if figures["resumed"] else None
     return Work(fresh, resumed, history)
 
 

@@ -20,8 +20,14 @@ def join_lookup(
     A lookup of proven small size is broadcast. Otherwise the join is salted: rows are divided by
     ``spread`` (by default a hash of the whole row), and each lookup row is repeated for just the
     salts that its key really has. ``how`` is inner, left, left_semi or left_anti.
+
+    Where unmatched rows are dropped, the known ranges of the lookup's keys are pushed down to the scan of
+    ``rows``, so that a small load does not read the whole history.
     """
     keys = list(keys)
+    if how in ("inner", "left_semi"):
+        for key in lookup.ranges.keys() & keys:
+            rows = rows.where(F.col(key).between(*lookup.ranges[key]))
     if lookup.is_small:
         return rows.join(F.broadcast(lookup.frame), keys, how)
     if spread is None:

@@ -49,6 +49,7 @@ def outline_files(files: Measured, lines: DataFrame, feeds: Sequence[Feed]) -> M
     )
     return materialize(
         outline,
+        "file_id",
         last_position="max(body_last + shift)",
         last_quoted_position="max(if(odd_quotes, body_last + shift, NULL))",
     )

@@ -53,9 +53,9 @@ def ingest_landing_area(
     runs = load_landing(landing, lake or Lake(spark), options)
     loaded = runs.where("outcome = 'ok'").groupBy("feed_id").agg(F.sum("loaded_rows").alias("loaded_rows"))
     listed = [
-        {"feed_id": feed.feed_id, "job": job_name(feed), "files": files}
+        {"feed_id": feed.feed_id, "job": job_name(feed), "files": stock.files}
         for feed in landing.feeds
-        if (files := landing.file_counts[feed.feed_id]["data"])
+        if (stock := landing.stock.get((feed.feed_id, "data")))
     ]
     schema = pa.schema({"feed_id": pa.string(), "job": pa.string(), "files": pa.int64()})
     return spark.createDataFrame(pa.Table.from_pylist(listed, schema)).join(loaded, "feed_id", "left").fillna(0)

@@ -24,11 +24,19 @@ BROADCAST_BYTES = 32 * 1024 * 1024
 
 @dataclass(frozen=True)
 class Measured:
-    """A DataFrame with upper bounds on its size, and the figures taken while it was written."""
+    """A DataFrame with proven bounds.
+
+    Attributes:
+        rows: It has at most this many rows.
+        stored_bytes: They take at most this much when stored; 0 if they are narrow and were only counted.
+        ranges: The least and the greatest value that some columns can have.
+        figures: Other aggregates that were taken while it was written.
+    """
 
     frame: DataFrame
     rows: int
     stored_bytes: int = 0
+    ranges: Mapping[str, tuple[Any, Any]] = field(default_factory=dict)
     figures: Mapping[str, Any] = field(default_factory=dict)
 
     @property
@@ -55,14 +63,21 @@ def scratch_folder(spark: SparkSession) -> Folder:
     return (Folder(spark, _checkpoint_root(spark)) / f"tallydock-{uuid.uuid4().hex}").create_temporary()
 
 
-def materialize(frame: DataFrame, **figures: str) -> Measured:
-    """Write ``frame`` to scratch space and read it back, taking the SQL aggregates ``figures`` on the way."""
+def materialize(frame: DataFrame, *ranged: str, **figures: str) -> Measured:
+    """Write ``frame`` to scratch space and read it back.
+
+    On the way it is counted, the ranges of the ``ranged`` columns are noted, and the SQL aggregates ``figures``
+    are taken.
+    """
     spark = frame.sparkSession
     folder = scratch_folder(spark) / "rows"
+    ends = {f"{end}_{name}": f"{end}({name})" for name in ranged for end in ("min", "max")}
     observation = Observation()
-    frame.observe(observation, *named(rows="count(1)", **figures)).write.parquet(folder.path)
+    frame.observe(observation, *named(rows="count(1)", **ends, **figures)).write.parquet(folder.path)
     observed = observation.get
-    return Measured(spark.read.schema(frame.schema).parquet(folder.path), observed["rows"], folder.size(), observed)
+    ranges = {name: (observed[f"min_{name}"], observed[f"max_{name}"]) for name in ranged}
+    stored = spark.read.schema(frame.schema).parquet(folder.path)
+    return Measured(stored, observed["rows"], folder.size(), ranges, observed)
 
 
 def _checkpoint_root(spark: SparkSession) -> str:

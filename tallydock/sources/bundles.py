@@ -50,7 +50,7 @@ class BundleReader(Reader):
         return Prepared(loads.frame, by_partition(lines).withColumns(record))
 
     def judge(self, landing: Landing, loads: DataFrame, staged: DataFrame) -> DataFrame:
-        child_runs = landing.with_child_runs(loads).where("bundle_run IS NOT NULL").drop("declared_rows")
+        child_runs = landing.with_child_runs(loads).where("bundle_run IS NOT NULL")
         children = with_figures(child_runs, staged, landing.children)
         main = [main_child(own) for bundle in landing.feeds if (own := landing.children_of(bundle))]
         too_dirty = exceeds_threshold(F.col("rejected_rows"), F.col("rows_input"), feed_threshold(landing.children))

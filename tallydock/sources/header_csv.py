@@ -29,7 +29,8 @@ class HeaderCsvReader(Reader):
 
     def prepare(self, landing: Landing) -> Prepared:
         files = landing.deliveries
-        starts = landing.lines.groupBy("file_id").agg(F.min("line_no").alias("first_no"))
+        own_lines = lines_of(landing.lines, files.select("file_id"))
+        starts = own_lines.groupBy("file_id").agg(F.min("line_no").alias("first_no"))
         started = files.narrow(lambda rows: rows.select("file_id", "feed_id").join(starts, "file_id"))
         lines = lines_of(landing.lines, started)
         unmarked = f"if(line_no = first_no AND startswith(line, '{BYTE_ORDER_MARK}'), substr(line, 2), line)"
@@ -40,7 +41,7 @@ class HeaderCsvReader(Reader):
         headers = find_headers(_with_cells(candidates, unmarked), landing.feeds, title, by_alias_order=False)
 
         outcome = F.when(F.col("header_no").isNull(), "no_header").alias("outcome")
-        loads = materialize(landing.loads.join(headers, "file_id", "left").select("*", outcome))
+        loads = materialize(landing.loads.join(headers, "file_id", "left").select("*", outcome), "file_id")
         mapped = loads.select("file_id", *LOAD_IDENTITY, "header_no", F.expr("layouts[0].positions AS positions"))
         numeric = per_feed(
             landing.feeds,

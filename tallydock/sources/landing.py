@@ -6,19 +6,23 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property
-from typing import Any
+from itertools import product
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallydock.catalog import Feed, define_feeds, is_feed, per_feed, read_feeds
 from tallydock.columns import FEED_SITE_DATE, LOAD_IDENTITY
+from tallydock.functions.sql import named
 from tallydock.operators.outline import lines_of
 from tallydock.operators.reconcile import feed_waivers
 from tallydock.operators.replacements import Replacement, replace_in_lines
 from tallydock.runtime.scratch import Measured
 from tallydock.sources.tables import Tables, read_table
 
+_LOADED_FOLDERS = ("data", "control", "archive")
+
 
 @dataclass(frozen=True)
 class Selection:
@@ -45,42 +49,48 @@ class Selection:
 EVERYTHING = Selection()
 
 
+class Stock(NamedTuple):
+    """How many files a feed has in a folder, and the range of their ids."""
+
+    files: int
+    first_id: int
+    last_id: int
+
+
 @dataclass(frozen=True)
 class Landing:
     """Landed files and their lines, with the definitions of the feeds that sent them.
 
-    ``file_counts`` counts each feed's files by folder. ``children`` are the feeds that travel inside
-    bundles, and ``skipped`` lists the ``proc_instance_id`` of loads to leave alone.
+    Attributes:
+        stock: What there is of each feed and folder, documents aside.
+        children: The feeds that travel inside bundles.
+        chosen: If given, the ``file_id`` of the only deliveries to load.
     """
 
     feeds: tuple[Feed, ...]
     files: DataFrame
     lines: DataFrame
-    file_counts: Mapping[str, Mapping[str, int]]
+    stock: Mapping[tuple[str, str], Stock]
     children: tuple[Feed, ...] = ()
-    skipped: DataFrame | None = None
+    chosen: Measured | None = None
 
     @classmethod
-    def of(
-        cls, feeds: Iterable[Feed], files: DataFrame, lines: DataFrame, children: Iterable[Feed] = ()
-    ) -> Landing:
+    def of(cls, feeds: Iterable[Feed], files: DataFrame, lines: DataFrame, children: Iterable[Feed] = ()) -> Landing:
         """A landing area for definitions that are written in code."""
         feeds = tuple(feeds)
         files = files.where(is_feed(feeds))
-        counts = {row["feed_id"]: row["folders"].asDict() for row in _folder_counts(files).collect()}
-        return cls(feeds, files, lines, counts, tuple(children))
+        return cls(feeds, files, lines, _as_stock(_take_stock(files).collect()), tuple(children))
 
     @classmethod
     def from_catalog(
         cls, feeds: DataFrame, feed_fields: DataFrame, files: DataFrame, lines: DataFrame, wanted: Column | str
     ) -> Landing:
         """The part of a landing area that belongs to the ``wanted`` rows of the ``feeds`` table."""
-        rows = feeds.where(wanted).join(_folder_counts(files), "feed_id").toArrow().to_pylist()
-        defined = define_feeds(rows, feed_fields)
+        rows = feeds.where(wanted).join(_take_stock(files), "feed_id").toArrow().to_pylist()
+        defined = define_feeds(list({row["feed_id"]: row for row in rows}.values()), feed_fields)
         bundles = [feed.feed_id for feed in defined if feed.layout == "BUNDLE"]
         children = read_feeds(feeds.where(F.col("parent_feed_id").isin(bundles)), feed_fields) if bundles else []
-        counts = {row["feed_id"]: row["folders"] for row in rows}
-        return cls(tuple(defined), files.where(is_feed(defined)), lines, counts, tuple(children))
+        return cls(tuple(defined), files.where(is_feed(defined)), lines, _as_stock(rows), tuple(children))
 
     @property
     def spark(self) -> SparkSession:
@@ -111,13 +121,19 @@ class Landing:
 
     def with_replacements(self, replacements: Sequence[Replacement]) -> Landing:
         """The same files, with characters replaced in their lines before anything else reads them."""
-        files = self.files.where("folder IN ('data', 'control')").select("file_id", "feed_id", "site_id")
-        owned = lines_of(self.lines, Measured(files, self._count("data", "control")))
-        return replace(self, lines=replace_in_lines(owned, replacements).select(*self.lines.columns))
+        files = self.in_folder("data", "control").select("file_id", "feed_id", "site_id")
+        replaced = replace_in_lines(lines_of(self.lines, files), replacements)
+        return replace(self, lines=replaced.select(*self.lines.columns))
 
-    def in_folder(self, folder: str) -> Measured:
+    def in_folder(self, *folders: str) -> Measured:
         """The files in ``data``, ``control`` or ``archive``."""
-        return Measured(self.files.where(F.col("folder") == folder), self._count(folder))
+        stocks = [
+            self.stock[key] for key in product([feed.feed_id for feed in self.feeds], folders) if key in self.stock
+        ]
+        ids = [file_id for stock in stocks for file_id in (stock.first_id, stock.last_id)]
+        ranges = {"file_id": (min(ids, default=None), max(ids, default=None))}
+        files = self.files.where(F.col("folder").isin(*folders))
+        return Measured(files, sum(stock.files for stock in stocks), ranges=ranges)
 
     @cached_property
     def deliveries(self) -> Measured:
@@ -135,12 +151,12 @@ class Landing:
             grouped = _group_segments(files, is_feed(self.feeds, lambda feed: feed.segmented))
         else:
             grouped = files.selectExpr("*", "file_name AS delivery", "struct(arrived_at, file_id) AS last")
-        named = grouped.withColumns(
+        identified = grouped.withColumns(
             {"load_id": F.col("last.file_id"), "proc_instance_id": run_id("last.arrived_at", "last.file_id")}
-        )
-        if self.skipped is not None:
-            named = named.join(self.skipped.select("proc_instance_id"), "proc_instance_id", "left_anti")
-        return Measured(named.drop("last"), self._count("data", "control", "archive"))
+        ).drop("last")
+        if self.chosen is None:
+            return replace(self.in_folder(*_LOADED_FOLDERS), frame=identified)
+        return replace(self.chosen, frame=identified.join(self.chosen.broadcast_if_small(), "file_id", "left_semi"))
 
     @cached_property
     def loads(self) -> DataFrame:
@@ -161,16 +177,10 @@ class Landing:
         own = loads.withColumn("bundle_run", F.lit(None).cast("string"))
         if not self.children:
             return own
-        child_ids = per_feed(
-            self.feeds, lambda feed: [child.feed_id for child in self.children_of(feed)], "array<string>"
-        )
-        children = loads.withColumn("feed_id", F.explode(child_ids))
+        child_ids = {bundle: [child.feed_id for child in self.children_of(bundle)] for bundle in self.feeds}
+        children = loads.withColumn("feed_id", F.explode(per_feed(self.feeds, child_ids.get, "array<string>")))
         identity = {"bundle_run": F.col("proc_instance_id"), "proc_instance_id": child_run_id()}
-        return own.unionByName(children.withColumns(identity))
-
-    def _count(self, *folders: str) -> int:
-        counts = [self.file_counts.get(feed.feed_id, {}) for feed in self.feeds]
-        return sum(count.get(folder, 0) for count in counts for folder in folders)
+        return own.unionByName(children.withColumns(identity).drop("declared_rows"), allowMissingColumns=True)
 
 
 def open_landing(
@@ -243,7 +253,10 @@ def _group_segments(files: DataFrame, segmented: Column) -> DataFrame:
     return files.withColumn("delivery", delivery).withColumn("last", last)
 
 
-def _folder_counts(files: DataFrame) -> DataFrame:
-    folders = ("data", "control", "archive")
-    counts = ", ".join(f"count_if(folder = '{folder}') AS `{folder}`" for folder in folders)
-    return files.where(f"folder IN {folders}").groupBy("feed_id").agg(F.expr(f"struct({counts}) AS folders"))
+def _take_stock(files: DataFrame) -> DataFrame:
+    by_folder = files.where(f"folder IN {_LOADED_FOLDERS}").groupBy("feed_id", "folder")
+    return by_folder.agg(*named(files="count(1)", first_id="min(file_id)", last_id="max(file_id)"))
+
+
+def _as_stock(rows: Iterable[Mapping[str, Any]]) -> dict[tuple[str, str], Stock]:
+    return {(row["feed_id"], row["folder"]): Stock(*(row[name] for name in Stock._fields)) for row in rows}

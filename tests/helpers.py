@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections import Counter
+from contextlib import redirect_stdout
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
@@ -41,6 +42,12 @@ def assert_same_rows(actual, expected):
     assert (list(found - wanted)[:3], list(wanted - found)[:3]) == ([], [])
 
 
+def plan_of(result):
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def zipped(members):
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:

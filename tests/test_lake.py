@@ -13,7 +13,7 @@ from tallydock.lake.extracts import Extracts
 from tallydock.lake.formats import Storage, with_comments
 from tallydock.plans.maintenance import STORAGES
 from tallydock.sources.jdbc import Database
-from tests.helpers import DAY, assert_same_rows, frame, rows_of
+from tests.helpers import DAY, assert_same_rows, frame, plan_of, rows_of
 
 POSTINGS = "note string, amount decimal(18,8), at timestamp_ntz, site_id string, biz_dt date"
 
@@ -31,6 +31,7 @@ def test_only_published_partitions_are_visible(spark, lake):
     second = table.write(rows(("c", 4)), ["run"])
     lake.publish(second.replacing(), table.dropping(rows(("a/b", 0), ("c", 0))))
     assert_same_rows(table.read(), [("007.10", 1), ("c", 4)])
+    assert "dynamicpruning" in plan_of(table.read())
     retired = [path for (path,) in rows_of(table.retired_files())]
     assert len(retired) == 2 and all(first.batch_id in path and "007" not in path for path in retired)
 

@@ -1,18 +1,11 @@
 """The physical plans have the shape that large inputs need."""
 
 import re
-from contextlib import redirect_stdout
 from datetime import date
-from io import StringIO
 
 from tallydock.plans import flat_records, ledger, recovery, reports
 from tallydock.sources.landing import Selection
-
-
-def plan_of(result):
-    with redirect_stdout(StringIO()) as printed:
-        result.explain("formatted")
-    return printed.getvalue()
+from tests.helpers import plan_of
 
 
 def test_whole_lines_reach_validation_without_python_or_a_shuffle(spark, sample):
@@ -21,6 +14,11 @@ def test_whole_lines_reach_validation_without_python_or_a_shuffle(spark, sample)
     assert all("load_id" in keys for keys in re.findall(r"hashpartitioning\((.*?)\)", plan))
 
 
+def test_a_narrow_load_tells_the_scan_which_files_it_wants(spark, sample):
+    plan = plan_of(flat_records.standardize_numbers(spark, sample, Selection("gl_archive")))
+    assert re.search(r"landed_lines.*\nPushedFilters: .*GreaterThanOrEqual\(file_id.*LessThanOrEqual\(file_id", plan)
+
+
 def test_listing_files_reads_no_content_and_pushes_the_selection_down(spark, sample):
     plan = plan_of(flat_records.discover_files(spark, sample, Selection(site_id="SG", biz_dt=date(2024, 1, 31))))
     assert "content" not in plan
