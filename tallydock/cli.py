@@ -50,7 +50,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--fail-on", metavar="SQL", help="exit with 1 if a row of the result meets this")
         command.add_argument("--show", type=int, default=20, metavar="N", help="rows of the result to print")
         for parameter, hint in _settings(job).items():
-            _add_options(command, parameter, hint)
+            _add_options(command, parameter, hint, inspect.signature(job).parameters[parameter].default)
     return parser
 
 
@@ -85,7 +85,7 @@ def _settings(job: Callable) -> dict[str, type]:
     return {name: hints[name] for name in list(inspect.signature(job).parameters)[2:]}
 
 
-def _add_options(command: argparse.ArgumentParser, parameter: str, hint: type) -> None:
+def _add_options(command: argparse.ArgumentParser, parameter: str, hint: type, default: object) -> None:
     if parameter == "lake":
         command.add_argument("--lake", help="the lake's root folder; without it the job is a trial run")
     elif parameter == "selection":
@@ -101,4 +101,6 @@ def _add_options(command: argparse.ArgumentParser, parameter: str, hint: type) -
         command.add_argument("--verify", action="store_true", help="count the written rows before publishing")
     elif kind := next((kind for kind in (hint, *typing.get_args(hint)) if kind in _CONVERTERS), None):
         count = "+" if typing.get_origin(hint) is Sequence else None
-        command.add_argument(f"--{parameter.replace('_', '-')}", type=_CONVERTERS[kind], nargs=count)
+        # A default date suits the sample tables only, so a real run must give its own.
+        required = isinstance(default, date)
+        command.add_argument(f"--{parameter.replace('_', '-')}", type=_CONVERTERS[kind], nargs=count, required=required)

@@ -100,7 +100,7 @@ def write_staging(lake: Lake, records: DataFrame, feeds: Sequence[Feed]) -> Batc
     two narrow columns, and only records that will be published are ever converted.
     """
     rows = _staging_rows(records, feeds)
-    return lake.table(STAGING).write(rows, FEED_DATE, keys=[*FEED_DATE, "proc_instance_id"], clustered=True)
+    return lake.table(STAGING).write(rows, FEED_DATE, keys=LOAD_IDENTITY, clustered=True)
 
 
 def write_dump(lake: Lake, dumped: DataFrame) -> Batch:

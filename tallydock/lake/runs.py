@@ -68,6 +68,11 @@ def as_runs(runs: DataFrame) -> DataFrame:
     return runs.selectExpr(*[f"CAST({value} AS {RUN_COLUMNS[name]}) AS {name}" for name, value in values.items()])
 
 
+def current_time() -> Column:
+    """Now, in UTC like every time that the lake records."""
+    return F.expr(_timestamp_sql(_now()))
+
+
 class Attempt:
     """One execution of a job, which takes any number of runs through the same stages together."""
 
@@ -176,8 +181,7 @@ def _latest(entries: DataFrame, *keys: str) -> DataFrame:
 
 
 def _stopped(entries: DataFrame, reason: str) -> DataFrame:
-    ended_at = F.expr(_timestamp_sql(_now()))
-    failure = {"status": F.lit("F"), "outcome": F.lit(STOPPED), "error_txt": F.lit(reason), "ended_at": ended_at}
+    failure = {"status": F.lit("F"), "outcome": F.lit(STOPPED), "error_txt": F.lit(reason), "ended_at": current_time()}
     return entries.where("status = 'I'").withColumns(failure)
 
 

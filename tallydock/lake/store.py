@@ -26,7 +26,7 @@ from tallydock.functions.sql import literal, lookup
 from tallydock.operators.joins import join_lookup
 from tallydock.runtime.concurrency import writing_many_files
 from tallydock.runtime.folders import Folder
-from tallydock.runtime.scratch import Measured, scratch_folder
+from tallydock.runtime.scratch import PARQUET_OPTIONS, Measured, scratch_folder
 
 _RECEIPT = "_batch.json"
 
@@ -110,7 +110,7 @@ class BatchSeries:
         folder = self.folder / f"batch_id={number:010d}-{uuid.uuid4().hex[:12]}"
         written = Observation()
         counted = rows.observe(written, F.expr("count(1) AS row_count"))
-        counted.write.save(folder.path, file_format, partitionBy=list(partition_by))
+        counted.write.save(folder.path, file_format, partitionBy=list(partition_by), **PARQUET_OPTIONS)
         rows_to_date += written.get["row_count"]
         receipt = dict(zip(("partition_by", "keys", "file_format"), layout), schema=rows.schema.jsonValue())
         folder.write_text(_RECEIPT, json.dumps({**receipt, "rows_to_date": rows_to_date}))

@@ -55,6 +55,16 @@ def link_documents(named: DataFrame, documents: Measured) -> DataFrame:
     return linked.withColumn("found_in", F.coalesce("found_in", F.lit("missing")))
 
 
+def with_locations(typed: DataFrame, links: DataFrame, feed: Feed) -> DataFrame:
+    """Add to each record a ``<field>_location`` per file field, and the number of ``documents_found``."""
+    locations = [
+        F.max(F.when(F.col("fld_nm") == field.name, F.col("location"))).alias(f"{field.column}_location")
+        for field in file_fields(feed)
+    ]
+    per_record = links.groupBy("file_id", "line_no").agg(F.count("location").alias("documents_found"), *locations)
+    return typed.join(per_record, ["file_id", "line_no"], "left").fillna(0, ["documents_found"])
+
+
 def check_attachments(links: DataFrame, files: DataFrame, feed: Feed) -> DataFrame:
     """For each of ``files`` and each file field, whether enough of the named documents were found.
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallydock.catalog import Feed, per_feed
@@ -75,9 +75,7 @@ class Repair:
         repaired = (
             pieces.groupBy("load_id", "record_no", *kept)
             .agg(F.sort_array(F.collect_list(F.struct("position", "file_id", "line_no", "line"))).alias("pieces"))
-            .selectExpr(
-                "pieces[0].file_id", "pieces[0].line_no", *kept, "size(pieces)", "array_join(pieces.line, ' ')"
-            )
+            .selectExpr("pieces[0].file_id", "pieces[0].line_no", *kept, "size(pieces)", "array_join(pieces.line, ' ')")
         )
         return whole.selectExpr("file_id", "line_no", *kept, "1 AS line_count", "line AS record").union(repaired)
 
@@ -97,37 +95,39 @@ class Repair:
 
 def repair_files(lines: DataFrame, outline: Measured, feeds: Sequence[Feed]) -> Repair:
     """Work out which lines of the outlined files belong together."""
-    in_block = Window.partitionBy("load_id", BLOCK).orderBy("position")
-    regular = F.col("looks_whole") & (F.col("weight") == F.col("target"))
+    regular = F.expr("looks_whole AND weight = target")
     loose = (
         _weigh(lines, outline, feeds)
         .withColumn(BLOCK, line_block("position"))
-        .withColumn("settled", regular & F.lag(regular, 1, False).over(in_block))
+        .withColumn("settled", regular & F.lag(regular, 1, False).over(_in_block()))
         .where("NOT settled")
-        .drop("settled")
     )
-    last_line = F.struct("position", "weight")
-    if (outline.figures["last_position"] or 0) < running.BLOCK_LINES:
-        before = F.sum("weight").over(in_block.rowsBetween(Window.unboundedPreceding, 0)) - F.col("weight")
-        placed = loose.withColumns({"before": before, "previous": F.lag(last_line).over(in_block)})
-    else:
-        placed = with_preceding(
-            materialize(loose).frame,
-            ["load_id"],
-            ["position"],
-            sums={"before": F.col("weight")},
-            maxima={"previous": last_line},
-        )
-    numbered = placed.withColumns(
-        {
-            "record_no": F.expr("before div target"),
-            # A line that would pass for a record, but continues one.
-            "absorbed": F.expr("looks_whole AND (before % target > 0 OR previous.weight <=> 0)"),
-        }
-    ).drop(BLOCK, "before", "previous")
+    numbered = _with_weight_before(loose, outline.figures["last_position"] or 0).selectExpr(
+        f"* EXCEPT ({BLOCK}, settled, before, previous)",
+        "before div target AS record_no",
+        # A line that would pass for a record, but continues one.
+        "looks_whole AND (before % target > 0 OR previous.weight <=> 0) AS absorbed",
+    )
     return Repair(feeds, lines, outline, materialize(numbered, absorbed="count_if(absorbed)"))
 
 
+def _with_weight_before(loose: DataFrame, last_position: int) -> DataFrame:
+    """Add the weight of a load's earlier loose lines as ``before``, and the last of them as ``previous``.
+
+    If every load fits into one block, the window that found the loose lines does this without a shuffle.
+    """
+    weight, line = F.col("weight"), F.struct("position", "weight")
+    if last_position < running.BLOCK_LINES:
+        so_far = F.sum(weight).over(_in_block().rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        return loose.withColumns({"before": so_far - weight, "previous": F.lag(line).over(_in_block())})
+    stored = materialize(loose).frame
+    return with_preceding(stored, ["load_id"], ["position"], sums={"before": weight}, maxima={"previous": line})
+
+
+def _in_block() -> WindowSpec:
+    return Window.partitionBy("load_id", BLOCK).orderBy("position")
+
+
 def _weigh(lines: DataFrame, outline: Measured, feeds: Sequence[Feed]) -> DataFrame:
     """Body lines with their weights. Text is kept only where the line may be part of a longer record."""
 

@@ -15,6 +15,7 @@ from tallydock.catalog import Feed
 from tallydock.columns import LOAD_IDENTITY, SITE_DATE
 from tallydock.hooks import document_hooks
 from tallydock.lake import feed_tables
+from tallydock.lake.runs import current_time
 from tallydock.lake.store import Lake
 from tallydock.operators import attachments
 from tallydock.operators.attachments import DOCUMENT_KEY
@@ -43,7 +44,7 @@ class _Records:
         (feed,), repair = landing.feeds, repair_landing(landing)
         records = feed_tables.validated(with_cells(repair.records(*LOAD_IDENTITY), landing), [feed])
         files = repair.with_shape(repair.outline.frame).where("well_formed")
-        return cls(landing, feed, files, feed_tables.typed_rows(records, feed, F.localtimestamp()))
+        return cls(landing, feed, files, feed_tables.typed_rows(records, feed, current_time()))
 
 
 def ingest_attachments(
@@ -65,16 +66,10 @@ def ingest_attachments(
     )
     copies = lake.table(f"{feed.table}_documents").write(_contents(candidates, documents), SITE_DATE)
 
-    location = F.format_string("%s/site_id=%s/biz_dt=%s#%s", F.lit(copies.folder.path), *_as_text(DOCUMENT_KEY))
-    links = attachments.link_documents(named, documents.select("*", location.alias("location")))
-    locations = links.groupBy("file_id", "line_no").agg(
-        F.count("location").alias("documents_found"),
-        *[
-            F.max(F.when(F.col("fld_nm") == field.name, F.col("location"))).alias(f"{field.column}_location")
-            for field in attachments.file_fields(feed)
-        ],
-    )
-    linked = lake.table(f"{feed.table}_linked").write(typed.join(locations, ["file_id", "line_no"], "left"), SITE_DATE)
+    home = F.concat(F.lit(f"{copies.folder.path}/site_id="), "site_id", F.lit("/biz_dt="), "biz_dt")
+    location = F.concat_ws("#", home, "reference").alias("location")
+    links = attachments.link_documents(named, documents.select("*", location))
+    linked = lake.table(f"{feed.table}_linked").write(attachments.with_locations(typed, links, feed), SITE_DATE)
     partitions = records.landing.loads.select(*SITE_DATE)
     lake.publish(copies.replacing(partitions), linked.replacing(partitions))
     return links.select(
@@ -163,7 +158,3 @@ def _contents(candidates: DataFrame, chosen: Measured) -> DataFrame:
     """The ``chosen`` documents with the content of the candidate that each came from."""
     contents = candidates.select(F.col("file_id").alias("source_id"), "reference", "content")
     return contents.join(chosen.broadcast_if_small(), ["source_id", "reference"])
-
-
-def _as_text(names: tuple[str, ...]) -> list[Column]:
-    return [F.col(name).cast("string") for name in names]

@@ -82,9 +82,11 @@ def plan_table_purge(table: Table, feed_id: str, policies: DataFrame) -> DataFra
 
 
 def apply_purge(lake: Lake, table: Table, dropped: DataFrame) -> None:
-    """Drop every partition that agrees with a row of ``dropped``. No data file is read or written."""
-    keys = [key for key in table.latest().keys if key in dropped.columns]
-    lake.publish(table.dropping(table.partitions().frame.join(dropped, keys, "left_semi")))
+    """Drop every partition that agrees with a row of ``dropped``, whose columns are some of the table's keys.
+
+    No data file is read or written.
+    """
+    lake.publish(table.dropping(table.partitions().frame.join(dropped, dropped.columns, "left_semi")))
 
 
 def purge_curated_table(spark: SparkSession, tables: Tables, lake: Lake | None = None) -> DataFrame:
@@ -93,7 +95,7 @@ def purge_curated_table(spark: SparkSession, tables: Tables, lake: Lake | None =
     table = _stored_copy(lake, tables, f"{LEDGER}_by_date", SITE_DATE)
     before = table.read()
     plan = materialize(plan_table_purge(table, LEDGER, read_table(spark, tables, "retention_policies"))).frame
-    apply_purge(lake, table, plan.where("NOT kept"))
+    apply_purge(lake, table, plan.where("NOT kept").select(*SITE_DATE))
     after = table.read().selectExpr(*SITE_DATE, "false")
     both = before.selectExpr(*SITE_DATE, "true AS before").union(after)
     counts = both.groupBy(*SITE_DATE).agg(*named(rows_before="count_if(before)", rows_after="count_if(NOT before)"))
@@ -122,7 +124,7 @@ def plan_landing_purge(
 def plan_staging_purge(spark: SparkSession, tables: Tables, lake: Lake | None = None) -> DataFrame:
     """Decide which staged dates of every feed and site fall outside the generations to keep.
 
-    The dates to drop are written to the journal ``staging_purge``.
+    The dates to drop are written to the journal ``staging_purge``, ready for :func:`apply_purge`.
     """
     policies = retention.current_policies(read_table(spark, tables, "retention_policies"), "staging")
     plan = materialize(retention.keep_generations(_dates_through(spark, tables, STAGE), policies)).frame

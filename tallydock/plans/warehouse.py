@@ -14,6 +14,7 @@ from tallydock.columns import LOAD_IDENTITY, RUN, SITE_DATE, SITE_DATE_RUN
 from tallydock.functions.dates import DateRule
 from tallydock.functions.numbers import sum_or_zero
 from tallydock.lake import feed_tables
+from tallydock.lake.runs import current_time
 from tallydock.lake.snapshots import SnapshotPublisher
 from tallydock.lake.store import Batch, Lake, WriteMismatch
 from tallydock.operators import history
@@ -139,7 +140,7 @@ def publish_wide_table_slices(
     landing = open_feed(spark, tables, "risk_vector", selection)
     (feed,) = landing.feeds
     checked = feed_tables.validated(well_formed_records(landing, *LOAD_IDENTITY), [feed])
-    stamped = checked.where("valid").withColumn("proc_ts", F.localtimestamp())
+    stamped = checked.where("valid").withColumn("proc_ts", current_time())
     source = materialize(stamped, total="coalesce(sum(total), 0)")
     keys = [field for field in feed.fields if field.role == "PK"]
     total_rule = feed.total_field and feed.rule(feed.total_field)

@@ -21,6 +21,12 @@ from tallydock.runtime.folders import Folder
 BROADCAST_ROWS = 1_000_000
 BROADCAST_BYTES = 32 * 1024 * 1024
 
+# A row may hold a whole document or chunk of lines, so the size of a page is watched from its first row.
+PARQUET_OPTIONS = {"parquet.page.size.row.check.min": "1"}
+
+# Small row groups let many tasks read what one task has written.
+_SCRATCH_OPTIONS = {**PARQUET_OPTIONS, "parquet.block.size": str(8 * 1024 * 1024)}
+
 
 @dataclass(frozen=True)
 class Measured:
@@ -73,7 +79,8 @@ def materialize(frame: DataFrame, *ranged: str, **figures: str) -> Measured:
     folder = scratch_folder(spark) / "rows"
     ends = {f"{end}_{name}": f"{end}({name})" for name in ranged for end in ("min", "max")}
     observation = Observation()
-    frame.observe(observation, *named(rows="count(1)", **ends, **figures)).write.parquet(folder.path)
+    observed_rows = frame.observe(observation, *named(rows="count(1)", **ends, **figures))
+    observed_rows.write.options(**_SCRATCH_OPTIONS).parquet(folder.path)
     observed = observation.get
     ranges = {name: (observed[f"min_{name}"], observed[f"max_{name}"]) for name in ranged}
     stored = spark.read.schema(frame.schema).parquet(folder.path)

@@ -15,6 +15,7 @@ from tallydock.loading.restart import RunInProgress
 from tallydock.plans import reports
 from tallydock.plans.flat_loads import StoppedOnRequest, restart_stopped_ingest, stop_after_staging
 from tallydock.plans.landing_area import load_landing
+from tallydock.plans.maintenance import apply_purge
 from tallydock.sources.flat_files import FlatFileReader, SkippingReader
 from tallydock.sources.landing import Selection
 from tests.helpers import DAY, Sent, assert_same_rows, frame, landing_of, rows_of
@@ -108,6 +109,13 @@ def test_a_full_load_replaces_only_its_own_partition(spark, lake):
     assert accounts(lake) == [("CN", 1), ("HK", 1), ("ID", 1), ("SG", 2)]
     assert_same_rows(lake.table(feed_tables.REJECTS).read().select("site_id"), [("CN",), ("HK",), ("ID",)])
 
+    staging = lake.table(feed_tables.STAGING)
+    expired = frame(
+        spark, "feed_id string, site_id string, biz_dt date", [("balances", site, DAY) for site in sites[1:]]
+    )
+    apply_purge(lake, staging, expired)
+    assert set(rows_of(staging.read(), "site_id")) == {("SG",)}
+
 
 def test_a_stopped_load_resumes_and_can_be_forced(spark, lake):
     landing = landing_of(spark, [HISTORY], [sent(1, ["1|1", "1|1"], "T|2|2"), sent(2, ["2|1"], "T|5|1")])

@@ -15,6 +15,7 @@ from tallydock.functions.dates import DateRule, format_seconds
 from tallydock.functions.numbers import TOTAL_TYPE, NumberRule, cut_to_cents, round_half_up
 from tallydock.functions.text import column_name, parse_flag, replace_unsupported, trim
 from tallydock.operators import standardize
+from tallydock.operators.format_names import NAMED_FORMATS, with_date_patterns
 from tests.helpers import assert_same_rows, frame, rows_of
 from tests.model import values
 
@@ -123,6 +124,13 @@ def test_an_unknown_date_format_is_refused():
         DateRule("Q/CCYY")
 
 
+def test_named_formats_become_patterns_unless_kept_as_sent(spark):
+    assert all(DateRule(pattern) for pattern in NAMED_FORMATS.values())
+    fields = frame(spark, "fld_format string", [("CCYY-MM-DD",), ("DDMMYY",), ("Q/CCYY",), (None,)])
+    assert rows_of(with_date_patterns(fields)) == [("yyyy-MM-dd",), (None,), ("Q/CCYY",), (None,)]
+    assert rows_of(with_date_patterns(fields, kept_as_sent=[]))[1] == ("ddMMyy",)
+
+
 def test_a_time_that_the_session_zone_skips_survives(spark):
     parsed = F.expr(DateRule("yyyyMMddHHmmss").parse_sql("'20240310023000'"))
     assert spark.range(1).select(format_seconds(parsed, "dd-MMM-yyyy")).first()[0] == "10-Mar-2024 02:30:00"
