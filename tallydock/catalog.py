@@ -99,6 +99,7 @@ class Feed:
         segmented: A delivery comes as several files that end in ``_01``, ``_02`` and so on.
         load_type: FLL (full) and APD (delta) replace their site and date; HST and ADD add a run.
         error_threshold: The invalid records that a load may have: below 1 a share, else a number.
+        date_period: If given, such as month, the declared date need only lie in the business date's period.
         parent_id: The bundle that carries this feed, as the member ``file_name``.
     """
 
@@ -119,6 +120,7 @@ class Feed:
     frequency: str = "D"
     source_system: str | None = None
     error_threshold: Decimal = Decimal(0)
+    date_period: str | None = None
     waived_checks: tuple[str, ...] = ()
     file_name: str | None = None
     sheet_name: str | None = None

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallydock import plans, streaming
 from tallydock.catalog import read_feeds
 from tallydock.lake.store import Lake
-from tallydock.loading.options import LoadOptions
+from tallydock.loading.options import DEFAULT_OPTIONS, LoadOptions
 from tallydock.operators.reconcile import WAIVABLE_CHECKS
 from tallydock.runtime.session import build_session
 from tallydock.sources.drop_folder import scan_drop_folder
@@ -63,8 +63,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     if "selection" in settings:
         values["selection"] = Selection(arguments.feed, arguments.site, arguments.date)
     if "options" in settings:
-        switches = {name: given[name] for name in ("feed_waivers", "retry", "force", "take_over", "verify")}
-        values["options"] = LoadOptions(waive=arguments.waive, **switches)
+        values["options"] = LoadOptions(**{name: given[name] for name in vars(DEFAULT_OPTIONS) if name in given})
     tables = arguments.tables
     if arguments.drop_folder:
         feeds = read_feeds(read_table(spark, tables, "feeds"), read_table(spark, tables, "feed_fields"))
@@ -95,6 +94,7 @@ def _add_options(command: argparse.ArgumentParser, parameter: str, hint: type, d
     elif parameter == "options":
         command.add_argument("--waive", nargs="+", default=(), choices=WAIVABLE_CHECKS, help="only note these failures")
         command.add_argument("--feed-waivers", action="store_true", help="also waive what each feed's definition lists")
+        command.add_argument("--date-period", choices=("week", "month", "quarter", "year"), help="relax the date check")
         command.add_argument("--retry", action="store_true", help="try loads that failed a check again")
         command.add_argument("--force", action="store_true", help="repeat all stages, even of successful loads")
         command.add_argument("--take-over", action="store_true", help="treat runs in progress as failed")

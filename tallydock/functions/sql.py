@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import re
+import string
 from collections.abc import Mapping, Sequence
 from typing import Any
 
@@ -21,8 +22,8 @@ def literal(text: str) -> str:
 
 
 def regex_for(text: str) -> str:
-    """A Java regular expression that matches exactly ``text``."""
-    return "".join(char if char.isalnum() else f"\\x{{{ord(char):x}}}" for char in text)
+    """A Java regular expression that matches exactly ``text``, in the form that Java splits at fastest."""
+    return "".join(f"\\{char}" if char in string.punctuation else char for char in text)
 
 
 def choose(index: str, branches: Sequence[str], first: int = 0) -> str:

@@ -19,6 +19,7 @@ UNSUPPORTED_CHARACTERS = r"[\x1A\x{FFFD}-\x{FFFF}\p{Cn}]"
 TRUE_FLAGS = ("y", "true", "1")
 FALSE_FLAGS = ("n", "false", "0")
 
+_CONTROL_CHARACTERS = literal(r"[\x00-\x1F\x7F]")
 _NAME_SEPARATORS = "[^A-Za-z0-9]+"
 _TRIMMED = r"(?s)[^\x00-\x20](?:.*[^\x00-\x20])?"
 
@@ -45,8 +46,13 @@ def restore_spaces_sql(line: str) -> str:
 
 def clean_sql(cell: str) -> str:
     """SQL for a cell without its control characters and outer spaces."""
-    junk = literal(r"[\x00-\x1F\x7F]")
-    return f"trim(regexp_replace({cell}, {junk}, ''))"
+    return f"trim(regexp_replace({cell}, {_CONTROL_CHARACTERS}, ''))"
+
+
+def without_controls_sql(cells: str) -> str:
+    """SQL for an array of cells without control characters. One search clears the many records that have none."""
+    stripped = f"transform({cells}, cell -> regexp_replace(cell, {_CONTROL_CHARACTERS}, ''))"
+    return f"if(concat_ws('', {cells}) rlike {_CONTROL_CHARACTERS}, {stripped}, {cells})"
 
 
 def replace_unsupported(

@@ -7,7 +7,7 @@ depend on the number of files. A load that fails a check is a row in a table, no
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -49,7 +49,7 @@ class Loaded:
 def load(landing: Landing, reader: Reader, lake: Lake | None = None, options: LoadOptions = DEFAULT_OPTIONS) -> Loaded:
     """Load the deliveries of a landing area, and publish those that pass their checks."""
     lake = lake or Lake(landing.spark)
-    landing = landing.redefine(lambda feed: replace(feed, waived_checks=options.waivers_for(feed)))
+    landing = options.applied_to(landing)
     log = RunLog(lake)
     work = remaining_work(landing, log, options)
     if work.fresh is None and work.resumed is None:

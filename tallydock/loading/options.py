@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from tallydock.catalog import Feed
+from tallydock.operators.replacements import Replacement
+from tallydock.sources.landing import Landing
 
 
 @dataclass(frozen=True)
@@ -15,6 +17,8 @@ class LoadOptions:
     Attributes:
         waive: Checks whose failure is only noted. Loads that have failed one of them are tried again.
         feed_waivers: Also waive the checks that each feed's definition lists.
+        date_period: Relax the date check of all feeds to this period, such as month.
+        replacements: Characters to replace in the landed lines, per feed and site, before they are read.
         retry: Try every failed load again, from the stage in which it failed.
         force: Repeat all stages of all loads, even of successful ones.
         take_over: Treat runs in progress as stopped.
@@ -24,14 +28,22 @@ class LoadOptions:
 
     waive: Sequence[str] = ()
     feed_waivers: bool = False
+    date_period: str | None = None
+    replacements: Sequence[Replacement] = ()
     retry: bool = False
     force: bool = False
     take_over: bool = False
     verify: bool = False
     on_stage: Callable[[int], None] | None = None
 
-    def waivers_for(self, feed: Feed) -> tuple[str, ...]:
-        return (*self.waive, *(feed.waived_checks if self.feed_waivers else ()))
+    def applied_to(self, landing: Landing) -> Landing:
+        """The landing area as this load is to see it."""
+        adjusted = landing.redefine(self._adjust)
+        return adjusted.with_replacements(self.replacements) if self.replacements else adjusted
+
+    def _adjust(self, feed: Feed) -> Feed:
+        waivers = (*self.waive, *(feed.waived_checks if self.feed_waivers else ()))
+        return replace(feed, waived_checks=waivers, date_period=self.date_period or feed.date_period)
 
 
 DEFAULT_OPTIONS = LoadOptions()

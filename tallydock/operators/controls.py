@@ -91,11 +91,13 @@ def site_matches() -> Column:
     return F.lower(declared_site()) == F.lower("site_id")
 
 
-def date_matches(period: str | None = None) -> Column:
+def date_matches(period: Column | None = None) -> Column:
     """Whether the declared date is the business date or, given a ``period`` such as month, lies in its period."""
+    same_day = F.col("declared.date") == F.col("biz_dt")
     if period is None:
-        return F.col("declared.date") == F.col("biz_dt")
-    return F.trunc("declared.date", period) == F.trunc("biz_dt", period)
+        return same_day
+    declared, expected = (F.call_function("trunc", F.col(day), period) for day in ("declared.date", "biz_dt"))
+    return F.coalesce(declared == expected, same_day)
 
 
 def _with_record(

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -64,25 +62,3 @@ def resolve_dates(requests: DataFrame, snapshots: DataFrame) -> DataFrame:
     otherwise = F.create_map(*[F.lit(word) for pair in EMPTY_DATE_ACTIONS.items() for word in pair])[F.col("policy")]
     chosen = found.withColumn("source", F.when(usable, F.col("source")))
     return chosen.withColumn("action", F.when(F.col("source").isNotNull(), "load").otherwise(otherwise))
-
-
-def split_by_key(rows: DataFrame, keys: Sequence[str], prefer: str) -> tuple[DataFrame, DataFrame]:
-    """Divide rows for a table with a unique key into those it takes and those whose key is null.
-
-    Of rows that share a key, one with the greatest ``prefer`` is taken. That is an aggregate, so a key
-    with millions of rows is reduced before the shuffle.
-    """
-    has_key = F.lit(True)
-    for key in keys:
-        has_key &= F.col(key).isNotNull()
-    others = [prefer, *(name for name in rows.columns if name not in (*keys, prefer))]
-    taken = rows.where(has_key).groupBy(*keys).agg(F.max(F.struct(*others)).alias("row")).select(*keys, "row.*")
-    return taken.select(*rows.columns), rows.where(~has_key)
-
-
-def surplus_rows(rows: DataFrame, *accounted: DataFrame) -> DataFrame:
-    """The distinct rows that are left once the ``accounted`` ones are taken away, and their ``copies``."""
-    balance = rows.withColumn("copies", F.lit(1))
-    for part in accounted:
-        balance = balance.unionByName(part.withColumn("copies", F.lit(-1)))
-    return balance.groupBy(*rows.columns).agg(F.sum("copies").alias("copies")).where("copies > 0")

@@ -13,12 +13,9 @@ from tallydock.operators.running import BLOCK, line_block, with_preceding
 # A line that contains this opens an entry of an application log: a time, a thread and a severity.
 ENTRY_START = r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}.\d{3} \[.*] (DEBUG|INFO|WARN|ERROR)"
 
-# Match in any case, and let only LF end a line.
-_FLAGS = "(?idu)"
-
 
 def opens_entry(line: Column, start: str = ENTRY_START) -> Column:
-    return line.rlike(_FLAGS + start)
+    return line.rlike(_in_any_case(start))
 
 
 def join_entries(lines: DataFrame, keys: Sequence[str], start: str = ENTRY_START) -> DataFrame:
@@ -45,7 +42,7 @@ def whole_matches(text: Column, feeds: Sequence[Feed]) -> Column:
     """One cell per field of each row's feed: the whole first match of its regex, or empty."""
     cells = F.lit(None).cast("array<string>")
     for feed in feeds:
-        matches = [F.regexp_extract(text, _FLAGS + (field.regex or ""), 0) for field in feed.fields]
+        matches = [F.regexp_extract(text, _in_any_case(field.regex or ""), 0) for field in feed.fields]
         cells = F.when(is_feed([feed]), F.array(*matches)).otherwise(cells)
     return cells
 
@@ -54,7 +51,7 @@ def last_groups(spark: SparkSession, text: Column, feed: Feed) -> list[Column]:
     """One column per field: the last capture group of the first match of its regex, or empty."""
     columns, compile_regex = [], getattr(spark._jvm, "java.util.regex.Pattern").compile
     for field in feed.fields:
-        regex = _FLAGS + (field.regex or "")
+        regex = _in_any_case(field.regex or "")
         groups = compile_regex(regex).matcher("").groupCount()
         columns.append(F.regexp_extract(text, regex, groups).alias(field.column))
     return columns
@@ -85,3 +82,8 @@ def traffic_figures() -> list[Column]:
 def added_traffic_figures() -> list[Column]:
     """Aggregates that add up rows of :func:`traffic_figures`."""
     return [F.sum(name).alias(name) for name in ("line_count", "unparsed", "server_errors", "bytes_total")]
+
+
+def _in_any_case(regex: str) -> str:
+    """Also lets only LF end a line. Unicode case rules are slow, so only a pattern that needs them gets them."""
+    return f"(?id{'' if regex.isascii() else 'u'}){regex}"

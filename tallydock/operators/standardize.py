@@ -16,7 +16,7 @@ from tallydock.catalog import SHEET_LAYOUTS, Feed, Field, Rule, by_feed_sql, per
 from tallydock.functions.dates import DateRule
 from tallydock.functions.numbers import MAX_PRECISION, TOTAL_SCALE, TOTAL_TYPE, NumberRule
 from tallydock.functions.sql import choose, let, literal, with_computed
-from tallydock.functions.text import clean_sql
+from tallydock.functions.text import clean_sql, without_controls_sql
 
 _SPEC_TYPE = "array<struct<cell int, name string, format string, default string, rule int>>"
 
@@ -96,11 +96,13 @@ def to_typed(
     cell_of = {field: cell for cell, field in enumerate(feed.fields)}
 
     def column(field: Field) -> str:
-        rule = feed.rule(field)
-        text = _or_default(f"{'cells' if _is_verbatim(feed) and not rule else '_texts'}[{cell_of[field]}]", feed, field)
+        rule, cell = feed.rule(field), cell_of[field]
+        text = _or_default(f"trim(_texts[{cell}])", feed, field)
+        if _is_verbatim(feed) and not rule:
+            text = f"cells[{cell}]"
         return f"{rule.parse_sql(text) if rule else text} AS `{field.column}`"
 
-    cleaned = records.withColumn("_texts", F.expr(f"transform(cells, cell -> {clean_sql('cell')})"))
+    cleaned = records.withColumn("_texts", F.expr(without_controls_sql("cells")))
     return cleaned.selectExpr(*before, *map(column, feed.fields if fields is None else fields), *after)
 
 

@@ -21,6 +21,7 @@ from tallydock.operators import history
 from tallydock.operators.joins import join_lookup
 from tallydock.operators.reconcile import exceeds_threshold
 from tallydock.operators.standardize import to_typed
+from tallydock.operators.unique_keys import split_by_key
 from tallydock.plans.ledger import AMOUNT_TOTAL_TYPE, LEDGER, LEDGER_SOURCE, MAIN_COLUMNS
 from tallydock.runtime.concurrency import concurrently
 from tallydock.runtime.scratch import materialize
@@ -94,9 +95,9 @@ def reconcile_warehouse_load(spark: SparkSession, tables: Tables, lake: Lake | N
     def write(suffix: str, part: DataFrame) -> Batch:
         return lake.table(name + suffix).write(part, ["site_id"], keys=SITE_DATE)
 
-    taken, keyless = history.split_by_key(rows, [*SITE_DATE, "posting_id"], prefer="amount")
-    target, without_key = concurrently(spark, [partial(write, "", taken), partial(write, "_et", keyless)])
-    repeated = write("_uv", history.surplus_rows(rows, target.rows, without_key.rows))
+    split = split_by_key(rows, [*SITE_DATE, "posting_id"], prefer="amount")
+    by_suffix = {"": split.taken, "_et": split.keyless, "_uv": split.repeated}
+    target, without_key, repeated = concurrently(spark, [partial(write, *entry) for entry in by_suffix.items()])
     lake.publish(*(batch.replacing(snapshots.frame) for batch in (target, without_key, repeated)))
 
     parts = [

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallydock.catalog import Feed
 from tallydock.columns import SITE_DATE
+from tallydock.functions.sql import named
 from tallydock.lake.runs import FILE_LOAD_STAGES, RECONCILE, STANDARDIZE, RunLog
 from tallydock.lake.store import Batch, Lake
 from tallydock.operators import logs
@@ -122,11 +123,12 @@ def load_buckets(lines: DataFrame, feed: Feed, lake: Lake, table: str, bucket: S
     with RunLog(lake).attempt(FILE_LOAD_STAGES) as attempt:
         run = {"proc_instance_id": attempt.run_id(*bucket), "proc_ts": attempt.started_at}
         attempt.enter(STANDARDIZE)
-        batch = lake.table(table).write(parse_lines(lines, feed, bucket).withColumns(run), bucket)
+        parsed = parse_lines(lines.hint("rebalance", *bucket), feed, bucket)
+        batch = lake.table(table).write(parsed.withColumns(run), bucket, clustered=True)
 
         attempt.enter(RECONCILE)
-        counts = lines.groupBy(*bucket).agg(*[F.count(F.lit(1)).alias(name) for name in ("rows_input", "loaded_rows")])
-        named = {"feed_id": F.lit(feed.feed_id), "src_sys_cd": F.lit(feed.source_system)}
-        written = attempt.record(counts.withColumns(run | named))
+        counts = batch.rows.groupBy(*bucket).agg(*named(rows_input="count(1)", loaded_rows="count(1)"))
+        sender = {"feed_id": F.lit(feed.feed_id), "src_sys_cd": F.lit(feed.source_system)}
+        written = attempt.record(counts.withColumns(run | sender))
         lake.publish(batch.replacing(written))
         return LoadedBuckets(batch, attempt.record(written.withColumn("outcome", F.lit("ok"))))

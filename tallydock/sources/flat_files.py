@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallydock.catalog import FLAT_LAYOUTS, is_feed
+from tallydock.catalog import FLAT_LAYOUTS, is_feed, per_feed
 from tallydock.columns import FEED_SITE_DATE, LOAD_IDENTITY
 from tallydock.functions.sql import named
 from tallydock.functions.text import restore_spaces_sql
@@ -23,20 +21,16 @@ from tallydock.sources.reader import Prepared, Reader, by_partition
 HISTORY_FREQUENCY = "H"
 
 
-@dataclass(frozen=True)
 class FlatFileReader(Reader):
     """Repairs broken records, and refuses a load that still has one of the wrong size.
 
-    The body of a refused history extract is dumped, so that nothing sent is lost. ``date_period``
-    relaxes the date check, for example to the month.
+    The body of a refused history extract is dumped, so that nothing sent is lost.
     """
 
-    date_period: str | None = None
-
     def prepare(self, landing: Landing) -> Prepared:
         repair = repair_landing(landing)
         shaped = repair.with_shape(declared_loads(landing, repair.outline))
-        failures = preparation_failures(landing, ~F.col("well_formed"), self.date_period)
+        failures = preparation_failures(landing, ~F.col("well_formed"))
         checked = apply_checks(undecided(shaped, landing.feeds), failures)
         shape_error = """if(outcome = 'shape', format_string(
             'shape: the record at line %d has size %d, not %d', first_bad_line, found_size, expected_size), NULL)"""
@@ -57,7 +51,6 @@ class FlatFileReader(Reader):
         return reconcile_declared(super().judge(landing, loads, staged), landing.feeds)
 
 
-@dataclass(frozen=True)
 class SkippingReader(Reader):
     """Never joins lines: those of the right size are loaded and the others dumped.
 
@@ -65,13 +58,11 @@ class SkippingReader(Reader):
     noted as waived.
     """
 
-    date_period: str | None = None
-
     def prepare(self, landing: Landing) -> Prepared:
         outline = outline_files(landing.deliveries, landing.lines, landing.feeds)
         opened = undecided(declared_loads(landing, outline), landing.feeds)
         relaxed = opened.withColumn("waivers", F.array_union("waivers", F.lit(["threshold", "count", "total"])))
-        checked = apply_checks(relaxed, preparation_failures(landing, F.lit(False), self.date_period))
+        checked = apply_checks(relaxed, preparation_failures(landing, F.lit(False)))
         body_size = F.expr("if(outcome IS NULL, body_lines, NULL) AS rows_input")
         loads = materialize(checked.select(*verdict_columns(landing, undeclared_rows="body_lines"), body_size))
 
@@ -122,13 +113,13 @@ def declared_loads(landing: Landing, outline: Measured) -> DataFrame:
     return files.withColumn("segments", F.lit(1))
 
 
-def preparation_failures(landing: Landing, misshapen: Column, date_period: str | None) -> dict[str, Column]:
+def preparation_failures(landing: Landing, misshapen: Column) -> dict[str, Column]:
     """The checks before staging: the control records are there, name this site and date, and the shape holds."""
     return {
         "control": is_feed(landing.feeds, lambda feed: feed.control != "N") & F.col("declared").isNull(),
         "site": ~controls.site_matches(),
         "shape": misshapen,
-        "date": ~controls.date_matches(date_period),
+        "date": ~controls.date_matches(per_feed(landing.feeds, lambda feed: feed.date_period, "string")),
     }
 
 

@@ -36,8 +36,8 @@ class HeaderCsvReader(Reader):
         unmarked = f"if(line_no = first_no AND startswith(line, '{BYTE_ORDER_MARK}'), substr(line, 2), line)"
         title = "lower(" + trim_sql("""replace(text, '"')""") + ")"
         # Only a line that mentions a feed's first field is worth splitting in search of the header.
-        mentions = "|".join(regex_for(alias.strip()) for feed in landing.feeds for alias in feed.fields[0].aliases)
-        candidates = lines.where(F.replace("line", F.lit('"')).rlike(f"(?iu){mentions}".replace(regex_for('"'), "")))
+        aliases = [alias.replace('"', "").strip() for feed in landing.feeds for alias in feed.fields[0].aliases]
+        candidates = lines.where(F.replace("line", F.lit('"')).rlike("(?iu)" + "|".join(map(regex_for, aliases))))
         headers = find_headers(_with_cells(candidates, unmarked), landing.feeds, title, by_alias_order=False)
 
         outcome = F.when(F.col("header_no").isNull(), "no_header").alias("outcome")

@@ -41,7 +41,7 @@ class HookedReader(flat_files.FlatFileReader):
         )
 
         described = flat_files.declared_loads(landing, outline).join(misshapen, "load_id", "left")
-        failures = flat_files.preparation_failures(landing, F.col("misshapen"), self.date_period)
+        failures = flat_files.preparation_failures(landing, F.col("misshapen"))
         checked = apply_checks(undecided(described, feeds), failures)
         loads = materialize(checked.select(*flat_files.verdict_columns(landing, "coalesce(records, 0)")))
         accepted = loads.where("outcome IS NULL").select("load_id")

@@ -77,3 +77,11 @@ def as_if_huge(monkeypatch):
     monkeypatch.setattr(scratch, "BROADCAST_ROWS", -1)
     monkeypatch.setattr(running, "BLOCK_LINES", 4)
     monkeypatch.setattr(quotes, "FAN_IN", 3)
+
+
+@pytest.fixture(params=["small", "huge"])
+def any_size(request):
+    """Run a test once as it is, and once ``as_if_huge``."""
+    if request.param == "huge":
+        request.getfixturevalue("as_if_huge")
+    return request.param

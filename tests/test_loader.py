@@ -49,10 +49,7 @@ class NeverPrepares(FlatFileReader):
         raise AssertionError("a finished stage ran again")
 
 
-@pytest.mark.parametrize("size", ["small", "huge"])
-def test_checks_tables_and_log(spark, lake, request, size):
-    if size == "huge":
-        request.getfixturevalue("as_if_huge")
+def test_checks_tables_and_log(spark, lake, any_size):
     feed, twenty = replace(HISTORY, error_threshold=Decimal("0.05")), ["1|1"] * 18
     cases = [
         ("ok", ["1|10.239"], "t|1|10.24", {}),
@@ -183,7 +180,7 @@ def test_rows_lost_on_the_way_to_the_table_stop_the_load(spark, lake, monkeypatc
 
 def test_skipping_dumps_misshapen_lines_unchanged(spark, lake):
     files = [sent(1, ["1|1", "2", "|1\x00|", "x|1"], "T|9|9", header="0|20240331|"), sent(2, [""], "T|1|0")]
-    runs = load(landing_of(spark, [HISTORY], files), SkippingReader(date_period="month"), lake).runs
+    runs = load(landing_of(spark, [HISTORY], files), SkippingReader(), lake, LoadOptions(date_period="month")).runs
     waivers = ["threshold", "count", "total"]
     assert_same_rows(
         runs.select("outcome", "dumped_lines", "loaded_rows", "rejected_rows", "waivers"),

@@ -11,9 +11,10 @@ from tallydock.catalog import Feed, Field
 from tallydock.columns import SITE_DATE_RUN
 from tallydock.lake.runs import RunLog
 from tallydock.lake.snapshots import SnapshotPublisher
-from tallydock.operators import attachments, history, retention
+from tallydock.operators import attachments, retention
 from tallydock.operators.joins import join_lookup, stamp
 from tallydock.operators.running import in_range_blocks, with_preceding
+from tallydock.operators.unique_keys import split_by_key
 from tallydock.plans import calendars, exports, governance, maintenance, recovery, registry, web_logs
 from tallydock.runtime.scratch import BROADCAST_ROWS, Measured
 from tallydock.sources.landing import Selection
@@ -46,11 +47,12 @@ def test_a_lookup_with_a_repeated_key_is_refused(spark):
         stamp(frame(spark, "k int", [(2,)]), frame(spark, "k int, v int", [(1, 1), (1, 1), (None, 1), (None, 2)]), "k")
 
 
-def test_a_keyed_table_takes_each_key_once(spark):
+def test_a_keyed_table_takes_each_key_once(spark, any_size):
     rows = frame(spark, "k int, amount int", [(1, None), (1, 5), (1, 5), (1, 5), (2, None), (None, 7), (None, 7)])
-    taken, keyless = history.split_by_key(rows, ["k"], prefer="amount")
-    assert_same_rows(taken, [(1, 5), (2, None)])
-    assert_same_rows(history.surplus_rows(rows, taken, keyless), [(1, None, 1), (1, 5, 2)])
+    split = split_by_key(rows, ["k"], prefer="amount")
+    assert_same_rows(split.taken, [(1, 5), (2, None)])
+    assert_same_rows(split.keyless, [(None, 7)] * 2)
+    assert_same_rows(split.repeated, [(1, None, 1), (1, 5, 2)])
 
 
 def test_master_tables_keep_recent_dates_and_month_ends(spark):

@@ -3,10 +3,10 @@
 import random
 from types import SimpleNamespace
 
-import pytest
 from pyspark.sql import functions as F
 
 from tallydock.catalog import Feed, Field
+from tallydock.loading.options import LoadOptions
 from tallydock.operators.replacements import Replacement
 from tallydock.sources.flat_files import repair_landing, well_formed_records, with_cells
 from tests.helpers import Sent, assert_same_rows, landing_of
@@ -57,11 +57,8 @@ def made_up_loads(dice):
     return loads
 
 
-@pytest.mark.parametrize("size", ["small", "huge"])
-def test_repair_equals_reading_in_order(spark, request, size):
-    if size == "huge":
-        request.getfixturevalue("as_if_huge")
-    loads, shapes, records = made_up_loads(random.Random(size)), [], []
+def test_repair_equals_reading_in_order(spark, any_size):
+    loads, shapes, records = made_up_loads(random.Random(any_size)), [], []
     for files in loads:
         feed = FEEDS[files[0].feed_id]
         model, inner = as_model(feed), slice(1, -1) if feed.segmented else slice(None)
@@ -95,5 +92,5 @@ def test_only_the_last_line_can_be_an_end_mark(spark):
 def test_replacements_apply_in_order_to_their_own_site(spark):
     landing = landing_of(spark, [FEEDS["plain"]], [Sent(1, "plain", ["a;b#c"]), Sent(2, "plain", ["a;|b#c"], "MY")])
     rules = [Replacement(";", "#", site_id="SG"), Replacement("#", "$|")]
-    records = well_formed_records(landing.with_replacements(rules)).select("cells")
+    records = well_formed_records(LoadOptions(replacements=rules).applied_to(landing)).select("cells")
     assert_same_rows(records, [(["a$", "b$", "c"],), (["a;", "b$", "c"],)])
