@@ -26,7 +26,7 @@ from tallydock.functions.sql import literal, lookup
 from tallydock.operators.joins import join_lookup
 from tallydock.runtime.concurrency import writing_many_files
 from tallydock.runtime.folders import Folder
-from tallydock.runtime.scratch import PARQUET_OPTIONS, Measured, scratch_folder
+from tallydock.runtime.scratch import PARQUET_OPTIONS, Measured, materialize, scratch_folder
 
 _RECEIPT = "_batch.json"
 
@@ -175,11 +175,13 @@ class Table(BatchSeries):
 
     def partitions(self) -> Measured:
         """The keys of every published partition, with the ``batch_id`` that holds it."""
-        return self.history().narrow(
+        holders = self.history().narrow(
             lambda history: history.groupBy(*self.latest().keys)
-            .agg(F.max(F.struct("publication", "batch_id"))["batch_id"].alias("batch_id"))
-            .where(F.col("batch_id").isNotNull())
+            .agg(F.expr("max(struct(publication, batch_id)).batch_id AS batch_id"))
+            .where("batch_id IS NOT NULL")
         )
+        # The first bound counts all publications of all tables. If that is too many, count these alone.
+        return holders if holders.is_small else materialize(holders.frame)
 
     def history(self) -> Measured:
         """Every ``publication`` of every partition. A null ``batch_id`` is a drop."""

@@ -31,6 +31,8 @@ LANDING_GENERATIONS = 7
 
 STORAGES = (Storage("parquet", "snappy"), Storage("orc", "zlib"), Storage("text", "gzip"), Storage("sequence", "bzip2"))
 
+_COMPACTED_LEDGER = ("posting_id", "account_no", "amount", "narrative", "proc_ts")
+
 
 def compact_runs(lake: Lake, table: Table, target: Table | None = None, drop_sources: bool = True) -> Measured:
     """Rewrite each site and date of a history table that has several runs as one run, keeping every row.
@@ -40,38 +42,30 @@ def compact_runs(lake: Lake, table: Table, target: Table | None = None, drop_sou
     the sources may be kept. Returns the rewritten sites and dates, with their ``runs_before``.
     """
     same_day = Window.partitionBy(*SITE_DATE)
-    runs = table.partitions().frame.select(
-        *SITE_DATE_RUN,
-        F.count(F.lit(1)).over(same_day).alias("runs_before"),
-        F.max("proc_instance_id").over(same_day).alias("last_run"),
-    )
-    merged = materialize(runs.where("runs_before > 1"))
-    days = merged.where("proc_instance_id = last_run")
-    if merged.rows:
+    described = {"runs_before": F.count(RUN).over(same_day), "last_run": F.max(RUN).over(same_day)}
+    # Exactly the runs listed here are copied and dropped, so a load that publishes meanwhile is unharmed.
+    sources = materialize(table.partitions().frame.withColumns(described).where("runs_before > 1"), "biz_dt")
+    days = sources.where(f"{RUN} = last_run")
+    if sources.rows:
         new_id = F.concat("last_run", F.lit(".c"))
-        stored = table.read()
-        rows = join_lookup(stored, days.select(*SITE_DATE, "last_run"), SITE_DATE).withColumn(RUN, new_id)
-        batch = (target or table).write(rows.select(*stored.columns), SITE_DATE_RUN)
-        drops = [table.dropping(merged.frame)] if drop_sources or target is None else []
+        rows = join_lookup(table.stored(), sources, [*SITE_DATE_RUN, "batch_id"]).withColumn(RUN, new_id)
+        batch = (target or table).write(rows.select(*table.latest().schema.names), SITE_DATE_RUN)
+        drops = [table.dropping(sources.frame)] if drop_sources or target is None else []
         lake.publish(batch.replacing(days.frame.withColumn(RUN, new_id)), *drops)
     return days.select(*SITE_DATE, "runs_before")
 
 
-def compact_run_partitions(spark: SparkSession, tables: Tables, lake: Lake | None = None) -> DataFrame:
-    """Compact the lake's copy of the ledger, stored by site, date and run, and return what it then holds."""
+def compact_run_partitions(
+    spark: SparkSession, tables: Tables, lake: Lake | None = None, table: str = LEDGER
+) -> DataFrame:
+    """Compact a history table of the lake, by default a copy of the ledger, and return what it then holds."""
     lake = lake or Lake(spark)
-    table = _stored_copy(lake, tables, LEDGER, SITE_DATE_RUN)
-    rewritten = compact_runs(lake, table)
-    return join_lookup(table.read(), rewritten, SITE_DATE, "left").selectExpr(
-        *SITE_DATE,
-        "posting_id",
-        "account_no",
-        "amount",
-        "narrative",
-        "proc_ts",
-        "coalesce(runs_before, 1) AS runs_before",
-        "proc_instance_id",
-    )
+    stored = _in_lake(lake, tables, table, SITE_DATE_RUN)
+    rewritten = compact_runs(lake, stored)
+    rows = stored.read()
+    shown = _COMPACTED_LEDGER if table == LEDGER else rows.drop(*SITE_DATE_RUN).columns
+    marked = join_lookup(rows, rewritten, SITE_DATE, "left").fillna(1, ["runs_before"])
+    return marked.select(*SITE_DATE, *shown, "runs_before", RUN)
 
 
 def plan_table_purge(table: Table, feed_id: str, policies: DataFrame) -> DataFrame:
@@ -89,14 +83,20 @@ def apply_purge(lake: Lake, table: Table, dropped: DataFrame) -> None:
     lake.publish(table.dropping(table.partitions().frame.join(dropped, dropped.columns, "left_semi")))
 
 
-def purge_curated_table(spark: SparkSession, tables: Tables, lake: Lake | None = None) -> DataFrame:
-    """Apply retention to the lake's copy of the ledger, and count each site's and date's rows before and after."""
+def purge_curated_table(
+    spark: SparkSession, tables: Tables, lake: Lake | None = None, table: str = LEDGER, feed_id: str | None = None
+) -> DataFrame:
+    """Apply retention to a curated table of the lake, by default a copy of the ledger.
+
+    The policies are those of ``feed_id``, by default the feed named like the table. Returns each site's and
+    date's rows before and after.
+    """
     lake = lake or Lake(spark)
-    table = _stored_copy(lake, tables, f"{LEDGER}_by_date", SITE_DATE)
-    before = table.read()
-    plan = materialize(plan_table_purge(table, LEDGER, read_table(spark, tables, "retention_policies"))).frame
-    apply_purge(lake, table, plan.where("NOT kept").select(*SITE_DATE))
-    after = table.read().selectExpr(*SITE_DATE, "false")
+    stored, policies = _in_lake(lake, tables, table, SITE_DATE), read_table(spark, tables, "retention_policies")
+    before = stored.read()
+    plan = materialize(plan_table_purge(stored, feed_id or table, policies)).frame
+    apply_purge(lake, stored, plan.where("NOT kept").select(*SITE_DATE))
+    after = stored.read().selectExpr(*SITE_DATE, "false")
     both = before.selectExpr(*SITE_DATE, "true AS before").union(after)
     counts = both.groupBy(*SITE_DATE).agg(*named(rows_before="count_if(before)", rows_after="count_if(NOT before)"))
     return plan.join(counts, [*SITE_DATE])
@@ -203,12 +203,12 @@ def write_curated_formats(
     )
 
 
-def _stored_copy(lake: Lake, tables: Tables, name: str, partition_by: Sequence[str]) -> Table:
-    """The lake's copy of the ledger, which is made on first use."""
-    table = lake.table(name)
-    if table.exists() and not table.history().frame.isEmpty():
-        return table
-    return lake.store(name, read_table(lake.spark, tables, LEDGER), partition_by)
+def _in_lake(lake: Lake, tables: Tables, name: str, partition_by: Sequence[str]) -> Table:
+    """The lake's table of that name or, failing that, a copy of the input table that is made on first use."""
+    for table in (lake.table(name), lake.table(f"{name}.by_{partition_by[-1]}")):
+        if table.exists() and not table.history().frame.isEmpty():
+            return table
+    return lake.store(table.name, read_table(lake.spark, tables, name), partition_by)
 
 
 def _dates_through(spark: SparkSession, tables: Tables, stage_id: int) -> DataFrame:

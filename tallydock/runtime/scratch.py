@@ -47,7 +47,11 @@ class Measured:
 
     @property
     def is_small(self) -> bool:
-        return self.rows <= BROADCAST_ROWS and self.stored_bytes <= BROADCAST_BYTES
+        """Whether it may be broadcast. The session can set other limits than the defaults."""
+        settings = self.frame.sparkSession.conf
+        max_rows = int(settings.get("spark.tallydock.broadcast.maxRows", str(BROADCAST_ROWS)))
+        max_bytes = int(settings.get("spark.tallydock.broadcast.maxBytes", str(BROADCAST_BYTES)))
+        return self.rows <= max_rows and self.stored_bytes <= max_bytes
 
     def broadcast_if_small(self) -> DataFrame:
         """This side of a join whose keys are evenly spread."""

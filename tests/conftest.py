@@ -6,7 +6,6 @@ from pyspark.sql import SparkSession
 
 from tallydock.lake.store import Lake
 from tallydock.operators import quotes, running
-from tallydock.runtime import scratch
 from tallydock.runtime.session import build_session
 from tests.model.landing import Area
 
@@ -72,11 +71,13 @@ def duck(sample):
 
 
 @pytest.fixture
-def as_if_huge(monkeypatch):
+def as_if_huge(spark, monkeypatch):
     """Take the paths meant for data that is far too large to broadcast, or to fit a file into one block."""
-    monkeypatch.setattr(scratch, "BROADCAST_ROWS", -1)
     monkeypatch.setattr(running, "BLOCK_LINES", 4)
     monkeypatch.setattr(quotes, "FAN_IN", 3)
+    spark.conf.set("spark.tallydock.broadcast.maxRows", "-1")
+    yield
+    spark.conf.unset("spark.tallydock.broadcast.maxRows")
 
 
 @pytest.fixture(params=["small", "huge"])

@@ -115,7 +115,7 @@ def test_compaction_keeps_every_row_and_happens_once(spark, sample, lake):
     assert len(new_runs) == len(runs)
     assert all({run} == runs[day] if len(runs[day]) == 1 else run > max(runs[day]) for day, run in new_runs)
 
-    table = lake.table("ledger_postings")
+    table = lake.table("ledger_postings.by_proc_instance_id")
     written = table.latest().batch_id
     assert maintenance.compact_runs(lake, table).frame.isEmpty()
     assert table.latest().batch_id == written

@@ -5,7 +5,8 @@ from decimal import Decimal
 
 import pytest
 
-from tallydock.catalog import DefinitionError, Feed, Field
+from tallydock.catalog import DefinitionError, Feed, Field, Route
+from tallydock.hooks import document_hooks
 from tallydock.lake import feed_tables
 from tallydock.lake.runs import FILE_LOAD_STAGES, RECONCILE, RunLog
 from tallydock.lake.store import WriteMismatch
@@ -18,7 +19,7 @@ from tallydock.plans.landing_area import load_landing
 from tallydock.plans.maintenance import apply_purge
 from tallydock.sources.flat_files import FlatFileReader, SkippingReader
 from tallydock.sources.landing import Selection
-from tests.helpers import DAY, Sent, assert_same_rows, frame, landing_of, rows_of
+from tests.helpers import DAY, Sent, assert_same_rows, frame, landing_of, rows_of, zipped
 
 BALANCES = Feed(
     "balances",
@@ -203,6 +204,21 @@ def test_a_broken_feed_does_not_stop_the_others(spark, lake):
     assert_same_rows(lake.table("padded").read().select("line_no", "name"), [(1, "ab"), (3, "abcd")])
 
 
+def test_a_failing_document_hook_is_logged_and_the_load_stands(spark, lake):
+    @document_hooks.register
+    def refuse_documents(documents, feed, lake):
+        raise OSError(f"made up, after {rows_of(documents, 'collection', 'content')}")
+
+    fields, routes = (Field("doc_type"), Field("scan", "F")), (Route("sg", "pdf", "A FORM", "forms"),)
+    feed = Feed("claims", "claims", "DEL", fields, routes=routes, document_hook="refuse_documents")
+    files = [Sent(1, "claims", ["aform|in/a.pdf"]), Sent(2, "claims", zipped({"in/a.pdf": "x"}), folder="archive")]
+    assert rows_of(
+        load_landing(landing_of(spark, [feed], files), lake), "outcome", "hooked_documents"
+    ) == [("ok", None)]
+    logged = RunLog(lake).runs().select("outcome", "error_txt")
+    assert_same_rows(logged, [("ok", None), ("document_hook", "made up, after [('forms', b'x')]")])
+
+
 @pytest.mark.parametrize("names", [("Net Amt", "net_amt"), ("site id",), ("%",)])
 def test_colliding_column_names_are_refused(names):
     with pytest.raises(DefinitionError):

@@ -182,7 +182,7 @@ def test_a_selected_site_and_date_get_an_extract_even_without_rows(spark, lake):
     assert rows_of(lake.table("ledger_postings.control").read(), "value") == [("20240310|SG|0|0.000",)]
 
 
-def test_runs_can_be_compacted_into_another_table(spark, lake):
+def test_any_lake_table_can_be_compacted_and_purged(spark, lake, any_size):
     rows = [(1, "SG", DAY, "1"), (1, "SG", DAY, "2"), (2, "MY", DAY, "1")]
     schema = "n int, site_id string, biz_dt date, proc_instance_id string"
     source, target = lake.store("source", frame(spark, schema, rows), SITE_DATE_RUN), lake.table("target")
@@ -190,6 +190,12 @@ def test_runs_can_be_compacted_into_another_table(spark, lake):
     assert_same_rows(source.read(), rows)
     assert_same_rows(target.read(), [(1, "SG", DAY, "2.c")] * 2)
 
+    compacted = maintenance.compact_run_partitions(spark, {}, lake, "source")
+    assert_same_rows(compacted, [("SG", DAY, 1, 2, "2.c")] * 2 + [("MY", DAY, 2, 1, "1")])
+    policies = frame(spark, "retention_policies", [(1, "f", None, "SG", "curated", "G", 0, "TXN", None, None, "Y")])
+    purged = maintenance.purge_curated_table(spark, {"retention_policies": policies}, lake, "source", "f")
+    assert_same_rows(purged, [("SG", DAY, False, 2, 0), ("MY", DAY, True, 1, 1)])
+
 
 def test_an_hourly_run_needs_an_hour(spark):
     with pytest.raises(ValueError, match="hour"):
