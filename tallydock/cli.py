@@ -19,7 +19,7 @@ from tallydock.loading.options import DEFAULT_OPTIONS, LoadOptions
 from tallydock.operators.reconcile import WAIVABLE_CHECKS
 from tallydock.runtime.session import build_session
 from tallydock.sources.drop_folder import scan_drop_folder
-from tallydock.sources.landing import Selection
+from tallydock.sources.landing import EVERYTHING, Selection
 from tallydock.sources.tables import FolderTables, read_table
 
 _CONVERTERS = {str: str, int: int, date: date.fromisoformat, datetime: datetime.fromisoformat}
@@ -67,7 +67,8 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     tables = arguments.tables
     if arguments.drop_folder:
         feeds = read_feeds(read_table(spark, tables, "feeds"), read_table(spark, tables, "feed_fields"))
-        tables = FolderTables(spark, tables, scan_drop_folder(spark, arguments.drop_folder, feeds))
+        landed = scan_drop_folder(spark, arguments.drop_folder, feeds, values.get("selection", EVERYTHING))
+        tables = FolderTables(spark, tables, landed)
     return arguments.job(spark, tables, **values)
 
 

@@ -32,37 +32,19 @@ def find_headers(
     def aliases(feed: Feed) -> list[list[str] | None]:
         return [None if field in feed.year_fields else sorted(field.aliases) for field in feed.fields]
 
-    def titles_of(texts: str) -> str:
-        return f"transform({texts}, text -> {title_sql})"
-
-    def wanted_in(year: str) -> str:
-        return titles_of(f"transform(names, name -> replace(name, {literal(YEAR_MARK)}, string({year})))")
-
     described = {
         "aliases": per_feed(feeds, aliases, "array<array<string>>"),
         "by_year": per_feed(feeds, lambda feed: feed.has_year_columns, "boolean"),
     }
+    has_title = f"arrays_overlap({_field_titles_sql(title_sql, str(first_year))}, titles)"
     headers = (
-        with_computed(rows, "titles", F.expr(titles_of("cells")))
+        with_computed(rows, "titles", F.expr(f"transform(cells, text -> {title_sql})"))
         .withColumns(described)
-        .where(f"forall(aliases, names -> names IS NULL OR arrays_overlap({wanted_in(str(first_year))}, titles))")
+        .where(f"forall(aliases, names -> names IS NULL OR {has_title})")
         .groupBy("file_id", "feed_id")
         .agg(F.min("line_no").alias("header_no"), F.min_by("titles", "line_no").alias("titles"))
     )
-
-    present = f"array_intersect({wanted_in('year')}, titles)"
-    if by_alias_order:
-        position = f"size(titles) - array_position(reverse(titles), get({present}, 0))"
-    else:
-        position = f"array_min(transform({present}, title -> array_position(titles, title))) - 1"
-    candidates = f"""transform(
-        sequence({first_year}, {first_year} + if(by_year, size(titles), 0)),
-        year -> struct(year AS year, transform(aliases, names -> if(names IS NULL, {YEAR_POSITION}, int({position})))
-                       AS positions))"""
-    incomplete = "transform(candidates, layout -> exists(layout.positions, position -> position IS NULL))"
-    layouts = let(
-        f"slice(candidates, 1, array_position(array_append({incomplete}, true), true) - 1)", candidates=candidates
-    )
+    layouts = _layouts_sql(title_sql, by_alias_order, first_year)
     return headers.withColumns(described).selectExpr("file_id", "header_no", f"{layouts} AS layouts")
 
 
@@ -74,3 +56,25 @@ def shares_a_column() -> Column:
 def below_header(rows: DataFrame, headers: Measured) -> DataFrame:
     """The rows that follow their file's header, each with the columns of ``headers``."""
     return lines_of(rows, headers).where("line_no > header_no")
+
+
+def _field_titles_sql(title_sql: str, year: str) -> str:
+    """SQL for the titles that a field with the aliases ``names`` may have in a year."""
+    dated = f"transform(names, name -> replace(name, {literal(YEAR_MARK)}, string({year})))"
+    return f"transform({dated}, text -> {title_sql})"
+
+
+def _layouts_sql(title_sql: str, by_alias_order: bool, first_year: int) -> str:
+    """SQL that tries as many years as the header has ``titles``, and keeps those before the first gap."""
+    present = f"array_intersect({_field_titles_sql(title_sql, 'year')}, titles)"
+    if by_alias_order:
+        position = f"size(titles) - array_position(reverse(titles), get({present}, 0))"
+    else:
+        position = f"array_min(transform({present}, title -> array_position(titles, title))) - 1"
+    positions = f"transform(aliases, names -> if(names IS NULL, {YEAR_POSITION}, int({position})))"
+    years = f"sequence({first_year}, {first_year} + if(by_year, size(titles), 0))"
+    return let(
+        "slice(tried, 1, array_position(array_append(gaps, true), true) - 1)",
+        tried=f"transform({years}, year -> struct(year AS year, {positions} AS positions))",
+        gaps="transform(tried, layout -> exists(layout.positions, position -> position IS NULL))",
+    )

@@ -13,9 +13,10 @@ from tallydock.columns import FEED_SITE_DATE, LOAD_IDENTITY
 from tallydock.functions.sql import named
 from tallydock.functions.text import restore_spaces_sql, trim
 from tallydock.operators.cells import cut_cells, is_whole
+from tallydock.operators.joins import join_lookup
 from tallydock.operators.outline import lines_of
 from tallydock.operators.reconcile import apply_checks, exceeds_threshold, feed_threshold, undecided, with_figures
-from tallydock.runtime.scratch import materialize
+from tallydock.runtime.scratch import Measured, materialize
 from tallydock.sources.archives import Unpacked
 from tallydock.sources.landing import Landing, child_run_id
 from tallydock.sources.openers import tar_chunks
@@ -34,16 +35,18 @@ class BundleReader(Reader):
     """
 
     def prepare(self, landing: Landing) -> Prepared:
-        manifests = materialize(_verified_manifests(landing))
-        contents = landing.in_folder("data").frame.select(F.col("file_id").alias("bundle_id"), "content")
-        wanted = manifests.where("outcome IS NULL").select("bundle_id", "file_id", *LOAD_IDENTITY)
-        unpacked = Unpacked(contents.join(wanted.broadcast_if_small(), "bundle_id").drop("bundle_id"), tar_chunks)
+        manifests = materialize(_read_manifests(landing), "bundle_id")
+        unpacked = Unpacked(_verified_contents(manifests, landing), tar_chunks)
 
         children = per_feed(landing.feeds, lambda bundle: len(landing.children_of(bundle)), "int")
-        failures = {"unreadable": ~F.col("readable"), "child": (F.col("members") < children) | F.col("misshapen")}
-        loads = materialize(
-            apply_checks(manifests.frame.join(_findings(unpacked, landing), "file_id", "left"), failures)
-        )
+        failures = {
+            "absent": F.col("bundle_id").isNull(),
+            "digest": ~F.col("intact"),
+            "unreadable": ~F.col("readable"),
+            "child": (F.col("members") < children) | F.col("misshapen"),
+        }
+        examined = manifests.frame.join(_findings(unpacked, landing), "file_id", "left")
+        loads = materialize(apply_checks(examined, failures))
 
         lines = lines_of(to_children(unpacked.lines(), landing), loads.where("outcome IS NULL").select("file_id"))
         record = {"cells": cut_cells(restore_spaces_sql("line"), landing.children), "proc_instance_id": child_run_id()}
@@ -84,21 +87,22 @@ def to_children(members: DataFrame, landing: Landing) -> DataFrame:
 
 
 def _findings(unpacked: Unpacked, landing: Landing) -> DataFrame:
-    """Per bundle: whether it is ``readable``, how many ``members`` have a child, and if any is ``misshapen``."""
+    """Whether each bundle is ``intact`` and ``readable``, its children's ``members``, and if one is ``misshapen``."""
     lines = to_children(unpacked.lines(), landing)
     facts = [
-        unpacked.files().select("file_id", "readable"),
+        unpacked.files().select("file_id", "intact", "readable"),
         to_children(unpacked.members(), landing).select("file_id", "member"),
         lines.where(~is_whole("line", landing.children)).select("file_id", "line_no"),
     ]
     all_facts = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), facts)
     return all_facts.groupBy("file_id").agg(
-        *named(readable="bool_and(readable)", members="count(member)", misshapen="count(line_no) > 0")
+        *named(intact="bool_and(intact)", readable="bool_and(readable)"),
+        *named(members="count(member)", misshapen="count(line_no) > 0"),
     )
 
 
-def _verified_manifests(landing: Landing) -> DataFrame:
-    """Each manifest's load, checked against the digest and size of the last bundle with the name it gives."""
+def _read_manifests(landing: Landing) -> DataFrame:
+    """Each manifest's load, with what it declares and the ``bundle_id`` of the last file with the name it gives."""
     lines = lines_of(landing.lines, landing.deliveries.select("file_id"))
     value = trim(F.regexp_extract("line", "(?s):(.*)", 1))
     declared = lines.groupBy("file_id").agg(
@@ -107,22 +111,18 @@ def _verified_manifests(landing: Landing) -> DataFrame:
             for name, label in MANIFEST_LABELS.items()
         ]
     )
-    found = F.expr("struct(file_id, md5(content) AS digest, length(content) AS size)")
-    bundles = (
-        landing.in_folder("data")
-        .frame.select(*FEED_SITE_DATE, F.col("file_name").alias("data_file"), found.alias("found"))
-        .groupBy(*FEED_SITE_DATE, "data_file")
-        .agg(F.max("found").alias("found"))
-    )
+    by_name = landing.in_folder("data").frame.groupBy(*FEED_SITE_DATE, F.col("file_name").alias("data_file"))
+    bundles = by_name.agg(F.max("file_id").alias("bundle_id"))
     matched = landing.loads.join(declared, "file_id", "left").join(bundles, [*FEED_SITE_DATE, "data_file"], "left")
-    intact = F.expr("found.digest = digest AND found.size = try_cast(size AS bigint)")
-    checked = apply_checks(
-        undecided(matched, landing.feeds), {"absent": F.col("found").isNull(), "digest": ~intact.eqNullSafe(True)}
-    )
-    return checked.withColumns(
-        {
-            "file_nm": F.col("data_file"),
-            "bundle_id": F.col("found.file_id"),
-            "declared_rows": F.col("count").try_cast("bigint"),
-        }
-    ).drop("found", *MANIFEST_LABELS)
+    as_run = {"file_nm": F.col("data_file"), "declared_rows": F.col("count").try_cast("bigint")}
+    return undecided(matched, landing.feeds).withColumns(as_run)
+
+
+def _verified_contents(manifests: Measured, landing: Landing) -> DataFrame:
+    """The announced bundles, read once for both digest and unpacking. One that may not be loaded has no content."""
+    contents = landing.in_folder("data").frame.selectExpr("file_id AS bundle_id", "content")
+    announced = manifests.select("bundle_id", "file_id", *LOAD_IDENTITY, "digest", "size", "waivers")
+    intact = F.expr("(md5(content) = digest AND length(content) = try_cast(size AS bigint)) IS TRUE")
+    checked = join_lookup(contents, announced, ["bundle_id"], spread=F.col("bundle_id")).withColumn("intact", intact)
+    usable = "if(intact OR array_contains(waivers, 'digest'), content, NULL) AS content"
+    return checked.selectExpr("file_id", *LOAD_IDENTITY, "intact", usable)

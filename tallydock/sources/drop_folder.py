@@ -6,6 +6,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import astuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,21 +15,25 @@ from pyspark.sql import functions as F
 from tallydock.catalog import FLAT_LAYOUTS, Feed
 from tallydock.functions.sql import regex_for
 from tallydock.runtime.folders import Folder
+from tallydock.sources.landing import EVERYTHING, Selection
 from tallydock.sources.text_files import read_lines
 
 _DATE = r"\d{4}-\d\d-\d\d"
 _PLACE = f"([^/]+)/([^/]+)/({_DATE})/(data|control|documents|archive)/(.+)"
 
 
-def scan_drop_folder(spark: SparkSession, root: str, feeds: Iterable[Feed]) -> dict[str, DataFrame]:
+def scan_drop_folder(
+    spark: SparkSession, root: str, feeds: Iterable[Feed], selection: Selection = EVERYTHING
+) -> dict[str, DataFrame]:
     """The two tables. A file's id is a hash of its path, and it has arrived when it was last modified, in UTC.
 
     Control files and the data files of text layouts are read as lines, by as many tasks as their size
-    calls for. All other files are read whole, as ``content``.
+    calls for. All other files are read whole, as ``content``. Files outside ``selection`` are not opened.
     """
     text_feeds = "|".join(regex_for(feed.feed_id) for feed in feeds if feed.layout in (*FLAT_LAYOUTS, "CSV"))
     text_paths = f"/{_DATE}/control/|/(?:{text_feeds or '(?!)'})/[^/]+/{_DATE}/data/"
-    lines = read_lines(spark, root, text_paths).select(
+    selected = "".join(f"/{regex_for(str(value)) if value else '[^/]+'}" for value in astuple(selection)) + "/"
+    lines = read_lines(spark, root, f"^(?=.*{selected}).*(?:{text_paths})").select(
         F.xxhash64(_below_root("path")).alias("file_id"), F.col("position").alias("line_no"), "line"
     )
 
@@ -56,7 +61,7 @@ def scan_drop_folder(spark: SparkSession, root: str, feeds: Iterable[Feed]) -> d
         F.expr("TIMESTAMP_NTZ '1970-01-01' + millis * INTERVAL 1 MILLISECOND AS arrived_at"),
         "content",
     )
-    return {"landed_files": files.where("biz_dt IS NOT NULL"), "landed_lines": lines}
+    return {"landed_files": selection.apply(files.where("biz_dt IS NOT NULL")), "landed_lines": lines}
 
 
 def _below_root(url: str) -> Column:

@@ -127,9 +127,8 @@ class Landing:
 
     def in_folder(self, *folders: str) -> Measured:
         """The files in ``data``, ``control`` or ``archive``."""
-        stocks = [
-            self.stock[key] for key in product([feed.feed_id for feed in self.feeds], folders) if key in self.stock
-        ]
+        wanted = product([feed.feed_id for feed in self.feeds], folders)
+        stocks = [self.stock[key] for key in wanted if key in self.stock]
         ids = [file_id for stock in stocks for file_id in (stock.first_id, stock.last_id)]
         ranges = {"file_id": (min(ids, default=None), max(ids, default=None))}
         files = self.files.where(F.col("folder").isin(*folders))
