@@ -21,6 +21,10 @@ class Folder:
     def name(self) -> str:
         return self.path.rstrip("/").rsplit("/", 1)[-1]
 
+    def exists(self) -> bool:
+        file_system, path = self._resolve()
+        return file_system.exists(path)
+
     def glob(self, pattern: str) -> list[str]:
         """The sorted paths below this folder that match ``pattern``."""
         file_system, path = (self / pattern)._resolve()
@@ -44,11 +48,14 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all."""
         file_system, pending = (self / f"{name}.pending")._resolve()
         stream = file_system.create(pending, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.rename(f"{name}.pending", name)
@@ -61,14 +68,20 @@ class Folder:
         if file_system.exists(target) or not file_system.rename(source, target):
             raise OSError(f"cannot rename {old} to {new} in {self.path}")
 
-    def create_temporary(self) -> Folder:
-        """Create this folder, which must not exist yet, for the life of the application."""
+    def create(self) -> Folder:
+        """Create this folder, which must not exist yet. The result names it in full."""
         file_system, path = self._resolve()
         if file_system.exists(path) or not file_system.mkdirs(path):
             raise FileExistsError(self.path)
-        file_system.deleteOnExit(path)
         return Folder(self.spark, file_system.makeQualified(path).toString())
 
+    def create_temporary(self) -> Folder:
+        """Create this folder, which must not exist yet, for the life of the application."""
+        created = self.create()
+        file_system, path = created._resolve()
+        file_system.deleteOnExit(path)
+        return created
+
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
