@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -127,3 +128,13 @@ def runs_of_kind(kinds: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     wanted = kinds != 0
     starts, ends = np.flatnonzero(border[:-1] & wanted), np.flatnonzero(border[1:] & wanted) + 1
     return starts, ends, np.searchsorted(starts, offsets)
+
+
+def sorted_sets(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each part of a flat array sorted and without repeats, and the new offsets. Reorders ``values``."""
+    for start, end in pairwise(offsets.tolist()):
+        values[start:end].sort()
+    first = np.append(changes(values), True)
+    first[offsets] = True
+    kept = np.flatnonzero(first[:-1])
+    return values[kept], np.searchsorted(kept, offsets)

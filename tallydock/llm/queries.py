@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock.llm import bpe
+from tallydock.llm.jaccard_join import near_duplicate_groups
+from tallydock.llm.mixing import mix_sources
+from tallydock.llm.permutation_index import build_index
+from tallydock.llm.quality import QualityModel, fit_quality
+from tallydock.llm.repeats import find_repeats
 from tallydock.llm.token_counts import count_tokens
 from tallydock.llm.token_dataset import write_tokens
 from tallydock.llm.tokenizer_files import tokenizer_path
@@ -19,6 +24,12 @@ PIECE_TOKENIZER = "piece_bpe_32k.model"
 END_ID = 2
 CONTEXT_TOKENS = 4096
 
+SOURCE_WEIGHTS = (5, 2, 1)
+QUALITY_THRESHOLD = 0.3
+REPEAT_BYTES = 400
+NEIGHBOURS = 20
+QUERY_STRIDE = 20
+
 URL_RULES = (
     Rule("allow", "com", "/"),
     Rule("block", "example.com", "/en/"),
@@ -65,3 +76,46 @@ def url_verdicts(spark: SparkSession, tables: Tables) -> DataFrame:
     """Allow or block every page by its URL."""
     judged = judge_urls(read_table(spark, tables, "pages"), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "strict_hits", "soft_hits")
+
+
+def source_mixture(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Mix the sources to their weights, and count the words that the mixture takes from each document."""
+    return mix_sources(read_table(spark, tables, "documents"), SOURCE_WEIGHTS).usage()
+
+
+def near_duplicates(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Group the documents that are linked by sharing 80 percent of their five-word shingles."""
+    return near_duplicate_groups(read_table(spark, tables, "documents"))
+
+
+def quality_scores(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Score every document's quality, and mark those whose labels were held out of the fit."""
+    docs = read_table(spark, tables, "documents")
+    scored = docs.select("doc_id", _held_out().alias("held_out"), quality_model(docs, tables).score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
+
+
+def quality_model(docs: DataFrame, tables: Tables) -> QualityModel:
+    """The classifier, fitted without a fifth of the labels, on which it can then be measured."""
+    return fit_quality(docs, read_table(docs.sparkSession, tables, "labels").where(~_held_out()))
+
+
+def repeated_passages(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Remove every copy of each long string that occurs twice, and sum up what each document loses and keeps."""
+    return find_repeats(read_table(spark, tables, "documents"), REPEAT_BYTES, keep_first=False).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "aggregate(removed, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def nearest_neighbours(spark: SparkSession, tables: Tables) -> DataFrame:
+    """For every twentieth vector, the other vectors with the largest inner products."""
+    embeddings = read_table(spark, tables, "embeddings")
+    return build_index(embeddings).search(embeddings.where(F.col("vec_id") % QUERY_STRIDE == 0), NEIGHBOURS)
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
