@@ -39,7 +39,7 @@ class PermutationIndex:
     depth: int
     rows: Measured
 
-    def search(self, queries: DataFrame, k: int, rerank_share: float = 0.05, rerank_least: int = 10) -> DataFrame:
+    def search(self, queries: DataFrame, k: int, rerank_share: float = 0.1, rerank_least: int = 15) -> DataFrame:
         """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of the ``k`` best rows found for each query.
 
         The score is the inner product of the original vectors in double precision, and ties go to the smaller id. A
