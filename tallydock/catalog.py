@@ -6,6 +6,7 @@ not grow with the data, and are compiled into column expressions.
 
 from __future__ import annotations
 
+import hashlib
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
@@ -16,9 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.functions.dates import DateRule
-from tallydock.functions.numbers import MAX_PRECISION, TOTAL_SCALE, NumberRule
+from tallydock.functions.format_names import NAMED_FORMATS
+from tallydock.functions.numbers import MAX_PRECISION, UNTYPED_SCALE, NumberRule
 from tallydock.functions.sql import choose, literal, lookup
 from tallydock.functions.text import column_name
+from tallydock.operators.replacements import Replacement
 
 # Codes used in the catalogue tables.
 DATA_ROLES = ("PK", "FI", "FK", "BK")
@@ -33,6 +36,9 @@ FILE_LOAD, WAREHOUSE_LOAD = 21, 33
 # In a sheet with a column per year: what stands for the year in a title, and the alias of the year field.
 YEAR_MARK, YEAR_ALIAS = "{$year}", "YEAR"
 
+# The child whose records a bundle's manifest counts, where the catalogue does not say.
+COUNTED_CHILDREN = {"site_bundle": "site_hits"}
+
 LINEAGE_COLUMNS = ("file_id", "line_no", "proc_instance_id", "proc_ts", "site_id", "biz_dt")
 
 Rule = DateRule | NumberRule
@@ -48,7 +54,7 @@ class Field:
 
     Attributes:
         data_type: A or O (text), N, S or P (number), D or T (date), or F (the name of a document).
-        format: A date format. It makes the field a timestamp, whatever its type.
+        format: A date format, as a pattern or by its name. It makes the field a timestamp, whatever its type.
         role: PK for the primary key; otherwise only the catalogue cares.
         optionality: How many documents of a file field may be missing: M, O, a number or a share.
         is_total: Whether this is the field that the sender's control total adds up.
@@ -74,6 +80,10 @@ class Field:
     def column(self) -> str:
         return column_name(self.name)
 
+    @property
+    def pattern(self) -> str | None:
+        return NAMED_FORMATS.get(self.format, self.format)
+
 
 @dataclass(frozen=True)
 class Route:
@@ -101,6 +111,8 @@ class Feed:
         error_threshold: The invalid records that a load may have: below 1 a share, else a number.
         date_period: If given, such as month, the declared date need only lie in the business date's period.
         parent_id: The bundle that carries this feed, as the member ``file_name``.
+        counted_child: Of a bundle, the feed whose valid records its manifest counts.
+        replacements: The rules for the hook ``replace_text``.
     """
 
     feed_id: str
@@ -125,7 +137,9 @@ class Feed:
     file_name: str | None = None
     sheet_name: str | None = None
     parent_id: str | None = None
+    counted_child: str | None = None
     routes: tuple[Route, ...] = ()
+    replacements: tuple[Replacement, ...] = ()
     prepare_hook: str | None = None
     document_hook: str | None = None
 
@@ -147,6 +161,19 @@ class Feed:
     def total_field(self) -> Field | None:
         return next((field for field in self.fields if field.is_total), None)
 
+    @property
+    def total_scale(self) -> int:
+        """The decimals with which the total field is added up."""
+        rule = self.total_field and self.rule(self.total_field)
+        return rule.scale if isinstance(rule, NumberRule) else UNTYPED_SCALE
+
+    @property
+    def version(self) -> str:
+        """A digest of what decides how records are cut, typed and stored."""
+        fields = [(f.name, f.data_type, f.length, f.scale, f.format, f.default, f.is_total) for f in self.fields]
+        settings = (self.table, self.layout, self.delimiter, self.quote, self.implied_decimals, self.replaces)
+        return hashlib.sha256(repr((fields, settings)).encode()).hexdigest()[:16]
+
     @property
     def has_year_columns(self) -> bool:
         return any(YEAR_MARK in alias for field in self.fields for alias in field.aliases)
@@ -159,7 +186,7 @@ class Feed:
     def rule(self, field: Field) -> Rule | None:
         """How a field's text is checked and converted; ``None`` for plain text."""
         if field.format:
-            return DateRule(field.format, self.century_start)
+            return DateRule(field.pattern, self.century_start)
         if field.data_type in NUMBER_TYPES:
             return NumberRule(min(field.length, MAX_PRECISION), field.scale, self.implied_decimals)
         return None
@@ -171,8 +198,13 @@ class Feed:
             raise DefinitionError(f"{self.feed_id}: column names collide: {', '.join(colliding)}")
         if not self.fields or "" in uses:
             raise DefinitionError(f"{self.feed_id}: every feed needs fields, and every field a name")
-        if self.total_field and self.total_field.scale > TOTAL_SCALE:
-            raise DefinitionError(f"{self.feed_id}: control totals hold at most {TOTAL_SCALE} decimals")
+        for field in (*self.fields, *self.header, *self.trailer, *self.control_line):
+            try:
+                rule = self.rule(field)
+            except ValueError as error:
+                raise DefinitionError(f"{self.feed_id}: {error}") from error
+            if isinstance(rule, NumberRule) and not (rule.precision > 0 and 0 <= rule.scale <= rule.precision):
+                raise DefinitionError(f"{self.feed_id}: {field.name} has no room for its digits")
 
 
 def per_feed(feeds: Iterable[Feed], setting: Callable[[Feed], Any], sql_type: str) -> Column:
@@ -250,6 +282,7 @@ def _feed(row: Mapping[str, Any], fields: Sequence[Field]) -> Feed:
         file_name=row["file_nm"],
         sheet_name=row["sheet_nm"] or None,
         parent_id=row["parent_feed_id"],
+        counted_child=row.get("counted_child") or COUNTED_CHILDREN.get(row["feed_id"]),
         routes=tuple(Route(**route) for route in row["routes"] or () if route),
         prepare_hook=row.get("prepare_hook"),
         document_hook=row.get("document_hook"),

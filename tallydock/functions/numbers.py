@@ -1,17 +1,23 @@
-"""Exact conversion of numeric text, and the roundings that control totals are compared under."""
+"""Exact conversion of numeric text, and arithmetic on control totals.
+
+No one decimal type holds the totals of all feeds, so a total travels as plain text, and is added and compared at the
+scale of its own feed.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.functions.sql import literal
 
 MAX_PRECISION = 38
-TOTAL_SCALE = 10
-TOTAL_TYPE = f"decimal({MAX_PRECISION},{TOTAL_SCALE})"
+NUMBER_SHAPE = r"\A[+-]?(?:\d++\.?\d*|\.\d+)\z"
+
+# The decimals of a total over values that have no scale of their own, such as texts.
+UNTYPED_SCALE = 10
 
 
 @dataclass(frozen=True)
@@ -35,7 +41,7 @@ class NumberRule:
 
     def parse_sql(self, text: str) -> str:
         """SQL for the number in the SQL expression ``text``; null if it is none or does not fit."""
-        shape = r"\A[+-]?\d+\z" if self.implied else r"\A[+-]?(?:\d++\.?\d*|\.\d+)\z"
+        shape = r"\A[+-]?\d+\z" if self.implied else NUMBER_SHAPE
         # An exponent moves the point exactly, where decimal division would round to six places.
         number = f"concat({text}, 'E-{self.scale}')" if self.implied and self.scale else text
         return f"if({text} rlike {literal(shape)}, try_cast({number} AS {self.sql_type}), NULL)"
@@ -45,18 +51,41 @@ class NumberRule:
         return f"{text} = ''"
 
 
-def sum_or_zero(value: Column | str, sql_type: str = TOTAL_TYPE) -> Column:
+def sum_or_zero(value: Column | str, sql_type: str) -> Column:
     """The exact sum of a decimal column; 0 if there is nothing to add."""
     column = F.col(value) if isinstance(value, str) else value
     return F.coalesce(F.sum(column.cast(sql_type)), F.lit(0).cast(sql_type))
 
 
-def round_half_up(total: str, decimals: str) -> Column:
-    """Round the column ``total`` to the number of decimals in another column."""
-    cases = " ".join(f"WHEN {n} THEN CAST(round({total}, {n}) AS {TOTAL_TYPE})" for n in range(TOTAL_SCALE))
-    return F.expr(f"CASE {decimals} {cases} ELSE {total} END")
+def total_type(rows: DataFrame, value: Column | str) -> str:
+    """The widest decimal type with the scale of a column of ``rows``."""
+    return _widest(getattr(rows.select(value).schema[0].dataType, "scale", UNTYPED_SCALE))
+
+
+def exact_sum_sql(total: str, scale: int) -> str:
+    """An SQL aggregate for the sum of totals. It is null if there are none, or if one of them or the sum overflows."""
+    number = f"try_cast({total} AS {_widest(scale)})"
+    return f"if(count({total}) = count({number}), try_cast(try_sum({number}) AS string), NULL)"
+
+
+def round_half_up_sql(total: str, scale: int, decimals: str) -> str:
+    """SQL that rounds a total of the given ``scale`` to the number of decimals in a column."""
+    number = f"try_cast({total} AS {_widest(scale)})"
+    cases = " ".join(f"WHEN {n} THEN try_cast(round({number}, {n}) AS string)" for n in range(scale + 1))
+    return f"CASE {decimals} {cases} ELSE {total} END"
+
+
+def cut_to_cents_sql(total: str) -> str:
+    """SQL that cuts a total toward zero after two decimals."""
+    return f"regexp_replace({total}, {literal(r'(?<=[.]\d\d)\d+')}, '')"
+
+
+def totals_differ_sql(total: str, other: str, scale: int) -> str:
+    """SQL that compares a total of at most ``scale`` decimals with any other; null if either is."""
+    finer = literal(rf"\.\d{{{scale}}}0*[1-9]")
+    equal = f"try_cast({total} AS {_widest(scale)}) = try_cast({other} AS {_widest(scale)})"
+    return f"if({total} IS NULL OR {other} IS NULL, NULL, {other} rlike {finer} OR ({equal}) IS NOT TRUE)"
 
 
-def cut_to_cents(total: str) -> Column:
-    """Cut the column ``total`` toward zero after two decimals."""
-    return F.expr(f"CAST(if({total} < 0, ceil({total}, 2), floor({total}, 2)) AS {TOTAL_TYPE})")
+def _widest(scale: int) -> str:
+    return f"decimal({MAX_PRECISION},{scale})"

@@ -14,7 +14,6 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallydock.functions.numbers import TOTAL_TYPE
 from tallydock.lake.store import Batch, Journal, Lake
 
 PREPARE, STAGE, STANDARDIZE, RECONCILE = FILE_LOAD_STAGES = (211, 212, 213, 214)
@@ -33,7 +32,7 @@ STAGE_NAMES = {
 }
 STOPPED = "stopped"
 
-# What a job may say about a run. ``outcome`` is null while the run is in progress.
+# What a job may say about a run. ``outcome`` is null while the run is in progress. Totals are exact, as text.
 RUN_COLUMNS = {
     "proc_instance_id": "string",
     "feed_id": "string",
@@ -43,19 +42,22 @@ RUN_COLUMNS = {
     "hour_run": "string",
     "file_nm": "string",
     "file_id": "bigint",
+    "folder": "string",
     "segments": "bigint",
+    "reader": "string",
+    "definition": "string",
     "outcome": "string",
     "error_txt": "string",
     "waivers": "array<string>",
     "waived": "array<string>",
     "declared_rows": "bigint",
-    "declared_total": TOTAL_TYPE,
+    "declared_total": "string",
     "declared_scale": "int",
     "rows_input": "bigint",
     "dumped_lines": "bigint",
     "loaded_rows": "bigint",
     "rejected_rows": "bigint",
-    "loaded_total": TOTAL_TYPE,
+    "loaded_total": "string",
     "first_stage": "int",
     "last_stage": "int",
 }
@@ -65,7 +67,7 @@ def as_runs(runs: DataFrame) -> DataFrame:
     """Exactly the ``RUN_COLUMNS``, null where ``runs`` lacks one."""
     known = set(runs.columns)
     values = {name: name if name in known else "NULL" for name in RUN_COLUMNS}
-    return runs.selectExpr(*[f"CAST({value} AS {RUN_COLUMNS[name]}) AS {name}" for name, value in values.items()])
+    return runs.selectExpr(*[f"try_cast({values[name]} AS {kind}) AS {name}" for name, kind in RUN_COLUMNS.items()])
 
 
 def current_time() -> Column:

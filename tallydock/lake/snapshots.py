@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallydock.catalog import Feed
 from tallydock.columns import RUN, SITE_DATE, SITE_DATE_RUN
-from tallydock.functions.numbers import sum_or_zero
+from tallydock.functions.numbers import sum_or_zero, total_type
 from tallydock.functions.text import column_name, replace_unsupported
 from tallydock.lake.runs import WAREHOUSE_STAGES, Attempt, RunLog
 from tallydock.lake.store import Lake, Table
@@ -107,7 +107,8 @@ class SnapshotPublisher:
 
     def _figures(self, rows: DataFrame, count: str, total: str) -> DataFrame:
         amount = F.col(self.feed.total_field.column) if self.feed.total_field else F.lit(0)
-        return rows.groupBy("site_id").agg(F.count(F.lit(1)).alias(count), sum_or_zero(amount).alias(total))
+        exact_total = sum_or_zero(amount, total_type(rows, amount))
+        return rows.groupBy("site_id").agg(F.count(F.lit(1)).alias(count), exact_total.alias(total))
 
     def _copy_to_database(self, rows: DataFrame, sites: DataFrame) -> None:
         if self.database:

@@ -7,9 +7,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallydock.catalog import Feed, Field, per_feed
+from tallydock.catalog import Feed, Field, by_feed_sql, per_feed
 from tallydock.functions.dates import DateRule
-from tallydock.functions.numbers import MAX_PRECISION, TOTAL_TYPE, NumberRule
+from tallydock.functions.numbers import MAX_PRECISION, NumberRule, exact_sum_sql
 from tallydock.functions.sql import choose, let, literal
 from tallydock.functions.text import restore_spaces_sql, trim, trim_sql
 from tallydock.operators.cells import cut_cells
@@ -23,7 +23,10 @@ LABELS = {
     "count": "Record count",
     "total": "Hashsum",
 }
-DEFAULT_DATE_FORMAT = "yyyyMMdd"
+DEFAULT_DATE_FORMAT = "yyyy-MM-dd"
+
+# Trailers may write more decimals than the total field has, so they are added with this many where they fit.
+_FINE_SCALE = 18
 
 
 def read_header_trailer(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
@@ -65,20 +68,26 @@ def match_control_files(files: DataFrame, listings: DataFrame) -> DataFrame:
     return matched.withColumn("declared", F.coalesce("declared", "listed")).drop("base_file", "listed")
 
 
-def merge_segments(files: DataFrame, load_columns: Sequence[str]) -> DataFrame:
+def merge_segments(files: DataFrame, load_columns: Sequence[str], feeds: Sequence[Feed]) -> DataFrame:
     """One row per load: the last segment's header with the sum of all trailers, if all are readable."""
+
+    def total(feed: Feed) -> str:
+        scales = (max(feed.total_scale, _FINE_SCALE), feed.total_scale)
+        return f"coalesce({', '.join(exact_sum_sql('declared.total', scale) for scale in scales)})"
+
     last = F.struct("file_name", "file_id")
     merged = F.struct(
         F.max_by("declared.date", last).alias("date"),
         F.max_by("declared.site", last).alias("site"),
         F.try_sum("declared.rows").alias("rows"),
-        F.sum("declared.total").alias("total"),
+        F.expr(by_feed_sql(feeds, total, "string")).alias("total"),
         F.max("declared.scale").alias("scale"),
     )
+    adds_up = merged["total"].isNotNull() | (F.count("declared.total") == 0)
     return files.groupBy(*load_columns).agg(
         F.count(F.lit(1)).alias("segments"),
         F.sum("body_lines").alias("body_lines"),
-        F.when(F.bool_and(F.col("declared").isNotNull()), merged).alias("declared"),
+        F.when(F.bool_and(F.col("declared").isNotNull()) & adds_up, merged).alias("declared"),
     )
 
 
@@ -120,7 +129,7 @@ def _with_record(
         if "marker" in layout:
             layout["expected"] = fields[layout["marker"]].default or usual_marker
         if "date" in layout:
-            rule = DateRule(fields[layout["date"]].format or DEFAULT_DATE_FORMAT)
+            rule = DateRule(fields[layout["date"]].pattern or DEFAULT_DATE_FORMAT)
             layout["date_rule"] = date_rules.setdefault(rule, len(date_rules))
         if "total" in layout:
             field = fields[layout["total"]]
@@ -144,14 +153,14 @@ def _record_sql(date_rules: Sequence[DateRule], total_rules: Sequence[NumberRule
         for key in LABELS
     ]
     date = choose("layout.date_rule", [rule.parse_sql("text.date") for rule in date_rules])
-    fits = choose("layout.total_rule", [f"isnotnull({rule.parse_sql('text.total')})" for rule in total_rules])
+    total = choose("layout.total_rule", [f"try_cast({rule.parse_sql('text.total')} AS string)" for rule in total_rules])
     declared = f"""struct(
         CAST({date} AS date) AS date,
         if(text.site = '', NULL, text.site) AS site,
         CASE WHEN text.count = '' THEN 0 WHEN text.count rlike {digits} THEN try_cast(text.count AS bigint)
         END AS rows,
-        CASE WHEN text.total = '' THEN CAST(0 AS {TOTAL_TYPE}) WHEN boolean({fits})
-             THEN try_cast(concat(text.total, 'E-', coalesce(layout.implied_scale, 0)) AS {TOTAL_TYPE})
+        CASE WHEN text.total = '' THEN '0' WHEN layout.implied_scale IS NOT NULL THEN {total}
+             WHEN {total} IS NOT NULL THEN text.total
         END AS total,
         coalesce(layout.implied_scale, length(regexp_extract(text.total, {decimals}, 1))) AS scale)"""
     readable = f"""

@@ -11,9 +11,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallydock.catalog import Feed, is_feed, per_feed
-from tallydock.functions.numbers import cut_to_cents, round_half_up
-from tallydock.functions.sql import named
+from tallydock.catalog import Feed, by_feed_sql, is_feed, per_feed
+from tallydock.functions.numbers import cut_to_cents_sql, exact_sum_sql, round_half_up_sql, totals_differ_sql
+from tallydock.functions.sql import let, named
 
 OK = "ok"
 WAIVABLE_CHECKS = ("date", "threshold", "count", "total", "digest")
@@ -58,18 +58,29 @@ def feed_threshold(feeds: Sequence[Feed]) -> Column:
 
 
 def with_figures(loads: DataFrame, staged: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """Count and total the ``staged`` records of each undecided load."""
-    figures = staged.groupBy("proc_instance_id").agg(
-        *named(good="count_if(valid)", bad="count_if(NOT valid)", good_total="sum(if(valid, total, NULL))")
+    """Count and total the ``staged`` records of each undecided load.
+
+    A load whose total has no room in 38 digits fails as overflow.
+    """
+
+    def total(feed: Feed) -> str:
+        return exact_sum_sql(f"if(valid AND scale = {feed.total_scale}, total, NULL)", feed.total_scale)
+
+    totalled = [feed for feed in feeds if feed.total_field]
+    scaled = staged.withColumn("scale", per_feed(totalled, lambda feed: feed.total_scale, "int"))
+    figures = scaled.groupBy("feed_id", "proc_instance_id").agg(
+        *named(good="count_if(valid)", bad="count_if(NOT valid)", amounts="count_if(valid AND total IS NOT NULL)"),
+        *named(good_total=by_feed_sql(totalled, total, "string")),
     )
-    has_total = is_feed(feeds, lambda feed: feed.total_field)
     columns = {
         "rows_input": F.expr("if(outcome IS NULL, coalesce(good + bad, 0), NULL)"),
         "loaded_rows": F.expr("if(outcome IS NULL, coalesce(good, 0), NULL)"),
         "rejected_rows": F.expr("if(outcome IS NULL, coalesce(bad, 0), NULL)"),
-        "loaded_total": F.when(has_total, F.expr("if(outcome IS NULL, coalesce(good_total, 0), NULL)")),
+        "loaded_total": F.when(is_feed(totalled), F.expr("if(outcome IS NULL, if(amounts > 0, good_total, '0'), NULL)")),
+        "outcome": F.expr("coalesce(outcome, if(amounts > 0 AND good_total IS NULL, 'overflow', NULL))"),
     }
-    return loads.join(figures, "proc_instance_id", "left").withColumns(columns).drop("good", "bad", "good_total")
+    counted = loads.join(figures, ["feed_id", "proc_instance_id"], "left")
+    return counted.withColumns(columns).drop("good", "bad", "amounts", "good_total")
 
 
 def reconcile_declared(loads: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
@@ -78,15 +89,19 @@ def reconcile_declared(loads: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     A declared count may include the header and the trailer. Totals are compared only when nothing was
     rejected: a control file's total is cut to cents, a trailer's is rounded to its own decimals.
     """
-    by_control_file = is_feed(feeds, lambda feed: feed.control == "C")
-    rounded = round_half_up("loaded_total", "declared_scale")
-    comparable_total = F.when(by_control_file, cut_to_cents("loaded_total")).otherwise(rounded)
+
+    def differs(feed: Feed) -> str:
+        if feed.control == "C":
+            return totals_differ_sql(cut_to_cents_sql("loaded_total"), "declared_total", feed.total_scale)
+        rounded = round_half_up_sql("loaded_total", feed.total_scale, "declared_scale")
+        return let(totals_differ_sql("rounded", "declared_total", feed.total_scale), rounded=rounded)
+
     return apply_checks(
         loads,
         {
             "threshold": exceeds_threshold(F.col("rejected_rows"), F.col("declared_rows"), feed_threshold(feeds)),
             "count": F.expr("NOT (declared_rows <=> rows_input OR declared_rows <=> rows_input + 2)"),
-            "total": (F.col("rejected_rows") == 0) & (comparable_total != F.col("declared_total")),
+            "total": (F.col("rejected_rows") == 0) & F.expr(by_feed_sql(feeds, differs, "boolean")),
         },
     )
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallydock.functions.sql import choose, literal, lookup, with_computed
 from tallydock.functions.text import SPACE_STAND_INS
 
 
@@ -25,20 +27,41 @@ class Replacement:
 STANDARD_REPLACEMENTS = (Replacement(SPACE_STAND_INS),)
 
 
+def read_replacements(char_replacements: DataFrame) -> list[Replacement]:
+    """The rules of that table in the order in which they apply. A rule without a site fits none."""
+    rules = char_replacements.where("site_id IS NOT NULL").collect()
+    ordered = sorted(rules, key=lambda rule: (rule.step_no, rule.rule_id))
+    return [Replacement(rule.pattern, rule.replacement or "", rule.feed_id, rule.site_id) for rule in ordered]
+
+
 def replace_in_lines(lines: DataFrame, replacements: Sequence[Replacement]) -> DataFrame:
-    """Apply ``replacements`` in order to each ``line``, and count the matches as ``replaced``."""
+    """Apply ``replacements`` in order to each ``line``, and count the matches as ``replaced``.
+
+    The plan has as many steps as the longest list of one feed and site, however many feeds and sites have rules.
+    """
     lines = lines.withColumn("replaced", F.lit(0))
-    for rule in replacements:
-        applies = F.lit(True)
-        for name in ("feed_id", "site_id"):
-            if getattr(rule, name) is not None:
-                applies &= F.col(name) == getattr(rule, name)
-        cleaned = F.regexp_replace("line", rule.pattern, re.sub(r"[\\$]", r"\\\g<0>", rule.text))
-        matches = F.regexp_count("line", F.lit(rule.pattern))
-        lines = lines.withColumns(
-            {
-                "line": F.when(applies, cleaned).otherwise(F.col("line")),
-                "replaced": F.col("replaced") + F.when(applies, matches).otherwise(0),
-            }
-        )
-    return lines
+    if all(rule.feed_id is None and rule.site_id is None for rule in replacements):
+        for rule in replacements:
+            lines = lines.withColumns({name: F.expr(sql) for name, sql in _step_sql(rule.pattern, rule.text).items()})
+        return lines
+
+    # The empty name stands for every feed or site that no rule names.
+    rules, lists = {None: 0}, defaultdict(dict)
+    for feed_id in {"", *(rule.feed_id or "" for rule in replacements)}:
+        own = [rule for rule in replacements if rule.feed_id in (None, feed_id)]
+        for site_id in {"", *(rule.site_id or "" for rule in own)}:
+            fitting = [(rule.pattern, rule.text) for rule in own if rule.site_id in (None, site_id)]
+            lists[feed_id][site_id] = [rules.setdefault(rule, len(rules)) for rule in fitting]
+    by_site = ", ".join(lookup(key, lists, "map<string, array<int>>") for key in ("feed_id", "''"))
+    lines = lines.withColumn("_rules", F.expr(f"coalesce(coalesce({by_site})[site_id], coalesce({by_site})[''])"))
+    steps = [_step_sql(*rule) if rule else {"line": "line", "replaced": "replaced"} for rule in rules]
+    branches = [f"struct({step['line']} AS line, {step['replaced']} AS replaced)" for step in steps]
+    for number in range(max(len(own) for sites in lists.values() for own in sites.values())):
+        stepped = with_computed(lines, "_step", F.expr(choose(f"coalesce(get(_rules, {number}), 0)", branches)))
+        lines = stepped.withColumns({name: F.col("_step")[name] for name in steps[0]}).drop("_step")
+    return lines.drop("_rules")
+
+
+def _step_sql(pattern: str, text: str) -> dict[str, str]:
+    regex, replacement = literal(pattern), literal(re.sub(r"[\\$]", r"\\\g<0>", text))
+    return {"line": f"regexp_replace(line, {regex}, {replacement})", "replaced": f"replaced + regexp_count(line, {regex})"}

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallydock.catalog import SHEET_LAYOUTS, Feed, Field, Rule, by_feed_sql, per_feed_sql
 from tallydock.functions.dates import DateRule
-from tallydock.functions.numbers import MAX_PRECISION, TOTAL_SCALE, TOTAL_TYPE, NumberRule
+from tallydock.functions.numbers import NUMBER_SHAPE, NumberRule
 from tallydock.functions.sql import choose, let, literal, with_computed
 from tallydock.functions.text import clean_sql, without_controls_sql
 
@@ -70,16 +70,19 @@ def with_errors(records: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 
 
 def total_of(feeds: Sequence[Feed]) -> Column:
-    """The value of each record's total field, which is read as a number even if it is text."""
+    """The value of each record's total field as plain text. A text field counts where it holds a number."""
 
     def total(feed: Feed) -> str:
         if not (field := feed.total_field):
-            return f"CAST(NULL AS {TOTAL_TYPE})"
-        rule = own if isinstance(own := feed.rule(field), NumberRule) else NumberRule(MAX_PRECISION, TOTAL_SCALE)
-        value = f"try_cast({rule.parse_sql(_or_default('text', feed, field))} AS {TOTAL_TYPE})"
+            return "string(NULL)"
+        text, rule = _or_default("text", feed, field), feed.rule(field)
+        if isinstance(rule, NumberRule):
+            value = f"try_cast({rule.parse_sql(text)} AS string)"
+        else:
+            value = f"if({text} rlike {literal(NUMBER_SHAPE)}, {text}, NULL)"
         return let(value, text=clean_sql(f"cells[{feed.fields.index(field)}]"))
 
-    return F.expr(by_feed_sql(feeds, total, TOTAL_TYPE))
+    return F.expr(by_feed_sql(feeds, total, "string"))
 
 
 def to_typed(

@@ -58,6 +58,8 @@ class SkippingReader(Reader):
     noted as waived.
     """
 
+    mode = "skipping"
+
     def prepare(self, landing: Landing) -> Prepared:
         outline = outline_files(landing.deliveries, landing.lines, landing.feeds)
         opened = undecided(declared_loads(landing, outline), landing.feeds)
@@ -109,7 +111,7 @@ def declared_loads(landing: Landing, outline: Measured) -> DataFrame:
         control_lines = lines_of(landing.lines, control_files)
         files = controls.match_control_files(files, controls.read_control_files(control_lines, listed))
     if any(feed.segmented for feed in landing.feeds):
-        return controls.merge_segments(files, ["load_id", "delivery", *LOAD_IDENTITY])
+        return controls.merge_segments(files, ["load_id", "folder", "delivery", *LOAD_IDENTITY], landing.feeds)
     return files.withColumn("segments", F.lit(1))
 
 

@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallydock.runtime.folders import Folder
+
 # Where a job finds its input: a folder of ``<name>.parquet``, or DataFrames by name.
 Tables = str | Mapping[str, DataFrame]
 
@@ -31,7 +33,7 @@ SCHEMAS = {
         waived_checks array<string>, tbl_nm string, source_tbls array<string>, biz_dt_const date,
         biz_dt_expr string,
         routes array<struct<site_id string, file_type string, doc_type string, collection string, regex string>>,
-        prepare_hook string, document_hook string""",
+        prepare_hook string, document_hook string, counted_child string""",
     "feed_fields": """field_id bigint, feed_id string, rcrd_typ string, fld_num int, fld_nm string,
         fld_desc string, data_type string, fld_len int, fld_scale int, fld_format string, default_val string,
         optionality string, is_total boolean, is_profiled boolean, regex string, aliases array<string>""",
@@ -42,18 +44,32 @@ SCHEMAS = {
         curr_biz_dt date, next_biz_dt date, proc_flg string, holidays array<date>""",
     "retention_policies": """purge_id bigint, feed_id string, src_sys_cd string, site_id string, tier string,
         retn_typ string, retn_val int, tbl_type string, roll_val int, tbl_nm string, purge_flg string""",
+    "landing_policies": "purge_id bigint, feed_id string, site_id string, retn_val int, purge_flg string",
+    "feed_hooks": """hook_id bigint, feed_id string, site_id string, prepare_flg string, prepare_hook string,
+        document_hook string""",
+    "char_replacements": """rule_id bigint, feed_id string, site_id string, step_no int, pattern string,
+        replacement string""",
+    "stored_documents": """document_id bigint, site_id string, biz_dt date, base_name string,
+        stored_at timestamp_ntz, content binary, scan_text string""",
 }
 
 
-class FolderTables(dict[str, DataFrame]):
-    """Some tables given as DataFrames, and all others read from a folder."""
+class OverlaidTables(dict[str, DataFrame]):
+    """Some tables given as DataFrames, and all others taken from ``base``."""
 
-    def __init__(self, spark: SparkSession, folder: str, given: Mapping[str, DataFrame]):
+    def __init__(self, spark: SparkSession, base: Tables, given: Mapping[str, DataFrame]):
         super().__init__(given)
-        self._spark, self._folder = spark, folder
+        self.spark, self.base = spark, base
 
     def __missing__(self, name: str) -> DataFrame:
-        return read_table(self._spark, self._folder, name)
+        return read_table(self.spark, self.base, name)
+
+    def __contains__(self, name: str) -> bool:
+        return super().__contains__(name) or has_table(self.spark, self.base, name)
+
+
+def has_table(spark: SparkSession, tables: Tables, name: str) -> bool:
+    return name in tables if isinstance(tables, Mapping) else (Folder(spark, tables) / f"{name}.parquet").exists()
 
 
 def read_table(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
@@ -66,6 +82,8 @@ def read_table(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, tables: Tables, name: str, files_per_batch: int | None = None) -> DataFrame:
     """An input table as a stream of the files that are added to it. A DataFrame must be a stream already."""
+    if isinstance(tables, OverlaidTables) and name not in tables.keys():
+        return stream_table(spark, tables.base, name, files_per_batch)
     if isinstance(tables, Mapping):
         return tables[name]
     reader = spark.readStream.schema(SCHEMAS[name])

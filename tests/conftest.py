@@ -54,6 +54,8 @@ def lake(spark, tmp_path):
 @pytest.fixture(scope="session")
 def sample(request):
     """The folder of the sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--sample", "sf0.01"))
 
 

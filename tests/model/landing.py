@@ -104,7 +104,7 @@ def control_record(feed, role, line):
             if not (int(text) == int(field.default_val) if both_digits else text.lower() == field.default_val.lower()):
                 return None
         elif field.fld_nm == "Business date":
-            moment = values.timestamp(text, field.fld_format or "yyyyMMdd")
+            moment = values.timestamp(text, field.fld_format or "yyyy-MM-dd")
             found["date"] = INVALID if moment in (None, INVALID) else moment.date()
         elif field.fld_nm == "Country Code":
             found["site"] = text

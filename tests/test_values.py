@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from tallydock.catalog import Feed, Field
 from tallydock.functions.dates import DateRule, format_seconds
-from tallydock.functions.numbers import TOTAL_TYPE, NumberRule, cut_to_cents, round_half_up
+from tallydock.functions.format_names import NAMED_FORMATS, with_date_patterns
+from tallydock.functions.numbers import NumberRule, cut_to_cents_sql, round_half_up_sql
 from tallydock.functions.text import column_name, parse_flag, replace_unsupported, trim
 from tallydock.operators import standardize
-from tallydock.operators.format_names import NAMED_FORMATS, with_date_patterns
 from tests.helpers import assert_same_rows, frame, rows_of
 from tests.model import values
 
@@ -137,9 +137,9 @@ def test_a_time_that_the_session_zone_skips_survives(spark):
 
 
 def test_totals_are_cut_or_rounded(spark):
-    totals = frame(spark, f"total {TOTAL_TYPE}, decimals int", [(Decimal("10.239"), 2), (Decimal("-10.5"), 0)])
-    compared = totals.select(cut_to_cents("total"), round_half_up("total", "decimals"))
-    assert rows_of(compared) == [(Decimal("10.23"), Decimal("10.24")), (Decimal("-10.5"), Decimal("-11"))]
+    totals = frame(spark, "total string, decimals int", [("10.239", 2), ("-10.5", 0)])
+    compared = totals.selectExpr(cut_to_cents_sql("total"), round_half_up_sql("total", 3, "decimals"))
+    assert rows_of(compared) == [("10.23", "10.24"), ("-10.5", "-11")]
 
 
 def test_flags(spark):
