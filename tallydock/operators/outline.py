@@ -4,18 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallydock.catalog import Feed, is_feed
 from tallydock.functions.sql import literal, named
-from tallydock.operators.cells import has_odd_quotes, line_weight
-from tallydock.operators.joins import join_lookup
+from tallydock.operators.cells import has_odd_quotes, is_whole, line_weight, record_weight
+from tallydock.operators.joins import SALTS, join_lookup
 from tallydock.operators.running import line_block
 from tallydock.runtime.scratch import Measured, materialize
 
 END_MARK = "\x1a"
 
+_ENDS = {
+    "lines": "sum(lines)",
+    "first_no": "min(first_no)",
+    "last_no": "max(last_no)",
+    "first_line": "min_by(first_line, first_no)",
+    "last_line": "max_by(last_line, last_no)",
+    "odd_quotes": "bool_or(odd_quotes)",
+}
+
 
 def outline_files(files: Measured, lines: DataFrame, feeds: Sequence[Feed]) -> Measured:
     """One row per delivered file, from a single aggregating pass that shuffles no body text.
@@ -25,8 +34,10 @@ def outline_files(files: Measured, lines: DataFrame, feeds: Sequence[Feed]) -> M
     * ``header`` and ``trailer``: the control lines, null where the file has none;
     * ``body_first``, ``body_last`` and ``body_lines``: the line numbers that bound the body, and its size;
     * ``shift``: added to a ``line_no``, it gives the line's position in its load, across segments;
-    * ``odd_quotes`` and ``weightless``: whether the load has a line with an open quote, or with no
-      delimiter. Only such loads need the costlier steps of record repair.
+    * ``odd_quotes``: whether the load has a line that opens or closes a quoted text;
+    * ``rough_blocks``: the :func:`block_slot` of each block in or just before which a line is no whole record.
+      Only these blocks need record repair;
+    * ``joining_blocks``: the same for lines with an odd quote or no delimiter, to which a whole line may be joined.
 
     The figures give the greatest position, and the greatest in a load with ``odd_quotes``.
     """
@@ -45,7 +56,8 @@ def outline_files(files: Measured, lines: DataFrame, feeds: Sequence[Feed]) -> M
         "greatest(lines - 2 * int(framed), 0) AS body_lines",
         "shift",
         "odd_quotes",
-        "weightless",
+        "rough_blocks",
+        "joining_blocks",
     )
     return materialize(
         outline,
@@ -57,10 +69,24 @@ def outline_files(files: Measured, lines: DataFrame, feeds: Sequence[Feed]) -> M
 
 def body_lines(lines: DataFrame, outline: Measured, *columns: str) -> DataFrame:
     """The body lines of the outlined files, each with the given ``columns`` of its file."""
-    joined = lines_of(lines, outline.select("file_id", "body_first", "body_last", *columns))
+    files = outline.select("file_id", "body_first", "body_last", *columns)
+    if files.is_small:
+        joined = lines_of(lines, files)
+    else:
+        # A file's blocks follow from its line numbers, so the join is salted without another pass over the lines.
+        first, last = line_block("body_first"), line_block("body_last")
+        blocks = F.sequence(first, F.least(last, first + SALTS - 1))
+        salted = files.frame.withColumn("_slot", F.explode(F.transform(blocks, lambda block: F.pmod(block, SALTS))))
+        wanted = lines.where(F.col("file_id").between(*files.ranges["file_id"]))
+        joined = wanted.withColumn("_slot", block_slot()).join(salted, ["file_id", "_slot"]).drop("_slot")
     return joined.where("line_no >= body_first AND line_no <= body_last").drop("body_first", "body_last")
 
 
+def block_slot() -> Column:
+    """A line's block, folded so that a list of a file's blocks has a bounded length."""
+    return F.pmod(line_block(), SALTS)
+
+
 def lines_of(lines: DataFrame, files: Measured) -> DataFrame:
     """The lines of some ``files``, each with its file's columns. A huge file stays spread over many tasks."""
     return join_lookup(lines, files, ["file_id"], spread=line_block())
@@ -70,44 +96,49 @@ def _summaries(files: Measured, lines: DataFrame, feeds: Sequence[Feed]) -> Data
     """A line that may be an end mark is summarised alone, to be left out once the last line is known."""
     inspected = lines_of(lines, files.select("file_id", "feed_id")).withColumns(
         {
+            "block": line_block(),
             "mark_no": F.expr(f"if(startswith(line, {literal(END_MARK)}), line_no, NULL)"),
             "odd_quotes": has_odd_quotes("line", feeds),
             "weight": line_weight("line", feeds),
         }
     )
-    parts = inspected.groupBy("file_id", "mark_no").agg(
-        *named(
-            lines="count(1)",
-            first_no="min(line_no)",
-            last_no="max(line_no)",
-            first_line="min_by(line, line_no)",
-            last_line="max_by(line, line_no)",
-            odd_quotes="bool_or(odd_quotes)",
-            lightest="min(weight)",
-        )
+    parts = inspected.groupBy("file_id", "feed_id", "block", "mark_no").agg(
+        *named(lines="count(1)", first_no="min(line_no)", last_no="max(line_no)", odd_quotes="bool_or(odd_quotes)"),
+        *named(first_line="min_by(line, line_no)", last_line="max_by(line, line_no)", lightest="min(weight)"),
+        F.count_if(F.col("weight") != record_weight(feeds)).alias("misfits"),
     )
     unmarked = parts.selectExpr("*", "max(last_no) OVER (PARTITION BY file_id) AS end_no").where(
         "NOT mark_no <=> end_no"
     )
-    return unmarked.groupBy("file_id").agg(
-        *named(
-            lines="sum(lines)",
-            first_no="min(first_no)",
-            last_no="max(last_no)",
-            first_line="min_by(first_line, first_no)",
-            last_line="max_by(last_line, last_no)",
-            odd_quotes="bool_or(odd_quotes)",
-            weightless="min(lightest) = 0",
-        )
+    blocks = unmarked.groupBy("file_id", "feed_id", "block").agg(
+        *named(**_ENDS, misfits="sum(misfits)", joins="bool_or(odd_quotes OR lightest = 0)")
+    )
+    slot = F.pmod("block", SALTS)
+    listed = [F.collect_set(F.when(F.col(kind), slot)).alias(f"{kind}_blocks") for kind in ("rough", "joining")]
+    return _mark_blocks(blocks, feeds).groupBy("file_id").agg(*named(**_ENDS), *listed)
+
+
+def _mark_blocks(blocks: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """Add ``rough`` and ``joining``. Headers and trailers are no misfits, but a segment may begin inside a record."""
+    in_file = Window.partitionBy("file_id").orderBy("block")
+    is_first, is_last = F.lag("block").over(in_file).isNull(), F.lead("block").over(in_file).isNull()
+    framed, segmented = is_feed(feeds, lambda feed: feed.control == "HT"), is_feed(feeds, lambda feed: feed.segmented)
+    header, trailer = (
+        (framed & at_end & ~is_whole(line, feeds)).cast("int")
+        for at_end, line in ((is_first, "first_line"), (is_last, "last_line"))
     )
+    own = {
+        "rough": (F.col("misfits") > header + trailer) | F.col("odd_quotes") | segmented & is_first,
+        "joining": F.col("joins") | segmented & is_first,
+    }
+    return blocks.withColumns(own).withColumns({kind: F.max(kind).over(in_file.rowsBetween(-1, 0)) for kind in own})
 
 
 def _across_segments(files: DataFrame) -> DataFrame:
-    """Lay the segments of a load end to end, and let what is found in one hold for all."""
+    """Lay the segments of a load end to end, and let an odd quote in one count for all."""
     earlier = "PARTITION BY load_id ORDER BY file_name, file_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     return files.selectExpr(
-        "* EXCEPT (shift, odd_quotes, weightless)",
+        "* EXCEPT (shift, odd_quotes)",
         f"shift + coalesce(sum(last_no - first_no + 1) OVER ({earlier}), 0) AS shift",
         "max(odd_quotes) OVER (PARTITION BY load_id) AS odd_quotes",
-        "max(weightless) OVER (PARTITION BY load_id) AS weightless",
     )

@@ -5,6 +5,7 @@ when a record is complete are forgotten, so counting quotes is not enough. Readi
 automaton whose state is ``2 * (delimiters seen in this record) + (1 if inside quotes)``. Each chunk
 of lines is reduced to a table from entry state to exit state, the tables are composed in a tree, and
 the true entry states are handed back down. No group holds more than ``FAN_IN`` lines or tables.
+Only three numbers per line are shuffled, and a run of whole lines counts as one step in a table.
 """
 
 from __future__ import annotations
@@ -20,47 +21,47 @@ from tallydock.operators.cells import has_odd_quotes, line_weight
 
 FAN_IN = 1024
 
-_PER_LOAD = ("load_id", "feed_id", "target")
+# Whole lines with balanced quotes end a record outside quotes, and only add up inside. So neighbours can be merged.
+_STEPS = """aggregate(slice(lines, 2, size(lines)), slice(lines, 1, 1), (steps, line) -> if(
+    line.plain AND element_at(steps, -1).plain,
+    array_append(slice(steps, 1, size(steps) - 1), struct(
+        line.position AS position, line.weight AS weight,
+        line.weight_inside + element_at(steps, -1).weight_inside AS weight_inside, 0 AS flips, true AS plain)),
+    array_append(steps, line)))"""
 
 
-def reweigh_quoted(lines: DataFrame, feeds: Sequence[Feed], last_position: int) -> DataFrame:
-    """Correct the ``weight`` of the lines that start inside quotes.
+def lines_inside_quotes(lines: DataFrame, feeds: Sequence[Feed], last_position: int) -> DataFrame:
+    """The ``load_id``, ``position`` and true weight, ``weight_inside``, of each line that starts inside quotes.
 
     ``lines`` holds whole loads, with ``load_id``, ``position`` (from 0 to at most ``last_position``),
     ``feed_id``, ``line``, its ``weight`` outside quotes and the ``target`` weight of a record.
     """
-    measured = lines.withColumns(
-        {
-            "weight_inside": line_weight("line", feeds, inside_quotes=True),
-            "flips": has_odd_quotes("line", feeds).cast("int"),
-            "node": F.expr(f"position div {FAN_IN}"),
-        }
-    )
-    per_line = ", ".join(name for name in measured.columns if name not in (*_PER_LOAD, "node", "position"))
-    chunks = measured.groupBy(*_PER_LOAD, "node").agg(
-        F.expr(f"sort_array(collect_list(struct(position, {per_line}))) AS lines")
+    flips = has_odd_quotes("line", feeds)
+    measures = F.struct(
+        "position",
+        "weight",
+        line_weight("line", feeds, inside_quotes=True).alias("weight_inside"),
+        flips.cast("int").alias("flips"),
+        (~flips & (F.col("weight") >= F.col("target"))).alias("plain"),
     )
+    by_node = lines.groupBy("load_id", "target", F.expr(f"position div {FAN_IN}").alias("node"))
+    chunks = by_node.agg(F.sort_array(F.collect_list(measures)).alias("lines"))
     if last_position < FAN_IN:
         entered = chunks.withColumn("state", F.lit(0))
     else:
-        exit_state = f"aggregate(lines, entry, (state, line) -> {_next_state('state')})"
-        exits = f"transform(sequence(0, 2 * target - 1), entry -> {exit_state}) AS exits"
-        states = _entry_states(chunks.selectExpr("load_id", "node", exits), last_position // FAN_IN)
+        exit_state = f"aggregate(merged, entry, (state, line) -> {_next_state('state')})"
+        exits = let(f"transform(sequence(0, 2 * target - 1), entry -> {exit_state})", merged=_STEPS)
+        states = _entry_states(chunks.selectExpr("load_id", "node", f"{exits} AS exits"), last_position // FAN_IN)
         entered = chunks.join(states, ["load_id", "node"])
 
-    positions_inside = f"""aggregate(
+    inside = f"""aggregate(
         lines,
-        struct(state AS state, CAST(array() AS array<bigint>) AS inside),
+        struct(state AS state, slice(lines, 1, 0) AS inside),
         (seen, line) -> struct(
             {_next_state("seen.state")} AS state,
-            if(seen.state % 2 = 1, array_append(seen.inside, line.position), seen.inside) AS inside)).inside"""
-    flags = let("transform(lines.position, position -> array_contains(inside, position))", inside=positions_inside)
-    flagged = entered.selectExpr(*_PER_LOAD, f"inline(arrays_zip(lines, {flags})) AS (entry, inside)")
-    return (
-        flagged.select(*_PER_LOAD, "entry.*", "inside")
-        .withColumn("weight", F.expr("if(inside, weight_inside, weight)"))
-        .select(*lines.columns)
-    )
+            if(seen.state % 2 = 1, array_append(seen.inside, line), seen.inside) AS inside)).inside"""
+    touched = entered.where("state % 2 = 1 OR array_contains(lines.flips, 1)")
+    return touched.selectExpr("load_id", f"inline({inside})").select("load_id", "position", "weight_inside")
 
 
 def _next_state(state: str) -> str:

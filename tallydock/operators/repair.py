@@ -6,7 +6,8 @@ lines, divided by ``target``, is then the number of the record that a line belon
 to and including the first record of the wrong size, and a load with such a record is refused anyway.
 
 A whole line that follows a whole line is a record by itself. Those are nearly all lines, and their
-text is never shuffled. Only the other, *loose* lines are numbered, stored and joined.
+text is never shuffled; a block that has only such lines is not even sorted. Only the other, *loose*
+lines are numbered, stored and joined.
 """
 
 from __future__ import annotations
@@ -20,8 +21,8 @@ from pyspark.sql import functions as F
 from tallydock.catalog import Feed, per_feed
 from tallydock.operators import running
 from tallydock.operators.cells import is_whole, line_weight, record_weight
-from tallydock.operators.outline import body_lines
-from tallydock.operators.quotes import reweigh_quoted
+from tallydock.operators.outline import block_slot, body_lines
+from tallydock.operators.quotes import lines_inside_quotes
 from tallydock.operators.running import BLOCK, line_block, with_preceding
 from tallydock.runtime.scratch import Measured, materialize
 
@@ -95,7 +96,7 @@ class Repair:
 
 def repair_files(lines: DataFrame, outline: Measured, feeds: Sequence[Feed]) -> Repair:
     """Work out which lines of the outlined files belong together."""
-    regular = F.expr("looks_whole AND weight = target")
+    regular = F.col("regular")
     loose = (
         _weigh(lines, outline, feeds)
         .withColumn(BLOCK, line_block("position"))
@@ -103,7 +104,7 @@ def repair_files(lines: DataFrame, outline: Measured, feeds: Sequence[Feed]) ->
         .where("NOT settled")
     )
     numbered = _with_weight_before(loose, outline.figures["last_position"] or 0).selectExpr(
-        f"* EXCEPT ({BLOCK}, settled, before, previous)",
+        f"* EXCEPT ({BLOCK}, regular, settled, before, previous)",
         "before div target AS record_no",
         # A line that would pass for a record, but continues one.
         "looks_whole AND (before % target > 0 OR previous.weight <=> 0) AS absorbed",
@@ -129,17 +130,24 @@ def _in_block() -> WindowSpec:
 
 
 def _weigh(lines: DataFrame, outline: Measured, feeds: Sequence[Feed]) -> DataFrame:
-    """Body lines with their weights. Text is kept only where the line may be part of a longer record."""
+    """The weights of the lines that may be loose. Text is kept only where a line may be part of a longer record."""
 
     def weighed(files: Measured) -> DataFrame:
-        body = body_lines(lines, files, "load_id", "feed_id", "shift", "weightless")
+        body = body_lines(lines, files, "load_id", "feed_id", "shift", "rough_blocks", "joining_blocks")
         measures = {"weight": line_weight("line", feeds), "target": record_weight(feeds)}
-        return body.withColumns(measures).selectExpr(
-            "* EXCEPT (shift)", "line_no + shift AS position", "weight = target AS looks_whole"
-        )
-
-    plain = weighed(outline.where("NOT odd_quotes"))
-    body = plain.withColumn("line", F.expr("if(looks_whole AND NOT weightless, NULL, line)"))
-    if (last_position := outline.figures["last_quoted_position"]) is not None:
-        body = body.unionByName(reweigh_quoted(weighed(outline.where("odd_quotes")), feeds, last_position))
-    return body.select("load_id", "position", "file_id", "line_no", "weight", "target", "looks_whole", "line")
+        kinds = {kind: F.array_contains(f"{kind}_blocks", block_slot()) for kind in ("rough", "joining")}
+        return body.withColumns({**measures, **kinds, "position": F.col("line_no") + F.col("shift")})
+
+    body = weighed(outline.where("size(rough_blocks) > 0"))
+    if (last_position := outline.figures["last_quoted_position"]) is None:
+        body = body.withColumn("weight_inside", F.lit(None).cast("int"))
+    else:
+        inside = materialize(lines_inside_quotes(weighed(outline.where("odd_quotes")), feeds, last_position))
+        body = body.join(inside.broadcast_if_small(), ["load_id", "position"], "left")
+    return body.where("rough OR weight_inside IS NOT NULL").selectExpr(
+        *("load_id", "position", "file_id", "line_no", "target"),
+        "weight = target AS looks_whole",
+        "weight = target AND weight_inside IS NULL AS regular",
+        "if(weight = target AND weight_inside IS NULL AND NOT joining, NULL, line) AS line",
+        "coalesce(weight_inside, weight) AS weight",
+    )

@@ -1,11 +1,26 @@
 """The physical plans have the shape that large inputs need."""
 
 import re
+from dataclasses import replace
 from datetime import date
 
+import pytest
+
+from tallydock.operators import running
 from tallydock.plans import flat_records, ledger, recovery, reports
+from tallydock.sources.flat_files import repair_landing
 from tallydock.sources.landing import Selection
-from tests.helpers import plan_of
+from tests.helpers import Sent, assert_same_rows, landing_of, plan_of
+from tests.test_repair import FEEDS
+
+
+@pytest.fixture
+def all_plans(spark, sample, monkeypatch):
+    """Gives the plan of every table that a job writes on its way, and that of its result."""
+    frame_type, plans = type(spark.range(0)), []
+    observe = frame_type.observe
+    monkeypatch.setattr(frame_type, "observe", lambda rows, *more: plans.append(plan_of(rows)) or observe(rows, *more))
+    return lambda job: "".join([plan_of(job(spark, sample)), *plans])
 
 
 def test_whole_lines_reach_validation_without_python_or_a_shuffle(spark, sample):
@@ -30,6 +45,20 @@ def test_the_latest_run_view_does_not_shuffle_the_table(spark, sample):
     assert "hashpartitioning" not in plan and "narrative" not in plan
 
 
-def test_numbering_never_gathers_rows_in_one_task(spark, sample):
-    for job in (reports.report_failures, recovery.previous_run):
-        assert "SinglePartition" not in plan_of(job(spark, sample))
+@pytest.mark.parametrize("job", [reports.report_failures, recovery.previous_run, flat_records.standardize_numbers])
+def test_no_step_gathers_rows_in_one_task_or_runs_python(all_plans, job):
+    plans = all_plans(job)
+    assert "Exchange" in plans and not re.search("SinglePartition|Python|Cartesian|NestedLoop", plans)
+
+
+def test_only_the_blocks_around_an_odd_line_go_through_repair(spark, monkeypatch):
+    monkeypatch.setattr(running, "BLOCK_LINES", 10)
+    clean = ["a|b|c"] * 44
+    framed = replace(FEEDS["plain"], feed_id="framed", control="HT")
+    files = [
+        Sent(1, "framed", ["H", *clean, "T"]),
+        Sent(2, "plain", [*clean, "", *clean]),
+        Sent(3, "quoted", [*clean, 'a|"b', 'b"|c', *clean]),
+    ]
+    loose = repair_landing(landing_of(spark, [framed, FEEDS["plain"], FEEDS["quoted"]], files)).loose.frame
+    assert_same_rows(loose.selectExpr("file_id", "line_no div 10").distinct(), [(2, 4), (2, 5), (3, 4), (3, 5)])
