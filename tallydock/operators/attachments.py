@@ -41,12 +41,10 @@ def choose_documents(candidates: DataFrame) -> DataFrame:
         "arrived_at",
         F.col("file_id").alias("source_id"),
         "found_in",
-        F.length("content").cast("bigint").alias("content_bytes"),
-        F.md5("content").alias("content_md5"),
     )
     by_name = candidates.select(*DOCUMENT_KEY, described.alias("candidate")).groupBy(*DOCUMENT_KEY)
     best = by_name.agg(F.max("candidate").alias("best"))
-    return best.select(*DOCUMENT_KEY, "best.source_id", "best.found_in", "best.content_bytes", "best.content_md5")
+    return best.select(*DOCUMENT_KEY, "best.source_id", "best.found_in")
 
 
 def link_documents(named: DataFrame, documents: Measured) -> DataFrame:

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallydock.catalog import Feed, is_feed
-from tallydock.operators.running import BLOCK, line_block, with_preceding
+from tallydock.functions.sql import with_computed
+from tallydock.runtime.scratch import materialize
 
 # A line that contains this opens an entry of an application log: a time, a thread and a severity.
 ENTRY_START = r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}.\d{3} \[.*] (DEBUG|INFO|WARN|ERROR)"
@@ -18,24 +19,36 @@ def opens_entry(line: Column, start: str = ENTRY_START) -> Column:
     return line.rlike(_in_any_case(start))
 
 
-def join_entries(lines: DataFrame, keys: Sequence[str], start: str = ENTRY_START) -> DataFrame:
+def join_entries(chunks: DataFrame, keys: Sequence[str], start: str = ENTRY_START) -> DataFrame:
     """Join multi-line entries, such as stack traces, into one ``entry`` each.
 
-    ``keys`` identify a log, and any further columns of ``lines`` must be equal within it. A line that matches
-    ``start`` opens an entry and gives it its ``line_no``; other lines are appended after a space. Lines
-    before the first entry are dropped.
+    A log is identified by ``keys`` and comes as ``chunks`` of ``lines``, with the number of ``lines_before`` and
+    whether each ``is_last``. A line that matches ``start`` opens an entry and gives it its ``line_no``; other lines
+    are appended after a space. Lines before the first entry are dropped.
+
+    Entries are formed inside each chunk. Only the two pieces at its borders are shuffled, to be stitched.
     """
-    kept = [name for name in lines.columns if name not in ("line_no", "line")]
-    own_start = F.when(opens_entry(F.col("line"), start), F.col("line_no"))
-    marked = lines.withColumns({"start_no": own_start, BLOCK: line_block()})
-    placed = with_preceding(marked, keys, ["line_no"], maxima={"open_no": F.col("start_no")})
-    return (
-        placed.withColumn("entry_no", F.coalesce("start_no", "open_no"))
-        .where("entry_no IS NOT NULL")
-        .groupBy("entry_no", *kept)
-        .agg(F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("lines"))
-        .selectExpr(*kept, "entry_no AS line_no", "size(lines) AS line_count", "array_join(lines.line, ' ') AS entry")
+    kept = [name for name in chunks.columns if name not in ("lines", "lines_before", "is_last")]
+    openings = F.array_compact(F.transform("lines", lambda line, at: F.when(opens_entry(line, start), at)))
+    marked = with_computed(with_computed(chunks, "lines", F.col("lines")), "openings", openings)
+    cut = """zip_with(array_prepend(openings, -1), array_append(openings, size(lines)), (first, past) -> struct(
+        lines_before + greatest(first, 0) + 1 AS line_no,
+        past - greatest(first, 0) AS line_count,
+        array_join(slice(lines, greatest(first, 0) + 1, past - greatest(first, 0)), ' ') AS entry,
+        first >= 0 AS opens,
+        first >= 0 AND (is_last OR past < size(lines)) AS is_whole))"""
+    pieces = materialize(
+        marked.selectExpr(*kept, f"inline({cut})").where("line_count > 0"), unfinished="count_if(opens AND NOT is_whole)"
+    )
+    whole = pieces.frame.where("is_whole").select(*kept, "line_no", "line_count", "entry")
+    if not pieces.figures["unfinished"]:
+        return whole
+    opened_at = F.max(F.when(F.col("opens"), F.col("line_no"))).over(Window.partitionBy(*keys).orderBy("line_no"))
+    borders = pieces.frame.where("NOT is_whole").withColumn("entry_no", opened_at).where("entry_no IS NOT NULL")
+    stitched = borders.groupBy(*kept, "entry_no").agg(
+        F.sum("line_count").cast("int"), F.expr("array_join(sort_array(collect_list(struct(line_no, entry))).entry, ' ')")
     )
+    return whole.union(stitched)
 
 
 def whole_matches(text: Column, feeds: Sequence[Feed]) -> Column:

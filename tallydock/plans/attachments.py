@@ -7,6 +7,7 @@ names it is still waiting for a corrected trailer.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,15 +17,15 @@ from tallydock.columns import LOAD_IDENTITY, SITE_DATE
 from tallydock.hooks import document_hooks
 from tallydock.lake import feed_tables
 from tallydock.lake.runs import current_time
+from tallydock.lake.state import in_force
 from tallydock.lake.store import Lake
 from tallydock.operators import attachments
 from tallydock.operators.attachments import DOCUMENT_KEY
-from tallydock.runtime.concurrency import concurrently
-from tallydock.runtime.scratch import Measured, materialize
-from tallydock.sources.documents import document_texts, landed_documents
+from tallydock.runtime.scratch import materialize
+from tallydock.sources.documents import STORE_KEY, document_texts, landed_contents, landed_documents, stored_contents
 from tallydock.sources.flat_files import repair_landing, with_cells
 from tallydock.sources.landing import EVERYTHING, Landing, Selection, open_feed
-from tallydock.sources.tables import Tables
+from tallydock.sources.tables import Tables, has_table, read_table
 
 DOCUMENT_FEED = "claim_document"
 
@@ -57,14 +58,16 @@ def ingest_attachments(
     per reference. A location is the folder of the copy, then ``#`` and the document's name.
     """
     lake = lake or Lake(spark)
-    records = _Records.read(spark, tables, selection)
+    records = _Records.read(spark, in_force(tables, lake), selection)
     feed, candidates = records.feed, landed_documents(records.landing.files)
     typed = materialize(records.typed).frame
     named = attachments.references(typed, feed).where("reference != ''")
-    documents = materialize(
-        attachments.choose_documents(candidates).join(named.select(*DOCUMENT_KEY).distinct(), [*DOCUMENT_KEY])
-    )
-    copies = lake.table(f"{feed.table}_documents").write(_contents(candidates, documents), SITE_DATE)
+    names = named.select(*DOCUMENT_KEY).distinct()
+    chosen = materialize(attachments.choose_documents(candidates).join(names, [*DOCUMENT_KEY]))
+    described = {"content_bytes": F.length("content").cast("bigint"), "content_md5": F.md5("content")}
+    contents = landed_contents(records.landing.files, chosen).withColumns(described)
+    copies = lake.table(f"{feed.table}_documents").write(contents, SITE_DATE)
+    documents = chosen.narrow(lambda _: copies.rows.drop("content"))
 
     home = F.concat(F.lit(f"{copies.folder.path}/site_id="), "site_id", F.lit("/biz_dt="), "biz_dt")
     location = F.concat_ws("#", home, "reference").alias("location")
@@ -95,10 +98,19 @@ def route_documents(spark: SparkSession, tables: Tables, selection: Selection =
 def index_attachment_text(
     spark: SparkSession, tables: Tables, selection: Selection = EVERYTHING, lake: Lake | None = None
 ) -> DataFrame:
-    """Extract the text of the routed documents that have arrived, and index it. See :func:`index_documents`."""
-    records = _Records.read(spark, tables, selection)
-    routed = routed_references(records.typed, records.feed)
-    return index_documents(with_content(routed, records.landing.files), records.feed, lake or Lake(spark))
+    """Extract the text of the routed documents, and index it. See :func:`index_text`.
+
+    A document is read from the table ``stored_documents`` if that has it, and else from the landing area.
+    """
+    records = _Records.read(spark, in_force(tables, lake), selection)
+    routed, found = materialize(routed_references(records.typed, records.feed)).frame, []
+    if has_table(spark, tables, "stored_documents"):
+        store = read_table(spark, tables, "stored_documents")
+        found.append(stored_contents(store, routed))
+        routed = routed.join(store, [*STORE_KEY], "left_anti")
+    found.append(with_content(routed, records.landing.files))
+    documents = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), found)
+    return index_text(documents, records.feed, lake or Lake(spark))
 
 
 def routed_references(typed: DataFrame, feed: Feed) -> DataFrame:
@@ -108,53 +120,44 @@ def routed_references(typed: DataFrame, feed: Feed) -> DataFrame:
 
 def with_content(routed: DataFrame, files: DataFrame) -> DataFrame:
     """Those ``routed`` documents that are among a feed's landed ``files``, with their ``content``."""
-    candidates = landed_documents(files)
-    chosen = attachments.choose_documents(candidates).select(*DOCUMENT_KEY, "source_id")
-    return _contents(candidates, materialize(routed.join(chosen, [*DOCUMENT_KEY])))
+    chosen = attachments.choose_documents(landed_documents(files)).select(*DOCUMENT_KEY, "source_id")
+    contents = landed_contents(files, materialize(routed.join(chosen, [*DOCUMENT_KEY])))
+    return contents.withColumn("scan_text", F.lit(None).cast("string"))
 
 
 @document_hooks.register
-def index_documents(documents: DataFrame, feed: Feed, lake: Lake) -> DataFrame:
+def index_text(documents: DataFrame, feed: Feed, lake: Lake) -> DataFrame:
     """Write an inverted index of routed documents to ``<table>_index``, by collection.
 
     It has a row per document and ``term``, with its ``occurrences``. A term's ``kind`` is word, for the
     lower-cased words of the text, or match, for what the route's regex finds. Indexing a site and date
-    again replaces its entries. Returns one row per document, with its counts of both kinds.
+    again replaces its entries. Returns one row per document, with its counts of both kinds and its ``state``:
+    indexed, unreadable, or unsupported if there is no way to read its type in full.
     """
     document = ("collection", *SITE_DATE, "base_name", "file_type")
-    words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    terms = F.create_map(F.lit("word"), words, F.lit("match"), F.regexp_extract_all("text", F.col("regex"), 0))
+    texts = materialize(document_texts(documents.select(*document, "regex", "content", "scan_text"))).frame
+    words = F.regexp_extract_all(F.lower("passage"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    terms = F.create_map(F.lit("word"), words, F.lit("match"), F.regexp_extract_all("passage", F.col("regex"), 0))
     postings = (
-        document_texts(documents.select(*document, "regex", "content"))
-        .select(*document, F.explode(terms).alias("kind", "terms"))
+        texts.select(*document, F.explode(terms).alias("kind", "terms"))
         .select(*document, "kind", F.explode("terms").alias("term"))
         .groupBy(*document, "kind", "term")
         .agg(F.count(F.lit(1)).alias("occurrences"))
     )
-    index, indexed = concurrently(
-        lake.spark,
-        [
-            lambda: lake.table(f"{feed.table}_index").write(postings, ["collection"], keys=SITE_DATE),
-            lambda: materialize(documents.select(*document)).frame,
-        ],
-    )
-    lake.publish(index.replacing(indexed.select(*SITE_DATE).distinct()))
+    index = lake.table(f"{feed.table}_index").write(postings, ["collection"], keys=SITE_DATE)
+    states = texts.where("state IS NOT NULL").select(*document, "state")
+    lake.publish(index.replacing(states.select(*SITE_DATE).distinct()))
 
     def occurrences(kind: str) -> Column:
         return F.sum(F.when(F.col("kind") == kind, F.col("occurrences")).otherwise(0))
 
     return (
-        index.rows.unionByName(indexed, allowMissingColumns=True)
+        index.rows.unionByName(states, allowMissingColumns=True)
         .groupBy(*document)
         .agg(
             occurrences("word").alias("words"),
             F.count_if(F.col("kind") == "word").alias("distinct_words"),
             occurrences("match").alias("pattern_matches"),
+            F.max("state").alias("state"),
         )
     )
-
-
-def _contents(candidates: DataFrame, chosen: Measured) -> DataFrame:
-    """The ``chosen`` documents with the content of the candidate that each came from."""
-    contents = candidates.select(F.col("file_id").alias("source_id"), "reference", "content")
-    return contents.join(chosen.broadcast_if_small(), ["source_id", "reference"])

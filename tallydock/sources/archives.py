@@ -25,17 +25,17 @@ class Unpacked:
 
     def members(self) -> DataFrame:
         """Every ``member`` of the readable files, empty ones included."""
-        return self._chunks.where("lines_before = 0").select(*self._columns, "member")
+        return self._chunks.where("lines_before = member_base").select(*self._columns, "member", "member_base")
 
-    def lines(self) -> DataFrame:
-        """Every ``line`` of every ``member``, with its ``line_no`` from 1.
+    def chunks(self) -> DataFrame:
+        """The ``lines`` of every chunk, with its place in its member as ``openers.CHUNK_SCHEMA`` gives it.
 
         A line ends at LF and loses a CR just before it. An unterminated last line counts.
         """
-        pieces = self._chunks.where("chunk != ''").select(
-            *self._columns,
-            "member",
-            "lines_before",
-            F.posexplode(F.split(F.regexp_replace("chunk", r"\r?\n\z", ""), r"\r?\n", -1)).alias("index", "line"),
-        )
-        return pieces.selectExpr(*self._columns, "member", "lines_before + index + 1 AS line_no", "line")
+        lines = F.split(F.regexp_replace("chunk", r"\r?\n\z", ""), r"\r?\n", -1)
+        return self._chunks.where("chunk != ''").withColumn("lines", lines).drop("readable", "chunk")
+
+    def lines(self) -> DataFrame:
+        """Every ``line`` of every ``member``, with its ``line_no`` from ``member_base`` + 1."""
+        pieces = self.chunks().selectExpr("*", "posexplode(lines) AS (index, line)")
+        return pieces.selectExpr(*self._columns, "member", "member_base", "lines_before + index + 1 AS line_no", "line")

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallydock.catalog import Feed, is_feed, per_feed
+from tallydock.catalog import is_feed, per_feed
 from tallydock.columns import FEED_SITE_DATE, LOAD_IDENTITY
 from tallydock.functions.sql import named
 from tallydock.functions.text import restore_spaces_sql, trim
@@ -30,7 +29,7 @@ class BundleReader(Reader):
     """Loads all children of a bundle, or none.
 
     Each manifest is a load, whose ``file_nm`` is the bundle it names. It fails as absent, digest,
-    unreadable, child (a member is missing, misshapen or over its error threshold) or count (the main
+    unreadable, child (a member is missing, misshapen or over its error threshold) or count (the counted
     child's valid records are not exactly as declared). Every child has a run with the bundle's outcome.
     """
 
@@ -55,12 +54,12 @@ class BundleReader(Reader):
     def judge(self, landing: Landing, loads: DataFrame, staged: DataFrame) -> DataFrame:
         child_runs = landing.with_child_runs(loads).where("bundle_run IS NOT NULL")
         children = with_figures(child_runs, staged, landing.children)
-        main = [main_child(own) for bundle in landing.feeds if (own := landing.children_of(bundle))]
+        main = [child for child in landing.children if child.feed_id in {feed.counted_child for feed in landing.feeds}]
         too_dirty = exceeds_threshold(F.col("rejected_rows"), F.col("rows_input"), feed_threshold(landing.children))
         counts = ("rows_input", "loaded_rows", "rejected_rows")
         sums = children.groupBy(F.col("bundle_run").alias("proc_instance_id")).agg(
             *[F.sum(name).alias(name) for name in counts],
-            F.bool_or(too_dirty).alias("too_dirty"),
+            F.bool_or(too_dirty | (F.col("outcome") == "overflow")).alias("too_dirty"),
             F.sum(F.when(is_feed(main), F.col("loaded_rows"))).alias("main_rows"),
         )
         bundles = apply_checks(
@@ -71,11 +70,6 @@ class BundleReader(Reader):
         return bundles.unionByName(children.drop("outcome").join(outcomes, "bundle_run"), allowMissingColumns=True)
 
 
-def main_child(children: Sequence[Feed]) -> Feed:
-    """The child that a manifest counts: the widest, as the others are the lookup tables that go with it."""
-    return max(children, key=lambda child: len(child.fields))
-
-
 def to_children(members: DataFrame, landing: Landing) -> DataFrame:
     """Hand rows of a bundle's ``member`` to the child feed with that file name, and drop the others."""
     owners = per_feed(

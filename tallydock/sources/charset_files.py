@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,17 +33,21 @@ class CharsetReader(Reader):
 
     A cell that does not decode, such as one that ends in half a character, is null and makes its record
     invalid. Each record is also staged as ``delimited`` Unicode text.
+
+    A file comes as landed lines with one character per byte, which any number of tasks can read, or as ``content``.
     """
 
     charsets: Mapping[str, str] = field(default_factory=lambda: SITE_CHARSETS)
 
     def prepare(self, landing: Landing) -> Prepared:
         feeds, files = landing.feeds, landing.deliveries
-        lines = Unpacked(files.frame.select("file_id", "content"), byte_chunks).lines().drop("member")
-        described = files.narrow(lambda rows: rows.withColumn("readable", F.col("content").isNotNull()))
+        unpacked = Unpacked(files.frame.select("file_id", "content"), byte_chunks)
+        lines = landing.lines.unionByName(unpacked.lines().select(*landing.lines.columns))
+        described = files.narrow(lambda rows: rows.withColumn("has_content", F.col("content").isNotNull()))
         repair = repair_files(lines, outline_files(described, lines, feeds), feeds)
 
-        outcome = F.expr("CASE WHEN NOT readable THEN 'unreadable' WHEN NOT well_formed THEN 'shape' END AS outcome")
+        unreadable = F.expr("NOT has_content AND body_first IS NULL")
+        outcome = F.when(unreadable, "unreadable").when(~F.col("well_formed"), "shape").alias("outcome")
         loads = materialize(repair.with_shape(repair.outline.frame).select(*landing.load_columns(), "load_id", outcome))
         records = by_partition(repair.records(*LOAD_IDENTITY, loads=loads.frame.where("outcome IS NULL")))
 
@@ -64,8 +69,8 @@ class CharsetReader(Reader):
 def decode_cells(cells: Column, charset: Column) -> Column:
     """Decode cells that hold one character per byte. A cell that is not valid in ``charset`` is null.
 
-    Spark's own ``decode`` knows these charsets only under a legacy setting, and cannot report bad bytes
-    without failing the job.
+    Built-in functions deal with UTF-8, and with ASCII that has no shift codes. Only the other cells go to Python:
+    Spark's own ``decode`` knows their charsets only under a legacy setting, and cannot report bad bytes.
     """
 
     def decode(cell: str, name: str) -> str | None:
@@ -75,8 +80,19 @@ def decode_cells(cells: Column, charset: Column) -> Column:
             return None
 
     @F.arrow_udf("array<string>")
-    def decode_records(records: pa.Array, names: pa.Array) -> pa.Array:
-        rows = zip(records.to_pylist(), names.to_pylist())
-        return pa.array([[decode(cell, name) for cell in record] for record, name in rows], pa.list_(pa.string()))
-
-    return decode_records(cells, charset)
+    def decode_legacy(records: pa.Array, names: pa.Array) -> pa.Array:
+        texts = records.flatten()
+        given = texts.is_valid()
+        charsets = names.take(records.value_parent_indices().filter(given))
+        decoded = pa.array(map(decode, texts.drop_null().to_pylist(), charsets.to_pylist()), pa.string())
+        return pa.ListArray.from_arrays(records.offsets, pc.replace_with_mask(texts, given, decoded))
+
+    def is_legacy(cell: Column) -> Column:
+        return (charset != "UTF-8") & cell.rlike(r"[\x0E\x0F\x1B\x80-\xFF]")
+
+    def merged(cell: Column, legacy: Column) -> Column:
+        as_utf8 = F.try_validate_utf8(F.encode(cell, "ISO-8859-1").cast("string"))
+        return F.when(is_legacy(cell), legacy).otherwise(as_utf8)
+
+    legacy_cells = F.transform(cells, lambda cell: F.when(is_legacy(cell), cell))
+    return F.zip_with(cells, decode_legacy(legacy_cells, charset), merged)

@@ -1,45 +1,50 @@
-"""Landed documents: loose or in archive zips, and the text that they hold."""
+"""Documents: loose in the landing area, in its archive zips, or in the document store.
+
+Landed documents are chosen by name first. Only the chosen ones are then read or extracted.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallydock.runtime.scratch import Measured, materialize
 from tallydock.sources.containers import unpack
-from tallydock.sources.openers import ENTRY_SCHEMA, zip_entries
-
-TEXT_TYPES = ("EML", "JSON", "XML")
+from tallydock.sources.document_formats import PARSERS, PASSAGE_SCHEMA, document_passages
+from tallydock.sources.openers import ENTRY_SCHEMA, zip_entries, zip_names
 
-_OFFICE_TEXT_PARTS = r"\A(word/(document|header\d*|footer\d*|footnotes)|xl/sharedStrings|xl/worksheets/[^/]*)\.xml\z"
+STORE_KEY = ("site_id", "biz_dt", "base_name")
 
 
 def landed_documents(files: DataFrame) -> DataFrame:
-    """Every document among one feed's ``files``: its name as ``reference``, ``found_in`` and ``content``."""
+    """The name, as ``reference``, of every document among one feed's ``files``, and the folder it is ``found_in``."""
     origin = ("site_id", "biz_dt", "file_id", "arrived_at", F.col("folder").alias("found_in"))
-    loose = files.where("folder = 'documents'").select(
-        *origin, F.col("file_name").alias("reference"), F.coalesce("content", F.lit(b"")).alias("content")
+    loose = files.where("folder = 'documents'").select(*origin, F.col("file_name").alias("reference"))
+    archives = files.where("folder = 'archive'").select(*origin, "content")
+    return loose.union(unpack(archives, zip_names, "reference string"))
+
+
+def landed_contents(files: DataFrame, chosen: Measured) -> DataFrame:
+    """Add the ``content`` to documents, each named by its ``reference`` and the ``source_id`` of its file."""
+    names = chosen.narrow(lambda rows: rows.groupBy("source_id").agg(F.collect_set("reference").alias("names")))
+    sources = files.selectExpr("file_id AS source_id", "folder", "content").join(names.broadcast_if_small(), "source_id")
+    loose = sources.where("folder = 'documents'").selectExpr(
+        "source_id", "names[0] AS reference", "coalesce(content, X'') AS content"
     )
-    return loose.union(unpack(files.where("folder = 'archive'").select(*origin, "content"), zip_entries, ENTRY_SCHEMA))
+    extracted = unpack(sources.where("folder = 'archive'").drop("folder"), zip_entries, ENTRY_SCHEMA, "names")
+    return loose.union(extracted).join(chosen.broadcast_if_small(), ["source_id", "reference"])
+
+
+def stored_contents(store: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Those ``wanted`` documents that the store has, with the ``content`` and ``scan_text`` of their last version."""
+    last = F.max(F.struct("stored_at", "document_id"))["document_id"].alias("document_id")
+    chosen = materialize(wanted.join(store.groupBy(*STORE_KEY).agg(last), [*STORE_KEY]))
+    found = store.select("document_id", "content", "scan_text").join(chosen.broadcast_if_small(), "document_id")
+    # The store keeps the other types as pictures.
+    return found.withColumn("content", F.when(F.col("file_type").isin(*PARSERS), F.col("content")))
 
 
 def document_texts(documents: DataFrame) -> DataFrame:
-    """Replace the ``content`` of documents with a ``file_type`` by their ``text``, in one or more rows.
-
-    Zipped Office documents give the text of their XML parts, and text types are read as UTF-8. Any other
-    document gives its runs of at least four printable characters, so compressed text is not found.
-    """
-    kept = [name for name in documents.columns if name != "content"]
-    is_zip = F.expr("substr(content, 1, 4) = X'504B0304'")
-    parts = unpack(documents.where(is_zip), zip_entries, ENTRY_SCHEMA).where(F.col("name").rlike(_OFFICE_TEXT_PARTS))
-    # Tags that end a paragraph or a cell part words; the others may stand in the middle of one.
-    spaced = F.regexp_replace(F.make_valid_utf8(F.col("entry").cast("string")), r"</(w:p|si|c)>|<w:(tab|br)/>", " ")
-    office = parts.select(*kept, F.regexp_replace(spaced, r'<c [^>]*t="s"[^>]*><v>\d*|<[^>]*>', "").alias("text"))
-
-    as_utf8 = F.make_valid_utf8(F.col("content").cast("string"))
-    runs = F.regexp_extract_all(F.decode("content", "ISO-8859-1"), F.lit("[ -~]{4,}"), 0)
-    text = (
-        F.when(F.col("file_type") == "XML", F.regexp_replace(as_utf8, "<[^>]*>", " "))
-        .when(F.col("file_type").isin(*TEXT_TYPES), as_utf8)
-        .otherwise(F.array_join(runs, " "))
-    )
-    return office.union(documents.where(~is_zip).select(*kept, text))
+    """Replace the ``content`` and ``scan_text`` of documents with a ``file_type`` by rows of ``PASSAGE_SCHEMA``."""
+    typed = documents.withColumn("format", F.col("file_type"))
+    return unpack(typed, document_passages, PASSAGE_SCHEMA, "format", "scan_text")

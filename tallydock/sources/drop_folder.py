@@ -28,12 +28,13 @@ def scan_drop_folder(
     """The two tables. A file's id is a hash of its path, and it has arrived when it was last modified, in UTC.
 
     Control files and the data files of text layouts are read as lines, by as many tasks as their size
-    calls for. All other files are read whole, as ``content``. Files outside ``selection`` are not opened.
+    calls for, legacy charsets included. All other files are read whole, as ``content``.
+    Files outside ``selection`` are not opened.
     """
-    text_feeds = "|".join(regex_for(feed.feed_id) for feed in feeds if feed.layout in (*FLAT_LAYOUTS, "CSV"))
-    text_paths = f"/{_DATE}/control/|/(?:{text_feeds or '(?!)'})/[^/]+/{_DATE}/data/"
+    feeds = list(feeds)
+    text_paths = f"/{_DATE}/control/|{_data_paths(feeds, *FLAT_LAYOUTS, 'CSV', 'FXD2DEL') or '(?!)'}"
     selected = "".join(f"/{regex_for(str(value)) if value else '[^/]+'}" for value in astuple(selection)) + "/"
-    lines = read_lines(spark, root, f"^(?=.*{selected}).*(?:{text_paths})").select(
+    lines = read_lines(spark, root, f"^(?=.*{selected}).*(?:{text_paths})", _data_paths(feeds, "FXD2DEL")).select(
         F.xxhash64(_below_root("path")).alias("file_id"), F.col("position").alias("line_no"), "line"
     )
 
@@ -64,6 +65,11 @@ def scan_drop_folder(
     return {"landed_files": selection.apply(files.where("biz_dt IS NOT NULL")), "landed_lines": lines}
 
 
+def _data_paths(feeds: Iterable[Feed], *layouts: str) -> str | None:
+    names = "|".join(regex_for(feed.feed_id) for feed in feeds if feed.layout in layouts)
+    return f"/(?:{names})/[^/]+/{_DATE}/data/" if names else None
+
+
 def _below_root(url: str) -> Column:
     return F.url_decode(F.replace(F.regexp_extract(url, _PLACE, 0), F.lit("+"), F.lit("%2B")))
 

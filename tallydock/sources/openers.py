@@ -12,24 +12,27 @@ import lzma
 import tarfile
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Generator, Iterator
 from typing import IO
 
 CHUNK_BYTES = 1024 * 1024
 
-# Every file gives one row without ``member``, which tells whether it is readable. Every member gives
-# at least one chunk of whole lines, the first of which has ``lines_before`` 0.
-CHUNK_SCHEMA = "readable boolean, member string, lines_before bigint, chunk string"
-ENTRY_SCHEMA = "name string, entry binary"
+# Every file gives one row without ``member``, which tells whether it is readable. Every member gives at least one
+# chunk of whole lines. Lines are numbered on through members of the same name, and ``lines_before`` equals
+# ``member_base`` in the first chunk of each.
+CHUNK_SCHEMA = """readable boolean, member string, member_base bigint, lines_before bigint, is_last boolean,
+    chunk string"""
+ENTRY_SCHEMA = "reference string, entry binary"
 
 DAMAGE = (zipfile.BadZipFile, tarfile.TarError, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
 
-Chunk = tuple[bool, str | None, int | None, str | None]
+Chunk = tuple[bool, str | None, int | None, int | None, bool | None, str | None]
 
 
 def byte_chunks(content: bytes | None) -> Iterator[Chunk]:
     """Text in an unknown charset, with one character standing for each byte."""
-    yield content is not None, None, None, None
+    yield _verdict(content is not None)
     if content is not None:
         yield from _chunks("", io.BytesIO(content), "latin-1")
 
@@ -37,17 +40,25 @@ def byte_chunks(content: bytes | None) -> Iterator[Chunk]:
 def zip_chunks(content: bytes | None) -> Iterator[Chunk]:
     """The UTF-8 members of a zip."""
     archive = open_zip(content)
-    yield archive is not None, None, None, None
-    for name in _file_names(archive):
-        with archive.open(name) as member:
-            yield from _chunks(name, member, "utf-8")
+    yield _verdict(archive is not None)
+    lines_by_name = Counter()
+    for entry in _file_entries(archive):
+        name = entry.filename
+        with archive.open(entry) as member:
+            lines_by_name[name] = yield from _chunks(name, member, "utf-8", lines_by_name[name])
 
 
-def zip_entries(content: bytes | None) -> Iterator[tuple[str, bytes]]:
-    """The files in a zip; nothing if it is unreadable."""
-    archive = open_zip(content)
-    for name in _file_names(archive):
-        yield name, archive.read(name)
+def zip_names(content: bytes | None) -> Iterator[tuple[str]]:
+    """The names of the files in a zip; none if it is unreadable."""
+    for entry in _file_entries(open_zip(content)):
+        yield (entry.filename,)
+
+
+def zip_entries(content: bytes, names: list[str]) -> Iterator[tuple[str, bytes]]:
+    """Just the named files of a zip that is known to be readable. Of several with one name, the last counts."""
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        for name in names:
+            yield name, archive.read(name)
 
 
 def tar_chunks(content: bytes | None) -> Iterator[Chunk]:
@@ -58,33 +69,44 @@ def tar_chunks(content: bytes | None) -> Iterator[Chunk]:
             while stream.read(CHUNK_BYTES):
                 pass
     except DAMAGE:
-        yield False, None, None, None
+        yield _verdict(False)
         return
-    yield True, None, None, None
+    yield _verdict(True)
     with gzip.open(io.BytesIO(content)) as stream, tarfile.open(fileobj=stream, mode="r|") as bundle:
         for member in bundle:
             if last.get(member.name) == member.offset:
-                yield from _chunks(member.name, bundle.extractfile(member), "utf-8")
+                name = member.name.encode(bundle.encoding, "surrogateescape").decode(errors="replace")
+                yield from _chunks(name, bundle.extractfile(member), "utf-8")
 
 
 def open_zip(content: bytes | None) -> zipfile.ZipFile | None:
     """The zip in ``content``, if all of it can be read."""
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
-        return archive if archive.testzip() is None else None
+        for entry in _file_entries(archive):
+            with archive.open(entry) as member:
+                while member.read(CHUNK_BYTES):
+                    pass
+        return archive
     except DAMAGE:
         return None
 
 
-def _file_names(archive: zipfile.ZipFile | None) -> list[str]:
-    return list(dict.fromkeys(name for name in archive.namelist() if not name.endswith("/"))) if archive else []
+def _file_entries(archive: zipfile.ZipFile | None) -> list[zipfile.ZipInfo]:
+    return [entry for entry in archive.infolist() if not entry.filename.endswith("/")] if archive else []
+
+
+def _verdict(readable: bool) -> Chunk:
+    return readable, None, None, None, None, None
 
 
-def _chunks(name: str, stream: IO[bytes], encoding: str) -> Iterator[Chunk]:
-    lines_before = 0
+def _chunks(name: str, stream: IO[bytes], encoding: str, base: int = 0) -> Generator[Chunk, None, int]:
+    """Returns the number of the member's last line."""
+    lines_before = base
     while True:
         chunk = stream.read(CHUNK_BYTES) + stream.readline()
-        yield True, name, lines_before, chunk.decode(encoding, "replace")
-        if len(chunk) < CHUNK_BYTES or not chunk.endswith(b"\n"):
-            return
-        lines_before += chunk.count(b"\n")
+        is_last = len(chunk) < CHUNK_BYTES or not chunk.endswith(b"\n")
+        yield True, name, base, lines_before, is_last, chunk.decode(encoding, "replace")
+        lines_before += chunk.count(b"\n") + (chunk[-1:] not in b"\n")
+        if is_last:
+            return lines_before

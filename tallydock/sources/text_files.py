@@ -10,22 +10,25 @@ from tallydock.runtime.scratch import materialize
 _BYTE_ORDER_MARK_BYTES = 3
 
 
-def read_lines(spark: SparkSession, path: str, path_pattern: str = "") -> DataFrame:
+def read_lines(spark: SparkSession, path: str, path_pattern: str = "", byte_pattern: str | None = None) -> DataFrame:
     """The ``path``, ``position`` (from 1) and ``line`` of every line of the UTF-8 files under ``path``.
 
     A line ends at LF only, and loses one CR just before that LF; any other CR stays. A byte-order mark
     at the start of a file is dropped. A large file is read by many tasks: each numbers the lines of its
     own split, and the line counts of the earlier splits are added afterwards. Files whose path has no
-    match of the regular expression ``path_pattern`` are not opened.
+    match of the regular expression ``path_pattern`` are not opened. Those with a match of ``byte_pattern``
+    may be in any charset that extends ASCII, and give one character per byte.
     """
     texts = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    as_bytes = F.col("_metadata.file_path").rlike(byte_pattern) if byte_pattern else F.lit(False)
+    value = F.col("value")
     scanned = texts.where(F.col("_metadata.file_path").rlike(path_pattern)).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split"),
         F.col("_metadata.file_size").alias("file_size"),
         F.monotonically_increasing_id().alias("serial"),
         (F.octet_length("value") + 1).alias("stored_size"),
-        "value",
+        F.when(as_bytes, F.decode(value.cast("binary"), "ISO-8859-1")).otherwise(value).alias("value"),
     )
     # Serials are only meaningful within one scan, so that scan is stored.
     lines = materialize(scanned).frame

@@ -74,8 +74,8 @@ class _Workbook:
         if not value or kind == "e":
             return ""
         if kind == "n":
-            # A spreadsheet keeps 15 significant digits; the rest is noise from binary storage.
-            return format(Decimal(f"{float(value):.15g}"), "f")
+            digits = format(Decimal(value), "f")
+            return digits.rstrip("0").removesuffix(".") if "." in digits else digits
         if kind == "b":
             return "true" if value == "1" else "false"
         return self._strings[int(value)] if kind == "s" else value

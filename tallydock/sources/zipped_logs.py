@@ -7,12 +7,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallydock.functions.sql import named
 from tallydock.operators.logs import ENTRY_START, join_entries, opens_entry, whole_matches
 from tallydock.sources.archives import Unpacked
 from tallydock.sources.landing import Landing
 from tallydock.sources.openers import zip_chunks
 from tallydock.sources.reader import Prepared, Reader, by_partition
 
+_MEMBER = ("file_id", "member", "member_base")
+
 
 @dataclass(frozen=True)
 class ZippedLogReader(Reader):
@@ -23,7 +26,7 @@ class ZippedLogReader(Reader):
     def prepare(self, landing: Landing) -> Prepared:
         unpacked = Unpacked(landing.deliveries.frame.select(*landing.load_columns(), "content"), zip_chunks)
         loads = unpacked.files().withColumn("outcome", F.when(~F.col("readable"), "unreadable"))
-        entries = join_entries(unpacked.lines(), ["file_id", "member"], self.entry_start)
+        entries = join_entries(unpacked.chunks(), _MEMBER, self.entry_start)
         return Prepared(loads, by_partition(entries).withColumn("cells", whole_matches(F.col("entry"), landing.feeds)))
 
 
@@ -31,17 +34,12 @@ def archive_inventory(files: DataFrame, entry_start: str = ENTRY_START) -> DataF
     """For each zip, whether it opens and its members, lines, entries and lines before a first entry."""
     unpacked = Unpacked(files, zip_chunks)
     opens = opens_entry(F.col("line"), entry_start)
-    lines = unpacked.lines().select("file_id", "member", "line_no", F.when(opens, F.col("line_no")).alias("start_no"))
-    per_member = (
-        lines.unionByName(unpacked.members().select("file_id", "member"), allowMissingColumns=True)
-        .groupBy("file_id", "member")
-        .agg(F.count("line_no").alias("lines"), F.count("start_no").alias("records"), F.min("start_no").alias("first"))
-    )
-    per_file = per_member.groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("members"),
-        F.sum("lines").alias("lines"),
-        F.sum("records").alias("records"),
-        F.sum(F.coalesce(F.col("first") - 1, "lines")).alias("dropped_lines"),
+    lines = unpacked.lines().select(*_MEMBER, "line_no", F.when(opens, F.col("line_no")).alias("start_no"))
+    both = lines.unionByName(unpacked.members().select(*_MEMBER), allowMissingColumns=True)
+    per_member = both.groupBy(*_MEMBER).agg(
+        *named(members="count_if(line_no IS NULL)", lines="count(line_no)", records="count(start_no)"),
+        *named(dropped_lines="coalesce(min(start_no) - member_base - 1, count(line_no))"),
     )
+    per_file = per_member.groupBy("file_id").agg(*[F.sum(name).alias(name) for name in per_member.columns[3:]])
     counts = {name: F.when(F.col("readable"), F.coalesce(name, F.lit(0))) for name in per_file.columns[1:]}
     return unpacked.files().join(per_file, "file_id", "left").withColumns(counts)

@@ -4,6 +4,7 @@ import gzip
 import hashlib
 import io
 import tarfile
+import zipfile
 from dataclasses import replace
 
 import pytest
@@ -13,11 +14,12 @@ from hypothesis import strategies as st
 from tallydock.catalog import Feed, Field
 from tallydock.loading.loader import load
 from tallydock.loading.options import LoadOptions
-from tallydock.plans.attachments import index_documents
+from tallydock.plans.attachments import index_text
 from tallydock.plans.flat_loads import StoppedOnRequest, stop_after_staging
 from tallydock.sources import openers
 from tallydock.sources.bundles import BundleReader
 from tallydock.sources.charset_files import CharsetReader
+from tallydock.sources.document_formats import document_passages
 from tallydock.sources.header_csv import HeaderCsvReader
 from tallydock.sources.workbooks import WorkbookReader
 from tallydock.sources.xlsx import sheet_rows
@@ -92,10 +94,10 @@ def test_csv_columns_are_found_by_alias(spark, as_if_huge):
 
 
 def test_sheet_cells_of_every_kind():
-    cells = """<row r="3"><c r="B3" t="s"><v>0</v></c><c><f>1+1</f><v>2.0000000000000004</v></c><c t="e"><v>#N/A</v></c>
+    cells = """<row r="3"><c r="B3" t="s"><v>0</v></c><c><f>A1</f><v>12345678901234.560</v></c><c t="e"><v>#N/A</v></c>
         <c s="1"><v>366.75</v></c><c s="2"><v>1E-5</v></c><c t="b"><v>1</v></c><c r="I3" t="str"><v>x</v></c></row>"""
     row, end = sheet_rows(workbook(cells, '<workbookPr date1904="1"/>'), "Data")
-    assert row == (3, ["", "rich", "2", "", "1905-01-01", "0.00001", "true", "", "x"], [4], None)
+    assert row == (3, ["", "rich", "12345678901234.56", "", "1905-01-01", "0.00001", "true", "", "x"], [4], None)
     assert end == (None, None, None, None)
     assert list(sheet_rows(workbook(cells), "Other")) == [(None, None, None, "no_sheet")]
 
@@ -139,23 +141,36 @@ def test_log_entries_span_lines_chunks_and_blocks(spark, as_if_huge, monkeypatch
     assert_same_rows(archive_inventory(zips, "^start"), inventory)
 
 
+@pytest.mark.filterwarnings("ignore:Duplicate name")
+def test_zip_entries_of_one_name_are_all_read_but_each_alone(spark):
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as archive:
+        for text in ("start a\nmore", "", "orphan\nstart b\n"):
+            archive.writestr("x.log", text)
+    feed = Feed("log", "t", "REGX", (Field("all", regex=".+"),))
+    _, records = prepared(spark, ZippedLogReader("^start"), [feed], [Sent(1, "log", buffer.getvalue())], "cells")
+    assert_same_rows(records, [(1, 1, ["start a more"]), (1, 4, ["start b"])])
+    zips = frame(spark, "file_id bigint, content binary", [(1, buffer.getvalue())])
+    assert_same_rows(archive_inventory(zips, "^start"), [(1, True, 3, 4, 2, 1)])
+
+
 @given(st.lists(st.sampled_from([b"\n", b"\r", b"a", b"\xff"]), max_size=30).map(b"".join))
 def test_chunks_hold_whole_lines_and_every_byte(content):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(openers, "CHUNK_BYTES", 4)
         _, *chunks = openers.byte_chunks(content)
     text = ""
-    for _, _, lines_before, chunk in chunks:
+    for *_, lines_before, _, chunk in chunks:
         assert lines_before == text.count("\n") and text[-1:] in ("", "\n")
         text += chunk
     assert text.encode("latin-1") == content
 
 
 def test_a_bundle_loads_all_children_or_none(spark, lake):
-    parent = Feed("pack", "pack", "BUNDLE", ())
+    parent = Feed("pack", "pack", "BUNDLE", (), counted_child="hits")
     hits = Feed("hits", "hits", "DEL", (Field("n", "N", 2), Field("page")), file_name="hits.tsv", parent_id="pack")
     pages = Feed("pages", "pages", "DEL", (Field("page"),), file_name="pages.tsv", parent_id="pack")
-    good = bundle([("hits.tsv", b"old"), ("pages.tsv", b"a\n"), ("hits.tsv", b"1|a\n2|a"), ("readme", b"|||")])
+    good = bundle([("hits.tsv", b"old"), ("pages.tsv", b"a\n"), ("hits.tsv", b"1|a\n2|a"), ("caf\udce9", b"|||")])
     cases = [
         (good, 2, "ok"),
         (good, 4, "count"),
@@ -189,15 +204,64 @@ def test_a_bundle_loads_all_children_or_none(spark, lake):
     assert_same_rows(lake.table("pages").read().select("file_id", "page"), [(0, "a")])
 
 
+def letter(**parts):
+    return zipped({f"word/{name}.xml": f'<w:d xmlns:w="w">{body}</w:d>' for name, body in parts.items()})
+
+
+# A mail that is made up for the test.
+MAIL = b"""Subject: =?utf-8?q?caf=C3=A9?=
+Content-Type: multipart/mixed; boundary=b
+
+--b
+Content-Type: text/plain; charset=iso-8859-1
+Content-Transfer-Encoding: quoted-printable
+
+=E9t=E9
+--b
+Content-Type: text/html
+
+no
+--b--
+"""
+PARAGRAPH = "<w:p><w:r><w:t>Cla</w:t></w:r><w:r><w:t>im</w:t><w:tab/><w:t>CF12</w:t></w:r></w:p>"
+SHEET = {
+    "xl/workbook.xml": "<w/>",
+    "xl/sharedStrings.xml": "<s><si><t>a</t></si><si><t>unused</t></si></s>",
+    "xl/worksheets/2.xml": '<s><c t="s"><v>0</v></c><c t="s"><v>0</v></c><c t="e"><v>#N/A</v></c><c><v>1.50</v></c></s>',
+}
+
+
+@pytest.mark.parametrize(
+    ("file_type", "content", "expected"),
+    [
+        ("DOCX", letter(document=PARAGRAPH, comments=PARAGRAPH, endnotes=PARAGRAPH, styles=PARAGRAPH), ["Claim CF12"] * 3),
+        ("DOCX", letter(document=PARAGRAPH, footer1="<w:p>"), "unreadable"),
+        ("XLSX", zipped(SHEET), ["1.50", "a", "a"]),
+        ("EML", MAIL, ["café", "été"]),
+        ("EML", MAIL[:-20], "unreadable"),
+        ("XML", "<?xml version='1.0' encoding='GB2312'?><a b='no'>云<!--no-->&amp;<b/>x</a>".encode("gb2312"), ["x", "云&"]),
+        ("JSON", b'{"k": ["a", 1, {"k": "b"}], "k": "c"}', ["a", "b", "c"]),
+        ("JSON", None, "unreadable"),
+        ("DOC", "né à 云".encode("utf-16"), ["né à 云"]),
+        ("DOC", b"\x00ab\x01form CF7\xff", "unsupported"),
+        ("PDF", b"%PDF-1.4 1 0 obj", "unsupported"),
+    ],
+    ids=lambda value: value if isinstance(value, str) else "",
+)
+def test_a_document_is_read_in_full_or_marked(file_type, content, expected):
+    (state, _), *passages = document_passages(content, file_type, None)
+    assert (sorted(text for _, text in passages) if state == "indexed" else state) == expected
+
+
 def test_document_text_is_indexed(spark, lake):
-    letter = zipped({"word/document.xml": "<w:p><w:t>Cla</w:t><w:t>im CF12</w:t></w:p><w:p>claim</w:p>", "x.xml": "no"})
-    contents = {"DOCX": letter, "XML": "<a>Café</a>".encode(), "DOC": b"\x00ab\x01form CF7\xff", "PDF": b""}
-    schema = """collection string, site_id string, biz_dt date, base_name string, file_type string, regex string,
-        content binary"""
-    documents = frame(spark, schema, [("c", "SG", DAY, "d", kind, r"CF\d+", data) for kind, data in contents.items()])
-    summary = index_documents(documents, Feed("f", "claims", "DEL", ()), lake).select(
-        "file_type", "words", "pattern_matches"
+    contents = [("DOCX", letter(document=PARAGRAPH * 2), None), ("DOC", b"\xff", "Café"), ("PDF", b"%PDF-1.4 CF7", None)]
+    schema = """collection string, site_id string, biz_dt date, base_name string, regex string, file_type string,
+        content binary, scan_text string"""
+    documents = frame(spark, schema, [("c", "SG", DAY, "d", r"CF\d+", *content) for content in contents])
+    summary = index_text(documents, Feed("f", "claims", "DEL", ()), lake)
+    assert_same_rows(
+        summary.select("file_type", "state", "words", "pattern_matches"),
+        [("DOCX", "indexed", 4, 2), ("DOC", "indexed", 1, 0), ("PDF", "unsupported", 0, 0)],
     )
-    assert_same_rows(summary, [("DOCX", 3, 1), ("XML", 1, 0), ("DOC", 2, 1), ("PDF", 0, 0)])
-    index = lake.table("claims_index").read().where("file_type != 'DOC'").select("kind", "term", "occurrences")
-    assert_same_rows(index, [("word", "claim", 2), ("word", "cf12", 1), ("match", "CF12", 1), ("word", "café", 1)])
+    index = lake.table("claims_index").read().select("kind", "term", "occurrences")
+    assert_same_rows(index, [("word", "claim", 2), ("word", "cf12", 2), ("match", "CF12", 2), ("word", "café", 1)])

@@ -7,9 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallydock import cli
-from tallydock.catalog import Feed
+from tallydock.catalog import Feed, Field
 from tallydock.lake.store import Lake
+from tallydock.sources.charset_files import CharsetReader
 from tallydock.sources.drop_folder import scan_drop_folder
+from tallydock.sources.landing import Landing
 from tallydock.sources.text_files import read_lines
 from tests.helpers import DAY, arrow_table, assert_same_rows, rows_of
 from tests.model.containers import numbered_lines
@@ -70,6 +72,16 @@ def test_a_drop_folder_becomes_the_landing_tables(spark, tmp_path):
     assert_same_rows(named, [("a b+c.dat", 1, "1|a"), ("a b+c.dat", 2, "2|b"), ("m.txt", 1, "m")])
 
 
+def test_a_legacy_charset_file_is_read_in_many_splits(spark, tmp_path, tiny_splits):
+    feed = Feed("slips", "t", "FXD2DEL", (Field("payer", length=4), Field("n", length=3)))
+    write_files(tmp_path, {f"slips/CN/{DAY}/data/s.dat": "".join(f"云林{n:03}\r\n" for n in range(60)).encode("gb2312")})
+    files, lines = scan_drop_folder(spark, str(tmp_path), [feed]).values()
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert rows_of(files, "content") == [(None,)]
+    records = CharsetReader().prepare(Landing.of([feed], files, lines)).records
+    assert_same_rows(records.select("line_no", "cells"), [(n + 1, ["云林", f"{n:03}"]) for n in range(60)])
+
+
 def test_the_command_line_loads_one_site_from_a_drop_folder(spark, tmp_path):
     feed = {"feed_id": "rates", "feed_state": "active", "layout": "DEL", "load_type": "FLL", "tbl_nm": "rates"}
     field = {
