@@ -7,13 +7,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StringType, TimestampNTZType, TimestampType
+from pyspark.sql.types import StringType, TimestampNTZType, TimestampType
 
 from tallydock.columns import SITE_DATE
 from tallydock.functions.dates import format_seconds
-from tallydock.functions.numbers import MAX_PRECISION, sum_or_zero
+from tallydock.functions.numbers import sum_or_zero, total_type
 from tallydock.lake.runs import EXPORT_STAGES, RunLog
-from tallydock.lake.store import Lake, Table
+from tallydock.lake.store import Batch, Lake, Table
 from tallydock.runtime.concurrency import concurrently
 from tallydock.runtime.scratch import Measured, materialize
 
@@ -41,7 +41,7 @@ class Dialect:
 
 
 class Extracts:
-    """A named export: per site and date, UTF-8 text files and a line in the site's control file.
+    """A named export: per site and date, UTF-8 text files and a control file of one line.
 
     The control line is ``yyyyMMdd|site|count|total``. A new export never touches the files of an earlier
     one: they become its archive in the same step that publishes it.
@@ -61,16 +61,13 @@ class Extracts:
         with RunLog(self._lake).attempt(EXPORT_STAGES) as attempt:
             attempt.next_stage()
             records = rows.select(*SITE_DATE, self.dialect.record(rows, columns).alias("value"))
-            data, figures = concurrently(
+            data, (figures, controls) = concurrently(
                 self._lake.spark,
                 [
                     lambda: self.data.write(records, SITE_DATE, file_format="text"),
-                    lambda: materialize(_control_figures(rows, total, expected)),
+                    lambda: self._write_controls(_control_figures(rows, total, expected)),
                 ],
             )
-            stated = [F.date_format("biz_dt", "yyyyMMdd"), "site_id", "control_rows", _plain(F.col("control_total"))]
-            lines = figures.frame.select("site_id", F.concat_ws(self.dialect.delimiter, *stated).alias("value"))
-            controls = self.controls.write(lines, ["site_id"], file_format="text")
 
             attempt.next_stage()
             self._lake.publish(data.replacing(figures.frame), controls.replacing(figures.frame))
@@ -88,19 +85,26 @@ class Extracts:
     def listing(self) -> DataFrame:
         """Where every extract's ``data_folder`` and ``control_folder`` are, and whether it is ``archived``."""
         current = self.data.partitions().frame.withColumnRenamed("batch_id", "current")
-        control_folder = _site_folder(self.controls).alias("control_folder")
-        controls = self.controls.history().frame.select("site_id", "publication", control_folder).distinct()
-        editions = self.data.history().frame.join(current, [*SITE_DATE]).join(controls, ["site_id", "publication"])
+        control_folder = _folder(self.controls).alias("control_folder")
+        controls = self.controls.history().select(*SITE_DATE, "publication", control_folder).distinct()
+        editions = self.data.history().join(current, [*SITE_DATE]).join(controls, [*SITE_DATE, "publication"])
         return editions.select(
             *SITE_DATE,
-            F.concat(_site_folder(self.data), F.lit("/biz_dt="), "biz_dt").alias("data_folder"),
+            _folder(self.data).alias("data_folder"),
             "control_folder",
             F.expr("batch_id != current AS archived"),
         )
 
+    def _write_controls(self, counted: DataFrame) -> tuple[Measured, Batch]:
+        figures = materialize(counted)
+        stated = [F.date_format("biz_dt", "yyyyMMdd"), "site_id", "control_rows", _plain(F.col("control_total"))]
+        lines = figures.frame.select(*SITE_DATE, F.concat_ws(self.dialect.delimiter, *stated).alias("value"))
+        return figures, self.controls.write(lines, SITE_DATE, file_format="text")
 
-def _site_folder(table: Table) -> Column:
-    return F.concat(F.lit(f"{table.folder.path}/batch_id="), "batch_id", F.lit("/site_id="), "site_id")
+
+def _folder(table: Table) -> Column:
+    levels = [F.concat(F.lit(f"{name}="), name) for name in ("batch_id", *SITE_DATE)]
+    return F.concat_ws("/", F.lit(table.folder.path), *levels)
 
 
 def _plain(value: Column) -> Column:
@@ -113,9 +117,7 @@ def _control_figures(rows: DataFrame, total: str | None, expected: DataFrame | N
     counted = rows.select(*SITE_DATE, F.lit(1).alias("present"), amount.alias("amount"))
     if expected is not None:
         counted = counted.unionByName(expected.select(*SITE_DATE), allowMissingColumns=True)
-    amount_type = counted.schema["amount"].dataType
-    scale = amount_type.scale if isinstance(amount_type, DecimalType) else 2
-    exact_total = sum_or_zero("amount", f"decimal({MAX_PRECISION},{scale})")
+    exact_total = sum_or_zero("amount", total_type(counted, "amount"))
     return counted.groupBy(*SITE_DATE).agg(
         F.count("present").alias("control_rows"), F.when(F.lit(bool(total)), exact_total).alias("control_total")
     )

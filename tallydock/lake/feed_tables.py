@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from tallydock.functions.numbers import NumberRule
 from tallydock.functions.sql import named, with_computed
 from tallydock.lake.store import Batch, Lake
 from tallydock.operators.standardize import to_typed, total_of, with_errors
+from tallydock.runtime.concurrency import concurrently
 
 STAGING, REJECTS, DUMP = "load.staging", "load.rejects", "load.dump"
 
@@ -130,8 +132,23 @@ def typed_rows(staged: DataFrame, feed: Feed, load_time: Column) -> DataFrame:
 
 
 def write_typed(lake: Lake, feed: Feed, rows: DataFrame, clustered: bool = False) -> Batch:
-    """Write to a feed's typed table: by site and date, and by run if the feed keeps every run."""
-    return lake.table(feed.table).write(rows, SITE_DATE if feed.replaces else SITE_DATE_RUN, clustered=clustered)
+    return lake.table(feed.table).write(rows, typed_partitions(feed), clustered=clustered)
+
+
+def typed_partitions(feed: Feed) -> tuple[str, ...]:
+    """A typed table is stored by site and date, and by run if the feed keeps every run."""
+    return SITE_DATE if feed.replaces else SITE_DATE_RUN
+
+
+def held_rows(lake: Lake, feeds: Sequence[Feed]) -> DataFrame:
+    """The ``row_count`` of each feed, site and date at which a typed table holds rows. No data column is read."""
+
+    def places(feed: Feed) -> DataFrame:
+        return lake.table(feed.table).read().select(F.lit(feed.feed_id).alias("feed_id"), *SITE_DATE)
+
+    none = lake.spark.range(0).selectExpr("'' AS feed_id", "'' AS site_id", "current_date() AS biz_dt")
+    held = concurrently(lake.spark, [partial(places, feed) for feed in feeds if lake.table(feed.table).exists()])
+    return reduce(DataFrame.union, held, none).groupBy(*FEED_SITE_DATE).agg(F.count(F.lit(1)).alias("row_count"))
 
 
 def _staging_rows(records: DataFrame, feeds: Sequence[Feed]) -> DataFrame:

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallydock.columns import SITE_DATE
+from tallydock.lake import sequence_files
 from tallydock.operators.joins import join_lookup
-from tallydock.runtime.concurrency import writing_many_files
 from tallydock.runtime.folders import Folder
 from tallydock.runtime.scratch import Measured
 
@@ -29,8 +29,7 @@ CODECS = {
 
 SEQUENCE_FILE_ROWS = 2_000_000
 
-_HADOOP_CODECS = {"bzip2": "BZip2Codec", "zlib": "DefaultCodec", "snappy": "SnappyCodec"}
-_KEY_AND_VALUE = ("org.apache.hadoop.io.NullWritable", "org.apache.hadoop.io.Text")
+_TASK_BYTES = 32 * 1024 * 1024
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _SCHEMA_FILE, _STATISTICS_FOLDER = "_schema.json", "_statistics"
 
@@ -62,10 +61,9 @@ class Storage:
             _write_sequence_files(rows, Folder(spark, path), self.codec)
             return read_sequence_files(spark, path)
         source, options = ("json", _MICROSECONDS) if self.file_format == "text" else (self.file_format, {})
-        with writing_many_files(spark):
-            rows.hint("rebalance", *SITE_DATE).write.saveAsTable(
-                table, source, partitionBy=list(SITE_DATE), path=path, compression=self.codec, **options
-            )
+        rows.hint("rebalance", *SITE_DATE).write.saveAsTable(
+            table, source, partitionBy=list(SITE_DATE), path=path, compression=self.codec, **options
+        )
         spark.sql("ANALYZE TABLE IDENTIFIER(:table) COMPUTE STATISTICS", {"table": table})
         return spark.table(table)
 
@@ -86,20 +84,11 @@ def read_sequence_files(spark: SparkSession, path: str) -> DataFrame:
     schema = StructType.fromJson(json.loads(folder.read_text(_SCHEMA_FILE)))
     if not folder.glob("site_id=*"):
         return spark.createDataFrame([], schema)
-    pairs = spark.sparkContext.newAPIHadoopFile(
-        f"{path}/site_id=*/biz_dt=*",
-        "org.apache.hadoop.mapreduce.lib.input.CombineSequenceFileInputFormat",
-        *_KEY_AND_VALUE,
-        conf={"mapreduce.input.fileinputformat.split.maxsize": str(_split_bytes(spark, folder.size()))},
-    )
-    texts = spark.createDataFrame(pairs, "key string, value string", verifySchema=False)
+    tasks = max(spark.sparkContext.defaultParallelism, folder.size() // _TASK_BYTES)
+    texts = sequence_files.read_values(spark, f"{path}/site_id=*/biz_dt=*").coalesce(tasks)
     return texts.select(F.from_json("value", schema, _MICROSECONDS).alias("row")).select("row.*")
 
 
-def _split_bytes(spark: SparkSession, stored_bytes: int) -> int:
-    return min(max(stored_bytes // spark.sparkContext.defaultParallelism, 1 << 16), 1 << 27)
-
-
 def _write_sequence_files(rows: DataFrame, folder: Folder, codec: str) -> None:
     """Hadoop's writer makes one file per task, so each site and date gets tasks of its own, by its size."""
     counts = rows.groupBy(*SITE_DATE).agg(F.count(F.lit(1)).alias("row_count")).toArrow()
@@ -111,25 +100,11 @@ def _write_sequence_files(rows: DataFrame, folder: Folder, codec: str) -> None:
     texts = rows.select(*SITE_DATE, F.to_json(F.struct(*rows.columns), _MICROSECONDS).alias("value"))
     task = F.expr("int(end_file - 1 - pmod(xxhash64(value, spark_partition_id()), files))")
     placed = join_lookup(texts, partitions, SITE_DATE).repartitionById(max(sum(files), 1), task)
-    placed.select("value").rdd.map(lambda row: (None, row[0])).saveAsNewAPIHadoopFile(
-        folder.path,
-        "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat",
-        *_KEY_AND_VALUE,
-        conf=_block_compression(codec),
-    )
+    sequence_files.write_values(placed, folder.path, codec)
 
     for partition in layout.to_pylist():
         home = f"site_id={quote(partition['site_id'], safe='')}/biz_dt={partition['biz_dt']}"
         for number in range(partition["end_file"] - partition["files"], partition["end_file"]):
-            folder.rename(f"part-r-{number:05d}", f"{home}/part-{number:05d}")
+            folder.rename(f"part-{number:05d}", f"{home}/part-{number:05d}")
     partitions.frame.drop("end_file").write.parquet((folder / _STATISTICS_FOLDER).path)
     folder.write_text(_SCHEMA_FILE, rows.schema.json())
-
-
-def _block_compression(codec: str) -> dict[str, str]:
-    """By default Hadoop would compress every record on its own."""
-    setting = "mapreduce.output.fileoutputformat.compress"
-    if codec == "none":
-        return {setting: "false"}
-    codec_class = f"org.apache.hadoop.io.compress.{_HADOOP_CODECS[codec]}"
-    return {setting: "true", f"{setting}.type": "BLOCK", f"{setting}.codec": codec_class}

@@ -15,26 +15,33 @@ import json
 import re
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallydock.functions.sql import literal, lookup
 from tallydock.operators.joins import join_lookup
-from tallydock.runtime.concurrency import writing_many_files
 from tallydock.runtime.folders import Folder
 from tallydock.runtime.scratch import PARQUET_OPTIONS, Measured, materialize, scratch_folder
 
-_RECEIPT = "_batch.json"
+# After this many publications, what they add up to is stored, so that readers need not go through them all.
+SNAPSHOT_INTERVAL = 32
+
+_RECEIPT, _COVERAGE = "_batch.json", "_coverage.json"
+_SET_ASIDE = ".until_"
 
 
 class WriteMismatch(RuntimeError):
     """What was written differs from what was meant to be. Nothing has been published."""
 
 
+class SchemaChanged(ValueError):
+    """Rows do not fit the table that they were to be added to."""
+
+
 @dataclass(frozen=True)
 class Batch:
     """The files of one finished write.
@@ -54,6 +61,10 @@ class Batch:
     def batch_id(self) -> str:
         return self.folder.name.removeprefix("batch_id=")
 
+    @property
+    def number(self) -> int:
+        return int(self.batch_id.split("-")[0])
+
     @cached_property
     def rows(self) -> DataFrame:
         """What was written, published or not."""
@@ -78,53 +89,59 @@ class BatchSeries:
         self.name, self.folder = name, parent / name
 
     def exists(self) -> bool:
-        return bool(self._finished())
+        return self._last() is not None
 
     def latest(self) -> Batch:
-        return self._open_last(self._finished())
+        if batch := self._last():
+            return batch
+        raise LookupError(f"nothing has been written to {self.folder.path}")
 
     def stored(self) -> DataFrame:
         """The rows of all batches, each with its ``batch_id``. Later batches have greater ids."""
-        return self.measured().frame
+        finished = self.folder.glob(f"batch_id=*/{_RECEIPT}")
+        return self._load([path.split("/")[-2].removeprefix("batch_id=") for path in finished], self.latest())
 
-    def measured(self) -> Measured:
-        """:meth:`stored`, with its number of rows."""
-        finished = self._finished()
-        latest = self._open_last(finished)
-        schema = StructType([*latest.schema, StructField("batch_id", StringType())])
-        paths = [folder.path for folder in finished]
-        rows = self.folder.spark.read.load(paths, latest.file_format, schema, basePath=self.folder.path)
-        return Measured(rows, latest.rows_to_date)
+    def _load(self, batch_ids: Sequence[str], layout: Batch) -> DataFrame:
+        spark, schema = self.folder.spark, StructType([*layout.schema, StructField("batch_id", StringType())])
+        paths = [self._batch_folder(batch_id).path for batch_id in batch_ids]
+        return spark.read.load(paths, layout.file_format, schema, basePath=self.folder.path)
 
     def _add(
         self, rows: DataFrame, partition_by: Sequence[str] = (), keys: Sequence[str] = (), file_format: str = "parquet"
     ) -> Batch:
         layout = tuple(partition_by), tuple(keys), file_format
-        number, rows_to_date = 1, 0
-        if finished := self._finished():
-            latest = self._open_last(finished)
+        if latest := self._last():
             same_columns = latest.schema.simpleString() == rows.schema.simpleString()
             if not same_columns or layout != (latest.partition_by, latest.keys, latest.file_format):
-                raise ValueError(f"{self.name} is stored with other columns or partitions; use a new table name")
-            number, rows_to_date = int(latest.batch_id.split("-")[0]) + 1, latest.rows_to_date
-        folder = self.folder / f"batch_id={number:010d}-{uuid.uuid4().hex[:12]}"
-        written = Observation()
+                raise SchemaChanged(f"{self.name} is stored with other columns or partitions; set it aside first")
+        folder, written = self._next_folder(latest), Observation()
         counted = rows.observe(written, F.expr("count(1) AS row_count"))
         counted.write.save(folder.path, file_format, partitionBy=list(partition_by), **PARQUET_OPTIONS)
-        rows_to_date += written.get["row_count"]
-        receipt = dict(zip(("partition_by", "keys", "file_format"), layout), schema=rows.schema.jsonValue())
-        folder.write_text(_RECEIPT, json.dumps({**receipt, "rows_to_date": rows_to_date}))
-        return Batch(self.name, folder, rows.schema, *layout, rows_to_date)
+        rows_to_date = written.get["row_count"] + (latest.rows_to_date if latest else 0)
+        return _with_receipt(Batch(self.name, folder, rows.schema, *layout, rows_to_date))
+
+    def _declare(self, like: Batch) -> None:
+        """Add a batch without rows, which gives the series the columns and partitions of another."""
+        _with_receipt(replace(like, name=self.name, folder=self._next_folder(self._last())))
+
+    def _next_folder(self, latest: Batch | None) -> Folder:
+        return self._batch_folder(f"{latest.number + 1 if latest else 1:010d}-{uuid.uuid4().hex[:12]}")
 
-    def _finished(self) -> list[Folder]:
-        return [self.folder / path.split("/")[-2] for path in self.folder.glob(f"batch_id=*/{_RECEIPT}")]
+    def _batch_folder(self, batch_id: str) -> Folder:
+        return self.folder / f"batch_id={batch_id}"
 
-    def _open_last(self, finished: Sequence[Folder]) -> Batch:
-        if not finished:
-            raise LookupError(f"nothing has been written to {self.folder.path}")
-        receipt = json.loads(finished[-1].read_text(_RECEIPT))
-        layout = tuple(receipt["partition_by"]), tuple(receipt["keys"]), receipt["file_format"]
-        return Batch(self.name, finished[-1], StructType.fromJson(receipt["schema"]), *layout, receipt["rows_to_date"])
+    def _begun(self) -> list[str]:
+        return [path.rpartition("=")[2] for path in self.folder.glob("batch_id=*")]
+
+    def _is_finished(self, batch_id: str) -> bool:
+        return (self._batch_folder(batch_id) / _RECEIPT).exists()
+
+    def _last(self) -> Batch | None:
+        for folder in map(self._batch_folder, filter(self._is_finished, reversed(self._begun()))):
+            receipt = json.loads(folder.read_text(_RECEIPT))
+            layout = tuple(receipt["partition_by"]), tuple(receipt["keys"]), receipt["file_format"]
+            return Batch(self.name, folder, StructType.fromJson(receipt["schema"]), *layout, receipt["rows_to_date"])
+        return None
 
 
 class Journal(BatchSeries):
@@ -141,12 +158,54 @@ class Journal(BatchSeries):
         return self.latest().rows.select(*initial.columns) if self.exists() else initial
 
 
+class Publications(Journal):
+    """Which batch, the ``holder``, has the partition ``key`` of a ``table_name`` from each ``publication`` on."""
+
+    def __init__(self, parent: Folder):
+        super().__init__(parent, "publications")
+        self._snapshots = Journal(parent, "publication_snapshots")
+
+    def publish(self, changes: DataFrame) -> None:
+        if self.append(changes).number % SNAPSHOT_INTERVAL == 0:
+            begun = self._begun()
+            entries, unfinished = self._from_snapshot(begun)
+            newest = entries.frame.groupBy("table_name", "key").agg(F.max(F.struct("publication", "holder")).alias("last"))
+            snapshot = self._snapshots.append(newest.select("table_name", "key", "last.*").where("holder IS NOT NULL"))
+            coverage = {"count": len(begun), "last": begun[-1], "unfinished": unfinished}
+            snapshot.folder.write_text(_COVERAGE, json.dumps(coverage))
+
+    def in_force(self) -> Measured:
+        """Entries among which the newest for each partition holds."""
+        return self._from_snapshot(self._begun())[0] if self.exists() else Measured(self.everything(), 0)
+
+    def everything(self) -> DataFrame:
+        if self.exists():
+            return self.stored().withColumnRenamed("batch_id", "publication")
+        return self.folder.spark.sql("SELECT '' AS table_name, array('') AS key, '' AS holder, '' AS publication LIMIT 0")
+
+    def _from_snapshot(self, begun: list[str]) -> tuple[Measured, list[str]]:
+        """The last snapshot with the batches that it lacks, and those of ``begun`` that are still being written.
+
+        A snapshot is passed over if a slow job has since slipped a batch in among those that it covers.
+        """
+        lacking, parts, snapshot = begun, [], self._snapshots._last()
+        if snapshot and (snapshot.folder / _COVERAGE).exists():
+            coverage = json.loads(snapshot.folder.read_text(_COVERAGE))
+            if begun[: coverage["count"]][-1] == coverage["last"]:
+                lacking, parts = coverage["unfinished"] + begun[coverage["count"] :], [snapshot.rows]
+        latest, finished = self.latest(), list(filter(self._is_finished, lacking))
+        parts.append(self._load(finished, latest).withColumnRenamed("batch_id", "publication"))
+        return Measured(reduce(DataFrame.unionByName, parts), latest.rows_to_date), sorted({*lacking} - {*finished})
+
+
 class Table(BatchSeries):
     """A partitioned table that shows only what has been published."""
 
-    def __init__(self, parent: Folder, name: str, publications: Journal):
+    def __init__(self, parent: Folder, name: str, publications: Publications):
         super().__init__(parent, name)
-        self._publications = publications
+        self._parent, self._publications = parent, publications
+        # What has been set aside stays in the folders of the table that it came from.
+        self._home = BatchSeries(parent, name.partition(_SET_ASIDE)[0])
 
     def write(
         self,
@@ -164,49 +223,68 @@ class Table(BatchSeries):
         """
         if not clustered:
             rows = rows.hint("rebalance", *partition_by)
-        with writing_many_files(rows.sparkSession):
-            return self._add(rows, partition_by, partition_by if keys is None else keys, file_format)
-
-    def read(self) -> DataFrame:
-        """The published rows."""
-        latest = self.latest()
-        published = join_lookup(self.stored(), self.partitions(), [*latest.keys, "batch_id"], "left_semi")
+        return self._add(rows, partition_by, partition_by if keys is None else keys, file_format)
+
+    def read(self, partitions: Measured | None = None) -> DataFrame:
+        """The published rows, or those of some of its :meth:`partitions`. Other batches are not even listed."""
+        latest, partitions = self.latest(), partitions or self.partitions()
+        if latest.number == 1 and self._home._begun() == [latest.batch_id]:
+            holders = [latest.batch_id]
+        else:
+            holders = sorted(row.batch_id for row in partitions.frame.select("batch_id").distinct().collect())
+        keys = [*latest.keys, "batch_id"]
+        published = join_lookup(self._home._load(holders, latest), partitions.select(*keys), keys, "left_semi")
         return published.select(*latest.schema.names)
 
     def partitions(self) -> Measured:
         """The keys of every published partition, with the ``batch_id`` that holds it."""
-        holders = self.history().narrow(
-            lambda history: history.groupBy(*self.latest().keys)
-            .agg(F.expr("max(struct(publication, batch_id)).batch_id AS batch_id"))
-            .where("batch_id IS NOT NULL")
-        )
+        holders = self._holders(F.col("table_name") == self.name)
         # The first bound counts all publications of all tables. If that is too many, count these alone.
         return holders if holders.is_small else materialize(holders.frame)
 
-    def history(self) -> Measured:
+    def history(self) -> DataFrame:
         """Every ``publication`` of every partition. A null ``batch_id`` is a drop."""
-        latest = self.latest()
-        keys = [F.col("key")[i].cast(latest.schema[key].dataType).alias(key) for i, key in enumerate(latest.keys)]
-        spark, log = self.folder.spark, self._publications
-        empty = "SELECT '' AS table_name, array('') AS key, '' AS holder, '' AS batch_id LIMIT 0"
-        changes = log.measured() if log.exists() else Measured(spark.sql(empty), 0)
-        return changes.where(F.col("table_name") == self.name).select(
-            *keys, F.col("holder").alias("batch_id"), F.col("batch_id").alias("publication")
-        )
+        own = self._publications.everything().where(F.col("table_name") == self.name)
+        return own.select(*self._typed_keys(), F.col("holder").alias("batch_id"), "publication")
 
     def dropping(self, partitions: DataFrame) -> DataFrame:
         """The change that takes ``partitions`` out of the table."""
         return _change(partitions, self.latest().keys, literal(self.name), "string(NULL)")
 
+    def setting_aside(self, label: str, which: Column | str = "true") -> tuple[Table, DataFrame]:
+        """The table ``<name>.until_<label>``, and the change that moves partitions there. No file is touched."""
+        latest, aside = self.latest(), Table(self._parent, f"{self.name}{_SET_ASIDE}{label}", self._publications)
+        aside._declare(latest)
+        moved = self.partitions().frame.where(which)
+        return aside, _change(moved, latest.keys, literal(aside.name), "batch_id").union(self.dropping(moved))
+
+    def start_over(self, schema: StructType, partition_by: Sequence[str]) -> None:
+        """Give other columns and partitions to a table that has no published ones."""
+        if not self.partitions().frame.isEmpty():
+            raise SchemaChanged(f"{self.name} still has published partitions")
+        self._declare(replace(self.latest(), schema=schema, partition_by=tuple(partition_by), keys=tuple(partition_by)))
+
     def retired_files(self) -> DataFrame:
-        """The ``path`` of each data file without a published row, for storage housekeeping.
+        """The ``path`` of each data file without a row that is published or set aside, for storage housekeeping.
 
         Ask while no job is writing the table: a batch that is about to be published is listed too.
         """
         keys = [*self.latest().keys, "batch_id"]
         contents = self.stored().select(F.col("_metadata.file_path").alias("path"), *keys).distinct()
         marked = contents.join(self.partitions().frame.withColumn("live", F.lit(True)), keys, "left")
-        return marked.groupBy("path").agg(F.count("live").alias("live")).where("live = 0").select("path")
+        set_aside = self._holders(F.col("table_name").startswith(self.name + _SET_ASIDE)).frame
+        unclaimed = marked.join(set_aside, "batch_id", "left_anti")
+        return unclaimed.groupBy("path").agg(F.count("live").alias("live")).where("live = 0").select("path")
+
+    def _holders(self, tables: Column) -> Measured:
+        newest = F.expr("max(struct(publication, holder)).holder AS batch_id")
+        entries = self._publications.in_force().where(tables)
+        held = entries.narrow(lambda rows: rows.groupBy("table_name", "key").agg(newest)).where("batch_id IS NOT NULL")
+        return held.select(*self._typed_keys(), "batch_id")
+
+    def _typed_keys(self) -> list[Column]:
+        latest = self.latest()
+        return [F.get("key", i).try_cast(latest.schema[key].dataType).alias(key) for i, key in enumerate(latest.keys)]
 
 
 class Lake:
@@ -218,7 +296,7 @@ class Lake:
         self.root = Folder(spark, root) if root else scratch_folder(spark)
 
     def table(self, name: str) -> Table:
-        return Table(self.root / "tables", name, self.journal("publications"))
+        return Table(self.root / "tables", name, Publications(self.root / "journals"))
 
     def journal(self, name: str) -> Journal:
         return Journal(self.root / "journals", name)
@@ -228,7 +306,7 @@ class Lake:
 
         A partition that is both dropped and replaced is replaced.
         """
-        self.journal("publications").append(reduce(DataFrame.union, changes))
+        Publications(self.root / "journals").publish(reduce(DataFrame.union, changes))
 
     def store(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> Table:
         """Write ``rows`` and publish them in place of the partitions they belong to."""
@@ -248,6 +326,12 @@ def replacing_by_feed(batches: Mapping[str, Batch], partitions: DataFrame) -> li
     return changes
 
 
+def _with_receipt(batch: Batch) -> Batch:
+    described = {name: getattr(batch, name) for name in ("partition_by", "keys", "file_format", "rows_to_date")}
+    batch.folder.write_text(_RECEIPT, json.dumps({**described, "schema": batch.schema.jsonValue()}))
+    return batch
+
+
 def _change(partitions: DataFrame, keys: Sequence[str], table_sql: str, holder_sql: str) -> DataFrame:
     """Rows for the publications journal: the batch that holds each partition from now on, or none."""
     key = f"array({', '.join(f'string(`{name}`)' for name in keys)})"

@@ -13,9 +13,12 @@ TABLE_PART = ("feed_id", "site_id")
 
 def current_policies(policies: DataFrame, tier: str) -> DataFrame:
     """For each feed and site, the active setting of a tier that has the greatest ``purge_id``."""
-    active = policies.where((F.col("tier") == tier) & (F.col("purge_flg") == "Y"))
-    newest = F.max_by(F.struct("tbl_type", "retn_val", "roll_val"), "purge_id")
-    return active.groupBy(*TABLE_PART).agg(newest.alias("policy")).select(*TABLE_PART, "policy.*")
+    return newest_active(policies.where(F.col("tier") == tier), "tbl_type", "retn_val", "roll_val")
+
+
+def newest_active(policies: DataFrame, *settings: str) -> DataFrame:
+    newest = F.max_by(F.struct(*settings), "purge_id").alias("policy")
+    return policies.where("purge_flg = 'Y'").groupBy(*TABLE_PART).agg(newest).select(*TABLE_PART, "policy.*")
 
 
 def keep_generations(dates: DataFrame, policies: DataFrame, default: int = -1) -> DataFrame:

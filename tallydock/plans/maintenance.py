@@ -6,22 +6,24 @@ import uuid
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock.catalog import FILE_LOAD, is_registered, listed_sites
 from tallydock.columns import FEED_SITE_DATE, RUN, SITE_DATE, SITE_DATE_RUN
 from tallydock.functions.numbers import sum_or_zero
 from tallydock.functions.sql import named
+from tallydock.lake.compaction import compact_runs
 from tallydock.lake.formats import Storage, with_comments
 from tallydock.lake.runs import RECONCILE, STAGE
+from tallydock.lake.state import in_force
 from tallydock.lake.store import Lake, Table
 from tallydock.operators import retention
 from tallydock.operators.joins import join_lookup
 from tallydock.operators.running import with_position
 from tallydock.plans.ledger import AMOUNT_TOTAL_TYPE, LEDGER
 from tallydock.runtime.concurrency import concurrently
-from tallydock.runtime.scratch import Measured, materialize
+from tallydock.runtime.scratch import materialize
 from tallydock.sources.landing import read_feed
 from tallydock.sources.tables import Tables, read_table
 
@@ -34,27 +36,6 @@ STORAGES = (Storage("parquet", "snappy"), Storage("orc", "zlib"), Storage("text"
 _COMPACTED_LEDGER = ("posting_id", "account_no", "amount", "narrative", "proc_ts")
 
 
-def compact_runs(lake: Lake, table: Table, target: Table | None = None, drop_sources: bool = True) -> Measured:
-    """Rewrite each site and date of a history table that has several runs as one run, keeping every row.
-
-    The new run's id sorts just after the last one it replaces. It is published, and the old runs are
-    dropped, in one step, so a stop at any point leaves a whole table. Given another ``target`` table,
-    the sources may be kept. Returns the rewritten sites and dates, with their ``runs_before``.
-    """
-    same_day = Window.partitionBy(*SITE_DATE)
-    described = {"runs_before": F.count(RUN).over(same_day), "last_run": F.max(RUN).over(same_day)}
-    # Exactly the runs listed here are copied and dropped, so a load that publishes meanwhile is unharmed.
-    sources = materialize(table.partitions().frame.withColumns(described).where("runs_before > 1"), "biz_dt")
-    days = sources.where(f"{RUN} = last_run")
-    if sources.rows:
-        new_id = F.concat("last_run", F.lit(".c"))
-        rows = join_lookup(table.stored(), sources, [*SITE_DATE_RUN, "batch_id"]).withColumn(RUN, new_id)
-        batch = (target or table).write(rows.select(*table.latest().schema.names), SITE_DATE_RUN)
-        drops = [table.dropping(sources.frame)] if drop_sources or target is None else []
-        lake.publish(batch.replacing(days.frame.withColumn(RUN, new_id)), *drops)
-    return days.select(*SITE_DATE, "runs_before")
-
-
 def compact_run_partitions(
     spark: SparkSession, tables: Tables, lake: Lake | None = None, table: str = LEDGER
 ) -> DataFrame:
@@ -92,7 +73,8 @@ def purge_curated_table(
     date's rows before and after.
     """
     lake = lake or Lake(spark)
-    stored, policies = _in_lake(lake, tables, table, SITE_DATE), read_table(spark, tables, "retention_policies")
+    stored = _in_lake(lake, tables, table, SITE_DATE)
+    policies = read_table(spark, in_force(tables, lake), "retention_policies")
     before = stored.read()
     plan = materialize(plan_table_purge(stored, feed_id or table, policies)).frame
     apply_purge(lake, stored, plan.where("NOT kept").select(*SITE_DATE))
@@ -107,7 +89,7 @@ def plan_landing_purge(
 ) -> DataFrame:
     """Decide which dates of the landing area can be cleared, and how many files and bytes each holds.
 
-    A feed and site keeps its newest ``generations`` of dates, unless it has a setting for the tier landing.
+    A feed and site keeps its newest ``generations`` of dates, unless ``landing_policies`` has a number for it.
     The dates to clear are written to the journal ``landing_purge``.
     """
     dates = (
@@ -115,7 +97,7 @@ def plan_landing_purge(
         .groupBy(*FEED_SITE_DATE)
         .agg(F.count(F.lit(1)).alias("files"), F.coalesce(F.sum("size_bytes"), F.lit(0)).alias("size_bytes"))
     )
-    policies = retention.current_policies(read_table(spark, tables, "retention_policies"), "landing")
+    policies = retention.newest_active(read_table(spark, tables, "landing_policies"), "retn_val")
     plan = materialize(retention.keep_generations(dates, policies, generations)).frame
     (lake or Lake(spark)).journal("landing_purge").append(plan.where("NOT kept").select(*FEED_SITE_DATE))
     return plan
@@ -124,8 +106,9 @@ def plan_landing_purge(
 def plan_staging_purge(spark: SparkSession, tables: Tables, lake: Lake | None = None) -> DataFrame:
     """Decide which staged dates of every feed and site fall outside the generations to keep.
 
-    The dates to drop are written to the journal ``staging_purge``, ready for :func:`apply_purge`.
+    The dates to drop are written to the journal ``staging_purge``, for ``apply_lake_purge``.
     """
+    tables = in_force(tables, lake)
     policies = retention.current_policies(read_table(spark, tables, "retention_policies"), "staging")
     plan = materialize(retention.keep_generations(_dates_through(spark, tables, STAGE), policies)).frame
     (lake or Lake(spark)).journal("staging_purge").append(plan.where("NOT kept").select(*FEED_SITE_DATE))
@@ -135,8 +118,9 @@ def plan_staging_purge(spark: SparkSession, tables: Tables, lake: Lake | None =
 def plan_curated_purge(spark: SparkSession, tables: Tables, lake: Lake | None = None) -> DataFrame:
     """Decide which curated dates stay: generations of transaction tables, month ends of master tables.
 
-    The dates to drop are written to the journal ``curated_purge``.
+    The dates to drop are written to the journal ``curated_purge``, for ``apply_lake_purge``.
     """
+    tables = in_force(tables, lake)
     policies = retention.current_policies(read_table(spark, tables, "retention_policies"), "curated")
     plan = materialize(retention.keep_month_ends(_dates_through(spark, tables, RECONCILE), policies)).frame
     (lake or Lake(spark)).journal("curated_purge").append(plan.where("decision = 'drop'").select(*FEED_SITE_DATE))
@@ -206,7 +190,7 @@ def write_curated_formats(
 def _in_lake(lake: Lake, tables: Tables, name: str, partition_by: Sequence[str]) -> Table:
     """The lake's table of that name or, failing that, a copy of the input table that is made on first use."""
     for table in (lake.table(name), lake.table(f"{name}.by_{partition_by[-1]}")):
-        if table.exists() and not table.history().frame.isEmpty():
+        if table.exists() and not table.history().isEmpty():
             return table
     return lake.store(table.name, read_table(lake.spark, tables, name), partition_by)
 

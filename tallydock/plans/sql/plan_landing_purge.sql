@@ -1,6 +1,6 @@
 -- Landed dates by generation, of which seven are kept unless a setting says otherwise.
 WITH settings AS (
-    SELECT * FROM retention_policies WHERE tier = 'landing' AND purge_flg = 'Y'
+    SELECT * FROM landing_policies WHERE purge_flg = 'Y'
     QUALIFY purge_id = max(purge_id) OVER (PARTITION BY feed_id, site_id)
 ), dates AS (
     SELECT feed_id, site_id, biz_dt, count(*) AS files, coalesce(sum(size_bytes), 0)::BIGINT AS size_bytes,

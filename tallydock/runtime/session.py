@@ -13,6 +13,8 @@ TUNING = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A small partitioned write costs by the file, not by the byte, so its tasks should not be merged into one.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     # The JVM does not compile longer methods, and the projection of a wide feed gets that long.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A load runs the same few hundred generated classes for every group of feeds.

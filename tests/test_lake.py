@@ -1,5 +1,6 @@
 """Publishing, journals, stored formats and extracts."""
 
+from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -8,7 +9,7 @@ from unittest.mock import MagicMock
 import pytest
 from pyspark.sql import functions as F
 
-from tallydock.lake import formats
+from tallydock.lake import formats, store
 from tallydock.lake.extracts import Extracts
 from tallydock.lake.formats import Storage, with_comments
 from tallydock.plans.maintenance import STORAGES
@@ -36,6 +37,16 @@ def test_only_published_partitions_are_visible(spark, lake):
     assert len(retired) == 2 and all(first.batch_id in path and "007" not in path for path in retired)
 
 
+def test_a_read_lists_only_live_batches_and_recent_publications(spark, lake, monkeypatch):
+    monkeypatch.setattr(store, "SNAPSHOT_INTERVAL", 3)
+    for number, key in enumerate("abbbbbb"):
+        table = lake.store("t", frame(spark, "k string, n int", [(key, number)]), ["k"])
+    assert_same_rows(table.read(), [("a", 0), ("b", 6)])
+    folders = Counter(path.split("/batch_id=")[0].rsplit("/", 1)[1] for path in table.read().inputFiles())
+    assert folders == {"t": 2, "publication_snapshots": 1, "publications": 1}
+    assert table.history().count() == 7
+
+
 def test_a_table_keeps_its_columns(spark, lake):
     lake.table("t").write(frame(spark, "k string, n int", [("a", 1)]), ["k"])
     with pytest.raises(ValueError, match="other columns"):
@@ -95,6 +106,14 @@ def test_a_new_extract_archives_the_old_one(spark, lake):
     }
 
 
+def test_each_date_of_a_site_keeps_its_control_record(spark, lake):
+    extracts = Extracts(lake, "postings")
+    for day in (date(2023, 10, 20), date(2023, 10, 29)):
+        extracts.write(frame(spark, POSTINGS, [("a", None, None, "SG", day)]), ["note"], None)
+    assert_same_rows(extracts.controls.read().select("value"), [("20231020|SG|1",), ("20231029|SG|1",)])
+    assert extracts.controls.retired_files().isEmpty()
+
+
 def test_a_database_table_is_truncated_and_loaded_in_parallel():
     rows = MagicMock()
     Database("jdbc:example://warehouse", {"user": "loader"}, sessions=4).replace("ledger", rows)
