@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallydock.functions.text import column_name
@@ -45,29 +45,26 @@ class Protection:
     masked: frozenset[str]
 
     @classmethod
-    def of(cls, field_policies: DataFrame, source_system: str | None, table: str) -> Protection:
-        """Read a table's entries from the lists of protected fields. Table and field names match in any case."""
-        applies = (F.col("src_sys_cd") == source_system) & (F.lower("tbl_nm") == table.lower())
-        entries = field_policies.where(applies).select("fld_nm", "policy").collect()
-        return cls(
-            hidden=frozenset(name.lower() for name, policy in entries if policy in HIDING_POLICIES),
-            masked=frozenset(name.lower() for name, policy in entries if policy == MASKING_POLICY),
-        )
+    def of(cls, entries: Iterable[Row], source_system: str | None, table: str, fields: Iterable[str]) -> Protection:
+        """Apply ``entries`` of the lists of protected fields to the columns that store a table's ``fields``.
 
-    def for_columns_of(self, field_names: list[str]) -> Protection:
-        """The same protection, for a table that stores fields under normalised column names."""
+        An entry must spell the table's and the field's name exactly, but for case.
+        """
+        own = [row for row in entries if (row.src_sys_cd, row.tbl_nm.lower()) == (source_system, table.lower())]
+        names = {name.lower(): column_name(name).lower() for name in fields}
 
-        def columns(listed: frozenset[str]) -> frozenset[str]:
-            return frozenset(column_name(name).lower() for name in field_names if name.lower() in listed)
+        def columns(*policies: str) -> frozenset[str]:
+            listed = names.keys() & {row.fld_nm.lower() for row in own if row.policy in policies}
+            return frozenset(listed | {names[name] for name in listed})
 
-        return Protection(columns(self.hidden), columns(self.masked))
+        return cls(hidden=columns(*HIDING_POLICIES), masked=columns(MASKING_POLICY))
 
     def is_clear(self, column: str) -> bool:
         return column.lower() not in self.hidden | self.masked
 
     def hide(self, rows: DataFrame) -> DataFrame:
         """For cleared readers: everything but the hidden columns."""
-        return rows.select(*[name for name in rows.columns if name.lower() not in self.hidden])
+        return rows.drop(*[name for name in rows.columns if name.lower() in self.hidden])
 
     def mask(self, rows: DataFrame) -> DataFrame:
         """For everyone else: a masked column keeps its name and place, but is a null string."""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallydock.columns import ROW_ORIGIN, SITE_DATE
 from tallydock.lake.extracts import Extracts
 from tallydock.lake.feed_tables import read_typed
+from tallydock.lake.state import in_force
 from tallydock.lake.store import Lake
 from tallydock.loading.loader import load
 from tallydock.loading.options import DEFAULT_OPTIONS, LoadOptions
@@ -58,13 +59,13 @@ def landing_to_masked_export(
     date, the last good file, even if that is empty. Protected fields are masked or dropped before a record
     is written, and are not totalled. Returns the exported rows.
     """
-    landing = open_feed(spark, tables, "card_txn", selection)
+    landing = open_feed(spark, in_force(tables, lake), "card_txn", selection)
     (feed,) = landing.feeds
     loaded = load(landing, FlatFileReader(), lake, options)
     latest = history.latest_runs(loaded.runs.where("outcome = 'ok'").where(SCOPES[scope].admits()))
 
-    listed = Protection.of(read_table(spark, tables, "field_policies"), feed.source_system, feed.table)
-    protection = listed.for_columns_of([field.name for field in feed.fields])
+    entries = read_table(spark, tables, "field_policies").collect()
+    protection = Protection.of(entries, feed.source_system, feed.table, [field.name for field in feed.fields])
     current = history.only_runs(read_typed(loaded.lake, feed), latest)
     rows = protection.mask(current.select(*ROW_ORIGIN, *(field.column for field in feed.fields)))
     total = feed.total_field.column if feed.total_field and protection.is_clear(feed.total_field.column) else None

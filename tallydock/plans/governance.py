@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock.catalog import DATA_ROLES, is_registered, listed_sites
+from tallydock.functions.text import column_name
 from tallydock.operators import history
 from tallydock.operators.masking import HIDING_POLICIES, MASKING_POLICY, Protection, by_scope, register_scoped_views
 from tallydock.plans.ledger import LEDGER, LEDGER_SOURCE
@@ -19,7 +20,7 @@ def publish_masked_views(
 
     Registers ``<table>_masked_<scope>`` for every site scope, and returns what all of them show.
     """
-    protection = Protection.of(read_table(spark, tables, "field_policies"), source_system, table)
+    protection = _protection(spark, tables, table, source_system)
     masked = protection.mask(history.latest_run_rows(read_table(spark, tables, table)))
     register_scoped_views(masked, f"{table}_masked")
     return by_scope(masked)
@@ -33,7 +34,7 @@ def publish_sensitive_views(
     Registers ``<table>_history_<scope>`` with every run and ``<table>_sensitive_<scope>`` with the latest,
     and returns what the history views show.
     """
-    protection = Protection.of(read_table(spark, tables, "field_policies"), source_system, table)
+    protection = _protection(spark, tables, table, source_system)
     visible = protection.hide(read_table(spark, tables, table))
     register_scoped_views(visible, f"{table}_history")
     register_scoped_views(history.latest_run_rows(visible), f"{table}_sensitive")
@@ -75,3 +76,15 @@ def orphan_sensitive_fields(spark: SparkSession, tables: Tables) -> DataFrame:
     entries = read_table(spark, tables, "field_policies").where(F.col("policy") == MASKING_POLICY)
     orphans = entries.join(catalogued, ["tbl_nm", "fld_nm"], "left_anti")
     return orphans.groupBy("tbl_nm", "fld_nm").agg(F.count(F.lit(1)).alias("entries"))
+
+
+def _protection(spark: SparkSession, tables: Tables, table: str, source_system: str) -> Protection:
+    """Entries name fields as the catalogue does, which need not be as the table's columns do."""
+    own_table = F.lower("tbl_nm") == table.lower()
+    entries = read_table(spark, tables, "field_policies").where(own_table).collect()
+    fields = read_table(spark, tables, table).columns
+    if any(column_name(entry.fld_nm) != entry.fld_nm for entry in entries):
+        feeds = read_table(spark, tables, "feeds").where(own_table)
+        catalogued = read_table(spark, tables, "feed_fields").join(feeds, "feed_id", "left_semi")
+        fields += [row.fld_nm for row in catalogued.select("fld_nm").collect()]
+    return Protection.of(entries, source_system, table, fields)

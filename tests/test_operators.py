@@ -102,16 +102,22 @@ def test_each_empty_date_policy_treats_the_target_its_own_way(spark, lake):
 def test_views_follow_the_policy_lists(spark):
     entries = [("SRC", "T", "Name", "sensitive"), ("SRC", "t", "pin", "sensitive"), ("SRC", "t", "PIN", "denied")]
     entries += [("OTHER", "t", "n", "denied"), ("SRC", "t", "n ", "denied")]
+    entries += [("SRC", "t", "national id", "sensitive"), ("SRC", "t", "Auth-Code", "denied")]
     schema = "name int, pin int, n int, site_id string, biz_dt date, proc_instance_id string"
+    rows = frame(spark, schema, [(7, 8, 1, "MY", DAY, "1"), (7, 8, 2, "MY", DAY, "2"), (7, 8, 3, "ID", DAY, "1")])
+    fields = [{"feed_id": "f", "fld_nm": name} for name in ("n", "National ID", "Auth-Code")]
     tables = {
+        "feeds": frame(spark, "feeds", [{"feed_id": "f", "tbl_nm": "t"}]),
+        "feed_fields": frame(spark, "feed_fields", fields),
         "field_policies": frame(spark, "field_policies", [(1, *entry) for entry in entries]),
-        "t": frame(spark, schema, [(7, 8, 1, "MY", DAY, "1"), (7, 8, 2, "MY", DAY, "2"), (7, 8, 3, "ID", DAY, "1")]),
+        "t": rows.selectExpr("*", "5 AS National_ID", "6 AS Auth_Code"),
     }
     governance.publish_masked_views(spark, tables, "t", "SRC")
     governance.publish_sensitive_views(spark, tables, "t", "SRC")
     assert spark.table("t_masked_gd").dtypes[:2] == [("name", "string"), ("n", "int")]
-    assert rows_of(spark.table("t_masked_gd"), "name", "n") == [(None, 2)]
-    assert rows_of(spark.table("t_sensitive_my"), "name", "n") == [(7, 2)]
+    assert rows_of(spark.table("t_masked_gd"), "name", "n", "National_ID") == [(None, 2, None)]
+    assert rows_of(spark.table("t_sensitive_my"), "name", "n", "National_ID") == [(7, 2, 5)]
+    assert all("Auth_Code" not in spark.table(f"t_{kind}_my").columns for kind in ("masked", "sensitive", "history"))
     assert spark.table("t_history_my").count() == 2 and "pin" not in spark.table("t_history_my").columns
     assert spark.table("t_history_so").isEmpty()
 
