@@ -1,4 +1,4 @@
-"""Code that a feed's definition can name, in its ``prepare_hook`` and ``document_hook`` columns.
+"""Code that a feed's definition can name, as its ``prepare_hook`` and ``document_hook``, for all sites or for one.
 
 Only registered hooks can be named, so editing the catalogue is never a way to run arbitrary code.
 """
@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.catalog import DefinitionError, Feed
+from tallydock.functions.sql import regex_for
 from tallydock.lake.store import Lake
 from tallydock.operators.cells import line_weight, record_weight
+from tallydock.operators.replacements import replace_in_lines
 
 Hook = TypeVar("Hook", bound=Callable)
 
@@ -29,7 +31,7 @@ class Registry(Generic[Hook]):
         self._hooks[hook.__name__] = hook
         return hook
 
-    def __getitem__(self, name: str) -> Hook:
+    def find(self, name: str) -> Hook:
         if name not in self._hooks:
             raise DefinitionError(f"no hook is registered as {name!r}")
         return self._hooks[name]
@@ -50,3 +52,21 @@ def pad_short_lines(body: DataFrame, feed: Feed) -> DataFrame:
     missing = record_weight([feed]) - line_weight("line", [feed])
     filler = F.repeat(F.lit(" " if feed.is_fixed else feed.delimiter), missing)
     return body.where("line != ''").withColumn("line", F.concat("line", filler))
+
+
+@prepare_hooks.register
+def cut_excess(body: DataFrame, feed: Feed) -> DataFrame:
+    """For a sender that appends characters or cells of its own: cut each line down to a record."""
+    if feed.is_fixed:
+        return body.withColumn("line", F.left("line", F.lit(feed.record_size)))
+    between, mark = regex_for(feed.delimiter), regex_for(feed.quote or "")
+    quoted = f"{mark}[^{mark}]*+{mark}?|" if mark else ""
+    led = F.concat(F.lit(feed.delimiter), "line")
+    cells = F.regexp_extract_all(led, F.lit(f"(?s){between}((?:{quoted}[^{mark}{between}]++|(?!{between}).)*+)"), 1)
+    return body.withColumn("line", F.array_join(F.slice(cells, 1, feed.record_size), feed.delimiter))
+
+
+@prepare_hooks.register
+def replace_text(body: DataFrame, feed: Feed) -> DataFrame:
+    """Apply the feed's replacements, each at its own site."""
+    return replace_in_lines(body, feed.replacements)

@@ -7,19 +7,19 @@ depend on the number of files. A load that fails a check is a row in a table, no
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallydock.catalog import Feed, is_feed
-from tallydock.columns import FEED_SITE_DATE, RUN
-from tallydock.lake import feed_tables
-from tallydock.lake.runs import FILE_LOAD_STAGES, PREPARE, RECONCILE, STANDARDIZE, Attempt, RunLog, as_runs
+from tallydock.catalog import DefinitionError, Feed, is_feed, per_feed
+from tallydock.columns import FEED_SITE_DATE, LOAD_IDENTITY, RUN
+from tallydock.lake import compaction, feed_tables
+from tallydock.lake.runs import FILE_LOAD_STAGES, PREPARE, RECONCILE, STANDARDIZE, STOPPED, Attempt, RunLog, as_runs
 from tallydock.lake.store import Batch, Lake, WriteMismatch, replacing_by_feed
 from tallydock.loading.options import DEFAULT_OPTIONS, LoadOptions
-from tallydock.loading.restart import Work, remaining_work
+from tallydock.loading.restart import Work, remaining_work, staged_by
 from tallydock.operators.joins import join_lookup
 from tallydock.operators.reconcile import accept_remaining
 from tallydock.operators.running import line_block
@@ -47,11 +47,39 @@ class Loaded:
 
 
 def load(landing: Landing, reader: Reader, lake: Lake | None = None, options: LoadOptions = DEFAULT_OPTIONS) -> Loaded:
-    """Load the deliveries of a landing area, and publish those that pass their checks."""
-    lake = lake or Lake(landing.spark)
-    landing = options.applied_to(landing)
+    """Load the deliveries of a landing area, and publish those that pass their checks.
+
+    Those of a feed with a faulty definition are logged as stopped, to be taken up once it is mended.
+    """
+    lake, landing, faults = lake or Lake(landing.spark), options.applied_to(landing), {}
+    for feed in landing.feeds:
+        try:
+            landing.check(feed)
+            reader.check(feed)
+        except DefinitionError as error:
+            faults[feed] = str(error)
+    if not faults:
+        return _load(landing, reader, lake, options)
+    refused = refuse(landing, faults, lake)
+    if len(faults) == len(landing.feeds):
+        return Loaded(lake, refused)
+    loaded = _load(landing.only(lambda feed: feed not in faults), reader, lake, options)
+    return replace(loaded, runs=loaded.runs.unionByName(refused))
+
+
+def refuse(landing: Landing, reasons: Mapping[Feed, str], lake: Lake) -> DataFrame:
+    """Log the untried deliveries of some feeds as stopped, and return the runs of all their deliveries."""
+    faulty, log = landing.only(reasons.get), RunLog(lake)
+    untried = faulty.loads.join(log.runs(), RUN, "left_anti") if log.exists() else faulty.loads
+    failure = {"outcome": F.lit(STOPPED), "error_txt": per_feed(reasons, reasons.get, "string")}
+    with log.attempt(FILE_LOAD_STAGES) as attempt:
+        attempt.record(untried.withColumns(failure))
+    return _runs_of(faulty, log.runs())
+
+
+def _load(landing: Landing, reader: Reader, lake: Lake, options: LoadOptions) -> Loaded:
     log = RunLog(lake)
-    work = remaining_work(landing, log, options)
+    work = remaining_work(landing, reader, log, options)
     if work.fresh is None and work.resumed is None:
         return Loaded(lake, _runs_of(landing, work.history))
     with log.attempt(FILE_LOAD_STAGES) as attempt:
@@ -100,11 +128,12 @@ class _Job:
             staged.append(self._staged_earlier(self.work.resumed))
         if fresh := self.work.fresh:
             claimed = reduce(DataFrame.union, loads, as_runs(fresh.loads))
-            _, prepared = self._side_by_side(partial(self.attempt.record, claimed), partial(self._prepare, fresh))
+            log_claimed = partial(self.attempt.record, claimed)
+            _, prepared = self._side_by_side(log_claimed, partial(self.reader.prepare, fresh))
             self.attempt.next_stage()
             staged.append(self._stage(fresh, prepared))
             reached = F.expr(f"if(outcome IS NULL, {STANDARDIZE}, {PREPARE})")
-            loads.append(as_runs(prepared.loads.withColumn("last_stage", reached)))
+            loads.append(as_runs(prepared.loads.withColumns({"last_stage": reached, **staged_by(fresh, self.reader)})))
         return reduce(DataFrame.union, loads), reduce(DataFrame.unionByName, staged)
 
     def _reopened(self, runs: DataFrame) -> DataFrame:
@@ -122,18 +151,17 @@ class _Job:
         owned = staging.withColumn("delivery_run", delivery_run_id())
         return join_lookup(owned, wanted, wanted.frame.columns, "left_semi", line_block()).drop("delivery_run")
 
-    def _prepare(self, landing: Landing) -> Prepared:
-        for feed in landing.table_feeds:
-            feed.check()
-        return self.reader.prepare(landing)
-
     def _stage(self, landing: Landing, prepared: Prepared) -> DataFrame:
         writes = [partial(feed_tables.write_staging, self.lake, prepared.records, landing.table_feeds)]
         if prepared.may_dump:
             writes.append(partial(feed_tables.write_dump, self.lake, prepared.dumped))
         staging, *dump = self._side_by_side(*writes)
         runs = landing.with_child_runs(prepared.loads)
-        self.lake.publish(*(batch.replacing(runs) for batch in (staging, *dump)))
+        changes = [batch.replacing(runs) for batch in (staging, *dump)]
+        if self.work.superseded is not None:
+            tables = map(self.lake.table, (feed_tables.STAGING, feed_tables.DUMP))
+            changes += [table.dropping(self.work.superseded) for table in tables if table.exists()]
+        self.lake.publish(*changes)
         return staging.rows
 
     def _judge(self, loads: DataFrame, staged: DataFrame) -> Measured:
@@ -150,8 +178,10 @@ class _Job:
             return materialize(runs.withColumn("decides", F.lit(True)))
 
         known = self.landing.with_child_runs(loads)
-        if self.work.history is not None:
-            known = known.unionByName(self.work.history, allowMissingColumns=True)
+        if (standing := self.work.history) is not None:
+            if self.work.superseded is not None:
+                standing = standing.join(self.work.superseded, RUN, "left_anti")
+            known = known.unionByName(standing, allowMissingColumns=True)
         newest = known.where(f"last_stage >= {STANDARDIZE}").groupBy(*FEED_SITE_DATE).agg(F.max(RUN).alias("newest"))
         decides = ~is_feed(replacing) | F.col(RUN).eqNullSafe(F.col("newest"))
         return materialize(runs.join(newest, [*FEED_SITE_DATE], "left").withColumn("decides", decides).drop("newest"))
@@ -175,10 +205,19 @@ class _Job:
         return dict(zip(feeds, typed)), rejects
 
     def _publish(self, typed: Mapping[Feed, Batch], rejects: Batch, deciding: DataFrame) -> None:
-        """A deciding load that failed has no typed rows, so publishing it empties its partition."""
+        """A deciding load that failed has no typed rows, so publishing it empties its partition.
+
+        So does publishing a superseded run. Where compaction has merged such runs with others, their rows are taken out.
+        """
         if self.options.verify and typed:
             _verify_counts(typed, deciding.where("outcome = 'ok'"))
+        deciding = deciding.select(*LOAD_IDENTITY)
+        if self.work.superseded is not None:
+            with_rows = self.work.superseded.where(F.col("held") | ~is_feed(typed, lambda feed: feed.replaces))
+            deciding = deciding.union(with_rows.select(*LOAD_IDENTITY))
         changes = replacing_by_feed({feed.feed_id: batch for feed, batch in typed.items()}, deciding)
+        if self.work.files is not None:
+            changes += compaction.withdrawing(self.lake, deciding, self.work.files)
         self.lake.publish(rejects.replacing(feed_tables.with_slot(deciding, list(typed))), *changes)
 
 

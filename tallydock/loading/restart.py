@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallydock.catalog import is_feed
-from tallydock.columns import FEED_SITE_DATE, RUN
+from tallydock.catalog import is_feed, per_feed
+from tallydock.columns import FEED_SITE_DATE, LOAD_IDENTITY, RUN
 from tallydock.lake.runs import STANDARDIZE, STOPPED, RunLog
 from tallydock.loading.options import LoadOptions
 from tallydock.operators.reconcile import OK
 from tallydock.runtime.scratch import Measured, materialize
 from tallydock.sources.landing import Landing
+from tallydock.sources.reader import Reader
 
 
 class RunInProgress(RuntimeError):
@@ -28,22 +29,25 @@ class Work:
         fresh: The deliveries that go through all stages.
         resumed: The logged runs whose records are staged already.
         history: All logged runs of the same feeds, sites and dates.
+        superseded: Those of them whose rows this load takes the place of.
+        files: The ``file_id`` of each file that is loaded, or whose run is superseded.
     """
 
     fresh: Landing | None
     resumed: DataFrame | None = None
     history: DataFrame | None = None
+    superseded: DataFrame | None = None
+    files: DataFrame | None = None
 
 
-def remaining_work(landing: Landing, log: RunLog, options: LoadOptions) -> Work:
+def remaining_work(landing: Landing, reader: Reader, log: RunLog, options: LoadOptions) -> Work:
     """Decide for each delivery whether it is skipped, resumed or started."""
     if not log.exists():
         return Work(landing)
     partitions = landing.loads.select(*FEED_SITE_DATE).distinct()
     history = materialize(log.runs().join(partitions, [*FEED_SITE_DATE], "left_semi")).frame
-    files = landing.deliveries.frame.selectExpr(RUN, "load_id", "file_id AS delivered_id")
     decided = materialize(
-        files.join(history, RUN, "left").withColumn("action", _action(landing, options)),
+        _delivered(landing, history).withColumn("action", _action(landing, reader, options)),
         running=f"max(if(status = 'I', {RUN}, NULL))",
         resumed="count_if(action = 'resume')",
         fresh="count_if(action = 'start')",
@@ -58,18 +62,58 @@ def remaining_work(landing: Landing, log: RunLog, options: LoadOptions) -> Work:
     chosen = Measured(to_start, figures["fresh"], ranges={"file_id": (figures["first_fresh"], figures["last_fresh"])})
     fresh = replace(landing, chosen=chosen) if figures["fresh"] else None
     resumed = decided.frame.where("action = 'resume' AND delivered_id = load_id") if figures["resumed"] else None
-    return Work(fresh, resumed, history)
+    if fresh is None and resumed is None:
+        return Work(None, None, history)
+    loading = decided.frame.where("action != 'skip'")
+    superseded = materialize(_superseded(history, loading))
+    files = loading.selectExpr("delivered_id AS file_id").union(superseded.frame.select("file_id"))
+    return Work(fresh, resumed, history, superseded.frame if superseded.rows else None, files)
 
 
-def _action(landing: Landing, options: LoadOptions) -> Column:
-    """A verdict stands, since the file will not change, unless it hinged on a file that may have come since."""
-    outcome = F.col("outcome")
+def staged_by(landing: Landing, reader: Reader) -> dict[str, Column]:
+    """What the log notes about how a run's records were made."""
+    return {"reader": F.lit(reader.mode), "definition": per_feed(landing.feeds, lambda feed: feed.version, "string")}
+
+
+def _delivered(landing: Landing, history: DataFrame) -> DataFrame:
+    """Each delivered file with the logged state of its run."""
+    files = landing.deliveries.frame.selectExpr(
+        *LOAD_IDENTITY, "load_id", "file_id AS delivered_id", "folder = 'archive' AS stands_in"
+    )
+    counted = files.withColumn("delivered_segments", F.count(F.lit(1)).over(Window.partitionBy(*LOAD_IDENTITY)))
+    had_data = history.where("folder = 'data'").selectExpr(*FEED_SITE_DATE, "true AS had_data").distinct()
+    return counted.join(history, [*LOAD_IDENTITY], "left").join(had_data, [*FEED_SITE_DATE], "left")
+
+
+def _action(landing: Landing, reader: Reader, options: LoadOptions) -> Column:
+    """A verdict stands, since the file will not change, unless it hinged on a file that may have come since.
+
+    Staged records are used again only if this reader and this definition would make the same.
+    """
+    outcome, current = F.col("outcome"), staged_by(landing, reader)
     needs_control_file = is_feed(landing.feeds, lambda feed: feed.control == "C")
     awaits_a_file = (outcome == "absent") | needs_control_file & (outcome == "control")
     worth_retrying = awaits_a_file | F.array_contains(landing.waivers(), outcome) | F.lit(options.retry)
+    same_reader, same_definition = (F.col(name) == value for name, value in current.items())
     return (
-        F.when(F.lit(options.force), "start")
+        F.when(F.expr("stands_in AND had_data"), "skip")
+        .when(F.lit(options.force) | F.lit(options.retry) & ~same_reader, "start")
+        .when(F.expr("segments != delivered_segments"), "start")
         .when((outcome == OK) | (outcome != STOPPED) & ~worth_retrying, "skip")
-        .when(F.col("last_stage") >= STANDARDIZE, "resume")
+        .when((F.col("last_stage") >= STANDARDIZE) & same_reader & same_definition, "resume")
         .otherwise("start")
     )
+
+
+def _superseded(history: DataFrame, loading: DataFrame) -> DataFrame:
+    """Runs that start again, runs of some segments of a delivery that has more now, and archives whose data has come.
+
+    One that ``held`` its site and date was the newest there to get past preparation.
+    """
+    newest = F.max(F.when(F.col("last_stage") >= STANDARDIZE, F.col(RUN))).over(Window.partitionBy(*FEED_SITE_DATE))
+    runs = history.select(*LOAD_IDENTITY, "file_id", "folder", F.col(RUN).eqNullSafe(newest).alias("held"))
+    again = loading.selectExpr("feed_id", "delivered_id AS file_id", f"{RUN} AS new_run", "action")
+    landed = loading.where("NOT stands_in")
+    reloaded = runs.join(again, ["feed_id", "file_id"]).where(f"action = 'start' OR {RUN} != new_run")
+    outranked = runs.where("folder = 'archive'").join(landed, [*FEED_SITE_DATE], "left_semi")
+    return reloaded.select(*runs.columns).unionByName(outranked)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallydock.columns import FEED_SITE_DATE, ROW_ORIGIN
 from tallydock.lake import feed_tables
 from tallydock.lake.runs import FILE_LOAD_STAGES, STANDARDIZE, RunLog
+from tallydock.lake.state import in_force
 from tallydock.lake.store import Lake
 from tallydock.loading.loader import Loaded, load
 from tallydock.loading.options import DEFAULT_OPTIONS, LoadOptions
@@ -23,8 +24,8 @@ _RECONCILIATION = (
     "declared_rows",
     "loaded_rows",
     "rejected_rows",
-    "CAST(if(loaded_total IS NULL, NULL, declared_total) AS decimal(38,4)) AS declared_total",
-    "CAST(loaded_total AS decimal(38,4)) AS loaded_total",
+    "try_cast(if(loaded_total IS NULL, NULL, declared_total) AS decimal(38,4)) AS declared_total",
+    "try_cast(loaded_total AS decimal(38,4)) AS loaded_total",
 )
 
 
@@ -44,7 +45,7 @@ def ingest_fixed_width_feeds(
     One row per file. ``status`` is ok or the first check that failed: control, site, shape, date,
     threshold, count or total. A file that fails one of the first four has no figures.
     """
-    landing = open_landing(spark, tables, "layout = 'FXD' AND ctrl_info IN ('HT', 'N')", selection)
+    landing = open_landing(spark, in_force(tables, lake), "layout = 'FXD' AND ctrl_info IN ('HT', 'N')", selection)
     return _per_file(load(landing.file_by_file(), FlatFileReader(), lake, options))
 
 
@@ -56,7 +57,7 @@ def ingest_delimited_feeds(
     options: LoadOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Load delimited files with header and trailer, of any delimiter or quoting, and reconcile each."""
-    landing = open_landing(spark, tables, F.expr("layout = 'DEL'") & _framed_and_whole(), selection)
+    landing = open_landing(spark, in_force(tables, lake), F.expr("layout = 'DEL'") & _framed_and_whole(), selection)
     return _per_file(load(landing, FlatFileReader(), lake, options))
 
 
@@ -68,7 +69,7 @@ def ingest_control_file_feeds(
     options: LoadOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Load files whose counts and totals come in a shared control file, and reconcile each against its line."""
-    landing = open_landing(spark, tables, is_flat() & F.expr("ctrl_info = 'C'"), selection)
+    landing = open_landing(spark, in_force(tables, lake), is_flat() & F.expr("ctrl_info = 'C'"), selection)
     return _per_file(load(landing.file_by_file(), FlatFileReader(), lake, options))
 
 
@@ -80,7 +81,7 @@ def ingest_segmented_feeds(
     options: LoadOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Merge the segments ``_01``, ``_02``, ... of each delivery, add up their trailers, and load the whole."""
-    landing = open_landing(spark, tables, is_flat() & F.col("segmented"), selection)
+    landing = open_landing(spark, in_force(tables, lake), is_flat() & F.col("segmented"), selection)
     runs = load(landing, FlatFileReader(), lake, options).runs
     return runs.selectExpr(*FEED_SITE_DATE, "file_nm AS delivery", "segments", *_RECONCILIATION)
 
@@ -94,9 +95,9 @@ def ingest_skip_malformed(
 ) -> DataFrame:
     """Load what can be loaded from damaged files, dumping misshapen lines instead of failing the file.
 
-    It can follow a regular load on the same lake, and then takes up the files that failed there.
+    After a regular load on the same lake it reads the selected files anew, and its runs replace those of that load.
     """
-    landing = open_landing(spark, tables, is_flat() & _framed_and_whole(), selection)
+    landing = open_landing(spark, in_force(tables, lake), is_flat() & _framed_and_whole(), selection)
     runs = load(landing, SkippingReader(), lake, replace(options, retry=True)).runs
     return runs.selectExpr("file_id", "feed_id", "outcome AS status", "dumped_lines", "loaded_rows", "rejected_rows")
 
@@ -110,7 +111,7 @@ def ingest_with_waivers(
 ) -> DataFrame:
     """Load the feeds that list ``waived_checks``. Such a check's failure is noted and stops nothing."""
     wanted = is_flat() & F.expr("ctrl_info = 'HT' AND size(waived_checks) > 0")
-    landing = open_landing(spark, tables, wanted, selection).file_by_file()
+    landing = open_landing(spark, in_force(tables, lake), wanted, selection).file_by_file()
     runs = load(landing, FlatFileReader(), lake, replace(options, feed_waivers=True)).runs
     published = "if(outcome = 'ok', loaded_rows, 0) AS published_rows"
     return runs.selectExpr("file_id", "feed_id", "outcome AS status", "waived", published)
@@ -128,7 +129,7 @@ def load_replace_partitions(
     Each site and date ends up with the newest delivery that got past preparation. If that one is
     empty or fails reconciliation, so that it cannot be trusted, the partition is empty.
     """
-    landing = open_feed(spark, tables, "dep_balance", selection)
+    landing = open_feed(spark, in_force(tables, lake), "dep_balance", selection)
     return _typed_table(landing, load(landing, FlatFileReader(), lake, options))
 
 
@@ -143,7 +144,7 @@ def load_history_runs(
 
     Every run's rows are counted in the written files before it is published.
     """
-    landing = open_feed(spark, tables, "gl_archive", selection)
+    landing = open_feed(spark, in_force(tables, lake), "gl_archive", selection)
     loaded = load(landing, FlatFileReader(), lake, replace(options, verify=True))
     return _typed_table(landing, loaded, "proc_instance_id", "proc_ts")
 
@@ -160,7 +161,7 @@ def restart_stopped_ingest(
     The restart skips the finished stages, and the last start finds nothing left to publish. Returns
     the typed table, which is that of one undisturbed load.
     """
-    landing, lake = open_feed(spark, tables, "wire_payment", selection), lake or Lake(spark)
+    landing, lake = open_feed(spark, in_force(tables, lake), "wire_payment", selection), lake or Lake(spark)
     with suppress(StoppedOnRequest):
         load(landing, FlatFileReader(), lake, replace(options, on_stage=stop_after_staging))
     load(landing, FlatFileReader(), lake, options)
@@ -175,7 +176,7 @@ def dump_malformed_history_files(
     Their runs are logged as failed. The other files are left to the regular loads.
     """
     lake = lake or Lake(spark)
-    landing = open_landing(spark, tables, is_flat() & (F.col("freq_cd") == HISTORY_FREQUENCY), selection)
+    landing = open_landing(spark, in_force(tables, lake), is_flat() & (F.col("freq_cd") == HISTORY_FREQUENCY), selection)
     with RunLog(lake).attempt(FILE_LOAD_STAGES) as attempt:
         prepared = FlatFileReader().prepare(landing.file_by_file())
         malformed = prepared.loads.where("outcome = 'shape'")

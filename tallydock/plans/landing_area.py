@@ -3,28 +3,39 @@
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
+from dataclasses import replace
+from functools import reduce
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallydock.catalog import FLAT_LAYOUTS, Feed, per_feed
+from tallydock.catalog import FLAT_LAYOUTS, DefinitionError, Feed, per_feed
 from tallydock.columns import FEED_SITE_DATE, LOAD_IDENTITY, SITE_DATE
+from tallydock.functions.sql import lookup
 from tallydock.hooks import document_hooks
 from tallydock.lake.feed_tables import read_typed
-from tallydock.lake.runs import FILE_LOAD_STAGES, STOPPED, RunLog, as_runs
-from tallydock.lake.store import Lake
-from tallydock.loading.loader import load
+from tallydock.lake.runs import FILE_LOAD_STAGES, RunLog, as_runs
+from tallydock.lake.state import in_force
+from tallydock.lake.store import Lake, SchemaChanged
+from tallydock.loading.loader import load, refuse
 from tallydock.loading.options import DEFAULT_OPTIONS, LoadOptions
 from tallydock.operators.joins import join_lookup
+from tallydock.operators.replacements import read_replacements
 from tallydock.plans import attachments
 from tallydock.runtime.scratch import materialize
 from tallydock.sources.any_layout import AnyLayoutReader, reader_for
 from tallydock.sources.landing import EVERYTHING, Landing, Selection, open_landing
-from tallydock.sources.tables import Tables
+from tallydock.sources.tables import Tables, read_table
 
 logger = logging.getLogger(__name__)
 
+# What a faulty definition, pattern or hook raises. Anything else is the cluster's fault, and ends the job.
+_FEED_FAULTS = (DefinitionError, SchemaChanged, AnalysisException, SparkRuntimeException)
+
+_RUN_SUMMARY = (*LOAD_IDENTITY, "file_id", "outcome", "loaded_rows", "rejected_rows")
 _JOBS = {
     "FXD": "ingest_fixed_width_feeds",
     "DEL": "ingest_delimited_feeds",
@@ -49,7 +60,7 @@ def ingest_landing_area(
     One row per feed with data files: the ``job`` that loads it on its own, its ``files``, and the
     ``loaded_rows`` of its successful runs.
     """
-    landing = open_landing(spark, tables, selection=selection)
+    landing = open_landing(spark, in_force(tables, lake), selection=selection)
     runs = load_landing(landing, lake or Lake(spark), options)
     loaded = runs.where("outcome = 'ok'").groupBy("feed_id").agg(F.sum("loaded_rows").alias("loaded_rows"))
     listed = [
@@ -61,6 +72,37 @@ def ingest_landing_area(
     return spark.createDataFrame(pa.Table.from_pylist(listed, schema)).join(loaded, "feed_id", "left").fillna(0)
 
 
+def apply_feed_hooks(
+    spark: SparkSession,
+    tables: Tables,
+    selection: Selection = EVERYTHING,
+    lake: Lake | None = None,
+    options: LoadOptions = DEFAULT_OPTIONS,
+) -> DataFrame:
+    """Load the feeds and sites that have a setting in ``feed_hooks``, with the hooks that their newest one names.
+
+    A prepare hook counts only if its flag is Y. One that is not registered stops the loads of its site, and an
+    unknown document hook is logged as a failure of its own. One row per run, as :func:`load_landing` gives it, with
+    both hooks.
+    """
+    lake = lake or Lake(spark)
+    newest = "max_by(struct(if(upper(prepare_flg) = 'Y', prepare_hook, NULL) AS prepare_hook, document_hook), hook_id)"
+    by_site = selection.apply(read_table(spark, tables, "feed_hooks")).groupBy("feed_id", "site_id")
+    settings = by_site.agg(F.expr(f"{newest} AS hooks")).select("feed_id", "site_id", "hooks.*")
+    rules = read_replacements(read_table(spark, tables, "char_replacements"))
+    landing = open_landing(spark, in_force(tables, lake), selection=selection).only(reader_for)
+    landing = landing.redefine(lambda feed: replace(feed, replacements=tuple(r for r in rules if r.feed_id == feed.feed_id)))
+
+    prepared = _by_hook(landing, settings, "prepare_hook") or [landing.only(lambda feed: False)]
+    runs = reduce(DataFrame.union, [_load_isolating_faults(part, lake, options) for part in prepared])
+    documents = defaultdict(dict)
+    for part in _by_hook(landing, settings, "document_hook"):
+        for feed in part.only(lambda feed: feed.document_hook).feeds:
+            documents[feed.feed_id][feed.document_hook] = _run_document_hook(part, feed, lake)
+    hooked = f"{lookup('feed_id', documents, 'map<string, bigint>')}[document_hook] AS hooked_documents"
+    return runs.join(settings, ["feed_id", "site_id"]).selectExpr(*_RUN_SUMMARY, hooked, "prepare_hook", "document_hook")
+
+
 def load_landing(landing: Landing, lake: Lake, options: LoadOptions = DEFAULT_OPTIONS) -> DataFrame:
     """Load the feeds of all layouts together, then run the document hooks that their definitions name.
 
@@ -70,7 +112,7 @@ def load_landing(landing: Landing, lake: Lake, options: LoadOptions = DEFAULT_OP
     runs = _load_isolating_faults(readable, lake, options)
     documents = {feed: _run_document_hook(readable, feed, lake) for feed in readable.feeds if feed.document_hook}
     hooked = per_feed(documents, documents.get, "bigint").alias("hooked_documents")
-    return runs.select(*LOAD_IDENTITY, "file_id", "outcome", "loaded_rows", "rejected_rows", hooked)
+    return runs.select(*_RUN_SUMMARY, hooked)
 
 
 def job_name(feed: Feed) -> str | None:
@@ -84,14 +126,27 @@ def job_name(feed: Feed) -> str | None:
     return _JOBS.get(feed.layout)
 
 
+def _by_hook(landing: Landing, settings: DataFrame, kind: str) -> list[Landing]:
+    """For each hook of a kind that the settings name, and for none, the feeds and sites that have it."""
+    sites = defaultdict(lambda: defaultdict(list))
+    for setting in settings.collect():
+        sites[setting[kind]][setting.feed_id].append(setting.site_id)
+
+    def part(hook: str | None) -> Landing:
+        own = landing.only(lambda feed: feed.feed_id in sites[hook]).redefine(lambda feed: replace(feed, **{kind: hook}))
+        return own.where(f"array_contains({lookup('feed_id', sites[hook], 'array<string>')}, site_id)")
+
+    return [own for own in map(part, sites) if own.feeds]
+
+
 def _load_isolating_faults(landing: Landing, lake: Lake, options: LoadOptions) -> DataFrame:
-    """If a load raises, halve its feeds and resume each half, until only the feed at fault is left failing."""
+    """If a feed makes the load raise, halve the feeds and resume each half, until only that one is left failing."""
     try:
         return as_runs(load(landing, AnyLayoutReader(), lake, options).runs)
-    except Exception:
+    except _FEED_FAULTS as error:
         logger.exception("loading %s failed", ", ".join(feed.feed_id for feed in landing.feeds))
-    if len(landing.feeds) <= 1:
-        return as_runs(landing.loads.withColumn("outcome", F.lit(STOPPED)))
+        if len(landing.feeds) <= 1:
+            return as_runs(refuse(landing, dict.fromkeys(landing.feeds, str(error)), lake))
     first_half = landing.feeds[: len(landing.feeds) // 2]
     first = _load_isolating_faults(landing.only(lambda feed: feed in first_half), lake, options)
     return first.union(_load_isolating_faults(landing.only(lambda feed: feed not in first_half), lake, options))
@@ -105,9 +160,12 @@ def _run_document_hook(landing: Landing, feed: Feed, lake: Lake) -> int | None:
     own = landing.only(lambda other: other is feed)
     loaded = own.loads.select(*FEED_SITE_DATE).distinct()
     try:
+        hook = document_hooks.find(feed.document_hook)
+        if not feed.routes:
+            return 0
         typed = join_lookup(read_typed(lake, feed), materialize(loaded), SITE_DATE, "left_semi")
         documents = attachments.with_content(attachments.routed_references(typed, feed), own.files)
-        return document_hooks[feed.document_hook](documents, feed, lake).count()
+        return hook(documents, feed, lake).count()
     except Exception as error:
         logger.exception("the document hook of %s failed", feed.feed_id)
         with RunLog(lake).attempt(FILE_LOAD_STAGES) as attempt:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock.columns import FEED_SITE_DATE
+from tallydock.lake.state import in_force
 from tallydock.lake.store import Lake
 from tallydock.loading.loader import load
 from tallydock.loading.options import DEFAULT_OPTIONS, LoadOptions
@@ -47,7 +48,7 @@ def ingest_site_charset_feeds(
 
     One row per record, with its decoded text cells, its delimited form and whether it is valid.
     """
-    landing = open_feed(spark, tables, "branch_slip", selection)
+    landing = open_feed(spark, in_force(tables, lake), "branch_slip", selection)
     (feed,) = landing.feeds
     texts = [f"cells[{i}] AS `{field.column}`" for i, field in enumerate(feed.fields) if feed.rule(field) is None]
     staged = load(landing, CharsetReader(), lake, options).staged()
@@ -62,7 +63,7 @@ def ingest_header_csv(
     options: LoadOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Load ``payment_stats`` reports, finding each file's header and columns by the fields' aliases."""
-    landing = open_feed(spark, tables, "payment_stats", selection)
+    landing = open_feed(spark, in_force(tables, lake), "payment_stats", selection)
     return _loaded_rows(landing, HeaderCsvReader(), lake, options, ("file_id", "line_no"))
 
 
@@ -74,7 +75,7 @@ def ingest_workbooks(
     options: LoadOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Load ``peer_ratings`` workbooks, finding each sheet's header row and columns by aliases."""
-    landing = open_feed(spark, tables, "peer_ratings", selection)
+    landing = open_feed(spark, in_force(tables, lake), "peer_ratings", selection)
     return _loaded_rows(landing, WorkbookReader(), lake, options, _SHEET_ROW)
 
 
@@ -86,7 +87,7 @@ def ingest_headerless_workbooks(
     options: LoadOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Load ``rate_card`` workbooks, which have no header: column A is the first field, and so on."""
-    landing = open_feed(spark, tables, "rate_card", selection)
+    landing = open_feed(spark, in_force(tables, lake), "rate_card", selection)
     return _loaded_rows(landing, WorkbookReader(), lake, options, _SHEET_ROW)
 
 
@@ -99,7 +100,7 @@ def ingest_year_workbooks(
     first_year: int = WorkbookReader.first_year,
 ) -> DataFrame:
     """Load ``peer_financials`` workbooks, turning a column per measure and year into a row per year."""
-    landing = open_feed(spark, tables, "peer_financials", selection)
+    landing = open_feed(spark, in_force(tables, lake), "peer_financials", selection)
     rows = _loaded_rows(landing, WorkbookReader(first_year), lake, options, _SHEET_ROW)
     years = [field.column for field in landing.feeds[0].year_fields]
     others = [name for name in rows.columns[2:] if name not in years]
@@ -118,7 +119,7 @@ def ingest_zipped_app_logs(
     Where nothing has landed for a site and date, its archived zips are read. Each zip is a run, so the
     run log has its row count, or reports it as unreadable.
     """
-    landing = open_feed(spark, tables, APP_LOG_FEED, selection)
+    landing = open_feed(spark, in_force(tables, lake), APP_LOG_FEED, selection)
     origin = ("file_id", "member", "line_no", "site_id", "biz_dt")
     return _loaded_rows(landing, ZippedLogReader(), lake, options, origin).drop("valid")
 
@@ -142,7 +143,8 @@ def ingest_manifest_bundles(
     One row per manifest, with the rows published for each child. Waive ``digest`` to load a bundle
     whose checksum or size is not as declared.
     """
-    runs = load(open_feed(spark, tables, "site_bundle", selection), BundleReader(), lake, options).runs
+    landing = open_feed(spark, in_force(tables, lake), "site_bundle", selection)
+    runs = load(landing, BundleReader(), lake, options).runs
     published = F.when(F.col("outcome") == "ok", F.col("loaded_rows")).otherwise(0)
     counts = [
         F.sum(F.when(F.col("feed_id") == child, published).otherwise(0)).alias(name)

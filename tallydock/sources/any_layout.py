@@ -39,6 +39,9 @@ READERS: dict[str, type[Reader]] = {
 class AnyLayoutReader(Reader):
     """Lets each feed's definition choose its reader. The readers work side by side and share one load."""
 
+    def check(self, feed: Feed) -> None:
+        reader_for(feed)().check(feed)
+
     def prepare(self, landing: Landing) -> Prepared:
         parts = concurrently(landing.spark, [partial(reader.prepare, own) for reader, own in _by_reader(landing)])
         dumps = [part.dumped for part in parts if part.may_dump]

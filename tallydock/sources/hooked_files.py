@@ -24,13 +24,16 @@ from tallydock.sources.reader import Prepared, by_partition
 class HookedReader(flat_files.FlatFileReader):
     """Lets each feed's ``prepare_hook`` make the records. They are then checked like any others."""
 
+    def check(self, feed: Feed) -> None:
+        prepare_hooks.find(feed.prepare_hook)
+
     def prepare(self, landing: Landing) -> Prepared:
         feeds = landing.feeds
         outline = outline_files(landing.deliveries, landing.lines, feeds)
 
         def hooked(feed: Feed) -> DataFrame:
             body = body_lines(landing.lines, outline.where(is_feed([feed])), *FEED_SITE_DATE)
-            return prepare_hooks[feed.prepare_hook](body, feed).select("file_id", "line_no", "line")
+            return prepare_hooks.find(feed.prepare_hook)(body, feed).select("file_id", "line_no", "line")
 
         made = reduce(DataFrame.union, map(hooked, feeds))
         owners = outline.select("file_id", "load_id", *LOAD_IDENTITY)

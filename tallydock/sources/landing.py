@@ -12,7 +12,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallydock.catalog import Feed, define_feeds, is_feed, per_feed, read_feeds
+from tallydock.catalog import DefinitionError, Feed, define_feeds, is_feed, per_feed, read_feeds
 from tallydock.columns import FEED_SITE_DATE, LOAD_IDENTITY
 from tallydock.functions.sql import named
 from tallydock.operators.outline import lines_of
@@ -111,6 +111,19 @@ class Landing:
         children = tuple(child for child in self.children if child.parent_id in parents)
         return replace(self, feeds=feeds, children=children, files=self.files.where(is_feed(feeds)))
 
+    def where(self, condition: Column | str) -> Landing:
+        """The part of the landing area whose files meet a ``condition``."""
+        return replace(self, files=self.files.where(condition))
+
+    def check(self, feed: Feed) -> None:
+        """Raise :class:`DefinitionError` unless a feed, or each child of a bundle, can be loaded."""
+        if feed.layout != "BUNDLE":
+            return feed.check()
+        if feed.counted_child not in [child.feed_id for child in self.children_of(feed)]:
+            raise DefinitionError(f"{feed.feed_id}: name the child that its manifests count")
+        for child in self.children_of(feed):
+            child.check()
+
     def redefine(self, change: Callable[[Feed], Feed]) -> Landing:
         """The same files under changed definitions."""
         return replace(self, feeds=tuple(map(change, self.feeds)))
@@ -165,7 +178,7 @@ class Landing:
     def load_columns(self) -> list[Column | str]:
         """What the run log records about a delivery."""
         source = per_feed(self.feeds, lambda feed: feed.source_system, "string").alias("src_sys_cd")
-        return [*LOAD_IDENTITY, source, F.col("load_id").alias("file_id"), F.col("delivery").alias("file_nm")]
+        return [*LOAD_IDENTITY, source, "folder", F.col("load_id").alias("file_id"), F.col("delivery").alias("file_nm")]
 
     def waivers(self) -> Column:
         """The checks that are waived for each row's feed."""

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tallydock.catalog import Feed
 from tallydock.columns import FEED_SITE_DATE
 from tallydock.operators.reconcile import with_figures
 from tallydock.sources.landing import Landing
@@ -32,12 +33,21 @@ class Prepared:
 
 
 class Reader(ABC):
-    """Turns the files of one layout into records, and judges the loads once they are staged."""
+    """Turns the files of one layout into records, and judges the loads once they are staged.
+
+    Attributes:
+        mode: Tells apart readers that make different records of the same file.
+    """
+
+    mode = "regular"
 
     @abstractmethod
     def prepare(self, landing: Landing) -> Prepared:
         """Read the landing area's deliveries."""
 
+    def check(self, feed: Feed) -> None:
+        """Raise ``DefinitionError`` if a feed's definition lacks something that this reader needs."""
+
     def judge(self, landing: Landing, loads: DataFrame, staged: DataFrame) -> DataFrame:
         """Add figures to the undecided loads, and an ``outcome`` to those that fail."""
         return with_figures(loads, staged, landing.feeds)

@@ -3,10 +3,11 @@
 import hashlib
 import re
 from collections import defaultdict
+from datetime import date, timedelta
 
 from tests.model import values
 from tests.model.containers import zip_members
-from tests.model.landing import Load, cut, expected_size, is_number, record, size_of, value_of
+from tests.model.landing import Load, cut, expected_size, is_number, read_rows, record, size_of, value_of
 
 
 def _verdicts(area, wanted):
@@ -244,3 +245,60 @@ def route_documents(area):
     return [
         (*key, file_type, route["collection"], route["regex"]) for key, (_, file_type, route) in routed(area).items()
     ]
+
+
+def replacer(area):
+    """A function of a file and a line that gives the line after its rules, and the number of matches."""
+    rules = defaultdict(list)
+    for rule in sorted(read_rows(area.data_dir, "char_replacements"), key=lambda rule: (rule.step_no, rule.rule_id)):
+        rules[rule.feed_id, rule.site_id].append(rule)
+
+    def replace(file, line):
+        matches = 0
+        for rule in rules[file.feed_id, file.site_id]:
+            line, found = re.subn(rule.pattern, (rule.replacement or "").replace("\\", r"\\"), line)
+            matches += found
+        return line, matches
+
+    return replace
+
+
+def apply_char_replacements(area):
+    replace, files = replacer(area), [file for file in area.files if file.folder == "data"]
+    rows = [(f.file_id, no, f.feed_id, f.site_id, *replace(f, line)) for f in files for no, line in f.lines]
+    return [row for row in rows if row[-1]]
+
+
+def published(loads):
+    """The loads whose rows a lake holds after taking ``loads`` in order."""
+    slots = {}
+    for load in loads:
+        if load.reconciled:
+            slots[load.file.place if load.feed.load_type in ("FLL", "APD") else load.file.file_id] = load
+    return [load for load in slots.values() if load.status == "ok" and load.valid]
+
+
+def run_daily_cycle(area):
+    stored = [day for day in read_rows(area.data_dir, "business_calendar") if day.freq_cd == "D"]
+    first, second = {(day.src_sys_cd, day.site_id): (day.curr_biz_dt, day.proc_flg == "Y") for day in stored}, {}
+    for feed in sorted(area.feeds.values(), key=lambda feed: feed.feed_state == "active"):
+        for site in feed.sites or () if feed.freq_cd == "D" and feed.feed_state != "draft" and feed.src_sys_cd else ():
+            second[feed.src_sys_cd, site] = date(2024, 4, 1), feed.feed_state == "active"
+    for day in stored:
+        following = day.curr_biz_dt and day.curr_biz_dt + timedelta(1)
+        second[day.src_sys_cd, day.site_id] = following, following not in (day.holidays or ())
+
+    by_site = defaultdict(list)
+    for load in area.flat:
+        if (load.feed.feed_state, load.feed.freq_cd) == ("active", "D") and load.feed.ctrl_info in ("HT", "C"):
+            if not load.feed.segmented:
+                by_site[load.file.place[:2]].append(load)
+    for (feed_id, site), loads in by_site.items():
+        tried = []
+        for cycle, calendar in enumerate((first, second), 1):
+            due, working = calendar.get((area.feeds[feed_id].src_sys_cd, site), (None, False))
+            tried += [load for load in loads if load not in tried and working and due and load.file.biz_dt <= due]
+            good = [load.file.biz_dt for load in tried if load.status == "ok"]
+            counts = len(good), len(tried) - len(good), len(loads) - len(tried)
+            rows = sum(len(load.valid) for load in published(tried))
+            yield cycle, feed_id, site, due, *counts, max(good, default=None), rows

@@ -204,6 +204,38 @@ def test_a_broken_feed_does_not_stop_the_others(spark, lake):
     assert_same_rows(lake.table("padded").read().select("line_no", "name"), [(1, "ab"), (3, "abcd")])
 
 
+def test_totals_are_exact_at_any_size_and_a_fault_stays_with_its_load(spark, lake):
+    def feed(name, length, scale, **field):
+        total = Field("amount", "S", length, scale, is_total=True, **field)
+        trailer = (*HISTORY.trailer[:2], Field("Hashsum", "S", 38, scale))
+        return replace(HISTORY, feed_id=name, table=name, fields=(total,), trailer=trailer)
+
+    feeds = [feed("wide", 38, 0), feed("fine", 20, 18), feed("faulty", 8, 0, format="Q/CCYY")]
+    cases = [
+        ("wide", [10**29, 5], 10**29 + 5, "ok", str(10**29 + 5)),
+        ("wide", [10**29, 5], 5, "total", str(10**29 + 5)),
+        ("wide", [10**38 - 1, 1], 0, "overflow", None),
+        ("wide", [1, 1], "2.01", "total", "2"),
+        ("fine", ["0.000000000000000001"] * 2, "+.0000000000000000020", "ok", "0.000000000000000002"),
+        ("fine", ["0.000000000000000001"] * 2, "0.000000000000000003", "total", "0.000000000000000002"),
+        ("faulty", [1, 1], 2, "stopped", None),
+    ]
+    files = [
+        Sent(file_id, name, ["0|20240310|", *map(str, body), f"T|2|{declared}"])
+        for file_id, (name, body, declared, *_) in enumerate(cases)
+    ]
+    runs = load(landing_of(spark, feeds, files), FlatFileReader(), lake).runs
+    assert_same_rows(runs.select("file_id", "outcome", "loaded_total"), [(n, *case[3:]) for n, case in enumerate(cases)])
+
+
+def test_a_failure_of_the_cluster_is_raised(spark, lake):
+    def lose_the_disk(stage):
+        raise OSError("made up for the test")
+
+    with pytest.raises(OSError):
+        load_landing(landing_of(spark, [HISTORY], [sent(1, [], "T||")]), lake, LoadOptions(on_stage=lose_the_disk))
+
+
 def test_a_failing_document_hook_is_logged_and_the_load_stands(spark, lake):
     @document_hooks.register
     def refuse_documents(documents, feed, lake):
