@@ -14,13 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallydock import plans, streaming
 from tallydock.catalog import read_feeds
+from tallydock.lake.state import in_force
 from tallydock.lake.store import Lake
 from tallydock.loading.options import DEFAULT_OPTIONS, LoadOptions
 from tallydock.operators.reconcile import WAIVABLE_CHECKS
+from tallydock.operators.replacements import read_replacements
 from tallydock.runtime.session import build_session
 from tallydock.sources.drop_folder import scan_drop_folder
 from tallydock.sources.landing import EVERYTHING, Selection
-from tallydock.sources.tables import FolderTables, read_table
+from tallydock.sources.tables import OverlaidTables, read_table
 
 _CONVERTERS = {str: str, int: int, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
@@ -46,6 +48,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=inspect.getdoc(job).replace("``", ""))
         command.set_defaults(job=job)
         command.add_argument("tables", help="the folder of the input tables")
+        command.add_argument("--lake", help="the lake's root folder; without it the job is a trial run")
         command.add_argument("--drop-folder", help="take the landed files from here instead of from the tables")
         command.add_argument("--fail-on", metavar="SQL", help="exit with 1 if a row of the result meets this")
         command.add_argument("--show", type=int, default=20, metavar="N", help="rows of the result to print")
@@ -58,17 +61,20 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Call the job that the parsed ``arguments`` name."""
     given, settings = vars(arguments), _settings(arguments.job)
     values = {name: given[name] for name in settings if given.get(name) is not None}
-    if "lake" in values:
-        values["lake"] = Lake(spark, arguments.lake)
+    lake = Lake(spark, arguments.lake) if arguments.lake else None
+    tables = in_force(arguments.tables, lake)
+    if "lake" in settings:
+        values["lake"] = lake
+    if given.get("replace_chars"):
+        given["replacements"] = read_replacements(read_table(spark, tables, "char_replacements"))
     if "selection" in settings:
         values["selection"] = Selection(arguments.feed, arguments.site, arguments.date)
     if "options" in settings:
         values["options"] = LoadOptions(**{name: given[name] for name in vars(DEFAULT_OPTIONS) if name in given})
-    tables = arguments.tables
     if arguments.drop_folder:
         feeds = read_feeds(read_table(spark, tables, "feeds"), read_table(spark, tables, "feed_fields"))
         landed = scan_drop_folder(spark, arguments.drop_folder, feeds, values.get("selection", EVERYTHING))
-        tables = FolderTables(spark, tables, landed)
+        tables = in_force(OverlaidTables(spark, arguments.tables, landed), lake)
     return arguments.job(spark, tables, **values)
 
 
@@ -86,9 +92,7 @@ def _settings(job: Callable) -> dict[str, type]:
 
 
 def _add_options(command: argparse.ArgumentParser, parameter: str, hint: type, default: object) -> None:
-    if parameter == "lake":
-        command.add_argument("--lake", help="the lake's root folder; without it the job is a trial run")
-    elif parameter == "selection":
+    if parameter == "selection":
         command.add_argument("--feed")
         command.add_argument("--site")
         command.add_argument("--date", type=date.fromisoformat, help="the business date, as yyyy-MM-dd")
@@ -96,6 +100,7 @@ def _add_options(command: argparse.ArgumentParser, parameter: str, hint: type, d
         command.add_argument("--waive", nargs="+", default=(), choices=WAIVABLE_CHECKS, help="only note these failures")
         command.add_argument("--feed-waivers", action="store_true", help="also waive what each feed's definition lists")
         command.add_argument("--date-period", choices=("week", "month", "quarter", "year"), help="relax the date check")
+        command.add_argument("--replace-chars", action="store_true", help="first apply the table char_replacements")
         command.add_argument("--retry", action="store_true", help="try loads that failed a check again")
         command.add_argument("--force", action="store_true", help="repeat all stages, even of successful loads")
         command.add_argument("--take-over", action="store_true", help="treat runs in progress as failed")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallydock.catalog import is_registered, listed_sites
 from tallydock.columns import RUN
 from tallydock.functions.text import is_blank
+from tallydock.lake.state import in_force
 from tallydock.lake.store import Lake
 from tallydock.sources.tables import Tables, read_table
 
@@ -85,7 +86,8 @@ def seed_calendar(
     """Add a row around ``today``, marked ``inserted``, wherever feeds have no business date yet."""
 
     def seed(calendar: DataFrame) -> DataFrame:
-        feeds = read_table(spark, tables, "feeds").where(is_registered() & F.col("src_sys_cd").isNotNull())
+        catalogued = read_table(spark, in_force(tables, lake), "feeds")
+        feeds = catalogued.where(is_registered() & F.col("src_sys_cd").isNotNull())
         needed = (
             feeds.select("src_sys_cd", listed_sites(), "freq_cd", "feed_state")
             .groupBy(*CALENDAR_KEY)

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from tallydock.catalog import Feed, Field, listed_sites
 from tallydock.columns import LOAD_IDENTITY, RUN, SITE_DATE, SITE_DATE_RUN
 from tallydock.functions.dates import DateRule
-from tallydock.functions.numbers import sum_or_zero
+from tallydock.functions.numbers import sum_or_zero, total_type
 from tallydock.lake import feed_tables
 from tallydock.lake.runs import current_time
 from tallydock.lake.snapshots import SnapshotPublisher
+from tallydock.lake.state import in_force
 from tallydock.lake.store import Batch, Lake, WriteMismatch
 from tallydock.operators import history
 from tallydock.operators.joins import join_lookup
@@ -65,6 +66,7 @@ def publish_warehouse_snapshot(
     The date is that of ``selection`` or else the site's current business date. ``policy`` says what to do
     if that date is empty; see :class:`tallydock.lake.snapshots.SnapshotPublisher`.
     """
+    tables = in_force(tables, lake)
     feed = read_feed(spark, tables, selection.feed_id or LEDGER)
     requests = selection.as_row(spark)
     if requests is None:
@@ -138,7 +140,7 @@ def publish_wide_table_slices(
     total. Returns one row per record and slice, with the slice's own values as text.
     """
     lake = lake or Lake(spark)
-    landing = open_feed(spark, tables, "risk_vector", selection)
+    landing = open_feed(spark, in_force(tables, lake), "risk_vector", selection)
     (feed,) = landing.feeds
     checked = feed_tables.validated(well_formed_records(landing, *LOAD_IDENTITY), [feed])
     stamped = checked.where("valid").withColumn("proc_ts", current_time())
@@ -152,7 +154,8 @@ def publish_wide_table_slices(
         lineage = ["file_id", "line_no", "proc_ts", *SITE_DATE_RUN]
         rows = to_typed(source.frame, feed, after=[total, *lineage], fields=[*keys, *own])
         batch = lake.table(f"warehouse.{name}").write(rows, ["site_id"], keys=SITE_DATE)
-        written = batch.rows.agg(F.count(F.lit(1)), sum_or_zero(SLICE_TOTAL)).first()
+        total = sum_or_zero(SLICE_TOTAL, total_type(batch.rows, SLICE_TOTAL))
+        written = batch.rows.agg(F.count(F.lit(1)), total).first()
         if tuple(written) != (source.rows, source.figures["total"]):
             raise WriteMismatch(f"{name} has {written[0]} rows that add up to {written[1]}")
         shown = [f"'{name}' AS slice_tbl", *SITE_DATE, *(f"`{key.column}`" for key in keys), SLICE_TOTAL]

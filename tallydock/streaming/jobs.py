@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from tallydock.catalog import REPLACING_LOADS
 from tallydock.columns import FEED_SITE_DATE, RUN, SITE_DATE
 from tallydock.lake.runs import RECONCILE, RunLog
+from tallydock.lake.state import in_force
 from tallydock.lake.store import Lake
 from tallydock.loading.loader import load
 from tallydock.loading.options import DEFAULT_OPTIONS, LoadOptions
-from tallydock.operators.joins import join_lookup
 from tallydock.operators.logs import added_traffic_figures, traffic_figures
 from tallydock.operators.outline import lines_of
 from tallydock.operators.replacements import STANDARD_REPLACEMENTS, Replacement, replace_in_lines
@@ -67,7 +67,8 @@ def stream_feed_loads(
     wanted = is_flat() & (F.col("ctrl_info") == "HT") & F.col("load_type").isin(*REPLACING_LOADS)
 
     def load_files(files: DataFrame, _: int) -> None:
-        feeds, fields, lines = (read_table(spark, tables, name) for name in ("feeds", "feed_fields", "landed_lines"))
+        current = in_force(tables, lake)
+        feeds, fields, lines = (read_table(spark, current, name) for name in ("feeds", "feed_fields", "landed_lines"))
         landing = Landing.from_catalog(feeds, fields, files, lines, wanted).file_by_file()
         # Runs that a stopped stream left in progress are this stream's own.
         load(landing, FlatFileReader(), lake, replace(options, take_over=True))
@@ -112,26 +113,28 @@ def stream_run_progress(
 ) -> DataFrame:
     """Keep ``run_progress`` up to date: one row per run, with its highest stage and how many have succeeded.
 
-    A run id starts with the run's time, and the table is partitioned by its month, so a micro-batch rewrites
-    only the months it has news for. Merging takes maxima and set unions, which a replay cannot change.
+    A run id starts with the run's time, and the table is published by its hour, so a micro-batch reads and rewrites
+    only the hours it has news for. Merging takes maxima and set unions, which a replay cannot change.
     """
     lake = lake or Lake(spark)
-    table = lake.table("run_progress")
+    table, bucket = lake.table("run_progress"), ["run_month", "run_hour"]
 
     def upsert(stages: DataFrame, _: int) -> None:
         news = stages.select(
             F.concat(F.lit("m"), F.substring(RUN, 1, 6)).alias("run_month"),
+            F.substring(RUN, 1, 10).alias("run_hour"),
             RUN,
             F.struct("stage_id", "status", "rows_input", "rows_inserted").alias("highest"),
             F.expr("if(status = 'S', array(stage_id), array()) AS done"),
         )
-        months = materialize(news.select("run_month").distinct())
+        hours = materialize(news.select(*bucket).distinct()).frame
         if table.exists():
-            news = news.unionByName(join_lookup(table.read(), months, ["run_month"], "left_semi"))
-        merged = news.groupBy("run_month", RUN).agg(
+            touched = materialize(table.partitions().frame.join(hours, bucket, "left_semi"), "run_hour")
+            news = news.unionByName(table.read(touched))
+        merged = news.groupBy(*bucket, RUN).agg(
             F.max("highest").alias("highest"), F.array_distinct(F.flatten(F.collect_list("done"))).alias("done")
         )
-        lake.publish(table.write(merged, ["run_month"]).replacing(months.frame))
+        lake.publish(table.write(merged, ["run_month"], keys=bucket).replacing(hours))
 
     drain(stream_table(spark, tables, "stage_log", files_per_batch), lake, "run_progress", upsert)
     runs = read_table(spark, tables, "run_log").select(RUN, *FEED_SITE_DATE)

@@ -1,20 +1,24 @@
 """Builders for small inputs, and ways to compare results. All names and figures are made up for the tests."""
 
 import io
+import tomllib
 import zipfile
 from collections import Counter
 from contextlib import redirect_stdout
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallydock.cli import find_jobs
 from tallydock.sources.landing import Landing
 from tallydock.sources.tables import SCHEMAS
 
 DAY = date(2024, 3, 10)
+RESULT_COLUMNS = tomllib.loads(Path(__file__).with_name("result_columns.toml").read_text())
 
 
 def arrow_table(schema, rows):
@@ -42,6 +46,14 @@ def assert_same_rows(actual, expected):
     assert (list(found - wanted)[:3], list(wanted - found)[:3]) == ([], [])
 
 
+def run_job(name, *arguments, **settings):
+    """A job's result, after checking the names and types of the columns that it promises."""
+    result = find_jobs()[name](*arguments, **settings)
+    if name in RESULT_COLUMNS:
+        assert result.schema.simpleString() == StructType.fromDDL(RESULT_COLUMNS[name]).simpleString()
+    return result
+
+
 def plan_of(result):
     with redirect_stdout(io.StringIO()) as printed:
         result.explain("formatted")

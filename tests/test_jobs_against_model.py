@@ -5,10 +5,11 @@ from collections import Counter, defaultdict
 from datetime import datetime
 
 import pytest
+import regex
 
 from tallydock.cli import find_jobs
-from tallydock.plans import attachments, flat_loads, flat_records, maintenance, reports, warehouse
-from tests.helpers import assert_same_rows, rows_of
+from tallydock.plans import attachments, maintenance
+from tests.helpers import assert_same_rows, rows_of, run_job
 from tests.model import flat_jobs, other_jobs
 from tests.model.landing import read_rows
 
@@ -18,11 +19,11 @@ PARTLY_OPEN = {"load_history_runs", "ingest_attachments", "profile_fields_approx
 
 @pytest.mark.parametrize("name", sorted(MODELS.keys() & find_jobs().keys() - PARTLY_OPEN))
 def test_job_equals_the_model(spark, sample, area, name):
-    assert_same_rows(find_jobs()[name](spark, sample), MODELS[name](area))
+    assert_same_rows(run_job(name, spark, sample), MODELS[name](area))
 
 
 def test_history_runs_sort_like_their_files(spark, sample, area):
-    rows = rows_of(flat_loads.load_history_runs(spark, sample))
+    rows = rows_of(run_job("load_history_runs", spark, sample))
     assert_same_rows([row[:-2] for row in rows], flat_jobs.load_history_runs(area))
     runs = sorted({(run_id, load_time, file_id) for file_id, *_, run_id, load_time in rows})
     loaded = [load.file.file_id for load in area.flat_of("gl_archive") if load.status == "ok" and load.valid]
@@ -32,7 +33,7 @@ def test_history_runs_sort_like_their_files(spark, sample, area):
 
 def test_attachments_are_copied_to_their_locations(spark, sample, area, lake):
     attachments.ingest_attachments(spark, sample, lake=lake)
-    rows = rows_of(attachments.ingest_attachments(spark, sample, lake=lake))
+    rows = rows_of(run_job("ingest_attachments", spark, sample, lake=lake))
     assert_same_rows([row[:-1] for row in rows], flat_jobs.ingest_attachments(area))
 
     documents, landed = lake.table("claim_document_documents"), flat_jobs.documents(area)
@@ -48,17 +49,27 @@ def test_attachments_are_copied_to_their_locations(spark, sample, area, lake):
     assert Counter(location for row in in_records for location in row if location) == locations
 
 
-def test_index_counts_the_words_of_every_routed_document(spark, sample, area):
-    landed, expected = flat_jobs.documents(area), []
-    for (site, day, base_name), (name, file_type, route) in flat_jobs.routed(area).items():
-        if found := landed.get((("claim_document", site, day), name)):
-            words = re.findall(rb"[a-z0-9]+", found[1].lower())
-            expected.append((route["collection"], site, day, base_name, file_type, len(words), len(set(words))))
-    assert_same_rows(attachments.index_attachment_text(spark, sample).drop("pattern_matches"), expected)
+def test_every_routed_document_that_exists_is_indexed_or_marked(spark, sample, area):
+    versions = sorted(read_rows(sample, "stored_documents"), key=lambda row: (row.stored_at, row.document_id))
+    stored, landed = {(row.site_id, row.biz_dt, row.base_name): row for row in versions}, flat_jobs.documents(area)
+    expected = [
+        (route["collection"], *key, file_type)
+        for key, (name, file_type, route) in flat_jobs.routed(area).items()
+        if key in stored or (("claim_document", *key[:2]), name) in landed
+    ]
+    rows = attachments.index_attachment_text(spark, sample).collect()
+    assert_same_rows([row[:5] for row in rows], expected)
+    for row in rows:
+        assert row.state == "indexed" or row.words == 0
+        if row.file_type in ("PDF", "DOC", "XLS", "MSG") and (version := stored.get(row[1:4])):
+            words = regex.findall(r"[\p{L}\p{M}\p{N}]+", (version.scan_text or "").lower())
+            state = "unsupported" if version.scan_text is None else "indexed"
+            assert (row.state, row.words, row.distinct_words) == (state, len(words), len(set(words)))
+    assert sum(row.pattern_matches for row in rows) > 0
 
 
 def test_profile_is_exact_but_for_the_distinct_estimate(spark, sample, area):
-    rows = sorted(rows_of(flat_records.profile_fields_approx(spark, sample)))
+    rows = sorted(rows_of(run_job("profile_fields_approx", spark, sample)))
     expected = sorted(flat_jobs.profile_fields_approx(area))
     assert [row[:-1] for row in rows] == [row[:-1] for row in expected]
     assert all(abs(row[-1] - exact[-1]) <= max(2, 0.05 * exact[-1]) for row, exact in zip(rows, expected))
@@ -72,7 +83,7 @@ def test_duration_quantiles_are_near_their_rank(spark, sample):
         if timed and stage.status == "S" and stage.proc_instance_id in feed_of:
             seconds = int((stage.ended_at - stage.started_at).total_seconds())
             durations[feed_of[stage.proc_instance_id], stage.stage_id].append(seconds)
-    rows = rows_of(reports.stage_duration_quantiles(spark, sample))
+    rows = rows_of(run_job("stage_duration_quantiles", spark, sample))
     assert_same_rows([row[:4] for row in rows], [(*key, len(own), max(own)) for key, own in durations.items()])
     for feed_id, stage_id, count, _, *estimates in rows:
         ranked = list(enumerate(sorted(durations[feed_id, stage_id]), 1))
@@ -99,7 +110,7 @@ def test_snapshot_is_the_latest_good_run_up_to_the_business_date(spark, sample):
                 text = text and re.sub(r"[\x1a\u0378\ufffd-\uffff]", " ", text)
                 fields = row.posting_id, row.account_no, row.amount, row.currency, row.value_ts, text
                 expected.append((row.site_id, entry.curr_biz_dt, source, *fields, row.proc_instance_id))
-    rows = rows_of(warehouse.publish_warehouse_snapshot(spark, sample))
+    rows = rows_of(run_job("publish_warehouse_snapshot", spark, sample))
     assert_same_rows([row[:-2] for row in rows], expected)
     assert all(row[-2] and row[-1] for row in rows)
 
@@ -108,7 +119,7 @@ def test_compaction_keeps_every_row_and_happens_once(spark, sample, lake):
     ledger, runs = read_rows(sample, "ledger_postings"), defaultdict(set)
     for row in ledger:
         runs[row.site_id, row.biz_dt].add(row.proc_instance_id)
-    rows = rows_of(maintenance.compact_run_partitions(spark, sample, lake))
+    rows = rows_of(run_job("compact_run_partitions", spark, sample, lake))
     kept = [(r.site_id, r.biz_dt, r.posting_id, r.account_no, r.amount, r.narrative, r.proc_ts) for r in ledger]
     assert_same_rows([row[:-1] for row in rows], [(*row, len(runs[row[:2]])) for row in kept])
     new_runs = {(row[:2], row[-1]) for row in rows}
@@ -141,7 +152,7 @@ def test_default_retention_settings_are_merged(spark, sample, lake):
         (None, *key, *v[:2], None, None, *v[2:], "inserted") for key, v in wanted.items() if key not in matched
     ]
 
-    rows = rows_of(maintenance.upsert_retention_policies(spark, sample, lake))
+    rows = rows_of(run_job("upsert_retention_policies", spark, sample, lake))
     assert_same_rows([row[1:] for row in rows], expected)
     assert len({row[0] for row in rows} - {None}) == len(rows)
     assert all(prior in (None, purge_id) for purge_id, prior, *_ in rows)
