@@ -169,7 +169,7 @@ class Publications(Journal):
         if self.append(changes).number % SNAPSHOT_INTERVAL == 0:
             begun = self._begun()
             entries, unfinished = self._from_snapshot(begun)
-            newest = entries.frame.groupBy("table_name", "key").agg(F.max(F.struct("publication", "holder")).alias("last"))
+            newest = entries.frame.groupBy("table_name", "key").agg(F.expr("max(struct(publication, holder)) AS last"))
             snapshot = self._snapshots.append(newest.select("table_name", "key", "last.*").where("holder IS NOT NULL"))
             coverage = {"count": len(begun), "last": begun[-1], "unfinished": unfinished}
             snapshot.folder.write_text(_COVERAGE, json.dumps(coverage))
@@ -181,7 +181,8 @@ class Publications(Journal):
     def everything(self) -> DataFrame:
         if self.exists():
             return self.stored().withColumnRenamed("batch_id", "publication")
-        return self.folder.spark.sql("SELECT '' AS table_name, array('') AS key, '' AS holder, '' AS publication LIMIT 0")
+        none = "SELECT '' AS table_name, array('') AS key, '' AS holder, '' AS publication LIMIT 0"
+        return self.folder.spark.sql(none)
 
     def _from_snapshot(self, begun: list[str]) -> tuple[Measured, list[str]]:
         """The last snapshot with the batches that it lacks, and those of ``begun`` that are still being written.

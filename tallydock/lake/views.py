@@ -7,7 +7,6 @@ from dataclasses import asdict, dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallydock.catalog import LINEAGE_COLUMNS, Feed
 from tallydock.lake.feed_tables import feed_schemas

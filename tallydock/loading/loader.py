@@ -207,7 +207,7 @@ class _Job:
     def _publish(self, typed: Mapping[Feed, Batch], rejects: Batch, deciding: DataFrame) -> None:
         """A deciding load that failed has no typed rows, so publishing it empties its partition.
 
-        So does publishing a superseded run. Where compaction has merged such runs with others, their rows are taken out.
+        So does publishing a superseded run. If compaction has merged such a run with others, its rows are taken out.
         """
         if self.options.verify and typed:
             _verify_counts(typed, deciding.where("outcome = 'ok'"))

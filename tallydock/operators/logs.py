@@ -38,7 +38,8 @@ def join_entries(chunks: DataFrame, keys: Sequence[str], start: str = ENTRY_STAR
         first >= 0 AS opens,
         first >= 0 AND (is_last OR past < size(lines)) AS is_whole))"""
     pieces = materialize(
-        marked.selectExpr(*kept, f"inline({cut})").where("line_count > 0"), unfinished="count_if(opens AND NOT is_whole)"
+        marked.selectExpr(*kept, f"inline({cut})").where("line_count > 0"),
+        unfinished="count_if(opens AND NOT is_whole)",
     )
     whole = pieces.frame.where("is_whole").select(*kept, "line_no", "line_count", "entry")
     if not pieces.figures["unfinished"]:
@@ -46,7 +47,8 @@ def join_entries(chunks: DataFrame, keys: Sequence[str], start: str = ENTRY_STAR
     opened_at = F.max(F.when(F.col("opens"), F.col("line_no"))).over(Window.partitionBy(*keys).orderBy("line_no"))
     borders = pieces.frame.where("NOT is_whole").withColumn("entry_no", opened_at).where("entry_no IS NOT NULL")
     stitched = borders.groupBy(*kept, "entry_no").agg(
-        F.sum("line_count").cast("int"), F.expr("array_join(sort_array(collect_list(struct(line_no, entry))).entry, ' ')")
+        F.sum("line_count").cast("int"),
+        F.expr("array_join(sort_array(collect_list(struct(line_no, entry))).entry, ' ')"),
     )
     return whole.union(stitched)
 

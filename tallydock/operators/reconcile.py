@@ -76,7 +76,7 @@ def with_figures(loads: DataFrame, staged: DataFrame, feeds: Sequence[Feed]) ->
         "rows_input": F.expr("if(outcome IS NULL, coalesce(good + bad, 0), NULL)"),
         "loaded_rows": F.expr("if(outcome IS NULL, coalesce(good, 0), NULL)"),
         "rejected_rows": F.expr("if(outcome IS NULL, coalesce(bad, 0), NULL)"),
-        "loaded_total": F.when(is_feed(totalled), F.expr("if(outcome IS NULL, if(amounts > 0, good_total, '0'), NULL)")),
+        "loaded_total": F.when(is_feed(totalled) & F.isnull("outcome"), F.expr("if(amounts > 0, good_total, '0')")),
         "outcome": F.expr("coalesce(outcome, if(amounts > 0 AND good_total IS NULL, 'overflow', NULL))"),
     }
     counted = loads.join(figures, ["feed_id", "proc_instance_id"], "left")

@@ -64,4 +64,7 @@ def replace_in_lines(lines: DataFrame, replacements: Sequence[Replacement]) -> D
 
 def _step_sql(pattern: str, text: str) -> dict[str, str]:
     regex, replacement = literal(pattern), literal(re.sub(r"[\\$]", r"\\\g<0>", text))
-    return {"line": f"regexp_replace(line, {regex}, {replacement})", "replaced": f"replaced + regexp_count(line, {regex})"}
+    return {
+        "line": f"regexp_replace(line, {regex}, {replacement})",
+        "replaced": f"replaced + regexp_count(line, {regex})",
+    }

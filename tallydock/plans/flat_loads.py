@@ -176,7 +176,8 @@ def dump_malformed_history_files(
     Their runs are logged as failed. The other files are left to the regular loads.
     """
     lake = lake or Lake(spark)
-    landing = open_landing(spark, in_force(tables, lake), is_flat() & (F.col("freq_cd") == HISTORY_FREQUENCY), selection)
+    wanted = is_flat() & (F.col("freq_cd") == HISTORY_FREQUENCY)
+    landing = open_landing(spark, in_force(tables, lake), wanted, selection)
     with RunLog(lake).attempt(FILE_LOAD_STAGES) as attempt:
         prepared = FlatFileReader().prepare(landing.file_by_file())
         malformed = prepared.loads.where("outcome = 'shape'")

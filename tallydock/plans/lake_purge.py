@@ -52,7 +52,7 @@ def plan_lake_purge(
     lake = lake or Lake(spark)
     policies = read_table(spark, in_force(tables, lake), "retention_policies")
     held = _held_rows(lake, _feeds(tables, lake, source_system), site_id).select(*_TABLE_DATE)
-    staging, curated = ((held.where(F.col("tier") == tier), retention.current_policies(policies, tier)) for tier in TIERS)
+    staging, curated = ((held.where(f"tier = '{tier}'"), retention.current_policies(policies, tier)) for tier in TIERS)
     month_ends = retention.keep_month_ends(*curated).selectExpr(*_TABLE_DATE, "decision != 'drop' AS kept")
     plan = materialize(retention.keep_generations(*staging).drop("generation").union(month_ends)).frame
     for tier in TIERS:
@@ -95,7 +95,8 @@ def _feeds(tables: Tables, lake: Lake, source_system: str | None) -> list[Feed]:
 
 
 def _held_rows(lake: Lake, feeds: list[Feed], site_id: str | None) -> DataFrame:
-    held, staging = feed_tables.held_rows(lake, feeds).withColumn("tier", F.lit("curated")), lake.table(feed_tables.STAGING)
+    held = feed_tables.held_rows(lake, feeds).withColumn("tier", F.lit("curated"))
+    staging = lake.table(feed_tables.STAGING)
     if staging.exists():
         staged = staging.read().where(is_feed(feeds)).groupBy(*FEED_SITE_DATE).count()
         held = held.union(staged.withColumn("tier", F.lit("staging")))
@@ -104,4 +105,5 @@ def _held_rows(lake: Lake, feeds: list[Feed], site_id: str | None) -> DataFrame:
 
 def _dropping(table: Table, dates: DataFrame) -> DataFrame:
     partitions = table.partitions().frame
-    return table.dropping(partitions.join(dates, [name for name in dates.columns if name in partitions.columns], "left_semi"))
+    shared = [name for name in dates.columns if name in partitions.columns]
+    return table.dropping(partitions.join(dates, shared, "left_semi"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections import defaultdict
 from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException, SparkRuntimeException
@@ -91,7 +91,8 @@ def apply_feed_hooks(
     settings = by_site.agg(F.expr(f"{newest} AS hooks")).select("feed_id", "site_id", "hooks.*")
     rules = read_replacements(read_table(spark, tables, "char_replacements"))
     landing = open_landing(spark, in_force(tables, lake), selection=selection).only(reader_for)
-    landing = landing.redefine(lambda feed: replace(feed, replacements=tuple(r for r in rules if r.feed_id == feed.feed_id)))
+    own_rules = {feed: tuple(rule for rule in rules if rule.feed_id == feed.feed_id) for feed in landing.feeds}
+    landing = landing.redefine(lambda feed: replace(feed, replacements=own_rules[feed]))
 
     prepared = _by_hook(landing, settings, "prepare_hook") or [landing.only(lambda feed: False)]
     runs = reduce(DataFrame.union, [_load_isolating_faults(part, lake, options) for part in prepared])
@@ -100,7 +101,8 @@ def apply_feed_hooks(
         for feed in part.only(lambda feed: feed.document_hook).feeds:
             documents[feed.feed_id][feed.document_hook] = _run_document_hook(part, feed, lake)
     hooked = f"{lookup('feed_id', documents, 'map<string, bigint>')}[document_hook] AS hooked_documents"
-    return runs.join(settings, ["feed_id", "site_id"]).selectExpr(*_RUN_SUMMARY, hooked, "prepare_hook", "document_hook")
+    with_hooks = runs.join(settings, ["feed_id", "site_id"])
+    return with_hooks.selectExpr(*_RUN_SUMMARY, hooked, "prepare_hook", "document_hook")
 
 
 def load_landing(landing: Landing, lake: Lake, options: LoadOptions = DEFAULT_OPTIONS) -> DataFrame:
@@ -133,7 +135,7 @@ def _by_hook(landing: Landing, settings: DataFrame, kind: str) -> list[Landing]:
         sites[setting[kind]][setting.feed_id].append(setting.site_id)
 
     def part(hook: str | None) -> Landing:
-        own = landing.only(lambda feed: feed.feed_id in sites[hook]).redefine(lambda feed: replace(feed, **{kind: hook}))
+        own = landing.only(lambda feed: feed.feed_id in sites[hook]).redefine(partial(replace, **{kind: hook}))
         return own.where(f"array_contains({lookup('feed_id', sites[hook], 'array<string>')}, site_id)")
 
     return [own for own in map(part, sites) if own.feeds]

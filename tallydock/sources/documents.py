@@ -27,7 +27,8 @@ def landed_documents(files: DataFrame) -> DataFrame:
 def landed_contents(files: DataFrame, chosen: Measured) -> DataFrame:
     """Add the ``content`` to documents, each named by its ``reference`` and the ``source_id`` of its file."""
     names = chosen.narrow(lambda rows: rows.groupBy("source_id").agg(F.collect_set("reference").alias("names")))
-    sources = files.selectExpr("file_id AS source_id", "folder", "content").join(names.broadcast_if_small(), "source_id")
+    contents = files.selectExpr("file_id AS source_id", "folder", "content")
+    sources = contents.join(names.broadcast_if_small(), "source_id")
     loose = sources.where("folder = 'documents'").selectExpr(
         "source_id", "names[0] AS reference", "coalesce(content, X'') AS content"
     )

@@ -225,7 +225,8 @@ def test_totals_are_exact_at_any_size_and_a_fault_stays_with_its_load(spark, lak
         for file_id, (name, body, declared, *_) in enumerate(cases)
     ]
     runs = load(landing_of(spark, feeds, files), FlatFileReader(), lake).runs
-    assert_same_rows(runs.select("file_id", "outcome", "loaded_total"), [(n, *case[3:]) for n, case in enumerate(cases)])
+    expected = [(file_id, *case[3:]) for file_id, case in enumerate(cases)]
+    assert_same_rows(runs.select("file_id", "outcome", "loaded_total"), expected)
 
 
 def test_a_failure_of_the_cluster_is_raised(spark, lake):

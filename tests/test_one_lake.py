@@ -38,7 +38,9 @@ def tables(spark):
     return {
         "feeds": frame(spark, "feeds", [{**feed, "ctrl_info": "HT", "load_type": "FLL", "tbl_nm": "t"}]),
         "feed_fields": catalogued_fields(spark, 2, "yyyyMMdd"),
-        "landed_files": frame(spark, "landed_files", [(*f.row()[:3], day, *f.row()[4:]) for f, day in zip(files, DAYS)]),
+        "landed_files": frame(
+            spark, "landed_files", [(*file.row()[:3], day, *file.row()[4:]) for file, day in zip(files, DAYS)]
+        ),
         "landed_lines": frame(spark, "landed_lines", [line for file in files for line in file.lines()]),
         "business_calendar": frame(spark, "business_calendar", [("S", "SG", "D", None, DAY, DAYS[1], "Y", DAYS[1:2])]),
         "field_policies": frame(spark, "field_policies", [(1, "S", "T", "holder name", "sensitive")]),

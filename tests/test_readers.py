@@ -227,19 +227,20 @@ PARAGRAPH = "<w:p><w:r><w:t>Cla</w:t></w:r><w:r><w:t>im</w:t><w:tab/><w:t>CF12</
 SHEET = {
     "xl/workbook.xml": "<w/>",
     "xl/sharedStrings.xml": "<s><si><t>a</t></si><si><t>unused</t></si></s>",
-    "xl/worksheets/2.xml": '<s><c t="s"><v>0</v></c><c t="s"><v>0</v></c><c t="e"><v>#N/A</v></c><c><v>1.50</v></c></s>',
+    "xl/worksheets/2.xml": """<s><c t="s"><v>0</v></c><c t="s"><v>0</v></c>
+        <c t="e"><v>#N/A</v></c><c><v>1.50</v></c></s>""",
 }
 
 
 @pytest.mark.parametrize(
     ("file_type", "content", "expected"),
     [
-        ("DOCX", letter(document=PARAGRAPH, comments=PARAGRAPH, endnotes=PARAGRAPH, styles=PARAGRAPH), ["Claim CF12"] * 3),
+        ("DOCX", letter(**dict.fromkeys(("document", "comments", "endnotes", "x"), PARAGRAPH)), ["Claim CF12"] * 3),
         ("DOCX", letter(document=PARAGRAPH, footer1="<w:p>"), "unreadable"),
         ("XLSX", zipped(SHEET), ["1.50", "a", "a"]),
         ("EML", MAIL, ["café", "été"]),
         ("EML", MAIL[:-20], "unreadable"),
-        ("XML", "<?xml version='1.0' encoding='GB2312'?><a b='no'>云<!--no-->&amp;<b/>x</a>".encode("gb2312"), ["x", "云&"]),
+        ("XML", "<?xml version='1.0' encoding='GBK'?><a b='no'>云<!--no-->&amp;<b/>x</a>".encode("gbk"), ["x", "云&"]),
         ("JSON", b'{"k": ["a", 1, {"k": "b"}], "k": "c"}', ["a", "b", "c"]),
         ("JSON", None, "unreadable"),
         ("DOC", "né à 云".encode("utf-16"), ["né à 云"]),
@@ -254,7 +255,7 @@ def test_a_document_is_read_in_full_or_marked(file_type, content, expected):
 
 
 def test_document_text_is_indexed(spark, lake):
-    contents = [("DOCX", letter(document=PARAGRAPH * 2), None), ("DOC", b"\xff", "Café"), ("PDF", b"%PDF-1.4 CF7", None)]
+    contents = [("DOCX", letter(document=PARAGRAPH * 2), None), ("DOC", b"\xff", "Café"), ("PDF", b"%PDF CF7", None)]
     schema = """collection string, site_id string, biz_dt date, base_name string, regex string, file_type string,
         content binary, scan_text string"""
     documents = frame(spark, schema, [("c", "SG", DAY, "d", r"CF\d+", *content) for content in contents])
