@@ -46,7 +46,11 @@ class Lexicon:
         fewer than ``min_terms`` terms in the lexicon is signed with all its terms, lest it match unrelated ones.
         """
         terms = self.terms
-        return text_function(self.spark, lambda texts: _sign(texts, terms.value, min_terms), "array<bigint>")(text)
+
+        def sign_slice(texts: pa.Array) -> pa.Array:
+            return _sign(texts, terms.value, min_terms)
+
+        return text_function(self.spark, sign_slice, "array<bigint>", streamed=False)(text)
 
 
 def fit_lexicon(docs: DataFrame, min_idf: float = 2.0, max_idf: float = 10.0) -> Lexicon:

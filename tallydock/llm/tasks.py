@@ -27,9 +27,13 @@ def whole_text(column: Column | str) -> Column:
 
 
 def text_function(
-    spark: SparkSession, apply: Callable[[pa.Array], pa.Array], result_type: str
+    spark: SparkSession, apply: Callable[[pa.Array], pa.Array], result_type: str, streamed: bool = True
 ) -> Callable[[Column | str], Column]:
-    """A column function that hands the bytes of whole texts to ``apply``, a bounded slice of rows at a time."""
+    """A column function that hands the bytes of whole texts to ``apply``, a bounded slice of rows at a time.
+
+    A ``streamed`` one returns each slice's results at once, but takes a Python worker for each column that it is
+    applied to. The others share one.
+    """
     supply_package(spark)
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -37,7 +41,10 @@ def text_function(
             for first, last in bounded_runs(flat_bytes(texts)[1], SLICE_BYTES):
                 yield apply(texts[first:last])
 
-    function = F.arrow_udf(over_slices, result_type)
+    def over_batch(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays(list(over_slices([texts])))
+
+    function = F.arrow_udf(over_slices if streamed else over_batch, result_type)
     return lambda column: function(whole_text(column).cast("binary"))
 
 
