@@ -5,10 +5,10 @@ the minimizer of these, so the array falls apart into one small array per minimi
 
 1. Texts are cut into overlapping *segments*, runs of suffixes with one minimizer. Most minimizers occur once in
    the corpus, and their segments go no further.
-2. Equal segments are aggregated. All but the first are repeats from end to end.
-3. A minimizer that still has too many suffixes is *crowded*. Its segments are cut again by longer grams, at last
-   by whole windows, where step 2 leaves one each.
-4. The suffixes of each minimizer are sorted, and a longest-previous-factor array tells which have an earlier match.
+2. The segments of a minimizer meet in one task. Of equal ones, all but the first are repeats from end to end. The
+   suffixes of the others are sorted, and a longest-previous-factor array tells which have an earlier match.
+3. A minimizer with too many suffixes for that is *crowded*. Its equal segments are aggregated before the shuffle. If
+   it is still crowded, the others are cut again by longer grams, at last by whole windows, which leaves one each.
 
 Hashes only decide where bytes go. Whatever is removed has been compared byte by byte.
 """
@@ -28,13 +28,13 @@ from tallydock.llm.identity import DOCUMENT_KEY, document_key, keyed_rows, with_
 from tallydock.llm.minimizers import cut_segments
 from tallydock.llm.suffix_array import longest_previous_factors, suffix_array
 from tallydock.operators.joins import join_lookup
-from tallydock.runtime.scratch import materialize
+from tallydock.runtime.scratch import Measured, materialize
 
 # The suffixes of one array, each cut to the length of a repeat, take at most this much memory.
 ARRAY_BYTES = 48 * 1024 * 1024
 GROUP_BYTES = 1024 * 1024
 
-_SHORTEST_GRAM = 32
+_SHORTEST_GRAM = 16
 _SHARED_ARRAY_SUFFIXES = 8192
 _SPANS = f"doc {DOCUMENT_KEY}, start bigint, end bigint"
 
@@ -82,26 +82,38 @@ def _with_removed(docs: DataFrame, length: int, keep_first: bool) -> DataFrame:
 def _repeated_spans(docs: DataFrame, length: int, keep_first: bool) -> DataFrame:
     pieces = docs.select(document_key().alias("doc"), F.lit(0).cast("bigint").alias("start"), _bytes("text"))
     spans, to_sort, size = [], [], 0
-    for gram in sorted({min(_SHORTEST_GRAM, (length + 1) // 2), length - length // 12, length}):
-        segments = materialize(_recurring_segments(pieces, length, gram)).frame
+    for gram in sorted({min(max(_SHORTEST_GRAM, length // 6), (length + 1) // 2), length - length // 12, length}):
+        segments = materialize(_recurring_segments(pieces, length, gram), size="sum(end - start)")
+        size += segments.figures["size"] or 0
+        calm, crowded = _split_off_crowded(segments, length)
+        to_sort.append(calm)
+        if crowded is None:
+            break
+
         first = F.min(F.struct("doc", "start", "end")).alias("first")
-        equal = segments.groupBy("key", "periodic", "text").agg(first, F.count("*").alias("copies"))
-        firsts = materialize(equal.select("first.*", "key", "periodic", "text", "copies"), size="sum(end - start)")
+        equal = crowded.groupBy("key", "periodic", "text").agg(first, F.count("*").alias("copies"))
+        firsts = materialize(equal.select("first.*", "key", "periodic", "text", "copies"))
         spared = firsts.frame if keep_first else firsts.frame.where("copies = 1")
-        spans.append(segments.select("doc", "start", "end").join(spared, ["doc", "start"], "left_anti"))
-
-        suffixes = F.sum(F.col("end") - F.col("start") - length + 1)
-        too_many = ((suffixes * length > ARRAY_BYTES) & (F.count("*") > 1) & F.lit(gram < length)).alias("crowded")
-        crowded = materialize(firsts.frame.groupBy("key").agg(too_many).where("crowded").select("key"))
-        to_sort.append(join_lookup(firsts.frame, crowded, ["key"], "left_anti"))
-        size += firsts.figures["size"] or 0
-        if not crowded.rows:
+        spans.append(crowded.select("doc", "start", "end").join(spared, ["doc", "start"], "left_anti"))
+        calm, crowded = _split_off_crowded(firsts, length) if gram < length else (firsts.frame, None)
+        to_sort.append(calm.drop("copies"))
+        if crowded is None:
             break
-        pieces = join_lookup(firsts.frame, crowded, ["key"], "left_semi").select("doc", "start", "text")
+        pieces = crowded.select("doc", "start", "text")
 
-    groups = reduce(DataFrame.union, to_sort).withColumn("group", F.pmod("key", F.lit(size // GROUP_BYTES + 1)))
+    groups = reduce(DataFrame.unionByName, to_sort).withColumn("group", F.pmod("key", F.lit(size // GROUP_BYTES + 1)))
     matched = groups.groupBy("group").applyInArrow(lambda group: _match(group, length, keep_first), _SPANS)
-    return reduce(DataFrame.union, spans, matched)
+    return reduce(DataFrame.union, spans, materialize(matched).frame)
+
+
+def _split_off_crowded(segments: Measured, length: int) -> tuple[DataFrame, DataFrame | None]:
+    """The segments of the keys whose suffixes fit into one array, and those of the others if there are any."""
+    suffixes = F.sum(F.col("end") - F.col("start") - length + 1)
+    too_many = ((suffixes * length > ARRAY_BYTES) & (F.count("*") > 1)).alias("crowded")
+    keys = materialize(segments.frame.groupBy("key").agg(too_many).where("crowded").select("key"))
+    if not keys.rows:
+        return segments.frame, None
+    return tuple(join_lookup(segments.frame, keys, ["key"], how) for how in ("left_anti", "left_semi"))
 
 
 def _recurring_segments(pieces: DataFrame, length: int, gram: int) -> DataFrame:
@@ -125,21 +137,37 @@ def _recurring_segments(pieces: DataFrame, length: int, gram: int) -> DataFrame:
 
 
 def _match(group: pa.Table, length: int, keep_first: bool) -> pa.Table:
-    """The repeats among some distinct segments. Keys with few suffixes share a suffix array."""
-    _, places, counts = np.unique(group["key"].to_numpy(), return_inverse=True, return_counts=True)
-    segments = group.filter((counts[places] > 1) | group["periodic"].to_numpy()).sort_by("key")
+    """The repeats among all segments of some keys. Keys with few suffixes share a suffix array."""
+    distinct, copies = _split_off_copies(group, keep_first)
+    _, places, counts = np.unique(distinct["key"].to_numpy(), return_inverse=True, return_counts=True)
+    segments = distinct.filter((counts[places] > 1) | distinct["periodic"].to_numpy()).sort_by("key")
     by_key = np.append(np.flatnonzero(changes(segments["key"].to_numpy())), len(segments))
     suffixes = offsets_of(segments["end"].to_numpy() - segments["start"].to_numpy() - length + 1)
     found = [
         _match_in_array(segments[by_key[first] : by_key[last]], length, keep_first)
         for first, last in bounded_runs(suffixes[by_key], _SHARED_ARRAY_SUFFIXES)
     ]
-    return pa.concat_tables(found or [group.select(["doc", "start", "end"])[:0]])
+    return pa.concat_tables([copies.select(["doc", "start", "end"]), *found])
 
 
-def _match_in_array(segments: pa.Table, length: int, keep_first: bool) -> pa.Table:
+def _split_off_copies(segments: pa.Table, keep_first: bool) -> tuple[pa.Table, pa.Table]:
+    """The first of each set of equal segments, and those that are repeats because they have an equal."""
+    places = _corpus_order(segments)
+    order = np.argsort(places)
+    kinds = segments["text"].combine_chunks().dictionary_encode().indices.to_numpy()
+    _, firsts, counts = np.unique(kinds[order], return_index=True, return_counts=True)
+    is_copy = places > places[order[firsts]][kinds] if keep_first else counts[kinds] > 1
+    return segments.take(order[firsts]), segments.filter(is_copy)
+
+
+def _corpus_order(segments: pa.Table) -> np.ndarray:
+    """Numbers that grow with the segments' places in the corpus."""
     rank, tie = (part.to_numpy() for part in segments["doc"].flatten())
-    segments = segments.take(np.lexsort((segments["start"].to_numpy(), tie, rank)))
+    return np.unique(np.column_stack([rank, tie, segments["start"].to_numpy()]), axis=0, return_inverse=True)[1]
+
+
+def _match_in_array(segments: pa.Table, length: int, keep_first: bool) -> pa.Table:
+    segments = segments.take(np.argsort(_corpus_order(segments)))
     data, offsets = flat_bytes(segments["text"])
     counts = np.diff(offsets) - length + 1
     starts = ranges(offsets[:-1], counts)
