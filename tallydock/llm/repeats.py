@@ -7,7 +7,7 @@ the minimizer of these, so the array falls apart into one small array per minimi
    the corpus, and their segments go no further.
 2. The segments of a minimizer meet in one task. Of equal ones, all but the first are repeats from end to end. The
    suffixes of the others are sorted, and a longest-previous-factor array tells which have an earlier match.
-3. A minimizer with too many suffixes for that is *crowded*. Its equal segments are aggregated before the shuffle. If
+3. A minimizer with many segments is *crowded*. Its equal segments are aggregated before the shuffle. If
    it is still crowded, the others are cut again by longer grams, at last by whole windows, which leaves one each.
 
 Hashes only decide where bytes go. Whatever is removed has been compared byte by byte.
@@ -34,6 +34,8 @@ from tallydock.runtime.scratch import Measured, materialize
 ARRAY_BYTES = 48 * 1024 * 1024
 GROUP_BYTES = 1024 * 1024
 
+# A key with more than a few segments has its equal ones aggregated, and may then keep this many.
+_FEW_SEGMENTS, _MOST_SEGMENTS = 64, 1024
 _SHORTEST_GRAM = 16
 _SHARED_ARRAY_SUFFIXES = 8192
 _SPANS = f"doc {DOCUMENT_KEY}, start bigint, end bigint"
@@ -85,7 +87,7 @@ def _repeated_spans(docs: DataFrame, length: int, keep_first: bool) -> DataFrame
     for gram in sorted({min(max(_SHORTEST_GRAM, length // 6), (length + 1) // 2), length - length // 12, length}):
         segments = materialize(_recurring_segments(pieces, length, gram), size="sum(end - start)")
         size += segments.figures["size"] or 0
-        calm, crowded = _split_off_crowded(segments, length)
+        calm, crowded = _split_off_crowded(segments, length, _FEW_SEGMENTS)
         to_sort.append(calm)
         if crowded is None:
             break
@@ -95,7 +97,7 @@ def _repeated_spans(docs: DataFrame, length: int, keep_first: bool) -> DataFrame
         firsts = materialize(equal.select("first.*", "key", "periodic", "text", "copies"))
         spared = firsts.frame if keep_first else firsts.frame.where("copies = 1")
         spans.append(crowded.select("doc", "start", "end").join(spared, ["doc", "start"], "left_anti"))
-        calm, crowded = _split_off_crowded(firsts, length) if gram < length else (firsts.frame, None)
+        calm, crowded = _split_off_crowded(firsts, length, _MOST_SEGMENTS) if gram < length else (firsts.frame, None)
         to_sort.append(calm.drop("copies"))
         if crowded is None:
             break
@@ -106,10 +108,10 @@ def _repeated_spans(docs: DataFrame, length: int, keep_first: bool) -> DataFrame
     return reduce(DataFrame.union, spans, materialize(matched).frame)
 
 
-def _split_off_crowded(segments: Measured, length: int) -> tuple[DataFrame, DataFrame | None]:
-    """The segments of the keys whose suffixes fit into one array, and those of the others if there are any."""
+def _split_off_crowded(segments: Measured, length: int, most: int) -> tuple[DataFrame, DataFrame | None]:
+    """The segments of keys that have at ``most`` so many and fit into one array, and the others if there are any."""
     suffixes = F.sum(F.col("end") - F.col("start") - length + 1)
-    too_many = ((suffixes * length > ARRAY_BYTES) & (F.count("*") > 1)).alias("crowded")
+    too_many = ((suffixes * length > ARRAY_BYTES) & (F.count("*") > 1) | (F.count("*") > most)).alias("crowded")
     keys = materialize(segments.frame.groupBy("key").agg(too_many).where("crowded").select("key"))
     if not keys.rows:
         return segments.frame, None
