@@ -45,7 +45,7 @@ class Mixture:
 
     def usage(self) -> DataFrame:
         """Every row's ``size``, its source's ``source_size`` and ``target``, and the words ``taken`` from it."""
-        taken = self.pieces.groupBy("number", "offset", "size").agg(F.sum(F.col("past") - F.col("first")).alias("taken"))
+        taken = self.pieces.groupBy("number", "offset", "size").agg(F.expr("sum(past - first) AS taken"))
         rows = self.placed.join(taken, ["number", "offset", "size"], "left")
         return rows.selectExpr("doc_id", "size", "source_size", "target", "coalesce(taken, 0) AS taken", "source")
 
@@ -109,7 +109,8 @@ def mix_sources(
 
     names, sizes = _source_sizes(sized.frame)
     shares = [weights.get(name, 0) for name in names] if isinstance(weights, Mapping) else cycle(weights)
-    targets = capped_targets(sizes, list(islice(shares, len(names))), sum(sizes) if total is None else total, max_epochs)
+    total = sum(sizes) if total is None else total
+    targets = capped_targets(sizes, list(islice(shares, len(names))), total, max_epochs)
     columns = [names, range(len(names)), sizes, [float(target) for target in targets]]
     types = {"name": pa.string(), "number": pa.int64(), "source_size": pa.int64(), "target": pa.float64()}
     sources = spark.createDataFrame(pa.table(columns, schema=pa.schema(types)))
@@ -124,7 +125,9 @@ def mix_sources(
 
     touched = f"explode(sequence(offset div {block_length}, (offset + size - 1) div {block_length})) AS block"
     packed = placed.where("size > 0").selectExpr("doc", "number", "offset", "size", touched)
-    filled = spark.range(schedule.n_shards).mapInArrow(draw_slots, SLOTS).join(packed, ["number", "block"])
+    # Spark would take the slots for as few as the shards, and broadcast them.
+    slots = spark.range(schedule.n_shards).mapInArrow(draw_slots, SLOTS).hint("shuffle_merge")
+    filled = slots.join(packed, ["number", "block"])
     begin = F.col("block") * block_length - F.col("offset")
     ends = {"first": F.greatest(begin, F.lit(0)), "past": F.least(begin + F.col("length"), "size")}
     return Mixture(docs, placed, filled.withColumns(ends).where("past > first").drop("block", "length"))
@@ -146,9 +149,10 @@ def _lay_end_to_end(rows: Measured, seed: int) -> DataFrame:
     lot = F.xxhash64("doc", F.lit(seed))
     bucketed = rows.frame.withColumn("bucket", F.shiftright(lot, 64 - bits))
     totals = bucketed.groupBy("number", "bucket").agg(F.sum("size").alias("size"))
-    bases = totals.select("number", "bucket", _size_before(Window.partitionBy("number").orderBy("bucket")).alias("base"))
+    across = _size_before(Window.partitionBy("number").orderBy("bucket"))
     within = _size_before(Window.partitionBy("number", "bucket").orderBy(lot, "doc"))
-    return bucketed.join(bases, ["number", "bucket"]).withColumn("offset", F.col("base") + within).drop("bucket", "base")
+    based = bucketed.join(totals.select("number", "bucket", across.alias("base")), ["number", "bucket"])
+    return based.withColumn("offset", F.col("base") + within).drop("bucket", "base")
 
 
 def _size_before(window) -> Column:
