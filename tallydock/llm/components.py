@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallydock.operators.joins import join_lookup
+from tallydock.llm.lookups import join_lookup
 from tallydock.runtime.scratch import Measured, materialize
 
 

@@ -20,17 +20,17 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.llm.arrays import sums
 from tallydock.llm.components import connected_components
 from tallydock.llm.frequencies import Frequency, map_with_frequencies
 from tallydock.llm.identity import DOCUMENT_KEY, document_key, keyed_rows
+from tallydock.llm.lookups import join_lookup
 from tallydock.llm.shingles import shingle_sets
 from tallydock.llm.signature_tree import SignatureTree
 from tallydock.llm.tasks import whole_text
-from tallydock.operators.joins import join_lookup
 from tallydock.runtime.scratch import Measured, materialize
 
 # A node weighs its shingles plus a constant, so a tile is bounded in both its sets and their sizes.
@@ -135,7 +135,8 @@ class _Join:
 
     def _relabel(self, sets: DataFrame, labelled: DataFrame, seats: Measured) -> DataFrame:
         roots = connected_components(self.in_tiles(sets, seats)).select(F.col("node").alias("label"), "root")
-        return join_lookup(labelled, roots, ["label"], "left").withColumn("label", F.coalesce("root", "label")).drop("root")
+        rooted = join_lookup(labelled, roots, ["label"], "left")
+        return rooted.withColumn("label", F.coalesce("root", "label")).drop("root")
 
     def _shingles(self, chunk: pa.Table) -> np.ndarray:
         return shingle_sets(chunk["text"], self.words)[0]
