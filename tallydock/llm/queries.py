@@ -91,7 +91,8 @@ def near_duplicates(spark: SparkSession, tables: Tables) -> DataFrame:
 def quality_scores(spark: SparkSession, tables: Tables) -> DataFrame:
     """Score every document's quality, and mark those whose labels were held out of the fit."""
     docs = read_table(spark, tables, "documents")
-    scored = docs.select("doc_id", _held_out().alias("held_out"), quality_model(docs, tables).score("text").alias("score"))
+    score = quality_model(docs, tables).score("text")
+    scored = docs.select("doc_id", _held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
 
 

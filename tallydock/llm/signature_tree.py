@@ -86,7 +86,8 @@ class SignatureTree:
             left, right = np.add.outer(left * FAN_OUT, left_child), np.add.outer(right * FAN_OUT, right_child)
             exists = (left <= right) & (right < len(self._levels[height - 1].bitmaps))
             left, right = left[exists], right[exists]
-            pending += [(height - 1, left[at : at + batch], right[at : at + batch]) for at in range(0, len(left), batch)]
+            for first in range(0, len(left), batch):
+                pending.append((height - 1, left[first : first + batch], right[first : first + batch]))
 
 
 def _by_parent(merge: np.ufunc, values: np.ndarray, children: int = FAN_OUT) -> np.ndarray:

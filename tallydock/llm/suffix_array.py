@@ -42,7 +42,8 @@ def _match_with_previous_smaller(positions: np.ndarray, common: np.ndarray, at_l
     """Pointer jumping: a suffix that points at a greater position takes over that one's pointer."""
     pointers, matches, searching = np.arange(len(positions)) - 1, common.copy(), np.arange(len(positions))
     while len(searching):
-        searching = searching[(matches[searching] >= at_least) & (positions[pointers[searching]] > positions[searching])]
+        at_greater = positions[pointers[searching]] > positions[searching]
+        searching = searching[at_greater & (matches[searching] >= at_least)]
         via = pointers[searching]
         matches[searching], pointers[searching] = np.minimum(matches[searching], matches[via]), pointers[via]
     return np.where(matches >= at_least, matches, 0)

@@ -69,7 +69,8 @@ class ShardWriter:
     def _write_batch(self, tokens: int) -> None:
         length = self._layout.sequence_length
         ids, attended, starts = (
-            np.pad(values[:tokens], (0, -tokens % length)) for values in (self._ids, np.ones(tokens, bool), self._starts)
+            np.pad(values[:tokens], (0, -tokens % length))
+            for values in (self._ids, np.ones(tokens, bool), self._starts)
         )
         begun = np.searchsorted(np.flatnonzero(starts), np.arange(0, len(ids) + 1, length))
         flat = (pa.array(ids, self._layout.id_type), pa.array(attended), pa.array(starts))

@@ -34,7 +34,8 @@ def test_first_signatures_are_equal_exactly_where_the_terms_in_the_band_are(spar
 def test_likeness_falls_with_the_share_of_edited_words_at_every_length(spark):
     texts = [prose(size, seed) for seed, size in enumerate([40, 200, 3000] * 8)]
     lexicon = fit_lexicon(documents(spark, enumerate(texts)), 0, 10)
-    pairs = [(share, text, edited(text, int(share * len(text.split())), 7)) for text in texts for share in (0, 0.1, 0.5, 1)]
+    shares = (0, 0.1, 0.5, 1)
+    pairs = [(share, text, edited(text, int(share * len(text.split())), 7)) for text in texts for share in shares]
     frame = spark.createDataFrame([(float(share), *pair) for share, *pair in pairs], "share double, a string, b string")
     signed = frame.coalesce(1).select("share", *(lexicon.signatures(name).alias(name) for name in "ab"))
     rows = signed.select("share", likeness("a", "b")).collect()
@@ -45,7 +46,7 @@ def test_likeness_falls_with_the_share_of_edited_words_at_every_length(spark):
 def test_awkward_rows_get_fingerprints_even_from_an_empty_lexicon(spark):
     docs = with_clashing_columns(documents(spark, awkward_rows()))
     for lexicon in (fit_lexicon(docs), fit_lexicon(documents(spark, []))):
-        rows = docs.select("text", lexicon.signatures("text").alias("signed")).select("text", as_hex("signed")).collect()
+        rows = docs.withColumn("signed", lexicon.signatures("text")).select("text", as_hex("signed")).collect()
         by_text = dict(rows)
         assert len(rows) == len(awkward_rows()) and len(set(rows)) == len(by_text)
         assert by_text[None] == by_text[""] == "-".join("0" * SUBSETS) != by_text["another"]

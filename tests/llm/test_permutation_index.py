@@ -17,7 +17,8 @@ def search(spark, rows):
 def recall(rows, found):
     usable = sorted(row for row in rows if row[1] and None not in row[1] and any(row[1]) and np.isfinite(row[1]).all())
     ids, vectors = np.array([row[0] for row in usable]), np.array([row[1] for row in usable])
-    scores = {query: dict(zip(ids, (vectors * vector).sum(axis=1))) for query, vector in zip(ids, vectors) if query % 20 == 0}
+    asking = {query: vector for query, vector in zip(ids, vectors) if query % 20 == 0}
+    scores = {query: dict(zip(ids, (vectors * vector).sum(axis=1))) for query, vector in asking.items()}
     best = {
         (query, other)
         for query, own in scores.items()

@@ -24,7 +24,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
 
     *filtered, tokens = run_stages(spark, docs, {"labels": labels})
     assert all(result.dtypes == docs.dtypes for result in filtered)
-    good, distinct, cut, mixed = (sorted(map(tuple, df.select("doc_id", "text", "source").collect())) for df in filtered)
+    good, distinct, cut, mixed = (sorted(result.select("doc_id", "text", "source").collect()) for result in filtered)
     assert good == clean + copies + quoting
     assert distinct == clean + quoting
     assert cut == [*clean, quoting[0], (163, f"{prose(60, 163)}163", "a")]
@@ -34,7 +34,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
 
 
 def test_awkward_rows_pass_through_beside_the_sample(spark, sample):
-    docs = read_table(spark, sample, "documents").unionByName(documents(spark, awkward_rows()), allowMissingColumns=True)
+    awkward = documents(spark, awkward_rows())
+    docs = read_table(spark, sample, "documents").unionByName(awkward, allowMissingColumns=True)
     rows = corpus_pipeline.run(spark, {"documents": docs, "labels": read_table(spark, sample, "labels")}).collect()
     assert rows and all(row.round_trip and row.n_tokens == len(row.token_ids) > 0 for row in rows)
 

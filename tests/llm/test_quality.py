@@ -36,8 +36,10 @@ def test_the_temperature_undoes_overconfidence():
 def test_awkward_rows_and_labels_are_scored(spark):
     good, junk = [prose(40, seed) for seed in range(30)], [f"{prose(1, seed)}!!! " * 40 for seed in range(30)]
     docs = with_clashing_columns(documents(spark, [*enumerate(good + junk, 100), *awkward_rows()]))
-    marks = [(doc_id, int(doc_id < 130)) for doc_id in range(101, 159)] + [(101, 1), (1, None), (2, 7), (None, 0), (999, 0)]
-    model = fit_quality(docs, with_clashing_columns(spark.createDataFrame(marks, "doc_id bigint, quality int")), max_rows=40)
+    marks = [(doc_id, int(doc_id < 130)) for doc_id in range(101, 159)]
+    marks += [(101, 1), (1, None), (2, 7), (None, 0), (999, 0)]
+    labels = with_clashing_columns(spark.createDataFrame(marks, "doc_id bigint, quality int"))
+    model = fit_quality(docs, labels, max_rows=40)
     rows = docs.select("text", model.score("text")).collect()
     scores = dict(rows)
     assert len(rows) == 60 + len(awkward_rows()) and all(0 <= score <= 1 for _, score in rows)

@@ -82,8 +82,9 @@ def test_repeats_agree_with_brute_force_when_keys_are_crowded(spark, monkeypatch
 
 def test_later_copies_are_cut_between_characters(spark, as_if_huge):
     passage = "the same twenty bytes"
-    untouched = [(1, f"é{passage}é"), (4, None), (5, " "), (6, "a row that is there twice"), (6, "a row that is there twice")]
-    docs = with_clashing_columns(documents(spark, [*untouched, (2, f"©{passage}è"), (3, passage), (None, f"{passage}!")]))
+    untouched = [(1, f"é{passage}é"), (4, None), (5, " "), *[(6, "a row that is there twice")] * 2]
+    later = [(2, f"©{passage}è"), (3, passage), (None, f"{passage}!")]
+    docs = with_clashing_columns(documents(spark, untouched + later))
     cleaned = drop_repeats(docs, 20)
     assert cleaned.dtypes == docs.dtypes
     expected = [(doc_id, text, text and len(text)) for doc_id, text in [*untouched, (2, "è"), (None, "!")]]

@@ -39,4 +39,5 @@ def test_no_rows(spark, tmp_path):
 
 def test_the_sample_corpus_is_counted_as_by_the_library(spark, sample):
     counts = expected_counts(sample_rows(sample, "documents", "doc_id", "text"))
-    assert unordered(queries.token_counts(spark, sample).collect()) == unordered((*row, row[2] > 4096) for row in counts)
+    expected = [(*row, row[2] > 4096) for row in counts]
+    assert unordered(queries.token_counts(spark, sample).collect()) == unordered(expected)

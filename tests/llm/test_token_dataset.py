@@ -29,7 +29,8 @@ def test_awkward_rows_come_back_in_order_of_id(spark, tmp_path):
 
 def test_any_sequence_of_any_file_is_read_without_a_copy(spark, tmp_path):
     texts = [f"{prose(5, seed)} " * 40_000 for seed in range(3)]
-    dataset = write_tokens(documents(spark, enumerate(texts)), str(tmp_path / "set"), PATH, 2, batch_rows=7, file_tokens=1)
+    docs = documents(spark, enumerate(texts))
+    dataset = write_tokens(docs, str(tmp_path / "set"), PATH, 2, batch_rows=7, file_tokens=1)
     files = dataset.manifest().orderBy("first_token").collect()
     assert len(files) > 1
 
