@@ -1,3 +1,3 @@
 """Tallydock: load data feeds into a lake, reconcile them and publish them, on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

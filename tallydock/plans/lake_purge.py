@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from tallydock.columns import FEED_SITE_DATE, SITE_DATE
 from tallydock.lake import feed_tables
 from tallydock.lake.runs import current_time
 from tallydock.lake.state import in_force
-from tallydock.lake.store import Lake, Table
+from tallydock.lake.store import Journal, Lake, Table
 from tallydock.operators import retention
 from tallydock.runtime.scratch import materialize
 from tallydock.sources.landing import Selection
@@ -32,10 +34,8 @@ def purge_lake(
 
     One row per feed, tier, site and date that held rows: whether it is ``kept``, and its rows before and after.
     """
-    lake = lake or Lake(spark)
-    plan = plan_lake_purge(spark, tables, lake, site_id, source_system)
-    counts = apply_lake_purge(spark, tables, lake, site_id, source_system)
-    return plan.join(counts, [*_TABLE_DATE]).select(*_TABLE_DATE, "kept", "rows_before", "rows_after")
+    purge = _Purge.of(tables, lake or Lake(spark), site_id, source_system)
+    return purge.plan().join(purge.apply(), [*_TABLE_DATE]).select(*_TABLE_DATE, "kept", "rows_before", "rows_after")
 
 
 def plan_lake_purge(
@@ -49,15 +49,7 @@ def plan_lake_purge(
 
     The others are written to the journals ``staging_purge`` and ``curated_purge``.
     """
-    lake = lake or Lake(spark)
-    policies = read_table(spark, in_force(tables, lake), "retention_policies")
-    held = _held_rows(lake, _feeds(tables, lake, source_system), site_id).select(*_TABLE_DATE)
-    staging, curated = ((held.where(f"tier = '{tier}'"), retention.current_policies(policies, tier)) for tier in TIERS)
-    month_ends = retention.keep_month_ends(*curated).selectExpr(*_TABLE_DATE, "decision != 'drop' AS kept")
-    plan = materialize(retention.keep_generations(*staging).drop("generation").union(month_ends)).frame
-    for tier in TIERS:
-        lake.journal(f"{tier}_purge").append(plan.where(f"tier = '{tier}' AND NOT kept").select(*FEED_SITE_DATE))
-    return plan
+    return _Purge.of(tables, lake or Lake(spark), site_id, source_system).plan()
 
 
 def apply_lake_purge(
@@ -72,26 +64,54 @@ def apply_lake_purge(
     No data file is rewritten, and applying a plan again changes nothing. Returns the rows of every feed, tier, site
     and date before and after, and adds them to the journal ``purges``.
     """
-    lake = lake or Lake(spark)
-    feeds, staging = _feeds(tables, lake, source_system), lake.table(feed_tables.STAGING)
-    before, changes = _held_rows(lake, feeds, site_id), []
-    targets = [("staging", staging, feeds), *(("curated", lake.table(feed.table), [feed]) for feed in feeds)]
-    plans = {tier: plan.latest().rows for tier in TIERS if (plan := lake.journal(f"{tier}_purge")).exists()}
-    for tier, table, owners in targets:
-        if tier in plans and table.exists():
-            changes.append(_dropping(table, Selection(site_id=site_id).apply(plans[tier]).where(is_feed(owners))))
-    if changes:
-        lake.publish(*changes)
-
-    after = _held_rows(lake, feeds, site_id).withColumnRenamed("row_count", "rows_after")
-    both = before.withColumnRenamed("row_count", "rows_before").join(after, [*_TABLE_DATE], "left")
-    return lake.journal("purges").append(both.fillna(0, ["rows_after"]).withColumn("purged_at", current_time())).rows
-
-
-def _feeds(tables: Tables, lake: Lake, source_system: str | None) -> list[Feed]:
-    feeds, fields = (read_table(lake.spark, in_force(tables, lake), name) for name in ("feeds", "feed_fields"))
-    registered = read_feeds(feeds.where(is_registered()), fields)
-    return [feed for feed in registered if source_system in (None, feed.source_system)]
+    return _Purge.of(tables, lake or Lake(spark), site_id, source_system).apply()
+
+
+@dataclass(frozen=True)
+class _Purge:
+    """The part of a lake that is purged, with the rows that it ``held`` at the start."""
+
+    lake: Lake
+    tables: Tables
+    feeds: list[Feed]
+    site_id: str | None
+    held: DataFrame
+
+    @classmethod
+    def of(cls, tables: Tables, lake: Lake, site_id: str | None, source_system: str | None) -> _Purge:
+        tables = in_force(tables, lake)
+        listed, fields = (read_table(lake.spark, tables, name) for name in ("feeds", "feed_fields"))
+        registered = read_feeds(listed.where(is_registered()), fields)
+        feeds = [feed for feed in registered if source_system in (None, feed.source_system)]
+        return cls(lake, tables, feeds, site_id, _held_rows(lake, feeds, site_id))
+
+    def plan(self) -> DataFrame:
+        policies, dates = read_table(self.lake.spark, self.tables, "retention_policies"), self.held.select(*_TABLE_DATE)
+        staging, curated = ((dates.where(f"tier = '{t}'"), retention.current_policies(policies, t)) for t in TIERS)
+        month_ends = retention.keep_month_ends(*curated).selectExpr(*_TABLE_DATE, "decision != 'drop' AS kept")
+        plan = materialize(retention.keep_generations(*staging).drop("generation").union(month_ends)).frame
+        for tier in TIERS:
+            self._journal(tier).append(plan.where(f"tier = '{tier}' AND NOT kept").select(*FEED_SITE_DATE))
+        return plan
+
+    def apply(self) -> DataFrame:
+        plans = {tier: self._journal(tier).latest().rows for tier in TIERS if self._journal(tier).exists()}
+        typed = [("curated", feed.table, [feed]) for feed in self.feeds]
+        changes = [
+            _dropping(table, Selection(site_id=self.site_id).apply(plans[tier]).where(is_feed(owners)))
+            for tier, name, owners in [("staging", feed_tables.STAGING, self.feeds), *typed]
+            if tier in plans and (table := self.lake.table(name)).exists()
+        ]
+        if changes:
+            self.lake.publish(*changes)
+
+        after = _held_rows(self.lake, self.feeds, self.site_id).withColumnRenamed("row_count", "rows_after")
+        both = self.held.withColumnRenamed("row_count", "rows_before").join(after, [*_TABLE_DATE], "left")
+        record = both.fillna(0, ["rows_after"]).withColumn("purged_at", current_time())
+        return self.lake.journal("purges").append(record).rows
+
+    def _journal(self, tier: str) -> Journal:
+        return self.lake.journal(f"{tier}_purge")
 
 
 def _held_rows(lake: Lake, feeds: list[Feed], site_id: str | None) -> DataFrame:
