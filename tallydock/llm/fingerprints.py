@@ -79,7 +79,8 @@ def as_hex(signatures: Column | str) -> Column:
 def likeness(first: Column | str, second: Column | str) -> Column:
     """The share of equal signatures among the sparsest subsets in which either text has a term, from 0 to 1.
 
-    Those hold a term or two each, so this is near the Jaccard similarity of the terms. Texts without terms are alike.
+    Those hold about two terms each, so this is roughly the square of the terms' Jaccard similarity. Texts without
+    terms are alike.
     """
     equal = F.zip_with(first, second, lambda one, other: F.when((one != 0) | (other != 0), one == other))
     compared = F.slice(F.reverse(F.array_compact(equal)), 1, _SUBSETS_COMPARED)

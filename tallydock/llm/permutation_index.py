@@ -72,8 +72,10 @@ class PermutationIndex:
         return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def build_index(embeddings: DataFrame, n_pivots: int = 1024, depth: int = 128) -> PermutationIndex:
-    """Index every row of ``vec_id`` and ``embedding``. Only the pivots are a sample: ``n_pivots`` rows, by a hash.
+def build_index(
+    embeddings: DataFrame, n_pivots: int = 1024, depth: int = 128, sample_rows: int = 4096
+) -> PermutationIndex:
+    """Index every row of ``vec_id`` and ``embedding``. Only the pivots come from a sample, of ``sample_rows``.
 
     Rows take no part if the id is null, or the vector is null, zero, has a null or non-finite component, or has another
     length than most pivots. Repeated rows are all indexed. Other columns are ignored.
@@ -82,9 +84,9 @@ def build_index(embeddings: DataFrame, n_pivots: int = 1024, depth: int = 128) -
         raise ValueError("an index has 1 to 65,536 pivots, and a depth of 1 to 255")
     supply_package(embeddings.sparkSession)
     usable = _usable(embeddings)
-    sample = [row.embedding for row in usable.orderBy(F.xxhash64("vec_id"), "embedding").limit(n_pivots).collect()]
+    sample = [row.embedding for row in usable.orderBy(F.xxhash64("vec_id"), "embedding").limit(sample_rows).collect()]
     length = Counter(map(len, sample)).most_common(1)[0][0] if sample else 1
-    pivots = np.unique(_unit(np.array([row for row in sample if len(row) == length]).reshape(-1, length)), axis=0)
+    pivots = _far_apart(_unit(np.array([row for row in sample if len(row) == length]).reshape(-1, length)), n_pivots)
     shared, depth = embeddings.sparkSession.sparkContext.broadcast(pivots), min(depth, len(pivots))
     return PermutationIndex(shared, depth, _permutations(usable, shared, depth))
 
@@ -100,6 +102,7 @@ class _Shard:
         self._files = np.zeros((n_pivots, len(rows)), np.uint8)
         self._files[nearest, np.arange(len(rows))[:, None]] = self._weights
         self._norms = np.linalg.norm(self._vectors, axis=1)
+        self._distinct = np.unique(self._vectors, axis=0, return_index=True)[1]
         self._mean_direction = _unit(self._vectors).mean(axis=0)
 
     def nearest(self, query_id: int, vector: np.ndarray, pivots: np.ndarray, k: int, reranked: int) -> tuple:
@@ -108,13 +111,24 @@ class _Shard:
         # A footrule of 0 stands for a cosine of 1, and the mean footrule for the mean cosine.
         mean_cosine = _unit(vector[None])[0] @ self._mean_direction
         estimates = (1 - (1 - mean_cosine) / max(footrule.mean(), 1) * footrule) * self._norms
-        cut = max(len(estimates) - reranked, 0)
-        chosen = np.flatnonzero((estimates >= np.partition(estimates, cut)[cut]) & (self._ids != query_id))
+        # Equal vectors count once, or a crowd of them would leave no room for any other.
+        cut = max(len(self._distinct) - reranked, 0)
+        least = np.partition(estimates[self._distinct], cut)[cut]
+        chosen = np.flatnonzero((estimates >= least) & (self._ids != query_id))
         scores = np.einsum("ij,j->i", self._vectors[chosen], vector)
         best = np.argsort(-scores, kind="stable")[:k]
         return np.full(len(best), query_id), self._ids[chosen[best]], scores[best]
 
 
+def _far_apart(directions: np.ndarray, count: int) -> np.ndarray:
+    """Take the direction that is farthest from all taken so far, so that a dense crowd gets few pivots."""
+    taken, nearest = [], np.full(len(directions), -np.inf)
+    while len(taken) < count and nearest.min(initial=1) < 1 - 1e-12:
+        taken.append(nearest.argmin())
+        nearest = np.maximum(nearest, directions @ directions[taken[-1]])
+    return directions[taken]
+
+
 def _usable(embeddings: DataFrame) -> DataFrame:
     return embeddings.where(_USABLE).select(F.col("vec_id").cast("bigint"), "embedding")
 

@@ -30,7 +30,7 @@ def recall(rows, found):
     return len(best & {(row.query_id, row.vec_id) for row in found}) / len(best)
 
 
-@pytest.mark.parametrize("shape", ["sphere", "lengths", "clusters", "off centre"])
+@pytest.mark.parametrize("shape", ["sphere", "lengths", "clusters", "off centre", "crowd"])
 def test_recall_over_several_shards_and_blocks(spark, monkeypatch, shape):
     monkeypatch.setattr(permutation_index, "SHARD_ROWS", 2500)
     monkeypatch.setattr(permutation_index, "BLOCK_QUERIES", 150)
@@ -41,6 +41,7 @@ def test_recall_over_several_shards_and_blocks(spark, monkeypatch, shape):
         "lengths": vectors * random.lognormal(0, 0.7, (4000, 1)),
         "clusters": vectors * 0.4 + random.normal(size=(8, 48))[random.integers(8, size=4000)],
         "off centre": vectors + 1,
+        "crowd": np.where(np.arange(4000)[:, None] % 3, vectors, vectors[0] + vectors / 50),
     }[shape]
     rows = list(enumerate(vectors.tolist()))
     assert recall(rows, search(spark, rows)) >= 0.9
