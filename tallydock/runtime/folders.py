@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -82,6 +84,17 @@ class Folder:
         file_system.deleteOnExit(path)
         return created
 
+    @contextmanager
+    def created_for_a_while(self) -> Iterator[Folder]:
+        """Create this folder, which must not exist yet, and remove it again when the block ends."""
+        created = self.create_temporary()
+        try:
+            yield created
+        finally:
+            file_system, path = created._resolve()
+            file_system.delete(path, True)
+            file_system.cancelDeleteOnExit(path)
+
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, field, replace
 from typing import Any
 
@@ -27,6 +29,8 @@ PARQUET_OPTIONS = {"parquet.page.size.row.check.min": "1"}
 # Small row groups let many tasks read what one task has written.
 _SCRATCH_OPTIONS = {**PARQUET_OPTIONS, "parquet.block.size": str(8 * 1024 * 1024)}
 
+_scope: ContextVar[Folder | None] = ContextVar("scratch_scope", default=None)
+
 
 @dataclass(frozen=True)
 class Measured:
@@ -69,8 +73,21 @@ class Measured:
 
 
 def scratch_folder(spark: SparkSession) -> Folder:
-    """A new folder that every executor can reach. It goes away when the application ends."""
-    return (Folder(spark, _checkpoint_root(spark)) / f"tallydock-{uuid.uuid4().hex}").create_temporary()
+    """A new folder that every executor can reach. It goes away when the application or the scope ends."""
+    if scope := _scope.get():
+        return (scope / uuid.uuid4().hex).create()
+    return _unused_folder(spark).create_temporary()
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that a block makes as soon as it ends. None may be read after that."""
+    with _unused_folder(spark).created_for_a_while() as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 def materialize(frame: DataFrame, *ranged: str, **figures: str) -> Measured:
@@ -91,6 +108,10 @@ def materialize(frame: DataFrame, *ranged: str, **figures: str) -> Measured:
     return Measured(stored, observed["rows"], folder.size(), ranges, observed)
 
 
+def _unused_folder(spark: SparkSession) -> Folder:
+    return Folder(spark, _checkpoint_root(spark)) / f"tallydock-{uuid.uuid4().hex}"
+
+
 def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.lake.store import Batch, Lake
+from tallydock.runtime.scratch import scratch_scope
 
 
 def drain(stream: DataFrame, lake: Lake, name: str, sink: Callable[[DataFrame, int], None]) -> None:
@@ -19,8 +20,13 @@ def drain(stream: DataFrame, lake: Lake, name: str, sink: Callable[[DataFrame, i
 
     On a stream that has never had a row, the sink gets one empty batch, so that its tables exist.
     """
+
+    def in_own_scratch(rows: DataFrame, number: int) -> None:
+        with scratch_scope(lake.spark):
+            sink(rows, number)
+
     progress = lake.root / "streams" / name
-    writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", progress.path)
+    writer = stream.writeStream.foreachBatch(in_own_scratch).option("checkpointLocation", progress.path)
     writer.trigger(availableNow=True).start().awaitTermination()
     if not progress.glob("commits/[0-9]*"):
         sink(lake.spark.createDataFrame([], stream.schema), -1)

@@ -13,6 +13,8 @@ from tallydock.lake import formats, store
 from tallydock.lake.extracts import Extracts
 from tallydock.lake.formats import Storage, with_comments
 from tallydock.plans.maintenance import STORAGES
+from tallydock.runtime.concurrency import concurrently
+from tallydock.runtime.scratch import scratch_folder, scratch_scope
 from tallydock.sources.jdbc import Database
 from tests.helpers import DAY, assert_same_rows, frame, plan_of, rows_of
 
@@ -47,6 +49,14 @@ def test_a_read_lists_only_live_batches_and_recent_publications(spark, lake, mon
     assert table.history().count() == 7
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    outside = scratch_folder(spark)
+    with scratch_scope(spark):
+        (inside,) = concurrently(spark, [lambda: scratch_folder(spark)])
+        assert inside.exists()
+    assert outside.exists() and not inside.exists()
+
+
 def test_a_table_keeps_its_columns(spark, lake):
     lake.table("t").write(frame(spark, "k string, n int", [("a", 1)]), ["k"])
     with pytest.raises(ValueError, match="other columns"):
