@@ -245,8 +245,8 @@ def read_feeds(feeds: DataFrame, feed_fields: DataFrame) -> list[Feed]:
 
 
 def define_feeds(feed_rows: Sequence[Mapping[str, Any]], feed_fields: DataFrame) -> list[Feed]:
-    """Complete rows of the ``feeds`` table with their fields."""
-    wanted = feed_fields.where(_has_id([row["feed_id"] for row in feed_rows]))
+    """Complete rows of the ``feeds`` table with their fields. A field that has no position yet is left out."""
+    wanted = feed_fields.where(_has_id([row["feed_id"] for row in feed_rows]) & F.isnotnull("fld_num"))
     fields = defaultdict(list)
     for row in sorted(wanted.toArrow().to_pylist(), key=lambda row: (row["fld_num"], row["field_id"])):
         fields[row["feed_id"]].append(_field(row))

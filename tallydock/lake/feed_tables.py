@@ -140,6 +140,15 @@ def typed_partitions(feed: Feed) -> tuple[str, ...]:
     return SITE_DATE if feed.replaces else SITE_DATE_RUN
 
 
+def fits_its_table(lake: Lake, feed: Feed) -> bool:
+    """Whether a feed's typed table, if it has one, has the columns and partitions of its definition."""
+    table = lake.table(feed.table)
+    if not table.exists():
+        return True
+    stored, wanted = table.latest(), feed_schemas(feed).typed
+    return (stored.schema.simpleString(), stored.partition_by) == (wanted.simpleString(), typed_partitions(feed))
+
+
 def held_rows(lake: Lake, feeds: Sequence[Feed]) -> DataFrame:
     """The ``row_count`` of each feed, site and date at which a typed table holds rows. No data column is read."""
 

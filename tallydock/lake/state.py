@@ -17,7 +17,7 @@ LOGS = {"run_log": RunLog.runs, "stage_log": RunLog.stages}
 
 
 def in_force(tables: Tables, lake: Lake | None) -> Tables:
-    """``tables`` with the catalogue, calendar, policies and logs that the lake holds whenever one is read."""
+    """``tables`` with the catalogue, calendar, policies, logs and loaded tables that the lake holds at each read."""
     return _LakeTables(lake, tables) if lake and not isinstance(tables, _LakeTables) else tables
 
 
@@ -32,4 +32,6 @@ class _LakeTables(OverlaidTables):
         if name in LOGS and RunLog(self._lake).exists():
             logged = LOGS[name](RunLog(self._lake)).select(*StructType.fromDDL(SCHEMAS[name]).names)
             return logged.unionByName(super().__missing__(name)) if has_table(self.spark, self.base, name) else logged
+        if self._lake.table(name).exists():
+            return self._lake.table(name).read()
         return super().__missing__(name)

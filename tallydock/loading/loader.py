@@ -56,6 +56,8 @@ def load(landing: Landing, reader: Reader, lake: Lake | None = None, options: Lo
         try:
             landing.check(feed)
             reader.check(feed)
+            if not all(feed_tables.fits_its_table(lake, own) for own in landing.children_of(feed) or [feed]):
+                raise DefinitionError(f"{feed.feed_id}: the definition has changed; register it first")
         except DefinitionError as error:
             faults[feed] = str(error)
     if not faults:

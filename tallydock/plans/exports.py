@@ -38,7 +38,7 @@ def export_delimited_extract(
     selected get an extract even if it is empty. Returns each exported ``record`` with the count and total
     of its extract.
     """
-    rows = selection.apply(read_table(spark, tables, table)).where(condition)
+    rows = selection.apply(read_table(spark, in_force(tables, lake), table)).where(condition)
     extracts = Extracts(lake or Lake(spark), table)
     controls = extracts.write(rows, columns, total, expected=selection.as_row(spark))
     records = rows.select(*SITE_DATE, extracts.dialect.record(rows, columns).alias("record"))

@@ -19,7 +19,7 @@ from tallydock.hooks import document_hooks
 from tallydock.lake.feed_tables import read_typed
 from tallydock.lake.runs import FILE_LOAD_STAGES, RunLog, as_runs
 from tallydock.lake.state import in_force
-from tallydock.lake.store import Lake, SchemaChanged
+from tallydock.lake.store import Lake
 from tallydock.loading.loader import load, refuse
 from tallydock.loading.options import DEFAULT_OPTIONS, LoadOptions
 from tallydock.operators.joins import join_lookup
@@ -33,7 +33,7 @@ from tallydock.sources.tables import Tables, read_table
 logger = logging.getLogger(__name__)
 
 # What a faulty definition, pattern or hook raises. Anything else is the cluster's fault, and ends the job.
-_FEED_FAULTS = (DefinitionError, SchemaChanged, AnalysisException, SparkRuntimeException)
+_FEED_FAULTS = (DefinitionError, AnalysisException, SparkRuntimeException)
 
 _RUN_SUMMARY = (*LOAD_IDENTITY, "file_id", "outcome", "loaded_rows", "rejected_rows")
 _JOBS = {

@@ -34,11 +34,7 @@ def register_feeds(
     sources = [definitions if has_table(spark, definitions or {}, name) else current for name in _CATALOGUE]
     feeds, fields = (read_table(spark, source, name) for source, name in zip(sources, _CATALOGUE))
     before = _definitions(*(read_table(spark, current, name) for name in _CATALOGUE))
-    changed = [
-        feed
-        for feed_id, feed in _definitions(feeds, fields).items()
-        if feed_id not in before or feed.version != before[feed_id].version
-    ]
+    changed = [feed for feed in _definitions(feeds, fields).values() if _is_changed(lake, feed, before)]
     for feed in changed:
         feed.check()
 
@@ -54,6 +50,12 @@ def _definitions(feeds: DataFrame, fields: DataFrame) -> dict[str, Feed]:
     return {feed.feed_id: feed for feed in read_feeds(feeds.where(is_registered()), fields) if feed.fields}
 
 
+def _is_changed(lake: Lake, feed: Feed, before: dict[str, Feed]) -> bool:
+    """The catalogue may also have been edited in place, which only the feed's table shows."""
+    is_known = feed.feed_id in before and feed.version == before[feed.feed_id].version
+    return not (is_known and feed_tables.fits_its_table(lake, feed))
+
+
 def _set_aside(lake: Lake, feeds: list[Feed]) -> list[dict[str, str]]:
     label, moves, changes = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}", [], []
     shared = [(name, feeds, is_feed(feeds)) for name in (feed_tables.STAGING, feed_tables.REJECTS, feed_tables.DUMP)]

@@ -61,3 +61,10 @@ def test_a_forced_load_replaces_its_rows_in_a_compacted_run(spark, lake):
         compact_runs(lake, lake.table("balances"))
         load(landing_of(spark, [HISTORY], forced), FlatFileReader(), lake, LoadOptions(force=True))
         assert accounts(lake) == [("SG", 1), ("SG", 1), ("SG", 2)]
+
+
+def test_a_definition_that_no_longer_fits_its_table_stops_only_new_loads(spark, lake):
+    files, wider = [sent(1, ["1|1"], "T|1|1"), sent(2, ["2|1"], "T|1|1")], (Field("account", "N", 5), HISTORY.fields[1])
+    load(landing_of(spark, [HISTORY], files[:1]), FlatFileReader(), lake)
+    runs = load(landing_of(spark, [replace(HISTORY, fields=wider)], files), FlatFileReader(), lake).runs
+    assert_same_rows(runs.select("file_id", "outcome"), [(1, "ok"), (2, "stopped")])
