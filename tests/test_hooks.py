@@ -19,10 +19,12 @@ def test_each_site_is_prepared_by_its_newest_setting(spark, sample):
     replace = flat_jobs.replacer(area)
     hooks, misshapen = {"cut_excess": cut_excess, "replace_text": lambda file, line: replace(file, line)[0]}, set()
     for file in area.files:
-        if file.folder == "data" and (hook := hooks.get(hook_of.get(file.place[:2]))):
+        hook = hooks.get(hook_of.get(file.place[:2]))
+        if hook and file.folder == "data" and file.feed.layout:
             lines = file.lines[:-1] if file.lines and file.lines[-1][1].startswith("\x1a") else file.lines
-            body = [(line_no, hook(file, text)) for line_no, text in lines[1:-1]]
-            file.lines = [*lines[:1], *body, *lines[1:][-1:]]
+            inner = slice(1, -1) if file.feed.ctrl_info == "HT" else slice(None)
+            body = lines[inner] = [(line_no, hook(file, text)) for line_no, text in lines[inner]]
+            file.lines = lines
             misshapen |= {file.file_id for _, text in body if size_of(file.feed, text) != expected_size(file.feed)}
 
     expected = []
