@@ -12,7 +12,8 @@ def document_key(*also: str) -> Column:
     """Sorts by ``doc_id``, nulls last. Rows share it if they agree in id, text and the columns ``also``."""
     doc_id = F.col("doc_id").cast("bigint")
     rank, tie = F.coalesce(doc_id, F.lit(2**63 - 1)), F.xxhash64(doc_id, "text", *also)
-    return F.struct(rank.alias("rank"), tie.alias("tie"))
+    # With the very type that it has once stored, a join on it needs no cast, and so no shuffle of its own.
+    return F.struct(rank, tie).cast(DOCUMENT_KEY)
 
 
 def keyed_rows(docs: DataFrame, *also: str) -> DataFrame:

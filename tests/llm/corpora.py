@@ -1,10 +1,13 @@
 """Small corpora for the tests. Every text is made up."""
 
 import random
+import re
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tests.helpers import plan_of
+
 # Text that is hard on tokenizers: kinds of white space, special tokens, contractions, scripts and long runs.
 AWKWARD_TEXTS = [
     None,
@@ -63,3 +66,13 @@ def sample_rows(sample, table, *columns):
 
 def unordered(rows):
     return sorted(map(tuple, rows), key=repr)
+
+
+def row_shuffles(result):
+    """How often a plan shuffles whole documents when nothing can be broadcast."""
+    settings = result.sparkSession.conf
+    settings.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        return len(re.findall(r"\) Exchange\nInput .*\b(?:row|valueSet)#", plan_of(result.select("*"))))
+    finally:
+        settings.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -11,7 +11,7 @@ from tallydock.llm.arrays import offsets_of
 from tallydock.llm.components import connected_components
 from tallydock.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from tallydock.llm.signature_tree import SignatureTree
-from tests.llm.corpora import documents, edited, prose, sample_rows, unordered, with_clashing_columns
+from tests.llm.corpora import documents, edited, prose, row_shuffles, sample_rows, unordered, with_clashing_columns
 
 
 def shingles(text, size=5):
@@ -110,7 +110,7 @@ def test_one_document_of_each_group_stays_whatever_its_ids_and_columns(spark):
     go = [(2, edited(long_text, 500, 0)), (3, "twice"), (None, "ONE text")]
     docs = with_clashing_columns(documents(spark, stay + go))
     kept = drop_near_duplicates(docs)
-    assert kept.dtypes == docs.dtypes
+    assert kept.dtypes == docs.dtypes and row_shuffles(kept) == 1
     assert unordered(kept.select("doc_id", "text").collect()) == unordered(stay)
 
 

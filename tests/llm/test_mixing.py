@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from tallydock.llm import queries
 from tallydock.llm.mixing import mix_sources
 from tallydock.llm.mixing_plan import Schedule, capped_targets, permute
-from tests.llm.corpora import documents, unordered, with_clashing_columns
+from tests.llm.corpora import documents, row_shuffles, unordered, with_clashing_columns
 
 
 def numbered_words(doc_id, count):
@@ -65,7 +65,7 @@ def test_counts_blocks_and_documents_show_the_same_mixture(spark):
     assert {name: sum(row.taken for row in usage if row.source == name) for name in TARGETS} == TARGETS
     assert all(row.taken <= 3 * row.size for row in usage)
 
-    assert mixed.dtypes == docs.dtypes
+    assert mixed.dtypes == docs.dtypes and row_shuffles(mixed) == 1
     texts, parts = {doc_id: text for doc_id, text, _ in ROWS}, mixed.collect()
     assert all(part.text in texts[part.doc_id] and part.n_chars == len(part.text) for part in parts)
     by_document = Counter(part.doc_id for part in parts for _ in part.text.split())

@@ -15,7 +15,7 @@ from tallydock.llm.arrays import flat_bytes
 from tallydock.llm.minimizers import cut_segments
 from tallydock.llm.repeats import drop_repeats, find_repeats
 from tallydock.llm.suffix_array import longest_previous_factors, suffix_array
-from tests.llm.corpora import documents, prose, sample_rows, unordered, with_clashing_columns
+from tests.llm.corpora import documents, prose, row_shuffles, sample_rows, unordered, with_clashing_columns
 
 
 def brute_force(rows, length, keep_first):
@@ -86,7 +86,7 @@ def test_later_copies_are_cut_between_characters(spark, as_if_huge):
     later = [(2, f"©{passage}è"), (3, passage), (None, f"{passage}!")]
     docs = with_clashing_columns(documents(spark, untouched + later))
     cleaned = drop_repeats(docs, 20)
-    assert cleaned.dtypes == docs.dtypes
+    assert cleaned.dtypes == docs.dtypes and row_shuffles(cleaned) == 1
     expected = [(doc_id, text, text and len(text)) for doc_id, text in [*untouched, (2, "è"), (None, "!")]]
     assert unordered(cleaned.select("doc_id", "text", "n_chars").collect()) == unordered(expected)
 
