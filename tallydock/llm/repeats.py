@@ -4,7 +4,7 @@ One suffix array over the corpus fits on no machine. But suffixes that agree in
 the minimizer of these, so the array falls apart into one small array per minimizer:
 
 1. Texts are cut into overlapping *segments*, runs of suffixes with one minimizer. Most minimizers occur once in
-   the corpus, and their segments go no further.
+   the corpus, and their segments go no further. Nor do copies within a chunk of texts.
 2. The segments of a minimizer meet in one task. Of equal ones, all but the first are repeats from end to end. The
    suffixes of the others are sorted, and a longest-previous-factor array tells which have an earlier match.
 3. A minimizer with many segments is *crowded*. Its equal segments are aggregated before the shuffle. If
@@ -85,9 +85,10 @@ def _repeated_spans(docs: DataFrame, length: int, keep_first: bool) -> DataFrame
     pieces = docs.select(document_key().alias("doc"), F.lit(0).cast("bigint").alias("start"), _bytes("text"))
     spans, to_sort, size = [], [], 0
     for gram in sorted({min(max(_SHORTEST_GRAM, length // 6), (length + 1) // 2), length - length // 12, length}):
-        segments = materialize(_recurring_segments(pieces, length, gram), size="sum(end - start)")
+        segments = materialize(_recurring_segments(pieces, length, gram, keep_first), size="sum(length(text))")
         size += segments.figures["size"] or 0
-        calm, crowded = _split_off_crowded(segments, length, _FEW_SEGMENTS)
+        spans.append(segments.frame.where("key IS NULL").select("doc", "start", "end"))
+        calm, crowded = _split_off_crowded(segments.where("key IS NOT NULL"), length, _FEW_SEGMENTS)
         to_sort.append(calm)
         if crowded is None:
             break
@@ -118,8 +119,11 @@ def _split_off_crowded(segments: Measured, length: int, most: int) -> tuple[Data
     return tuple(join_lookup(segments.frame, keys, ["key"], how) for how in ("left_anti", "left_semi"))
 
 
-def _recurring_segments(pieces: DataFrame, length: int, gram: int) -> DataFrame:
-    """The segments of ``pieces`` whose minimizer occurs more than once."""
+def _recurring_segments(pieces: DataFrame, length: int, gram: int, keep_first: bool) -> DataFrame:
+    """The segments of ``pieces`` whose minimizer occurs more than once.
+
+    Each chunk keeps one of its equal segments. Those that this proves to be repeats come without key and text.
+    """
 
     def keys_of(chunk: pa.Table) -> np.ndarray:
         return cut_segments(*flat_bytes(chunk["text"]), length, gram).keys
@@ -132,7 +136,9 @@ def _recurring_segments(pieces: DataFrame, length: int, gram: int) -> DataFrame:
         shift, content = chunk["start"].to_numpy()[rows] - offsets[rows], data.tobytes()
         texts = pa.array((content[start:end] for start, end in zip(starts.tolist(), ends.tolist())), pa.binary())
         places = {"doc": chunk["doc"].take(rows), "start": starts + shift, "end": ends + shift}
-        return pa.table({**places, "key": keys.view(np.int64), "periodic": periodic, "text": texts})
+        found = pa.table({**places, "key": keys.view(np.int64), "periodic": periodic, "text": texts})
+        distinct, copies = _split_off_copies(found, keep_first)
+        return pa.concat_tables([distinct, copies.select(list(places))], promote_options="default")
 
     schema = f"{_SPANS}, key bigint, periodic boolean, text binary"
     return map_with_frequencies(pieces, keys_of, recurring, schema, bytes_per_key=(length - gram) / 2 + 1)
