@@ -154,8 +154,8 @@ def publish_wide_table_slices(
         lineage = ["file_id", "line_no", "proc_ts", *SITE_DATE_RUN]
         rows = to_typed(source.frame, feed, after=[total, *lineage], fields=[*keys, *own])
         batch = lake.table(f"warehouse.{name}").write(rows, ["site_id"], keys=SITE_DATE)
-        total = sum_or_zero(SLICE_TOTAL, total_type(batch.rows, SLICE_TOTAL))
-        written = batch.rows.agg(F.count(F.lit(1)), total).first()
+        exact_total = sum_or_zero(SLICE_TOTAL, total_type(batch.rows, SLICE_TOTAL))
+        written = batch.rows.agg(F.count(F.lit(1)), exact_total).first()
         if tuple(written) != (source.rows, source.figures["total"]):
             raise WriteMismatch(f"{name} has {written[0]} rows that add up to {written[1]}")
         shown = [f"'{name}' AS slice_tbl", *SITE_DATE, *(f"`{key.column}`" for key in keys), SLICE_TOTAL]
