@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallydock.catalog import Feed, Field, listed_sites
 from tallydock.columns import LOAD_IDENTITY, RUN, SITE_DATE, SITE_DATE_RUN
 from tallydock.functions.dates import DateRule
-from tallydock.functions.numbers import sum_or_zero, total_type
+from tallydock.functions.numbers import MAX_PRECISION, sum_or_zero
 from tallydock.lake import feed_tables
 from tallydock.lake.runs import current_time
 from tallydock.lake.snapshots import SnapshotPublisher
@@ -143,7 +143,8 @@ def publish_wide_table_slices(
     landing = open_feed(spark, in_force(tables, lake), "risk_vector", selection)
     (feed,) = landing.feeds
     checked = feed_tables.validated(well_formed_records(landing, *LOAD_IDENTITY), [feed])
-    stamped = checked.where("valid").withColumn("proc_ts", current_time())
+    exact = f"decimal({MAX_PRECISION},{feed.total_scale})"
+    stamped = checked.where("valid").withColumns({"proc_ts": current_time(), "total": F.col("total").cast(exact)})
     source = materialize(stamped, total="coalesce(sum(total), 0)")
     keys = [field for field in feed.fields if field.role == "PK"]
     total_rule = feed.total_field and feed.rule(feed.total_field)
@@ -154,8 +155,7 @@ def publish_wide_table_slices(
         lineage = ["file_id", "line_no", "proc_ts", *SITE_DATE_RUN]
         rows = to_typed(source.frame, feed, after=[total, *lineage], fields=[*keys, *own])
         batch = lake.table(f"warehouse.{name}").write(rows, ["site_id"], keys=SITE_DATE)
-        exact_total = sum_or_zero(SLICE_TOTAL, total_type(batch.rows, SLICE_TOTAL))
-        written = batch.rows.agg(F.count(F.lit(1)), exact_total).first()
+        written = batch.rows.agg(F.count(F.lit(1)), sum_or_zero(SLICE_TOTAL, exact)).first()
         if tuple(written) != (source.rows, source.figures["total"]):
             raise WriteMismatch(f"{name} has {written[0]} rows that add up to {written[1]}")
         shown = [f"'{name}' AS slice_tbl", *SITE_DATE, *(f"`{key.column}`" for key in keys), SLICE_TOTAL]
