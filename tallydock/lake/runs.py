@@ -14,7 +14,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallydock.lake.store import Batch, Journal, Lake
+from tallydock.lake.store import Batch, Journal, Lake, Log
 
 PREPARE, STAGE, STANDARDIZE, RECONCILE = FILE_LOAD_STAGES = (211, 212, 213, 214)
 WAREHOUSE_STAGES = (331, 332, 333, 334)
@@ -32,6 +32,8 @@ STAGE_NAMES = {
 }
 STOPPED = "stopped"
 
+_RUN_KEY = ("proc_instance_id", "feed_id", "site_id", "biz_dt")
+
 # What a job may say about a run. ``outcome`` is null while the run is in progress. Totals are exact, as text.
 RUN_COLUMNS = {
     "proc_instance_id": "string",
@@ -130,11 +132,19 @@ class Attempt:
             self._journal.append(_stopped(self._recorded.rows, reason))
 
 
+class _RunJournal(Log):
+    """An entry counts as long as it is the latest of its run to name some stage."""
+
+    def condense(self, entries: DataFrame) -> DataFrame:
+        latest = F.max_by(F.struct(*entries.columns), "batch_id").alias("entry")
+        return _by_stage(entries).groupBy(*_RUN_KEY, "stage_id").agg(latest).select("entry.*").distinct()
+
+
 class RunLog:
     """The runs of all jobs that have written to a lake."""
 
     def __init__(self, lake: Lake):
-        self._journal = lake.journal("runs")
+        self._journal = _RunJournal(lake.journals, "runs")
 
     def exists(self) -> bool:
         return self._journal.exists()
@@ -155,12 +165,11 @@ class RunLog:
 
     def runs(self) -> DataFrame:
         """The latest state of every run. Filters on feed, site and date reach the stored files."""
-        return _latest(self._journal.stored(), "proc_instance_id", "feed_id", "site_id", "biz_dt")
+        return _latest(self._journal.in_force().frame, *_RUN_KEY)
 
     def stages(self) -> DataFrame:
         """One row per stage that a run has entered, from the latest attempt that entered it."""
-        entered = self._journal.stored().withColumn("stage_id", F.explode(F.sequence("first_stage", "last_stage")))
-        stages = entered.selectExpr(
+        stages = _by_stage(self._journal.in_force().frame).selectExpr(
             "proc_instance_id",
             "stage_id",
             "get(stage_starts, stage_id % 10 - 1) AS started_at",
@@ -176,6 +185,10 @@ class RunLog:
         return _latest(stages, "proc_instance_id", "stage_id")
 
 
+def _by_stage(entries: DataFrame) -> DataFrame:
+    return entries.withColumn("stage_id", F.explode(F.sequence("first_stage", "last_stage")))
+
+
 def _latest(entries: DataFrame, *keys: str) -> DataFrame:
     state = F.struct(*entries.drop("batch_id").columns)
     latest = entries.groupBy(*keys).agg(F.max_by(state, "batch_id").alias("state"))

@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, reduce
@@ -27,7 +28,7 @@ from tallydock.operators.joins import join_lookup
 from tallydock.runtime.folders import Folder
 from tallydock.runtime.scratch import PARQUET_OPTIONS, Measured, materialize, scratch_folder
 
-# After this many publications, what they add up to is stored, so that readers need not go through them all.
+# After this many batches of a log, what they add up to is stored, so that readers need not go through them all.
 SNAPSHOT_INTERVAL = 32
 
 _RECEIPT, _COVERAGE = "_batch.json", "_coverage.json"
@@ -158,45 +159,79 @@ class Journal(BatchSeries):
         return self.latest().rows.select(*initial.columns) if self.exists() else initial
 
 
-class Publications(Journal):
-    """Which batch, the ``holder``, has the partition ``key`` of a ``table_name`` from each ``publication`` on."""
+class Log(Journal, ABC):
+    """A journal in which later entries overrule earlier ones.
 
-    def __init__(self, parent: Folder):
-        super().__init__(parent, "publications")
-        self._snapshots = Journal(parent, "publication_snapshots")
+    Those that still count are stored as a snapshot now and then, so a read lists a bounded number of batches.
+    """
 
-    def publish(self, changes: DataFrame) -> None:
-        if self.append(changes).number % SNAPSHOT_INTERVAL == 0:
-            begun = self._begun()
-            entries, unfinished = self._from_snapshot(begun)
-            newest = entries.frame.groupBy("table_name", "key").agg(F.expr("max(struct(publication, holder)) AS last"))
-            snapshot = self._snapshots.append(newest.select("table_name", "key", "last.*").where("holder IS NOT NULL"))
-            coverage = {"count": len(begun), "last": begun[-1], "unfinished": unfinished}
-            snapshot.folder.write_text(_COVERAGE, json.dumps(coverage))
+    def __init__(self, parent: Folder, name: str):
+        super().__init__(parent, name)
+        self._snapshots = Journal(parent, f"{name}.snapshots")
+
+    @abstractmethod
+    def condense(self, entries: DataFrame) -> DataFrame:
+        """Those ``entries`` that none with a greater ``batch_id`` overrules."""
+
+    def append(self, rows: DataFrame) -> Batch:
+        # The snapshot comes first: if it fails, the caller is right to assume that nothing was logged.
+        begun = self._begun()
+        if len(begun) >= SNAPSHOT_INTERVAL and len(begun) - self._coverage(begun)[1]["count"] >= SNAPSHOT_INTERVAL:
+            self._take_snapshot(begun)
+        return super().append(rows)
 
     def in_force(self) -> Measured:
-        """Entries among which the newest for each partition holds."""
-        return self._from_snapshot(self._begun())[0] if self.exists() else Measured(self.everything(), 0)
+        """All entries that still count and some that do not, each with its ``batch_id``."""
+        return self._from_snapshot(self._begun())[0]
 
-    def everything(self) -> DataFrame:
+    def _take_snapshot(self, begun: list[str]) -> None:
         if self.exists():
-            return self.stored().withColumnRenamed("batch_id", "publication")
-        none = "SELECT '' AS table_name, array('') AS key, '' AS holder, '' AS publication LIMIT 0"
-        return self.folder.spark.sql(none)
+            entries, unfinished = self._from_snapshot(begun)
+            snapshot = self._snapshots.append(self.condense(entries.frame))
+            coverage = {"count": len(begun), "last": begun[-1], "unfinished": unfinished}
+            snapshot.folder.write_text(_COVERAGE, json.dumps(coverage))
 
     def _from_snapshot(self, begun: list[str]) -> tuple[Measured, list[str]]:
-        """The last snapshot with the batches that it lacks, and those of ``begun`` that are still being written.
+        """The last snapshot with the batches that it lacks, and those of ``begun`` that are still being written."""
+        snapshot, coverage = self._coverage(begun)
+        lacking = coverage["unfinished"] + begun[coverage["count"] :]
+        latest, finished = self.latest(), list(filter(self._is_finished, lacking))
+        entries = self._load(finished, latest)
+        if snapshot:
+            entries = entries.unionByName(snapshot.rows)
+        return Measured(entries, latest.rows_to_date), sorted({*lacking} - {*finished})
+
+    def _coverage(self, begun: list[str]) -> tuple[Batch | None, dict]:
+        """The last snapshot, the ``count`` of batches that it covers, and those of them that were ``unfinished``.
 
         A snapshot is passed over if a slow job has since slipped a batch in among those that it covers.
         """
-        lacking, parts, snapshot = begun, [], self._snapshots._last()
+        snapshot = self._snapshots._last() if len(begun) >= SNAPSHOT_INTERVAL else None
         if snapshot and (snapshot.folder / _COVERAGE).exists():
             coverage = json.loads(snapshot.folder.read_text(_COVERAGE))
             if begun[: coverage["count"]][-1] == coverage["last"]:
-                lacking, parts = coverage["unfinished"] + begun[coverage["count"] :], [snapshot.rows]
-        latest, finished = self.latest(), list(filter(self._is_finished, lacking))
-        parts.append(self._load(finished, latest).withColumnRenamed("batch_id", "publication"))
-        return Measured(reduce(DataFrame.unionByName, parts), latest.rows_to_date), sorted({*lacking} - {*finished})
+                return snapshot, coverage
+        return None, {"count": 0, "unfinished": []}
+
+
+class Publications(Log):
+    """Which batch, the ``holder``, has the partition ``key`` of a ``table_name`` from each publication on."""
+
+    def __init__(self, parent: Folder):
+        super().__init__(parent, "publications")
+
+    def condense(self, entries: DataFrame) -> DataFrame:
+        # Drops stay, since they also overrule an earlier publication that is still being written.
+        newest = entries.groupBy("table_name", "key").agg(F.expr("max(struct(batch_id, holder)) AS last"))
+        return newest.select("table_name", "key", "last.*")
+
+    def in_force(self) -> Measured:
+        return super().in_force() if self.exists() else Measured(self.stored(), 0)
+
+    def stored(self) -> DataFrame:
+        if self.exists():
+            return super().stored()
+        return self.folder.spark.sql("SELECT '' AS table_name, array('') AS key, '' AS holder, '' AS batch_id LIMIT 0")
 
 
 class Table(BatchSeries):
@@ -245,8 +280,8 @@ class Table(BatchSeries):
 
     def history(self) -> DataFrame:
         """Every ``publication`` of every partition. A null ``batch_id`` is a drop."""
-        own = self._publications.everything().where(F.col("table_name") == self.name)
-        return own.select(*self._typed_keys(), F.col("holder").alias("batch_id"), "publication")
+        own = self._publications.stored().where(F.col("table_name") == self.name)
+        return own.select(*self._typed_keys(), own.holder.alias("batch_id"), own.batch_id.alias("publication"))
 
     def dropping(self, partitions: DataFrame) -> DataFrame:
         """The change that takes ``partitions`` out of the table."""
@@ -278,10 +313,8 @@ class Table(BatchSeries):
         return unclaimed.groupBy("path").agg(F.count("live").alias("live")).where("live = 0").select("path")
 
     def _holders(self, tables: Column) -> Measured:
-        newest = F.expr("max(struct(publication, holder)).holder AS batch_id")
-        entries = self._publications.in_force().where(tables)
-        held = entries.narrow(lambda rows: rows.groupBy("table_name", "key").agg(newest)).where("batch_id IS NOT NULL")
-        return held.select(*self._typed_keys(), "batch_id")
+        newest = self._publications.in_force().where(tables).narrow(self._publications.condense)
+        return newest.where("holder IS NOT NULL").select(*self._typed_keys(), F.col("holder").alias("batch_id"))
 
     def _typed_keys(self) -> list[Column]:
         latest = self.latest()
@@ -295,19 +328,20 @@ class Lake:
         """Without a ``root`` the lake is new, empty and lasts as long as the application."""
         self.spark = spark
         self.root = Folder(spark, root) if root else scratch_folder(spark)
+        self.journals = self.root / "journals"
 
     def table(self, name: str) -> Table:
-        return Table(self.root / "tables", name, Publications(self.root / "journals"))
+        return Table(self.root / "tables", name, Publications(self.journals))
 
     def journal(self, name: str) -> Journal:
-        return Journal(self.root / "journals", name)
+        return Journal(self.journals, name)
 
     def publish(self, *changes: DataFrame) -> None:
         """Make ``changes`` to any number of tables visible at once.
 
         A partition that is both dropped and replaced is replaced.
         """
-        Publications(self.root / "journals").publish(reduce(DataFrame.union, changes))
+        Publications(self.journals).append(reduce(DataFrame.union, changes))
 
     def store(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> Table:
         """Write ``rows`` and publish them in place of the partitions they belong to."""

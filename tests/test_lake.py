@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallydock.lake import formats, store
 from tallydock.lake.extracts import Extracts
 from tallydock.lake.formats import Storage, with_comments
+from tallydock.lake.runs import FILE_LOAD_STAGES, RunLog
 from tallydock.plans.maintenance import STORAGES
 from tallydock.runtime.concurrency import concurrently
 from tallydock.runtime.scratch import scratch_folder, scratch_scope
@@ -21,6 +22,10 @@ from tests.helpers import DAY, assert_same_rows, frame, plan_of, rows_of
 POSTINGS = "note string, amount decimal(18,8), at timestamp_ntz, site_id string, biz_dt date"
 
 
+def files_read(rows):
+    return Counter(path.split("/batch_id=")[0].rsplit("/", 1)[1] for path in rows.inputFiles())
+
+
 def test_only_published_partitions_are_visible(spark, lake):
     def rows(*pairs):
         return frame(spark, "run string, n int", pairs)
@@ -44,11 +49,48 @@ def test_a_read_lists_only_live_batches_and_recent_publications(spark, lake, mon
     for number, key in enumerate("abbbbbb"):
         table = lake.store("t", frame(spark, "k string, n int", [(key, number)]), ["k"])
     assert_same_rows(table.read(), [("a", 0), ("b", 6)])
-    folders = Counter(path.split("/batch_id=")[0].rsplit("/", 1)[1] for path in table.read().inputFiles())
-    assert folders == {"t": 2, "publication_snapshots": 1, "publications": 1}
+    assert files_read(table.read()) == {"t": 2, "publications.snapshots": 1, "publications": 1}
     assert table.history().count() == 7
 
 
+def test_a_drop_in_a_snapshot_overrules_an_earlier_publication_that_ends_late(spark, lake, monkeypatch):
+    monkeypatch.setattr(store, "SNAPSHOT_INTERVAL", 3)
+    rows = {key: frame(spark, "k string, n int", [(key, 1)]) for key in "abc"}
+    table = lake.store("t", rows["a"], ["k"])
+    slow, held_back = table.write(rows["a"].union(rows["b"]), ["k"]), []
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "_with_receipt", held_back.append)
+        lake.publish(slow.replacing())
+    lake.store("t", rows["c"], ["k"])
+    lake.publish(table.dropping(rows["a"]))
+    for _ in range(3):
+        lake.publish(table.dropping(rows["c"]))
+    store._with_receipt(*held_back)
+    assert "publications.snapshots" in files_read(table.read())
+    assert_same_rows(table.read(), [("b", 1)])
+
+
+def test_a_publication_that_fails_just_after_a_snapshot_changes_nothing(spark, lake, monkeypatch):
+    monkeypatch.setattr(store, "SNAPSHOT_INTERVAL", 1)
+    table = lake.store("t", frame(spark, "k string, n int", [("a", 1)]), ["k"])
+    with pytest.raises(Exception, match="made up"):
+        lake.publish(table.dropping(spark.range(2).selectExpr("if(id = 0, 'a', raise_error('made up')) AS k")))
+    assert_same_rows(table.read(), [("a", 1)])
+
+
+def test_the_run_log_is_read_from_a_snapshot_that_keeps_the_stages_of_earlier_attempts(spark, lake, monkeypatch):
+    monkeypatch.setattr(store, "SNAPSHOT_INTERVAL", 2)
+    log, schema = RunLog(lake), "proc_instance_id string, outcome string, first_stage int, last_stage int"
+    resumed = [("a", None, 211, 211), ("a", "stopped", 211, 213), ("a", "ok", 213, 214)]
+    for entry in [*resumed, ("b", None, 211, 211), ("b", "shape", 211, 211)]:
+        with log.attempt(FILE_LOAD_STAGES) as attempt:
+            attempt.record(frame(spark, schema, [entry]))
+    assert files_read(log.runs()) == {"runs.snapshots": 1, "runs": 1}
+    assert_same_rows(log.runs().select("proc_instance_id", "outcome"), [("a", "ok"), ("b", "shape")])
+    stages = [*(("a", stage, "S") for stage in FILE_LOAD_STAGES), ("b", 211, "F")]
+    assert_same_rows(log.stages().select("proc_instance_id", "stage_id", "status"), stages)
+
+
 def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
     outside = scratch_folder(spark)
     with scratch_scope(spark):
