@@ -1,10 +1,12 @@
 """Builders for small inputs, and ways to compare results. All names and figures are made up for the tests."""
 
 import io
+import threading
 import tomllib
 import zipfile
 from collections import Counter
-from contextlib import redirect_stdout
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, redirect_stdout
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -60,6 +62,29 @@ def plan_of(result):
     return printed.getvalue()
 
 
+@contextmanager
+def losing_shuffles(spark):
+    """Make Spark forget all shuffle output again and again, as it does with that of a lost executor.
+
+    The pauses grow, so that every job ends.
+    """
+    tracker, done = spark._jsc.sc().env().mapOutputTracker(), threading.Event()
+
+    def keep_losing():
+        pause = 0.3
+        while not done.wait(pause):
+            tracker.removeOutputsOnExecutor("driver")
+            pause *= 1.1
+
+    with ThreadPoolExecutor(1) as pool:
+        losses = pool.submit(keep_losing)
+        try:
+            yield
+        finally:
+            done.set()
+            losses.result()
+
+
 def zipped(members):
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:

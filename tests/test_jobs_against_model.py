@@ -9,7 +9,7 @@ import regex
 
 from tallydock.cli import find_jobs
 from tallydock.plans import attachments, maintenance
-from tests.helpers import assert_same_rows, rows_of, run_job
+from tests.helpers import assert_same_rows, losing_shuffles, rows_of, run_job
 from tests.model import flat_jobs, other_jobs
 from tests.model.landing import read_rows
 
@@ -22,6 +22,12 @@ def test_job_equals_the_model(spark, sample, area, name):
     assert_same_rows(run_job(name, spark, sample), MODELS[name](area))
 
 
+def test_a_load_survives_lost_shuffle_output(spark, sample, area):
+    with losing_shuffles(spark):
+        rows = rows_of(run_job("load_replace_partitions", spark, sample))
+    assert_same_rows(rows, flat_jobs.load_replace_partitions(area))
+
+
 def test_history_runs_sort_like_their_files(spark, sample, area):
     rows = rows_of(run_job("load_history_runs", spark, sample))
     assert_same_rows([row[:-2] for row in rows], flat_jobs.load_history_runs(area))
