@@ -1,8 +1,11 @@
+from contextlib import nullcontext
+
 import pytest
 
 import corpus_pipeline
 from tallydock.runtime.scratch import materialize
 from tallydock.sources.tables import read_table
+from tests.helpers import losing_shuffles
 from tests.llm.corpora import awkward_rows, documents, edited, prose, with_clashing_columns
 
 
@@ -13,7 +16,8 @@ def run_stages(spark, docs, tables):
     return results
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark):
+@pytest.mark.parametrize("cluster", [nullcontext, losing_shuffles])
+def test_each_stage_acts_on_what_the_one_before_kept(spark, cluster):
     passage = prose(55, -1)
     clean = [(doc_id, prose(120, doc_id), "ab"[doc_id % 2]) for doc_id in range(100, 140)]
     junk = [(doc_id, f"{prose(1, doc_id)}!!! " * 50, "a") for doc_id in range(140, 160)]
@@ -22,7 +26,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     docs = with_clashing_columns(documents(spark, clean + junk + copies + quoting))
     labels = spark.range(100, 160).selectExpr("id AS doc_id", "int(id < 140) AS quality")
 
-    *filtered, tokens = run_stages(spark, docs, {"labels": labels})
+    with cluster(spark):
+        *filtered, tokens = run_stages(spark, docs, {"labels": labels})
     assert all(result.dtypes == docs.dtypes for result in filtered)
     good, distinct, cut, mixed = (sorted(result.select("doc_id", "text", "source").collect()) for result in filtered)
     assert good == clean + copies + quoting
