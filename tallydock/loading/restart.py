@@ -28,7 +28,7 @@ class Work:
     Attributes:
         fresh: The deliveries that go through all stages.
         resumed: The logged runs whose records are staged already.
-        history: All logged runs of the same feeds, sites and dates.
+        history: The logged runs of the same feeds, sites and dates that bear on it.
         superseded: Those of them whose rows this load takes the place of.
         files: The ``file_id`` of each file that is loaded, or whose run is superseded.
     """
@@ -46,8 +46,12 @@ def remaining_work(landing: Landing, reader: Reader, log: RunLog, options: LoadO
         return Work(landing)
     partitions = landing.loads.select(*FEED_SITE_DATE).distinct()
     history = materialize(log.runs().join(partitions, [*FEED_SITE_DATE], "left_semi")).frame
+    actions, standing = _delivered(landing, history).withColumn("action", _action(landing, reader, options)), history
+    if segmented := [feed for feed in landing.feeds if feed.segmented and feed.replaces]:
+        standing = _without_outgrown(history)
+        actions = _with_fallbacks(actions, standing.where(is_feed(segmented)))
     decided = materialize(
-        _delivered(landing, history).withColumn("action", _action(landing, reader, options)),
+        actions,
         running=f"max(if(status = 'I', {RUN}, NULL))",
         resumed="count_if(action = 'resume')",
         fresh="count_if(action = 'start')",
@@ -65,9 +69,9 @@ def remaining_work(landing: Landing, reader: Reader, log: RunLog, options: LoadO
     if fresh is None and resumed is None:
         return Work(None, None, history)
     loading = decided.frame.where("action != 'skip'")
-    superseded = materialize(_superseded(history, loading))
+    superseded = materialize(_superseded(standing, loading))
     files = loading.selectExpr("delivered_id AS file_id").union(superseded.frame.select("file_id"))
-    return Work(fresh, resumed, history, superseded.frame if superseded.rows else None, files)
+    return Work(fresh, resumed, standing, superseded.frame if superseded.rows else None, files)
 
 
 def staged_by(landing: Landing, reader: Reader) -> dict[str, Column]:
@@ -105,6 +109,21 @@ def _action(landing: Landing, reader: Reader, options: LoadOptions) -> Column:
     )
 
 
+def _without_outgrown(history: DataFrame) -> DataFrame:
+    """Leave out the runs of deliveries that have since been judged with more segments."""
+    judged = F.when(F.col("outcome") != STOPPED, F.col("segments"))
+    outgrown = F.col("segments") < F.max(judged).over(Window.partitionBy(*FEED_SITE_DATE, "file_nm"))
+    return history.withColumn("outgrown", outgrown).where("outgrown IS NOT TRUE").drop("outgrown")
+
+
+def _with_fallbacks(actions: DataFrame, history: DataFrame) -> DataFrame:
+    """A late segment may spoil the run that holds a site and date, so the deliveries that it replaced start again."""
+    holders = _superseded(history, actions.where("action != 'skip'")).where("held")
+    marked = actions.join(holders.select(*FEED_SITE_DATE, "held").distinct(), [*FEED_SITE_DATE], "left")
+    again = f"held AND action = 'skip' AND last_stage >= {STANDARDIZE}"
+    return marked.withColumn("action", F.expr(f"if({again}, 'start', action)")).drop("held")
+
+
 def _superseded(history: DataFrame, loading: DataFrame) -> DataFrame:
     """Runs that start again, runs of some segments of a delivery that has more now, and archives whose data has come.
 

@@ -12,7 +12,7 @@ from tallydock.loading.options import LoadOptions
 from tallydock.sources.flat_files import FlatFileReader, SkippingReader
 from tallydock.sources.zipped_logs import ZippedLogReader
 from tests.helpers import Sent, assert_same_rows, landing_of, zipped
-from tests.test_loader import BALANCES, HISTORY, accounts, sent
+from tests.test_loader import BALANCES, HISTORY, NeverPrepares, accounts, sent
 
 
 def segment(file_id, body, trailer):
@@ -38,6 +38,16 @@ def test_a_late_segment_that_spoils_a_full_load_withdraws_it(spark, lake):
         assert accounts(lake) == expected
 
 
+@pytest.mark.parametrize("calls", [([0, 1], [0, 1, 2]), ([1], [1, 2], [0, 1, 2])])
+def test_a_full_load_that_a_late_segment_spoils_gives_way_to_the_one_before(spark, lake, calls):
+    feed = replace(BALANCES, segmented=True)
+    files = [sent(0, ["7|1"], "T|1|1"), segment(1, ["1|1"], "T|1|1"), segment(2, ["2|1"], "no trailer")]
+    for landed in calls:
+        load(landing_of(spark, [feed], [files[number] for number in landed]), FlatFileReader(), lake)
+    load(landing_of(spark, [feed], files), NeverPrepares(), lake)
+    assert accounts(lake) == [("SG", 7)]
+
+
 def test_a_data_zip_takes_the_place_of_the_archive_for_good(spark, lake):
     feed = Feed("log", "log", "REGX", (Field("all", regex=".+"),))
     archived = Sent(1, "log", zipped({"a": "start old"}), folder="archive")
