@@ -3,6 +3,7 @@
 A vector is represented by its nearest pivots, in order. Vectors that point the same way see the pivots in much the
 same order, which Spearman's footrule measures. The index is split by row into shards, each with an inverted file per
 pivot. A block of queries visits every shard, ranks its rows by footrule distance, and scores the best exactly.
+One task takes a block through a whole *rack* of shards, so queries and their finds are shuffled once per rack.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +26,8 @@ from tallydock.runtime.scratch import Measured, materialize
 
 SHARD_ROWS = 8192
 BLOCK_QUERIES = 32768
+RACK_BYTES = 128 * 1024 * 1024
+TASKS_PER_CORE = 2
 
 _ROWS_AT_ONCE = 2048
 _USABLE = """vec_id IS NOT NULL AND exists(embedding, x -> x != 0)
@@ -54,23 +58,36 @@ class PermutationIndex:
         asking = _permutations(distinct, self.pivots, self.depth)
         n_pivots, depth = len(self.pivots.value), self.depth
 
-        def search_shard(rows, block):
-            if not len(rows) or not len(block):
-                return _FOUND.empty_table()
-            shard = _Shard(rows, n_pivots, depth)
-            reranked = max(math.ceil(rerank_share * len(rows)), rerank_least * k + 1)
-            found = [shard.nearest(*query, k, reranked) for query in zip(*_unpack(block))]
-            return pa.table([np.concatenate(column) for column in zip(*found)], schema=_FOUND)
+        def search_rack(rack, block):
+            best = _FOUND.empty_table()
+            if not len(block):
+                return best
+            asked = list(zip(*_unpack(block)))
+            for number in pc.unique(rack["shard"]):
+                rows = rack.filter(pc.equal(rack["shard"], number))
+                shard = _Shard(rows, n_pivots, depth)
+                reranked = max(math.ceil(rerank_share * len(rows)), rerank_least * k + 1)
+                found = zip(*(shard.nearest(*query, k, reranked) for query in asked))
+                best = _best(pa.concat_tables([best, pa.table(list(map(np.concatenate, found)), schema=_FOUND)]), k)
+            return best
 
         n_shards, n_blocks = self.rows.rows // SHARD_ROWS + 1, asking.rows // BLOCK_QUERIES + 1
+        n_racks = self._racks(n_shards, n_blocks)
         own, every = "pmod(xxhash64(vec_id), {}) AS {}", "explode(sequence(0L, {} - 1)) AS {}"
         shards = self.rows.frame.selectExpr("*", own.format(n_shards, "shard"), every.format(n_blocks, "block"))
-        blocks = asking.frame.selectExpr("*", every.format(n_shards, "shard"), own.format(n_blocks, "block"))
-        visits = shards.groupBy("shard", "block").cogroup(blocks.groupBy("shard", "block"))
-        found = visits.applyInArrow(search_shard, "query_id bigint, vec_id bigint, score double")
+        racks = shards.withColumn("rack", F.col("shard") % n_racks)
+        blocks = asking.frame.selectExpr("*", every.format(n_racks, "rack"), own.format(n_blocks, "block"))
+        visits = racks.groupBy("rack", "block").cogroup(blocks.groupBy("rack", "block"))
+        found = visits.applyInArrow(search_rack, "query_id bigint, vec_id bigint, score double")
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
+    def _racks(self, n_shards: int, n_blocks: int) -> int:
+        """The fewest racks that fit into memory and keep all cores busy. Their number has no effect on the result."""
+        row_bytes = 8 * self.pivots.value.shape[1] + 2 * self.depth
+        tasks = TASKS_PER_CORE * self.rows.frame.sparkSession.sparkContext.defaultParallelism
+        return min(n_shards, max(self.rows.rows * row_bytes // RACK_BYTES + 1, math.ceil(tasks / n_blocks)))
+
 
 def build_index(
     embeddings: DataFrame, n_pivots: int = 1024, depth: int = 128, sample_rows: int = 4096
@@ -120,6 +137,12 @@ class _Shard:
         return np.full(len(best), query_id), self._ids[chosen[best]], scores[best]
 
 
+def _best(found: pa.Table, k: int) -> pa.Table:
+    ordered = found.sort_by([("query_id", "ascending"), ("score", "descending"), ("vec_id", "ascending")])
+    queries = ordered["query_id"].to_numpy()
+    return ordered.filter(np.arange(len(queries)) - np.searchsorted(queries, queries) < k)
+
+
 def _far_apart(directions: np.ndarray, count: int) -> np.ndarray:
     """Take the direction that is farthest from all taken so far, so that a dense crowd gets few pivots."""
     taken, nearest = [], np.full(len(directions), -np.inf)

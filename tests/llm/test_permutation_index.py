@@ -47,6 +47,15 @@ def test_recall_over_several_shards_and_blocks(spark, monkeypatch, shape):
     assert recall(rows, search(spark, rows)) >= 0.9
 
 
+def test_the_result_is_the_same_however_many_shards_share_a_rack(spark, monkeypatch):
+    monkeypatch.setattr(permutation_index, "SHARD_ROWS", 600)
+    rows = list(enumerate(np.random.default_rng(0).integers(-2, 3, (3000, 12)).astype(float).tolist()))
+    one_each = search(spark, rows)
+    monkeypatch.setattr(permutation_index, "TASKS_PER_CORE", 0)
+    monkeypatch.setattr(permutation_index, "RACK_BYTES", 600_000)
+    assert search(spark, rows) == one_each and recall(rows, one_each) >= 0.9
+
+
 def test_ties_go_to_the_smaller_id_in_a_crowd_of_equal_vectors(spark):
     rows = [(vec_id, [1.0, 0.5] if vec_id < 900 else [-0.1, vec_id / 1000]) for vec_id in range(1000)]
     assert recall(rows, search(spark, rows)) == 1
