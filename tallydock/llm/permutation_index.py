@@ -118,12 +118,15 @@ class _Shard:
         self._weights = np.arange(depth, 0, -1, dtype=np.uint8)
         self._files = np.zeros((n_pivots, len(rows)), np.uint8)
         self._files[nearest, np.arange(len(rows))[:, None]] = self._weights
+        # NumPy takes minima several times faster against a full matrix than against a broadcast column.
+        self._query_weights = np.repeat(self._weights[:, None], len(rows), axis=1)
         self._norms = np.linalg.norm(self._vectors, axis=1)
         self._distinct = np.unique(self._vectors, axis=0, return_index=True)[1]
         self._mean_direction = _unit(self._vectors).mean(axis=0)
 
     def nearest(self, query_id: int, vector: np.ndarray, pivots: np.ndarray, k: int, reranked: int) -> tuple:
-        agreement = np.minimum(self._files[pivots], self._weights[:, None]).sum(axis=0, dtype=np.uint16)
+        files = self._files[pivots]
+        agreement = np.minimum(files, self._query_weights, out=files).sum(axis=0, dtype=np.uint16)
         footrule = 2.0 * (self._weights.sum() - agreement)
         # A footrule of 0 stands for a cosine of 1, and the mean footrule for the mean cosine.
         mean_cosine = _unit(vector[None])[0] @ self._mean_direction
