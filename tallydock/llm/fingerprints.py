@@ -3,6 +3,9 @@
 The lexicon holds the terms that are neither common nor rare. A signature is the hash of a text's sorted, distinct
 terms within it, so it survives reordering, repetition, stop words and typing errors. Further signatures use random
 subsets of the lexicon, ever sparser, and each survives all edits to terms outside its subset.
+
+A text that the lexicon covers poorly is topped up with its rarest other terms. That keeps a large group of near copies,
+which makes its own terms common, comparable with its edited versions.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tallydock.llm import arrays
 from tallydock.llm.tasks import SLICE_BYTES, supply_package, text_function, whole_text
+from tallydock.operators.joins import join_lookup
 from tallydock.runtime.scratch import materialize
 
 # Subset i holds each term with probability 2 ** (-i / 4), so some subsets suit a text of any length.
@@ -27,6 +31,9 @@ SUBSETS = 48
 _SUBSETS_PER_HALVING = 4
 _SUBSETS_COMPARED = 12
 
+# A text is signed with at least this share of its terms.
+_SIGNED_SHARE = 0.5
+
 MAX_LEXICON_TERMS = 1 << 24
 _PENDING_TERMS = 1 << 21
 _IN_TERM = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
@@ -34,42 +41,52 @@ _IN_TERM = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)]
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The sorted hashes of the terms within a band of inverse document frequency."""
+    """The sorted hashes of the terms within a band of inverse document frequency.
+
+    ``common`` has those of the terms that more than ``most_holders`` texts hold, and how many hold each.
+    """
 
     spark: SparkSession
     terms: Broadcast[np.ndarray]
+    common: Broadcast[tuple[np.ndarray, np.ndarray]]
+    most_holders: float
 
     def signatures(self, text: Column | str, min_terms: int = 5) -> Column:
         """A text's fingerprint: an array of ``SUBSETS`` signatures, the first over the whole lexicon.
 
         A signature is 0 if the text has no term of that subset; a null or empty text has only zeros. A text with
-        fewer than ``min_terms`` terms in the lexicon is signed with all its terms, lest it match unrelated ones.
+        under half its terms in the lexicon, or fewer than ``min_terms``, is topped up with its rarest other terms, and
+        with all that are about as common as those.
         """
-        terms = self.terms
+        terms, common, most_holders = self.terms, self.common, self.most_holders
 
         def sign_slice(texts: pa.Array) -> pa.Array:
-            return _sign(texts, terms.value, min_terms)
+            return _sign(*_signed_terms(texts, terms.value, common.value, most_holders, min_terms))
 
         return text_function(self.spark, sign_slice, "array<bigint>", streamed=False)(text)
 
 
 def fit_lexicon(docs: DataFrame, min_idf: float = 2.0, max_idf: float = 10.0) -> Lexicon:
-    """The terms of ``text`` whose ln(rows / rows with the term) lies within the band, counted over all rows.
+    """The terms of ``text`` whose ln(texts / texts with the term) lies within the band, over all distinct texts.
 
-    Terms are runs of letters and digits, in lower case. Null texts and repeated rows count as rows, and no rows give
+    Terms are runs of letters and digits, in lower case. Copies count once, null is the empty text, and no rows give
     an empty lexicon. It cannot hold more than ``exp(max_idf)`` times the distinct terms of an average text, however
     many texts there are. One above ``MAX_LEXICON_TERMS`` is refused rather than cut.
     """
-    spark, rows = docs.sparkSession, docs.count()
+    spark = docs.sparkSession
     supply_package(spark)
-    partial = docs.select(whole_text("text").alias("text")).mapInArrow(_count_terms, "term bigint, holders bigint")
+    partial = _distinct_texts(docs).mapInArrow(_count_terms, "term bigint, holders bigint")
     holders = partial.groupBy("term").agg(F.sum("holders").alias("holders"))
-    in_band = F.col("holders").between(rows * math.exp(-max_idf), rows * math.exp(-min_idf))
-    band = materialize(holders.where(in_band).select("term"))
-    if band.rows > MAX_LEXICON_TERMS:
-        raise ValueError(f"the band holds {band.rows} terms; lower max_idf")
-    terms = np.sort(band.frame.toArrow()["term"].to_numpy().view(np.uint64))
-    return Lexicon(spark, spark.sparkContext.broadcast(terms))
+    counted = materialize(holders, texts="coalesce(max(if(term IS NULL, holders, NULL)), 0)")
+    least, most = (counted.figures["texts"] * math.exp(-idf) for idf in (max_idf, min_idf))
+    not_rare = counted.frame.where(F.col("term").isNotNull() & (F.col("holders") >= least))
+    if (size := not_rare.count()) > MAX_LEXICON_TERMS:
+        raise ValueError(f"the lexicon holds {size} terms; lower max_idf")
+    terms, counts = (column.to_numpy() for column in not_rare.toArrow().columns)
+    order = np.argsort(terms.view(np.uint64))
+    terms, counts = terms.view(np.uint64)[order], counts[order]
+    common, broadcast = counts > most, spark.sparkContext.broadcast
+    return Lexicon(spark, broadcast(terms[~common]), broadcast((terms[common], counts[common])), most)
 
 
 def as_hex(signatures: Column | str) -> Column:
@@ -87,6 +104,15 @@ def likeness(first: Column | str, second: Column | str) -> Column:
     return F.coalesce(F.try_divide(F.size(F.array_remove(compared, False)), F.size(compared)), F.lit(1.0))
 
 
+def _distinct_texts(docs: DataFrame) -> DataFrame:
+    """Each ``text`` once. Only those whose hash recurs have to be compared."""
+    texts = docs.select(whole_text("text").alias("text")).withColumn("digest", F.xxhash64("text"))
+    recurring = materialize(texts.groupBy("digest").agg(F.count("*").alias("copies")).where("copies > 1"))
+    marked = join_lookup(texts, recurring, ["digest"], "left")
+    single, copied = (marked.where(which).select("text") for which in ("copies IS NULL", "copies IS NOT NULL"))
+    return single.union(copied.distinct())
+
+
 def _term_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = arrays.flat_bytes(pc.utf8_lower(texts.cast(pa.string())))
     starts, ends, terms_by_text = arrays.runs_of_kind(_IN_TERM[data], offsets)
@@ -94,12 +120,15 @@ def _term_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Partial counts of the texts that hold each term. The null term counts all texts."""
+
     def counted(some: list[np.ndarray]) -> pa.RecordBatch:
         terms, holders = np.unique(np.concatenate(some), return_counts=True)
         return pa.record_batch({"term": terms.view(np.int64), "holders": holders})
 
-    pending = []
+    pending, texts = [], 0
     for batch in batches:
+        texts += len(batch)
         for first, last in arrays.bounded_runs(arrays.flat_bytes(batch["text"])[1], SLICE_BYTES):
             pending.append(_term_sets(batch["text"][first:last])[0])
             if sum(map(len, pending)) >= _PENDING_TERMS:
@@ -107,20 +136,43 @@ def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pending = []
     if pending:
         yield counted(pending)
+    yield pa.record_batch({"term": pa.nulls(1, pa.int64()), "holders": [texts]})
 
 
-def _sign(texts: pa.Array, lexicon: np.ndarray, min_terms: int) -> pa.Array:
-    terms, offsets = _term_sets(texts)
-    listed = lexicon.take(np.searchsorted(lexicon, terms), mode="clip") == terms if len(lexicon) else terms != terms
-    too_few = arrays.sums(listed.astype(np.int64), offsets) < min_terms
-    kept = np.flatnonzero(listed | np.repeat(too_few, np.diff(offsets)))
-    terms, offsets = terms[kept], np.searchsorted(kept, offsets)
+def _among(terms: np.ndarray, known: np.ndarray) -> np.ndarray:
+    return known.take(np.searchsorted(known, terms), mode="clip") == terms if len(known) else terms != terms
 
-    signatures = np.empty((len(texts), SUBSETS), np.uint64)
+
+def _signed_terms(
+    texts: pa.Array, lexicon: np.ndarray, common: tuple[np.ndarray, np.ndarray], most_holders: float, min_terms: int
+) -> tuple[np.ndarray, np.ndarray]:
+    terms, offsets = _term_sets(texts)
+    signed = _among(terms, lexicon)
+    lacking = np.maximum(np.diff(offsets) * _SIGNED_SHARE, min_terms) - arrays.sums(signed.astype(np.int64), offsets)
+    owners = arrays.owners(offsets)
+    others = np.flatnonzero(~signed & (lacking > 0)[owners])
+
+    # Terms that are too rare for the lexicon count as held by none.
+    (common_terms, common_holders), holders = common, np.zeros(len(others), np.int64)
+    is_common = _among(terms[others], common_terms)
+    holders[is_common] = common_holders[np.searchsorted(common_terms, terms[others[is_common]])]
+    owners = owners[others]
+    ranks = arrays.ranges(np.zeros(len(texts), np.int64), np.bincount(owners, minlength=len(texts)))
+    needed, reach = np.lexsort((holders, owners))[ranks < lacking[owners]], np.zeros(len(texts), np.int64)
+    np.maximum.at(reach, owners[needed], holders[needed])
+    # A group of near copies lifts all its terms alike, so those that it took out of the band lie within a band's width.
+    signed[others] = holders <= reach[owners] + most_holders
+    kept = np.flatnonzero(signed)
+    return terms[kept], np.searchsorted(kept, offsets)
+
+
+def _sign(terms: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    n_texts = len(offsets) - 1
+    signatures = np.empty((n_texts, SUBSETS), np.uint64)
     for subset, multiplier in enumerate(arrays.mix(np.arange(SUBSETS)) | np.uint64(1)):
         share = int(2 ** (64 - subset / _SUBSETS_PER_HALVING)) - 1
         members = np.flatnonzero(terms * multiplier <= np.uint64(share))
         borders = np.searchsorted(members, offsets)
-        places = arrays.ranges(np.zeros(len(texts), np.int64), np.diff(borders)).astype(np.uint64)
+        places = arrays.ranges(np.zeros(n_texts, np.int64), np.diff(borders)).astype(np.uint64)
         signatures[:, subset] = arrays.sums(arrays.mix(terms[members] + places * multiplier), borders)
-    return arrays.list_array(signatures.ravel().view(np.int64), np.arange(len(texts) + 1) * SUBSETS)
+    return arrays.list_array(signatures.ravel().view(np.int64), np.arange(n_texts + 1) * SUBSETS)

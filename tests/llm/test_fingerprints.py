@@ -3,6 +3,8 @@ import re
 from collections import Counter
 from statistics import mean
 
+import pytest
+
 from tallydock.llm.fingerprints import SUBSETS, as_hex, fit_lexicon, likeness
 from tests.llm.corpora import awkward_rows, documents, edited, prose, with_clashing_columns
 
@@ -43,6 +45,46 @@ def test_likeness_falls_with_the_share_of_edited_words_at_every_length(spark):
     assert same == 1 and close > 0.75 and 0.25 < half < 0.6 and other < 0.05
 
 
+def test_copies_do_not_change_the_lexicon(spark, any_size):
+    texts = [prose(30, seed) for seed in range(20)]
+    once, copied = (fit_lexicon(documents(spark, enumerate(rows))) for rows in (texts, texts + texts[:2] * 15))
+    assert len(once.terms.value) > 500 and copied.terms.value.tolist() == once.terms.value.tolist()
+
+
+@pytest.mark.parametrize("edits", [0, 3, 8])
+def test_a_third_of_the_rows_as_copies_stay_like_their_edited_versions(spark, edits):
+    # No other text has these words, so only the copies can make them common.
+    original = " ".join(f"z{word}" for word in prose(280, "copied").split())
+    others = [prose(280, seed) for seed in range(120)]
+    copies = [edited(original, edits, seed) for seed in range(60)]
+    docs = documents(spark, enumerate(copies + others))
+    rows = [
+        (copy, original, " ".join(copy.split()[:210] + other.split()[:70]), other)
+        for copy, other in zip(copies, others)
+    ]
+    frame = spark.createDataFrame(rows, "a string, b string, c string, d string").coalesce(1)
+
+    def mean_likeness(lexicon):
+        signed = frame.select(*(lexicon.signatures(name).alias(name) for name in "abcd"))
+        return tuple(map(mean, zip(*signed.select(*(likeness("a", name) for name in "bcd")).collect())))
+
+    found, over_all_terms = mean_likeness(fit_lexicon(docs)), mean_likeness(fit_lexicon(docs, 0, 10))
+    assert found == over_all_terms
+    near_original, near_edited, near_other = found
+    assert near_original > near_edited > near_other
+
+
+def test_a_poorly_covered_text_is_topped_up_with_its_rarest_other_terms(spark):
+    texts = [f"own{n} {'often seen here' if n < 8 else ''} the of and to in" for n in range(20)]
+    lexicon, listed = fit_lexicon(documents(spark, enumerate(texts))), "own0 own1 own2 own3 own4"
+    rest = ["often seen here the of and to", "often seen here of and to in", "often seen the of and to in"]
+    probes = documents(spark, enumerate(f"{listed} {words}" for words in rest))
+    first, other_commonest, other_rarest = (
+        row[1] for row in sorted(probes.select("doc_id", lexicon.signatures("text")).collect())
+    )
+    assert first == other_commonest != other_rarest
+
+
 def test_awkward_rows_get_fingerprints_even_from_an_empty_lexicon(spark):
     docs = with_clashing_columns(documents(spark, awkward_rows()))
     for lexicon in (fit_lexicon(docs), fit_lexicon(documents(spark, []))):
