@@ -13,16 +13,16 @@ from pyspark.sql import functions as F
 from tallydock.llm.arrays import list_array
 from tallydock.llm.network import Network, fit_network
 from tallydock.llm.tasks import text_function
-from tallydock.llm.word_vectors import POOLED_SIZE, fit_word_vectors, pool
+from tallydock.llm.word_vectors import POOLED_SIZE, WordVectors, fit_word_vectors, pool
 from tallydock.runtime.scratch import materialize
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Word vectors and a network, both of fixed size."""
+    """The vectors of a corpus's words, and a network of fixed size."""
 
     spark: SparkSession
-    vectors: Broadcast[np.ndarray]
+    vectors: Broadcast[WordVectors]
     network: Network
 
     def score(self, text: Column | str) -> Column:

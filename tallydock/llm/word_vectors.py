@@ -2,13 +2,14 @@
 
 Every word has a sparse random *index vector*. Its *context vector* is the sum of the index vectors of its neighbours
 over the whole corpus, so words that are used alike get like vectors, in one pass and without any factorisation.
-Words are runs of letters, of digits, of signs or of line breaks, as written. They are hashed into a table of fixed
-size, which therefore does not grow with the corpus.
+Words are runs of letters, of digits, of signs or of line breaks, as written. Each is known by a 64-bit hash and has a
+context vector of its own, so the model grows with the vocabulary: by 41 bytes for a rare word, 272 for a common one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
@@ -19,43 +20,76 @@ from pyspark.sql import functions as F
 from tallydock.llm import arrays
 from tallydock.llm.tasks import SLICE_BYTES, supply_package, whole_text
 
-TABLE_ROWS = 1 << 15
 DIMENSIONS = 32
 POOLED_SIZE = 2 * DIMENSIONS + 8
 
 _NON_ZEROS = 4
 _SPACE, _LETTER, _DIGIT, _SIGN, _BREAK = range(5)
 
-
-def fit_word_vectors(docs: DataFrame) -> np.ndarray:
-    """A column per word: its context vector over all texts, centred and of length 1, and then its index vector."""
+_SHARD_BITS = 12
+_PENDING_WORDS = 1 << 20
+# The sums of most words fit into a byte each.
+_SUM_TYPES = (np.int8, np.int64)
+_PACKED = "shard int, width int, words binary, sums binary"
+
+# Sorted hashes of words, and a row for each: the number of its neighbours, then the sum of their index vectors.
+Contexts = tuple[np.ndarray, np.ndarray]
+
+
+@dataclass(frozen=True)
+class WordVectors:
+    """The contexts of all words of a corpus, in a table for each width of their sums, and the mean context."""
+
+    tables: tuple[Contexts, ...]
+    centre: np.ndarray
+
+    def of(self, words: np.ndarray) -> np.ndarray:
+        """A column per word: its context vector, centred and of length 1 (0 if unseen), and then its index vector."""
+        sums = np.zeros((len(words), 1 + DIMENSIONS))
+        for known, known_sums in self.tables:
+            rows = np.searchsorted(known, words)
+            found = known.take(rows, mode="clip") == words
+            sums[found] = known_sums[rows[found]]
+        centred = sums[:, 1:] - np.outer(sums[:, 0], self.centre)
+        vectors = np.zeros((2 * DIMENSIONS, len(words)), np.float32)
+        vectors[:DIMENSIONS] = centred.T / np.maximum(np.linalg.norm(centred, axis=1), 1e-9)
+        places, signs = _index_vectors(words)
+        vectors[DIMENSIONS + places, np.arange(len(words))] = signs / np.sqrt(_NON_ZEROS)
+        return vectors
+
+    def __reduce__(self) -> tuple:
+        # Every executor keeps a broadcast on its disk, and the sums are mostly zeros.
+        tables = [(words, pa.compress(sums, "zstd", asbytes=True), sums.dtype) for words, sums in self.tables]
+        return _inflated, (tables, self.centre)
+
+
+def fit_word_vectors(docs: DataFrame) -> WordVectors:
+    """The vectors of every word, from all texts."""
     supply_package(docs.sparkSession)
-    names = [f"d{dimension}" for dimension in range(DIMENSIONS)]
-    schema = ", ".join(f"{name} bigint" for name in ("word", "uses", *names))
-    partial = docs.select(whole_text("text").alias("text")).mapInArrow(_sum_contexts, schema)
-    totals = partial.groupBy("word").agg(*(F.sum(name).alias(name) for name in ("uses", *names))).toArrow()
-    sums = np.zeros((1 + DIMENSIONS, TABLE_ROWS))
-    sums[:, totals["word"].to_numpy()] = [totals[name].to_numpy() for name in ("uses", *names)]
-    return _vector_table(sums[0], sums[1:])
+    partial = docs.select(whole_text("text").alias("text")).mapInArrow(_sum_contexts, _PACKED)
+    totals = partial.repartition("shard").mapInArrow(_total_contexts, _PACKED).toArrow()
+    tables = tuple(_unpack(totals))
+    overall = sum((sums.sum(axis=0, dtype=np.int64) for _, sums in tables), np.zeros(1 + DIMENSIONS, np.int64))
+    return WordVectors(tables, overall[1:] / max(overall[0], 1))
 
 
-def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
+def pool(texts: pa.Array, vectors: WordVectors) -> np.ndarray:
     """A row of ``POOLED_SIZE`` numbers per text, all 0 for one without words.
 
     They are the mean of its word vectors; the mean likeness of neighbouring ones and the length of the mean, each for
     both halves of the vectors; and how the pool is made up: its size, variety, and the share of its commonest word.
     """
-    words, offsets = _words(texts)
+    distinct, words, offsets = _words(texts)
     counts, has_next = np.diff(offsets), _has_next(offsets)
     totals, likeness = [], np.zeros((2, len(words)), np.float32)
-    for dimension, column in enumerate(vectors):
+    for dimension, column in enumerate(vectors.of(distinct)):
         values = column.take(words)
         totals.append(arrays.sums(values, offsets))
         likeness[dimension // DIMENSIONS, :-1] += values[:-1] * values[1:]
     totals += [arrays.sums(half * has_next, offsets) for half in likeness]
 
-    entries, uses = np.unique(arrays.owners(offsets) * TABLE_ROWS + words, return_counts=True)
-    rows, commonest = entries // TABLE_ROWS, np.zeros(len(texts), np.int64)
+    entries, uses = np.unique(arrays.owners(offsets) * len(distinct) + words, return_counts=True)
+    rows, commonest = entries // len(distinct), np.zeros(len(texts), np.int64)
     np.maximum.at(commonest, rows, uses - 1)
     totals += [np.bincount(rows, minlength=len(texts)), np.bincount(rows, uses * np.log(uses), len(texts)), commonest]
 
@@ -64,34 +98,88 @@ def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
     return np.column_stack([means, lengths, np.log1p(counts)])
 
 
-def _vector_table(uses: np.ndarray, contexts: np.ndarray) -> np.ndarray:
-    centred = contexts - np.outer(contexts.sum(axis=1), uses) / max(uses.sum(), 1)
-    index = np.zeros((DIMENSIONS, TABLE_ROWS))
-    places, signs = _index_vectors()
-    index[places, np.arange(TABLE_ROWS)] = signs / np.sqrt(_NON_ZEROS)
-    return np.vstack([centred / np.maximum(np.linalg.norm(centred, axis=0), 1e-9), index]).astype(np.float32)
+def _inflated(compressed: list[tuple[np.ndarray, bytes, np.dtype]], centre: np.ndarray) -> WordVectors:
+    tables = []
+    for words, content, sum_type in compressed:
+        sums = pa.decompress(content, len(words) * (1 + DIMENSIONS) * sum_type.itemsize, "zstd")
+        tables.append((words, np.frombuffer(sums, sum_type).reshape(-1, 1 + DIMENSIONS)))
+    return WordVectors(tuple(tables), centre)
 
 
 def _sum_contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    places, signs = _index_vectors()
-    uses, contexts = np.zeros(TABLE_ROWS, np.int64), np.zeros(TABLE_ROWS * DIMENSIONS, np.int64)
+    pending = []
     for batch in batches:
         for first, last in arrays.bounded_runs(arrays.flat_bytes(batch["text"])[1], SLICE_BYTES):
-            words, offsets = _words(batch["text"][first:last])
-            before = np.flatnonzero(_has_next(offsets))
-            for word, neighbour in ((words[before], words[before + 1]), (words[before + 1], words[before])):
-                uses += np.bincount(word, minlength=TABLE_ROWS)
-                for place, sign in zip(places, signs):
-                    np.add.at(contexts, word * DIMENSIONS + place.take(neighbour), sign.take(neighbour))
-    used = np.flatnonzero(uses)
-    columns = {f"d{dimension}": contexts[used * DIMENSIONS + dimension] for dimension in range(DIMENSIONS)}
-    yield pa.record_batch({"word": used, "uses": uses[used], **columns})
-
-
-@cache
-def _index_vectors() -> tuple[np.ndarray, np.ndarray]:
+            pending += _by_width(*_contexts(batch["text"][first:last]))
+            if sum(len(words) for words, _ in pending) >= _PENDING_WORDS:
+                yield from _pack(*_added(pending))
+                pending = []
+    if pending:
+        yield from _pack(*_added(pending))
+
+
+def _total_contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if batches := list(batches):
+        packed = pa.Table.from_batches(batches).sort_by("shard")
+        shards = packed["shard"].to_numpy()
+        for first, count in zip(*np.unique(shards, return_index=True, return_counts=True)[1:]):
+            yield from _pack(*_added(list(_unpack(packed.slice(first, count)))))
+
+
+def _contexts(texts: pa.Array) -> Contexts:
+    distinct, words, offsets = _words(texts)
+    before, sums = np.flatnonzero(_has_next(offsets)), np.zeros((len(distinct), 1 + DIMENSIONS), np.int64)
+    places, signs = _index_vectors(distinct)
+    for word, neighbour in ((words[before], words[before + 1]), (words[before + 1], words[before])):
+        sums[:, 0] += np.bincount(word, minlength=len(distinct))
+        for place, sign in zip(places + 1, signs):
+            np.add.at(sums.ravel(), word * (1 + DIMENSIONS) + place.take(neighbour), sign.take(neighbour))
+    return distinct, sums
+
+
+def _added(parts: list[Contexts]) -> Contexts:
+    words = np.unique(np.concatenate([own for own, _ in parts]))
+    totals = np.zeros((len(words), 1 + DIMENSIONS), np.int64)
+    for own, sums in parts:
+        cells = np.searchsorted(words, own)[:, None] * (1 + DIMENSIONS) + np.arange(1 + DIMENSIONS)
+        np.add.at(totals.ravel(), cells.ravel(), sums.astype(np.int64, copy=False).ravel())
+    return words, totals
+
+
+def _by_width(words: np.ndarray, sums: np.ndarray) -> Iterator[Contexts]:
+    narrow = sums[:, 0] <= np.iinfo(_SUM_TYPES[0]).max
+    for chosen, sum_type in zip((narrow, ~narrow), _SUM_TYPES):
+        yield words[chosen], sums.astype(sum_type, copy=False)[chosen]
+
+
+def _pack(words: np.ndarray, sums: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """A row for each shard, which is a range of hashes, and each width of sums."""
+    for width, (own, stored) in enumerate(_by_width(words, sums)):
+        if len(own):
+            shards, counts = np.unique(own >> (64 - _SHARD_BITS), return_counts=True)
+            offsets = arrays.offsets_of(counts)
+            yield pa.record_batch(
+                {
+                    "shard": shards.astype(np.int32),
+                    "width": np.full(len(shards), width, np.int32),
+                    "words": arrays.binary_array(own, offsets),
+                    "sums": arrays.binary_array(stored.ravel(), offsets * (1 + DIMENSIONS)),
+                }
+            )
+
+
+def _unpack(packed: pa.Table) -> Iterator[Contexts]:
+    """The words and sums of each width that occurs, shard after shard."""
+    order = np.argsort(packed["shard"].to_numpy())
+    for width, sum_type in enumerate(_SUM_TYPES):
+        if rows := order[packed["width"].to_numpy()[order] == width].tolist():
+            words, sums = (b"".join(column[row].as_buffer() for row in rows) for column in packed.columns[2:])
+            yield np.frombuffer(words, np.uint64), np.frombuffer(sums, sum_type).reshape(-1, 1 + DIMENSIONS)
+
+
+def _index_vectors(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The places and signs of each word's non-zeros, one in each equal part of the dimensions."""
-    lots = arrays.mix(np.arange(1, _NON_ZEROS * TABLE_ROWS + 1)).view(np.int64).reshape(_NON_ZEROS, TABLE_ROWS)
+    lots = arrays.mix(words + np.arange(1, _NON_ZEROS + 1, dtype=np.uint64)[:, None] * arrays.GOLDEN).view(np.int64)
     width = DIMENSIONS // _NON_ZEROS
     return lots % width + width * np.arange(_NON_ZEROS)[:, None], np.where(lots < 0, -1, 1)
 
@@ -104,10 +192,13 @@ def _byte_kinds() -> np.ndarray:
     return kinds
 
 
-def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted hashes of the distinct words, each word's place among them, and the offsets that divide the texts."""
     data, offsets = arrays.flat_bytes(texts)
     starts, ends, words_by_text = arrays.runs_of_kind(_byte_kinds()[data], offsets)
-    return arrays.hash_spans(data, starts, ends).view(np.int64) & (TABLE_ROWS - 1), words_by_text
+    coded = pa.array(arrays.hash_spans(data, starts, ends)).dictionary_encode()
+    distinct, places = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
+    return distinct, places.take(coded.indices.to_numpy()), words_by_text
 
 
 def _has_next(offsets: np.ndarray) -> np.ndarray:

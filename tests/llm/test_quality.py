@@ -1,6 +1,7 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallydock.llm import queries
@@ -19,6 +20,15 @@ def test_words_that_are_used_alike_get_like_vectors(spark):
     assert cat @ dog > 0.99 and cat @ rose < 0.6
 
 
+def test_words_keep_their_own_contexts_in_a_large_vocabulary(spark):
+    alike, unseen = ([f"{stem}{'x' * n}" for n in range(20)] for stem in ("Cat", "Yak"))
+    sentences = [f"The {word} Sleeps" for uses, word in enumerate(alike) for _ in range(1 + 10 * uses)]
+    vectors = fit_word_vectors(documents(spark, enumerate([*sentences, *(prose(5000, seed) for seed in range(40))]), 2))
+    contexts, unknown = (pool(pa.array(words), vectors)[:, :DIMENSIONS] for words in (alike, unseen))
+    assert contexts @ contexts[0] == pytest.approx(1, abs=1e-5)
+    assert not unknown.any()
+
+
 def test_the_network_learns_what_no_line_separates():
     points = np.random.default_rng(0).normal(size=(1500, 2))
     labels = (points[:, 0] * points[:, 1] > 0).astype(float)
