@@ -12,8 +12,8 @@ from tallydock.runtime.scratch import Measured, materialize
 def connected_components(links: DataFrame) -> Measured:
     """``node`` and ``root``, the least node that it can reach, for each node of ``links`` that is not its own root.
 
-    ``links`` has two integer columns. The number of passes grows with the logarithm of the largest component. The
-    neighbours of a node are never gathered: their minimum is aggregated, and joined back without skew.
+    ``links`` has two columns of one ordered type. The number of passes grows with the logarithm of the largest
+    component. The neighbours of a node are never gathered: their minimum is aggregated, and joined back without skew.
     """
     ends = links.toDF("a", "b").where("a != b")
     edges = materialize(ends.selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct())

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallydock.llm import bpe
 from tallydock.llm.jaccard_join import near_duplicate_groups
+from tallydock.llm.minhash_dedup import minhash_groups
 from tallydock.llm.mixing import mix_sources
 from tallydock.llm.permutation_index import build_index
 from tallydock.llm.quality import QualityModel, fit_quality
@@ -118,5 +119,10 @@ def nearest_neighbours(spark: SparkSession, tables: Tables) -> DataFrame:
     return build_index(embeddings).search(embeddings.where(F.col("vec_id") % QUERY_STRIDE == 0), NEIGHBOURS)
 
 
+def minhash_duplicates(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Group the documents that are linked by sharing 85 percent of their three-word shingles, and keep one of each."""
+    return minhash_groups(read_table(spark, tables, "documents"), words=3, percent=85)
+
+
 def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
