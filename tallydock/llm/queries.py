@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock.llm import bpe
+from tallydock.llm.collocations import find_collocations, strongest
 from tallydock.llm.jaccard_join import near_duplicate_groups
 from tallydock.llm.minhash_dedup import minhash_groups
 from tallydock.llm.mixing import mix_sources
@@ -30,6 +31,7 @@ QUALITY_THRESHOLD = 0.3
 REPEAT_BYTES = 400
 NEIGHBOURS = 20
 QUERY_STRIDE = 20
+COLLOCATIONS_SHOWN = 2000
 
 URL_RULES = (
     Rule("allow", "com", "/"),
@@ -124,5 +126,10 @@ def minhash_duplicates(spark: SparkSession, tables: Tables) -> DataFrame:
     return minhash_groups(read_table(spark, tables, "documents"), words=3, percent=85)
 
 
+def top_collocations(spark: SparkSession, tables: Tables) -> DataFrame:
+    """List each language's most tightly bound phrases of two or three words."""
+    return strongest(find_collocations(read_table(spark, tables, "documents")), COLLOCATIONS_SHOWN)
+
+
 def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
