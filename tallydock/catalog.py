@@ -108,6 +108,7 @@ class Feed:
         century_start: The first year that a two-digit year can mean.
         segmented: A delivery comes as several files that end in ``_01``, ``_02`` and so on.
         load_type: FLL (full) and APD (delta) replace their site and date; HST and ADD add a run.
+        compacts: Each load of a feed that adds runs ends by merging those of its site and date.
         error_threshold: The invalid records that a load may have: below 1 a share, else a number.
         date_period: If given, such as month, the declared date need only lie in the business date's period.
         parent_id: The bundle that carries this feed, as the member ``file_name``.
@@ -129,6 +130,7 @@ class Feed:
     century_start: int = DateRule.first_year
     segmented: bool = False
     load_type: str = "HST"
+    compacts: bool = False
     frequency: str = "D"
     source_system: str | None = None
     error_threshold: Decimal = Decimal(0)
@@ -275,6 +277,7 @@ def _feed(row: Mapping[str, Any], fields: Sequence[Field]) -> Feed:
         implied_decimals=bool(row["implied_dec"]),
         segmented=bool(row["segmented"]),
         load_type=row["load_type"],
+        compacts=bool(row.get("compact_runs")),
         frequency=row["freq_cd"],
         source_system=row["src_sys_cd"],
         error_threshold=row["err_threshold"] or Decimal(0),

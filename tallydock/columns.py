@@ -2,6 +2,9 @@
 
 RUN = "proc_instance_id"
 
+# On a compacted row, the note that names the run which loaded it.
+LOADED_BY = "_loaded_by"
+
 SITE_DATE = ("site_id", "biz_dt")
 SITE_DATE_RUN = (*SITE_DATE, RUN)
 FEED_SITE_DATE = ("feed_id", *SITE_DATE)

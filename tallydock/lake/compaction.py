@@ -1,11 +1,15 @@
-"""Merging the runs of a history table, and taking a run out again when its delivery is loaded anew."""
+"""Merging the runs of a history table, and taking a run out again when its delivery is loaded anew.
+
+Every merged row carries a note of the run that loaded it. The note is published with the row and survives further
+compactions, so the rows of a logged run can always be found again.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallydock.columns import RUN, SITE_DATE, SITE_DATE_RUN
+from tallydock.columns import LOADED_BY, RUN, SITE_DATE, SITE_DATE_RUN
 from tallydock.lake.store import Lake, Table
 from tallydock.operators.joins import join_lookup
 from tallydock.operators.running import line_block
@@ -15,28 +19,39 @@ _ABSORBED_RUNS = "absorbed_runs"
 _MERGED = ".c"
 
 
-def compact_runs(lake: Lake, table: Table, target: Table | None = None, drop_sources: bool = True) -> Measured:
-    """Rewrite each site and date of a history table that has several runs as one run, keeping every row.
+def compact_runs(
+    lake: Lake, table: Table, target: Table | None = None, drop_sources: bool = True, only: DataFrame | None = None
+) -> Measured:
+    """Rewrite each site and date of a history table that has rows of several runs as one run, keeping every row.
 
     The new run's id sorts just after the last one it replaces. It is published, and the old runs are
     dropped, in one step, so a stop at any point leaves a whole table. Given another ``target`` table,
-    the sources may be kept. Returns the rewritten sites and dates, with their ``runs_before``.
+    the sources may be kept. ``only`` lists the sites and dates to look at. Returns the rewritten ones, with their
+    ``runs_before``.
     """
-    same_day = Window.partitionBy(*SITE_DATE)
-    described = {"runs_before": F.count(RUN).over(same_day), "last_run": F.max(RUN).over(same_day)}
+    partitions = table.partitions().frame
     # Exactly the runs listed here are copied and dropped, so a load that publishes meanwhile is unharmed.
-    sources = materialize(table.partitions().frame.withColumns(described).where("runs_before > 1"), "biz_dt")
+    sources = _sharing_a_day(partitions if only is None else partitions.join(only, [*SITE_DATE], "left_semi"))
+    if sources.rows:
+        filled = table.read(sources).select(*SITE_DATE_RUN).distinct()
+        sources = _sharing_a_day(sources.frame.join(filled, [*SITE_DATE_RUN], "left_semi"))
     days = sources.where(f"{RUN} = last_run")
     if sources.rows:
         new_id = F.concat("last_run", F.lit(_MERGED))
-        rows = join_lookup(table.read(sources), days.select(*SITE_DATE, "last_run"), SITE_DATE).withColumn(RUN, new_id)
-        batch = (target or table).write(rows.select(*table.latest().schema.names), SITE_DATE_RUN)
+        rows = join_lookup(as_loaded(table, sources), days.select(*SITE_DATE, "last_run"), SITE_DATE)
+        merged = rows.withColumns({LOADED_BY: F.col(RUN), RUN: new_id}).select(*table.latest().schema.names, LOADED_BY)
+        batch = (target or table).write(merged, SITE_DATE_RUN)
         lake.journal(_ABSORBED_RUNS).append(sources.frame.select(F.lit(batch.name).alias("tbl_nm"), *SITE_DATE_RUN))
         drops = [table.dropping(sources.frame)] if drop_sources or target is None else []
         lake.publish(batch.replacing(days.frame.withColumn(RUN, new_id)), *drops)
     return days.select(*SITE_DATE, "runs_before")
 
 
+def as_loaded(table: Table, partitions: Measured | None = None) -> DataFrame:
+    """A table's rows as if it had never been compacted: each under the id of the run that loaded it."""
+    return table.read(partitions, [LOADED_BY]).withColumn(RUN, F.coalesce(LOADED_BY, RUN)).drop(LOADED_BY)
+
+
 def withdrawing(lake: Lake, runs: DataFrame, files: DataFrame) -> list[DataFrame]:
     """The changes that take the rows of ``files`` out of the merged runs that have absorbed one of ``runs``."""
     journal = lake.journal(_ABSORBED_RUNS)
@@ -48,6 +63,13 @@ def withdrawing(lake: Lake, runs: DataFrame, files: DataFrame) -> list[DataFrame
         own_days = days.frame.where(F.col("tbl_nm") == table.name)
         merged = table.partitions().frame.where(F.col(RUN).endswith(_MERGED))
         holding = materialize(merged.join(own_days, [*SITE_DATE], "left_semi"))
-        others = join_lookup(table.read(holding), materialize(files), ["file_id"], "left_anti", line_block())
-        changes.append(table.write(others.select(*table.latest().schema.names), SITE_DATE_RUN).replacing(holding.frame))
+        rows = table.read(holding, [LOADED_BY])
+        others = join_lookup(rows, materialize(files), ["file_id"], "left_anti", line_block())
+        changes.append(table.write(others.select(*rows.columns), SITE_DATE_RUN).replacing(holding.frame))
     return changes
+
+
+def _sharing_a_day(runs: DataFrame) -> Measured:
+    same_day = Window.partitionBy(*SITE_DATE)
+    described = {"runs_before": F.count(RUN).over(same_day), "last_run": F.max(RUN).over(same_day)}
+    return materialize(runs.withColumns(described).where("runs_before > 1"), "biz_dt")

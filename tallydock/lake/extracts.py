@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from tallydock.functions.dates import format_seconds
 from tallydock.functions.numbers import sum_or_zero, total_type
 from tallydock.lake.runs import EXPORT_STAGES, RunLog
 from tallydock.lake.store import Batch, Lake, Table
+from tallydock.operators.cells import split_sql
 from tallydock.runtime.concurrency import concurrently
 from tallydock.runtime.scratch import Measured, materialize
 
@@ -40,6 +42,13 @@ class Dialect:
         return _plain(value)
 
 
+class Exported(NamedTuple):
+    """By site and date: each ``record`` that was written, and each extract's ``control_rows`` and ``control_total``."""
+
+    records: DataFrame
+    controls: Measured
+
+
 class Extracts:
     """A named export: per site and date, UTF-8 text files and a control file of one line.
 
@@ -53,19 +62,21 @@ class Extracts:
 
     def write(
         self, rows: DataFrame, columns: Sequence[str], total: str | None, expected: DataFrame | None = None
-    ) -> Measured:
-        """Export ``columns`` of ``rows``, and return each extract's ``control_rows`` and ``control_total``.
+    ) -> Exported:
+        """Export ``columns`` of ``rows``, which are read once, so that data and control records cannot disagree.
 
         The ``expected`` sites and dates get a control record even if they have no rows.
         """
         with RunLog(self._lake).attempt(EXPORT_STAGES) as attempt:
             attempt.next_stage()
-            records = rows.select(*SITE_DATE, self.dialect.record(rows, columns).alias("value"))
+            amount = (F.col(total) if total else F.lit(None).cast("decimal(1,0)")).alias("amount")
+            stored = materialize(rows.select(*SITE_DATE, self.dialect.record(rows, columns).alias("value"), amount))
+            records = stored.frame.drop("amount")
             data, (figures, controls) = concurrently(
                 self._lake.spark,
                 [
                     lambda: self.data.write(records, SITE_DATE, file_format="text"),
-                    lambda: self._write_controls(_control_figures(rows, total, expected)),
+                    lambda: self._write_controls(_control_figures(stored.frame, bool(total), expected)),
                 ],
             )
 
@@ -80,7 +91,12 @@ class Extracts:
                 "loaded_total": F.col("control_total"),
             }
             attempt.record(figures.frame.withColumns(finished))
-        return figures
+        return Exported(records.withColumnRenamed("value", "record"), figures)
+
+    def read(self) -> DataFrame:
+        """The ``cells`` of every line of the current extracts, as a receiver would split them, by site and date."""
+        cells = split_sql("value", self.dialect.delimiter, self.dialect.quote)
+        return self.data.read().selectExpr(*SITE_DATE, f"{cells} AS cells")
 
     def listing(self) -> DataFrame:
         """Where every extract's ``data_folder`` and ``control_folder`` are, and whether it is ``archived``."""
@@ -112,12 +128,11 @@ def _plain(value: Column) -> Column:
     return value.try_cast("string")
 
 
-def _control_figures(rows: DataFrame, total: str | None, expected: DataFrame | None) -> DataFrame:
-    amount = F.col(total) if total else F.lit(None).cast("decimal(1,0)")
-    counted = rows.select(*SITE_DATE, F.lit(1).alias("present"), amount.alias("amount"))
+def _control_figures(records: DataFrame, has_total: bool, expected: DataFrame | None) -> DataFrame:
+    counted = records.select(*SITE_DATE, F.lit(1).alias("present"), "amount")
     if expected is not None:
         counted = counted.unionByName(expected.select(*SITE_DATE), allowMissingColumns=True)
     exact_total = sum_or_zero("amount", total_type(counted, "amount"))
     return counted.groupBy(*SITE_DATE).agg(
-        F.count("present").alias("control_rows"), F.when(F.lit(bool(total)), exact_total).alias("control_total")
+        F.count("present").alias("control_rows"), F.when(F.lit(has_total), exact_total).alias("control_total")
     )

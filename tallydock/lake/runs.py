@@ -11,9 +11,10 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallydock.columns import FEED_SITE_DATE
 from tallydock.lake.store import Batch, Journal, Lake, Log
 
 PREPARE, STAGE, STANDARDIZE, RECONCILE = FILE_LOAD_STAGES = (211, 212, 213, 214)
@@ -72,6 +73,13 @@ def as_runs(runs: DataFrame) -> DataFrame:
     return runs.selectExpr(*[f"try_cast({values[name]} AS {kind}) AS {name}" for name, kind in RUN_COLUMNS.items()])
 
 
+def without_outgrown(runs: DataFrame) -> DataFrame:
+    """Leave out the runs of deliveries that have since been judged with more segments."""
+    judged = F.when(F.col("outcome") != STOPPED, F.col("segments"))
+    outgrown = F.col("segments") < F.max(judged).over(Window.partitionBy(*FEED_SITE_DATE, "file_nm"))
+    return runs.withColumn("outgrown", outgrown).where("outgrown IS NOT TRUE").drop("outgrown")
+
+
 def current_time() -> Column:
     """Now, in UTC like every time that the lake records."""
     return F.expr(_timestamp_sql(_now()))

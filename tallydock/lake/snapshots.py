@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,12 +12,13 @@ from tallydock.catalog import Feed
 from tallydock.columns import RUN, SITE_DATE, SITE_DATE_RUN
 from tallydock.functions.numbers import sum_or_zero, total_type
 from tallydock.functions.text import column_name, replace_unsupported
+from tallydock.lake.deliveries import delivered_rows
 from tallydock.lake.runs import WAREHOUSE_STAGES, Attempt, RunLog
 from tallydock.lake.store import Lake, Table
 from tallydock.operators.history import EMPTY_DATE_ACTIONS, resolve_dates
 from tallydock.operators.joins import join_lookup
 from tallydock.runtime.concurrency import concurrently
-from tallydock.runtime.scratch import materialize
+from tallydock.runtime.scratch import Measured, materialize
 from tallydock.sources.jdbc import Database
 
 _OUTCOME = """CASE WHEN action = 'fail' THEN 'no_rows'
@@ -34,46 +36,67 @@ class SnapshotPublisher:
             and FAIL fails the run. PREVIOUS takes the latest earlier date with rows, relabelled, or else skips;
             PREVIOUS_THEN_FAIL fails instead of skipping.
         database: If given, each reconciled site is also loaded into its table ``<table>_<site>`` there.
+        dated: Keep a part for every requested date instead, in ``warehouse.<table>_by_date``.
     """
 
     lake: Lake
     feed: Feed
     policy: str = "PREVIOUS"
     database: Database | None = None
+    dated: bool = False
 
     def __post_init__(self) -> None:
         if self.policy not in EMPTY_DATE_ACTIONS:
             raise ValueError(f"unknown empty-date policy: {self.policy}")
+        if self.dated and self.database:
+            raise ValueError("a database table holds one date of its site")
 
     @property
     def target(self) -> Table:
-        return self.lake.table(f"warehouse.{self.feed.table}")
+        return self.lake.table(f"warehouse.{self.feed.table}{'_by_date' if self.dated else ''}")
+
+    @property
+    def _keys(self) -> list[str]:
+        return [*SITE_DATE] if self.dated else ["site_id"]
 
     def publish(self, source: DataFrame, run_log: DataFrame, requests: DataFrame) -> DataFrame:
         """Serve ``requests`` of a ``site_id`` and ``requested_dt``, log a run for each, and return the target.
 
         A site is switched over only if the count and total of what was written equal the snapshot's.
         """
+        return self._publish(requests, self._dates(source, run_log), lambda chosen: source)
+
+    def publish_deliveries(self, deliveries: Measured, requests: DataFrame) -> DataFrame:
+        """The same from a feed's latest ``deliveries`` to the lake, compacted or not.
+
+        The log says which dates have rows. So rows that have gone missing raise, and never pass for an empty date.
+        """
+
+        def rows_of(chosen: DataFrame) -> DataFrame:
+            needed = deliveries.narrow(lambda runs: runs.join(chosen, [*SITE_DATE_RUN], "left_semi"))
+            return delivered_rows(self.lake, self.feed, needed)
+
+        return self._publish(requests, deliveries.frame.where("loaded_rows > 0").select(*SITE_DATE_RUN), rows_of)
+
+    def _publish(self, requests: DataFrame, dates: DataFrame, rows_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
         with RunLog(self.lake).attempt(WAREHOUSE_STAGES) as attempt:
-            resolved = resolve_dates(requests.withColumn("policy", F.lit(self.policy)), self._dates(source, run_log))
+            resolved = resolve_dates(requests.withColumn("policy", F.lit(self.policy)), dates)
             plan = materialize(resolved.select("site_id", "requested_dt", "action", "source.*"), "biz_dt")
             started = plan.frame.withColumns(self._run_columns(attempt))
+            attempt.record(started)
 
             attempt.next_stage()
             chosen = plan.where("action = 'load'").select(*SITE_DATE_RUN, "requested_dt")
-            snapshot = join_lookup(source, chosen, SITE_DATE_RUN)
-            rows = self._for_warehouse(snapshot, attempt)
+            rows = self._for_warehouse(join_lookup(rows_of(chosen.frame), chosen, SITE_DATE_RUN), attempt)
 
             attempt.next_stage()
-            _, batch = concurrently(
-                self.lake.spark, [lambda: attempt.record(started), lambda: self.target.write(rows, ["site_id"])]
-            )
+            batch = self.target.write(rows, self._keys)
 
             attempt.next_stage()
-            compared = started.join(self._figures(snapshot, "rows_input", "declared_total"), "site_id", "left")
-            compared = compared.join(self._figures(batch.rows, "loaded_rows", "loaded_total"), "site_id", "left")
+            compared = started.join(self._figures(rows, "rows_input", "declared_total"), self._keys, "left")
+            compared = compared.join(self._figures(batch.rows, "loaded_rows", "loaded_total"), self._keys, "left")
             runs = materialize(compared.withColumn("outcome", F.expr(_OUTCOME))).frame
-            switched = runs.where("outcome = 'ok' AND action != 'skip'").select("site_id")
+            switched = runs.where("outcome = 'ok' AND action != 'skip'").select(*self._keys)
             self._copy_to_database(batch.rows, switched)
             self.lake.publish(batch.replacing(switched))
             attempt.record(runs)
@@ -85,9 +108,12 @@ class SnapshotPublisher:
         last = successes.groupBy(*SITE_DATE).agg(F.max(F.struct("started_at", RUN))[RUN].alias(RUN))
         return source.select(*SITE_DATE_RUN).distinct().join(last, [*SITE_DATE_RUN])
 
+    def _run_id(self, attempt: Attempt) -> Column:
+        return attempt.run_id("site_id", "requested_dt") if self.dated else attempt.run_id("site_id")
+
     def _run_columns(self, attempt: Attempt) -> dict[str, Column]:
         return {
-            RUN: attempt.run_id("site_id"),
+            RUN: self._run_id(attempt),
             "feed_id": F.lit(self.target.name),
             "src_sys_cd": F.lit(self.feed.source_system).cast("string"),
             "biz_dt": F.col("requested_dt"),
@@ -98,7 +124,7 @@ class SnapshotPublisher:
         lineage = {
             "biz_dt": F.col("requested_dt"),
             "source_biz_dt": F.col("biz_dt"),
-            "proc_instance_id_2": attempt.run_id("site_id"),
+            "proc_instance_id_2": self._run_id(attempt),
             "proc_ts_2": attempt.started_at,
         }
         open_texts = [field.column for field in self.feed.fields if field.data_type == "O"]
@@ -108,7 +134,7 @@ class SnapshotPublisher:
     def _figures(self, rows: DataFrame, count: str, total: str) -> DataFrame:
         amount = F.col(self.feed.total_field.column) if self.feed.total_field else F.lit(0)
         exact_total = sum_or_zero(amount, total_type(rows, amount))
-        return rows.groupBy("site_id").agg(F.count(F.lit(1)).alias(count), exact_total.alias(total))
+        return rows.groupBy(*self._keys).agg(F.count(F.lit(1)).alias(count), exact_total.alias(total))
 
     def _copy_to_database(self, rows: DataFrame, sites: DataFrame) -> None:
         if self.database:

@@ -111,15 +111,16 @@ class BatchSeries:
         self, rows: DataFrame, partition_by: Sequence[str] = (), keys: Sequence[str] = (), file_format: str = "parquet"
     ) -> Batch:
         layout = tuple(partition_by), tuple(keys), file_format
+        schema = StructType([column for column in rows.schema if not column.name.startswith("_")])
         if latest := self._last():
-            same_columns = latest.schema.simpleString() == rows.schema.simpleString()
+            same_columns = latest.schema.simpleString() == schema.simpleString()
             if not same_columns or layout != (latest.partition_by, latest.keys, latest.file_format):
                 raise SchemaChanged(f"{self.name} is stored with other columns or partitions; set it aside first")
         folder, written = self._next_folder(latest), Observation()
         counted = rows.observe(written, F.expr("count(1) AS row_count"))
         counted.write.save(folder.path, file_format, partitionBy=list(partition_by), **PARQUET_OPTIONS)
         rows_to_date = written.get["row_count"] + (latest.rows_to_date if latest else 0)
-        return _with_receipt(Batch(self.name, folder, rows.schema, *layout, rows_to_date))
+        return _with_receipt(Batch(self.name, folder, schema, *layout, rows_to_date))
 
     def _declare(self, like: Batch) -> None:
         """Add a batch without rows, which gives the series the columns and partitions of another."""
@@ -256,14 +257,16 @@ class Table(BatchSeries):
 
         Rows are rebalanced, which merges small partitions into one task and splits heavy ones over
         many. Pass ``clustered`` to skip that shuffle for rows that already lie partition by partition.
+        A text column whose name starts with an underscore is a *note*: stored, but no column of the table.
         """
         if not clustered:
             rows = rows.hint("rebalance", *partition_by)
         return self._add(rows, partition_by, partition_by if keys is None else keys, file_format)
 
-    def read(self, partitions: Measured | None = None) -> DataFrame:
+    def read(self, partitions: Measured | None = None, notes: Sequence[str] = ()) -> DataFrame:
         """The published rows, or those of some of its :meth:`partitions`. Other batches are not even listed."""
         latest, partitions = self.latest(), partitions or self.partitions()
+        latest = replace(latest, schema=StructType([*latest.schema, *(StructField(n, StringType()) for n in notes)]))
         if latest.number == 1 and self._home._begun() == [latest.batch_id]:
             holders = [latest.batch_id]
         else:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallydock.catalog import is_feed, per_feed
 from tallydock.columns import FEED_SITE_DATE, LOAD_IDENTITY, RUN
-from tallydock.lake.runs import STANDARDIZE, STOPPED, RunLog
+from tallydock.lake.runs import STANDARDIZE, STOPPED, RunLog, without_outgrown
 from tallydock.loading.options import LoadOptions
 from tallydock.operators.reconcile import OK
 from tallydock.runtime.scratch import Measured, materialize
@@ -48,7 +48,7 @@ def remaining_work(landing: Landing, reader: Reader, log: RunLog, options: LoadO
     history = materialize(log.runs().join(partitions, [*FEED_SITE_DATE], "left_semi")).frame
     actions, standing = _delivered(landing, history).withColumn("action", _action(landing, reader, options)), history
     if segmented := [feed for feed in landing.feeds if feed.segmented and feed.replaces]:
-        standing = _without_outgrown(history)
+        standing = without_outgrown(history)
         actions = _with_fallbacks(actions, standing.where(is_feed(segmented)))
     decided = materialize(
         actions,
@@ -109,13 +109,6 @@ def _action(landing: Landing, reader: Reader, options: LoadOptions) -> Column:
     )
 
 
-def _without_outgrown(history: DataFrame) -> DataFrame:
-    """Leave out the runs of deliveries that have since been judged with more segments."""
-    judged = F.when(F.col("outcome") != STOPPED, F.col("segments"))
-    outgrown = F.col("segments") < F.max(judged).over(Window.partitionBy(*FEED_SITE_DATE, "file_nm"))
-    return history.withColumn("outgrown", outgrown).where("outgrown IS NOT TRUE").drop("outgrown")
-
-
 def _with_fallbacks(actions: DataFrame, history: DataFrame) -> DataFrame:
     """A late segment may spoil the run that holds a site and date, so the deliveries that it replaced start again."""
     holders = _superseded(history, actions.where("action != 'skip'")).where("held")

@@ -7,13 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallydock.columns import ROW_ORIGIN, SITE_DATE
+from tallydock.lake.deliveries import delivered_rows, latest_deliveries
 from tallydock.lake.extracts import Extracts
-from tallydock.lake.feed_tables import read_typed
 from tallydock.lake.state import in_force
 from tallydock.lake.store import Lake
 from tallydock.loading.loader import load
 from tallydock.loading.options import DEFAULT_OPTIONS, LoadOptions
-from tallydock.operators import history
 from tallydock.operators.joins import join_lookup
 from tallydock.operators.masking import SCOPES, Protection
 from tallydock.plans.ledger import LEDGER, MAIN_COLUMNS
@@ -39,9 +38,7 @@ def export_delimited_extract(
     of its extract.
     """
     rows = selection.apply(read_table(spark, in_force(tables, lake), table)).where(condition)
-    extracts = Extracts(lake or Lake(spark), table)
-    controls = extracts.write(rows, columns, total, expected=selection.as_row(spark))
-    records = rows.select(*SITE_DATE, extracts.dialect.record(rows, columns).alias("record"))
+    records, controls = Extracts(lake or Lake(spark), table).write(rows, columns, total, selection.as_row(spark))
     return join_lookup(records, controls, SITE_DATE)
 
 
@@ -57,17 +54,17 @@ def landing_to_masked_export(
 
     The typed table keeps every good file unmasked. The export holds, for each site in ``scope`` and each
     date, the last good file, even if that is empty. Protected fields are masked or dropped before a record
-    is written, and are not totalled. Returns the exported rows.
+    is written, and are not totalled. Returns the exported rows, which are the same after a compaction.
     """
     landing = open_feed(spark, in_force(tables, lake), "card_txn", selection)
     (feed,) = landing.feeds
     loaded = load(landing, FlatFileReader(), lake, options)
-    latest = history.latest_runs(loaded.runs.where("outcome = 'ok'").where(SCOPES[scope].admits()))
+    latest = latest_deliveries(loaded.lake, feed, loaded.runs.where("outcome = 'ok'").where(SCOPES[scope].admits()))
 
     entries = read_table(spark, tables, "field_policies").collect()
     protection = Protection.of(entries, feed.source_system, feed.table, [field.name for field in feed.fields])
-    current = history.only_runs(read_typed(loaded.lake, feed), latest)
+    current = delivered_rows(loaded.lake, feed, latest)
     rows = protection.mask(current.select(*ROW_ORIGIN, *(field.column for field in feed.fields)))
     total = feed.total_field.column if feed.total_field and protection.is_clear(feed.total_field.column) else None
-    Extracts(loaded.lake, f"{feed.table}_{scope}").write(rows, rows.columns[len(ROW_ORIGIN) :], total, expected=latest)
+    Extracts(loaded.lake, f"{feed.table}_{scope}").write(rows, rows.columns[len(ROW_ORIGIN) :], total, latest.frame)
     return rows

@@ -14,6 +14,8 @@ from tallydock.columns import LOAD_IDENTITY, RUN, SITE_DATE, SITE_DATE_RUN
 from tallydock.functions.dates import DateRule
 from tallydock.functions.numbers import MAX_PRECISION, sum_or_zero
 from tallydock.lake import feed_tables
+from tallydock.lake.compaction import as_loaded
+from tallydock.lake.deliveries import latest_deliveries
 from tallydock.lake.runs import current_time
 from tallydock.lake.snapshots import SnapshotPublisher
 from tallydock.lake.state import in_force
@@ -74,9 +76,13 @@ def publish_warehouse_snapshot(
         calendar = selection.apply(read_table(spark, tables, "business_calendar")).where(own_rows)
         requests = calendar.select("site_id", F.coalesce(F.lit(selection.biz_dt), "curr_biz_dt")).dropna()
 
-    publisher = SnapshotPublisher(lake or Lake(spark), feed, policy, database)
-    source, run_log = read_table(spark, tables, feed.table), read_table(spark, tables, "run_log")
-    target = publisher.publish(source, run_log, requests.toDF("site_id", "requested_dt"))
+    lake, requests = lake or Lake(spark), requests.toDF("site_id", "requested_dt")
+    publisher, stored = SnapshotPublisher(lake, feed, policy, database), lake.table(feed.table)
+    if stored.exists() and (deliveries := latest_deliveries(lake, feed)).rows:
+        target = publisher.publish_deliveries(deliveries, requests)
+    else:
+        source = as_loaded(stored) if stored.exists() else read_table(spark, tables, feed.table)
+        target = publisher.publish(source, read_table(spark, tables, "run_log"), requests)
     fields = MAIN_COLUMNS if feed.feed_id == LEDGER else [field.column for field in feed.fields]
     return target.select(*SITE_DATE, "source_biz_dt", *fields, RUN, "proc_instance_id_2", "proc_ts_2")
 

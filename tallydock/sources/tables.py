@@ -33,7 +33,7 @@ SCHEMAS = {
         waived_checks array<string>, tbl_nm string, source_tbls array<string>, biz_dt_const date,
         biz_dt_expr string,
         routes array<struct<site_id string, file_type string, doc_type string, collection string, regex string>>,
-        prepare_hook string, document_hook string, counted_child string""",
+        prepare_hook string, document_hook string, counted_child string, compact_runs boolean""",
     "feed_fields": """field_id bigint, feed_id string, rcrd_typ string, fld_num int, fld_nm string,
         fld_desc string, data_type string, fld_len int, fld_scale int, fld_format string, default_val string,
         optionality string, is_total boolean, is_profiled boolean, regex string, aliases array<string>""",

@@ -119,3 +119,29 @@ class Sent:
 def landing_of(spark, feeds, files, children=()):
     lines = frame(spark, "landed_lines", [line for file in reversed(files) for line in reversed(file.lines())])
     return Landing.of(feeds, frame(spark, "landed_files", [file.row() for file in files]), lines, children)
+
+
+def payment_lines(day, amounts):
+    return [f"H|{day}", *(f"Ann|{amount}" for amount in amounts), f"T|{len(amounts)}"]
+
+
+def payment_tables(spark, files, **settings):
+    """The input tables for one delimited feed, ``pay``. ``files`` gives each id's site, date and amounts."""
+    feed = {"feed_id": "pay", "src_sys_cd": "S", "feed_state": "active", "freq_cd": "D", "layout": "DEL"}
+    feed |= {"ctrl_info": "HT", "load_type": "HST", "tbl_nm": "pay", "file_pattern": r"pay.*\.dat", **settings}
+    described = [
+        ("FI", "Payer Name", "A", "Who's paying", False),
+        ("FI", "amount", "N", None, True),
+        *(("HR", name, "A", None, False) for name in ("Record Type", "Business date")),
+        *(("FR", name, "A", None, False) for name in ("Record Type", "Record count")),
+    ]
+    names = ("field_id", "fld_num", "feed_id", "fld_len", "rcrd_typ", "fld_nm", "data_type", "fld_desc", "is_total")
+    sent = [(Sent(n, "pay", payment_lines(day, amounts), site), day) for n, (site, day, amounts) in files.items()]
+    rows = {
+        "feeds": [feed],
+        "feed_fields": [dict(zip(names, (n, n, "pay", 10, *row))) for n, row in enumerate(described)],
+        "landed_files": [(*file.row()[:3], day, *file.row()[4:]) for file, day in sent],
+        "landed_lines": [line for file, _ in sent for line in file.lines()],
+        "field_policies": [(1, "S", "PAY", "payer name", "sensitive")],
+    }
+    return {name: frame(spark, name, own) for name, own in rows.items()}
