@@ -47,7 +47,8 @@ def plan_lake_purge(
 ) -> DataFrame:
     """Decide by the lake's policies which of the dates at which its tables hold rows are ``kept``.
 
-    The others are written to the journals ``staging_purge`` and ``curated_purge``.
+    The others are written to the journals ``staging_purge`` and ``curated_purge``. A narrowed plan replaces only its
+    own part of these, so the plans of other sites and sources still stand.
     """
     return _Purge.of(tables, lake or Lake(spark), site_id, source_system).plan()
 
@@ -90,8 +91,10 @@ class _Purge:
         staging, curated = ((dates.where(f"tier = '{t}'"), retention.current_policies(policies, t)) for t in TIERS)
         month_ends = retention.keep_month_ends(*curated).selectExpr(*_TABLE_DATE, "decision != 'drop' AS kept")
         plan = materialize(retention.keep_generations(*staging).drop("generation").union(month_ends)).frame
+        planned = is_feed(self.feeds) & (F.lit(True) if self.site_id is None else F.col("site_id") == self.site_id)
         for tier in TIERS:
-            self._journal(tier).append(plan.where(f"tier = '{tier}' AND NOT kept").select(*FEED_SITE_DATE))
+            dropped, journal = plan.where(f"tier = '{tier}' AND NOT kept").select(*FEED_SITE_DATE), self._journal(tier)
+            journal.append(journal.current(dropped).where(~planned).union(dropped))
         return plan
 
     def apply(self) -> DataFrame:

@@ -11,9 +11,10 @@ from tallydock.lake.views import stored_views
 from tallydock.plans import calendars, reports
 from tallydock.plans.daily_cycle import load_due_files
 from tallydock.plans.feed_views import define_feed_views, profile_feed_views
+from tallydock.plans.flat_loads import ingest_delimited_feeds
 from tallydock.plans.lake_purge import apply_lake_purge, plan_lake_purge
 from tallydock.plans.registration import register_feeds
-from tests.helpers import DAY, Sent, assert_same_rows, frame, rows_of
+from tests.helpers import DAY, Sent, assert_same_rows, frame, payment_tables, rows_of
 
 DAYS = [DAY + timedelta(offset) for offset in range(3)]
 
@@ -82,3 +83,16 @@ def test_roll_widen_load_report_view_and_purge(spark, tables, lake):
     purged = apply_lake_purge(spark, tables, lake).where("rows_after < rows_before")
     assert rows_of(purged, "tier", "biz_dt") == [("curated", DAYS[1])]
     assert rows_of(masked.read(elsewhere), "amount") == [(101,)]
+
+
+def test_plans_for_two_sites_in_two_calls_are_both_applied(spark, lake):
+    sites = ("SG", "MY")
+    tables = payment_tables(spark, dict(enumerate((site, day, [1]) for site in sites for day in DAYS[:2])))
+    keep_one = [(n, "pay", "S", site, "curated", "G", 1, "TXN", None, "pay", "Y") for n, site in enumerate(sites)]
+    tables["retention_policies"] = frame(spark, "retention_policies", keep_one)
+    ingest_delimited_feeds(spark, tables, lake=lake)
+    for site in sites:
+        plan_lake_purge(spark, tables, lake, site_id=site)
+    for site, expected in (("SG", "SG"), (None, "MY")):
+        purged = apply_lake_purge(spark, tables, lake, site_id=site).where("rows_after < rows_before")
+        assert rows_of(purged, "site_id", "biz_dt") == [(expected, DAY)]
