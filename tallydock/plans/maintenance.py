@@ -139,7 +139,7 @@ def upsert_retention_policies(spark: SparkSession, tables: Tables, lake: Lake |
         for tier, (dates, suffix) in DEFAULT_RETENTION.items()
     ]
     wanted = (
-        read_table(spark, tables, "feeds")
+        read_table(spark, in_force(tables, lake), "feeds")
         .where(is_registered() & (F.col("proc_type") == FILE_LOAD))
         .select("feed_id", "src_sys_cd", "tbl_nm", listed_sites())
         .select("feed_id", "src_sys_cd", "site_id", F.inline(F.array(*tiers)))

@@ -74,7 +74,8 @@ def stream_feed_loads(
         load(landing, FlatFileReader(), lake, replace(options, take_over=True))
 
     drain(stream_table(spark, tables, "landed_files", files_per_batch), lake, "feed_loads", load_files)
-    runs = RunLog(lake).runs().join(read_table(spark, tables, "feeds").where(wanted), "feed_id", "left_semi")
+    streamed = read_table(spark, in_force(tables, lake), "feeds").where(wanted)
+    runs = RunLog(lake).runs().join(streamed, "feed_id", "left_semi")
     deciding = F.when(F.col("last_stage") == RECONCILE, F.struct(RUN, "file_id", "outcome", "loaded_rows"))
     partitions = runs.groupBy(*FEED_SITE_DATE).agg(F.count(F.lit(1)).alias("deliveries"), F.max(deciding).alias("last"))
     return partitions.selectExpr(
