@@ -16,7 +16,7 @@ from tallydock.functions.sql import literal
 MAX_PRECISION = 38
 NUMBER_SHAPE = r"\A[+-]?(?:\d++\.?\d*|\.\d+)\z"
 
-# The decimals of a total over values that have no scale of their own, such as texts.
+# The decimals of a total over values that have no scale of their own, such as texts. A load with finer ones fails.
 UNTYPED_SCALE = 10
 
 
@@ -82,9 +82,14 @@ def cut_to_cents_sql(total: str) -> str:
 
 def totals_differ_sql(total: str, other: str, scale: int) -> str:
     """SQL that compares a total of at most ``scale`` decimals with any other; null if either is."""
-    finer = literal(rf"\.\d{{{scale}}}0*[1-9]")
     equal = f"try_cast({total} AS {_widest(scale)}) = try_cast({other} AS {_widest(scale)})"
-    return f"if({total} IS NULL OR {other} IS NULL, NULL, {other} rlike {finer} OR ({equal}) IS NOT TRUE)"
+    return f"if({total} IS NULL OR {other} IS NULL, NULL, {is_finer_sql(other, scale)} OR ({equal}) IS NOT TRUE)"
+
+
+def is_finer_sql(total: str, scale: int) -> str:
+    """SQL that tells whether a total would change if it were rounded to ``scale`` decimals."""
+    beyond_the_scale = literal(rf"\.\d{{{scale}}}0*[1-9]")
+    return f"{total} rlike {beyond_the_scale}"
 
 
 def _widest(scale: int) -> str:

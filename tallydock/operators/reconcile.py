@@ -12,7 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.catalog import Feed, by_feed_sql, is_feed, per_feed
-from tallydock.functions.numbers import cut_to_cents_sql, exact_sum_sql, round_half_up_sql, totals_differ_sql
+from tallydock.functions.numbers import (
+    cut_to_cents_sql,
+    exact_sum_sql,
+    is_finer_sql,
+    round_half_up_sql,
+    totals_differ_sql,
+)
 from tallydock.functions.sql import let, named
 
 OK = "ok"
@@ -60,11 +66,15 @@ def feed_threshold(feeds: Sequence[Feed]) -> Column:
 def with_figures(loads: DataFrame, staged: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """Count and total the ``staged`` records of each undecided load.
 
-    A load whose total has no room in 38 digits fails as overflow.
+    A load whose total has no room in 38 digits fails as overflow. So does one whose total field is a text with
+    more decimals than are added up, since no value is ever rounded.
     """
 
     def total(feed: Feed) -> str:
-        return exact_sum_sql(f"if(valid AND scale = {feed.total_scale}, total, NULL)", feed.total_scale)
+        amount = f"if(valid AND scale = {feed.total_scale}, total, NULL)"
+        summed = exact_sum_sql(amount, feed.total_scale)
+        too_fine = "false" if feed.rule(feed.total_field) else f"bool_or({is_finer_sql(amount, feed.total_scale)})"
+        return f"if({too_fine}, NULL, {summed})"
 
     totalled = [feed for feed in feeds if feed.total_field]
     scaled = staged.withColumn("scale", per_feed(totalled, lambda feed: feed.total_scale, "int"))

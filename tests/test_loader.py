@@ -229,6 +229,14 @@ def test_totals_are_exact_at_any_size_and_a_fault_stays_with_its_load(spark, lak
     assert_same_rows(runs.select("file_id", "outcome", "loaded_total"), expected)
 
 
+def test_a_text_total_is_added_exactly_or_fails_the_load(spark, lake):
+    feed = replace(HISTORY, fields=(Field("fee", is_total=True),))
+    cases = [("0.000000000400", "0.0000000008"), ("0.00000000004", "0")]
+    files = [sent(file_id, [fee, fee, "n/a"], f"T|3|{declared}") for file_id, (fee, declared) in enumerate(cases)]
+    runs = load(landing_of(spark, [feed], files), FlatFileReader(), lake).runs
+    assert_same_rows(runs.select("outcome", "loaded_total"), [("ok", "0.0000000008"), ("overflow", None)])
+
+
 def test_a_failure_of_the_cluster_is_raised(spark, lake):
     def lose_the_disk(stage):
         raise OSError("made up for the test")
