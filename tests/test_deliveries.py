@@ -9,7 +9,6 @@ from tallydock.lake.deliveries import RunNotFound
 from tallydock.lake.extracts import Extracts
 from tallydock.lake.runs import RunLog
 from tallydock.lake.store import Table
-from tallydock.loading.options import LoadOptions
 from tallydock.plans.deliveries import export_deliveries, publish_deliveries, trace_deliveries
 from tallydock.plans.exports import landing_to_masked_export
 from tallydock.plans.flat_loads import ingest_delimited_feeds
@@ -58,7 +57,7 @@ def test_a_load_that_stops_while_compacting_is_finished_by_the_next(spark, lake,
 def test_rows_that_have_gone_missing_stop_the_job_and_replace_nothing(spark, lake):
     tables = payment_tables(spark, {**FILES, 5: ("SG", THIRD_DAY, []), 6: ("MY", DAY, ["x"])})
     jobs = (export_deliveries, publish_deliveries)
-    for job in jobs:
+    for job in (ingest_delimited_feeds, *jobs):
         job(spark, tables, lake=lake)
     table = lake.table("pay")
     lake.publish(table.dropping(table.partitions().frame.where(f"biz_dt = '{NEXT_DAY}'")))
