@@ -228,7 +228,7 @@ def by_feed_sql(feeds: Iterable[Feed], build: Callable[[Feed], str], sql_type: s
 
 def is_feed(feeds: Iterable[Feed], test: Callable[[Feed], Any] = bool) -> Column:
     """Whether a row's ``feed_id`` is one of the ``feeds`` that pass ``test``."""
-    return _has_id([feed.feed_id for feed in feeds if test(feed)])
+    return F.expr(has_feed_id([feed.feed_id for feed in feeds if test(feed)]))
 
 
 def is_registered() -> Column:
@@ -248,15 +248,16 @@ def read_feeds(feeds: DataFrame, feed_fields: DataFrame) -> list[Feed]:
 
 def define_feeds(feed_rows: Sequence[Mapping[str, Any]], feed_fields: DataFrame) -> list[Feed]:
     """Complete rows of the ``feeds`` table with their fields. A field that has no position yet is left out."""
-    wanted = feed_fields.where(_has_id([row["feed_id"] for row in feed_rows]) & F.isnotnull("fld_num"))
+    wanted = feed_fields.where(has_feed_id([row["feed_id"] for row in feed_rows])).where("fld_num IS NOT NULL")
     fields = defaultdict(list)
     for row in sorted(wanted.toArrow().to_pylist(), key=lambda row: (row["fld_num"], row["field_id"])):
         fields[row["feed_id"]].append(_field(row))
     return [_feed(row, fields[row["feed_id"]]) for row in sorted(feed_rows, key=lambda row: row["feed_id"])]
 
 
-def _has_id(feed_ids: Sequence[str]) -> Column:
-    return F.expr(f"feed_id IN ({', '.join(map(literal, feed_ids))})" if feed_ids else "false")
+def has_feed_id(feed_ids: Sequence[str]) -> str:
+    """SQL that tells whether a row's ``feed_id`` is listed."""
+    return f"feed_id IN ({', '.join(map(literal, feed_ids))})" if feed_ids else "false"
 
 
 def _feed(row: Mapping[str, Any], fields: Sequence[Field]) -> Feed:

@@ -25,8 +25,6 @@ from tallydock.runtime.concurrency import concurrently
 
 STAGING, REJECTS, DUMP = "load.staging", "load.rejects", "load.dump"
 
-FEED_DATE = ("feed_id", "biz_dt")
-
 _LINEAGE = [
     T.StructField("file_id", T.LongType()),
     T.StructField("line_no", T.LongType()),
@@ -96,19 +94,19 @@ def validated(records: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 
 
 def write_staging(lake: Lake, records: DataFrame, feeds: Sequence[Feed]) -> Batch:
-    """Stage records, which lie by partition already, as text by feed and date. They are published run by run.
+    """Stage records, which lie by partition already, as text by feed, site, date and run.
 
     Each is stored with its ``errors``, whether it is ``valid``, and its ``total``. Reconciliation then reads
     two narrow columns, and only records that will be published are ever converted.
     """
     rows = _staging_rows(records, feeds)
-    return lake.table(STAGING).write(rows, FEED_DATE, keys=LOAD_IDENTITY, clustered=True)
+    return lake.table(STAGING).write(rows, LOAD_IDENTITY, clustered=True)
 
 
 def write_dump(lake: Lake, dumped: DataFrame) -> Batch:
-    """Keep lines that are no records, by feed, site and date."""
+    """Keep lines that are no records, by feed, site, date and run."""
     rows = dumped.select(*LOAD_IDENTITY, "file_id", "line_no", "dump_record")
-    return lake.table(DUMP).write(rows, FEED_SITE_DATE, keys=LOAD_IDENTITY)
+    return lake.table(DUMP).write(rows, LOAD_IDENTITY)
 
 
 def with_slot(rows: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
@@ -118,10 +116,9 @@ def with_slot(rows: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 
 
 def write_rejects(lake: Lake, staged: DataFrame, feeds: Sequence[Feed], clustered: bool = False) -> Batch:
-    """Keep the invalid ones of ``staged`` records, by feed and business date."""
+    """Keep the invalid ones of ``staged`` records, by feed, site, date and slot."""
     rows = staged.where("NOT valid").select(*LOAD_IDENTITY, "file_id", "member", "line_no", "errors", "cells")
-    keys = [*FEED_SITE_DATE, "slot"]
-    return lake.table(REJECTS).write(with_slot(rows, feeds), FEED_DATE, keys=keys, clustered=clustered)
+    return lake.table(REJECTS).write(with_slot(rows, feeds), [*FEED_SITE_DATE, "slot"], clustered=clustered)
 
 
 def typed_rows(staged: DataFrame, feed: Feed, load_time: Column) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallydock.functions.sql import literal, lookup
+from tallydock.lake.sql_catalog import SqlCatalog
 from tallydock.operators.joins import join_lookup
 from tallydock.runtime.folders import Folder
 from tallydock.runtime.scratch import PARQUET_OPTIONS, Measured, materialize, scratch_folder
@@ -344,7 +345,7 @@ class Lake:
 
         A partition that is both dropped and replaced is replaced.
         """
-        Publications(self.journals).append(reduce(DataFrame.union, changes))
+        SqlCatalog(self).follow(Publications(self.journals).append(reduce(DataFrame.union, changes)))
 
     def store(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> Table:
         """Write ``rows`` and publish them in place of the partitions they belong to."""

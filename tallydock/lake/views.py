@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallydock.catalog import LINEAGE_COLUMNS, Feed
+from tallydock.lake.compaction import as_loaded
 from tallydock.lake.feed_tables import feed_schemas
 from tallydock.lake.store import Lake
 from tallydock.operators.history import latest_run_rows
@@ -47,7 +48,7 @@ class View:
         """What the view shows now, for all sites or for those of a scope."""
         table = lake.table(self.table)
         if table.exists():
-            rows = latest_run_rows(table.read()) if self.latest_only else table.read()
+            rows = latest_run_rows(as_loaded(table)) if self.latest_only else table.read()
         else:
             rows = lake.spark.range(0).selectExpr(*(f"CAST(NULL AS {c.sql_type}) AS `{c.name}`" for c in self.columns))
         shown = rows.selectExpr(*(f"string(NULL) AS `{c.name}`" if c.masked else f"`{c.name}`" for c in self.columns))

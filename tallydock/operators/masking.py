@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tallydock.functions.sql import literal
 from tallydock.functions.text import column_name
 
 HIDING_POLICIES = ("denied", "suppressed")
@@ -21,9 +22,13 @@ class Scope:
     sites: tuple[str, ...]
     excluding: bool = False
 
+    @property
+    def sql(self) -> str:
+        listed = f"site_id IN ({', '.join(map(literal, self.sites))})" if self.sites else "false"
+        return f"NOT {listed}" if self.excluding else listed
+
     def admits(self) -> Column:
-        listed = F.col("site_id").isin(*self.sites)
-        return ~listed if self.excluding else listed
+        return F.expr(self.sql)
 
 
 # The audiences of a view: the whole group, the sites without residency rules, and single sites.

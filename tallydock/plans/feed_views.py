@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallydock.catalog import is_registered, read_feeds
+from tallydock.catalog import Feed, is_registered, read_feeds
 from tallydock.columns import RUN
 from tallydock.functions.sql import literal, named
 from tallydock.lake.state import in_force
@@ -24,16 +25,20 @@ def define_feed_views(
 ) -> DataFrame:
     """Store the masked and sensitive views of the feeds that meet a SQL ``condition``, whether or not they have rows.
 
-    They show later loads as they come. Define them again when the fields or the lists of protected fields change.
-    Returns the definitions of all the lake's views.
+    They show later loads as they come, and follow registrations. Define them again when the lists of protected fields
+    change. Returns the definitions of all the lake's views.
     """
     lake = lake or Lake(spark)
-    feeds, fields = (read_table(spark, in_force(tables, lake), name) for name in ("feeds", "feed_fields"))
-    entries, views = read_table(spark, tables, "field_policies").collect(), []
+    return define_views(lake, [view for pair in protected_feeds(lake, tables, condition) for view in feed_views(*pair)])
+
+
+def protected_feeds(lake: Lake, tables: Tables, condition: str) -> Iterator[tuple[Feed, Protection]]:
+    """The registered feeds with fields that meet a SQL ``condition``, each with what protects its table."""
+    feeds, fields = (read_table(lake.spark, in_force(tables, lake), name) for name in ("feeds", "feed_fields"))
+    entries = read_table(lake.spark, tables, "field_policies").collect()
     for feed in read_feeds(feeds.where(is_registered()).where(condition), fields):
         if names := [field.name for field in feed.fields]:
-            views += feed_views(feed, Protection.of(entries, feed.source_system, feed.table, names))
-    return define_views(lake, views)
+            yield feed, Protection.of(entries, feed.source_system, feed.table, names)
 
 
 def profile_feed_views(spark: SparkSession, tables: Tables, lake: Lake | None = None) -> DataFrame:

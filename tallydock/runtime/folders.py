@@ -23,6 +23,11 @@ class Folder:
     def name(self) -> str:
         return self.path.rstrip("/").rsplit("/", 1)[-1]
 
+    def qualified(self) -> Folder:
+        """The same folder, named in full with its file system."""
+        file_system, path = self._resolve()
+        return Folder(self.spark, file_system.makeQualified(path).toString())
+
     def exists(self) -> bool:
         file_system, path = self._resolve()
         return file_system.exists(path)
@@ -75,7 +80,7 @@ class Folder:
         file_system, path = self._resolve()
         if file_system.exists(path) or not file_system.mkdirs(path):
             raise FileExistsError(self.path)
-        return Folder(self.spark, file_system.makeQualified(path).toString())
+        return self.qualified()
 
     def create_temporary(self) -> Folder:
         """Create this folder, which must not exist yet, for the life of the application."""
