@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from tallydock.lake.catalogue import CATALOGUE, stored_catalogue
 from tallydock.lake.runs import RunLog
 from tallydock.lake.store import Lake
 from tallydock.sources.tables import SCHEMAS, OverlaidTables, Tables, has_table
 
 # Tables that jobs rewrite as a whole. The lake's last snapshot replaces the input.
-SNAPSHOTS = ("feeds", "feed_fields", "business_calendar", "retention_policies")
+SNAPSHOTS = ("business_calendar", "retention_policies")
 
 # The lake's logs are added to those of the input, which may cover runs from before the lake.
 LOGS = {"run_log": RunLog.runs, "stage_log": RunLog.stages}
@@ -27,6 +28,8 @@ class _LakeTables(OverlaidTables):
         self._lake = lake
 
     def __missing__(self, name: str) -> DataFrame:
+        if name in CATALOGUE and (stored := stored_catalogue(self._lake, name)) is not None:
+            return stored
         if name in SNAPSHOTS and self._lake.journal(name).exists():
             return self._lake.journal(name).latest().rows.select(*StructType.fromDDL(SCHEMAS[name]).names)
         if name in LOGS and RunLog(self._lake).exists():

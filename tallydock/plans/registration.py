@@ -1,62 +1,152 @@
-"""Changing the definitions of feeds that already hold data."""
+"""Registering feed definitions in a lake, also those of feeds that already hold data.
+
+A registration gets whole definitions and works out itself what they change. In one step it then puts the new catalogue
+in force, keeps the old rows in the audit tables, and sets aside the typed, staged, rejected and dumped rows of every
+feed whose records are now cut or typed differently, in tables named ``<table>.until_<time>``. No file is moved. Such a
+feed starts empty, and stored views and SQL names follow the new definitions. After a stop, register again.
+"""
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Mapping
 from datetime import UTC, datetime
 from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallydock.catalog import Feed, is_feed, is_registered, read_feeds
+from tallydock.catalog import DefinitionError, Feed, has_feed_id, is_feed, is_registered, read_feeds
+from tallydock.functions.format_names import with_date_patterns
 from tallydock.lake import feed_tables
+from tallydock.lake.catalogue import CATALOGUE, audit_table, registering
+from tallydock.lake.sql_catalog import SqlCatalog
 from tallydock.lake.state import in_force
 from tallydock.lake.store import Lake
+from tallydock.lake.views import stored_views
+from tallydock.plans.feed_views import define_feed_views
+from tallydock.plans.registry import audit_field_catalog
+from tallydock.plans.sql_access import define_sql_names
 from tallydock.runtime.concurrency import concurrently
-from tallydock.sources.tables import Tables, has_table, read_table
+from tallydock.runtime.scratch import materialize
+from tallydock.sources.tables import Tables, as_declared, has_table, read_table
 
-_CATALOGUE = ("feeds", "feed_fields")
 _MOVES = pa.schema(dict.fromkeys(("feed_id", "tbl_nm", "set_aside_as"), pa.string()))
+_VERDICTS = pa.schema({"feed_id": pa.string(), "accepted": pa.bool_(), "violations": pa.list_(pa.string())})
+
+_Catalogue = Mapping[str, DataFrame]
 
 
 def register_feeds(
     spark: SparkSession, tables: Tables, lake: Lake | None = None, definitions: Tables | None = None
 ) -> DataFrame:
-    """Make the ``feeds`` and ``feed_fields`` in ``definitions`` the catalogue that the lake's loads go by.
+    """Make the ``feeds`` and ``feed_fields`` in ``definitions`` the whole catalogue that the lake's loads go by.
 
-    Either table may be left out. Every new or changed definition is checked first, and a faulty one changes nothing.
-    The typed, staged, rejected and dumped rows of a changed feed are then set aside, all in one step and without
-    moving a file, in tables named ``<table>.until_<time>``, and the feed starts empty. Returns one row per feed and
-    table that was set aside.
+    Either table may be left out. If the tables of a new or changed feed cannot be made, nothing changes. Returns one
+    row per feed and table that was set aside.
     """
     lake = lake or Lake(spark)
-    current = in_force(tables, lake)
-    sources = [definitions if has_table(spark, definitions or {}, name) else current for name in _CATALOGUE]
-    feeds, fields = (read_table(spark, source, name) for source, name in zip(sources, _CATALOGUE))
-    before = _definitions(*(read_table(spark, current, name) for name in _CATALOGUE))
-    changed = [feed for feed in _definitions(feeds, fields).values() if _is_changed(lake, feed, before)]
+    old, new = _stored_and_given(lake, tables, definitions)
+    return spark.createDataFrame(pa.Table.from_pylist(_register(lake, tables, old, new), _MOVES))
+
+
+def submit_feeds(
+    spark: SparkSession, tables: Tables, lake: Lake | None = None, definitions: Tables | None = None
+) -> DataFrame:
+    """Judge each feed in ``definitions`` on its own, and register those that pass. Other feeds stay as they are.
+
+    A feed is its row of ``feeds`` with all its ``feed_fields``. It is refused, draft or not, for what
+    ``audit_field_catalog`` finds, though date formats may go by their names; for a ``repeated_id`` or a
+    ``foreign_field_id``; or if its tables cannot be made. One row per submitted feed, with its ``violations``.
+    """
+    lake = lake or Lake(spark)
+    old, submitted = _stored_and_given(lake, tables, definitions)
+    violations = defaultdict(set)
+    for feed_id, violation in _violations(old, submitted).distinct().collect():
+        violations[feed_id].add(violation)
+    for feed in _changed(lake, _definitions(old), submitted):
+        try:
+            feed.check()
+        except DefinitionError as error:
+            violations.setdefault(feed.feed_id, {str(error)})
+
+    feed_ids = [feed_id for (feed_id,) in submitted["feeds"].select("feed_id").distinct().collect()]
+    accepted = F.expr(f"({has_feed_id(sorted({*feed_ids} - {*violations}))}) IS TRUE")
+    _register(lake, tables, old, {n: old[n].where(~accepted).union(submitted[n].where(accepted)) for n in CATALOGUE})
+    found = [sorted(violations.get(feed_id, ())) for feed_id in feed_ids]
+    return spark.createDataFrame(pa.table([feed_ids, [not own for own in found], found], schema=_VERDICTS))
+
+
+def report_catalog_audit(spark: SparkSession, tables: Tables, lake: Lake | None = None) -> DataFrame:
+    """List every feed and field row that a registration has changed or removed, with its values as ``old_<column>``.
+
+    ``field_id`` is null for a feed's own row, as are the old values that its table does not have.
+    """
+    lake = lake or Lake(spark)
+    labels = ("registration", "feed_id", "field_id", "action", "changed_columns", "audited_at")
+    fields, feeds = (
+        rows.withColumnsRenamed({name: f"old_{name}" for name in rows.columns if name not in labels})
+        for rows in (audit_table(lake, name).read() for name in ("feed_fields", "feeds"))
+    )
+    both = fields.unionByName(feeds, allowMissingColumns=True)
+    return both.select(*labels, *both.drop(*labels).columns)
+
+
+def _stored_and_given(lake: Lake, tables: Tables, definitions: Tables | None) -> tuple[_Catalogue, _Catalogue]:
+    """Each is read once. A table that is not given is the stored one."""
+
+    def read(source: Tables, name: str) -> DataFrame:
+        return materialize(as_declared(read_table(lake.spark, source, name), name)).frame
+
+    given = [name for name in CATALOGUE if has_table(lake.spark, definitions or {}, name)]
+    stored = [partial(read, in_force(tables, lake), name) for name in CATALOGUE]
+    frames = concurrently(lake.spark, [*stored, *(partial(read, definitions, name) for name in given)])
+    old = dict(zip(CATALOGUE, frames))
+    return old, old | dict(zip(given, frames[len(CATALOGUE) :]))
+
+
+def _violations(old: _Catalogue, submitted: _Catalogue) -> DataFrame:
+    feeds, fields = submitted["feeds"], submitted["feed_fields"]
+    audited = audit_field_catalog(fields.sparkSession, {"feed_fields": with_date_patterns(fields, kept_as_sent=())})
+    twice = fields.join(fields.groupBy("field_id").count().where("count > 1"), "field_id").select("feed_id")
+    twice = twice.union(feeds.groupBy("feed_id").count().where("count > 1").select("feed_id"))
+    owned = fields.join(old["feed_fields"].selectExpr("field_id", "feed_id AS owner"), "field_id")
+    foreign = owned.where("owner != feed_id").selectExpr("feed_id", "'foreign_field_id'")
+    return audited.select("feed_id", "violation").union(twice.selectExpr("feed_id", "'repeated_id'")).union(foreign)
+
+
+def _register(lake: Lake, tables: Tables, old: _Catalogue, new: _Catalogue) -> list[dict[str, str]]:
+    before = _definitions(old)
+    changed = _changed(lake, before, new)
     for feed in changed:
         feed.check()
 
-    loaded = [old for feed in changed if (old := before.get(feed.feed_id)) and lake.table(old.table).exists()]
-    moves = _set_aside(lake, loaded) if loaded else []
-    concurrently(spark, [partial(_start_empty, lake, feed) for feed in changed if lake.table(feed.table).exists()])
-    lake.journal("feeds").append(feeds)
-    lake.journal("feed_fields").append(fields.selectExpr("*", "bigint(NULL) AS last_change_id"))
-    return spark.createDataFrame(pa.Table.from_pylist(moves, _MOVES))
+    loaded = [known for feed in changed if (known := before.get(feed.feed_id)) and lake.table(known.table).exists()]
+    moves, set_aside = _setting_aside(lake, loaded) if loaded else ([], [])
+    lake.publish(*registering(lake, old, new), *set_aside)
+    outdated = [feed for feed in changed if lake.table(feed.table).exists()]
+    concurrently(lake.spark, [partial(_start_empty, lake, feed) for feed in outdated])
+    _redefine_views(lake, tables)
+    return moves
+
+
+def _definitions(catalogue: _Catalogue) -> dict[str, Feed]:
+    feeds = read_feeds(catalogue["feeds"].where(is_registered()), catalogue["feed_fields"])
+    return {feed.feed_id: feed for feed in feeds if feed.fields}
 
 
-def _definitions(feeds: DataFrame, fields: DataFrame) -> dict[str, Feed]:
-    return {feed.feed_id: feed for feed in read_feeds(feeds.where(is_registered()), fields) if feed.fields}
+def _changed(lake: Lake, before: dict[str, Feed], new: _Catalogue) -> list[Feed]:
+    """The catalogue may also have been edited in place, which only a feed's table shows."""
 
+    def is_same(feed: Feed) -> bool:
+        is_known = feed.feed_id in before and feed.version == before[feed.feed_id].version
+        return is_known and (not lake.table(feed.table).exists() or feed_tables.fits_its_table(lake, feed))
 
-def _is_changed(lake: Lake, feed: Feed, before: dict[str, Feed]) -> bool:
-    """The catalogue may also have been edited in place, which only the feed's table shows."""
-    is_known = feed.feed_id in before and feed.version == before[feed.feed_id].version
-    return not (is_known and feed_tables.fits_its_table(lake, feed))
+    return [feed for feed in _definitions(new).values() if not is_same(feed)]
 
 
-def _set_aside(lake: Lake, feeds: list[Feed]) -> list[dict[str, str]]:
+def _setting_aside(lake: Lake, feeds: list[Feed]) -> tuple[list[dict[str, str]], list[DataFrame]]:
     label, moves, changes = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}", [], []
     shared = [(name, feeds, is_feed(feeds)) for name in (feed_tables.STAGING, feed_tables.REJECTS, feed_tables.DUMP)]
     for name, owners, which in (*((feed.table, [feed], "true") for feed in feeds), *shared):
@@ -64,9 +154,16 @@ def _set_aside(lake: Lake, feeds: list[Feed]) -> list[dict[str, str]]:
             aside, change = lake.table(name).setting_aside(label, which)
             moves += [{"feed_id": feed.feed_id, "tbl_nm": name, "set_aside_as": aside.name} for feed in owners]
             changes.append(change)
-    lake.publish(*changes)
-    return moves
+    return moves, changes
 
 
 def _start_empty(lake: Lake, feed: Feed) -> None:
     lake.table(feed.table).start_over(feed_tables.feed_schemas(feed).typed, feed_tables.typed_partitions(feed))
+
+
+def _redefine_views(lake: Lake, tables: Tables) -> None:
+    if viewed := sorted({view.feed_id for view in stored_views(lake).values()}):
+        define_feed_views(lake.spark, tables, lake, has_feed_id(viewed))
+    if relations := SqlCatalog(lake).relations():
+        named = sorted({relation.feed_id for relation in relations} - {None})
+        define_sql_names(lake.spark, tables, lake, has_feed_id(named), relations[0].database)

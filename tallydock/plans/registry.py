@@ -10,9 +10,12 @@ from tallydock import catalog
 from tallydock.functions.dates import TOKEN_PATTERN
 from tallydock.functions.numbers import MAX_PRECISION
 from tallydock.functions.text import column_name_of, is_blank
+from tallydock.lake.catalogue import replacing_edition
 from tallydock.lake.feed_tables import feed_schemas
+from tallydock.lake.state import in_force
 from tallydock.lake.store import Lake
 from tallydock.operators.controls import LABELS
+from tallydock.runtime.scratch import materialize
 from tallydock.sources.tables import Tables, read_table
 
 MAX_FILE_FIELDS = 10
@@ -101,8 +104,8 @@ def apply_catalog_changes(spark: SparkSession, tables: Tables, lake: Lake | None
     Only two things about a field's changes matter: the last one, and whether any was a delete, which
     loses the columns that a put does not set. So applying a batch twice changes nothing.
     """
-    journal = (lake or Lake(spark)).journal("feed_fields")
-    fields = journal.current(read_table(spark, tables, "feed_fields"))
+    lake = lake or Lake(spark)
+    fields = read_table(spark, in_force(tables, lake), "feed_fields")
     net = (
         read_table(spark, tables, "field_changes")
         .groupBy("field_id")
@@ -118,9 +121,10 @@ def apply_catalog_changes(spark: SparkSession, tables: Tables, lake: Lake | None
         return name if name == "field_id" else f"if(deleted, NULL, {name}) AS {name}"
 
     surviving = fields.join(net, "field_id", "full").where("NOT last.op <=> 'delete'")
-    written = journal.append(surviving.selectExpr(*map(merged, fields.columns), "last.change_id AS last_change_id"))
+    result = materialize(surviving.selectExpr(*map(merged, fields.columns), "last.change_id AS last_change_id")).frame
+    lake.publish(replacing_edition(lake, "feed_fields", result))
     shown = ("field_id", "feed_id", "rcrd_typ", "fld_num", "fld_nm", "fld_desc", "data_type", "fld_len", "fld_scale")
-    return written.rows.select(*shown, "last_change_id")
+    return result.select(*shown, "last_change_id")
 
 
 def audit_before_images(spark: SparkSession, tables: Tables, lake: Lake | None = None) -> DataFrame:

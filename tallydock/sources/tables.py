@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallydock.runtime.folders import Folder
 
@@ -80,6 +81,12 @@ def read_table(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
     return reader.parquet(f"{tables}/{name}.parquet")
 
 
+def as_declared(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` in exactly the declared columns of an input table. Those that they lack are null."""
+    given, schema = set(rows.columns), StructType.fromDDL(SCHEMAS[name])
+    return rows.selectExpr(*(column if column in given else f"NULL AS {column}" for column in schema.names)).to(schema)
+
+
 def stream_table(spark: SparkSession, tables: Tables, name: str, files_per_batch: int | None = None) -> DataFrame:
     """An input table as a stream of the files that are added to it. A DataFrame must be a stream already."""
     if isinstance(tables, OverlaidTables) and name not in tables.keys():
