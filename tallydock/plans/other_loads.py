@@ -21,6 +21,7 @@ from tallydock.operators.standardize import to_typed
 from tallydock.sources.archives import Unpacked
 from tallydock.sources.bundles import BundleReader, to_children
 from tallydock.sources.charset_files import CharsetReader
+from tallydock.sources.containers import source_of
 from tallydock.sources.header_csv import HeaderCsvReader
 from tallydock.sources.landing import EVERYTHING, Landing, Selection, open_feed, open_landing
 from tallydock.sources.openers import tar_chunks
@@ -128,7 +129,7 @@ def count_archive_records(spark: SparkSession, tables: Tables, feed_id: str = AP
     """Account for every log zip, landed or archived: whether it opens, and what it holds."""
     files = read_table(spark, tables, "landed_files")
     zips = files.where((F.col("feed_id") == feed_id) & F.col("folder").isin("data", "archive"))
-    return archive_inventory(zips.select("file_id", "folder", "content"))
+    return archive_inventory(zips.select("file_id", "folder", source_of(zips)))
 
 
 def ingest_manifest_bundles(
@@ -157,7 +158,7 @@ def ingest_manifest_bundles(
 def unpack_bundle_members(spark: SparkSession, tables: Tables, selection: Selection = EVERYTHING) -> DataFrame:
     """Unpack every readable bundle, announced or not, and split its members' lines for their child feeds."""
     landing = open_landing(spark, tables, "layout = 'BUNDLE'", selection)
-    bundles = landing.in_folder("data").frame.select("file_id", *FEED_SITE_DATE, "content")
+    bundles = landing.in_folder("data").frame.select("file_id", *FEED_SITE_DATE, source_of(landing.files))
     return to_children(Unpacked(bundles, tar_chunks).lines(), landing).select(
         "file_id",
         F.col("feed_id").alias("child_feed_id"),

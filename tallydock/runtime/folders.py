@@ -42,10 +42,6 @@ class Folder:
         file_system, path = self._resolve()
         return file_system.getContentSummary(path).getLength()
 
-    def modified_millis(self, name: str) -> int:
-        file_system, path = (self / name)._resolve()
-        return file_system.getFileStatus(path).getModificationTime()
-
     def read_text(self, name: str) -> str:
         file_system, path = (self / name)._resolve()
         stream = file_system.open(path)

@@ -1,23 +1,35 @@
-"""Numbered lines from files whose bytes are in the ``content`` column."""
+"""Numbered lines from files whose bytes are in the ``content`` column, or at their ``path``."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.runtime.scratch import materialize
-from tallydock.sources.containers import unpack
-from tallydock.sources.openers import CHUNK_SCHEMA, Chunk
+from tallydock.sources.containers import source_of, unpack
+from tallydock.sources.openers import CHUNK_SCHEMA, Chunk, zip_chunks, zip_share_chunks, zip_shares
+
+# A task inflates about this much of a zip that is read by its path, or else one member.
+SHARE_BYTES = 32 * 1024 * 1024
+
+
+def chunk_lines(chunk: str) -> Column:
+    """The lines of a chunk. A line ends at LF and loses a CR just before it. An unterminated last line counts."""
+    return F.split(F.regexp_replace(chunk, r"\r?\n\z", ""), r"\r?\n", -1)
 
 
 class Unpacked:
     """Files that have been opened once and stored as chunks of lines, which any task can then read."""
 
-    def __init__(self, files: DataFrame, opener: Callable[[bytes | None], Iterable[Chunk]]):
-        self._columns = [name for name in files.columns if name != "content"]
-        self._chunks = materialize(unpack(files, opener, CHUNK_SCHEMA)).frame
+    def __init__(self, files: DataFrame, opener: Callable[..., Iterable[Chunk]]):
+        source = source_of(files)
+        self._columns = [name for name in files.columns if name != source]
+        if opener is zip_chunks and source == "path":
+            self._chunks = _share_by_share(files)
+        else:
+            self._chunks = materialize(unpack(files, opener, CHUNK_SCHEMA, source=source)).frame
 
     def files(self) -> DataFrame:
         """Every file, and whether it is ``readable``."""
@@ -28,14 +40,23 @@ class Unpacked:
         return self._chunks.where("lines_before = member_base").select(*self._columns, "member", "member_base")
 
     def chunks(self) -> DataFrame:
-        """The ``lines`` of every chunk, with its place in its member as ``openers.CHUNK_SCHEMA`` gives it.
-
-        A line ends at LF and loses a CR just before it. An unterminated last line counts.
-        """
-        lines = F.split(F.regexp_replace("chunk", r"\r?\n\z", ""), r"\r?\n", -1)
-        return self._chunks.where("chunk != ''").withColumn("lines", lines).drop("readable", "chunk")
+        """The ``lines`` of every chunk, with its place in its member as ``openers.CHUNK_SCHEMA`` gives it."""
+        return self._chunks.where("chunk != ''").withColumn("lines", chunk_lines("chunk")).drop("readable", "chunk")
 
     def lines(self) -> DataFrame:
         """Every ``line`` of every ``member``, with its ``line_no`` from ``member_base`` + 1."""
         pieces = self.chunks().selectExpr("*", "posexplode(lines) AS (index, line)")
         return pieces.selectExpr(*self._columns, "member", "member_base", "lines_before + index + 1 AS line_no", "line")
+
+
+def _share_by_share(zips: DataFrame) -> DataFrame:
+    """The chunks of zips whose members are inflated side by side. One damaged member takes all of its zip with it."""
+    asked = zips.withColumn("share_bytes", F.lit(SHARE_BYTES))
+    shares = materialize(unpack(asked, zip_shares, "path string, numbers array<int>", "share_bytes", source="path"))
+    dealt = shares.frame.repartition(max(shares.rows, 1))
+    chunks = materialize(unpack(dealt, zip_share_chunks, CHUNK_SCHEMA, "numbers", source="path")).frame
+    by_zip = chunks.where("member IS NULL").groupBy(*zips.drop("path").columns)
+    verdicts = materialize(by_zip.agg(F.bool_and("readable").alias("readable")))
+    damaged = verdicts.where("NOT readable").select("file_id").broadcast_if_small()
+    whole = chunks.where("member IS NOT NULL").join(damaged, "file_id", "left_anti")
+    return whole.unionByName(verdicts.frame, allowMissingColumns=True)

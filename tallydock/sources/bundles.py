@@ -17,8 +17,9 @@ from tallydock.operators.outline import lines_of
 from tallydock.operators.reconcile import apply_checks, exceeds_threshold, feed_threshold, undecided, with_figures
 from tallydock.runtime.scratch import Measured, materialize
 from tallydock.sources.archives import Unpacked
+from tallydock.sources.containers import source_of, unpack
 from tallydock.sources.landing import Landing, child_run_id
-from tallydock.sources.openers import tar_chunks
+from tallydock.sources.openers import digest_of, tar_chunks
 from tallydock.sources.reader import Prepared, Reader, by_partition
 
 # The labels of the lines of a manifest.
@@ -113,10 +114,16 @@ def _read_manifests(landing: Landing) -> DataFrame:
 
 
 def _verified_contents(manifests: Measured, landing: Landing) -> DataFrame:
-    """The announced bundles, read once for both digest and unpacking. One that may not be loaded has no content."""
-    contents = landing.in_folder("data").frame.selectExpr("file_id AS bundle_id", "content")
+    """The announced bundles, and whether each is ``intact``. One that may not be loaded has no content or path."""
+    source = source_of(landing.files)
+    bundles = landing.in_folder("data").frame.selectExpr("file_id AS bundle_id", source)
     announced = manifests.select("bundle_id", "file_id", *LOAD_IDENTITY, "digest", "size", "waivers")
-    intact = F.expr("(md5(content) = digest AND length(content) = try_cast(size AS bigint)) IS TRUE")
-    checked = join_lookup(contents, announced, ["bundle_id"], spread=F.col("bundle_id")).withColumn("intact", intact)
-    usable = "if(intact OR array_contains(waivers, 'digest'), content, NULL) AS content"
+    found = join_lookup(bundles, announced, ["bundle_id"], spread=F.col("bundle_id"))
+    if source == "path":
+        dealt = found.repartition(max(manifests.rows, 1))
+        measured = unpack(dealt, digest_of, "path string, md5 string, length bigint", source=source)
+    else:
+        measured = found.withColumns({"md5": F.md5(source), "length": F.length(source)})
+    checked = measured.withColumn("intact", F.expr("(md5 = digest AND length = try_cast(size AS bigint)) IS TRUE"))
+    usable = f"if(intact OR array_contains(waivers, 'digest'), {source}, NULL) AS {source}"
     return checked.selectExpr("file_id", *LOAD_IDENTITY, "intact", usable)

@@ -1,6 +1,6 @@
 """Opening the binary content of landed files on the executors.
 
-Spark has no reader for zips, tar bundles or workbooks, and none of them can be split. So each is
+Spark has no reader for zips, tar bundles or workbooks. So each, or each share of a large zip, is
 opened by one task, which only streams out its bytes or rows in bounded batches; all further work is
 done, and spread again, by Spark.
 """
@@ -16,18 +16,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallydock.runtime import task_files
+
 BATCH_BYTES = 16 * 1024 * 1024
 
 
-def unpack(files: DataFrame, opener: Callable[..., Iterable[tuple]], schema: str, *arguments: str) -> DataFrame:
-    """One row per tuple of ``schema`` that ``opener(content, *arguments)`` yields for a file.
+def send_along(*modules: str) -> None:
+    """Have the code of some modules travel with the tasks that use it, so that executors need not have this package."""
+    for module in modules:
+        cloudpickle.register_pickle_by_value(sys.modules[module])
+
+
+def source_of(files: DataFrame) -> str:
+    """The column to open ``files`` by. One that has a ``path`` need never be held as a single value."""
+    return "path" if "path" in files.columns else "content"
 
-    The file's other columns are repeated on each. The opener's module is sent along with the tasks,
-    so it may use the standard library only, and executors need not have this package installed.
+
+def unpack(
+    files: DataFrame, opener: Callable[..., Iterable[tuple]], schema: str, *arguments: str, source: str = "content"
+) -> DataFrame:
+    """One row per tuple of ``schema`` that ``opener(source, *arguments)`` yields for a file.
+
+    The file's other columns are repeated on each. The opener's module is sent along with the tasks, so of this
+    package it may use only ``task_files``.
     """
-    for module in (__name__, opener.__module__):
-        cloudpickle.register_pickle_by_value(sys.modules[module])
-    carried = [field for field in files.schema if field.name not in ("content", *arguments)]
+    send_along(__name__, task_files.__name__, opener.__module__)
+    carried = [field for field in files.schema if field.name not in (source, *arguments)]
     names, output = [field.name for field in carried], StructType([*carried, *StructType.fromDDL(schema)])
     arrow_schema = to_arrow_schema(output)
 
@@ -38,7 +52,7 @@ def unpack(files: DataFrame, opener: Callable[..., Iterable[tuple]], schema: str
     def open_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             owners, rows, size = [], [], 0
-            for owner, inputs in enumerate(zip(*batch.select(["content", *arguments]).columns)):
+            for owner, inputs in enumerate(zip(*batch.select([source, *arguments]).columns)):
                 for row in opener(*(value.as_py() for value in inputs)):
                     owners.append(owner)
                     rows.append(row)

@@ -1,6 +1,10 @@
 """A folder that senders drop files into, seen as the tables ``landed_files`` and ``landed_lines``.
 
-    <root>/<feed_id>/<site_id>/<yyyy-MM-dd>/<data, control, documents or archive>/<file name>
+    <root>/<feed_id>/<site_id>/<yyyy-MM-dd>/<data, control, documents or archive>/[<receipt>/]<file name>
+
+A transfer service may put each file into a *receipt* folder, ``<yyyyMMdd>T<HHmmss>[<microseconds>]_<id>``, which gives
+its arrival and its id, and lets the same name be sent again. Otherwise the id is a hash of the path below the root, and
+the file has arrived when it was last modified, in UTC. A file in transit must have a name that starts with . or _.
 """
 
 from __future__ import annotations
@@ -8,78 +12,82 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import astuple
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallydock.catalog import FLAT_LAYOUTS, Feed
+from tallydock.catalog import FLAT_LAYOUTS, Feed, is_feed
 from tallydock.functions.sql import regex_for
 from tallydock.runtime.folders import Folder
+from tallydock.runtime.scratch import materialize
+from tallydock.sources.folder_scan import content_of, lines_of_files, list_files
 from tallydock.sources.landing import EVERYTHING, Selection
-from tallydock.sources.text_files import read_lines
 
-_DATE = r"\d{4}-\d\d-\d\d"
-_PLACE = f"([^/]+)/([^/]+)/({_DATE})/(data|control|documents|archive)/(.+)"
+_FOLDERS = "data|control|documents|archive"
+_PLACE = rf"(?s)\A([^/]+)/([^/]+)/(\d{{4}}-\d\d-\d\d)/({_FOLDERS})/(?:(\d{{8}}T\d{{6,12}})_(-?\d+)/)?(.+)"
+_MOMENT = r"(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)(\d*)"
+_TEXT_LAYOUTS = (*FLAT_LAYOUTS, "CSV", "FXD2DEL")
 
 
 def scan_drop_folder(
     spark: SparkSession, root: str, feeds: Iterable[Feed], selection: Selection = EVERYTHING
 ) -> dict[str, DataFrame]:
-    """The two tables. A file's id is a hash of its path, and it has arrived when it was last modified, in UTC.
-
-    Control files and the data files of text layouts are read as lines, by as many tasks as their size
-    calls for, legacy charsets included. All other files are read whole, as ``content``.
-    Files outside ``selection`` are not opened.
-    """
-    feeds = list(feeds)
-    text_paths = f"/{_DATE}/control/|{_data_paths(feeds, *FLAT_LAYOUTS, 'CSV', 'FXD2DEL') or '(?!)'}"
-    selected = "".join(f"/{regex_for(str(value)) if value else '[^/]+'}" for value in astuple(selection)) + "/"
-    lines = read_lines(spark, root, f"^(?=.*{selected}).*(?:{text_paths})", _data_paths(feeds, "FXD2DEL")).select(
-        F.xxhash64(_below_root("path")).alias("file_id"), F.col("position").alias("line_no"), "line"
-    )
-
-    scanned = spark.read.load(root, "binaryFile", recursiveFileLookup=True)
-    described = (
-        _below_root("_metadata.file_path").alias("name"),
-        "length",
-        F.unix_millis("modificationTime").alias("millis"),
-    )
-    is_text = F.col("_metadata.file_path").rlike(text_paths)
-    listed = (
-        scanned.where(is_text)
-        .select(*described, F.lit(None).cast("binary").alias("content"))
-        .union(scanned.where(~is_text).select(*described, "content"))
-    )
-    feed_id, site_id, biz_dt, folder, file_name = (F.regexp_extract("name", _PLACE, group) for group in range(1, 6))
-    files = listed.union(_empty_files(scanned, listed, Folder(spark, root))).select(
-        F.xxhash64("name").alias("file_id"),
-        feed_id.alias("feed_id"),
-        site_id.alias("site_id"),
-        biz_dt.try_cast("date").alias("biz_dt"),
-        folder.alias("folder"),
-        file_name.alias("file_name"),
-        F.col("length").alias("size_bytes"),
-        F.expr("TIMESTAMP_NTZ '1970-01-01' + millis * INTERVAL 1 MILLISECOND AS arrived_at"),
-        "content",
-    )
-    return {"landed_files": selection.apply(files.where("biz_dt IS NOT NULL")), "landed_lines": lines}
-
-
-def _data_paths(feeds: Iterable[Feed], *layouts: str) -> str | None:
-    names = "|".join(regex_for(feed.feed_id) for feed in feeds if feed.layout in layouts)
-    return f"/(?:{names})/[^/]+/{_DATE}/data/" if names else None
-
-
-def _below_root(url: str) -> Column:
-    return F.url_decode(F.replace(F.regexp_extract(url, _PLACE, 0), F.lit("+"), F.lit("%2B")))
-
-
-def _empty_files(scanned: DataFrame, listed: DataFrame, root: Folder) -> DataFrame:
-    """Spark lists a file of no bytes but gives no row for it, and an empty delivery still counts."""
-    paths = root.spark.createDataFrame(pa.table({"url": pa.array(scanned.inputFiles(), pa.string())}))
-    empty = paths.select(_below_root("url").alias("name")).where("name != ''").join(listed, "name", "left_anti")
-    rows = [
-        {"name": name, "length": 0, "millis": root.modified_millis(name), "content": b""} for (name,) in empty.collect()
-    ]
-    schema = pa.schema({"name": pa.string(), "length": pa.int64(), "millis": pa.int64(), "content": pa.binary()})
-    return root.spark.createDataFrame(pa.Table.from_pylist(rows, schema))
+    """The two tables. Folders outside ``selection`` are not even listed."""
+    folder = DropFolder(spark, root)
+    return folder.as_tables(materialize(folder.files(selection)).frame, feeds)
+
+
+class DropFolder:
+    """An existing drop folder. Its files are never changed, moved or removed."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, Folder(spark, root).qualified()
+        if not self.root.exists():
+            raise FileNotFoundError(root)
+
+    def files(self, selection: Selection = EVERYTHING) -> DataFrame:
+        """What the executors find, in the columns of ``landed_files`` but with a ``path`` for the content."""
+        levels = [regex_for(str(value)) if value else ".+" for value in astuple(selection)]
+        return self._described(list_files(self.spark, self.root.path, [*levels, _FOLDERS]))
+
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """The same as a stream of new files, however old they look. An empty one starts a batch, but gives no row."""
+        schema = "path string, modificationTime timestamp, length bigint, content binary"
+        options = {"recursiveFileLookup": True, "maxFileAge": "36500d", "maxFilesPerTrigger": files_per_batch}
+        given = {name: value for name, value in options.items() if value}
+        found = self.spark.readStream.load(self.root.path, "binaryFile", schema, **given)
+        return self._described(found.selectExpr("path", "length size_bytes", "unix_micros(modificationTime) modified"))
+
+    def as_tables(self, files: DataFrame, feeds: Iterable[Feed]) -> dict[str, DataFrame]:
+        """The two tables for some stored ``files``.
+
+        Control files and the data files of text layouts are read as lines, by as many tasks as their size calls for,
+        legacy charsets included. Log zips and bundles are read by their ``path``, and all others whole, as ``content``.
+        """
+        feeds, is_data = list(feeds), F.col("folder") == "data"
+        is_text = (F.col("folder") == "control") | is_data & is_feed(feeds, lambda feed: feed.layout in _TEXT_LAYOUTS)
+        encoding = F.when(is_data & is_feed(feeds, lambda feed: feed.layout == "FXD2DEL"), "latin-1").otherwise("utf-8")
+        content = F.when(F.col("size_bytes") == 0, b"").otherwise(content_of(F.when(~is_text, F.col("path"))))
+        return {
+            "landed_files": files.withColumn("content", content),
+            "landed_lines": lines_of_files(files.where(is_text).withColumn("encoding", encoding)),
+        }
+
+    def _described(self, listed: DataFrame) -> DataFrame:
+        name = F.substring("path", len(self.root.path) + 2, F.length("path"))
+        feed_id, site_id, biz_dt, folder, moment, number, file_name = (
+            F.regexp_extract(name, _PLACE, group) for group in range(1, 8)
+        )
+        received = F.regexp_replace(moment, _MOMENT, r"$1-$2-$3 $4:$5:$6.$7\0").try_cast("timestamp_ntz")
+        modified = F.expr("TIMESTAMP_NTZ '1970-01-01' + modified * INTERVAL 1 MICROSECOND")
+        described = listed.select(
+            F.coalesce(number.try_cast("bigint"), F.xxhash64(name)).alias("file_id"),
+            feed_id.alias("feed_id"),
+            site_id.alias("site_id"),
+            biz_dt.try_cast("date").alias("biz_dt"),
+            folder.alias("folder"),
+            file_name.alias("file_name"),
+            "size_bytes",
+            F.coalesce(received, modified).alias("arrived_at"),
+            "path",
+        )
+        return described.where("biz_dt IS NOT NULL")

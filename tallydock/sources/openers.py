@@ -1,21 +1,25 @@
 """Openers for :func:`tallydock.sources.containers.unpack`: plain bytes, zips and tar bundles.
 
 An archive is read to its end before anything is yielded, so one that is cut off or corrupt gives no
-partial content.
+partial content. The shares of a zip cannot know of each other, and each give their verdict last instead.
 """
 
 from __future__ import annotations
 
 import gzip
+import hashlib
 import io
 import lzma
 import tarfile
 import zipfile
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Generator, Iterator
+from contextlib import suppress
 from typing import IO
 
+from tallydock.runtime import task_files
+
 CHUNK_BYTES = 1024 * 1024
 
 # Every file gives one row without ``member``, which tells whether it is readable. Every member gives at least one
@@ -41,11 +45,44 @@ def zip_chunks(content: bytes | None) -> Iterator[Chunk]:
     """The UTF-8 members of a zip."""
     archive = open_zip(content)
     yield _verdict(archive is not None)
-    lines_by_name = Counter()
-    for entry in _file_entries(archive):
-        name = entry.filename
-        with archive.open(entry) as member:
-            lines_by_name[name] = yield from _chunks(name, member, "utf-8", lines_by_name[name])
+    yield from _entry_chunks(archive, _file_entries(archive))
+
+
+def zip_shares(url: str, share_bytes: int) -> Iterator[tuple[str, list[int]]]:
+    """Divide the members of a zip into shares, by their numbers, from its directory alone.
+
+    A member of ``share_bytes`` gets one of its own, and members of one name stay together. The last share is that of
+    whatever is left, even if nothing is.
+    """
+    by_name, share, size = defaultdict(dict), [], 0
+    with suppress(*DAMAGE):
+        for number, entry in enumerate(_file_entries(zipfile.ZipFile(task_files.open_bytes(url)))):
+            by_name[entry.filename][number] = entry.file_size
+    for sizes in by_name.values():
+        if share and size + sum(sizes.values()) > share_bytes:
+            yield url, share
+            share, size = [], 0
+        share += sizes
+        size += sum(sizes.values())
+    yield url, share
+
+
+def zip_share_chunks(url: str, numbers: list[int]) -> Iterator[Chunk]:
+    """Some members of a zip, fetched by their byte ranges, and then whether they could all be read."""
+    try:
+        archive = zipfile.ZipFile(task_files.open_bytes(url))
+        entries = _file_entries(archive)
+        yield from _entry_chunks(archive, [entries[number] for number in numbers])
+    except DAMAGE:
+        yield _verdict(False)
+    else:
+        yield _verdict(True)
+
+
+def digest_of(url: str) -> Iterator[tuple[str, str, int]]:
+    """A file's URL, MD5 digest and size."""
+    with task_files.open_bytes(url) as stream:
+        yield url, hashlib.file_digest(stream, "md5").hexdigest(), stream.tell()
 
 
 def zip_names(content: bytes | None) -> Iterator[tuple[str]]:
@@ -61,10 +98,10 @@ def zip_entries(content: bytes, names: list[str]) -> Iterator[tuple[str, bytes]]
             yield name, archive.read(name)
 
 
-def tar_chunks(content: bytes | None) -> Iterator[Chunk]:
+def tar_chunks(source: bytes | str | None) -> Iterator[Chunk]:
     """The UTF-8 members of a gzipped tar. Of members with the same name the last counts, as on extraction."""
     try:
-        with gzip.open(io.BytesIO(content)) as stream:
+        with gzip.open(task_files.open_bytes(source)) as stream:
             last = {member.name: member.offset for member in tarfile.open(fileobj=stream, mode="r|") if member.isfile()}
             while stream.read(CHUNK_BYTES):
                 pass
@@ -72,7 +109,7 @@ def tar_chunks(content: bytes | None) -> Iterator[Chunk]:
         yield _verdict(False)
         return
     yield _verdict(True)
-    with gzip.open(io.BytesIO(content)) as stream, tarfile.open(fileobj=stream, mode="r|") as bundle:
+    with gzip.open(task_files.open_bytes(source)) as stream, tarfile.open(fileobj=stream, mode="r|") as bundle:
         for member in bundle:
             if last.get(member.name) == member.offset:
                 name = member.name.encode(bundle.encoding, "surrogateescape").decode(errors="replace")
@@ -96,6 +133,14 @@ def _file_entries(archive: zipfile.ZipFile | None) -> list[zipfile.ZipInfo]:
     return [entry for entry in archive.infolist() if not entry.filename.endswith("/")] if archive else []
 
 
+def _entry_chunks(archive: zipfile.ZipFile | None, entries: list[zipfile.ZipInfo]) -> Iterator[Chunk]:
+    lines_by_name = Counter()
+    for entry in entries:
+        name = entry.filename
+        with archive.open(entry) as member:
+            lines_by_name[name] = yield from _chunks(name, member, "utf-8", lines_by_name[name])
+
+
 def _verdict(readable: bool) -> Chunk:
     return readable, None, None, None, None, None
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallydock.functions.sql import named
 from tallydock.operators.logs import ENTRY_START, join_entries, opens_entry, whole_matches
 from tallydock.sources.archives import Unpacked
+from tallydock.sources.containers import source_of
 from tallydock.sources.landing import Landing
 from tallydock.sources.openers import zip_chunks
 from tallydock.sources.reader import Prepared, Reader, by_partition
@@ -24,7 +25,8 @@ class ZippedLogReader(Reader):
     entry_start: str = ENTRY_START
 
     def prepare(self, landing: Landing) -> Prepared:
-        unpacked = Unpacked(landing.deliveries.frame.select(*landing.load_columns(), "content"), zip_chunks)
+        zips = landing.deliveries.frame
+        unpacked = Unpacked(zips.select(*landing.load_columns(), source_of(zips)), zip_chunks)
         loads = unpacked.files().withColumn("outcome", F.when(~F.col("readable"), "unreadable"))
         entries = join_entries(unpacked.chunks(), _MEMBER, self.entry_start)
         return Prepared(loads, by_partition(entries).withColumn("cells", whole_matches(F.col("entry"), landing.feeds)))
