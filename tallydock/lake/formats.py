@@ -3,22 +3,20 @@
 from __future__ import annotations
 
 import json
-import math
 from collections.abc import Mapping
 from dataclasses import dataclass
-from itertools import accumulate
-from urllib.parse import quote
+from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallydock.columns import SITE_DATE
-from tallydock.lake import sequence_files
-from tallydock.operators.joins import join_lookup
+from tallydock.lake import sequence_files, sequence_writer
+from tallydock.runtime import task_files
 from tallydock.runtime.folders import Folder
-from tallydock.runtime.scratch import Measured
+from tallydock.runtime.scratch import materialize
+from tallydock.sources.containers import send_along, unpack
 
 CODECS = {
     "parquet": ("none", "snappy", "gzip", "lz4", "zstd"),
@@ -90,21 +88,16 @@ def read_sequence_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _write_sequence_files(rows: DataFrame, folder: Folder, codec: str) -> None:
-    """Hadoop's writer makes one file per task, so each site and date gets tasks of its own, by its size."""
-    counts = rows.groupBy(*SITE_DATE).agg(F.count(F.lit(1)).alias("row_count")).toArrow()
-    files = [math.ceil(count / SEQUENCE_FILE_ROWS) for count in counts["row_count"].to_pylist()]
-    layout = counts.append_column("files", pa.array(files, pa.int32()))
-    layout = layout.append_column("end_file", pa.array(accumulate(files), pa.int32()))
-    partitions = Measured(rows.sparkSession.createDataFrame(layout), len(files))
-
-    texts = rows.select(*SITE_DATE, F.to_json(F.struct(*rows.columns), _MICROSECONDS).alias("value"))
-    task = F.expr("int(end_file - 1 - pmod(xxhash64(value, spark_partition_id()), files))")
-    placed = join_lookup(texts, partitions, SITE_DATE).repartitionById(max(sum(files), 1), task)
-    sequence_files.write_values(placed, folder.path, codec)
-
-    for partition in layout.to_pylist():
-        home = f"site_id={quote(partition['site_id'], safe='')}/biz_dt={partition['biz_dt']}"
-        for number in range(partition["end_file"] - partition["files"], partition["end_file"]):
-            folder.rename(f"part-{number:05d}", f"{home}/part-{number:05d}")
-    partitions.frame.drop("end_file").write.parquet((folder / _STATISTICS_FOLDER).path)
+    """Tasks write the files and give them their final names. The copy counts once its schema is there."""
+    folder = folder.create()
+    send_along(sequence_writer.__name__, task_files.__name__)
+    levels = [F.concat(F.lit(f"{name}="), F.url_encode(F.col(name).cast("string"))) for name in SITE_DATE]
+    home = F.concat_ws("/", F.lit(folder.path), *(F.replace(level, F.lit("+"), F.lit("%20")) for level in levels))
+    value = F.to_json(F.struct(*rows.columns), _MICROSECONDS).cast("binary")
+    texts = rows.hint("rebalance", *SITE_DATE).select(home.alias("folder"), value.alias("value"))
+    write = partial(sequence_writer.write_files, codec=codec, file_rows=SEQUENCE_FILE_ROWS)
+    written = materialize(texts.sortWithinPartitions("folder").mapInArrow(write, sequence_writer.WRITTEN)).frame
+    named = written.withColumn("partition", F.substring_index("folder", "/", -len(SITE_DATE)))
+    committed = unpack(named, sequence_writer.commit_file, "file_name string", "pending", source="folder")
+    committed.write.parquet((folder / _STATISTICS_FOLDER).path)
     folder.write_text(_SCHEMA_FILE, rows.schema.json())

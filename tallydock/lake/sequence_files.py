@@ -1,4 +1,4 @@
-"""Hadoop sequence files of text values with empty keys.
+"""Reading Hadoop sequence files of text values with empty keys.
 
 Spark SQL has no source for them, and PySpark's RDD methods would pickle every row. So the JVM's own RDD methods are
 called, and no row leaves it.
@@ -8,18 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-_CODECS = {"bzip2": "BZip2Codec", "zlib": "DefaultCodec", "snappy": "SnappyCodec"}
-
-
-def write_values(rows: DataFrame, path: str, codec: str) -> None:
-    """Write the column ``value`` to a new folder, one file per partition, compressed by blocks."""
-    jvm = rows.sparkSession._jvm
-    pairs = getattr(rows.selectExpr("'' AS key", "value")._jdf, "as")(_pair_encoder(jvm)).rdd()
-    as_text = jvm.org.apache.spark.WritableFactory.stringWritableFactory()
-    writer = jvm.org.apache.spark.rdd.RDD.rddToSequenceFileRDDFunctions(pairs, _tag(jvm), _tag(jvm), as_text, as_text)
-    codec_class = None if codec == "none" else jvm.Class.forName(f"org.apache.hadoop.io.compress.{_CODECS[codec]}")
-    writer.saveAsSequenceFile(path, jvm.scala.Option.apply(codec_class))
-
 
 def read_values(spark: SparkSession, path: str) -> DataFrame:
     """The column ``value`` from the files that ``path`` matches."""

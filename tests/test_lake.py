@@ -6,10 +6,11 @@ from decimal import Decimal
 from pathlib import Path
 from unittest.mock import MagicMock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tallydock.lake import formats, store
+from tallydock.lake import formats, sequence_writer, store
 from tallydock.lake.extracts import Extracts
 from tallydock.lake.formats import Storage, with_comments
 from tallydock.lake.runs import FILE_LOAD_STAGES, RunLog
@@ -136,6 +137,18 @@ def test_every_value_survives_a_stored_format(spark, tmp_path, monkeypatch, stor
         assert "8 rows" in details["Statistics"]
 
 
+@pytest.mark.parametrize("codec", formats.CODECS["sequence"])
+def test_hadoop_reads_the_sequence_files_that_tasks_commit(spark, tmp_path, codec):
+    columns = ("repeat(md5(string(id)), int(id)) AS text", "if(id < 5, 'a/b c', 'SG') AS site_id", "DATE '2024-01-01'")
+    rows = spark.range(400).selectExpr(*columns).toDF("text", "site_id", "biz_dt")
+    assert_same_rows(Storage("sequence", codec).write(rows, str(tmp_path / "copy"), "unused"), rows_of(rows))
+    listed = pq.read_table(tmp_path / "copy" / "_statistics").to_pylist()
+    paths = {tmp_path / "copy" / file["partition"] / file["file_name"] for file in listed}
+    assert paths == set(tmp_path.glob("copy/site_id=*/*/*")) and sum(file["row_count"] for file in listed) == 400
+    for path in paths:
+        assert list(sequence_writer.commit_file(str(path.parent), f"_{path.name}")) == [(path.name,)]
+
+
 @pytest.mark.parametrize("pair", [("parquet", "bzip2"), ("orc", "gzip"), ("avro", "snappy")])
 def test_an_unsupported_codec_is_refused(pair):
     with pytest.raises(ValueError):
