@@ -288,7 +288,7 @@ def _feed(row: Mapping[str, Any], fields: Sequence[Field]) -> Feed:
         parent_id=row["parent_feed_id"],
         counted_child=row.get("counted_child") or COUNTED_CHILDREN.get(row["feed_id"]),
         routes=tuple(Route(**route) for route in row["routes"] or () if route),
-        prepare_hook=row.get("prepare_hook"),
+        prepare_hook=row.get("prepare_hook") or None,
         document_hook=row.get("document_hook"),
     )
 

@@ -31,6 +31,9 @@ class Registry(Generic[Hook]):
         self._hooks[hook.__name__] = hook
         return hook
 
+    def __contains__(self, name: str) -> bool:
+        return name in self._hooks
+
     def find(self, name: str) -> Hook:
         if name not in self._hooks:
             raise DefinitionError(f"no hook is registered as {name!r}")
@@ -38,11 +41,11 @@ class Registry(Generic[Hook]):
 
 
 # Takes the body of a feed's files (file_id, line_no, line, feed_id, site_id, biz_dt) in place of the
-# built-in repair, and returns file_id, line_no and one whole record per line.
+# built-in cleaning, and returns file_id, line_no and line. Records are then formed from those lines as usual.
 prepare_hooks: Registry[Callable[[DataFrame, Feed], DataFrame]] = Registry()
 
 # Takes the routed documents of a feed's published records, with their content, after the load, and
-# returns one row per document that it has dealt with.
+# returns site_id, biz_dt and base_name of each that it has dealt with. A state other than indexed marks a failure.
 document_hooks: Registry[Callable[[DataFrame, Feed, Lake], DataFrame]] = Registry()
 
 

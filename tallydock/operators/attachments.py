@@ -90,10 +90,11 @@ def check_attachments(links: DataFrame, files: DataFrame, feed: Feed) -> DataFra
     return counted.withColumn("passed", passed)
 
 
-def route(named: DataFrame, feed: Feed) -> DataFrame:
+def route(named: DataFrame, feed: Feed, *apart: str) -> DataFrame:
     """Give each site, date and ``base_name`` the ``collection`` and ``regex`` of the first route that fits.
 
-    ``named`` are references with their record's ``doc_type``. Case and spaces do not matter to a fit.
+    ``named`` are references with their record's ``doc_type``. Case and spaces do not matter to a fit. References
+    that differ in the columns ``apart`` are routed separately.
     """
     targets: dict[str, dict] = {}
     for entry in feed.routes:
@@ -108,5 +109,5 @@ def route(named: DataFrame, feed: Feed) -> DataFrame:
         .where(F.col("file_type").isin(*ROUTED_TYPES) & F.col("route").isNotNull())
     )
     first = F.min_by(F.struct("route.*", "reference"), F.struct("file_id", "line_no", "fld_num"))
-    document = ("site_id", "biz_dt", "base_name", "file_type")
+    document = (*apart, "site_id", "biz_dt", "base_name", "file_type")
     return fits.groupBy(*document).agg(first.alias("first")).select(*document, "first.*")

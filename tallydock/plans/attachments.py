@@ -7,9 +7,8 @@ names it is still waiting for a corrected trailer.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock.catalog import Feed
@@ -25,7 +24,7 @@ from tallydock.runtime.scratch import materialize
 from tallydock.sources.documents import STORE_KEY, document_texts, landed_contents, landed_documents, stored_contents
 from tallydock.sources.flat_files import repair_landing, with_cells
 from tallydock.sources.landing import EVERYTHING, Landing, Selection, open_feed
-from tallydock.sources.tables import Tables, has_table, read_table
+from tallydock.sources.tables import Tables, read_table
 
 DOCUMENT_FEED = "claim_document"
 
@@ -98,66 +97,60 @@ def route_documents(spark: SparkSession, tables: Tables, selection: Selection =
 def index_attachment_text(
     spark: SparkSession, tables: Tables, selection: Selection = EVERYTHING, lake: Lake | None = None
 ) -> DataFrame:
-    """Extract the text of the routed documents, and index it. See :func:`index_text`.
+    """Index the text of the routed documents, from their last versions in ``stored_documents``.
 
-    A document is read from the table ``stored_documents`` if that has it, and else from the landing area.
+    Returns what the index holds for the selected sites and dates; see :func:`index_text`.
     """
+    lake = lake or Lake(spark)
     records = _Records.read(spark, in_force(tables, lake), selection)
-    routed, found = materialize(routed_references(records.typed, records.feed)).frame, []
-    if has_table(spark, tables, "stored_documents"):
-        store = read_table(spark, tables, "stored_documents")
-        found.append(stored_contents(store, routed))
-        routed = routed.join(store, [*STORE_KEY], "left_anti")
-    found.append(with_content(routed, records.landing.files))
-    documents = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), found)
-    return index_text(documents, records.feed, lake or Lake(spark))
+    routed, store = routed_references(records.typed, records.feed), read_table(spark, tables, "stored_documents")
+    index_text(stored_contents(selection.apply(store), routed), records.feed, lake)
+    index = selection.apply(lake.table(f"{records.feed.table}_index").read())
+    return index.select(*STORE_KEY, "kind", "term", "collection", "document_id", "state", "occurrences")
+
 
+def routed_references(typed: DataFrame, feed: Feed, *apart: str) -> DataFrame:
+    """The documents that a feed's ``typed`` records name, each with its route, once per value of ``apart``."""
+    return attachments.route(attachments.references(typed, feed, "doc_type"), feed, *apart)
 
-def routed_references(typed: DataFrame, feed: Feed) -> DataFrame:
-    """The documents that a feed's ``typed`` records name, each with its route."""
-    return attachments.route(attachments.references(typed, feed, "doc_type"), feed)
+
+def can_route(feed: Feed) -> bool:
+    return bool(feed.routes and attachments.file_fields(feed)) and "doc_type" in [f.column.lower() for f in feed.fields]
 
 
 def with_content(routed: DataFrame, files: DataFrame) -> DataFrame:
     """Those ``routed`` documents that are among a feed's landed ``files``, with their ``content``."""
     chosen = attachments.choose_documents(landed_documents(files)).select(*DOCUMENT_KEY, "source_id")
     contents = landed_contents(files, materialize(routed.join(chosen, [*DOCUMENT_KEY])))
-    return contents.withColumn("scan_text", F.lit(None).cast("string"))
+    return contents.selectExpr("*", "source_id AS document_id", "string(NULL) AS scan_text")
 
 
 @document_hooks.register
 def index_text(documents: DataFrame, feed: Feed, lake: Lake) -> DataFrame:
-    """Write an inverted index of routed documents to ``<table>_index``, by collection.
+    """Write an inverted index of routed documents to ``<table>_index``, by collection, and return their ``state``.
 
-    It has a row per document and ``term``, with its ``occurrences``. A term's ``kind`` is word, for the
-    lower-cased words of the text, or match, for what the route's regex finds. Indexing a site and date
-    again replaces its entries. Returns one row per document, with its counts of both kinds and its ``state``:
-    indexed, unreadable, or unsupported if there is no way to read its type in full.
+    That is missing for one without a ``document_id``, unreadable, unsupported if there is no way to read its type in
+    full, or indexed. The index has a row per document, ``kind`` and ``term``, with its ``occurrences``. The kind is
+    word for the lower-cased words of the text, and match for what the route's regex finds. A document without terms has
+    one row of the kind none. Indexing a site and date again replaces its entries.
     """
-    document = ("collection", *SITE_DATE, "base_name", "file_type")
+    document = ("collection", *STORE_KEY, "file_type", "document_id")
     texts = materialize(document_texts(documents.select(*document, "regex", "content", "scan_text"))).frame
-    words = F.regexp_extract_all(F.lower("passage"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    state = "if(document_id IS NULL, 'missing', state) AS state"
+    states = texts.where("state IS NOT NULL").selectExpr(*document, state)
+
+    words = F.regexp_extract_all("passage", F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
     terms = F.create_map(F.lit("word"), words, F.lit("match"), F.regexp_extract_all("passage", F.col("regex"), 0))
-    postings = (
+    postings = materialize(
         texts.select(*document, F.explode(terms).alias("kind", "terms"))
         .select(*document, "kind", F.explode("terms").alias("term"))
-        .groupBy(*document, "kind", "term")
-        .agg(F.count(F.lit(1)).alias("occurrences"))
-    )
-    index = lake.table(f"{feed.table}_index").write(postings, ["collection"], keys=SITE_DATE)
-    states = texts.where("state IS NOT NULL").select(*document, "state")
+        .where("term != ''")
+        .groupBy(*document, "kind", F.expr("if(kind = 'word', lower(term), term) AS term"))
+        .agg(F.count(F.lit(1)).alias("occurrences"), F.lit("indexed").alias("state"))
+    ).frame
+    identity = ["document_id", "base_name"]
+    termless = states.join(postings.select(*identity).distinct(), identity, "left_anti")
+    entries = postings.unionByName(termless.selectExpr("*", "'none' AS kind", "'' AS term", "0L AS occurrences"))
+    index = lake.table(f"{feed.table}_index").write(entries, ["collection"], keys=SITE_DATE)
     lake.publish(index.replacing(states.select(*SITE_DATE).distinct()))
-
-    def occurrences(kind: str) -> Column:
-        return F.sum(F.when(F.col("kind") == kind, F.col("occurrences")).otherwise(0))
-
-    return (
-        index.rows.unionByName(states, allowMissingColumns=True)
-        .groupBy(*document)
-        .agg(
-            occurrences("word").alias("words"),
-            F.count_if(F.col("kind") == "word").alias("distinct_words"),
-            occurrences("match").alias("pattern_matches"),
-            F.max("state").alias("state"),
-        )
-    )
+    return states

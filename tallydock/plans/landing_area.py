@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections import defaultdict
-from dataclasses import replace
-from functools import partial, reduce
+from collections.abc import Callable
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException, SparkRuntimeException
@@ -14,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tallydock.catalog import FLAT_LAYOUTS, DefinitionError, Feed, per_feed
 from tallydock.columns import FEED_SITE_DATE, LOAD_IDENTITY, SITE_DATE
-from tallydock.functions.sql import lookup
 from tallydock.hooks import document_hooks
 from tallydock.lake.feed_tables import read_typed
 from tallydock.lake.runs import FILE_LOAD_STAGES, RunLog, as_runs
@@ -23,15 +21,16 @@ from tallydock.lake.store import Lake
 from tallydock.loading.loader import load, refuse
 from tallydock.loading.options import DEFAULT_OPTIONS, LoadOptions
 from tallydock.operators.joins import join_lookup
-from tallydock.operators.replacements import read_replacements
 from tallydock.plans import attachments
 from tallydock.runtime.scratch import materialize
 from tallydock.sources.any_layout import AnyLayoutReader, reader_for
 from tallydock.sources.landing import EVERYTHING, Landing, Selection, open_landing
-from tallydock.sources.tables import Tables, read_table
+from tallydock.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
 
+T = TypeVar("T")
+
 # What a faulty definition, pattern or hook raises. Anything else is the cluster's fault, and ends the job.
 _FEED_FAULTS = (DefinitionError, AnalysisException, SparkRuntimeException)
 
@@ -72,39 +71,6 @@ def ingest_landing_area(
     return spark.createDataFrame(pa.Table.from_pylist(listed, schema)).join(loaded, "feed_id", "left").fillna(0)
 
 
-def apply_feed_hooks(
-    spark: SparkSession,
-    tables: Tables,
-    selection: Selection = EVERYTHING,
-    lake: Lake | None = None,
-    options: LoadOptions = DEFAULT_OPTIONS,
-) -> DataFrame:
-    """Load the feeds and sites that have a setting in ``feed_hooks``, with the hooks that their newest one names.
-
-    A prepare hook counts only if its flag is Y. One that is not registered stops the loads of its site, and an
-    unknown document hook is logged as a failure of its own. One row per run, as :func:`load_landing` gives it, with
-    both hooks.
-    """
-    lake = lake or Lake(spark)
-    newest = "max_by(struct(if(upper(prepare_flg) = 'Y', prepare_hook, NULL) AS prepare_hook, document_hook), hook_id)"
-    by_site = selection.apply(read_table(spark, tables, "feed_hooks")).groupBy("feed_id", "site_id")
-    settings = by_site.agg(F.expr(f"{newest} AS hooks")).select("feed_id", "site_id", "hooks.*")
-    rules = read_replacements(read_table(spark, tables, "char_replacements"))
-    landing = open_landing(spark, in_force(tables, lake), selection=selection).only(reader_for)
-    own_rules = {feed: tuple(rule for rule in rules if rule.feed_id == feed.feed_id) for feed in landing.feeds}
-    landing = landing.redefine(lambda feed: replace(feed, replacements=own_rules[feed]))
-
-    prepared = _by_hook(landing, settings, "prepare_hook") or [landing.only(lambda feed: False)]
-    runs = reduce(DataFrame.union, [_load_isolating_faults(part, lake, options) for part in prepared])
-    documents = defaultdict(dict)
-    for part in _by_hook(landing, settings, "document_hook"):
-        for feed in part.only(lambda feed: feed.document_hook).feeds:
-            documents[feed.feed_id][feed.document_hook] = _run_document_hook(part, feed, lake)
-    hooked = f"{lookup('feed_id', documents, 'map<string, bigint>')}[document_hook] AS hooked_documents"
-    with_hooks = runs.join(settings, ["feed_id", "site_id"])
-    return with_hooks.selectExpr(*_RUN_SUMMARY, hooked, "prepare_hook", "document_hook")
-
-
 def load_landing(landing: Landing, lake: Lake, options: LoadOptions = DEFAULT_OPTIONS) -> DataFrame:
     """Load the feeds of all layouts together, then run the document hooks that their definitions name.
 
@@ -112,7 +78,7 @@ def load_landing(landing: Landing, lake: Lake, options: LoadOptions = DEFAULT_OP
     """
     readable = landing.only(reader_for)
     runs = _load_isolating_faults(readable, lake, options)
-    documents = {feed: _run_document_hook(readable, feed, lake) for feed in readable.feeds if feed.document_hook}
+    documents = {feed: _hook_landed_documents(readable, feed, lake) for feed in readable.feeds if feed.document_hook}
     hooked = per_feed(documents, documents.get, "bigint").alias("hooked_documents")
     return runs.select(*_RUN_SUMMARY, hooked)
 
@@ -128,19 +94,6 @@ def job_name(feed: Feed) -> str | None:
     return _JOBS.get(feed.layout)
 
 
-def _by_hook(landing: Landing, settings: DataFrame, kind: str) -> list[Landing]:
-    """For each hook of a kind that the settings name, and for none, the feeds and sites that have it."""
-    sites = defaultdict(lambda: defaultdict(list))
-    for setting in settings.collect():
-        sites[setting[kind]][setting.feed_id].append(setting.site_id)
-
-    def part(hook: str | None) -> Landing:
-        own = landing.only(lambda feed: feed.feed_id in sites[hook]).redefine(partial(replace, **{kind: hook}))
-        return own.where(f"array_contains({lookup('feed_id', sites[hook], 'array<string>')}, site_id)")
-
-    return [own for own in map(part, sites) if own.feeds]
-
-
 def _load_isolating_faults(landing: Landing, lake: Lake, options: LoadOptions) -> DataFrame:
     """If a feed makes the load raise, halve the feeds and resume each half, until only that one is left failing."""
     try:
@@ -154,27 +107,33 @@ def _load_isolating_faults(landing: Landing, lake: Lake, options: LoadOptions) -
     return first.union(_load_isolating_faults(landing.only(lambda feed: feed not in first_half), lake, options))
 
 
-def _run_document_hook(landing: Landing, feed: Feed, lake: Lake) -> int | None:
-    """Hand a hook the routed documents of the loaded sites and dates, and return how many it dealt with.
+def run_document_hook(lake: Lake, feed: Feed, loaded: DataFrame, call: Callable[[Callable], T]) -> T | None:
+    """The result of a ``call`` with a feed's document hook, or ``None`` if that is unknown or raises.
 
-    A hook that raises is logged as a failed run of its own; the load before it stands.
+    A failure is logged as a run of its own for each ``loaded`` feed, site and date. The load before it stands.
     """
-    own = landing.only(lambda other: other is feed)
-    loaded = own.loads.select(*FEED_SITE_DATE).distinct()
     try:
-        hook = document_hooks.find(feed.document_hook)
-        if not feed.routes:
-            return 0
-        typed = join_lookup(read_typed(lake, feed), materialize(loaded), SITE_DATE, "left_semi")
-        documents = attachments.with_content(attachments.routed_references(typed, feed), own.files)
-        return hook(documents, feed, lake).count()
+        return call(document_hooks.find(feed.document_hook))
     except Exception as error:
-        logger.exception("the document hook of %s failed", feed.feed_id)
+        logger.error("the document hook %r of %s failed: %s", feed.document_hook, feed.feed_id, error)
         with RunLog(lake).attempt(FILE_LOAD_STAGES) as attempt:
             failure = {
                 "proc_instance_id": attempt.run_id(*FEED_SITE_DATE),
                 "outcome": F.lit("document_hook"),
-                "error_txt": F.lit(str(error)),
+                "error_txt": F.lit(f"{feed.document_hook}: {error}"),
             }
-            attempt.record(loaded.withColumns(failure))
+            attempt.record(loaded.select(*FEED_SITE_DATE).distinct().withColumns(failure))
         return None
+
+
+def _hook_landed_documents(landing: Landing, feed: Feed, lake: Lake) -> int | None:
+    """Hand a hook the routed documents of the loaded sites and dates, and return how many it dealt with."""
+    own = landing.only(lambda other: other is feed)
+
+    def call(hook: Callable) -> int:
+        if not attachments.can_route(feed):
+            return 0
+        typed = join_lookup(read_typed(lake, feed), materialize(own.loads.select(*SITE_DATE)), SITE_DATE, "left_semi")
+        return hook(attachments.with_content(attachments.routed_references(typed, feed), own.files), feed, lake).count()
+
+    return run_document_hook(lake, feed, own.loads, call)

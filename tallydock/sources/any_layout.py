@@ -63,7 +63,8 @@ class AnyLayoutReader(Reader):
 
 def reader_for(feed: Feed) -> type[Reader] | None:
     """The reader of a feed's files; ``None`` if its layout is unknown."""
-    return HookedReader if feed.prepare_hook and feed.layout in FLAT_LAYOUTS else READERS.get(feed.layout)
+    is_hooked = feed.prepare_hook is not None and feed.layout in FLAT_LAYOUTS
+    return HookedReader if is_hooked else READERS.get(feed.layout)
 
 
 def _by_reader(landing: Landing) -> list[tuple[Reader, Landing]]:

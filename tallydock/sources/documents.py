@@ -37,12 +37,14 @@ def landed_contents(files: DataFrame, chosen: Measured) -> DataFrame:
 
 
 def stored_contents(store: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Those ``wanted`` documents that the store has, with the ``content`` and ``scan_text`` of their last version."""
+    """Add the ``document_id``, ``content`` and ``scan_text`` of each document's last version; null if it has none."""
     last = F.max(F.struct("stored_at", "document_id"))["document_id"].alias("document_id")
-    chosen = materialize(wanted.join(store.groupBy(*STORE_KEY).agg(last), [*STORE_KEY]))
-    found = store.select("document_id", "content", "scan_text").join(chosen.broadcast_if_small(), "document_id")
+    chosen = materialize(wanted.join(store.groupBy(*STORE_KEY).agg(last), [*STORE_KEY], "left"))
+    stored = chosen.where("document_id IS NOT NULL").broadcast_if_small()
+    found = store.select("document_id", "content", "scan_text").join(stored, "document_id")
     # The store keeps the other types as pictures.
-    return found.withColumn("content", F.when(F.col("file_type").isin(*PARSERS), F.col("content")))
+    readable = found.withColumn("content", F.when(F.col("file_type").isin(*PARSERS), F.col("content")))
+    return readable.unionByName(chosen.frame.where("document_id IS NULL"), allowMissingColumns=True)
 
 
 def document_texts(documents: DataFrame) -> DataFrame:

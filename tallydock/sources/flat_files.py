@@ -30,26 +30,33 @@ class FlatFileReader(Reader):
     def prepare(self, landing: Landing) -> Prepared:
         repair = repair_landing(landing)
         shaped = repair.with_shape(declared_loads(landing, repair.outline))
-        failures = preparation_failures(landing, ~F.col("well_formed"))
-        checked = apply_checks(undecided(shaped, landing.feeds), failures)
-        shape_error = """if(outcome = 'shape', format_string(
-            'shape: the record at line %d has size %d, not %d', first_bad_line, found_size, expected_size), NULL)"""
+        checked = apply_checks(undecided(shaped, landing.feeds), self._failures(landing))
         is_history = is_feed(landing.feeds, lambda feed: feed.frequency == HISTORY_FREQUENCY)
         verdicts = checked.select(
             *verdict_columns(landing, undeclared_rows="records"),
-            F.expr(shape_error).alias("error_txt"),
+            self._error_text(landing).alias("error_txt"),
             (is_history & F.expr("outcome = 'shape'")).alias("is_dumped"),
         )
         loads = materialize(verdicts, dumped="count_if(is_dumped)")
 
         texts = repair.records(*LOAD_IDENTITY, loads=loads.frame.where("outcome IS NULL"))
-        records = with_cells(by_partition(texts), landing)
+        records = self._with_cells(by_partition(texts), landing)
         dumped = body_lines(landing.lines, _files_of(repair.outline, loads.where("is_dumped")), *LOAD_IDENTITY)
         return Prepared(loads.frame, records, _as_dump(dumped), may_dump=loads.figures["dumped"] > 0)
 
     def judge(self, landing: Landing, loads: DataFrame, staged: DataFrame) -> DataFrame:
         return reconcile_declared(super().judge(landing, loads, staged), landing.feeds)
 
+    def _failures(self, landing: Landing) -> dict[str, Column]:
+        return preparation_failures(landing, ~F.col("well_formed"))
+
+    def _error_text(self, landing: Landing) -> Column:
+        text, figures = "shape: the record at line %d has size %d, not %d", "first_bad_line, found_size, expected_size"
+        return F.expr(f"if(outcome = 'shape', format_string('{text}', {figures}), NULL)")
+
+    def _with_cells(self, records: DataFrame, landing: Landing) -> DataFrame:
+        return with_cells(records, landing)
+
 
 class SkippingReader(Reader):
     """Never joins lines: those of the right size are loaded and the others dumped.

@@ -2,51 +2,55 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallydock.catalog import Feed, is_feed
-from tallydock.columns import FEED_SITE_DATE, LOAD_IDENTITY
+from tallydock.catalog import Feed, is_feed, per_feed
+from tallydock.columns import FEED_SITE_DATE
 from tallydock.hooks import prepare_hooks
-from tallydock.operators.cells import is_whole
-from tallydock.operators.joins import join_lookup
-from tallydock.operators.outline import body_lines, outline_files
-from tallydock.operators.reconcile import apply_checks, undecided
-from tallydock.operators.running import line_block
+from tallydock.lake.runs import STOPPED
+from tallydock.operators.cells import cut_cells
+from tallydock.operators.outline import body_lines, lines_of, outline_files
 from tallydock.runtime.scratch import materialize
-from tallydock.sources import flat_files
+from tallydock.sources.flat_files import FlatFileReader
 from tallydock.sources.landing import Landing
-from tallydock.sources.reader import Prepared, by_partition
+from tallydock.sources.reader import Prepared
 
+_LINE = ("file_id", "line_no", "line")
 
-class HookedReader(flat_files.FlatFileReader):
-    """Lets each feed's ``prepare_hook`` make the records. They are then checked like any others."""
 
-    def check(self, feed: Feed) -> None:
-        prepare_hooks.find(feed.prepare_hook)
+class HookedReader(FlatFileReader):
+    """Lets each feed's ``prepare_hook`` rewrite the body lines. After that no character of them stands for a space.
+
+    If the hook is not registered, a file with good control records for its site is stopped, to be taken up later.
+    """
 
     def prepare(self, landing: Landing) -> Prepared:
-        feeds = landing.feeds
-        outline = outline_files(landing.deliveries, landing.lines, feeds)
+        outline = outline_files(landing.deliveries, landing.lines, landing.feeds)
 
         def hooked(feed: Feed) -> DataFrame:
             body = body_lines(landing.lines, outline.where(is_feed([feed])), *FEED_SITE_DATE)
-            return prepare_hooks.find(feed.prepare_hook)(body, feed).select("file_id", "line_no", "line")
-
-        made = reduce(DataFrame.union, map(hooked, feeds))
-        owners = outline.select("file_id", "load_id", *LOAD_IDENTITY)
-        records = materialize(join_lookup(made, owners, ["file_id"], spread=line_block())).frame
-        misshapen = records.groupBy("load_id").agg(
-            F.count(F.lit(1)).alias("records"),
-            F.bool_or(~is_whole("line", feeds)).alias("misshapen"),
-        )
-
-        described = flat_files.declared_loads(landing, outline).join(misshapen, "load_id", "left")
-        failures = flat_files.preparation_failures(landing, F.col("misshapen"))
-        checked = apply_checks(undecided(described, feeds), failures)
-        loads = materialize(checked.select(*flat_files.verdict_columns(landing, "coalesce(records, 0)")))
-        accepted = loads.where("outcome IS NULL").select("load_id")
-        kept = by_partition(join_lookup(records, accepted, ["load_id"], "left_semi", line_block()))
-        return Prepared(loads.frame, flat_files.with_cells(kept.withColumnRenamed("line", "record"), landing))
+            return prepare_hooks.find(feed.prepare_hook)(body, feed).select(*_LINE)
+
+        lines = lines_of(landing.lines, outline.select("file_id", "body_first", "body_last"))
+        frames = lines.where("line_no < body_first OR line_no > body_last").select(*_LINE)
+        rewritten = reduce(DataFrame.union, [hooked(feed) for feed in landing.feeds if not _fault(feed)], frames)
+        return super().prepare(replace(landing, lines=materialize(rewritten).frame))
+
+    def _failures(self, landing: Landing) -> dict[str, Column]:
+        usual = super()._failures(landing)
+        return {"control": usual["control"], "site": usual["site"], STOPPED: is_feed(landing.feeds, _fault)} | usual
+
+    def _error_text(self, landing: Landing) -> Column:
+        fault = per_feed(landing.feeds, _fault, "string")
+        return F.when(F.col("outcome") == STOPPED, fault).otherwise(super()._error_text(landing))
+
+    def _with_cells(self, records: DataFrame, landing: Landing) -> DataFrame:
+        return records.withColumn("cells", cut_cells("record", landing.feeds)).drop("record")
+
+
+def _fault(feed: Feed) -> str | None:
+    return None if feed.prepare_hook in prepare_hooks else f"no prepare hook is registered as {feed.prepare_hook!r}"

@@ -5,6 +5,7 @@ import re
 from collections import defaultdict
 from datetime import date, timedelta
 
+from tallydock.sources.document_formats import document_passages
 from tests.model import values
 from tests.model.containers import zip_members
 from tests.model.landing import Load, cut, expected_size, is_number, read_rows, record, size_of, value_of
@@ -247,6 +248,21 @@ def route_documents(area):
     ]
 
 
+def stored_versions(area):
+    versions = sorted(read_rows(area.data_dir, "stored_documents"), key=lambda row: (row.stored_at, row.document_id))
+    return {(row.site_id, row.biz_dt, row.base_name): row for row in versions}
+
+
+def stored_text(version, file_type):
+    """A stored document's state and passages. The parsers are the library's, and have tests of their own."""
+    if version is None:
+        return "missing", []
+    if file_type in ("PDF", "DOC", "XLS", "MSG"):
+        return ("unsupported", []) if version.scan_text is None else ("indexed", [version.scan_text])
+    (state, _), *passages = document_passages(version.content, file_type, None)
+    return state, [passage for _, passage in passages]
+
+
 def replacer(area):
     """A function of a file and a line that gives the line after its rules, and the number of matches."""
     rules = defaultdict(list)

@@ -122,9 +122,9 @@ def over_threshold(feed, errors, rows):
 
 
 class Load:
-    """One flat file, or the segments of one delivery in their order."""
+    """One flat file, or the segments of one delivery in their order. ``prepare`` rewrites a body line of a file."""
 
-    def __init__(self, area, files):
+    def __init__(self, area, files, prepare=lambda file, line: values.spaces_restored(line)):
         self.file, self.feed, self.body, self.frames = files[-1], files[-1].feed, [], []
         for file in files:
             lines = file.lines[:-1] if file.lines and file.lines[-1][1].startswith("\x1a") else file.lines
@@ -135,7 +135,7 @@ class Load:
             self.body += [(file, line_no, line) for line_no, line in lines]
         self.declared = self._from_control_file(area) if self.feed.ctrl_info == "C" else self._from_frames()
 
-        joined = join_lines(self.feed, [(f, no, values.spaces_restored(line)) for f, no, line in self.body])
+        joined = join_lines(self.feed, [(f, no, prepare(f, line)) for f, no, line in self.body])
         sizes = [(line_no, size_of(self.feed, text)) for _, line_no, _, text in joined]
         self.first_bad = next((entry for entry in sizes if entry[1] != expected_size(self.feed)), None)
         self.records = [

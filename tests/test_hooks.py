@@ -1,9 +1,11 @@
 """Hooks that are set per feed and site."""
 
-from tallydock.plans.landing_area import apply_feed_hooks
-from tests.helpers import assert_same_rows
+from types import SimpleNamespace
+
+from tallydock.lake.runs import RunLog
+from tests.helpers import assert_same_rows, rows_of, run_job
 from tests.model import flat_jobs
-from tests.model.landing import Area, expected_size, read_rows, size_of
+from tests.model.landing import Load, expected_size, read_rows, size_of
 
 
 def cut_excess(file, line):
@@ -13,27 +15,30 @@ def cut_excess(file, line):
     return line[: end - (1 if file.feed.layout == "FXD" else len(file.feed.col_delim))]
 
 
-def test_each_site_is_prepared_by_its_newest_setting(spark, sample):
-    area, rows = Area(sample), sorted(read_rows(sample, "feed_hooks"), key=lambda row: row.hook_id)
-    hook_of = {(row.feed_id, row.site_id): row.prepare_hook if row.prepare_flg in ("Y", "y") else None for row in rows}
-    replace = flat_jobs.replacer(area)
-    hooks, misshapen = {"cut_excess": cut_excess, "replace_text": lambda file, line: replace(file, line)[0]}, set()
-    for file in area.files:
-        hook = hooks.get(hook_of.get(file.place[:2]))
-        if hook and file.folder == "data" and file.feed.layout:
-            lines = file.lines[:-1] if file.lines and file.lines[-1][1].startswith("\x1a") else file.lines
-            inner = slice(1, -1) if file.feed.ctrl_info == "HT" else slice(None)
-            body = lines[inner] = [(line_no, hook(file, text)) for line_no, text in lines[inner]]
-            file.lines = lines
-            misshapen |= {file.file_id for _, text in body if size_of(file.feed, text) != expected_size(file.feed)}
-
-    expected = []
+def test_each_site_is_prepared_and_indexed_by_its_newest_setting(spark, sample, area, lake):
+    rows = sorted(read_rows(sample, "feed_hooks"), key=lambda row: row.hook_id)
+    settings, replace = {(row.feed_id, row.site_id): row for row in rows}, flat_jobs.replacer(area)
+    hooks = {"cut_excess": cut_excess, "replace_text": lambda file, line: replace(file, line)[0]}
+    versions, expected, failed_hooks = flat_jobs.stored_versions(area), [], set()
     for load in area.flat:
-        if load.file.place[:2] in hook_of:
-            hook = hook_of[load.file.place[:2]]
-            load.first_bad = load.first_bad or load.file.file_id in misshapen
-            figures = (load.status, *load.verdict()[2:4]) if hook in (None, *hooks) else ("stopped", None, None)
-            expected.append((load.file.file_id, hook, *figures))
-    result = apply_feed_hooks(spark, sample)
-    assert_same_rows(result.select("file_id", "prepare_hook", "outcome", "loaded_rows", "rejected_rows"), expected)
-    assert result.where("(hooked_documents IS NOT NULL) != (document_hook <=> 'index_text')").isEmpty()
+        if load.feed.ctrl_info != "HT" or not (setting := settings.get(load.file.place[:2])):
+            continue
+        is_on = setting.prepare_flg in ("Y", "y")
+        load = Load(area, [load.file], hooks[setting.prepare_hook]) if is_on and setting.prepare_hook in hooks else load
+        status, _, loaded, rejected, _, total = load.verdict()
+        if is_on and setting.prepare_hook not in hooks and status not in ("control", "site"):
+            status, loaded, rejected, total = "stopped", None, None, None
+            failed_hooks.add(setting.prepare_hook or "")
+        chars = sum(len(value) for record in load.valid for value in record.values if isinstance(value, str))
+
+        documents = ("skipped", 0)
+        alone = SimpleNamespace(flat_of=lambda feed_id: [load] * (feed_id in load.file.place))
+        if status == "ok" and setting.document_hook and (routed := flat_jobs.routed(alone)):
+            states = [flat_jobs.stored_text(versions.get(key), kind)[0] for key, (_, kind, _) in routed.items()]
+            documents = ("done", states.count("indexed")) if setting.document_hook == "index_text" else ("failed", 0)
+            failed_hooks |= {setting.document_hook} - {"index_text"}
+        figures = (loaded, rejected, total, None if loaded is None else chars)
+        expected.append((load.file.file_id, *load.file.place, status, *figures, *documents))
+    assert_same_rows(run_job("apply_feed_hooks", spark, sample, lake=lake), expected)
+    errors = str(rows_of(RunLog(lake).runs(), "error_txt"))
+    assert failed_hooks and all(name in errors for name in failed_hooks)

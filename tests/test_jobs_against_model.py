@@ -55,23 +55,18 @@ def test_attachments_are_copied_to_their_locations(spark, sample, area, lake):
     assert Counter(location for row in in_records for location in row if location) == locations
 
 
-def test_every_routed_document_that_exists_is_indexed_or_marked(spark, sample, area):
-    versions = sorted(read_rows(sample, "stored_documents"), key=lambda row: (row.stored_at, row.document_id))
-    stored, landed = {(row.site_id, row.biz_dt, row.base_name): row for row in versions}, flat_jobs.documents(area)
-    expected = [
-        (route["collection"], *key, file_type)
-        for key, (name, file_type, route) in flat_jobs.routed(area).items()
-        if key in stored or (("claim_document", *key[:2]), name) in landed
-    ]
-    rows = attachments.index_attachment_text(spark, sample).collect()
-    assert_same_rows([row[:5] for row in rows], expected)
-    for row in rows:
-        assert row.state == "indexed" or row.words == 0
-        if row.file_type in ("PDF", "DOC", "XLS", "MSG") and (version := stored.get(row[1:4])):
-            words = regex.findall(r"[\p{L}\p{M}\p{N}]+", (version.scan_text or "").lower())
-            state = "unsupported" if version.scan_text is None else "indexed"
-            assert (row.state, row.words, row.distinct_words) == (state, len(words), len(set(words)))
-    assert sum(row.pattern_matches for row in rows) > 0
+def test_every_routed_document_is_indexed_or_marked(spark, sample, area):
+    expected, versions = [], flat_jobs.stored_versions(area)
+    for key, (_, file_type, route) in flat_jobs.routed(area).items():
+        state, passages = flat_jobs.stored_text(versions.get(key), file_type)
+        terms = Counter()
+        for passage in passages:
+            terms.update(("word", word.lower()) for word in regex.findall(r"[\p{L}\p{M}\p{N}]+", passage))
+            terms.update(("match", hit[0]) for hit in regex.finditer(route["regex"] or "", passage, regex.A) if hit[0])
+        described = (route["collection"], versions[key].document_id if key in versions else None, state)
+        expected += [(*key, *term, *described, count) for term, count in (terms or {("none", ""): 0}).items()]
+    assert_same_rows(run_job("index_attachment_text", spark, sample), expected)
+    assert {row[3] for row in expected} == {"word", "match", "none"}
 
 
 def test_profile_is_exact_but_for_the_distinct_estimate(spark, sample, area):

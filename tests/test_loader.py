@@ -257,7 +257,7 @@ def test_a_failing_document_hook_is_logged_and_the_load_stands(spark, lake):
         load_landing(landing_of(spark, [feed], files), lake), "outcome", "hooked_documents"
     ) == [("ok", None)]
     logged = RunLog(lake).runs().select("outcome", "error_txt")
-    assert_same_rows(logged, [("ok", None), ("document_hook", "made up, after [('forms', b'x')]")])
+    assert_same_rows(logged, [("ok", None), ("document_hook", "refuse_documents: made up, after [('forms', b'x')]")])
 
 
 @pytest.mark.parametrize("names", [("Net Amt", "net_amt"), ("site id",), ("%",)])

@@ -256,13 +256,12 @@ def test_a_document_is_read_in_full_or_marked(file_type, content, expected):
 
 def test_document_text_is_indexed(spark, lake):
     contents = [("DOCX", letter(document=PARAGRAPH * 2), None), ("DOC", b"\xff", "Café"), ("PDF", b"%PDF CF7", None)]
-    schema = """collection string, site_id string, biz_dt date, base_name string, regex string, file_type string,
-        content binary, scan_text string"""
-    documents = frame(spark, schema, [("c", "SG", DAY, "d", r"CF\d+", *content) for content in contents])
-    summary = index_text(documents, Feed("f", "claims", "DEL", ()), lake)
-    assert_same_rows(
-        summary.select("file_type", "state", "words", "pattern_matches"),
-        [("DOCX", "indexed", 4, 2), ("DOC", "indexed", 1, 0), ("PDF", "unsupported", 0, 0)],
-    )
-    index = lake.table("claims_index").read().select("kind", "term", "occurrences")
-    assert_same_rows(index, [("word", "claim", 2), ("word", "cf12", 2), ("match", "CF12", 2), ("word", "café", 1)])
+    schema = """collection string, site_id string, biz_dt date, base_name string, regex string, document_id bigint,
+        file_type string, content binary, scan_text string"""
+    versions = [*((n, *content) for n, content in enumerate(contents)), (None, "XML", None, None)]
+    documents = frame(spark, schema, [("c", "SG", DAY, "d", r"(CF\d+)?", *version) for version in versions])
+    states = index_text(documents, Feed("f", "claims", "DEL", ()), lake).select("file_type", "state")
+    assert_same_rows(states, [("DOCX", "indexed"), ("DOC", "indexed"), ("PDF", "unsupported"), ("XML", "missing")])
+    index = lake.table("claims_index").read().select("file_type", "kind", "term", "occurrences")
+    letters = [("DOCX", "word", "claim", 2), ("DOCX", "word", "cf12", 2), ("DOCX", "match", "CF12", 2)]
+    assert_same_rows(index, [*letters, ("DOC", "word", "café", 1), ("PDF", "none", "", 0), ("XML", "none", "", 0)])
