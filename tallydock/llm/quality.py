@@ -16,17 +16,23 @@ from tallydock.llm.tasks import text_function
 from tallydock.llm.word_vectors import POOLED_SIZE, WordVectors, fit_word_vectors, pool
 from tallydock.runtime.scratch import materialize
 
+# A word of one training text only says nothing about other texts, whose own rare words the vocabulary will lack.
+_LEAST_TEXTS = 2
+
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The vectors of a corpus's words, and a network of fixed size."""
+    """Word vectors and a network, both of bounded size. Executors drop the vectors once no plan refers to them."""
 
     spark: SparkSession
     vectors: Broadcast[WordVectors]
     network: Network
 
     def score(self, text: Column | str) -> Column:
-        """The probability of label 1, from the whole text and nothing else. Null scores as empty; neither is null."""
+        """The probability of label 1, from the whole text and nothing else.
+
+        Null scores as empty, and no score is null. A very long text takes some 17 bytes of memory for each of its own.
+        """
         vectors, network = self.vectors, self.network
 
         def score_slice(texts: pa.Array) -> pa.Array:
@@ -35,28 +41,31 @@ class QualityModel:
         return text_function(self.spark, score_slice, "double")(text)
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", max_rows: int = 20_000) -> QualityModel:
-    """Learn word vectors from every ``text``, and the network from the documents that ``labels`` marks 0 or 1.
+def fit_quality(
+    docs: DataFrame, labels: DataFrame, label: str = "quality", max_rows: int = 20_000, max_words: int = 1 << 19
+) -> QualityModel:
+    """Learn word vectors and the network from the ``text`` of the documents that ``labels`` marks 0 or 1.
 
     Other labels, null ones and those of null or unknown ids are ignored; of several for one id, the least counts.
-    Without both labels, all texts get one score. Other columns are ignored.
+    Without both labels, or without rows, all texts get one score. Other columns are ignored.
 
     Args:
-        max_rows: The network is fitted on at most this many labelled documents, chosen by a hash of their ids.
+        max_rows: The model is fitted on at most this many labelled documents, chosen by a hash of their ids.
+        max_words: At most so many of their words get a context vector. Any other word has just its index vector.
     """
     spark = docs.sparkSession
-    vectors = spark.sparkContext.broadcast(fit_word_vectors(docs))
+    marked = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.min(label).cast("double").alias("label"))
+    known = marked.join(docs.select("doc_id").distinct(), "doc_id", "left_semi").withColumn("lot", F.xxhash64("doc_id"))
+    chosen = docs.select("doc_id", "text").join(F.broadcast(known.orderBy("lot").limit(max_rows)), "doc_id")
+    stored = materialize(chosen.select("lot", F.xxhash64("text").alias("tie"), "label", "text"))
+    # Only repeated ids can make more examples than labels were chosen.
+    examples = stored.frame if stored.rows <= max_rows else stored.frame.orderBy("tie", "lot").limit(max_rows)
+    vectors = spark.sparkContext.broadcast(fit_word_vectors(examples, _LEAST_TEXTS, max_words))
 
     def pool_slice(texts: pa.Array) -> pa.Array:
         return list_array(pool(texts, vectors.value).ravel(), np.arange(len(texts) + 1) * POOLED_SIZE)
 
-    marked = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.min(label).cast("double").alias("label"))
-    known = marked.join(docs.select("doc_id").distinct(), "doc_id", "left_semi").withColumn("lot", F.xxhash64("doc_id"))
-    examples = docs.select("doc_id", "text").join(F.broadcast(known.orderBy("lot").limit(max_rows)), "doc_id")
-    features = text_function(spark, pool_slice, "array<double>")("text").alias("features")
-    pooled = materialize(examples.select("lot", F.xxhash64("text").alias("tie"), "label", features))
-    # Only repeated ids can make more examples than labels were chosen.
-    bounded = pooled.frame if pooled.rows <= max_rows else pooled.frame.orderBy("tie", "lot").limit(max_rows)
-    sample = bounded.toArrow().sort_by([("lot", "ascending"), ("tie", "ascending")])
+    pooled = examples.withColumn("features", text_function(spark, pool_slice, "array<double>")("text")).drop("text")
+    sample = pooled.toArrow().sort_by([("lot", "ascending"), ("tie", "ascending")])
     matrix = sample["features"].combine_chunks().flatten().to_numpy().reshape(len(sample), POOLED_SIZE)
     return QualityModel(spark, vectors, fit_network(matrix, sample["label"].to_numpy()))

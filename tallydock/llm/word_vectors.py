@@ -1,21 +1,20 @@
 """Word vectors by random indexing (Kanerva and others, 2000), pooled per text.
 
 Every word has a sparse random *index vector*. Its *context vector* is the sum of the index vectors of its neighbours
-over the whole corpus, so words that are used alike get like vectors, in one pass and without any factorisation.
-Words are runs of letters, of digits, of signs or of line breaks, as written. Each is known by a 64-bit hash and has a
-context vector of its own, so the model grows with the vocabulary: by 41 bytes for a rare word, 272 for a common one.
+over some texts, so words that are used alike get like vectors, in one pass and without any factorisation.
+Words are runs of letters, of digits, of signs or of line breaks, as written. Each is known by a 64-bit hash, from which
+its index vector follows. Only a bounded vocabulary has context vectors as well, at 72 bytes a word.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallydock.llm import arrays
 from tallydock.llm.tasks import SLICE_BYTES, supply_package, whole_text
@@ -26,51 +25,56 @@ POOLED_SIZE = 2 * DIMENSIONS + 8
 _NON_ZEROS = 4
 _SPACE, _LETTER, _DIGIT, _SIGN, _BREAK = range(5)
 
-_SHARD_BITS = 12
-_PENDING_WORDS = 1 << 20
+_SHARD_BITS = 6
+_PENDING_WORDS = 1 << 18
 # The sums of most words fit into a byte each.
 _SUM_TYPES = (np.int8, np.int64)
 _PACKED = "shard int, width int, words binary, sums binary"
 
-# Sorted hashes of words, and a row for each: the number of its neighbours, then the sum of their index vectors.
+# Sorted hashes of words, and a row for each: its texts, its neighbours, and then the sum of their index vectors.
 Contexts = tuple[np.ndarray, np.ndarray]
+_TEXTS, _NEIGHBOURS, _FIRST_SUM = range(3)
+_WIDTH = _FIRST_SUM + DIMENSIONS
 
 
 @dataclass(frozen=True)
 class WordVectors:
-    """The contexts of all words of a corpus, in a table for each width of their sums, and the mean context."""
+    """The sorted hashes of the ``vocabulary``, and their ``contexts``, centred and of length 1."""
 
-    tables: tuple[Contexts, ...]
-    centre: np.ndarray
+    vocabulary: np.ndarray
+    contexts: np.ndarray
 
     def of(self, words: np.ndarray) -> np.ndarray:
-        """A column per word: its context vector, centred and of length 1 (0 if unseen), and then its index vector."""
-        sums = np.zeros((len(words), 1 + DIMENSIONS))
-        for known, known_sums in self.tables:
-            rows = np.searchsorted(known, words)
-            found = known.take(rows, mode="clip") == words
-            sums[found] = known_sums[rows[found]]
-        centred = sums[:, 1:] - np.outer(sums[:, 0], self.centre)
+        """A column per word: its context vector, 0 if it is not in the vocabulary, and then its index vector."""
         vectors = np.zeros((2 * DIMENSIONS, len(words)), np.float32)
-        vectors[:DIMENSIONS] = centred.T / np.maximum(np.linalg.norm(centred, axis=1), 1e-9)
+        if len(self.vocabulary):
+            rows = np.searchsorted(self.vocabulary, words)
+            found = self.vocabulary.take(rows, mode="clip") == words
+            vectors[:DIMENSIONS, found] = self.contexts[rows[found]].T
         places, signs = _index_vectors(words)
         vectors[DIMENSIONS + places, np.arange(len(words))] = signs / np.sqrt(_NON_ZEROS)
         return vectors
 
-    def __reduce__(self) -> tuple:
-        # Every executor keeps a broadcast on its disk, and the sums are mostly zeros.
-        tables = [(words, pa.compress(sums, "zstd", asbytes=True), sums.dtype) for words, sums in self.tables]
-        return _inflated, (tables, self.centre)
 
+def fit_word_vectors(docs: DataFrame, min_texts: int = 1, max_words: int = 1 << 19) -> WordVectors:
+    """The vectors of the words that at least ``min_texts`` texts hold.
 
-def fit_word_vectors(docs: DataFrame) -> WordVectors:
-    """The vectors of every word, from all texts."""
+    Each range of hashes keeps its share of ``max_words``, the most widely used first, before anything is collected.
+    """
     supply_package(docs.sparkSession)
-    partial = docs.select(whole_text("text").alias("text")).mapInArrow(_sum_contexts, _PACKED)
-    totals = partial.repartition("shard").mapInArrow(_total_contexts, _PACKED).toArrow()
-    tables = tuple(_unpack(totals))
-    overall = sum((sums.sum(axis=0, dtype=np.int64) for _, sums in tables), np.zeros(1 + DIMENSIONS, np.int64))
-    return WordVectors(tables, overall[1:] / max(overall[0], 1))
+    per_task = docs.select(whole_text("text").alias("text")).mapInArrow(_sum_contexts, _PACKED)
+    total = partial(_total_contexts, min_texts=min_texts, most=max(max_words >> _SHARD_BITS, 1))
+    totals = per_task.groupBy("shard").applyInArrow(lambda shard: total(shard), _PACKED).toArrow()
+    if not len(totals):
+        return WordVectors(np.empty(0, np.uint64), np.empty((0, DIMENSIONS), np.float16))
+    words, sums = zip(*((words, sums.astype(np.float32)) for words, sums in _unpack(totals)))
+    words, sums = np.concatenate(words), np.concatenate(sums)
+    overall = sums.sum(axis=0, dtype=np.float64)
+    centre = (overall[_FIRST_SUM:] / max(overall[_NEIGHBOURS], 1)).astype(np.float32)
+    centred = sums[:, _FIRST_SUM:] - np.outer(sums[:, _NEIGHBOURS], centre)
+    centred /= np.maximum(np.linalg.norm(centred, axis=1, keepdims=True), 1e-9)
+    order = np.argsort(words)
+    return WordVectors(words[order], centred.astype(np.float16)[order])
 
 
 def pool(texts: pa.Array, vectors: WordVectors) -> np.ndarray:
@@ -98,14 +102,6 @@ def pool(texts: pa.Array, vectors: WordVectors) -> np.ndarray:
     return np.column_stack([means, lengths, np.log1p(counts)])
 
 
-def _inflated(compressed: list[tuple[np.ndarray, bytes, np.dtype]], centre: np.ndarray) -> WordVectors:
-    tables = []
-    for words, content, sum_type in compressed:
-        sums = pa.decompress(content, len(words) * (1 + DIMENSIONS) * sum_type.itemsize, "zstd")
-        tables.append((words, np.frombuffer(sums, sum_type).reshape(-1, 1 + DIMENSIONS)))
-    return WordVectors(tuple(tables), centre)
-
-
 def _sum_contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pending = []
     for batch in batches:
@@ -118,36 +114,36 @@ def _sum_contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield from _pack(*_added(pending))
 
 
-def _total_contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if batches := list(batches):
-        packed = pa.Table.from_batches(batches).sort_by("shard")
-        shards = packed["shard"].to_numpy()
-        for first, count in zip(*np.unique(shards, return_index=True, return_counts=True)[1:]):
-            yield from _pack(*_added(list(_unpack(packed.slice(first, count)))))
+def _total_contexts(shard: pa.Table, min_texts: int, most: int) -> pa.Table:
+    words, sums = _added(list(_unpack(shard)))
+    widest = np.sort(np.argsort(-sums[:, _TEXTS], kind="stable")[:most])
+    kept = widest[sums[widest, _TEXTS] >= min_texts]
+    return pa.Table.from_batches(_pack(words[kept], sums[kept]), shard.schema)
 
 
 def _contexts(texts: pa.Array) -> Contexts:
     distinct, words, offsets = _words(texts)
-    before, sums = np.flatnonzero(_has_next(offsets)), np.zeros((len(distinct), 1 + DIMENSIONS), np.int64)
+    before, sums = np.flatnonzero(_has_next(offsets)), np.zeros((len(distinct), _WIDTH), np.int64)
+    sums[:, _TEXTS] = np.bincount(arrays.sorted_sets(words.copy(), offsets)[0], minlength=len(distinct))
     places, signs = _index_vectors(distinct)
     for word, neighbour in ((words[before], words[before + 1]), (words[before + 1], words[before])):
-        sums[:, 0] += np.bincount(word, minlength=len(distinct))
-        for place, sign in zip(places + 1, signs):
-            np.add.at(sums.ravel(), word * (1 + DIMENSIONS) + place.take(neighbour), sign.take(neighbour))
+        sums[:, _NEIGHBOURS] += np.bincount(word, minlength=len(distinct))
+        for place, sign in zip(places + _FIRST_SUM, signs):
+            np.add.at(sums.ravel(), word * _WIDTH + place.take(neighbour), sign.take(neighbour))
     return distinct, sums
 
 
 def _added(parts: list[Contexts]) -> Contexts:
     words = np.unique(np.concatenate([own for own, _ in parts]))
-    totals = np.zeros((len(words), 1 + DIMENSIONS), np.int64)
+    totals = np.zeros((len(words), _WIDTH), np.int64)
     for own, sums in parts:
-        cells = np.searchsorted(words, own)[:, None] * (1 + DIMENSIONS) + np.arange(1 + DIMENSIONS)
+        cells = np.searchsorted(words, own)[:, None] * _WIDTH + np.arange(_WIDTH)
         np.add.at(totals.ravel(), cells.ravel(), sums.astype(np.int64, copy=False).ravel())
     return words, totals
 
 
 def _by_width(words: np.ndarray, sums: np.ndarray) -> Iterator[Contexts]:
-    narrow = sums[:, 0] <= np.iinfo(_SUM_TYPES[0]).max
+    narrow = sums[:, :_FIRST_SUM].max(axis=1) <= np.iinfo(_SUM_TYPES[0]).max
     for chosen, sum_type in zip((narrow, ~narrow), _SUM_TYPES):
         yield words[chosen], sums.astype(sum_type, copy=False)[chosen]
 
@@ -163,7 +159,7 @@ def _pack(words: np.ndarray, sums: np.ndarray) -> Iterator[pa.RecordBatch]:
                     "shard": shards.astype(np.int32),
                     "width": np.full(len(shards), width, np.int32),
                     "words": arrays.binary_array(own, offsets),
-                    "sums": arrays.binary_array(stored.ravel(), offsets * (1 + DIMENSIONS)),
+                    "sums": arrays.binary_array(stored.ravel(), offsets * _WIDTH),
                 }
             )
 
@@ -174,7 +170,7 @@ def _unpack(packed: pa.Table) -> Iterator[Contexts]:
     for width, sum_type in enumerate(_SUM_TYPES):
         if rows := order[packed["width"].to_numpy()[order] == width].tolist():
             words, sums = (b"".join(column[row].as_buffer() for row in rows) for column in packed.columns[2:])
-            yield np.frombuffer(words, np.uint64), np.frombuffer(sums, sum_type).reshape(-1, 1 + DIMENSIONS)
+            yield np.frombuffer(words, np.uint64), np.frombuffer(sums, sum_type).reshape(-1, _WIDTH)
 
 
 def _index_vectors(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
