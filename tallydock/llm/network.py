@@ -37,13 +37,15 @@ class Network:
 def fit_network(features: np.ndarray, labels: np.ndarray, seed: int = 0) -> Network:
     """Fit on all rows. The temperature is the best for logits that were predicted without their own rows.
 
-    Unless both labels occur, every input gets their smoothed mean: one half if there are no rows at all.
+    Unless both labels occur, every input gets their smoothed mean: one half if there are no rows at all. A label
+    with few rows makes for fewer folds. A single row cannot be both held out and learnt, so the temperature stays 1.
     """
     network = _descend(features, labels, seed)
-    if min(labels.sum(), len(labels) - labels.sum()) < CALIBRATION_FOLDS:
+    n_folds = int(min(CALIBRATION_FOLDS, labels.sum(), len(labels) - labels.sum()))
+    if n_folds < 2:
         return network
-    folds, logits = np.argsort(np.argsort(labels, kind="stable")) % CALIBRATION_FOLDS, np.empty(len(labels))
-    for fold in range(CALIBRATION_FOLDS):
+    folds, logits = np.argsort(np.argsort(labels, kind="stable")) % n_folds, np.empty(len(labels))
+    for fold in range(n_folds):
         apart = folds == fold
         logits[apart] = _descend(features[~apart], labels[~apart], seed).logits(features[apart])
     return replace(network, temperature=fit_temperature(logits, labels))

@@ -1,4 +1,7 @@
+import re
 import zlib
+from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +32,44 @@ def test_words_keep_their_own_contexts_in_a_large_vocabulary(spark):
     assert not unknown.any()
 
 
+def test_context_sums_and_pooling_agree_with_brute_force(spark):
+    texts = ["the cat, the dog.\n\nthe 12 cats", "a cat, a dog!! the end", "dog", "once only the"]
+    split = [re.findall(r"[a-z]+|\d+|\n+|[^\w\s]+", text) for text in texts]
+    holders = Counter(word for words in split for word in set(words))
+    no_contexts = fit_word_vectors(documents(spark, []))
+    index = dict(zip(holders, pool(pa.array(list(holders)), no_contexts)[:, DIMENSIONS : 2 * DIMENSIONS]))
+    around = defaultdict(list)
+    for left, right in (pair for words in split for pair in pairwise(words)):
+        around[left].append(index[right])
+        around[right].append(index[left])
+    centre = np.mean([vector for word in holders if holders[word] > 1 for vector in around[word]], axis=0)
+    sums = {word: np.sum(around[word] - centre, axis=0) for word in holders}
+    context = {word: total / np.linalg.norm(total) * (holders[word] > 1) for word, total in sums.items()}
+
+    found = pool(pa.array(texts), fit_word_vectors(documents(spark, enumerate(texts)), min_texts=2))
+    for words, pooled in zip(split, found):
+        means = [np.mean([vectors[word] for word in words], axis=0) for vectors in (context, index)]
+        likeness = [sum(vectors[a] @ vectors[b] for a, b in pairwise(words)) for vectors in (context, index)]
+        uses = np.array(list(Counter(words).values()))
+        shares = np.array([*likeness, len(uses), uses @ np.log(uses), uses.max() - 1]) / len(words)
+        expected = [*means[0], *means[1], *shares, *map(np.linalg.norm, means), np.log1p(len(words))]
+        assert pooled == pytest.approx(expected, abs=1e-3)
+
+
+def test_the_model_grows_with_neither_the_corpus_nor_its_longest_texts(spark):
+    labelled = [(doc_id, prose(500, doc_id // 2)) for doc_id in range(8)]
+    labels = spark.range(8).selectExpr("id AS doc_id", "int(id < 4) AS quality")
+    docs = documents(spark, labelled + [(doc_id, prose(500, doc_id // 2)) for doc_id in range(8, 40)])
+    whole, bounded = (fit_quality(docs, labels, max_words=most).vectors.value.vocabulary for most in (10**6, 640))
+    assert len(whole) == len({word for _, text in labelled for word in text.split()}) > 640 == len(bounded)
+
+
+@pytest.mark.parametrize("rare_rows", [1, 2, 3, 4])
+def test_two_rows_of_each_label_are_enough_to_calibrate(rare_rows):
+    labels = (np.arange(20) < rare_rows).astype(float)
+    assert (fit_network(labels[:, None], labels).temperature == 1) == (rare_rows == 1)
+
+
 def test_the_network_learns_what_no_line_separates():
     points = np.random.default_rng(0).normal(size=(1500, 2))
     labels = (points[:, 0] * points[:, 1] > 0).astype(float)
