@@ -2,7 +2,8 @@
 
 A row per key would shuffle many times the text. Instead the texts are dealt into chunks of a few megabytes. Each
 chunk sends each of its distinct keys once, as five bytes, to the bucket that adds them up, and gets one byte back.
-So a key that a third of all texts hold costs its bucket one entry per chunk.
+Where buckets are many, question and answer pass through stations that merge the keys of many chunks. So the parcels
+grow in proportion to the text, and a key that a third of all texts hold costs no station more than an entry per sender.
 """
 
 from __future__ import annotations
@@ -17,14 +18,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallydock.llm.arrays import binary_array, changes, flat_bytes
+from tallydock.llm.routing import Hop, hops_to
 from tallydock.llm.tasks import supply_package
 
 CHUNK_BYTES = 4 * 1024 * 1024
 BUCKET_KEYS = 1 << 21
 _ROW_BYTES = 64
+_QUESTIONS = "sender bigint, station bigint, keys binary, counts binary"
+_ANSWERS = "sender bigint, station bigint, levels binary"
 
 # Gives each key's count as its binary logarithm, rounded up. Keys that agree in their bucket and low 32 bits are
-# counted together. So a count may be too high, but it is the same for all who ask, and 0 proves a key unique.
+# counted together. So a count is only rough, but it is the same for all who ask, and 0 proves a key unique.
 Frequency = Callable[[np.ndarray], np.ndarray]
 
 
@@ -45,38 +49,75 @@ def map_with_frequencies(
     """
     supply_package(rows.sparkSession)
     size = rows.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
-    n_chunks, n_buckets = size // CHUNK_BYTES + 1, int(size / bytes_per_key) // BUCKET_KEYS + 1
+    n_chunks, hops = size // CHUNK_BYTES + 1, hops_to(int(size / bytes_per_key) // BUCKET_KEYS + 1)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def addressed(keys: np.ndarray) -> np.ndarray:
-        return ((keys >> 32) * np.uint64(n_buckets)) >> 32 << 32 | keys & np.uint64(0xFFFFFFFF)
+        return hops[0].bucket(keys).view(np.uint64) << 32 | keys & np.uint64(0xFFFFFFFF)
 
     def ask(chunk):
         keys, counts = np.unique(addressed(keys_of(chunk)), return_counts=True)
-        buckets = (keys >> 32).astype(np.int64)
-        borders = np.append(np.flatnonzero(changes(buckets)), len(keys))
-        return pa.table(
-            {
-                "chunk": pa.repeat(chunk["chunk"][0], len(borders) - 1),
-                "bucket": buckets[borders[:-1]],
-                "keys": binary_array(keys.astype(np.uint32), borders),
-                "counts": binary_array(np.minimum(counts, 255).astype(np.uint8), borders),
-            }
-        )
-
-    def answer(bucket):
-        _, places = np.unique(flat_bytes(bucket["keys"])[0].view(np.uint32), return_inverse=True)
-        counts, borders = flat_bytes(bucket["counts"])
-        levels = np.ceil(np.log2(np.bincount(places, counts))).astype(np.uint8)
-        return bucket.select(["chunk", "bucket"]).append_column("levels", binary_array(levels[places], borders))
+        return _questions(keys, counts, hops[0], chunk["chunk"][0].as_py())
 
     def receive(chunk, answers):
-        levels, _ = flat_bytes(answers.sort_by("bucket")["levels"])
+        levels = _levels(answers)
         made = finish(chunk, lambda keys: levels[np.unique(addressed(keys), return_inverse=True)[1]])
         return made.cast(arrow_schema)
 
     # A row's chunk follows from its content, so a chunk is the same after a lost executor. Both uses share a shuffle.
     chunks = rows.withColumn("chunk", F.pmod(F.xxhash64(*rows.columns), F.lit(n_chunks))).groupBy("chunk")
-    asked = chunks.applyInArrow(ask, "chunk bigint, bucket bigint, keys binary, counts binary")
-    answers = asked.groupBy("bucket").applyInArrow(answer, "chunk bigint, bucket bigint, levels binary")
-    return chunks.cogroup(answers.groupBy("chunk")).applyInArrow(receive, schema)
+    answers = _answers(chunks.applyInArrow(ask, _QUESTIONS), hops)
+    return chunks.cogroup(answers.groupBy("sender")).applyInArrow(receive, schema)
+
+
+def _answers(questions: DataFrame, hops: list[Hop]) -> DataFrame:
+    """The answers to questions that have taken the first of some ``hops``."""
+    hop, *onward = hops
+
+    def added(inbox: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        keys, places = np.unique(flat_bytes(inbox["keys"])[0].view(_key_type(hop)), return_inverse=True)
+        return keys, np.bincount(places, flat_bytes(inbox["counts"])[0]), places
+
+    def reply(inbox: pa.Table, levels: np.ndarray) -> pa.Table:
+        by_sender = binary_array(levels, flat_bytes(inbox["counts"])[1])
+        return inbox.select(["sender", "station"]).append_column("levels", by_sender)
+
+    def answer(inbox):
+        _, counts, places = added(inbox)
+        return reply(inbox, np.ceil(np.log2(counts)).astype(np.uint8)[places])
+
+    def ask_onward(inbox):
+        keys, counts, _ = added(inbox)
+        return _questions(keys, counts, onward[0], inbox["station"][0].as_py())
+
+    def relay(inbox, answers):
+        return reply(inbox, _levels(answers)[added(inbox)[2]])
+
+    inboxes = questions.groupBy("station")
+    if not onward:
+        return inboxes.applyInArrow(answer, _ANSWERS)
+    answered = _answers(inboxes.applyInArrow(ask_onward, _QUESTIONS), onward)
+    return inboxes.cogroup(answered.groupBy("sender")).applyInArrow(relay, _ANSWERS)
+
+
+def _questions(keys: np.ndarray, counts: np.ndarray, hop: Hop, sender: int) -> pa.Table:
+    """A parcel per station of sorted keys, whose upper half is their bucket."""
+    stations = hop.station((keys >> 32).astype(np.int64), sender)
+    borders = np.append(np.flatnonzero(changes(stations)), len(keys))
+    return pa.table(
+        {
+            "sender": np.full(len(borders) - 1, sender),
+            "station": stations[borders[:-1]],
+            "keys": binary_array(keys.astype(_key_type(hop)), borders),
+            "counts": binary_array(np.minimum(counts, 255).astype(np.uint8), borders),
+        }
+    )
+
+
+def _key_type(hop: Hop) -> type:
+    """On the last hop the station is the bucket, which the keys then need not name."""
+    return np.uint32 if hop.span == 1 else np.uint64
+
+
+def _levels(answers: pa.Table) -> np.ndarray:
+    return flat_bytes(answers.sort_by("station")["levels"])[0]
