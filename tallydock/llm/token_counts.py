@@ -1,12 +1,13 @@
 """Counting tokens once per distinct text and tokenizer, across jobs.
 
-The cache is a Parquet table of content digests and counts, with a folder per tokenizer version. It is only appended
-to. Jobs that run side by side may add the same entry twice, which does no harm.
+The cache is a Parquet table of content digests and counts, with a folder per tokenizer version. Each job adds a
+subfolder of its own. Jobs that run side by side may add the same entry twice, which does no harm.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -26,7 +27,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str) -> DataFrame:
 
     Texts are normalised only in ways that cannot change a count: null is empty, and broken UTF-8 is mended. Only
     those that the cache lacks are encoded, one row of each group of copies, and their counts are added to it. Null
-    and repeated ids keep their rows. Other columns are ignored.
+    and repeated ids keep their rows. A very long text is encoded whole. Other columns are ignored, and no rows give
+    none. If entries are taken out of the cache while a job runs, it fails rather than lose documents.
 
     Args:
         tokenizer: The path of a ``tokenizers`` or ``sentencepiece`` file.
@@ -44,11 +46,12 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str) -> DataFrame:
     if misses.rows:
         missing = texts.withColumn("row", F.xxhash64("doc_id")).join(misses.frame, ["digest", "row"], "left_semi")
         counted = missing.select("digest", _token_count(docs, file).alias("n_tokens"))
-        counted.distinct().write.mode("append").parquet(folder.path)
+        counted.distinct().write.parquet((folder / uuid.uuid4().hex).path)
 
     needed = _entries(folder).join(chosen, "digest", "left_semi")
     counts = materialize(needed.groupBy("digest").agg(F.min("n_tokens").alias("n_tokens")))
-    return join_lookup(rows, counts, ["digest"]).select("doc_id", "n_bytes", "n_tokens")
+    count = F.coalesce("n_tokens", F.raise_error(F.lit(f"a count has vanished from {folder.path}")))
+    return join_lookup(rows, counts, ["digest"], "left").select("doc_id", "n_bytes", count.alias("n_tokens"))
 
 
 def _digest(column: str) -> Column:
@@ -57,7 +60,7 @@ def _digest(column: str) -> Column:
 
 def _entries(folder: Folder) -> DataFrame:
     if folder.exists():
-        return folder.spark.read.schema(_ENTRY).parquet(folder.path)
+        return folder.spark.read.schema(_ENTRY).parquet(folder.path, recursiveFileLookup=True)
     return folder.spark.range(0).selectExpr("binary(null) AS digest", "id AS n_tokens")
 
 

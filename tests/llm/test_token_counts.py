@@ -1,8 +1,11 @@
+from functools import partial
+
 import pyarrow.parquet as pq
 
 from tallydock.llm import queries
 from tallydock.llm.token_counts import count_tokens
 from tallydock.llm.tokenizer_files import tokenizer_path
+from tallydock.runtime.concurrency import concurrently
 from tests.llm.corpora import awkward_rows, documents, sample_rows, unordered, with_clashing_columns
 from tests.llm.test_tokenizer_files import whole_text_encoder
 
@@ -33,6 +36,12 @@ def test_only_distinct_misses_are_added_and_each_tokenizer_has_its_own(spark, tm
         assert len(pq.read_table(tmp_path / "cache")) == entries
 
 
+def test_three_jobs_share_a_cache(spark, tmp_path):
+    jobs = [[(n, f"text {n}") for n in range(first, first + 50)] for first in (0, 20, 40)]
+    concurrently(spark, [partial(assert_counted, spark, rows, tmp_path / "cache") for rows in jobs])
+    assert len(set(pq.read_table(tmp_path / "cache")["digest"].to_pylist())) == 90
+
+
 def test_no_rows(spark, tmp_path):
     assert_counted(spark, [], tmp_path / "cache")
 
