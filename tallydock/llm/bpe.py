@@ -15,8 +15,9 @@ from tallydock.llm.tokenizer_files import TokenizerFile
 def encode(docs: DataFrame, tokenizer: str, *, packed: bool = False, decoded: bool = False) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens`` for the column ``text``.
 
-    Every row is encoded whole and on its own, repeated rows too. A null text is empty and has no tokens. Other
-    columns pass through, except that those named like the new ones are replaced.
+    Every row is encoded whole and on its own, repeated rows too. A null text is empty and has no tokens. A very long
+    one takes some 12 bytes of memory for each of its own. No rows give none. Other columns pass through, except that
+    those named like the new ones are replaced.
 
     Args:
         tokenizer: The path of a byte-level BPE in the JSON format of ``tokenizers``.

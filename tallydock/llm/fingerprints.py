@@ -31,10 +31,6 @@ SUBSETS = 48
 _SUBSETS_PER_HALVING = 4
 _SUBSETS_COMPARED = 12
 
-# A text is signed with at least this share of its terms.
-_SIGNED_SHARE = 0.5
-
-MAX_LEXICON_TERMS = 1 << 24
 _PENDING_TERMS = 1 << 21
 _IN_TERM = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 
@@ -51,27 +47,28 @@ class Lexicon:
     common: Broadcast[tuple[np.ndarray, np.ndarray]]
     most_holders: float
 
-    def signatures(self, text: Column | str, min_terms: int = 5) -> Column:
+    def signatures(self, text: Column | str, min_terms: int = 5, min_share: float = 0.5) -> Column:
         """A text's fingerprint: an array of ``SUBSETS`` signatures, the first over the whole lexicon.
 
         A signature is 0 if the text has no term of that subset; a null or empty text has only zeros. A text with
-        under half its terms in the lexicon, or fewer than ``min_terms``, is topped up with its rarest other terms, and
-        with all that are about as common as those.
+        less than ``min_share`` of its terms in the lexicon, or fewer than ``min_terms``, is topped up with its rarest
+        other terms, and with all that are about as common as those. With both at 0 only the band counts. A very long
+        text is signed whole, with some 10 bytes of memory for each of its own.
         """
         terms, common, most_holders = self.terms, self.common, self.most_holders
 
         def sign_slice(texts: pa.Array) -> pa.Array:
-            return _sign(*_signed_terms(texts, terms.value, common.value, most_holders, min_terms))
+            return _sign(*_signed_terms(texts, terms.value, common.value, most_holders, min_terms, min_share))
 
         return text_function(self.spark, sign_slice, "array<bigint>", streamed=False)(text)
 
 
-def fit_lexicon(docs: DataFrame, min_idf: float = 2.0, max_idf: float = 10.0) -> Lexicon:
+def fit_lexicon(docs: DataFrame, min_idf: float = 2.0, max_idf: float = 10.0, max_terms: int = 1 << 24) -> Lexicon:
     """The terms of ``text`` whose ln(texts / texts with the term) lies within the band, over all distinct texts.
 
     Terms are runs of letters and digits, in lower case. Copies count once, null is the empty text, and no rows give
     an empty lexicon. It cannot hold more than ``exp(max_idf)`` times the distinct terms of an average text, however
-    many texts there are. One above ``MAX_LEXICON_TERMS`` is refused rather than cut.
+    many texts there are. Every task holds it, at 8 bytes a term, so one above ``max_terms`` is refused, never cut.
     """
     spark = docs.sparkSession
     supply_package(spark)
@@ -80,8 +77,8 @@ def fit_lexicon(docs: DataFrame, min_idf: float = 2.0, max_idf: float = 10.0) ->
     counted = materialize(holders, texts="coalesce(max(if(term IS NULL, holders, NULL)), 0)")
     least, most = (counted.figures["texts"] * math.exp(-idf) for idf in (max_idf, min_idf))
     not_rare = counted.frame.where(F.col("term").isNotNull() & (F.col("holders") >= least))
-    if (size := not_rare.count()) > MAX_LEXICON_TERMS:
-        raise ValueError(f"the lexicon holds {size} terms; lower max_idf")
+    if (size := not_rare.count()) > max_terms:
+        raise ValueError(f"the lexicon holds {size} terms; lower max_idf, or raise max_terms")
     terms, counts = (column.to_numpy() for column in not_rare.toArrow().columns)
     order = np.argsort(terms.view(np.uint64))
     terms, counts = terms.view(np.uint64)[order], counts[order]
@@ -144,11 +141,16 @@ def _among(terms: np.ndarray, known: np.ndarray) -> np.ndarray:
 
 
 def _signed_terms(
-    texts: pa.Array, lexicon: np.ndarray, common: tuple[np.ndarray, np.ndarray], most_holders: float, min_terms: int
+    texts: pa.Array,
+    lexicon: np.ndarray,
+    common: tuple[np.ndarray, np.ndarray],
+    most_holders: float,
+    min_terms: int,
+    min_share: float,
 ) -> tuple[np.ndarray, np.ndarray]:
     terms, offsets = _term_sets(texts)
     signed = _among(terms, lexicon)
-    lacking = np.maximum(np.diff(offsets) * _SIGNED_SHARE, min_terms) - arrays.sums(signed.astype(np.int64), offsets)
+    lacking = np.maximum(np.diff(offsets) * min_share, min_terms) - arrays.sums(signed.astype(np.int64), offsets)
     owners = arrays.owners(offsets)
     others = np.flatnonzero(~signed & (lacking > 0)[owners])
 

@@ -48,7 +48,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
 
     Two documents are linked if their sets of ``words``-word shingles have a similarity of at least ``percent``. A
     text that is null or has no words is linked with nothing. Rows with a repeated id are judged each by its own text.
-    A null id is greater than any other. Other columns are ignored.
+    A null id is greater than any other. A very long text takes some 15 bytes of memory for each of its own. Other
+    columns are ignored, and no rows give none.
     """
     return _Join(words, percent).components(docs).selectExpr("doc_id", "n_shingles", "first.doc_id AS component_id")
 

@@ -16,14 +16,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallydock.functions.sql import named
 from tallydock.llm.identity import document_key, keyed_rows, with_text
 from tallydock.llm.mixing_plan import SLOTS, Schedule, capped_targets
 from tallydock.llm.tasks import supply_package
 from tallydock.runtime.scratch import Measured, materialize
 
-# The sizes and weights of all sources are held in every task, so more than this many are refused.
-MAX_SOURCES = 1_000_000
-
 _WORD = r"[^\x20\x09-\x0D]+"
 _SPACED_WORD = rf"[\x20\x09-\x0D]*+{_WORD}[\x20\x09-\x0D]*"
 _BUCKET_ROWS = 1024
@@ -63,18 +61,24 @@ class Mixture:
         words = F.flatten(F.array_sort(F.collect_list("part"))["words"])
         return cut.groupBy("shard", "slot", "source").agg(words.alias("words"))
 
-    def documents(self) -> DataFrame:
+    def documents(self, placed: bool = False) -> DataFrame:
         """The mixture as rows of the input: one for each time that a document, or an unbroken part of it, is taken.
 
-        A part keeps its document's id, and has its own text and ``n_chars``.
+        A part keeps its document's id, and has its own text and ``n_chars``. With ``placed`` it also gets ``copy``,
+        which numbers the parts of a document from 0, and the first ``shard`` and ``slot`` that it was drawn into.
         """
         in_order = Window.partitionBy("doc").orderBy("offset", "epoch", "first")
         continues = F.lag(F.array("offset", "epoch", "past")).over(in_order) == F.array("offset", "epoch", "first")
         runs = self.pieces.withColumn("opens", ~continues).withColumn("run", F.count_if("opens").over(in_order))
-        parts = runs.groupBy("doc", "run", "size").agg(F.min("first").alias("first"), F.max("past").alias("past"))
+        parts = runs.groupBy("doc", "run", "size").agg(
+            *named(first="min(first)", past="max(past)", place="min(struct(shard, slot, run AS copy))")
+        )
+        rows = self._with_rows(parts)
+        for name in ("copy", "shard", "slot") if placed else ():
+            rows = rows.withColumn("row", F.col("row").withField(name, F.col("place")[name]))
         count = F.col("past") - F.col("first")
         part = F.array_join(F.slice(_split(_SPACED_WORD), F.col("first") + 1, count), "")
-        return with_text(self._with_rows(parts), F.when(count == F.col("size"), F.col("row.text")).otherwise(part))
+        return with_text(rows, F.when(count == F.col("size"), F.col("row.text")).otherwise(part))
 
     def _with_rows(self, by_document: DataFrame) -> DataFrame:
         return by_document.join(keyed_rows(self.docs, "source").dropDuplicates(["doc"]), "doc")
@@ -89,25 +93,27 @@ def mix_sources(
     block_length: int = 2048,
     shard_blocks: int = 4096,
     seed: int = 0,
+    max_sources: int = 1_000_000,
 ) -> Mixture:
     """Mix the ``text`` of ``docs`` so that each ``source`` gives its target, to the word.
 
     A null source is a source of its own. A text that is null or has no words has size 0 and is never taken.
     Repeated rows and ids count as separate documents. The result does not depend on the order or partitioning of
-    the rows, nor on other columns.
+    the rows, nor on other columns. A very long text spans many blocks, and no rows give an empty mixture.
 
     Args:
         weights: By source, where one that is missing gets nothing; or a pattern that repeats over the sources in
             order of their names, null last.
         total: The words to take. By default, as many as there are.
         max_epochs: No word is taken more often. What a source cannot give, the others share by weight.
+        max_sources: Every task holds the sizes and quotas of all sources, so more than this many are refused.
     """
     spark = docs.sparkSession
     supply_package(spark)
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(_WORD)).cast("bigint")
     sized = materialize(docs.select("doc_id", "source", document_key("source").alias("doc"), size.alias("size")))
 
-    names, sizes = _source_sizes(sized.frame)
+    names, sizes = _source_sizes(sized.frame, max_sources)
     shares = [weights.get(name, 0) for name in names] if isinstance(weights, Mapping) else cycle(weights)
     total = sum(sizes) if total is None else total
     targets = capped_targets(sizes, list(islice(shares, len(names))), total, max_epochs)
@@ -133,10 +139,10 @@ def mix_sources(
     return Mixture(docs, placed, filled.withColumns(ends).where("past > first").drop("block", "length"))
 
 
-def _source_sizes(sized: DataFrame) -> tuple[list[str | None], list[int]]:
+def _source_sizes(sized: DataFrame, max_sources: int) -> tuple[list[str | None], list[int]]:
     totals = materialize(sized.groupBy("source").agg(F.sum("size").alias("size")))
-    if totals.rows > MAX_SOURCES:
-        raise ValueError(f"{totals.rows} sources are too many to weigh; group them first")
+    if totals.rows > max_sources:
+        raise ValueError(f"{totals.rows} sources are too many to weigh; group them, or raise max_sources")
     rows = sorted(totals.frame.collect(), key=lambda row: (row.source is None, row.source))
     return [row.source for row in rows], [row.size for row in rows]
 

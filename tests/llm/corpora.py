@@ -49,7 +49,7 @@ def documents(spark, rows, partitions=3):
 def with_clashing_columns(frame):
     """Add columns named like those that the operators use inside."""
     names = """doc row key chunk bucket node label digest first start end size offset number rank tile seat bytes
-        removed left name lot features n_tokens token_ids score host verdict shard block nearest""".split()
+        removed left name lot features n_tokens token_ids score host verdict shard block nearest page suffix""".split()
     return frame.selectExpr("*", *(f"'clash' AS `{name}`" for name in names))
 
 

@@ -3,8 +3,10 @@ import re
 from collections import Counter
 from statistics import mean
 
+import numpy as np
 import pytest
 
+from tallydock.llm.arrays import hash_spans, mix
 from tallydock.llm.fingerprints import SUBSETS, as_hex, fit_lexicon, likeness
 from tests.llm.corpora import awkward_rows, documents, edited, prose, with_clashing_columns
 
@@ -13,6 +15,43 @@ def terms(text):
     return set(re.findall(r"[^\x00-/:-`{-\x7f]+", (text or "").lower()))
 
 
+def signed_terms_of(texts, min_idf, max_idf, min_terms=5, min_share=0.5):
+    """The band and each text's signed terms, straight from their definition."""
+    distinct = {text or "" for text in texts}
+    holders = Counter(term for text in distinct for term in terms(text))
+    band = {term for term, count in holders.items() if min_idf <= math.log(len(distinct) / count) <= max_idf}
+    width, signed = len(distinct) * math.exp(-min_idf), []
+    for own in map(terms, texts):
+        others = {term: holders[term] * (holders[term] > width) for term in own - band}
+        lacking = math.ceil(max(len(own) * min_share, min_terms) - len(own & band))
+        reach = max(sorted(others.values())[: max(lacking, 0)], default=-math.inf)
+        signed.append(own & band | {term for term, count in others.items() if count <= reach + width})
+    return band, signed
+
+
+@pytest.mark.parametrize(("min_terms", "min_share"), [(5, 0.5), (0, 0.75), (0, 0)])
+def test_all_signatures_agree_with_brute_force_on_both_sides_of_the_share(spark, min_terms, min_share):
+    banded, common = prose(40, 0).split(), "the of and to in is".split()
+    texts = [" ".join([*banded[n % 30 : n % 30 + n % 9], *common[: 2 + n % 5], f"typo{n}"]) for n in range(90)]
+    docs = documents(spark, enumerate(texts * 2))
+    signing = fit_lexicon(docs, 1.8, 4).signatures("text", min_terms, min_share)
+    found = [row[1] for row in sorted(docs.select("doc_id", signing).collect())]
+    for signed, signatures in zip(signed_terms_of(texts, 1.8, 4, min_terms, min_share)[1], found):
+        spelled = [np.frombuffer(term.encode(), np.uint8) for term in signed]
+        hashes = sorted(int(hash_spans(term, np.array([0]), np.array([len(term)]))[0]) for term in spelled)
+        for subset, multiplier in enumerate((mix(np.arange(SUBSETS)) | np.uint64(1)).tolist()):
+            members = [value for value in hashes if value * multiplier % 2**64 < 2 ** (64 - subset / 4)]
+            placed = np.array([(value + at * multiplier) % 2**64 for at, value in enumerate(members)], np.uint64)
+            assert signatures[subset] % 2**64 == sum(mix(placed).tolist()) % 2**64
+
+
+def test_a_lexicon_beyond_its_bound_is_refused_and_never_cut(spark):
+    docs = documents(spark, [(1, "a b c")])
+    assert len(fit_lexicon(docs, 0, 1, max_terms=3).terms.value) == 3
+    with pytest.raises(ValueError, match="3 terms"):
+        fit_lexicon(docs, 0, 1, max_terms=2)
+
+
 def test_first_signatures_are_equal_exactly_where_the_terms_in_the_band_are(spark):
     cores = [prose(12, seed) for seed in range(10)]
     texts = [
@@ -21,9 +60,7 @@ def test_first_signatures_are_equal_exactly_where_the_terms_in_the_band_are(spar
         *(f"the {core.split(' ', 1)[1]}" for core in cores),
         *("the", "of the", "the of", None, "?!"),
     ]
-    holders = Counter(term for text in texts for term in terms(text))
-    band = {term for term, count in holders.items() if 1.5 <= math.log(len(texts) / count) <= 3}
-    signed_terms = [terms(text) & band if len(terms(text) & band) >= 5 else terms(text) for text in texts]
+    band, signed_terms = signed_terms_of(texts, 1.5, 3)
 
     docs = documents(spark, enumerate(texts))
     lexicon = fit_lexicon(docs, 1.5, 3)

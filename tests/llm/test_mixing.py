@@ -95,3 +95,29 @@ def test_each_sample_source_gives_its_target(spark, sample):
     by_source = usage.groupby("source", dropna=False).agg({"taken": "sum", "target": "first"})
     assert (by_source.taken - by_source.target).abs().max() <= 0.5
     assert by_source.target.sum() == pytest.approx(usage["size"].sum())
+
+
+def test_the_blocks_agree_with_brute_force(spark):
+    rows = [row for row in ROWS if row[2] in ("large", None)]
+    mixture = mix_sources(documents(spark, rows), [2, 1], block_length=50, shard_blocks=16)
+    texts, streams = {doc_id: text for doc_id, text, _ in rows}, {"large": [], None: []}
+    for row in mixture.placed.orderBy("offset").collect():
+        streams[row.source] += texts[row.doc_id].split()
+    sizes = np.array([len(words) for words in streams.values()])
+    schedule, expected = Schedule(sizes, np.rint(sizes.sum() * np.array([2, 1]) / 3).astype(int), 50, 16, 0), []
+    for slot in (slot for shard in range(schedule.n_shards) for slot in schedule.slots(shard).to_pylist()):
+        source = list(streams)[slot["number"]]
+        expected.append((slot["shard"], slot["slot"], source, streams[source][50 * slot["block"] :][: slot["length"]]))
+    assert unordered(mixture.blocks().collect()) == unordered(expected)
+
+    taken = Counter(int(word.split(":")[0]) for *_, words in expected for word in words)
+    assert Counter(dict(mixture.usage().select("doc_id", "taken").collect())) == taken
+    parts, blocks = mixture.documents(placed=True).collect(), {row[:2]: set(row[3]) for row in expected}
+    assert len({(part.doc_id, part["copy"]) for part in parts}) == len(parts)
+    assert all(blocks[part.shard, part.slot] & set(part.text.split()) for part in parts)
+
+
+def test_too_many_sources_are_refused_and_never_left_out(spark):
+    assert mix_sources(documents(spark, ROWS), [1], max_sources=4).usage().count() == len(ROWS)
+    with pytest.raises(ValueError, match="4 sources"):
+        mix_sources(documents(spark, ROWS), [1], max_sources=3)
