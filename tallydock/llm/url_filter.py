@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import lru_cache
+from dataclasses import asdict, dataclass
+from functools import cached_property
 from urllib.parse import unquote
 
 import ahocorasick
@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.llm.tasks import text_function
+from tallydock.operators.joins import join_lookup
+from tallydock.runtime.scratch import Measured, materialize
 
 # Terms of adult, gambling, pill and piracy sites: those that decide alone, and those that also have harmless uses.
 STRICT_TERMS = ("camgirl", "camgirls", "hentai", "keygen", "onlinecasino", "porn", "porno", "sexcam", "warez", "xxx")
@@ -21,9 +23,11 @@ SOFT_TERMS = (
     "nude", "payday", "pills", "poker", "replica", "roulette", "sex", "slots", "torrent", "webcam",
 )
 
+_VERDICTS = ("allow", "block")
 _PARTS = r"://([^/?#]*)([^?#]*)"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-_HITS = pa.struct({"strict_hits": pa.int32(), "soft_hits": pa.int32()})
+_HITS = pa.struct({"strict_hits": pa.int32(), "soft_hits": pa.int32(), "unwanted": pa.bool_()})
+_RULES = pa.schema(dict.fromkeys(("verdict", "host", "path"), pa.string()))
 
 
 @dataclass(frozen=True)
@@ -35,20 +39,62 @@ class Rule:
     path: str = ""
 
     def __post_init__(self):
-        if self.verdict not in ("allow", "block"):
+        if self.verdict not in _VERDICTS:
             raise ValueError(f"a rule must allow or block, not {self.verdict!r}")
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """One strict term blocks a URL, and so do ``soft_limit`` different soft ones."""
+    """One strict term blocks a URL, and so do different soft ones that together weigh ``soft_limit``.
+
+    ``soft_weights`` go with the ``soft`` terms in order. A term without one weighs 1.
+    """
 
     strict: tuple[str, ...] = STRICT_TERMS
     soft: tuple[str, ...] = SOFT_TERMS
-    soft_limit: int = 2
-
-
-def judge_urls(pages: DataFrame, rules: Sequence[Rule] = (), vocabulary: Vocabulary = Vocabulary()) -> DataFrame:
+    soft_limit: float = 2
+    soft_weights: tuple[float, ...] = ()
+
+    @classmethod
+    def from_table(cls, terms: DataFrame, limit: float = 1, max_terms: int = 1_000_000) -> Vocabulary:
+        """The rows of ``term`` and ``weight``. A term that reaches the ``limit`` alone is strict.
+
+        Empty terms and weights that are not positive are ignored, and of several weights the greatest counts. Every
+        task holds the vocabulary, so more than ``max_terms`` are refused.
+        """
+        usable = terms.where("term != '' AND weight > 0").groupBy(F.lower("term").alias("term"))
+        weighed = materialize(usable.agg(F.max("weight").cast("double").alias("weight")))
+        if weighed.rows > max_terms:
+            raise ValueError(f"{weighed.rows} terms are too many; list whole hosts as rules, or raise max_terms")
+        weights = dict(weighed.frame.collect())
+        soft = {term: weight for term, weight in weights.items() if weight < limit}
+        return cls(tuple(weights.keys() - soft.keys()), tuple(soft), limit, tuple(soft.values()))
+
+    def hits(self, url: str) -> tuple[int, int, bool]:
+        """The numbers of different strict and soft terms in a URL, and whether they block it."""
+        text = f" {unquote(url).lower()} "
+        found = {
+            term: weight
+            for end, (term, weight) in (self._automaton.iter(text) if len(self._automaton) else ())
+            if not text[end - len(term)].isalpha() and not text[end + 1].isalpha()
+        }
+        soft = [weight for weight in found.values() if weight is not None]
+        strict = len(found) - len(soft)
+        return strict, len(soft), strict > 0 or sum(soft) >= self.soft_limit
+
+    @cached_property
+    def _automaton(self) -> ahocorasick.Automaton:
+        automaton = ahocorasick.Automaton()
+        weights = dict.fromkeys(self.soft, 1) | dict(zip(self.soft, self.soft_weights)) | dict.fromkeys(self.strict)
+        for term, weight in weights.items():
+            automaton.add_word(term.lower(), (term.lower(), weight))
+        automaton.make_automaton()
+        return automaton
+
+
+def judge_urls(
+    pages: DataFrame, rules: DataFrame | Sequence[Rule] = (), vocabulary: Vocabulary = Vocabulary()
+) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict``, ``strict_hits`` and ``soft_hits`` for the column ``url``.
 
     The longest rule that fits decides; of equally long ones, that with the longer host, then a block. Without one,
@@ -56,52 +102,57 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = (), vocabulary: Vocabul
     where no letter touches them, so ``essex`` holds none. The hits are numbers of different terms.
 
     A URL that is null or lacks ``://`` has an empty host and path, and a null one is allowed. Every row is judged on
-    its own. Other columns pass through, except that those named like the new ones are replaced.
+    its own and whole, repeated rows too, and no rows give none. Other columns pass through, except that those named
+    like the new ones are replaced. They are shuffled if very many URLs fit a rule, so leave out heavy ones.
+
+    Args:
+        rules: As a table of any size, they have the columns of :class:`Rule`. A null path is empty.
     """
-    url = F.coalesce("url", F.lit(""))
-    host = F.translate(F.regexp_extract(url, _PARTS, 1), _UPPER, _UPPER.lower())
-    parsed = pages.withColumns({"host": host, "path": F.regexp_extract(url, _PARTS, 2)})
+    spark, url = pages.sparkSession, F.coalesce("url", F.lit(""))
+    if not isinstance(rules, DataFrame):
+        rules = spark.createDataFrame(pa.Table.from_pylist(list(map(asdict, rules)), _RULES))
+    host, path = _lower(F.regexp_extract(url, _PARTS, 1)).alias("host"), F.regexp_extract(url, _PARTS, 2).alias("path")
+    parsed = pages.select(F.struct("*").alias("page"), host, path)
+    ruled = join_lookup(parsed, _longest_rules(pages.select(host, path), rules), ["host", "path"], "left")
+
+    shared = spark.sparkContext.broadcast(vocabulary)
 
     def count_slice(urls: pa.Array) -> pa.Array:
-        automaton = _automaton(vocabulary)
-        return pa.array([_count_terms(automaton, url.decode()) for url in urls.to_pylist()], _HITS)
-
-    hits = text_function(pages.sparkSession, count_slice, "strict_hits int, soft_hits int")("url")
-    unwanted = (hits["strict_hits"] > 0) | (hits["soft_hits"] >= vocabulary.soft_limit)
-    rule = _longest_rule(rules)
-    verdict = F.coalesce(rule["verdict"], F.when(unwanted, "block").otherwise("allow"))
-    return parsed.withColumns({"rule": rule["name"], "verdict": verdict, **{name: hits[name] for name in _HITS.names}})
-
-
-def _longest_rule(rules: Sequence[Rule]) -> Column:
-    dotted = F.concat(F.lit("."), "host")
-    ordered = sorted(rules, key=lambda rule: (len(rule.host + rule.path), len(rule.host), rule.verdict), reverse=True)
-    fitting = [
-        F.when(
-            dotted.endswith(f".{rule.host.lower()}") & F.col("path").startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict")),
-        )
-        for rule in ordered
-    ]
-    return F.coalesce(*fitting, F.lit(None).cast("struct<name string, verdict string>"))
-
-
-@lru_cache(1)
-def _automaton(vocabulary: Vocabulary) -> ahocorasick.Automaton:
-    automaton = ahocorasick.Automaton()
-    for is_strict, terms in ((False, vocabulary.soft), (True, vocabulary.strict)):
-        for term in map(str.lower, terms):
-            automaton.add_word(term, (term, is_strict))
-    automaton.make_automaton()
-    return automaton
-
-
-def _count_terms(automaton: ahocorasick.Automaton, url: str) -> tuple[int, int]:
-    text = f" {unquote(url).lower()} "
-    found = {
-        term: is_strict
-        for end, (term, is_strict) in (automaton.iter(text) if len(automaton) else ())
-        if not text[end - len(term)].isalpha() and not text[end + 1].isalpha()
-    }
-    strict = sum(found.values())
-    return strict, len(found) - strict
+        return pa.array([shared.value.hits(url.decode()) for url in urls.to_pylist()], _HITS)
+
+    hits = text_function(spark, count_slice, "strict_hits int, soft_hits int, unwanted boolean")("page.url")
+    added = {name: F.col(name) for name in ("host", "path", "rule")}
+    added["verdict"] = F.coalesce("verdict", F.when(hits["unwanted"], "block").otherwise("allow"))
+    page = F.col("page")
+    for name, value in (added | {name: hits[name] for name in ("strict_hits", "soft_hits")}).items():
+        page = page.withField(name, value)
+    return ruled.select(page.alias("page")).select("page.*")
+
+
+def _longest_rules(places: DataFrame, rules: DataFrame) -> Measured:
+    """The ``rule`` and ``verdict`` of each ``host`` and ``path`` that some rule fits.
+
+    Each suffix of a host finds the lengths of the paths in its rules, and the path's prefix of each such length finds
+    its rule. Both are joins on equal keys, so a host with a million rules costs a URL only a few rows.
+    """
+    keyed = rules.groupBy(_lower(F.col("host")).alias("suffix"), F.coalesce("path", F.lit("")).alias("prefix"))
+    listed = materialize(
+        keyed.agg(F.max("verdict").alias("verdict"), F.expr(f"bool_and((verdict IN {_VERDICTS}) IS TRUE) AS known")),
+        labels="coalesce(max(size(split(suffix, '[.]'))), 0)",
+        unknown="count_if(NOT known)",
+    )
+    if listed.figures["unknown"]:
+        raise ValueError(f"a rule must allow or block, and {listed.figures['unknown']} do neither")
+    lengths = materialize(listed.frame.selectExpr("suffix", "length(prefix) AS length").distinct())
+
+    counts = f"slice(sequence(1, size(labels)), 1, {listed.figures['labels']})"
+    suffix = F.explode(F.expr(f"transform({counts}, count -> array_join(slice(labels, -count, count), '.'))"))
+    by_suffix = places.withColumn("labels", F.split("host", "[.]")).select("host", "path", suffix.alias("suffix"))
+    by_prefix = join_lookup(by_suffix, lengths, ["suffix"]).withColumn("prefix", F.left("path", "length"))
+    longest = "max(struct(length(suffix || prefix), length(suffix), suffix || prefix AS rule, verdict)) AS longest"
+    fitting = join_lookup(by_prefix, listed, ["suffix", "prefix"]).groupBy("host", "path").agg(F.expr(longest))
+    return materialize(fitting.select("host", "path", "longest.rule", "longest.verdict"))
+
+
+def _lower(text: Column) -> Column:
+    return F.translate(text, _UPPER, _UPPER.lower())

@@ -1,10 +1,14 @@
+import random
+import re
 from importlib import resources
+from urllib.parse import unquote
 
 import pytest
 
 from tallydock.llm import queries
-from tallydock.llm.url_filter import Rule, Vocabulary, judge_urls
-from tests.llm.corpora import unordered, with_clashing_columns
+from tallydock.llm.url_filter import SOFT_TERMS, STRICT_TERMS, Rule, Vocabulary, judge_urls
+from tests.helpers import frame
+from tests.llm.corpora import sample_rows, unordered, with_clashing_columns
 
 
 def judged(spark, urls, columns, *settings):
@@ -12,6 +16,43 @@ def judged(spark, urls, columns, *settings):
     return {row[0]: tuple(row[1:]) for row in judge_urls(pages, *settings).select("url", *columns).collect()}
 
 
+def brute_force(url, rules, weights):
+    """The verdict, by trying every rule and every term."""
+    host, path = (re.search(r"://([^/?#]*)([^?#]*)", url or "") or re.match("()()", "")).groups()
+    dotted = f".{host}".encode().lower().decode()
+    fitting = [rule for rule in rules if path.startswith(rule.path) and dotted.endswith(f".{rule.host}")]
+    if fitting:
+        return max((len(rule.host + rule.path), len(rule.host), rule.verdict) for rule in fitting)[2]
+    text = unquote(url or "").lower()
+    found = [term for term in weights if re.search(rf"(?<![^\W\d_]){re.escape(term)}(?![^\W\d_])", text)]
+    return "block" if sum(weights[term] for term in found) >= 1 else "allow"
+
+
+def test_tables_of_100_000_rules_and_of_weighted_terms_agree_with_brute_force(spark, any_size):
+    # All addresses are made up.
+    chooser = random.Random(0)
+    rules = [Rule(chooser.choice(["allow", "block"]), f"h{n}.org", "") for n in range(50_000)]
+    rules += [Rule(chooser.choice(["allow", "block"]), "forum.h7.org", f"/r/{n}") for n in range(50_000)]
+    weights = {"red": 0.25, "red fox": 0.5, "fox": 0.25, "owl": 0.75, "wolf": 1.0}
+    hosts = ["h7.org", "a.forum.h7.org", "H49999.org", "h50000.org", "xh7.org", "org"]
+    parts = ["r/1", "r/4999", "9", "red", "%20", "fox", "OWL", "wolf", "/", "-", "/", "-", "é"]
+    urls = [f"x://{chooser.choice(hosts)}/{''.join(chooser.choices(parts, k=6))}" for _ in range(150)]
+    terms = frame(spark, "term string, weight double", [*weights.items(), ("Owl", 0.1), (None, 1.0), ("x", None)])
+    pages = frame(spark, "url string", [(url,) for url in urls * 2])
+    listed = frame(spark, "verdict string, host string, path string", map(vars, rules))
+    found = judge_urls(pages, listed, Vocabulary.from_table(terms, max_terms=5)).select("url", "verdict")
+    assert unordered(found.collect()) == unordered([(url, brute_force(url, rules, weights)) for url in urls] * 2)
+    with pytest.raises(ValueError, match="too many"):
+        Vocabulary.from_table(terms, max_terms=4)
+
+
+def test_every_verdict_on_the_sample_pages_agrees_with_brute_force(spark, sample):
+    weights = dict.fromkeys(SOFT_TERMS, 0.5) | dict.fromkeys(STRICT_TERMS, 1)
+    pages = sample_rows(sample, "pages", "page_id", "url")
+    expected = [(page_id, brute_force(url, queries.URL_RULES, weights)) for page_id, url in pages]
+    assert unordered(queries.url_verdicts(spark, sample).select("page_id", "verdict").collect()) == unordered(expected)
+
+
 def test_the_longest_rule_that_fits_decides(spark):
     # All addresses are made up.
     expected = {
