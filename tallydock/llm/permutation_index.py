@@ -1,16 +1,16 @@
 """Approximate nearest neighbours by inner product, with a permutation index (Amato and Savino, 2008).
 
 A vector is represented by its nearest pivots, in order. Vectors that point the same way see the pivots in much the
-same order, which Spearman's footrule measures. The index is split by row into shards, each with an inverted file per
-pivot. A block of queries visits every shard, ranks its rows by footrule distance, and scores the best exactly.
-One task takes a block through a whole *rack* of shards, so queries and their finds are shuffled once per rack.
+same order, which Spearman's footrule measures. Every row is posted in the inverted files of its first few pivots. A
+query goes only to the files of its own nearest pivots, ranks their postings by footrule distance, and scores the best
+exactly. A long file is split into shards, and the queries of a popular one into blocks. A task takes a *rack* of them.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,133 +20,201 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallydock.llm.arrays import binary_array, flat_bytes
+from tallydock.llm.arrays import binary_array, changes, flat_bytes, list_array, offsets_of
+from tallydock.llm.lookups import join_lookup
 from tallydock.llm.tasks import supply_package
 from tallydock.runtime.scratch import Measured, materialize
 
 SHARD_ROWS = 8192
-BLOCK_QUERIES = 32768
-RACK_BYTES = 128 * 1024 * 1024
+BLOCK_QUERIES = 8192
+RACK_BYTES = 32 * 1024 * 1024
 TASKS_PER_CORE = 2
 
+_PIVOTS_PER_ROOT = 4
+# The order of so few pivots says too little to leave any posting unscored.
+_FEW_PIVOTS = 32
 _ROWS_AT_ONCE = 2048
+_NUMBERS_AT_ONCE = 1 << 23
 _USABLE = """vec_id IS NOT NULL AND exists(embedding, x -> x != 0)
     AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"""
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_FILE = ["length", "pivot"]
+
+
+@dataclass(frozen=True)
+class Pivots:
+    """The unit ``directions`` for the vectors of one length, and the root mean square of those vectors' norms."""
+
+    directions: np.ndarray
+    usual_norm: float
 
 
 @dataclass(frozen=True)
 class PermutationIndex:
-    """The unit ``pivots``, and every usable row with the numbers of its ``depth`` nearest ones."""
+    """The ``pivots`` by length, and every usable row with its ``depth`` ``nearest`` ones and the ``files`` it is in."""
 
-    pivots: Broadcast[np.ndarray]
+    pivots: Broadcast[dict[int, Pivots]]
     depth: int
     rows: Measured
 
-    def search(self, queries: DataFrame, k: int, rerank_share: float = 0.1, rerank_least: int = 15) -> DataFrame:
+    def search(
+        self, queries: DataFrame, k: int, reach: float = 5, rerank_share: float = 0.2, rerank_least: int = 3
+    ) -> DataFrame:
         """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of the ``k`` best rows found for each query.
 
         The score is the inner product of the original vectors in double precision, and ties go to the smaller id. A
-        query never finds a row of its own id. Queries that the index would not take find nothing; of those that share
-        an id, the greatest vector asks.
+        query finds only vectors of its own length, and never its own id. Queries that the index would not take find
+        nothing; of those that share an id, the greatest vector asks. Without queries or rows nothing is found.
 
         Args:
-            rerank_share: The share of each shard's rows that is scored exactly for a query.
-            rerank_least: At least this many times ``k`` rows of each shard are.
+            reach: A query reads the files of this many times the root of the number of pivots, and of at least
+                this many times ``k``.
+            rerank_share: The share of the postings in each shard of a file that is scored exactly.
+            rerank_least: At least this many times ``k`` of them are.
         """
-        distinct = _usable(queries).groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
-        asking = _permutations(distinct, self.pivots, self.depth)
-        n_pivots, depth = len(self.pivots.value), self.depth
-
-        def search_rack(rack, block):
-            best = _FOUND.empty_table()
-            if not len(block):
-                return best
-            asked = list(zip(*_unpack(block)))
-            for number in pc.unique(rack["shard"]):
-                rows = rack.filter(pc.equal(rack["shard"], number))
-                shard = _Shard(rows, n_pivots, depth)
-                reranked = max(math.ceil(rerank_share * len(rows)), rerank_least * k + 1)
-                found = zip(*(shard.nearest(*query, k, reranked) for query in asked))
-                best = _best(pa.concat_tables([best, pa.table(list(map(np.concatenate, found)), schema=_FOUND)]), k)
-            return best
-
-        n_shards, n_blocks = self.rows.rows // SHARD_ROWS + 1, asking.rows // BLOCK_QUERIES + 1
-        n_racks = self._racks(n_shards, n_blocks)
-        own, every = "pmod(xxhash64(vec_id), {}) AS {}", "explode(sequence(0L, {} - 1)) AS {}"
-        shards = self.rows.frame.selectExpr("*", own.format(n_shards, "shard"), every.format(n_blocks, "block"))
-        racks = shards.withColumn("rack", F.col("shard") % n_racks)
-        blocks = asking.frame.selectExpr("*", every.format(n_racks, "rack"), own.format(n_blocks, "block"))
-        visits = racks.groupBy("rack", "block").cogroup(blocks.groupBy("rack", "block"))
-        found = visits.applyInArrow(search_rack, "query_id bigint, vec_id bigint, score double")
+        pivots = self.pivots
+
+        def search_rack(postings, visits):
+            found, blocks = [_FOUND.empty_table()], dict(_by_meeting(visits))
+            for meeting, rows in _by_meeting(postings):
+                if meeting in blocks:
+                    shard = _Shard(rows, pivots.value, k)
+                    found += shard.nearest(blocks[meeting], k, rerank_share, rerank_least * k + 1)
+            return _best(pa.concat_tables(found), k)
+
+        postings, visits = self._meetings(self.visits(queries, k, reach))
+        racks = postings.groupBy("rack").cogroup(visits.groupBy("rack"))
+        found = racks.applyInArrow(search_rack, "query_id bigint, vec_id bigint, score double").repartition("query_id")
+        distinct = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+        return distinct.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+    def postings(self) -> DataFrame:
+        """The inverted files: each row once for every ``length`` and ``pivot`` that it is posted under."""
+        return _by_file(self.rows)
+
+    def visits(self, queries: DataFrame, k: int, reach: float) -> DataFrame:
+        """Each query once for every file that it reads."""
 
-    def _racks(self, n_shards: int, n_blocks: int) -> int:
-        """The fewest racks that fit into memory and keep all cores busy. Their number has no effect on the result."""
-        row_bytes = 8 * self.pivots.value.shape[1] + 2 * self.depth
-        tasks = TASKS_PER_CORE * self.rows.frame.sparkSession.sparkContext.defaultParallelism
-        return min(n_shards, max(self.rows.rows * row_bytes // RACK_BYTES + 1, math.ceil(tasks / n_blocks)))
+        def n_files(pivots: Pivots, vectors: np.ndarray) -> np.ndarray:
+            return np.full(len(vectors), math.ceil(reach * max(math.sqrt(len(pivots.directions)), k)))
+
+        distinct = _usable(queries).groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
+        return _by_file(_permutations(distinct, self.pivots, self.depth, n_files))
+
+    def _meetings(self, visits: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The postings and the visits, each once per ``meeting`` of its shard or block, with that one's ``rack``."""
+        row_bytes = f"length * 8 + {2 * self.depth}"
+        counts = self.postings().groupBy(*_FILE).agg(F.count("*").alias("rows"))
+        counts = counts.join(visits.groupBy(*_FILE).agg(F.count("*").alias("queries")), _FILE)
+        split = counts.selectExpr("*", f"ceil(rows / {SHARD_ROWS}) shards", f"ceil(queries / {BLOCK_QUERIES}) blocks")
+        files = materialize(split, size=f"coalesce(sum((rows * blocks + queries * shards) * ({row_bytes})), 0)")
+        cores = visits.sparkSession.sparkContext.defaultParallelism
+        n_racks = max(files.figures["size"] // RACK_BYTES + 1, TASKS_PER_CORE * cores)
+
+        def placed(side: DataFrame, own: str, other: str) -> DataFrame:
+            places = (f"pmod(xxhash64(vec_id), {own}s) AS {own}", f"explode(sequence(0L, {other}s - 1)) AS {other}")
+            met = join_lookup(side, files, _FILE).selectExpr("*", *places)
+            met = met.select("vec_id", "embedding", "nearest", F.xxhash64(*_FILE, "shard", "block").alias("meeting"))
+            return met.withColumn("rack", F.pmod("meeting", F.lit(n_racks)))
+
+        return placed(self.postings(), "shard", "block"), placed(visits, "block", "shard")
 
 
 def build_index(
-    embeddings: DataFrame, n_pivots: int = 1024, depth: int = 128, sample_rows: int = 4096
+    embeddings: DataFrame, postings: int = 4, depth: int = 128, sample_rows: int = 4096
 ) -> PermutationIndex:
-    """Index every row of ``vec_id`` and ``embedding``. Only the pivots come from a sample, of ``sample_rows``.
+    """Index every row of ``vec_id`` and ``embedding``. Vectors of each length are indexed apart.
+
+    Rows take no part if the id is null, or the vector is null, zero, or has a null or non-finite component. Rows that
+    share an id are found as one, with their best score. Other columns are ignored.
 
-    Rows take no part if the id is null, or the vector is null, zero, has a null or non-finite component, or has another
-    length than most pivots. Repeated rows are all indexed. Other columns are ignored.
+    Args:
+        postings: The files that a row of usual norm is posted in. A longer one can win from afar, and gets more.
+        sample_rows: Only the pivots come from a sample. There are four times the root of the rows, if it has so many.
+            A length that it lacks gets a single file, which is searched in full.
     """
-    if not 0 < depth < 256 or not 0 < n_pivots <= 1 << 16:
-        raise ValueError("an index has 1 to 65,536 pivots, and a depth of 1 to 255")
+    if not 0 < depth < 256 or not 0 < sample_rows <= 1 << 16:
+        raise ValueError("an index has a sample of 1 to 65,536 rows, and a depth of 1 to 255")
     supply_package(embeddings.sparkSession)
-    usable = _usable(embeddings)
-    sample = [row.embedding for row in usable.orderBy(F.xxhash64("vec_id"), "embedding").limit(sample_rows).collect()]
-    length = Counter(map(len, sample)).most_common(1)[0][0] if sample else 1
-    pivots = _far_apart(_unit(np.array([row for row in sample if len(row) == length]).reshape(-1, length)), n_pivots)
-    shared, depth = embeddings.sparkSession.sparkContext.broadcast(pivots), min(depth, len(pivots))
-    return PermutationIndex(shared, depth, _permutations(usable, shared, depth))
+    usable, by_length = _usable(embeddings), defaultdict(list)
+    for row in usable.orderBy(F.xxhash64("vec_id"), "embedding").limit(sample_rows).collect():
+        by_length[len(row.embedding)].append(row.embedding)
+    scale, pivots = max(embeddings.count() / sample_rows, 1), {}
+    for length, sample in by_length.items():
+        directions = _far_apart(_unit(np.array(sample)), _PIVOTS_PER_ROOT * math.sqrt(len(sample) * scale))
+        pivots[length] = Pivots(directions, math.hypot(*np.ravel(sample)) / math.sqrt(len(sample)))
 
+    def n_files(own: Pivots, vectors: np.ndarray) -> np.ndarray:
+        return np.rint(postings * np.maximum(np.square(vectors / own.usual_norm).sum(axis=1), 0.5))
+
+    shared = embeddings.sparkSession.sparkContext.broadcast(pivots)
+    return PermutationIndex(shared, depth, _permutations(usable, shared, depth, n_files))
 
-class _Shard:
-    """Inverted files over some rows. A pivot lists a good share of them, so its file has one byte for every row:
-    0 if the pivot is not among the row's nearest, else the depth less its place there.
-    """
 
-    def __init__(self, rows: pa.Table, n_pivots: int, depth: int):
-        self._ids, self._vectors, nearest = _unpack(rows.sort_by("vec_id"))
-        self._weights = np.arange(depth, 0, -1, dtype=np.uint8)
-        self._files = np.zeros((n_pivots, len(rows)), np.uint8)
-        self._files[nearest, np.arange(len(rows))[:, None]] = self._weights
-        # NumPy takes minima several times faster against a full matrix than against a broadcast column.
-        self._query_weights = np.repeat(self._weights[:, None], len(rows), axis=1)
-        self._norms = np.linalg.norm(self._vectors, axis=1)
-        self._distinct = np.unique(self._vectors, axis=0, return_index=True)[1]
-        self._mean_direction = _unit(self._vectors).mean(axis=0)
-
-    def nearest(self, query_id: int, vector: np.ndarray, pivots: np.ndarray, k: int, reranked: int) -> tuple:
-        files = self._files[pivots]
-        agreement = np.minimum(files, self._query_weights, out=files).sum(axis=0, dtype=np.uint16)
+class _Shard:
+    """Postings of one file. For each pivot and posting it has the depth less the pivot's place there, or else 0."""
+
+    def __init__(self, rows: pa.Table, pivots: dict[int, Pivots], k: int):
+        ids, vectors, nearest = _unpack(rows)
+        # Of equal vectors only the first few can be anyone's neighbours, and a crowd must leave room for others.
+        kinds = binary_array(vectors, np.arange(len(ids) + 1) * vectors.shape[1]).dictionary_encode().indices.to_numpy()
+        order = np.lexsort((ids, kinds))
+        order = order[changes(kinds[order], ids[order])]
+        kept = order[np.arange(len(order)) - np.searchsorted(kinds[order], kinds[order]) <= k]
+        self._ids, self._vectors, self._distinct = ids[kept], vectors[kept], changes(kinds[kept])
+        self._weights = np.arange(nearest.shape[1], 0, -1, dtype=np.uint8)
+        self._places = np.zeros((len(_pivots_of(pivots, vectors.shape[1]).directions), len(kept)), np.uint8)
+        self._places[nearest[kept], np.arange(len(kept))[:, None]] = self._weights
+        self._norms, self._mean_direction = np.linalg.norm(self._vectors, axis=1), _unit(self._vectors).mean(axis=0)
+
+    def nearest(self, block: pa.Table, k: int, share: float, least: int) -> Iterator[pa.Table]:
+        reranked = max(math.ceil(max(share, _FEW_PIVOTS / len(self._places)) * len(self._ids)), least)
+        step = _NUMBERS_AT_ONCE // self._vectors.size + 1
+        for first in range(0, len(block), step):
+            ids, vectors, nearest = _unpack(block[first : first + step])
+            estimates = self._estimates(vectors, nearest)
+            chosen = (estimates >= _nth_greatest(estimates[:, self._distinct], reranked)) & (ids[:, None] != self._ids)
+            queries, rows = np.nonzero(chosen)
+            scores = np.full(chosen.shape, -np.inf)
+            scores[chosen] = np.einsum("ij,ij->i", vectors[queries], self._vectors[rows])
+            queries, rows = np.nonzero(chosen & (scores >= _nth_greatest(scores, k)))
+            yield pa.table([ids[queries], self._ids[rows], scores[queries, rows]], schema=_FOUND)
+
+    def _estimates(self, vectors: np.ndarray, nearest: np.ndarray) -> np.ndarray:
+        agreement = np.zeros((len(vectors), len(self._ids)), np.uint16)
+        for pivots, weight in zip(nearest.T, self._weights):
+            # NumPy takes minima several times faster against a full matrix than against a number.
+            agreement += np.minimum(self._places.take(pivots, axis=0), np.full(agreement.shape, weight))
         footrule = 2.0 * (self._weights.sum() - agreement)
         # A footrule of 0 stands for a cosine of 1, and the mean footrule for the mean cosine.
-        mean_cosine = _unit(vector[None])[0] @ self._mean_direction
-        estimates = (1 - (1 - mean_cosine) / max(footrule.mean(), 1) * footrule) * self._norms
-        # Equal vectors count once, or a crowd of them would leave no room for any other.
-        cut = max(len(self._distinct) - reranked, 0)
-        least = np.partition(estimates[self._distinct], cut)[cut]
-        chosen = np.flatnonzero((estimates >= least) & (self._ids != query_id))
-        scores = np.einsum("ij,j->i", self._vectors[chosen], vector)
-        best = np.argsort(-scores, kind="stable")[:k]
-        return np.full(len(best), query_id), self._ids[chosen[best]], scores[best]
+        slopes = (1 - _unit(vectors) @ self._mean_direction) / np.maximum(footrule.mean(axis=1), 1)
+        return (1 - slopes[:, None] * footrule) * self._norms
+
+
+def _nth_greatest(matrix: np.ndarray, n: int) -> np.ndarray:
+    place = max(matrix.shape[1] - n, 0)
+    return np.partition(matrix, place, axis=1)[:, place, None]
 
 
 def _best(found: pa.Table, k: int) -> pa.Table:
-    ordered = found.sort_by([("query_id", "ascending"), ("score", "descending"), ("vec_id", "ascending")])
+    distinct = found.group_by(found.column_names, use_threads=False).aggregate([])
+    ordered = distinct.sort_by([("query_id", "ascending"), ("score", "descending"), ("vec_id", "ascending")])
     queries = ordered["query_id"].to_numpy()
     return ordered.filter(np.arange(len(queries)) - np.searchsorted(queries, queries) < k)
 
 
-def _far_apart(directions: np.ndarray, count: int) -> np.ndarray:
+def _by_meeting(rows: pa.Table) -> Iterator[tuple[int, pa.Table]]:
+    rows = rows.sort_by("meeting")
+    for meeting, first, count in zip(*np.unique(rows["meeting"].to_numpy(), return_index=True, return_counts=True)):
+        yield meeting, rows.slice(first, count)
+
+
+def _by_file(permuted: Measured) -> DataFrame:
+    return permuted.frame.selectExpr("* EXCEPT (files)", "size(embedding) AS length", "explode(files) AS pivot")
+
+
+def _far_apart(directions: np.ndarray, count: float) -> np.ndarray:
     """Take the direction that is farthest from all taken so far, so that a dense crowd gets few pivots."""
     taken, nearest = [], np.full(len(directions), -np.inf)
     while len(taken) < count and nearest.min(initial=1) < 1 - 1e-12:
@@ -155,23 +223,37 @@ def _far_apart(directions: np.ndarray, count: int) -> np.ndarray:
     return directions[taken]
 
 
+def _pivots_of(pivots: dict[int, Pivots], length: int) -> Pivots:
+    return pivots.get(length) or Pivots(np.eye(1, length), 1)
+
+
 def _usable(embeddings: DataFrame) -> DataFrame:
     return embeddings.where(_USABLE).select(F.col("vec_id").cast("bigint"), "embedding")
 
 
-def _permutations(usable: DataFrame, pivots: Broadcast[np.ndarray], depth: int) -> Measured:
+def _permutations(
+    usable: DataFrame, pivots: Broadcast[dict], depth: int, n_files: Callable[[Pivots, np.ndarray], np.ndarray]
+) -> Measured:
+    def permuted(rows: pa.RecordBatch) -> pa.RecordBatch:
+        vectors = _matrix(rows["embedding"])
+        own = _pivots_of(pivots.value, vectors.shape[1])
+        counts = np.clip(n_files(own, vectors), 1, len(own.directions)).astype(np.int64)
+        distances, kept = -_unit(vectors) @ own.directions.T, min(depth, len(own.directions))
+        ranked = max(kept, counts.max())
+        near = np.argpartition(distances, ranked - 1)[:, :ranked]
+        nearest = np.take_along_axis(near, np.take_along_axis(distances, near, 1).argsort(), 1)
+        files = list_array(nearest[np.arange(ranked) < counts[:, None]].astype(np.int32), offsets_of(counts))
+        packed = binary_array(nearest[:, :kept].astype(np.uint16).ravel(), np.arange(len(rows) + 1) * kept)
+        return rows.append_column("nearest", packed).append_column("files", files)
+
     def add_nearest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, len(batch), _ROWS_AT_ONCE):
                 rows = batch[first : first + _ROWS_AT_ONCE]
-                distances = -_unit(_matrix(rows["embedding"])) @ pivots.value.T
-                near = np.argpartition(distances, depth - 1)[:, :depth]
-                nearest = np.take_along_axis(near, np.take_along_axis(distances, near, 1).argsort(), 1)
-                packed = binary_array(nearest.astype(np.uint16).ravel(), np.arange(len(rows) + 1) * depth)
-                yield rows.append_column("nearest", packed)
-
-    schema = f"{usable.schema.toDDL()}, nearest binary"
-    return materialize(usable.where(F.size("embedding") == pivots.value.shape[1]).mapInArrow(add_nearest, schema))
+                lengths = rows["embedding"].value_lengths()
+                yield from (permuted(rows.filter(pc.equal(lengths, length))) for length in pc.unique(lengths))
+
+    return materialize(usable.mapInArrow(add_nearest, f"{usable.schema.toDDL()}, nearest binary, files array<int>"))
 
 
 def _unpack(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from tallydock.llm import permutation_index, queries
+from tests.helpers import frame
 from tests.llm.corpora import sample_rows, with_clashing_columns
 
 
@@ -68,6 +69,30 @@ def test_unusable_vectors_take_no_part(spark):
     assert list(map(tuple, found)) == [(0, 1, 2, 3.0), (0, 2, 1, -2.0)]
 
 
+def test_each_length_is_searched_apart_even_if_the_sample_lacks_it(spark):
+    random = np.random.default_rng(0)
+    common = list(enumerate(random.normal(size=(300, 8)).tolist()))
+    rare = [(1000 + 20 * place, vector) for place, vector in enumerate(random.normal(size=(3, 5)).tolist())]
+    embeddings = frame(spark, "vec_id bigint, embedding array<double>", common + rare)
+    for sample_rows in (4, 400):
+        index = permutation_index.build_index(embeddings, sample_rows=sample_rows)
+        found = sorted(index.search(embeddings.where("vec_id % 20 = 0"), 20).collect())
+        assert (5 in index.pivots.value) == (sample_rows == 400)
+        assert recall(common, found[:-6]) >= 0.9 and recall(rare, found[-6:]) == 1
+
+
+def test_a_query_reads_only_the_split_files_of_its_nearest_pivots(spark, monkeypatch):
+    monkeypatch.setattr(permutation_index, "SHARD_ROWS", 7)
+    monkeypatch.setattr(permutation_index, "BLOCK_QUERIES", 2)
+    rows = enumerate(np.random.default_rng(0).normal(size=(600, 16)).tolist())
+    embeddings = frame(spark, "vec_id bigint, embedding array<double>", rows)
+    index, asking = permutation_index.build_index(embeddings, postings=2), embeddings.where("vec_id < 100")
+    met = index.visits(asking, 600, 0.005).selectExpr("vec_id AS query_id", "pivot").join(index.postings(), "pivot")
+    reached = set(met.where("query_id != vec_id").select("query_id", "vec_id").collect())
+    assert set(index.search(asking, 600, reach=0.005).select("query_id", "vec_id").collect()) == reached
+    assert len(reached) < 100 * 600 / 10
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])], [(1, [1.0]), (2, [2.0])]])
 def test_no_candidates_or_no_queries(spark, rows):
     assert search(spark, rows) == []
