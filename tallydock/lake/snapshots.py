@@ -17,7 +17,6 @@ from tallydock.lake.runs import WAREHOUSE_STAGES, Attempt, RunLog
 from tallydock.lake.store import Lake, Table
 from tallydock.operators.history import EMPTY_DATE_ACTIONS, resolve_dates
 from tallydock.operators.joins import join_lookup
-from tallydock.runtime.concurrency import concurrently
 from tallydock.runtime.scratch import Measured, materialize
 from tallydock.sources.jdbc import Database
 

@@ -49,8 +49,8 @@ def test_names_follow_loads_compactions_and_purges_in_another_session(spark, lak
     for _ in ("as loaded", "compacted"):
         assert amounts(reader, "pay") == [*"12245"] and amounts(reader, "pay_masked_gd") == [*"225"]
         compact_runs(lake, lake.table("pay"))
-    for relation, name in (("pay", "Ann"), ("pay_staging", "Ann"), ("pay_sensitive_id", "Ann"), ("pay_masked_id", None)):
-        payers = reader.table(relation).select("Payer_Name")
+    for relation in ("pay", "pay_staging", "pay_sensitive_id", "pay_masked_id"):
+        payers, name = reader.table(relation).select("Payer_Name"), None if "masked" in relation else "Ann"
         assert (set(rows_of(payers)), payers.schema[0].metadata["comment"]) == ({(name,)}, "Who's paying")
 
     # The files of one site and date are made unreadable for the test, so that any statement that opens them fails.
