@@ -12,7 +12,7 @@ from tallydock.llm.minhash_dedup import minhash_groups
 from tallydock.llm.mixing import mix_sources
 from tallydock.llm.permutation_index import build_index
 from tallydock.llm.quality import QualityModel, fit_quality
-from tallydock.llm.repeats import find_repeats
+from tallydock.llm.repeats import Repeat, bytes_without, mark_repeats, text_without
 from tallydock.llm.token_counts import count_tokens
 from tallydock.llm.token_dataset import write_tokens
 from tallydock.llm.tokenizer_files import tokenizer_path
@@ -29,6 +29,8 @@ CONTEXT_TOKENS = 4096
 SOURCE_WEIGHTS = (5, 2, 1)
 QUALITY_THRESHOLD = 0.3
 REPEAT_BYTES = 400
+# Fifty words of prose take at least this many bytes.
+PASSAGE_BYTES = 200
 NEIGHBOURS = 20
 QUERY_STRIDE = 20
 COLLOCATIONS_SHOWN = 2000
@@ -77,7 +79,7 @@ def token_counts(
 
 def url_verdicts(spark: SparkSession, tables: Tables) -> DataFrame:
     """Allow or block every page by its URL."""
-    judged = judge_urls(read_table(spark, tables, "pages"), URL_RULES)
+    judged = judge_urls(read_table(spark, tables, "pages").select("page_id", "url"), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "strict_hits", "soft_hits")
 
 
@@ -105,13 +107,22 @@ def quality_model(docs: DataFrame, tables: Tables) -> QualityModel:
 
 
 def repeated_passages(spark: SparkSession, tables: Tables) -> DataFrame:
-    """Remove every copy of each long string that occurs twice, and sum up what each document loses and keeps."""
-    return find_repeats(read_table(spark, tables, "documents"), REPEAT_BYTES, keep_first=False).selectExpr(
-        "doc_id",
-        "n_bytes",
-        "aggregate(removed, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
-        "bigint(size(removed)) AS n_spans",
-        "sha2(kept, 256) AS kept_sha256",
+    """Measure how much of each document lies in long strings that occur twice, and clean it of repeated passages.
+
+    The first five columns sum up the removal of every copy of a string of ``REPEAT_BYTES``. The ``text`` is the one to
+    train on: of each passage of ``PASSAGE_BYTES`` the first copy stays, and ``n_cut`` bytes of later ones are gone.
+    """
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    marked = mark_repeats(docs, removed=Repeat(REPEAT_BYTES, keep_first=False), cut=Repeat(PASSAGE_BYTES))
+    covered = "aggregate({0}, 0L, (total, span) -> total + span.end - span.start) AS n_{0}"
+    return marked.select(
+        "row.doc_id",
+        F.octet_length("bytes").cast("bigint").alias("n_bytes"),
+        F.expr(covered.format("removed")),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2(bytes_without("removed"), 256).alias("kept_sha256"),
+        F.expr(covered.format("cut")),
+        text_without("cut").alias("text"),
     )
 
 

@@ -15,7 +15,9 @@ Hashes only decide where bytes go. Whatever is removed has been compared byte by
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +30,7 @@ from tallydock.llm.identity import DOCUMENT_KEY, document_key, keyed_rows, with_
 from tallydock.llm.minimizers import cut_segments
 from tallydock.llm.suffix_array import longest_previous_factors, suffix_array
 from tallydock.operators.joins import join_lookup
-from tallydock.runtime.scratch import Measured, materialize
+from tallydock.runtime.scratch import Measured, materialize, scratch_folder, scratch_scope
 
 # The suffixes of one array, each cut to the length of a repeat, take at most this much memory.
 ARRAY_BYTES = 48 * 1024 * 1024
@@ -41,6 +43,13 @@ _SHARED_ARRAY_SUFFIXES = 8192
 _SPANS = f"doc {DOCUMENT_KEY}, start bigint, end bigint"
 
 
+class Repeat(NamedTuple):
+    """A string of ``length`` bytes that also starts earlier or, without ``keep_first``, anywhere else."""
+
+    length: int
+    keep_first: bool = True
+
+
 def find_repeats(docs: DataFrame, length: int, keep_first: bool = True) -> DataFrame:
     """For every row ``doc_id``, ``n_bytes``, ``removed`` (maximal byte ranges, from ``start`` to before ``end``) and
     ``kept``, the other bytes.
@@ -49,36 +58,56 @@ def find_repeats(docs: DataFrame, length: int, keep_first: bool = True) -> DataF
     or further up in its own. Without ``keep_first`` a later start counts too. Matches may overlap, never cross
     documents, and are judged on the input.
 
-    A null text is empty, and a null id is the greatest. Rows that agree in id and text stand in the same place, so
-    neither is earlier, but each is another occurrence. Other columns are ignored.
+    A null text is empty, and a null id is the greatest. A very long text is held whole, a few times over. Rows that
+    agree in id and text stand in the same place, so neither is earlier, but each is another occurrence. Other columns
+    are ignored, and no rows give none.
     """
-    marked = _with_removed(docs.select("doc_id", "text"), length, keep_first)
+    marked = mark_repeats(docs.select("doc_id", "text"), removed=Repeat(length, keep_first))
     size = F.octet_length("bytes").cast("bigint").alias("n_bytes")
-    return marked.select("row.doc_id", size, "removed", _between(F.col("removed")).cast("binary").alias("kept"))
+    return marked.select("row.doc_id", size, "removed", bytes_without("removed").alias("kept"))
 
 
 def drop_repeats(docs: DataFrame, length: int) -> DataFrame:
     """The documents without the later copies that ``find_repeats`` finds, with all their columns.
 
-    A character goes if its last byte does, so texts stay valid. A document that is cut down to white space is dropped,
-    one without repeats is unchanged, and ``n_chars`` is brought up to date.
+    A document that is cut down to white space is dropped, one without repeats is unchanged, and ``n_chars`` is brought
+    up to date.
     """
-    marked = _with_removed(docs, length, keep_first=True)
-    whole_characters = F.transform(
-        "removed", lambda span: F.struct(*(_character_start(span[end]).alias(end) for end in ("start", "end")))
-    )
-    untouched = F.size("removed") == 0
-    text = F.when(untouched, F.col("row.text")).otherwise(_between(whole_characters))
+    marked, untouched = mark_repeats(docs, removed=Repeat(length)), F.size("removed") == 0
     # As a generator, the new text is computed once, not again for a filter.
-    left = F.explode(F.filter(F.array(text), lambda rest: untouched | rest.rlike(r"\S")))
+    left = F.explode(F.filter(F.array(text_without("removed")), lambda rest: untouched | rest.rlike(r"\S")))
     return with_text(marked.select("row", left.alias("left")), F.col("left"))
 
 
-def _with_removed(docs: DataFrame, length: int, keep_first: bool) -> DataFrame:
-    if length < 1:
-        raise ValueError("a repeat has at least one byte")
-    marked = keyed_rows(docs).join(_merged(_repeated_spans(docs, length, keep_first)), "doc", "left")
-    return marked.withColumns({"removed": F.coalesce("removed", F.array()), "bytes": _bytes("row.text")})
+def mark_repeats(docs: DataFrame, **repeats: Repeat) -> DataFrame:
+    """Each ``row`` as a struct, the ``bytes`` of its text, and under each keyword the ranges of such repeats."""
+    marked = keyed_rows(docs)
+    for name, repeat in repeats.items():
+        if repeat.length < 1:
+            raise ValueError("a repeat has at least one byte")
+        path = (scratch_folder(docs.sparkSession) / "spans").path
+        with scratch_scope(docs.sparkSession):
+            _repeated_spans(docs, *repeat).write.parquet(path)
+        found = _merged(docs.sparkSession.read.schema(_SPANS).parquet(path)).withColumnRenamed("removed", name)
+        marked = marked.join(found, "doc", "left").withColumn(name, F.coalesce(name, F.array()))
+    return marked.withColumn("bytes", _bytes("row.text"))
+
+
+def bytes_without(spans: str) -> Column:
+    """For :func:`mark_repeats`: the bytes outside a column of ranges."""
+    return _between(lambda _: F.col(spans)).cast("binary")
+
+
+def text_without(spans: str) -> Column:
+    """The same as a text, which stays valid: a character goes if its last byte does. Null stays null."""
+
+    def whole_characters(content: Column) -> Column:
+        def moved(span: Column) -> Column:
+            return F.struct(*(_character_start(content, span[end]).alias(end) for end in ("start", "end")))
+
+        return F.transform(spans, moved)
+
+    return F.when(F.size(spans) == 0, F.col("row.text")).otherwise(_between(whole_characters))
 
 
 def _repeated_spans(docs: DataFrame, length: int, keep_first: bool) -> DataFrame:
@@ -207,15 +236,23 @@ def _bytes(text: str) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary").alias("text")
 
 
-def _between(spans: Column) -> Column:
-    """What is left of the column ``bytes`` around sorted ranges."""
-    starts = F.concat(F.array(F.lit(0)), spans["end"])
-    ends = F.concat(spans["start"], F.array(F.octet_length("bytes")))
-    parts = F.zip_with(starts, ends, lambda start, end: F.substring("bytes", start + 1, end - start).cast("string"))
-    return F.array_join(parts, "")
+def _between(spans_in: Callable[[Column], Column]) -> Column:
+    """What is left of the column ``bytes`` around sorted ranges.
+
+    Every mention of a column would copy it, so the bytes are bound to a variable once for all the ranges.
+    """
+
+    def cut(content: Column) -> Column:
+        spans = spans_in(content)
+        starts = F.concat(F.array(F.lit(0)), spans["end"])
+        ends = F.concat(spans["start"], F.array(F.octet_length(content)))
+        parts = F.zip_with(starts, ends, lambda start, end: F.substring(content, start + 1, end - start).cast("string"))
+        return F.array_join(parts, "")
+
+    return F.transform(F.array("bytes"), cut)[0]
 
 
-def _character_start(place: Column) -> Column:
-    """Step back from a place in ``bytes`` over the up to three continuation bytes of UTF-8."""
-    inside = [F.substring("bytes", place - back + 1, 1).between(F.lit(b"\x80"), F.lit(b"\xbf")) for back in range(3)]
+def _character_start(content: Column, place: Column) -> Column:
+    """Step back from a place over the up to three continuation bytes of UTF-8."""
+    inside = [F.substring(content, place - back + 1, 1).between(F.lit(b"\x80"), F.lit(b"\xbf")) for back in range(3)]
     return F.greatest(F.lit(0), place - F.when(~inside[0], 0).when(~inside[1], 1).when(~inside[2], 2).otherwise(3))

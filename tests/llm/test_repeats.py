@@ -1,7 +1,9 @@
 import hashlib
 import random
 import re
+import time
 from collections import Counter
+from itertools import accumulate
 from os.path import commonprefix
 
 import numpy as np
@@ -15,6 +17,7 @@ from tallydock.llm.arrays import flat_bytes
 from tallydock.llm.minimizers import cut_segments
 from tallydock.llm.repeats import drop_repeats, find_repeats
 from tallydock.llm.suffix_array import longest_previous_factors, suffix_array
+from tallydock.runtime.scratch import materialize
 from tests.llm.corpora import documents, prose, row_shuffles, sample_rows, unordered, with_clashing_columns
 
 
@@ -96,9 +99,23 @@ def test_nothing_matches_across_documents_or_in_none(spark, rows):
     assert found(documents(spark, rows), 10, False) == unordered(brute_force(rows, 10, False))
 
 
+def test_a_long_text_is_not_copied_for_each_of_its_spans(spark):
+    spans = "transform(sequence(0L, 7999), n -> struct(n * 1000 + 1 AS start, n * 1000 + 999 AS end)) AS removed"
+    marked = spark.range(1).selectExpr("struct(repeat('é', 4000000 + int(id)) AS text) AS row", spans)
+    marked = materialize(marked.selectExpr("*", "binary(row.text) AS bytes")).frame
+    started = time.monotonic()
+    kept, text = marked.select(repeats.bytes_without("removed"), repeats.text_without("removed")).first()
+    assert time.monotonic() - started < 6 and bytes(kept).decode() == text == "é" * 8000
+
+
 def test_the_sample_corpus_agrees_with_brute_force(spark, sample):
-    expected = [
+    rows = sample_rows(sample, "documents", "doc_id", "text")
+    found = sorted(queries.repeated_passages(spark, sample).collect())
+    assert [row[:5] for row in found] == [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in brute_force(sample_rows(sample, "documents", "doc_id", "text"), 400, False)
+        for doc_id, size, spans, kept in brute_force(rows, 400, False)
     ]
-    assert unordered(queries.repeated_passages(spark, sample).collect()) == unordered(expected)
+    for row, (_, text), (_, size, spans, kept) in zip(found, sorted(rows), brute_force(rows, 200, True)):
+        ends = accumulate(len(character.encode()) for character in text)
+        left = [character for character, at in zip(text, ends) if not any(a < at <= b for a, b in spans)]
+        assert (row.n_cut, row.text) == (size - len(kept), "".join(left))
