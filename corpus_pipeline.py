@@ -2,6 +2,8 @@
 
 Each stage is a function of a session, the documents that the stage before kept, and the folder of input tables. Its
 result is written as Parquet and read back, so a lost executor never repeats more than one stage.
+
+Every stage reads whole texts, however long, and gives no rows for none. Further columns pass through under any name.
 """
 
 from __future__ import annotations
@@ -12,41 +14,58 @@ from pyspark.sql import functions as F
 from tallydock.llm import bpe
 from tallydock.llm.jaccard_join import drop_near_duplicates
 from tallydock.llm.mixing import mix_sources
-from tallydock.llm.queries import BYTE_TOKENIZER, QUALITY_THRESHOLD, SOURCE_WEIGHTS, quality_model
+from tallydock.llm.queries import BYTE_TOKENIZER, PASSAGE_BYTES, QUALITY_THRESHOLD, SOURCE_WEIGHTS, quality_model
 from tallydock.llm.repeats import drop_repeats
 from tallydock.llm.tasks import whole_text
 from tallydock.llm.tokenizer_files import tokenizer_path
 from tallydock.runtime.scratch import materialize
 from tallydock.sources.tables import read_table
 
-# Fifty words of prose take at least this many bytes.
-PASSAGE_BYTES = 200
-
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects.
+
+    A null text is scored as the empty one, repeated rows fare alike, and a score right at the threshold is kept.
+    """
     return docs.where(quality_model(docs, sf_dir).score("text") >= QUALITY_THRESHOLD)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of exact and near copies."""
+    """Keep the document with the least id of each group of exact and near copies.
+
+    A null id is the greatest, and equal ids go by a hash of their texts. Of repeated rows one stays. A text that is
+    null or has no words is a copy of no other.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first copy of each long passage, and cut the later ones out of their documents."""
+    """Keep the first copy of each long passage, and cut the later ones out of their documents.
+
+    The first is that of the least id, nulls last. A document of which only white space is left goes. Null and empty
+    texts are unchanged, and repeated rows do not cut each other.
+    """
     return drop_repeats(docs, PASSAGE_BYTES)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out or repeat each source's documents until it has its share of the words."""
+    """Thin out or repeat each source's documents until it has its share of the words.
+
+    A null source is one of its own, texts without words go, and repeated rows count separately. A document that is
+    taken twice, or in parts, gives several rows with its id; ``Mixture.documents`` can number and place them.
+    """
     return mix_sources(docs, SOURCE_WEIGHTS).documents()
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ids, and note whether they decode to it again."""
-    encoded = bpe.encode(docs, tokenizer_path(BYTE_TOKENIZER), decoded=True)
-    return encoded.withColumn("round_trip", F.col("decoded") == whole_text("text")).drop("text", "decoded")
+    """Replace each text by its ``token_ids`` and ``n_tokens``, and note as ``round_trip`` whether they decode to it.
+
+    Columns of these three names are replaced. A null text has no tokens, and repeated rows are each encoded.
+    """
+    encoded = bpe.encode(docs.select(F.struct("*").alias("row"), "text"), tokenizer_path(BYTE_TOKENIZER), decoded=True)
+    row = F.col("row").withField("token_ids", F.col("token_ids")).withField("n_tokens", F.col("n_tokens"))
+    row = row.withField("round_trip", F.col("decoded") == whole_text("text"))
+    return encoded.select(row.alias("row")).select("row.*").drop("text")
 
 
 STAGES = [
