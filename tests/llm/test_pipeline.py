@@ -45,6 +45,12 @@ def test_awkward_rows_pass_through_beside_the_sample(spark, sample):
     assert rows and all(row.round_trip and row.n_tokens == len(row.token_ids) > 0 for row in rows)
 
 
+def test_tokenizing_replaces_only_the_columns_that_it_makes(spark):
+    docs = documents(spark, [(1, None)]).selectExpr("*", "'mine' AS decoded", "'old' AS round_trip")
+    (row,) = corpus_pipeline.tokenize(spark, docs, {}).collect()
+    assert (row.decoded, row.round_trip, row.token_ids) == ("mine", True, [])
+
+
 def test_no_documents(spark):
     tables = {"documents": documents(spark, []), "labels": spark.range(0).selectExpr("id AS doc_id", "1 AS quality")}
     assert corpus_pipeline.run(spark, tables).collect() == []
