@@ -143,9 +143,9 @@ def _parties(nodes: DataFrame) -> Measured:
     """Each node under each ``leader`` of a bucket that it shares, with that party's ``load`` and ``parts``."""
     postings = nodes.selectExpr("node", f"n_shingles + {NODE_WEIGHT} AS weight", "explode(bands) AS band")
     sizes = postings.groupBy("band").agg(F.count("*").alias("size"))
-    buckets = materialize(sizes.where("size > 1")).frame
-    hot = materialize(buckets.where(F.col("size") > HOT_BUCKET))
-    calm = join_lookup(postings, hot, ["band"], "left_anti").join(buckets, "band")
+    buckets = materialize(sizes.where("size > 1"))
+    hot = materialize(buckets.frame.where(F.col("size") > HOT_BUCKET))
+    calm = join_lookup(postings, hot, ["band"], "left_anti").join(buckets.broadcast_if_small(), "band")
     shared = calm.unionByName(join_lookup(postings, hot, ["band"])).groupBy("node", "weight")
     candidates = materialize(shared.agg(F.sum("size").alias("meetings"), F.collect_list("band").alias("bands"))).frame
 

@@ -1,11 +1,14 @@
 """Running this package's array code inside Spark tasks."""
 
+import ctypes
+import gc
 import io
 import weakref
 import zipfile
-from collections.abc import Callable
+from collections.abc import Callable, Hashable
+from functools import cache
 from importlib import resources
-from typing import Iterator
+from typing import Any, Iterator
 
 import pyarrow as pa
 from pyspark import SparkContext
@@ -21,6 +24,37 @@ SLICE_BYTES = 2 * 1024 * 1024
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
+class WorkerMemory:
+    """What a Python worker carries from task to task. It outlives the job, and shares its executor's memory."""
+
+    def __init__(self) -> None:
+        self._kept: dict[Hashable, Any] = {}
+        self._was_used = False
+
+    def keep(self, key: Hashable, build: Callable[[], Any]) -> Any:
+        """The result of ``build``, which stays for as long as one task after the other asks for this ``key``."""
+        if key not in self._kept:
+            self._kept.clear()
+            self._kept[key] = build()
+        self._was_used = True
+        return self._kept[key]
+
+    def end_task(self) -> None:
+        """Drop what the task did not ask for, and make the allocators hand freed memory back to the system."""
+        if self._kept and not self._was_used:
+            self._kept.clear()
+            gc.collect()
+        self._was_used = False
+        pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+            trim(0)
+
+
+@cache
+def worker_memory() -> WorkerMemory:
+    return WorkerMemory()
+
+
 def whole_text(column: Column | str) -> Column:
     """A text as valid UTF-8. Null is empty, and broken bytes become U+FFFD."""
     return F.make_valid_utf8(F.coalesce(column, F.lit("")))
@@ -41,10 +75,14 @@ def text_function(
             for first, last in bounded_runs(flat_bytes(texts)[1], SLICE_BYTES):
                 yield apply(texts[first:last])
 
+    def over_task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from over_slices(batches)
+        worker_memory().end_task()
+
     def over_batch(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays(list(over_slices([texts])))
 
-    function = F.arrow_udf(over_slices if streamed else over_batch, result_type)
+    function = F.arrow_udf(over_task if streamed else over_batch, result_type)
     return lambda column: function(whole_text(column).cast("binary"))
 
 

@@ -9,7 +9,7 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
-from typing import Any, TypeVar
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 from tallydock.llm.arrays import list_array
+from tallydock.llm.tasks import worker_memory
 from tallydock.llm.word_memo import WordMemo
 
 T = TypeVar("T")
@@ -37,8 +38,6 @@ _LOCAL_NORMALIZERS = (
 )
 _WORDS_PER_CALL = 256
 
-_last_built: dict[tuple[str, Callable], Any] = {}
-
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A file in ``folder``, by default the one that the environment variable TOKENIZER_DIR names."""
@@ -59,10 +58,7 @@ class TokenizerFile:
 
     def built(self, build: Callable[[bytes], T]) -> T:
         """``build(content)``. A worker keeps the last result from task to task."""
-        if (self.digest, build) not in _last_built:
-            _last_built.clear()
-            _last_built[self.digest, build] = build(self.content.value)
-        return _last_built[self.digest, build]
+        return worker_memory().keep((self.digest, build), lambda: build(self.content.value))
 
 
 @dataclass(frozen=True)
