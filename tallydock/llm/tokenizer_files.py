@@ -28,6 +28,8 @@ T = TypeVar("T")
 # Published split patterns, none of whose pieces holds a space after a visible character.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# Nor does one hold any of these marks after a letter, or a line feed after a visible character.
+_STOPS = ".,;:!?"
 
 # Normalizers that give the same result on a text as on its words.
 _LOCAL_NORMALIZERS = (
@@ -100,7 +102,10 @@ def _json_encoder(content: str) -> LibraryEncoder:
     def encode_texts(texts: pa.Array) -> pa.ListArray:
         return _id_lists([tokenizer.encode(text.decode(), add_special_tokens=False).ids for text in texts.to_pylist()])
 
-    encode = WordMemo(encode_words).encode if _json_keeps_words_apart(json.loads(content)) else encode_texts
+    settings = json.loads(content)
+    in_added = {character for added in settings.get("added_tokens", []) for character in added["content"]}
+    stops = _STOPS.encode() if in_added.isdisjoint(_STOPS + "\n") else b""
+    encode = WordMemo(encode_words, stops).encode if _json_keeps_words_apart(settings) else encode_texts
     return LibraryEncoder(encode, f"tokenizers {tokenizers.__version__}", max(tokenizer.get_vocab().values()) + 1)
 
 

@@ -17,17 +17,23 @@ from tallydock.llm.arrays import binary_array, flat_bytes, flat_values, list_arr
 MEMO_BYTES = 32 * 1024 * 1024
 
 
-def cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def cut_words(texts: pa.Array, stops: bytes = b"") -> tuple[pa.Array, np.ndarray]:
     """Cut before each space that follows a visible character; returns the words and their offsets by text.
 
     All white space beyond ASCII, and the word mark U+2581, begin with the byte C2, E1, E2 or E3. No cut is made
-    after any character that does.
+    after any character that does. Given ``stops``, cuts are also made between an ASCII letter and one of those marks,
+    and between a visible ASCII character and a line feed.
     """
     data, offsets = flat_bytes(texts)
     spaces = np.flatnonzero((data[1:] == 0x20) & (data[:-1] > 0x20)) + 1
     second, third = data.take(spaces - 2, mode="clip"), data.take(spaces - 3, mode="clip")
     border = np.zeros(len(data) + 1, bool)
     border[spaces[(second != 0xC2) & ((third < 0xE1) | (third > 0xE3))]] = True
+    if stops:
+        marks = np.flatnonzero(np.isin(np.arange(256), [*stops, 0x0A]).take(data[1:])) + 1
+        before = data[marks - 1]
+        after_letter = ((before | 0x20) >= ord("a")) & ((before | 0x20) <= ord("z"))
+        border[marks[after_letter | (data[marks] == 0x0A) & (before > 0x20) & (before < 0x7F)]] = True
     border[offsets] = True
     borders = np.flatnonzero(border)
     return binary_array(data, borders), np.searchsorted(borders, offsets)
@@ -36,13 +42,13 @@ def cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 class WordMemo:
     """Turns an encoder of words into one of texts, remembering up to ``MEMO_BYTES`` of words and their ids."""
 
-    def __init__(self, encode_words: Callable[[list[str]], pa.ListArray]):
-        self._encode_words = encode_words
+    def __init__(self, encode_words: Callable[[list[str]], pa.ListArray], stops: bytes = b""):
+        self._encode_words, self._stops = encode_words, stops
         self._words = pa.array([], pa.binary())
         self._ids = pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        words, words_by_text = cut_words(texts)
+        words, words_by_text = cut_words(texts, self._stops)
         coded = words.dictionary_encode()
         ids, ids_by_word = flat_values(self._look_up(coded.dictionary).take(coded.indices))
         return list_array(ids, ids_by_word[words_by_text])
