@@ -6,11 +6,15 @@ compactions, so the rows of a logged run can always be found again.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tallydock.columns import LOADED_BY, RUN, SITE_DATE, SITE_DATE_RUN
-from tallydock.lake.store import Lake, Table
+from tallydock.lake.store import Batch, Lake, Table, WriteMismatch
+from tallydock.operators.history import is_latest_run, run_totals
 from tallydock.operators.joins import join_lookup
 from tallydock.operators.running import line_block
 from tallydock.runtime.scratch import Measured, materialize
@@ -20,7 +24,12 @@ _MERGED = ".c"
 
 
 def compact_runs(
-    lake: Lake, table: Table, target: Table | None = None, drop_sources: bool = True, only: DataFrame | None = None
+    lake: Lake,
+    table: Table,
+    target: Table | None = None,
+    drop_sources: bool = True,
+    only: DataFrame | None = None,
+    verify: bool = False,
 ) -> Measured:
     """Rewrite each site and date of a history table that has rows of several runs as one run, keeping every row.
 
@@ -28,6 +37,9 @@ def compact_runs(
     dropped, in one step, so a stop at any point leaves a whole table. Given another ``target`` table,
     the sources may be kept. ``only`` lists the sites and dates to look at. Returns the rewritten ones, with their
     ``runs_before``.
+
+    With ``verify`` the merged files are read back first. Unless they hold exactly the rows of every run, by count and
+    by a checksum of all values, :class:`WriteMismatch` is raised and the table stays as it was.
     """
     partitions = table.partitions().frame
     # Exactly the runs listed here are copied and dropped, so a load that publishes meanwhile is unharmed.
@@ -41,6 +53,8 @@ def compact_runs(
         rows = join_lookup(as_loaded(table, sources), days.select(*SITE_DATE, "last_run"), SITE_DATE)
         merged = rows.withColumns({LOADED_BY: F.col(RUN), RUN: new_id}).select(*table.latest().schema.names, LOADED_BY)
         batch = (target or table).write(merged, SITE_DATE_RUN)
+        if verify:
+            _verify(as_loaded(table, sources), batch)
         lake.journal(_ABSORBED_RUNS).append(sources.frame.select(F.lit(batch.name).alias("tbl_nm"), *SITE_DATE_RUN))
         drops = [table.dropping(sources.frame)] if drop_sources or target is None else []
         lake.publish(batch.replacing(days.frame.withColumn(RUN, new_id)), *drops)
@@ -52,6 +66,16 @@ def as_loaded(table: Table, partitions: Measured | None = None) -> DataFrame:
     return table.read(partitions, [LOADED_BY]).withColumn(RUN, F.coalesce(LOADED_BY, RUN)).drop(LOADED_BY)
 
 
+def run_lineage(table: Table, partitions: Measured | None = None) -> DataFrame:
+    """One row per run that has rows in a history table: the run it is ``stored_as`` now, and its ``row_count``.
+
+    ``visible`` marks the runs that latest-run views show. Of the files, only the notes are read.
+    """
+    noted = table.read(partitions, [LOADED_BY]).withColumnRenamed(RUN, "stored_as")
+    by_run = noted.groupBy(*SITE_DATE, F.coalesce(LOADED_BY, "stored_as").alias(RUN), "stored_as")
+    return by_run.agg(F.count(F.lit(1)).alias("row_count")).withColumn("visible", is_latest_run())
+
+
 def withdrawing(lake: Lake, runs: DataFrame, files: DataFrame) -> list[DataFrame]:
     """The changes that take the rows of ``files`` out of the merged runs that have absorbed one of ``runs``."""
     journal = lake.journal(_ABSORBED_RUNS)
@@ -69,6 +93,19 @@ def withdrawing(lake: Lake, runs: DataFrame, files: DataFrame) -> list[DataFrame
     return changes
 
 
+def _verify(sources: DataFrame, merged: Batch) -> None:
+    noted = replace(merged, schema=StructType([*merged.schema, StructField(LOADED_BY, StringType())]))
+    # A hash passes over nulls, so their places are hashed too.
+    values = [f"`{name}`{test}" for name in merged.schema.names for test in ("", " IS NULL")]
+    checksum = F.expr(f"sum(CAST(xxhash64({', '.join(values)}) AS decimal(19,0))) AS checksum")
+    meant, written = (
+        run_totals(rows, checksum).select(*SITE_DATE_RUN, F.struct("row_count", "checksum").alias(side))
+        for side, rows in (("meant", sources), ("written", noted.rows.withColumn(RUN, F.col(LOADED_BY))))
+    )
+    if odd := meant.join(written, [*SITE_DATE_RUN], "full").where("NOT meant <=> written").first():
+        raise WriteMismatch(f"run {odd[RUN]} of {merged.name} has {odd.meant}, but its merged copy {odd.written}")
+
+
 def _sharing_a_day(runs: DataFrame) -> Measured:
     same_day = Window.partitionBy(*SITE_DATE)
     described = {"runs_before": F.count(RUN).over(same_day), "last_run": F.max(RUN).over(same_day)}

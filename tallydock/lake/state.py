@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from tallydock.columns import RUN
 from tallydock.lake.catalogue import CATALOGUE, stored_catalogue
+from tallydock.lake.compaction import as_loaded
 from tallydock.lake.runs import RunLog
 from tallydock.lake.store import Lake
 from tallydock.sources.tables import SCHEMAS, OverlaidTables, Tables, has_table
@@ -18,7 +20,10 @@ LOGS = {"run_log": RunLog.runs, "stage_log": RunLog.stages}
 
 
 def in_force(tables: Tables, lake: Lake | None) -> Tables:
-    """``tables`` with the catalogue, calendar, policies, logs and loaded tables that the lake holds at each read."""
+    """``tables`` with the catalogue, calendar, policies, logs and loaded tables that the lake holds at each read.
+
+    The rows of a history table come under the runs that loaded them, so no job's result depends on a compaction.
+    """
     return _LakeTables(lake, tables) if lake and not isinstance(tables, _LakeTables) else tables
 
 
@@ -35,6 +40,6 @@ class _LakeTables(OverlaidTables):
         if name in LOGS and RunLog(self._lake).exists():
             logged = LOGS[name](RunLog(self._lake)).select(*StructType.fromDDL(SCHEMAS[name]).names)
             return logged.unionByName(super().__missing__(name)) if has_table(self.spark, self.base, name) else logged
-        if self._lake.table(name).exists():
-            return self._lake.table(name).read()
+        if (table := self._lake.table(name)).exists():
+            return as_loaded(table) if RUN in table.latest().keys else table.read()
         return super().__missing__(name)

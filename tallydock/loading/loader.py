@@ -83,20 +83,20 @@ def _load(landing: Landing, reader: Reader, lake: Lake, options: LoadOptions) ->
     log = RunLog(lake)
     work = remaining_work(landing, reader, log, options)
     if work.fresh is None and work.resumed is None:
-        _compact(landing, lake)
+        _compact(landing, lake, options)
         return Loaded(lake, _runs_of(landing, work.history))
     with log.attempt(FILE_LOAD_STAGES) as attempt:
         loaded = _Job(landing, reader, lake, options, attempt, work).run()
-    _compact(landing, lake)
+    _compact(landing, lake, options)
     return loaded if work.history is None else Loaded(lake, _runs_of(landing, log.runs()))
 
 
-def _compact(landing: Landing, lake: Lake) -> None:
+def _compact(landing: Landing, lake: Lake, options: LoadOptions) -> None:
     """Merge the runs of the delivered sites and dates, for feeds that ask for it. The next load makes up for a stop."""
 
     def compact(feed: Feed) -> None:
         delivered = landing.with_child_runs(landing.loads).where(is_feed([feed]))
-        compaction.compact_runs(lake, lake.table(feed.table), only=delivered)
+        compaction.compact_runs(lake, lake.table(feed.table), only=delivered, verify=options.verify)
 
     asking = [feed for feed in landing.table_feeds if feed.compacts and not feed.replaces]
     concurrently(lake.spark, [partial(compact, feed) for feed in asking if lake.table(feed.table).exists()])

@@ -22,7 +22,7 @@ class LoadOptions:
         retry: Try every failed load again, from the stage in which it failed.
         force: Repeat all stages of all loads, even of successful ones.
         take_over: Treat runs in progress as stopped.
-        verify: Read the typed rows back and count them before they are published.
+        verify: Read the typed rows back and count them before they are published, and verify compactions too.
         on_stage: Called with the id of the next stage, after staging and before publishing.
     """
 

@@ -13,7 +13,7 @@ from tallydock.catalog import FILE_LOAD, is_registered, listed_sites
 from tallydock.columns import FEED_SITE_DATE, RUN, SITE_DATE, SITE_DATE_RUN
 from tallydock.functions.numbers import sum_or_zero
 from tallydock.functions.sql import named
-from tallydock.lake.compaction import compact_runs
+from tallydock.lake.compaction import compact_runs, run_lineage
 from tallydock.lake.formats import Storage, with_comments
 from tallydock.lake.runs import RECONCILE, STAGE
 from tallydock.lake.state import in_force
@@ -24,7 +24,7 @@ from tallydock.operators.running import with_position
 from tallydock.plans.ledger import AMOUNT_TOTAL_TYPE, LEDGER
 from tallydock.runtime.concurrency import concurrently
 from tallydock.runtime.scratch import materialize
-from tallydock.sources.landing import read_feed
+from tallydock.sources.landing import EVERYTHING, Selection, read_feed
 from tallydock.sources.tables import Tables, read_table
 
 # The dates that each tier keeps by default, and what is added to the table's name.
@@ -49,6 +49,24 @@ def compact_run_partitions(
     return marked.select(*SITE_DATE, *shown, "runs_before", RUN)
 
 
+def compact_with_lineage(
+    spark: SparkSession,
+    tables: Tables,
+    selection: Selection = EVERYTHING,
+    lake: Lake | None = None,
+    table: str = LEDGER,
+) -> DataFrame:
+    """Compact the selected sites and dates of a history table, prove that no run has changed, and say where each lies.
+
+    The old runs are dropped only once each has been found in the merged files, with its count and checksum. Returns
+    one row per run that loaded rows: the run it is ``stored_as``, its rows there, and whether views show it.
+    """
+    lake = lake or Lake(spark)
+    stored = _in_lake(lake, tables, table, SITE_DATE_RUN)
+    compact_runs(lake, stored, only=selection.apply(stored.partitions().frame), verify=True)
+    return run_lineage(stored, materialize(selection.apply(stored.partitions().frame), *SITE_DATE))
+
+
 def plan_table_purge(table: Table, feed_id: str, policies: DataFrame) -> DataFrame:
     """Decide for each published site and date of a feed's curated table whether it is ``kept``."""
     dates = table.partitions().frame.select(F.lit(feed_id).alias("feed_id"), *SITE_DATE).distinct()
