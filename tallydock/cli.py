@@ -13,14 +13,13 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallydock import plans, streaming
-from tallydock.catalog import read_feeds
 from tallydock.lake.state import in_force
 from tallydock.lake.store import Lake
 from tallydock.loading.options import DEFAULT_OPTIONS, LoadOptions
 from tallydock.operators.reconcile import WAIVABLE_CHECKS
 from tallydock.operators.replacements import read_replacements
 from tallydock.runtime.session import build_session
-from tallydock.sources.drop_folder import scan_drop_folder
+from tallydock.sources.drop_folder import with_drop_folder
 from tallydock.sources.landing import EVERYTHING, Selection
 from tallydock.sources.tables import OverlaidTables, read_table
 
@@ -72,8 +71,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     if "options" in settings:
         values["options"] = LoadOptions(**{name: given[name] for name in vars(DEFAULT_OPTIONS) if name in given})
     if arguments.drop_folder:
-        feeds = read_feeds(read_table(spark, tables, "feeds"), read_table(spark, tables, "feed_fields"))
-        landed = scan_drop_folder(spark, arguments.drop_folder, feeds, values.get("selection", EVERYTHING))
+        landed = with_drop_folder(spark, tables, arguments.drop_folder, values.get("selection", EVERYTHING))
         tables = in_force(OverlaidTables(spark, arguments.tables, landed), lake)
     return arguments.job(spark, tables, **values)
 

@@ -9,10 +9,8 @@ from pyspark.sql import functions as F
 
 from tallydock.runtime.scratch import materialize
 from tallydock.sources.containers import source_of, unpack
-from tallydock.sources.openers import CHUNK_SCHEMA, Chunk, zip_chunks, zip_share_chunks, zip_shares
-
-# A task inflates about this much of a zip that is read by its path, or else one member.
-SHARE_BYTES = 32 * 1024 * 1024
+from tallydock.sources.openers import CHUNK_SCHEMA, Chunk, zip_chunks
+from tallydock.sources.zip_index import ZipIndex
 
 
 def chunk_lines(chunk: str) -> Column:
@@ -27,7 +25,7 @@ class Unpacked:
         source = source_of(files)
         self._columns = [name for name in files.columns if name != source]
         if opener is zip_chunks and source == "path":
-            self._chunks = _share_by_share(files)
+            self._chunks = ZipIndex(files).chunks()
         else:
             self._chunks = materialize(unpack(files, opener, CHUNK_SCHEMA, source=source)).frame
 
@@ -47,16 +45,3 @@ class Unpacked:
         """Every ``line`` of every ``member``, with its ``line_no`` from ``member_base`` + 1."""
         pieces = self.chunks().selectExpr("*", "posexplode(lines) AS (index, line)")
         return pieces.selectExpr(*self._columns, "member", "member_base", "lines_before + index + 1 AS line_no", "line")
-
-
-def _share_by_share(zips: DataFrame) -> DataFrame:
-    """The chunks of zips whose members are inflated side by side. One damaged member takes all of its zip with it."""
-    asked = zips.withColumn("share_bytes", F.lit(SHARE_BYTES))
-    shares = materialize(unpack(asked, zip_shares, "path string, numbers array<int>", "share_bytes", source="path"))
-    dealt = shares.frame.repartition(max(shares.rows, 1))
-    chunks = materialize(unpack(dealt, zip_share_chunks, CHUNK_SCHEMA, "numbers", source="path")).frame
-    by_zip = chunks.where("member IS NULL").groupBy(*zips.drop("path").columns)
-    verdicts = materialize(by_zip.agg(F.bool_and("readable").alias("readable")))
-    damaged = verdicts.where("NOT readable").select("file_id").broadcast_if_small()
-    whole = chunks.where("member IS NOT NULL").join(damaged, "file_id", "left_anti")
-    return whole.unionByName(verdicts.frame, allowMissingColumns=True)

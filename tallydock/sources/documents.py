@@ -1,6 +1,7 @@
 """Documents: loose in the landing area, in its archive zips, or in the document store.
 
-Landed documents are chosen by name first. Only the chosen ones are then read or extracted.
+Landed documents are chosen by name first. Only the chosen ones are then read or extracted. An archive with a ``path``
+is verified by many tasks, and its chosen members are fetched by their byte ranges.
 """
 
 from __future__ import annotations
@@ -9,9 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.runtime.scratch import Measured, materialize
-from tallydock.sources.containers import unpack
+from tallydock.sources.containers import source_of, unpack
 from tallydock.sources.document_formats import PARSERS, PASSAGE_SCHEMA, document_passages
+from tallydock.sources.folder_scan import content_of
 from tallydock.sources.openers import ENTRY_SCHEMA, zip_entries, zip_names
+from tallydock.sources.zip_index import ZipIndex
 
 STORE_KEY = ("site_id", "biz_dt", "base_name")
 
@@ -20,20 +23,16 @@ def landed_documents(files: DataFrame) -> DataFrame:
     """The name, as ``reference``, of every document among one feed's ``files``, and the folder it is ``found_in``."""
     origin = ("site_id", "biz_dt", "file_id", "arrived_at", F.col("folder").alias("found_in"))
     loose = files.where("folder = 'documents'").select(*origin, F.col("file_name").alias("reference"))
-    archives = files.where("folder = 'archive'").select(*origin, "content")
+    archives = files.where("folder = 'archive'").select(*origin, source_of(files))
+    if source_of(files) == "path":
+        return loose.union(ZipIndex(archives).names())
     return loose.union(unpack(archives, zip_names, "reference string"))
 
 
 def landed_contents(files: DataFrame, chosen: Measured) -> DataFrame:
     """Add the ``content`` to documents, each named by its ``reference`` and the ``source_id`` of its file."""
-    names = chosen.narrow(lambda rows: rows.groupBy("source_id").agg(F.collect_set("reference").alias("names")))
-    contents = files.selectExpr("file_id AS source_id", "folder", "content")
-    sources = contents.join(names.broadcast_if_small(), "source_id")
-    loose = sources.where("folder = 'documents'").selectExpr(
-        "source_id", "names[0] AS reference", "coalesce(content, X'') AS content"
-    )
-    extracted = unpack(sources.where("folder = 'archive'").drop("folder"), zip_entries, ENTRY_SCHEMA, "names")
-    return loose.union(extracted).join(chosen.broadcast_if_small(), ["source_id", "reference"])
+    contents = _fetched(files, chosen) if source_of(files) == "path" else _extracted(files, chosen)
+    return contents.join(chosen.broadcast_if_small(), ["source_id", "reference"])
 
 
 def stored_contents(store: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -51,3 +50,23 @@ def document_texts(documents: DataFrame) -> DataFrame:
     """Replace the ``content`` and ``scan_text`` of documents with a ``file_type`` by rows of ``PASSAGE_SCHEMA``."""
     typed = documents.withColumn("format", F.col("file_type"))
     return unpack(typed, document_passages, PASSAGE_SCHEMA, "format", "scan_text")
+
+
+def _fetched(files: DataFrame, chosen: Measured) -> DataFrame:
+    wanted = chosen.select(F.col("source_id").alias("file_id"), F.col("reference").alias("member"))
+    needed = files.select("file_id", "folder", "file_name", "path").join(wanted.broadcast_if_small(), "file_id", "semi")
+    loose = needed.where("folder = 'documents'").repartition(files.sparkSession.sparkContext.defaultParallelism, "path")
+    archived = ZipIndex(needed.where("folder = 'archive'").select("file_id", "path")).entries(wanted.frame)
+    both = loose.select("file_id", "file_name", content_of(F.col("path"))).union(archived)
+    return both.toDF("source_id", "reference", "content")
+
+
+def _extracted(files: DataFrame, chosen: Measured) -> DataFrame:
+    names = chosen.narrow(lambda rows: rows.groupBy("source_id").agg(F.collect_set("reference").alias("names")))
+    contents = files.selectExpr("file_id AS source_id", "folder", "content")
+    sources = contents.join(names.broadcast_if_small(), "source_id")
+    loose = sources.where("folder = 'documents'").selectExpr(
+        "source_id", "names[0] AS reference", "coalesce(content, X'') AS content"
+    )
+    extracted = unpack(sources.where("folder = 'archive'").drop("folder"), zip_entries, ENTRY_SCHEMA, "names")
+    return loose.union(extracted)

@@ -15,12 +15,13 @@ from dataclasses import astuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallydock.catalog import FLAT_LAYOUTS, Feed, is_feed
+from tallydock.catalog import FLAT_LAYOUTS, Feed, is_feed, read_feeds
 from tallydock.functions.sql import regex_for
 from tallydock.runtime.folders import Folder
 from tallydock.runtime.scratch import materialize
 from tallydock.sources.folder_scan import content_of, lines_of_files, list_files
 from tallydock.sources.landing import EVERYTHING, Selection
+from tallydock.sources.tables import OverlaidTables, Tables, read_table
 
 _FOLDERS = "data|control|documents|archive"
 _PLACE = rf"(?s)\A([^/]+)/([^/]+)/(\d{{4}}-\d\d-\d\d)/({_FOLDERS})/(?:(\d{{8}}T\d{{6,12}})_(-?\d+)/)?(.+)"
@@ -36,6 +37,12 @@ def scan_drop_folder(
     return folder.as_tables(materialize(folder.files(selection)).frame, feeds)
 
 
+def with_drop_folder(spark: SparkSession, tables: Tables, root: str, selection: Selection = EVERYTHING) -> Tables:
+    """The input ``tables`` of any job, with the landed files taken from a drop folder."""
+    feeds = read_feeds(read_table(spark, tables, "feeds"), read_table(spark, tables, "feed_fields"))
+    return OverlaidTables(spark, tables, scan_drop_folder(spark, root, feeds, selection))
+
+
 class DropFolder:
     """An existing drop folder. Its files are never changed, moved or removed."""
 

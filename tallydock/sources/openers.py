@@ -10,13 +10,14 @@ import gzip
 import hashlib
 import io
 import lzma
+import struct
 import tarfile
 import zipfile
 import zlib
 from collections import Counter, defaultdict
-from collections.abc import Generator, Iterator
-from contextlib import suppress
-from typing import IO
+from collections.abc import Generator, Iterable, Iterator
+from itertools import chain, pairwise
+from typing import IO, Any
 
 from tallydock.runtime import task_files
 
@@ -29,9 +30,24 @@ CHUNK_SCHEMA = """readable boolean, member string, member_base bigint, lines_bef
     chunk string"""
 ENTRY_SCHEMA = "reference string, entry binary"
 
+# Every zip gives one row without ``place``, which tells whether its directory is readable, and one row per member.
+DIRECTORY_SCHEMA = """path string, readable boolean, share int, place struct<number int, member string,
+    stored_name string, start bigint, end bigint, flags int, method int, packed bigint, size bigint, crc bigint>"""
+CHECK_SCHEMA = "readable boolean, member_no int, member string, size_bytes bigint, packed_bytes bigint, md5 string"
+
+# A member weighs its size and this much more, so a share is bounded in both its bytes and its members.
+MEMBER_WEIGHT = 4096
+
+# Of the zip format: the header before each member, as its signature, flags, and lengths of name and extra field.
+_HEADER, _HEADER_BYTES = "<4s2xH18x2H", 30
+_SIGNATURE = b"PK\x03\x04"
+_UTF8_NAME, _ENCRYPTED_OR_PATCH = 0x800, 0x61
+_IMPOSSIBLE_BYTES = 1 << 62
+
 DAMAGE = (zipfile.BadZipFile, tarfile.TarError, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
 
 Chunk = tuple[bool, str | None, int | None, int | None, bool | None, str | None]
+Place = dict[str, Any]
 
 
 def byte_chunks(content: bytes | None) -> Iterator[Chunk]:
@@ -45,38 +61,62 @@ def zip_chunks(content: bytes | None) -> Iterator[Chunk]:
     """The UTF-8 members of a zip."""
     archive = open_zip(content)
     yield _verdict(archive is not None)
-    yield from _entry_chunks(archive, _file_entries(archive))
+    yield from _member_chunks((entry.filename, archive.open(entry)) for entry in _file_entries(archive))
 
 
-def zip_shares(url: str, share_bytes: int) -> Iterator[tuple[str, list[int]]]:
-    """Divide the members of a zip into shares, by their numbers, from its directory alone.
+def zip_directory(url: str | None, share_bytes: int) -> Iterator[tuple]:
+    """Rows of ``DIRECTORY_SCHEMA``, from the end of a zip alone.
 
-    A member of ``share_bytes`` gets one of its own, and members of one name stay together. The last share is that of
-    whatever is left, even if nothing is.
+    The members are divided into shares of about ``share_bytes``. A larger member gets one of its own, and members of
+    one name stay together.
     """
-    by_name, share, size = defaultdict(dict), [], 0
-    with suppress(*DAMAGE):
-        for number, entry in enumerate(_file_entries(zipfile.ZipFile(task_files.open_bytes(url)))):
-            by_name[entry.filename][number] = entry.file_size
-    for sizes in by_name.values():
-        if share and size + sum(sizes.values()) > share_bytes:
-            yield url, share
-            share, size = [], 0
-        share += sizes
-        size += sum(sizes.values())
-    yield url, share
-
-
-def zip_share_chunks(url: str, numbers: list[int]) -> Iterator[Chunk]:
-    """Some members of a zip, fetched by their byte ranges, and then whether they could all be read."""
-    try:
-        archive = zipfile.ZipFile(task_files.open_bytes(url))
-        entries = _file_entries(archive)
-        yield from _entry_chunks(archive, [entries[number] for number in numbers])
-    except DAMAGE:
-        yield _verdict(False)
-    else:
-        yield _verdict(True)
+    places, by_name = _places(url), defaultdict(list)
+    yield url, places is not None, None, None
+    for place in places or ():
+        by_name[place["member"]].append(place)
+    share = filled = 0
+    for namesakes in by_name.values():
+        weight = sum(place["size"] + MEMBER_WEIGHT for place in namesakes)
+        if filled and filled + weight > share_bytes:
+            share, filled = share + 1, 0
+        filled += weight
+        yield from ((url, None, share, place) for place in namesakes)
+
+
+def share_chunks(url: str, places: list[Place]) -> Iterator[Chunk]:
+    """Some UTF-8 members of a zip, fetched by their byte ranges, and then whether they could all be read."""
+    with task_files.open_bytes(url) as stream:
+        try:
+            yield from _member_chunks((place["member"], _inflating(stream, place)) for place in places)
+        except DAMAGE:
+            yield _verdict(False)
+        else:
+            yield _verdict(True)
+
+
+def share_entries(url: str, places: list[Place]) -> Iterator[tuple[str, bytes]]:
+    """Some members of a zip that is known to be readable, fetched by their byte ranges."""
+    with task_files.open_bytes(url) as stream:
+        for place in places:
+            yield place["member"], _inflating(stream, place).read()
+
+
+def share_checks(source: bytes | str | None, places: list[Place]) -> Iterator[tuple]:
+    """A row of ``CHECK_SCHEMA`` for each of some members of a zip. Each is inflated piece by piece."""
+    with task_files.open_bytes(source) as stream:
+        for place in places:
+            try:
+                digest = hashlib.file_digest(_inflating(stream, place), "md5").hexdigest()
+            except DAMAGE:
+                digest = None
+            yield digest is not None, place["number"], place["member"], place["size"], place["packed"], digest
+
+
+def zip_checks(content: bytes | None) -> Iterator[tuple]:
+    """Rows of ``CHECK_SCHEMA`` for the directory of a zip and for all its members."""
+    places = _places(content)
+    yield places is not None, None, None, None, None, None
+    yield from share_checks(content, places or [])
 
 
 def digest_of(url: str) -> Iterator[tuple[str, str, int]]:
@@ -133,11 +173,54 @@ def _file_entries(archive: zipfile.ZipFile | None) -> list[zipfile.ZipInfo]:
     return [entry for entry in archive.infolist() if not entry.filename.endswith("/")] if archive else []
 
 
-def _entry_chunks(archive: zipfile.ZipFile | None, entries: list[zipfile.ZipInfo]) -> Iterator[Chunk]:
+def _places(source: bytes | str | None) -> list[Place] | None:
+    """Where the files of a zip lie, in the order of its directory; ``None`` if that cannot be read."""
+    try:
+        with task_files.open_bytes(source) as stream, zipfile.ZipFile(stream) as archive:
+            entries = _file_entries(archive)
+            starts = sorted({archive.start_dir, *(entry.header_offset for entry in archive.infolist())})
+    except DAMAGE:
+        return None
+    sizes = (size for entry in entries for size in (entry.file_size, entry.compress_size))
+    if max(map(abs, chain(starts, sizes))) >= _IMPOSSIBLE_BYTES:
+        return None
+    # Bytes belong to one member only, so that a small zip cannot inflate the same ones again and again.
+    ends = dict(pairwise(starts))
+    return [
+        {
+            "number": number,
+            "member": entry.filename,
+            "stored_name": entry.orig_filename,
+            "start": entry.header_offset,
+            "end": ends.pop(entry.header_offset, entry.header_offset),
+            "flags": entry.flag_bits,
+            "method": entry.compress_type,
+            "packed": entry.compress_size,
+            "size": entry.file_size,
+            "crc": entry.CRC,
+        }
+        for number, entry in enumerate(entries, 1)
+    ]
+
+
+def _inflating(stream: IO[bytes], place: Place) -> IO[bytes]:
+    """A member's content, found without the zip's directory. Reading it to its end verifies its checksum."""
+    stream.seek(place["start"])
+    signature, flags, name_bytes, extra_bytes = struct.unpack(_HEADER, stream.read(_HEADER_BYTES).ljust(_HEADER_BYTES))
+    name = stream.read(name_bytes).decode("utf-8" if flags & _UTF8_NAME else "cp437")
+    overlaps = stream.seek(extra_bytes, io.SEEK_CUR) + place["packed"] > place["end"]
+    if signature != _SIGNATURE or name != place["stored_name"] or overlaps or place["flags"] & _ENCRYPTED_OR_PATCH:
+        raise zipfile.BadZipFile(place["member"])
+    entry = zipfile.ZipInfo(name)
+    entry.compress_type, entry.compress_size = place["method"], place["packed"]
+    entry.file_size, entry.CRC = place["size"], place["crc"]
+    return zipfile.ZipExtFile(stream, "r", entry)
+
+
+def _member_chunks(members: Iterable[tuple[str, IO[bytes]]]) -> Iterator[Chunk]:
     lines_by_name = Counter()
-    for entry in entries:
-        name = entry.filename
-        with archive.open(entry) as member:
+    for name, member in members:
+        with member:
             lines_by_name[name] = yield from _chunks(name, member, "utf-8", lines_by_name[name])
 
 

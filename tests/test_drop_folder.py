@@ -16,7 +16,7 @@ from tallydock.loading.loader import load
 from tallydock.loading.options import LoadOptions
 from tallydock.plans.flat_loads import stop_after_staging
 from tallydock.runtime import task_files
-from tallydock.sources import archives, openers
+from tallydock.sources import archives, openers, zip_index
 from tallydock.sources.bundles import BundleReader
 from tallydock.sources.drop_folder import scan_drop_folder
 from tallydock.sources.landing import Landing, Selection
@@ -61,17 +61,17 @@ def test_receipts_hidden_names_compression_and_selection(spark, tmp_path):
 
 @pytest.mark.filterwarnings("ignore:Duplicate name")
 def test_a_zip_is_read_share_by_share_and_gives_all_its_lines_or_none(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(archives, "SHARE_BYTES", 10)
+    monkeypatch.setattr(zip_index, "SHARE_BYTES", 10)
     with zipfile.ZipFile(buffer := io.BytesIO(), "w") as archive:
         for name, text in [("a", "one\ntwo"), ("b", "three\r\nfour\n"), ("dir/", ""), ("a", "five"), ("empty", "")]:
             archive.writestr(name, text)
     whole = buffer.getvalue()
     zips = {"whole": whole, "bad member": whole.replace(b"four", b"fout"), "cut off": whole[:-9], "empty": b""}
     write_files(tmp_path / f"logs/SG/{DAY}/data", zips)
-    shares = openers.zip_shares(f"{tmp_path}/logs/SG/{DAY}/data/whole", 10)
-    assert [numbers for _, numbers in shares] == [[0, 2], [1], [3]]
+    _, *members = openers.zip_directory(f"{tmp_path}/logs/SG/{DAY}/data/whole", 10)
+    assert [(share, place["number"]) for *_, share, place in members] == [(0, 1), (0, 3), (1, 2), (2, 4)]
     with pytest.raises(task_files.StorageFailure):
-        list(openers.zip_share_chunks(f"{tmp_path}/gone", []))
+        list(openers.share_chunks(f"{tmp_path}/gone", []))
 
     files = scan_drop_folder(spark, str(tmp_path), [])["landed_files"]
     by_path, by_content = (
