@@ -2,6 +2,7 @@
 
 import random
 import re
+from importlib import resources
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -64,6 +65,10 @@ def sample_rows(sample, table, *columns):
     return list(zip(*(column.to_pylist() for column in read.columns)))
 
 
+def restatement(name):
+    return resources.files("tallydock.llm").joinpath(f"sql/{name}.sql").read_text()
+
+
 def unordered(rows):
     return sorted(map(tuple, rows), key=repr)
 

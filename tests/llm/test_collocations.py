@@ -11,8 +11,8 @@ from tallydock.llm import collocations, phrase_counts, queries, routing
 from tallydock.llm.collocations import find_collocations, strongest
 from tallydock.llm.phrase_counters import NEVER, cells_of, count_active, merged
 from tallydock.llm.phrase_counts import frequent_phrases
-from tests.helpers import frame
-from tests.llm.corpora import AWKWARD_TEXTS, prose, sample_rows, unordered, with_clashing_columns
+from tests.helpers import assert_same_rows, frame, losing_shuffles
+from tests.llm.corpora import AWKWARD_TEXTS, prose, restatement, sample_rows, unordered, with_clashing_columns
 
 
 def all_counts(rows, max_words):
@@ -102,3 +102,10 @@ def test_no_words(spark, rows):
 def test_the_sample_corpus_agrees_with_brute_force(spark, sample):
     expected = brute_force(sample_rows(sample, "documents", "lang", "text"), 10, 3, 2000)
     assert unordered(queries.top_collocations(spark, sample).collect()) == unordered(expected)
+
+
+def test_the_sample_corpus_agrees_with_sql_while_shuffle_output_keeps_getting_lost(spark, sample, duck):
+    expected = duck.sql(restatement("top_collocations"))
+    with losing_shuffles(spark):
+        assert_same_rows(found := queries.top_collocations(spark, sample), expected.fetchall())
+    assert found.columns == expected.columns

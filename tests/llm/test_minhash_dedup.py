@@ -8,7 +8,17 @@ from tallydock.llm import lookups, minhash_dedup, queries
 from tallydock.llm.arrays import mix, offsets_of
 from tallydock.llm.minhash_dedup import drop_minhash_duplicates, minhash_groups
 from tallydock.llm.minmax_hash import Banding, signatures
-from tests.llm.corpora import awkward_rows, documents, edited, prose, sample_rows, unordered, with_clashing_columns
+from tests.helpers import assert_same_rows, losing_shuffles
+from tests.llm.corpora import (
+    awkward_rows,
+    documents,
+    edited,
+    prose,
+    restatement,
+    sample_rows,
+    unordered,
+    with_clashing_columns,
+)
 
 
 def brute_force(rows, words, percent):
@@ -84,3 +94,10 @@ def test_one_document_of_each_group_stays_with_its_columns(spark):
 def test_the_sample_corpus_agrees_with_brute_force(spark, sample):
     expected = brute_force(sample_rows(sample, "documents", "doc_id", "text"), 3, 85)
     assert unordered(queries.minhash_duplicates(spark, sample).collect()) == unordered(expected)
+
+
+def test_the_sample_corpus_agrees_with_sql_while_shuffle_output_keeps_getting_lost(spark, sample, duck):
+    expected = duck.sql(restatement("shingle_components"))
+    with losing_shuffles(spark):
+        assert_same_rows(found := queries.minhash_duplicates(spark, sample), expected.fetchall())
+    assert found.columns == expected.columns
