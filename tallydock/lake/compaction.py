@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -61,6 +61,11 @@ def compact_runs(
     return days.select(*SITE_DATE, "runs_before")
 
 
+def is_merged() -> Column:
+    """Whether a stored run is the result of a compaction."""
+    return F.col(RUN).endswith(_MERGED)
+
+
 def as_loaded(table: Table, partitions: Measured | None = None) -> DataFrame:
     """A table's rows as if it had never been compacted: each under the id of the run that loaded it."""
     return table.read(partitions, [LOADED_BY]).withColumn(RUN, F.coalesce(LOADED_BY, RUN)).drop(LOADED_BY)
@@ -85,7 +90,7 @@ def withdrawing(lake: Lake, runs: DataFrame, files: DataFrame) -> list[DataFrame
     days, changes = materialize(absorbed, tables="array_join(collect_set(tbl_nm), ' ')"), []
     for table in map(lake.table, days.figures["tables"].split()):
         own_days = days.frame.where(F.col("tbl_nm") == table.name)
-        merged = table.partitions().frame.where(F.col(RUN).endswith(_MERGED))
+        merged = table.partitions().frame.where(is_merged())
         holding = materialize(merged.join(own_days, [*SITE_DATE], "left_semi"))
         rows = table.read(holding, [LOADED_BY])
         others = join_lookup(rows, materialize(files), ["file_id"], "left_anti", line_block())

@@ -9,10 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallydock.catalog import LINEAGE_COLUMNS, Feed
-from tallydock.lake.compaction import as_loaded
 from tallydock.lake.feed_tables import feed_schemas
+from tallydock.lake.lineage import latest_loaded
 from tallydock.lake.store import Lake
-from tallydock.operators.history import latest_run_rows
 from tallydock.operators.masking import SCOPES, Protection
 
 _COLUMN = pa.struct({"name": pa.string(), "sql_type": pa.string(), "fld_nm": pa.string(), "masked": pa.bool_()})
@@ -44,15 +43,23 @@ class View:
     def name(self) -> str:
         return f"{self.table}_{self.kind}"
 
+    @property
+    def clear(self) -> list[str]:
+        return [column.name for column in self.columns if not column.masked]
+
+    @property
+    def masked(self) -> list[str]:
+        return [column.name for column in self.columns if column.masked]
+
     def read(self, lake: Lake, scope: str | None = None) -> DataFrame:
-        """What the view shows now, for all sites or for those of a scope."""
-        table = lake.table(self.table)
+        """What the view shows now, for all sites or for those of a scope. No file of another site is opened."""
+        table, admitted = lake.table(self.table), SCOPES[scope].sql if scope else "true"
         if table.exists():
-            rows = latest_run_rows(as_loaded(table)) if self.latest_only else table.read()
+            rows = latest_loaded(table, table.partitions().where(admitted)) if self.latest_only else table.read()
         else:
             rows = lake.spark.range(0).selectExpr(*(f"CAST(NULL AS {c.sql_type}) AS `{c.name}`" for c in self.columns))
         shown = rows.selectExpr(*(f"string(NULL) AS `{c.name}`" if c.masked else f"`{c.name}`" for c in self.columns))
-        return shown.where(SCOPES[scope].admits()) if scope else shown
+        return shown.where(admitted)
 
 
 def feed_views(feed: Feed, protection: Protection) -> list[View]:

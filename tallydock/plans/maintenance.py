@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydock.catalog import FILE_LOAD, is_registered, listed_sites
-from tallydock.columns import FEED_SITE_DATE, RUN, SITE_DATE, SITE_DATE_RUN
+from tallydock.columns import FEED_SITE_DATE, LOAD_IDENTITY, RUN, SITE_DATE, SITE_DATE_RUN
 from tallydock.functions.numbers import sum_or_zero
 from tallydock.functions.sql import named
 from tallydock.lake.compaction import compact_runs, run_lineage
 from tallydock.lake.formats import Storage, with_comments
-from tallydock.lake.runs import RECONCILE, STAGE
+from tallydock.lake.lineage import withdraw_runs
+from tallydock.lake.runs import RECONCILE, STAGE, STOPPED, RunLog
 from tallydock.lake.state import in_force
 from tallydock.lake.store import Lake, Table
 from tallydock.operators import retention
@@ -67,6 +68,35 @@ def compact_with_lineage(
     return run_lineage(stored, materialize(selection.apply(stored.partitions().frame), *SITE_DATE))
 
 
+def withdraw_failed_runs(
+    spark: SparkSession,
+    tables: Tables,
+    selection: Selection = EVERYTHING,
+    lake: Lake | None = None,
+    table: str = LEDGER,
+) -> DataFrame:
+    """Take the rows that failed runs have left in a history table out of it, also where they have been compacted.
+
+    The runs are those of the selected feed, by default the one named like the table. Unlogged and unfinished runs
+    stay, and so do the rows of a run that was merely stopped while it was being loaded again. Returns one row per
+    site and date that lost rows, with the ``visible_run`` that latest-run views show from now on.
+    """
+    lake = lake or Lake(spark)
+    stored = _in_lake(lake, tables, table, SITE_DATE_RUN)
+    logged = selection.apply(read_table(spark, in_force(tables, lake), "run_log"))
+    by_run = logged.where(F.col("feed_id") == (selection.feed_id or table)).groupBy(*LOAD_IDENTITY)
+    failed = by_run.agg(*named(failed="bool_and(status = 'F')")).where("failed")
+    if (log := RunLog(lake)).exists():
+        failed = failed.join(log.runs().where(F.col("outcome") == STOPPED), [*LOAD_IDENTITY], "left_anti")
+
+    by_day = withdraw_runs(lake, stored, failed).frame.groupBy(*SITE_DATE)
+    gone = by_day.agg(*named(runs_withdrawn="count(1)", rows_withdrawn="sum(row_count)"))
+    touched = materialize(stored.partitions().frame.join(gone, [*SITE_DATE], "left_semi"), *SITE_DATE)
+    kept = run_lineage(stored, touched).groupBy(*SITE_DATE)
+    left = kept.agg(*named(rows_left="sum(row_count)", visible_run=f"max({RUN})"))
+    return gone.join(left, [*SITE_DATE], "left").fillna(0, ["rows_left"])
+
+
 def plan_table_purge(table: Table, feed_id: str, policies: DataFrame) -> DataFrame:
     """Decide for each published site and date of a feed's curated table whether it is ``kept``."""
     dates = table.partitions().frame.select(F.lit(feed_id).alias("feed_id"), *SITE_DATE).distinct()
