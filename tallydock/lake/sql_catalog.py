@@ -29,7 +29,8 @@ PARTITIONS_PER_STATEMENT = 500
 
 # The characters that Spark writes as %XX in the name of a partition's folder.
 _ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
-_STORED = pa.schema(dict.fromkeys(("database", "name", "feed_id", "kind", "table", "definition"), pa.string()))
+_TEXTS = dict.fromkeys(("database", "name", "feed_id", "kind", "table", "definition"), pa.string())
+_STORED = pa.schema(_TEXTS | dict.fromkeys(("clear", "masked"), pa.list_(pa.string())))
 
 
 @dataclass(frozen=True)
@@ -39,6 +40,8 @@ class Relation:
     Attributes:
         table: The lake table whose partitions it lists; ``None`` for a view.
         definition: What follows the name in its CREATE statement. A table's last partition column is ``batch_id``.
+        clear: Of a view that applies the lists of protected fields, the columns that it shows as they are.
+        masked: Of such a view, the columns that it shows as nulls.
     """
 
     database: str
@@ -47,6 +50,8 @@ class Relation:
     kind: str
     table: str | None
     definition: str
+    clear: list[str] | None = None
+    masked: list[str] | None = None
 
     @property
     def qualified(self) -> str:

@@ -8,6 +8,7 @@ are its parts of the shared text tables. Each view of :func:`tallydock.lake.view
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 
 from pyspark.sql.types import StructField
 
@@ -59,7 +60,8 @@ def feed_relations(feed: Feed, protection: Protection, database: str) -> Iterato
 
     for protected in feed_views(feed, protection):
         shown = [schemas.typed[column.name] for column in protected.columns]
-        yield (whole := view(protected.kind, shown, _protected_query(protected, typed.qualified)))
+        whole = view(protected.kind, shown, _protected_query(protected, typed.qualified))
+        yield replace(whole, clear=protected.clear, masked=protected.masked)
         for label, scope in SCOPES.items():
             yield view(f"{protected.kind}_{label}", shown, f"SELECT * FROM {whole.qualified} WHERE {scope.sql}")
 

@@ -25,8 +25,8 @@ def define_feed_views(
 ) -> DataFrame:
     """Store the masked and sensitive views of the feeds that meet a SQL ``condition``, whether or not they have rows.
 
-    They show later loads as they come, and follow registrations. Define them again when the lists of protected fields
-    change. Returns the definitions of all the lake's views.
+    They show later loads as they come, and follow registrations. When the lists of protected fields change, run
+    ``enforce_field_policies``. Returns the definitions of all the lake's views.
     """
     lake = lake or Lake(spark)
     return define_views(lake, [view for pair in protected_feeds(lake, tables, condition) for view in feed_views(*pair)])

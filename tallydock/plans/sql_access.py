@@ -33,8 +33,8 @@ def define_sql_names(
 ) -> DataFrame:
     """Store SQL names for the tables and views of the feeds that meet a ``condition``, whether or not they have rows.
 
-    :mod:`tallydock.lake.sql_names` lists them. Define them again when the lists of protected fields change. Returns all
-    the lake's names.
+    :mod:`tallydock.lake.sql_names` lists them. When the lists of protected fields change, run
+    ``enforce_field_policies``. Returns all the lake's names.
     """
     lake, relations = lake or Lake(spark), shared_relations(database)
     for feed, protection in protected_feeds(lake, tables, condition):
