@@ -52,7 +52,7 @@ def withdraw_runs(lake: Lake, table: Table, runs: DataFrame) -> Measured:
     if rewritten.rows:
         rows, noted = table.read(rewritten, [LOADED_BY]), found.narrow(_by_partition)
         others = join_lookup(rows, noted, noted.frame.columns, "left_anti").select(*rows.columns)
-        changes += [table.dropping(rewritten.frame), table.write(others, SITE_DATE_RUN).replacing()]
+        changes += [table.dropping(rewritten.frame), table.write_runs(others, SITE_DATE_RUN).replacing()]
     lake.publish(*changes)
     return found
 

@@ -3,21 +3,23 @@
 For a feed whose table is ``t``, ``t`` is the typed table with all its runs. ``t_staging``, ``t_rejects`` and ``t_dump``
 are its parts of the shared text tables. Each view of :func:`tallydock.lake.views.feed_views` keeps its name, such as
 ``t_masked``, and has a narrower one per scope, such as ``t_masked_gd``.
+
+A table that is published by run is a view over ``t__files`` and ``t__publications``, which are not meant to be queried.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import replace
 
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tallydock.catalog import Feed
 from tallydock.columns import FEED_SITE_DATE, LOAD_IDENTITY, LOADED_BY, RUN
 from tallydock.functions.sql import literal
 from tallydock.functions.text import column_name
 from tallydock.lake.feed_tables import DUMP, REJECTS, STAGING, feed_schemas, typed_partitions
-from tallydock.lake.sql_catalog import Relation
+from tallydock.lake.sql_catalog import ENTRY, FILES, PUBLICATIONS, RUN_FOLDER, Relation
 from tallydock.lake.views import View, feed_views
 from tallydock.operators.masking import SCOPES, Protection
 
@@ -28,13 +30,17 @@ _SHARED = {
     REJECTS: (f"{_CELLS}, slot string", (*FEED_SITE_DATE, "slot")),
     DUMP: (f"{_ORIGIN}, dump_record string", LOAD_IDENTITY),
 }
+_NOTE = StructField(LOADED_BY, StringType(), metadata={"comment": "Of a compacted row, the run that loaded it"})
+_ENTRIES = f"""(table_name string, key array<string>, holder string, batch_id string, {ENTRY} string)
+    USING parquet PARTITIONED BY ({ENTRY})"""
 
 
 def shared_relations(database: str) -> list[Relation]:
     """The staging, reject and dump tables of all feeds."""
     return [
-        Relation(database, column_name(table), None, "shared", table, _table_definition([columns], keys))
+        relation
         for table, (columns, keys) in _SHARED.items()
+        for relation in _published_runs(database, table, None, "shared", StructType.fromDDL(columns).fields, keys)
     ]
 
 
@@ -43,14 +49,15 @@ def feed_relations(feed: Feed, protection: Protection, database: str) -> Iterato
     schemas, name = feed_schemas(feed), column_name(feed.table)
 
     def view(kind: str, columns: Sequence[StructField], query: str) -> Relation:
-        listed = ", ".join(f"`{column.name}`{_comment(column)}" for column in columns)
-        return Relation(database, f"{name}_{kind}", feed.feed_id, kind, None, f"({listed}) AS {query}")
+        return Relation(database, f"{name}_{kind}", feed.feed_id, kind, None, _view_definition(columns, query))
 
-    columns = [f"`{column.name}` {column.dataType.simpleString()}{_comment(column)}" for column in schemas.typed]
-    if not feed.replaces:
-        columns.append(f"{LOADED_BY} string COMMENT 'Of a compacted row, the run that loaded it'")
-    definition = _table_definition(columns, typed_partitions(feed))
-    yield (typed := Relation(database, name, feed.feed_id, "typed", feed.table, definition))
+    columns, keys = schemas.typed.fields, typed_partitions(feed)
+    if feed.replaces:
+        typed = Relation(database, name, feed.feed_id, "typed", feed.table, _table_definition(columns, keys))
+    else:
+        *behind, typed = _published_runs(database, feed.table, feed.feed_id, "typed", [*columns, _NOTE], keys)
+        yield from behind
+    yield typed
 
     cells = {field.column: f"cells[{place}]" for place, field in enumerate(feed.fields)}
     for table, schema in ((STAGING, schemas.staging), (REJECTS, schemas.reject), (DUMP, schemas.dump)):
@@ -75,11 +82,46 @@ def _protected_query(view: View, table: str) -> str:
         latest = f"SELECT site_id, biz_dt, max({values[RUN]}) AS run FROM {source} GROUP BY site_id, biz_dt"
         source += f""" LEFT SEMI JOIN (SELECT /*+ BROADCAST */ * FROM ({latest})) AS latest
             ON own.site_id = latest.site_id AND own.biz_dt = latest.biz_dt AND {values[RUN]} = latest.run"""
-    return f"SELECT {', '.join(f'{value} AS `{name}`' for name, value in values.items())} FROM {source}"
+    return f"SELECT {_listed(values)} FROM {source}"
+
+
+def _published_runs(
+    database: str, table: str, feed_id: str | None, kind: str, columns: Sequence[StructField], keys: Sequence[str]
+) -> list[Relation]:
+    """The files and the publications of a table whose last key names a run, and then the view of its published rows."""
+    name, by_name = column_name(table), {column.name: column for column in columns}
+    stored = _table_definition([*columns, StructField(RUN_FOLDER, StringType())], [*keys[:-1], RUN_FOLDER])
+    files, entries = (
+        Relation(database, f"{name}__{part}", feed_id, part, table, definition)
+        for part, definition in ((FILES, stored), (PUBLICATIONS, _ENTRIES))
+    )
+    data = [column for column in columns if column.name not in keys]
+    shown = [*data, *map(by_name.get, keys), StructField("batch_id", StringType())]
+    values = {column.name: f"own.`{column.name}`" for column in shown}
+    values[keys[-1]] = f"coalesce({values[keys[-1]]}, own.{RUN_FOLDER})"
+    same = [
+        f"{values[key]} = try_cast(get(live.key, {place}) AS {by_name[key].dataType.simpleString()})"
+        for place, key in enumerate(keys)
+    ]
+    live = f"""SELECT key, max(struct(coalesce(batch_id, {ENTRY}), holder)).holder AS holder
+        FROM {entries.qualified} WHERE table_name = {literal(table)} GROUP BY key"""
+    query = f"""SELECT {_listed(values)} FROM {files.qualified} AS own
+        LEFT SEMI JOIN (SELECT /*+ BROADCAST */ * FROM ({live})) AS live
+        ON own.batch_id = live.holder AND {' AND '.join(same)}"""
+    return [files, entries, Relation(database, name, feed_id, kind, None, _view_definition(shown, query))]
+
+
+def _listed(values: Mapping[str, str]) -> str:
+    return ", ".join(f"{value} AS `{name}`" for name, value in values.items())
+
+
+def _view_definition(columns: Sequence[StructField], query: str) -> str:
+    return f"({', '.join(f'`{column.name}`{_comment(column)}' for column in columns)}) AS {query}"
 
 
-def _table_definition(columns: Sequence[str], keys: Sequence[str]) -> str:
-    return f"({', '.join(columns)}, batch_id string) USING parquet PARTITIONED BY ({', '.join(keys)}, batch_id)"
+def _table_definition(columns: Sequence[StructField], keys: Sequence[str]) -> str:
+    typed = ", ".join(f"`{column.name}` {column.dataType.simpleString()}{_comment(column)}" for column in columns)
+    return f"({typed}, batch_id string) USING parquet PARTITIONED BY ({', '.join(keys)}, batch_id)"
 
 
 def _comment(column: StructField) -> str:

@@ -209,7 +209,7 @@ class _Job:
 
         def write_typed(feed: Feed) -> Batch:
             rows = feed_tables.typed_rows(accepted, feed, self.attempt.started_at)
-            return feed_tables.write_typed(self.lake, feed, rows, clustered)
+            return feed_tables.write_typed(self.lake, feed, rows, clustered, self.options.run_folders)
 
         feeds = sorted(self.landing.table_feeds, key=lambda feed: len(feed.fields), reverse=True)
         # A broadcast join leaves the records as they lie in staging: by date and site.

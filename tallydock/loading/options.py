@@ -23,6 +23,7 @@ class LoadOptions:
         force: Repeat all stages of all loads, even of successful ones.
         take_over: Treat runs in progress as stopped.
         verify: Read the typed rows back and count them before they are published, and verify compactions too.
+        run_folders: Give each run of a new typed table a folder of its own. That costs at least one file per delivery.
         on_stage: Called with the id of the next stage, after staging and before publishing.
     """
 
@@ -35,6 +36,7 @@ class LoadOptions:
     take_over: bool = False
     verify: bool = False
     on_stage: Callable[[int], None] | None = None
+    run_folders: bool = False
 
     def applied_to(self, landing: Landing) -> Landing:
         """The landing area as this load is to see it."""

@@ -142,10 +142,10 @@ def load_history_runs(
 ) -> DataFrame:
     """Add history files, by default of ``gl_archive``, as one run each, and return the typed table.
 
-    Every run's rows are counted in the written files before it is published.
+    Every run gets a folder of its own, and its rows are counted in the written files before it is published.
     """
     landing = open_feed(spark, in_force(tables, lake), "gl_archive", selection)
-    loaded = load(landing, FlatFileReader(), lake, replace(options, verify=True))
+    loaded = load(landing, FlatFileReader(), lake, replace(options, verify=True, run_folders=True))
     return _typed_table(landing, loaded, "proc_instance_id", "proc_ts")
 
 

@@ -7,6 +7,7 @@ invalid ones to the reject table; a file that cannot be read is logged as a fail
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -142,10 +143,10 @@ def ingest_manifest_bundles(
     """Verify ``site_bundle`` bundles against their manifests, and load all their child feeds or none.
 
     One row per manifest, with the rows published for each child. Waive ``digest`` to load a bundle
-    whose checksum or size is not as declared.
+    whose checksum or size is not as declared. The children's tables have a folder per site, date and run.
     """
     landing = open_feed(spark, in_force(tables, lake), "site_bundle", selection)
-    runs = load(landing, BundleReader(), lake, options).runs
+    runs = load(landing, BundleReader(), lake, replace(options, run_folders=True)).runs
     published = F.when(F.col("outcome") == "ok", F.col("loaded_rows")).otherwise(0)
     counts = [
         F.sum(F.when(F.col("feed_id") == child, published).otherwise(0)).alias(name)
