@@ -25,6 +25,9 @@ from tallydock.sources.reader import Prepared, Reader, by_partition
 # The labels of the lines of a manifest.
 MANIFEST_LABELS = {"data_file": "Data-File", "digest": "MD5-Digest", "size": "File-Size", "count": "Record-Count"}
 
+# Bundles at a path are dealt out to this many tasks per core, which evens out their sizes.
+TASKS_PER_CORE = 4
+
 
 class BundleReader(Reader):
     """Loads all children of a bundle, or none.
@@ -120,7 +123,8 @@ def _verified_contents(manifests: Measured, landing: Landing) -> DataFrame:
     announced = manifests.select("bundle_id", "file_id", *LOAD_IDENTITY, "digest", "size", "waivers")
     found = join_lookup(bundles, announced, ["bundle_id"], spread=F.col("bundle_id"))
     if source == "path":
-        dealt = found.repartition(max(manifests.rows, 1))
+        tasks = TASKS_PER_CORE * landing.spark.sparkContext.defaultParallelism
+        dealt = found.repartition(max(min(manifests.rows, tasks), 1))
         measured = unpack(dealt, digest_of, "path string, md5 string, length bigint", source=source)
     else:
         measured = found.withColumns({"md5": F.md5(source), "length": F.length(source)})
