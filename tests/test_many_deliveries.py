@@ -1,6 +1,7 @@
 """Many small deliveries cost neither a folder nor a task each. All files are made up, and some are damaged."""
 
 import hashlib
+from datetime import timedelta
 from pathlib import Path
 
 from pyspark import TaskContext
@@ -8,11 +9,13 @@ from pyspark import TaskContext
 from tallydock.catalog import Feed, Field
 from tallydock.lake.feed_tables import STAGING
 from tallydock.loading.options import LoadOptions
+from tallydock.plans.flat_loads import ingest_delimited_feeds
 from tallydock.plans.landing_area import ingest_landing_area
+from tallydock.plans.maintenance import apply_purge
 from tallydock.sources.bundles import BundleReader
 from tallydock.sources.drop_folder import scan_drop_folder
 from tallydock.sources.landing import Landing
-from tests.helpers import DAY, payment_tables, rows_of
+from tests.helpers import DAY, frame, payment_tables, rows_of
 from tests.test_readers import bundle
 from tests.test_text_files import write_files
 
@@ -38,6 +41,15 @@ def test_runs_share_their_files_and_are_still_dropped_and_reloaded_singly(spark,
     assert amounts(table.read()) == [1, 4, 5, 6, 30]
 
 
+def test_a_purged_table_is_listed_by_date_and_not_by_run(spark, lake):
+    files = {n: ("SG", DAY + timedelta(n % 2), [n]) for n in range(1, 7)}
+    ingest_delimited_feeds(spark, payment_tables(spark, files), lake=lake)
+    apply_purge(lake, lake.table("pay"), frame(spark, "site_id string, biz_dt date", [("SG", DAY)]))
+    kept = lake.table("pay").read()
+    listed = {path.rpartition("/")[0] for path in kept.inputFiles() if "/tables/" in path}
+    assert len(listed) == 2 and amounts(kept) == [1, 3, 5]
+
+
 def tasks_so_far(spark):
     return spark.sparkContext.parallelize([0], 1).map(lambda _: TaskContext.get().taskAttemptId()).first()
 
