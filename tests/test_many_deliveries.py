@@ -8,6 +8,7 @@ from pyspark import TaskContext
 
 from tallydock.catalog import Feed, Field
 from tallydock.lake.feed_tables import STAGING
+from tallydock.loading import loader
 from tallydock.loading.options import LoadOptions
 from tallydock.plans.flat_loads import ingest_delimited_feeds
 from tallydock.plans.landing_area import ingest_landing_area
@@ -71,3 +72,8 @@ def test_small_bundles_share_their_tasks(spark, tmp_path):
     landing, before = dropped_bundles(spark, tmp_path, count), tasks_so_far(spark)
     prepared = BundleReader().prepare(landing)
     assert tasks_so_far(spark) - before < count and prepared.records.count() == 2 * count
+
+
+def test_run_folders_are_given_to_the_typed_table_alone(spark, lake, tmp_path):
+    loader.load(dropped_bundles(spark, tmp_path / "in", 3), BundleReader(), lake, LoadOptions(run_folders=True))
+    assert (data_folders(lake, STAGING), data_folders(lake, "hits"), lake.table("hits").read().count()) == (1, 3, 6)
