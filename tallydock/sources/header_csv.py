@@ -37,7 +37,9 @@ class HeaderCsvReader(Reader):
         title = "lower(" + trim_sql("""replace(text, '"')""") + ")"
         # Only a line that mentions a feed's first field is worth splitting in search of the header.
         aliases = [alias.replace('"', "").strip() for feed in landing.feeds for alias in feed.fields[0].aliases]
-        candidates = lines.where(F.replace("line", F.lit('"')).rlike("(?iu)" + "|".join(map(regex_for, aliases))))
+        mentions = F.replace("line", F.lit('"')).rlike("(?iu)" + "|".join(map(regex_for, aliases)))
+        # As a plain filter, the search would be moved below the join and run over the lines of all other feeds too.
+        candidates = with_computed(lines, "mentions", mentions).where("mentions")
         headers = find_headers(_with_cells(candidates, unmarked), landing.feeds, title, by_alias_order=False)
 
         outcome = F.when(F.col("header_no").isNull(), "no_header").alias("outcome")

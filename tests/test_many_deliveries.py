@@ -13,10 +13,11 @@ from tallydock.loading.options import LoadOptions
 from tallydock.plans.flat_loads import ingest_delimited_feeds
 from tallydock.plans.landing_area import ingest_landing_area
 from tallydock.plans.maintenance import apply_purge
+from tallydock.sources import header_csv
 from tallydock.sources.bundles import BundleReader
 from tallydock.sources.drop_folder import scan_drop_folder
 from tallydock.sources.landing import Landing
-from tests.helpers import DAY, frame, payment_tables, rows_of
+from tests.helpers import DAY, Sent, frame, landing_of, payment_tables, rows_of
 from tests.test_readers import bundle
 from tests.test_text_files import write_files
 
@@ -77,3 +78,17 @@ def test_small_bundles_share_their_tasks(spark, tmp_path):
 def test_run_folders_are_given_to_the_typed_table_alone(spark, lake, tmp_path):
     loader.load(dropped_bundles(spark, tmp_path / "in", 3), BundleReader(), lake, LoadOptions(run_folders=True))
     assert (data_folders(lake, STAGING), data_folders(lake, "hits"), lake.table("hits").read().count()) == (1, 3, 6)
+
+
+def test_headers_are_sought_only_in_the_lines_of_the_feed(spark, lake, monkeypatch):
+    feed, plans, find = Feed("stats", "stats", "CSV", (Field("kind", aliases=("Kind",)),)), [], header_csv.find_headers
+
+    def planned_search(rows, *arguments, **settings):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return find(rows, *arguments, **settings)
+
+    monkeypatch.setattr(header_csv, "find_headers", planned_search)
+    files = [Sent(n, "stats", ["Report", "Kind", "a"]) for n in range(3)]
+    loader.load(landing_of(spark, [feed], files), header_csv.HeaderCsvReader(), lake)
+    assert "RLIKE" in plans[0].partition("Join")[0]
+    assert (data_folders(lake, "stats"), lake.table("stats").read().count()) == (1, 3)
