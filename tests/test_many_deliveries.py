@@ -11,13 +11,14 @@ from tallydock.lake.feed_tables import STAGING
 from tallydock.loading import loader
 from tallydock.loading.options import LoadOptions
 from tallydock.plans.flat_loads import ingest_delimited_feeds
+from tallydock.plans.flat_records import stage_fixed_records
 from tallydock.plans.landing_area import ingest_landing_area
 from tallydock.plans.maintenance import apply_purge
 from tallydock.sources import header_csv
 from tallydock.sources.bundles import BundleReader
 from tallydock.sources.drop_folder import scan_drop_folder
 from tallydock.sources.landing import Landing
-from tests.helpers import DAY, Sent, frame, landing_of, payment_tables, rows_of
+from tests.helpers import DAY, Sent, assert_same_rows, frame, landing_of, payment_tables, rows_of
 from tests.test_readers import bundle
 from tests.test_text_files import write_files
 
@@ -92,3 +93,11 @@ def test_headers_are_sought_only_in_the_lines_of_the_feed(spark, lake, monkeypat
     loader.load(landing_of(spark, [feed], files), header_csv.HeaderCsvReader(), lake)
     assert "RLIKE" in plans[0].partition("Join")[0]
     assert (data_folders(lake, "stats"), lake.table("stats").read().count()) == (1, 3)
+
+
+def test_staging_fixed_records_again_replaces_only_their_own_run(spark, lake):
+    for file_ids in (range(1, 7), [3]):
+        files = {n: ("SG", DAY, [f"{n:16}"]) for n in file_ids}
+        stage_fixed_records(spark, payment_tables(spark, files, layout="FXD"), lake=lake)
+    assert data_folders(lake, STAGING) == 2
+    assert_same_rows(lake.table(STAGING).read().select("file_id"), [(n,) for n in range(1, 7)])
