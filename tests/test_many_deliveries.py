@@ -7,9 +7,12 @@ from pathlib import Path
 from pyspark import TaskContext
 
 from tallydock.catalog import Feed, Field
+from tallydock.columns import RUN
+from tallydock.lake.compaction import as_loaded
 from tallydock.lake.feed_tables import STAGING
 from tallydock.loading import loader
 from tallydock.loading.options import LoadOptions
+from tallydock.plans.deliveries import export_deliveries
 from tallydock.plans.flat_loads import ingest_delimited_feeds
 from tallydock.plans.flat_records import stage_fixed_records
 from tallydock.plans.landing_area import ingest_landing_area
@@ -44,6 +47,14 @@ def test_runs_share_their_files_and_are_still_dropped_and_reloaded_singly(spark,
     assert amounts(table.read()) == [1, 4, 5, 6, 30]
 
 
+def test_compaction_merges_runs_that_share_their_files(spark, lake):
+    ingest_delimited_feeds(spark, tables := payment_tables(spark, SIX_DELIVERIES, compact_runs=True), lake=lake)
+    table = lake.table("pay")
+    assert (data_folders(lake, "pay"), table.partitions().frame.count()) == (2, 1)
+    assert as_loaded(table).select(RUN).distinct().count() == 6 and amounts(table.read()) == [1, 2, 3, 4, 5, 6]
+    assert rows_of(export_deliveries(spark, tables, lake=lake), "control_rows") == [(1,)]
+
+
 def test_a_purged_table_is_listed_by_date_and_not_by_run(spark, lake):
     files = {n: ("SG", DAY + timedelta(n % 2), [n]) for n in range(1, 7)}
     ingest_delimited_feeds(spark, payment_tables(spark, files), lake=lake)
