@@ -10,9 +10,11 @@ from tallydock.catalog import Feed, Field
 from tallydock.columns import RUN
 from tallydock.lake.compaction import as_loaded
 from tallydock.lake.feed_tables import STAGING
+from tallydock.lake.views import stored_views
 from tallydock.loading import loader
 from tallydock.loading.options import LoadOptions
 from tallydock.plans.deliveries import export_deliveries
+from tallydock.plans.feed_views import define_feed_views
 from tallydock.plans.flat_loads import ingest_delimited_feeds
 from tallydock.plans.flat_records import stage_fixed_records
 from tallydock.plans.landing_area import ingest_landing_area
@@ -64,6 +66,15 @@ def test_a_purged_table_is_listed_by_date_and_not_by_run(spark, lake):
     assert len(listed) == 2 and amounts(kept) == [1, 3, 5]
 
 
+def test_a_view_finds_the_latest_published_run_inside_shared_files(spark, lake):
+    ingest_delimited_feeds(spark, tables := payment_tables(spark, SIX_DELIVERIES), lake=lake)
+    define_feed_views(spark, tables, lake)
+    table, view = lake.table("pay"), stored_views(lake)["pay_masked"]
+    assert data_folders(lake, "pay") == 1 and amounts(view.read(lake)) == [6]
+    lake.publish(table.dropping(table.read().where("file_id = 6")))
+    assert amounts(view.read(lake)) == [5]
+
+
 def tasks_so_far(spark):
     return spark.sparkContext.parallelize([0], 1).map(lambda _: TaskContext.get().taskAttemptId()).first()
 
