@@ -1,13 +1,16 @@
 """Many small deliveries cost neither a folder nor a task each. All files are made up, and some are damaged."""
 
 import hashlib
+import uuid
 from datetime import timedelta
 from pathlib import Path
 
+import pytest
 from pyspark import TaskContext
 
 from tallydock.catalog import Feed, Field
 from tallydock.columns import RUN
+from tallydock.lake import store
 from tallydock.lake.compaction import as_loaded
 from tallydock.lake.feed_tables import STAGING
 from tallydock.lake.views import stored_views
@@ -19,12 +22,14 @@ from tallydock.plans.flat_loads import ingest_delimited_feeds
 from tallydock.plans.flat_records import stage_fixed_records
 from tallydock.plans.landing_area import ingest_landing_area
 from tallydock.plans.maintenance import apply_purge
+from tallydock.plans.sql_access import define_sql_names
 from tallydock.sources import header_csv
 from tallydock.sources.bundles import BundleReader
 from tallydock.sources.drop_folder import scan_drop_folder
 from tallydock.sources.landing import Landing
 from tests.helpers import DAY, Sent, assert_same_rows, frame, landing_of, payment_tables, rows_of
 from tests.test_readers import bundle
+from tests.test_sql_names import new_reader
 from tests.test_text_files import write_files
 
 SIX_DELIVERIES = {n: ("SG", DAY, [n]) for n in range(1, 7)}
@@ -98,6 +103,23 @@ def test_small_bundles_share_their_tasks(spark, tmp_path):
     assert tasks_so_far(spark) - before < count and prepared.records.count() == 2 * count
 
 
+@pytest.mark.parametrize(("run_folders", "listed"), [(False, 2), (True, 6)])
+def test_sql_lists_folders_and_shows_only_the_published_runs_in_them(spark, lake, monkeypatch, run_folders, listed):
+    monkeypatch.setattr(store, "SNAPSHOT_INTERVAL", 3)
+    tables, table = payment_tables(spark, SIX_DELIVERIES), lake.table("pay")
+    ingest_delimited_feeds(spark, tables, lake=lake, options=LoadOptions(run_folders=run_folders))
+    define_sql_names(spark, tables, lake, database=f"lake_{uuid.uuid4().hex}")
+    reader = new_reader(lake)
+    lake.publish(table.dropping(table.read().where("file_id = 6")))
+    assert amounts(reader.table("pay")) == [1, 2, 3, 4, 5] and amounts(reader.table("pay_masked")) == [5]
+
+    later = payment_tables(spark, {3: ("SG", DAY, [30]), 7: ("SG", DAY, [7])})
+    ingest_delimited_feeds(spark, later, lake=lake, options=LoadOptions(force=True))
+    assert amounts(reader.table("pay")) == [1, 2, 4, 5, 7, 30]
+    assert amounts(reader.table("pay_staging")) == [1, 2, 4, 5, 6, 7, 30]
+    assert reader.sql("SHOW PARTITIONS pay__files").count() == listed
+
+
 def test_run_folders_are_given_to_the_typed_table_alone(spark, lake, tmp_path):
     loader.load(dropped_bundles(spark, tmp_path / "in", 3), BundleReader(), lake, LoadOptions(run_folders=True))
     assert (data_folders(lake, STAGING), data_folders(lake, "hits"), lake.table("hits").read().count()) == (1, 3, 6)
