@@ -10,8 +10,10 @@ the file has arrived when it was last modified, in UTC. A file in transit must h
 from __future__ import annotations
 
 from collections.abc import Iterable
+from contextlib import suppress
 from dataclasses import astuple
 
+from pyspark.errors import IllegalArgumentException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,7 @@ _FOLDERS = "data|control|documents|archive"
 _PLACE = rf"(?s)\A([^/]+)/([^/]+)/(\d{{4}}-\d\d-\d\d)/({_FOLDERS})/(?:(\d{{8}}T\d{{6,12}})_(-?\d+)/)?(.+)"
 _MOMENT = r"(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)(\d*)"
 _TEXT_LAYOUTS = (*FLAT_LAYOUTS, "CSV", "FXD2DEL")
+_VISIBLE = "[^._]*"
 
 
 def scan_drop_folder(
@@ -61,7 +64,7 @@ class DropFolder:
         schema = "path string, modificationTime timestamp, length bigint, content binary"
         options = {"recursiveFileLookup": True, "maxFileAge": "36500d", "maxFilesPerTrigger": files_per_batch}
         given = {name: value for name, value in options.items() if value}
-        found = self.spark.readStream.load(self.root.path, "binaryFile", schema, **given)
+        found = self.spark.readStream.load(self._branches().path, "binaryFile", schema, **given)
         return self._described(found.selectExpr("path", "length size_bytes", "unix_micros(modificationTime) modified"))
 
     def as_tables(self, files: DataFrame, feeds: Iterable[Feed]) -> dict[str, DataFrame]:
@@ -79,6 +82,19 @@ class DropFolder:
             "landed_lines": lines_of_files(files.where(is_text).withColumn("encoding", encoding)),
         }
 
+    def _branches(self) -> Folder:
+        """A pattern for the feeds, sites or dates, whichever are first many enough for Spark to list them in one job.
+
+        Given just the root, Spark walks down on the driver and starts a task for every single receipt folder.
+        """
+        few = int(self.spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.threshold"))
+        # Hadoop cannot match a pattern against a name with a colon.
+        with suppress(IllegalArgumentException):
+            for pattern in ("/".join([_VISIBLE] * depth) for depth in (1, 2, 3)):
+                if len(self.root.glob(pattern)) > few:
+                    return self.root / pattern
+        return self.root
+
     def _described(self, listed: DataFrame) -> DataFrame:
         name = F.substring("path", len(self.root.path) + 2, F.length("path"))
         feed_id, site_id, biz_dt, folder, moment, number, file_name = (

@@ -18,6 +18,7 @@ from tallydock.loading.options import DEFAULT_OPTIONS, LoadOptions
 from tallydock.plans.landing_area import load_landing
 from tallydock.runtime.concurrency import concurrently
 from tallydock.runtime.scratch import materialize
+from tallydock.runtime.session import listing_in_few_tasks
 from tallydock.sources.drop_folder import DropFolder
 from tallydock.sources.landing import Landing, matching_files
 from tallydock.sources.tables import Tables, read_table
@@ -47,7 +48,9 @@ def watch_folder(
     number = lake.journal(f"{name}.watches").append(begun).number
     # Runs that a stopped watch left in progress are this one's own.
     watch = _Watch(lake, in_force(tables, lake), dropped, replace(options, take_over=True), f"{name}.files", number)
-    drain(dropped.stream(files_per_batch), lake, name, watch.take)
+    # The stream looks up every file of a batch once more, and those of the last batch again at each start.
+    with listing_in_few_tasks(spark):
+        drain(dropped.stream(files_per_batch), lake, name, watch.take)
     return watch.report()
 
 

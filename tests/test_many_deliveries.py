@@ -25,8 +25,9 @@ from tallydock.plans.maintenance import apply_purge
 from tallydock.plans.sql_access import define_sql_names
 from tallydock.sources import header_csv
 from tallydock.sources.bundles import BundleReader
-from tallydock.sources.drop_folder import scan_drop_folder
+from tallydock.sources.drop_folder import DropFolder, scan_drop_folder
 from tallydock.sources.landing import Landing
+from tallydock.streaming.watcher import watch_folder
 from tests.helpers import DAY, Sent, assert_same_rows, frame, landing_of, payment_tables, rows_of
 from tests.test_readers import bundle
 from tests.test_sql_names import new_reader
@@ -125,6 +126,21 @@ def test_run_folders_are_given_to_the_typed_table_alone(spark, lake, tmp_path):
     assert (data_folders(lake, STAGING), data_folders(lake, "hits"), lake.table("hits").read().count()) == (1, 3, 6)
 
 
+def test_a_watch_needs_fewer_tasks_than_there_are_files(spark, lake, tmp_path):
+    count, settings = 400 + 100 * spark.sparkContext.defaultParallelism, spark.conf
+    names = [f"pay/SG/{DAY + timedelta(n % 33)}/data/20240310T020000_{n}/misnamed.dat" for n in range(count)]
+    write_files(tmp_path / "in", dict.fromkeys([*names, f"pay/_SG/{DAY}/data/hidden.dat"], b"x"))
+    usual, before = settings.get("spark.sql.sources.parallelPartitionDiscovery.parallelism"), tasks_so_far(spark)
+    watch_folder(spark, payment_tables(spark, {}), lake, f"{tmp_path}/in")
+    assert tasks_so_far(spark) - before < count == lake.table("drop.files").read().count()
+    assert settings.get("spark.sql.sources.parallelPartitionDiscovery.parallelism") == usual
+
+
+def test_a_folder_name_with_a_colon_does_not_stop_a_stream(spark, tmp_path):
+    (tmp_path / "pay" / "S:G").mkdir(parents=True)
+    assert DropFolder(spark, str(tmp_path)).stream().isStreaming
+
+
 def test_headers_are_sought_only_in_the_lines_of_the_feed(spark, lake, monkeypatch):
     feed, plans, find = Feed("stats", "stats", "CSV", (Field("kind", aliases=("Kind",)),)), [], header_csv.find_headers
 
