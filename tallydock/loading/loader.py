@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydock.catalog import DefinitionError, Feed, is_feed, per_feed
@@ -204,17 +204,17 @@ class _Job:
     def _standardize(self, staged: DataFrame, verdicts: Measured) -> tuple[dict[Feed, Batch], Batch]:
         """Write, side by side, the rejects of all feeds and the typed rows of each, the widest first."""
 
-        def records_of(which: str) -> DataFrame:
+        def records_of(which: Column | str) -> DataFrame:
             return join_lookup(staged, verdicts.where(which).select(RUN), [RUN], "left_semi", line_block())
 
         def write_typed(feed: Feed) -> Batch:
+            accepted = records_of(is_feed([feed]) & F.expr("decides AND outcome = 'ok'"))
             rows = feed_tables.typed_rows(accepted, feed, self.attempt.started_at)
             return feed_tables.write_typed(self.lake, feed, rows, clustered, self.options.run_folders)
 
         feeds = sorted(self.landing.table_feeds, key=lambda feed: len(feed.fields), reverse=True)
         # A broadcast join leaves the records as they lie in staging: by date and site.
         clustered = verdicts.is_small
-        accepted = records_of("decides AND outcome = 'ok'")
         write_rejects = partial(feed_tables.write_rejects, self.lake, records_of("decides"), feeds, clustered)
         rejects, *typed = self._side_by_side(write_rejects, *(partial(write_typed, feed) for feed in feeds))
         return dict(zip(feeds, typed)), rejects

@@ -16,6 +16,7 @@ from tallydock.lake.feed_tables import STAGING
 from tallydock.lake.views import stored_views
 from tallydock.loading import loader
 from tallydock.loading.options import LoadOptions
+from tallydock.plans.daily_cycle import load_due_files
 from tallydock.plans.deliveries import export_deliveries
 from tallydock.plans.feed_views import define_feed_views
 from tallydock.plans.flat_loads import ingest_delimited_feeds
@@ -26,6 +27,7 @@ from tallydock.plans.sql_access import define_sql_names
 from tallydock.sources import header_csv
 from tallydock.sources.bundles import BundleReader
 from tallydock.sources.drop_folder import DropFolder, scan_drop_folder
+from tallydock.sources.flat_files import FlatFileReader
 from tallydock.sources.landing import Landing
 from tallydock.streaming.watcher import watch_folder
 from tests.helpers import DAY, Sent, assert_same_rows, frame, landing_of, payment_tables, rows_of
@@ -141,6 +143,25 @@ def test_a_folder_name_with_a_colon_does_not_stop_a_stream(spark, tmp_path):
     assert DropFolder(spark, str(tmp_path)).stream().isStreaming
 
 
+def test_a_daily_load_writes_one_folder_per_site_and_date(spark, lake):
+    calendar = frame(spark, "business_calendar", [("S", "SG", "D", None, DAY, None, "Y", None)])
+    report = load_due_files(spark, payment_tables(spark, SIX_DELIVERIES) | {"business_calendar": calendar}, lake=lake)
+    assert rows_of(report, "succeeded", "table_rows") == [(6, 6)] and data_folders(lake, "pay") == 1
+
+
+def test_a_typed_table_is_joined_with_the_runs_of_its_own_feed_only(spark, lake, monkeypatch):
+    feeds, sizes, join = [Feed(name, name, "DEL", (Field("note"),)) for name in "ab"], [], loader.join_lookup
+
+    def measured_join(rows, runs, *how):
+        sizes.append(runs.frame.count())
+        return join(rows, runs, *how)
+
+    monkeypatch.setattr(loader, "join_lookup", measured_join)
+    files = [Sent(n, feed_id, ["x"]) for n, feed_id in enumerate("abb")]
+    loader.load(landing_of(spark, feeds, files), FlatFileReader(), lake)
+    assert sorted(sizes) == [1, 2, 3] and [lake.table(name).read().count() for name in "ab"] == [1, 2]
+
+
 def test_headers_are_sought_only_in_the_lines_of_the_feed(spark, lake, monkeypatch):
     feed, plans, find = Feed("stats", "stats", "CSV", (Field("kind", aliases=("Kind",)),)), [], header_csv.find_headers
 
