@@ -12,14 +12,14 @@ from tallydock.catalog import Feed, Field
 from tallydock.columns import RUN
 from tallydock.lake import store
 from tallydock.lake.compaction import as_loaded
-from tallydock.lake.feed_tables import STAGING
+from tallydock.lake.feed_tables import DUMP, REJECTS, STAGING
 from tallydock.lake.views import stored_views
 from tallydock.loading import loader
 from tallydock.loading.options import LoadOptions
 from tallydock.plans.daily_cycle import load_due_files
 from tallydock.plans.deliveries import export_deliveries
 from tallydock.plans.feed_views import define_feed_views
-from tallydock.plans.flat_loads import ingest_delimited_feeds
+from tallydock.plans.flat_loads import ingest_delimited_feeds, ingest_skip_malformed
 from tallydock.plans.flat_records import stage_fixed_records
 from tallydock.plans.landing_area import ingest_landing_area
 from tallydock.plans.maintenance import apply_purge
@@ -176,6 +176,14 @@ def test_headers_are_sought_only_in_the_lines_of_the_feed(spark, lake, monkeypat
     assert (data_folders(lake, "stats"), lake.table("stats").read().count()) == (1, 3)
 
 
+def test_dumped_and_rejected_lines_of_many_runs_share_their_files(spark, lake):
+    damaged = {n: ("SG", DAY, [n, "no number", "one cell|too many"]) for n in range(1, 7)}
+    ingest_skip_malformed(spark, payment_tables(spark, damaged), lake=lake)
+    for table in ("pay", REJECTS, DUMP):
+        assert data_folders(lake, table) == 1
+        assert_same_rows(lake.table(table).read().select("file_id"), [(n,) for n in damaged])
+
+
 def test_staging_fixed_records_again_replaces_only_their_own_run(spark, lake):
     for file_ids in (range(1, 7), [3]):
         files = {n: ("SG", DAY, [f"{n:16}"]) for n in file_ids}
