@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallydock.runtime import task_files
 from tallydock.runtime.scratch import materialize
 from tallydock.sources.archives import chunk_lines
-from tallydock.sources.containers import send_along, unpack
+from tallydock.sources.containers import BATCH_BYTES, send_along, unpack
 
 _ENTRY = "path string, size_bytes bigint, modified bigint"
 _COMPRESSED = r"\.(gz|bz2|lz4|zst)\z"
@@ -65,7 +65,7 @@ def content_of(path: Column) -> Column:
 
     def fetch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for paths in batches:
-            for url in paths.to_pylist():
-                yield pa.array([url and task_files.open_bytes(url).read()], pa.binary())
+            for contents in task_files.read_in_batches(paths.to_pylist(), BATCH_BYTES):
+                yield pa.array(contents, pa.binary())
 
     return F.arrow_udf(fetch, "binary")(path)

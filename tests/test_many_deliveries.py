@@ -24,6 +24,7 @@ from tallydock.plans.flat_records import stage_fixed_records
 from tallydock.plans.landing_area import ingest_landing_area
 from tallydock.plans.maintenance import apply_purge
 from tallydock.plans.sql_access import define_sql_names
+from tallydock.runtime import task_files
 from tallydock.sources import header_csv
 from tallydock.sources.bundles import BundleReader
 from tallydock.sources.drop_folder import DropFolder, scan_drop_folder
@@ -190,3 +191,10 @@ def test_staging_fixed_records_again_replaces_only_their_own_run(spark, lake):
         stage_fixed_records(spark, payment_tables(spark, files, layout="FXD"), lake=lake)
     assert data_folders(lake, STAGING) == 2
     assert_same_rows(lake.table(STAGING).read().select("file_id"), [(n,) for n in range(1, 7)])
+
+
+def test_small_files_are_fetched_together_and_a_large_one_alone(tmp_path):
+    contents = {"a": b"12", "b": b"", "c": b"345", "d": b"x" * 20_000, "e": b"6"}
+    write_files(tmp_path, contents)
+    batches = task_files.read_in_batches([None, *(str(tmp_path / name) for name in contents)], batch_bytes=5)
+    assert list(batches) == [[None, b"12", b"", b"345"], [b"x" * 20_000], [b"6"]]
