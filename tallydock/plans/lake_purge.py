@@ -121,7 +121,7 @@ def _held_rows(lake: Lake, feeds: list[Feed], site_id: str | None) -> DataFrame:
     held = feed_tables.held_rows(lake, feeds).withColumn("tier", F.lit("curated"))
     staging = lake.table(feed_tables.STAGING)
     if staging.exists():
-        staged = staging.read().where(is_feed(feeds)).groupBy(*FEED_SITE_DATE).count()
+        staged = feed_tables.count_by_date(staging.read().where(is_feed(feeds)))
         held = held.union(staged.withColumn("tier", F.lit("staging")))
     return materialize(Selection(site_id=site_id).apply(held)).frame
 

@@ -12,7 +12,7 @@ from tallydock.catalog import Feed, Field
 from tallydock.columns import RUN
 from tallydock.lake import store
 from tallydock.lake.compaction import as_loaded
-from tallydock.lake.feed_tables import DUMP, REJECTS, STAGING
+from tallydock.lake.feed_tables import DUMP, REJECTS, STAGING, held_rows
 from tallydock.lake.views import stored_views
 from tallydock.loading import loader
 from tallydock.loading.options import LoadOptions
@@ -198,3 +198,16 @@ def test_small_files_are_fetched_together_and_a_large_one_alone(tmp_path):
     write_files(tmp_path, contents)
     batches = task_files.read_in_batches([None, *(str(tmp_path / name) for name in contents)], batch_bytes=5)
     assert list(batches) == [[None, b"12", b"", b"345"], [b"x" * 20_000], [b"6"]]
+
+
+def test_counting_what_tables_hold_needs_fewer_tasks_than_there_are_files(spark, lake):
+    days = [DAY + timedelta(n) for n in range(20)]
+    places = [(f"S{n}", day) for n in range(2 + spark.sparkContext.defaultParallelism // 8) for day in days]
+    for copies, name in enumerate("ab", 1):
+        lake.store(name, frame(spark, "site_id string, biz_dt date, n int", places * copies), ["site_id", "biz_dt"])
+    reader = spark.newSession()
+    reader.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    feeds, before = [Feed(name, name, "DEL", ()) for name in "abc"], tasks_so_far(spark)
+    held = rows_of(held_rows(store.Lake(reader, lake.root.path), feeds))
+    assert tasks_so_far(spark) - before < len(places)
+    assert_same_rows(held, [(name, *place, copies) for copies, name in enumerate("ab", 1) for place in places])
