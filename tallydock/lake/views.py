@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -53,14 +54,28 @@ class View:
 
     def read(self, lake: Lake, scope: str | None = None) -> DataFrame:
         """What the view shows now, for all sites or for those of a scope. No file of another site is opened."""
-        table, admitted = lake.table(self.table), SCOPES[scope].sql if scope else "true"
-        if table.exists():
-            rows = latest_loaded(table, table.partitions().where(admitted)) if self.latest_only else table.read()
+        return read_views(lake, [self], scope)[0]
+
+
+def read_views(lake: Lake, views: Sequence[View], scope: str | None = None) -> list[DataFrame]:
+    """:meth:`View.read` for several views. Those of one table share its list of files and its choice of latest runs."""
+    admitted = SCOPES[scope].sql if scope else "true"
+
+    @cache
+    def source(name: str, latest_only: bool) -> DataFrame:
+        table = lake.table(name)
+        return latest_loaded(table, table.partitions().where(admitted)) if latest_only else table.read()
+
+    def read(view: View) -> DataFrame:
+        if lake.table(view.table).exists():
+            rows = source(view.table, view.latest_only)
         else:
-            rows = lake.spark.range(0).selectExpr(*(f"CAST(NULL AS {c.sql_type}) AS `{c.name}`" for c in self.columns))
-        shown = rows.selectExpr(*(f"string(NULL) AS `{c.name}`" if c.masked else f"`{c.name}`" for c in self.columns))
+            rows = lake.spark.range(0).selectExpr(*(f"CAST(NULL AS {c.sql_type}) AS `{c.name}`" for c in view.columns))
+        shown = rows.selectExpr(*(f"string(NULL) AS `{c.name}`" if c.masked else f"`{c.name}`" for c in view.columns))
         return shown.where(admitted)
 
+    return list(map(read, views))
+
 
 def feed_views(feed: Feed, protection: Protection) -> list[View]:
     """A feed's masked and sensitive view. Those of a history feed show the latest runs, and two ending in _h all."""

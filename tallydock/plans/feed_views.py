@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial, reduce
 
@@ -13,7 +14,7 @@ from tallydock.columns import RUN
 from tallydock.functions.sql import literal, named
 from tallydock.lake.state import in_force
 from tallydock.lake.store import Lake
-from tallydock.lake.views import View, define_views, feed_views, stored_views
+from tallydock.lake.views import View, define_views, feed_views, read_views, stored_views
 from tallydock.operators.masking import Protection
 from tallydock.runtime.concurrency import concurrently
 from tallydock.runtime.scratch import materialize
@@ -43,17 +44,23 @@ def protected_feeds(lake: Lake, tables: Tables, condition: str) -> Iterator[tupl
 
 def profile_feed_views(spark: SparkSession, tables: Tables, lake: Lake | None = None) -> DataFrame:
     """Show what each of the lake's views exposes: per site and field, the rows, their runs, and how many are filled."""
-    lake = lake or Lake(spark)
-    loaded = [view for view in stored_views(lake).values() if lake.table(view.table).exists()]
-    profiles = concurrently(spark, [partial(_profile, lake, view) for view in loaded])
+    lake, alike = lake or Lake(spark), defaultdict(list)
+    for view in stored_views(lake).values():
+        alike[view.table, view.latest_only].append(view)
+
+    def profile(views: list[View]) -> DataFrame:
+        return materialize(reduce(DataFrame.union, map(_profile, views, read_views(lake, views)))).frame
+
+    loaded = [views for (table, _), views in alike.items() if lake.table(table).exists()]
+    profiles = concurrently(spark, [partial(profile, views) for views in loaded])
     names = dict.fromkeys(("feed_id", "view_kind", "site_id", "fld_nm"), "''")
     none = spark.range(0).select(*named(**names, row_count="id", run_count="id", filled="id"))
     return reduce(DataFrame.unionByName, profiles, none)
 
 
-def _profile(lake: Lake, view: View) -> DataFrame:
+def _profile(view: View, rows: DataFrame) -> DataFrame:
     fields = [column for column in view.columns if column.fld_nm]
-    per_run = view.read(lake).groupBy("site_id", RUN).agg(
+    per_run = rows.groupBy("site_id", RUN).agg(
         F.count(F.lit(1)).alias("_rows"), *named(**{field.name: f"count(`{field.name}`)" for field in fields})
     )
     filled = ", ".join(f"struct({literal(field.fld_nm)}, sum(`{field.name}`))" for field in fields)
@@ -62,4 +69,4 @@ def _profile(lake: Lake, view: View) -> DataFrame:
         *named(fields=f"CAST(array({filled}) AS array<struct<fld_nm string, filled bigint>>)"),
     )
     labels = named(feed_id=literal(view.feed_id), view_kind=literal(view.kind))
-    return materialize(per_site.select(*labels, "site_id", "row_count", "run_count", F.inline("fields"))).frame
+    return per_site.select(*labels, "site_id", "row_count", "run_count", F.inline("fields"))

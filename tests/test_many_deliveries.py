@@ -18,7 +18,7 @@ from tallydock.loading import loader
 from tallydock.loading.options import LoadOptions
 from tallydock.plans.daily_cycle import load_due_files
 from tallydock.plans.deliveries import export_deliveries
-from tallydock.plans.feed_views import define_feed_views
+from tallydock.plans.feed_views import define_feed_views, profile_feed_views
 from tallydock.plans.flat_loads import ingest_delimited_feeds, ingest_skip_malformed
 from tallydock.plans.flat_records import stage_fixed_records
 from tallydock.plans.landing_area import ingest_landing_area
@@ -211,3 +211,14 @@ def test_counting_what_tables_hold_needs_fewer_tasks_than_there_are_files(spark,
     held = rows_of(held_rows(store.Lake(reader, lake.root.path), feeds))
     assert tasks_so_far(spark) - before < len(places)
     assert_same_rows(held, [(name, *place, copies) for copies, name in enumerate("ab", 1) for place in places])
+
+
+def test_the_views_of_a_table_share_its_listing_and_its_latest_runs(spark, lake, monkeypatch):
+    ingest_delimited_feeds(spark, tables := payment_tables(spark, SIX_DELIVERIES), lake=lake)
+    define_feed_views(spark, tables, lake)
+    reads, read = [], store.Table.read
+    monkeypatch.setattr(store.Table, "read", lambda *arguments: reads.append(arguments) or read(*arguments))
+    profile = profile_feed_views(spark, tables, lake).where("fld_nm = 'Payer Name'")
+    expected = [("masked", 1, 1, 0), ("sensitive", 1, 1, 1), ("masked_h", 6, 6, 0), ("sensitive_h", 6, 6, 6)]
+    assert_same_rows(profile.select("view_kind", "row_count", "run_count", "filled"), expected)
+    assert len(reads) == 3

@@ -15,8 +15,9 @@ from tallydock.functions.dates import DateRule, format_seconds
 from tallydock.functions.format_names import NAMED_FORMATS, with_date_patterns
 from tallydock.functions.numbers import NumberRule, cut_to_cents_sql, round_half_up_sql
 from tallydock.functions.text import column_name, parse_flag, replace_unsupported, trim
+from tallydock.lake import feed_tables
 from tallydock.operators import standardize
-from tests.helpers import assert_same_rows, frame, rows_of
+from tests.helpers import assert_same_rows, frame, plan_of, rows_of
 from tests.model import values
 
 FORMATS = (
@@ -89,6 +90,25 @@ def test_numbers_agree_with_the_model(spark):
     assert_same_rows(standardize.with_errors(records, list(texts)).select("line_no", "errors"), errors)
 
 
+@pytest.mark.parametrize("implied", [False, True])
+def test_valid_records_are_converted_without_a_second_check(spark, implied):
+    numbers = ["", " ", "-0", "+.5", "5.", "12", "-0.004", "9.995", "1e3", "12-", " 7\x01", "9" * 39]
+    texts = {Field(f"n{n}", "S", *size): numbers for n, size in enumerate(NUMBER_FIELDS)}
+    texts |= {Field(f"d{n}", "D", format=f): date_texts(f, 60) for n, f in enumerate(FORMATS[implied::2])}
+    feed = Feed("f", "t", "DEL", tuple(texts), implied_decimals=implied)
+    cells = [[text if other == own else "" for other in texts] for own in texts for text in [*texts[own], None]]
+    identity = "site_id string, biz_dt date, proc_instance_id string, file_id bigint"
+    schema = f"feed_id string, line_no bigint, cells array<string>, {identity}"
+    records = frame(spark, schema, [("f", *row) for row in enumerate(cells)])
+    staged = spark.createDataFrame(feed_tables.validated(records, [feed]).toArrow())
+
+    typed = feed_tables.typed_rows(staged, feed, F.localtimestamp()).select("line_no", *(f.column for f in texts))
+    checked = rows_of(standardize.to_typed(staged.where("valid"), feed, before=["line_no"]))
+    assert_same_rows(typed, checked)
+    assert len(cells) / 4 < len(checked) < len(cells)
+    assert r"\A" not in plan_of(feed_tables.typed_rows(staged.repartition(1), feed, F.localtimestamp()))
+
+
 @given(st.text("0159.+-", max_size=9), st.sampled_from(NUMBER_FIELDS[:3]), st.booleans())
 def test_a_number_in_the_usual_form_is_valid(text, size, implied):
     if re.fullmatch(NumberRule(*size, implied).usual_form, text):
