@@ -17,6 +17,7 @@ from tallydock.operators.masking import SCOPES
 from tallydock.plans.feed_views import protected_feeds
 from tallydock.runtime.concurrency import concurrently
 from tallydock.runtime.scratch import materialize
+from tallydock.runtime.session import listing_in_few_tasks
 from tallydock.sources.tables import Tables
 
 _PROFILED = {"typed": "typed", **{f"masked_{scope}": scope for scope in SCOPES}}
@@ -70,23 +71,34 @@ def profile_sql_names(spark: SparkSession, tables: Tables, lake: Lake | None = N
     protections = dict(protected_feeds(lake, tables, has_feed_id(list(names))))
 
     def profile(feed: Feed) -> DataFrame:
-        statements = []
+        measures = []
         for label, name in names[feed.feed_id].items():
             in_clear = feed.total_field and (label == "typed" or protections[feed].is_clear(feed.total_field.column))
-            statements.append(_profile_sql(feed, label, name, spark.table(name).columns, bool(in_clear)))
-        return materialize(spark.sql(" UNION ALL ".join(statements))).frame
+            measures.append(_measures_sql(feed, label, name, spark.table(name).columns, bool(in_clear)))
+        return materialize(spark.sql(_profile_sql(feed, measures, spark.sparkContext.defaultParallelism))).frame
 
-    profiles = concurrently(spark, [partial(profile, feed) for feed in protections])
+    with listing_in_few_tasks(spark):
+        profiles = concurrently(spark, [partial(profile, feed) for feed in protections])
     return reduce(DataFrame.unionByName, profiles, spark.createDataFrame([], _PROFILE).limit(0))
 
 
-def _profile_sql(feed: Feed, label: str, name: str, columns: list[str], has_total: bool) -> str:
+def _measures_sql(feed: Feed, label: str, name: str, columns: list[str], has_total: bool) -> str:
+    """What each row of a relation adds to its profile. The ``total`` is null only if the relation shows none."""
     shown = [f"`{field.column}` IS NULL" for field in feed.fields if field.column in columns]
     exact = f"decimal({MAX_PRECISION},{feed.total_scale})"
-    total = f"coalesce(sum(try_cast(`{feed.total_field.column}` AS {exact})), 0)" if has_total else "NULL"
+    total = f"coalesce(try_cast(`{feed.total_field.column}` AS {exact}), CAST(0 AS {exact}))" if has_total else "NULL"
     return f"""
-        SELECT {literal(feed.feed_id)} AS feed_id, '{label}' AS relation, site_id, biz_dt,
-               count(*) AS row_count, count(DISTINCT proc_instance_id) AS run_count, {len(shown)} AS field_count,
-               sum(size(array_remove(array({', '.join(['true', *shown])}), true))) AS filled,
-               try_cast({total} AS decimal(38,4)) AS total
-        FROM {name} GROUP BY site_id, biz_dt"""
+        SELECT '{label}' AS relation, {len(shown)} AS field_count, site_id, biz_dt, proc_instance_id,
+               size(array_remove(array({', '.join(['true', *shown])}), true)) AS filled,
+               CAST({total} AS {exact}) AS total
+        FROM {name}"""
+
+
+def _profile_sql(feed: Feed, measures: list[str], tasks: int) -> str:
+    """One aggregation serves all relations of a feed. Its tasks are few, as each reports the metrics of every scan."""
+    return f"""
+        SELECT {literal(feed.feed_id)} AS feed_id, relation, site_id, biz_dt,
+               count(*) AS row_count, count(DISTINCT proc_instance_id) AS run_count, field_count,
+               sum(filled) AS filled, try_cast(sum(total) AS decimal(38,4)) AS total
+        FROM (SELECT /*+ COALESCE({tasks}) */ * FROM ({' UNION ALL '.join(measures)}))
+        GROUP BY relation, field_count, site_id, biz_dt"""

@@ -2,6 +2,7 @@
 
 import hashlib
 import uuid
+from contextlib import ExitStack
 from datetime import timedelta
 from pathlib import Path
 
@@ -23,8 +24,10 @@ from tallydock.plans.flat_loads import ingest_delimited_feeds, ingest_skip_malfo
 from tallydock.plans.flat_records import stage_fixed_records
 from tallydock.plans.landing_area import ingest_landing_area
 from tallydock.plans.maintenance import apply_purge
-from tallydock.plans.sql_access import define_sql_names
+from tallydock.plans.sql_access import define_sql_names, profile_sql_names
 from tallydock.runtime import task_files
+from tallydock.runtime.folders import Folder
+from tallydock.runtime.session import listing_in_few_tasks
 from tallydock.sources import header_csv
 from tallydock.sources.bundles import BundleReader
 from tallydock.sources.drop_folder import DropFolder, scan_drop_folder
@@ -222,3 +225,29 @@ def test_the_views_of_a_table_share_its_listing_and_its_latest_runs(spark, lake,
     expected = [("masked", 1, 1, 0), ("sensitive", 1, 1, 1), ("masked_h", 6, 6, 0), ("sensitive_h", 6, 6, 6)]
     assert_same_rows(profile.select("view_kind", "row_count", "run_count", "filled"), expected)
     assert len(reads) == 3
+
+
+def test_many_dates_cost_sql_names_neither_a_lookup_nor_a_task_each(spark, lake, monkeypatch):
+    count = 80 + 15 * spark.sparkContext.defaultParallelism
+    tables = payment_tables(spark, {n: ("SG", DAY + timedelta(n), [1]) for n in range(count)}, load_type="FLL")
+    ingest_delimited_feeds(spark, tables, lake=lake)
+    define_sql_names(spark, tables, lake, database=f"lake_{uuid.uuid4().hex}")
+    asked, exists = [], Folder.exists
+    monkeypatch.setattr(Folder, "exists", lambda folder: asked.append(folder.path) or exists(folder))
+    reader = new_reader(lake)
+    assert not [path for path in asked if "biz_dt=" in path]
+
+    before = tasks_so_far(spark)
+    profile = profile_sql_names(spark, tables, lake).where("relation = 'typed'")
+    assert lake.table("pay").read().count() == count
+    assert tasks_so_far(spark) - before < count == profile.count() == reader.table("pay_staging").count()
+
+
+def test_overlapping_listings_leave_the_session_as_it_was(spark):
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    usual, first = spark.conf.get(setting), ExitStack()
+    first.enter_context(listing_in_few_tasks(spark))
+    with listing_in_few_tasks(spark):
+        first.close()
+        assert spark.conf.get(setting) != usual
+    assert spark.conf.get(setting) == usual
