@@ -115,6 +115,27 @@ def test_a_number_in_the_usual_form_is_valid(text, size, implied):
         assert isinstance(values.number(text, *size, implied), Decimal)
 
 
+@pytest.mark.parametrize(
+    ("pattern", "usual", "others"),
+    [
+        ("yyyyMMdd", ["0", "00000000", "99999999", "20240229"], ["20230229", "19000229", "9999999"]),
+        ("ddMMyyyy", ["1022023", "29022024"], ["0022023", "1132023", "30022024"]),
+        ("HHmmss", ["93000", "999999"], ["96000"]),
+        ("DDDyyyy", ["602023", "12023"], ["02023", "3662023"]),
+        ("dd/MM/yyyy HH:mm", ["00/00/0000 00:00"], ["0", "1/02/2023 10:00"]),
+        ("dd-MMM-yyyy", ["0", "29-Feb-2024"], ["99-999-9999", "29-Feb-2100"]),
+    ],
+)
+def test_placeholders_leap_days_and_dropped_zeros_need_no_parsing_to_pass(pattern, usual, others):
+    assert [text for text in usual + others if re.fullmatch(DateRule(pattern).usual_form, text)] == usual
+
+
+@pytest.mark.parametrize("pattern", [*FORMATS, "yyMMdd", "ddMMyyyy"])
+def test_a_date_in_the_usual_form_is_no_error(pattern):
+    usual = list(filter(re.compile(DateRule(pattern).usual_form).fullmatch, date_texts(pattern, 3000)))
+    assert usual and not [text for text in usual if values.timestamp(text, pattern) is values.INVALID]
+
+
 def test_fields_are_cleaned_defaulted_and_converted(spark):
     fields = (
         Field("Net  Amt (%)", "S", 9, 2),
