@@ -10,7 +10,7 @@ from tallydock.operators import running
 from tallydock.plans import flat_records, ledger, recovery, reports
 from tallydock.sources.flat_files import repair_landing
 from tallydock.sources.landing import Selection
-from tests.helpers import Sent, assert_same_rows, landing_of, plan_of
+from tests.helpers import DAY, Sent, assert_same_rows, landing_of, payment_tables, plan_of
 from tests.test_repair import FEEDS
 
 
@@ -62,3 +62,15 @@ def test_only_the_blocks_around_an_odd_line_go_through_repair(spark, monkeypatch
     ]
     loose = repair_landing(landing_of(spark, [framed, FEEDS["plain"], FEEDS["quoted"]], files)).loose.frame
     assert_same_rows(loose.selectExpr("file_id", "line_no div 10").distinct(), [(2, 4), (2, 5), (3, 4), (3, 5)])
+
+
+def test_staging_sorts_no_lines_to_outline_them_and_cuts_plain_records_as_bytes(all_plans):
+    plans = all_plans(flat_records.stage_fixed_records)
+    assert "min_by(line#" not in plans and "substr(lambda octets" in plans
+
+
+def test_fixed_widths_count_characters_whatever_their_bytes(spark):
+    amounts = ["abcdefg123456789", "é€😀defg12345678ß", "a\xa0\0defg        9"]
+    staged = flat_records.stage_fixed_records(spark, payment_tables(spark, {1: ("SG", DAY, amounts)}, layout="FXD"))
+    cells = [["Ann|abcdef", "g123456789"], ["Ann|é€😀def", "g12345678ß"], ["Ann|a  def", "g        9"]]
+    assert_same_rows(staged.select("line_no", "cells"), list(enumerate(cells, 2)))
